@@ -1,6 +1,6 @@
 """Windows, dates and clock text, computed from the epoch so that no session time zone matters."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MINUTE = 60
@@ -81,10 +81,11 @@ def clock_24h(minute: str) -> Column:
     return F.expr(f"format_string('%02d:%02d', {minute} div 60, {minute} % 60)")
 
 
-def time_zone_or_utc(name: str) -> Column:
-    """The time zone ``name``, or UTC where it is null or unknown."""
-    probe = f"try_make_timestamp(2000, 1, 1, 0, 0, 0, {name})"
-    return F.expr(f"if({probe} IS NULL, 'UTC', {name})")
+def time_zone_or_utc(spark: SparkSession, name: str) -> Column:
+    """The IANA time zone ``name``, or UTC where it is null or unknown to Spark's JVM."""
+    known = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds()
+    listed = getattr(spark._jvm, "java.lang.String").join("', '", known)
+    return F.expr(f"if({name} IN ('{listed}'), {name}, 'UTC')")
 
 
 def daypart(hour: str) -> Column:

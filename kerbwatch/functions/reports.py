@@ -20,11 +20,12 @@ def report() -> Column:
     return fill(template, **{name: name for name in SECTION_LABELS})
 
 
-def sections(response: str) -> dict[str, Column]:
+def sections(response: str, single_line_summary: bool = False) -> dict[str, Column]:
     """The body of each section of ``response``, by column name; null where none can be found.
 
     A section starts at its label, if that ends its line. It runs to a blank line followed by the
-    next label, and the last one to the end of the text. JSON sections lose their code fences.
+    next label, and the last one to the end of the text. JSON sections lose their code fences. With
+    ``single_line_summary``, a summary of several lines counts as missing.
     """
     labels = list(SECTION_LABELS.values())
     endings = [rf"\n\n{label}" for label in labels[1:]] + [r"\z"]
@@ -33,5 +34,7 @@ def sections(response: str) -> dict[str, Column]:
         body = strip(F.regexp_extract(response, rf"(?sU){label}(?=\s*\n)(.*?){ending}", 1))
         if name != "ops_summary":
             body = strip(F.regexp_replace(body, _CODE_FENCES, ""))
+        elif single_line_summary:
+            body = F.when(~body.contains("\n"), body)
         bodies[name] = null_if_empty(body)
     return bodies

@@ -16,14 +16,14 @@ _OPTIONS = (
 )
 
 # The kinds of JSON value, as ``schema_of_variant`` names them, that each column type accepts.
-_NUMBER = "(BIGINT|DOUBLE|DECIMAL[(0-9,)]+)"
 _ACCEPTED_KINDS = {
     "string": "= 'STRING'",
     "boolean": "= 'BOOLEAN'",
     "int": "= 'BIGINT'",
     "bigint": "= 'BIGINT'",
-    "double": f"RLIKE '^{_NUMBER}$'",
+    "double": "LIKE ANY ('BIGINT', 'DOUBLE', 'DECIMAL%')",
 }
+_NUMBER_ARRAYS = "RLIKE '^ARRAY<(BIGINT|DOUBLE|DECIMAL[(0-9,)]+|VOID)>$'"
 
 
 def parse_object(text: str, keys: Iterable[str]) -> Column:
@@ -66,6 +66,6 @@ def items(value: str) -> str:
 
 def floats(value: str) -> str:
     """SQL for a parsed array of only numbers as 32-bit floats; null for any other value."""
-    numeric = f"schema_of_variant({value}) RLIKE '^ARRAY<({_NUMBER}|VOID)>$'"
-    numbers = f"if({numeric}, try_cast({value} AS array<float>), NULL)"
+    numeric = f"schema_of_variant({value}) {_NUMBER_ARRAYS}"
+    numbers = f"if({numeric}, from_json(to_json({value}), 'array<float>'), NULL)"
     return f"get(filter(array({numbers}), found -> forall(found, item -> item IS NOT NULL)), 0)"

@@ -47,7 +47,8 @@ def load_notes(
     """Replace the vector table at ``target`` with the markdown notes in ``folder``."""
     table = note_table(spark, target)
     cleared = table.read().count() if table.exists() else 0
-    embedded = staged(embed(notes.parse_notes(files.read_notes(spark, folder)), "chunk", embedder))
+    parsed = notes.with_message_id(notes.parse_notes(files.read_notes(spark, folder)))
+    embedded = staged(embed(parsed, "chunk", embedder))
     failed_notes_table(spark, target).replace(embedded.where("error IS NOT NULL"))
     table.replace(embedded.where("error IS NULL"))
     report = LoadReport(cleared, found=embedded.count(), stored=table.read().count())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.clock import WINDOW_SECONDS
-from kerbwatch.operators.keyed import least_per_key
+from kerbwatch.operators.keyed import first_per_key
 from kerbwatch.operators.scoring import BY_ZONE_AND_TIME
 from kerbwatch.sources.schemas import WINDOW_KEY
 
@@ -16,7 +16,7 @@ def surges_only(alerts: DataFrame) -> DataFrame:
 
 def first_per_window(alerts: DataFrame) -> DataFrame:
     """One surge alert per zone and window: the one with the lowest ``alert_id``."""
-    return least_per_key(surges_only(alerts), WINDOW_KEY, ["alert_id"])
+    return first_per_key(surges_only(alerts), WINDOW_KEY, ["alert_id"])
 
 
 def incidents(alerts: DataFrame, gap_seconds: int = WINDOW_SECONDS) -> DataFrame:

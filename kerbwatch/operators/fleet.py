@@ -17,7 +17,7 @@ _SKETCH_BITS = 13
 
 def daypart_profile(events: DataFrame, zones: DataFrame) -> DataFrame:
     """Each zone's drop-offs and batteries by part of its own local day."""
-    clocks = zones.select("zone", clock.time_zone_or_utc("time_zone").alias("time_zone"))
+    clocks = zones.withColumn("time_zone", clock.time_zone_or_utc(zones.sparkSession, "time_zone"))
     local_time = "from_utc_timestamp(event_ts, coalesce(time_zone, 'UTC'))"
     located = dropoffs(events).join(clocks, "zone", "left")
     parts = (

@@ -1,8 +1,8 @@
 """Row selection and numbering by key, safe when one key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
@@ -12,24 +12,19 @@ HOT_KEY_ROWS = 1_000_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that comes last by ``order``. Every task shuffles one row per key at most."""
-    return _one_per_key(rows, keys, order, F.max_by)
+    """Each key's row with the greatest values in the ``order`` columns."""
+    return first_per_key(rows, keys, [f"{column} DESC" for column in order])
 
 
-def least_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's row that comes first by ``order``. Every task shuffles one row per key at most."""
-    return _one_per_key(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's first row by the SQL sort terms in ``order``.
 
-
-def _one_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(choose(F.struct(*others), F.struct(*order)).alias("_chosen"))
-    return chosen.selectExpr(*(name if name in keys else f"_chosen.{name}" for name in rows.columns))
+    Spark applies the limit before the shuffle too, so a task sends one row per key at most. Leading
+    with a hash lets its sorts compare numbers instead of keys with a long common prefix.
+    """
+    key = ", ".join(keys)
+    rank = f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {', '.join(order)})"
+    return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
 def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,6 +40,11 @@ def parse_notes(files: DataFrame) -> DataFrame:
     )
 
 
+def with_message_id(parsed: DataFrame) -> DataFrame:
+    """Give each note a stable ``message_id``, so that it can be searched like a feed message."""
+    return parsed.withColumn("message_id", F.xxhash64("file_path"))
+
+
 def current_documents(messages: DataFrame) -> DataFrame:
     """The latest message of each ``document_id``."""
     return greatest_per_key(messages.where("document_id IS NOT NULL"), ["document_id"], ["message_id"])

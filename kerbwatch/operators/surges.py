@@ -10,7 +10,7 @@ from kerbwatch.functions import clock
 from kerbwatch.functions.clock import WINDOW_SECONDS
 from kerbwatch.operators import metrics, scoring, seasonal
 from kerbwatch.operators.dispatch import CRITICAL_BATTERY
-from kerbwatch.operators.keyed import greatest_per_key
+from kerbwatch.operators.keyed import first_per_key
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.sources.schemas import SURGE, WINDOW_KEY
 
@@ -87,11 +87,11 @@ def origins(events: DataFrame, surges: DataFrame, seconds: int = WINDOW_SECONDS)
 def swap_list(events: DataFrame, surges: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The vehicles that each surge left critically low, numbered from the emptiest."""
     readings = _surge_dropoffs(events.where("vehicle_id != ''"), surges, seconds).selectExpr(
-        *WINDOW_KEY, "vehicle_id", "event_ts", "battery_level", "-bigint(battery_level) AS drain"
+        *WINDOW_KEY, "vehicle_id", "event_ts", "battery_level"
     )
-    last_readings = greatest_per_key(readings, [*WINDOW_KEY, "vehicle_id"], ["event_ts", "drain"])
-    return last_readings.where(f"battery_level < {CRITICAL_BATTERY}").selectExpr(
-        "* EXCEPT (drain)",
+    last = first_per_key(readings, [*WINDOW_KEY, "vehicle_id"], ["event_ts DESC", "battery_level"])
+    return last.where(f"battery_level < {CRITICAL_BATTERY}").selectExpr(
+        "*",
         "row_number() OVER"
         " (PARTITION BY zone, window_time ORDER BY battery_level, vehicle_id) AS swap_order",
     )

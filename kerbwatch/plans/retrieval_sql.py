@@ -22,13 +22,17 @@ _QUESTION = f"""'Massive scooter dropoff surge detected in ' || zone || ' at ' |
 def _nearest(questions: str, asker: str, targets: str, target_id: str) -> str:
     return f"""
 WITH asking AS MATERIALIZED (SELECT {asker}, embedding::DOUBLE[] AS vector FROM ({questions})),
-     stored AS MATERIALIZED (SELECT *, embedding::DOUBLE[] AS vector FROM ({targets}))
+     stored AS MATERIALIZED (SELECT *, embedding::DOUBLE[] AS vector FROM ({targets})),
+     pairs AS MATERIALIZED (
+         SELECT {asker}, {target_id},
+                round(list_cosine_similarity(asking.vector, stored.vector), 6) AS score
+         FROM asking, stored
+     )
 SELECT ranked.*, document_id, chunk
 FROM (
-    SELECT {asker}, {target_id},
-           round(list_cosine_similarity(asking.vector, stored.vector), 6) AS score,
-           row_number() OVER (PARTITION BY {asker} ORDER BY score DESC, {target_id})::INT AS hit_rank
-    FROM asking, stored
+    SELECT *, row_number() OVER best_first::INT AS hit_rank
+    FROM pairs
+    WINDOW best_first AS (PARTITION BY {asker} ORDER BY score DESC, {target_id})
     QUALIFY hit_rank <= 3
 ) AS ranked
 JOIN stored USING ({target_id})

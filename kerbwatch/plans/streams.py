@@ -21,6 +21,10 @@ def _result(job: StreamJob) -> DataFrame:
     return job.output.read()
 
 
+def _spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
+
+
 def _vectors(spark: SparkSession, data_dir: str) -> Table:
     messages = spread(read_table(spark, data_dir, "event_documents"))
     return index_messages(messages, scratch_folder(spark, "vectors"))
@@ -32,7 +36,7 @@ def _roster(spark: SparkSession, data_dir: str) -> dispatching.Roster:
 
 def stream_ingest_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event table, filled from the stream of upload lines."""
-    lines = stream_table(spark, data_dir, "ride_event_lines")
+    lines = _spread_stream(spark, data_dir, "ride_event_lines")
     return _result(events.ingest(lines, scratch_folder(spark, "ingest")))
 
 
@@ -69,7 +73,7 @@ def stream_surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vector table, filled from the stream of documents."""
-    messages = stream_table(spark, data_dir, "event_documents")
+    messages = _spread_stream(spark, data_dir, "event_documents")
     return _result(documents.index_documents(messages, scratch_folder(spark, "indexing")))
 
 

@@ -12,9 +12,24 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets streams share compiled code and Python workers instead of each starting its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the call site of every column expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# For sessions on one machine. Without Hadoop's native library, each checksum file and each rename
+# of the default checkpoint manager starts a process.
+LOCAL_DISK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

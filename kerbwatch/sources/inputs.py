@@ -17,10 +17,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(ddl(INPUTS[name])).parquet(pattern)
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a scan of few splits out to all cores before costly work on each row.
 
     A scan that already keeps half of the cores busy is left alone, so large inputs never shuffle.
+    A stream has no size of its own, and is judged by the scan ``sized_like``.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if 2 * splits >= cores else rows.repartition(cores)

@@ -80,9 +80,9 @@ INCIDENT = {
 # Documents and vectors
 
 VECTOR = {"document_id": "string", "chunk": "string", "embedding": "array<float>"}
-NOTE_VECTOR = {"file_path": "string", **VECTOR}
-FAILED_NOTE = {"file_path": "string", "document_id": "string", "error": "string"}
 MESSAGE_VECTOR = {"message_id": "bigint", **VECTOR}
+NOTE_VECTOR = {"file_path": "string", **MESSAGE_VECTOR}
+FAILED_NOTE = {"file_path": "string", "document_id": "string", "error": "string"}
 EMBEDDING_CALL = {**MESSAGE_VECTOR, "error": "string"}
 STORED_VECTOR = {"vector_id": "bigint", **VECTOR}
 REJECTED_VECTOR = {**STORED_VECTOR, "finding": "string"}

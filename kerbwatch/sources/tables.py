@@ -7,6 +7,7 @@ by a streaming query. Every write can be repeated after a failure without losing
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,11 @@ class Table(_DeclaredTable):
         """Whether any write has been committed."""
         return bool(self.versions.live())
 
+    def required(self) -> Self:
+        """This table; raises ``FileNotFoundError`` if nothing has been stored in it."""
+        self.versions.current()
+        return self
+
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes don't affect the returned DataFrame."""
         live = self.versions.live()

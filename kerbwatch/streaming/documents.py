@@ -50,7 +50,8 @@ def explain_surges(
 
     def enrich(batch: DataFrame) -> None:
         with cached(enriched.unseen(batch.distinct())) as new:
-            enriched.append(explainer.enrich(new, vectors.read()))
+            if not new.isEmpty():
+                enriched.append(explainer.enrich(new, vectors.read()))
 
     enriched.declare()
     return StreamJob([per_batch(surges_only(surges), enrich, f"{root}/checkpoints/enriched")], enriched)
