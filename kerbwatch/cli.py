@@ -10,6 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch import plans
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.jobs import detection, dispatching, documents, events, explanations
 from kerbwatch.jobs.backfill import backfill
@@ -20,8 +21,16 @@ from kerbwatch.session import build_session
 from kerbwatch.sources import files
 from kerbwatch.sources.inputs import read_table, stream_table
 from kerbwatch.sources.kafka import EventTopic
-from kerbwatch.streaming.dispatching import respond_to_events
+from kerbwatch.streaming.detection import detect_surges, measure_windows, track_incidents
+from kerbwatch.streaming.dispatching import (
+    Roster,
+    log_agent_actions,
+    respond_to_events,
+    send_requests,
+    track_latency,
+)
 from kerbwatch.streaming.documents import index_documents
+from kerbwatch.streaming.events import deduplicate, ingest, track_vehicles
 from kerbwatch.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -29,12 +38,25 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
-_PLANS = ("events", "detection", "fleet", "documents", "retrieval", "dispatch", "learning", "streams")
+# The single continuous jobs, each with the tables that it follows.
+_STREAM_JOBS = {
+    "ingest": (ingest, ["ride_event_lines"]),
+    "deduplicate": (deduplicate, ["ride_events"]),
+    "vehicles": (track_vehicles, ["ride_events"]),
+    "windows": (measure_windows, ["ride_events"]),
+    "surges": (detect_surges, ["ride_events"]),
+    "incidents": (track_incidents, ["surge_alerts"]),
+    "index": (index_documents, ["event_documents"]),
+    "outbox": (send_requests, ["surge_alerts"]),
+    "agent-actions": (log_agent_actions, ["agent_calls"]),
+    "latency": (track_latency, ["surge_alerts", "agent_calls"]),
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries of ``kerbwatch.plans`` by name."""
-    modules = [pkgutil.resolve_name(f"kerbwatch.plans.{name}") for name in _PLANS]
+    found = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
+    modules = [pkgutil.resolve_name(each.name) for each in found if not each.name.endswith("_sql")]
     return {
         name: query
         for module in modules
@@ -64,6 +86,10 @@ def _event_stream(spark: SparkSession, args: Arguments) -> DataFrame:
     return stream_table(spark, args.data_dir, "ride_events")
 
 
+def _roster(spark: SparkSession, args: Arguments) -> Roster:
+    return partial(read_table, spark, args.data_dir, "swap_crews")
+
+
 def _detector(args: Arguments) -> Detector:
     return Detector(**{setting.name: getattr(args, setting.name) for setting in fields(Detector)})
 
@@ -154,20 +180,36 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     chain = respond_to_events(
         _event_stream(spark, args),
         vectors,
-        partial(read_table, spark, args.data_dir, "swap_crews"),
+        _roster(spark, args),
         args.root,
         _detector(args),
         _explainer(args),
         args.transport,
         args.slack_seconds,
     )
+    _run_streams(spark, args, [*jobs, chain])
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Run one continuous job over the tables of the data folder."""
+    build, inputs = _STREAM_JOBS[args.job]
+    if build is send_requests:
+        build = partial(build, roster=_roster(spark, args), transport=args.transport)
+    elif build is index_documents:
+        build = partial(build, embedder=args.embedder)
+    streams = (stream_table(spark, args.data_dir, name) for name in inputs)
+    _run_streams(spark, args, [build(*streams, root=args.root)])
+
+
+def _run_streams(spark: SparkSession, args: Arguments, jobs: list[StreamJob]) -> None:
     if args.once:
-        chain.catch_up()
-        print(f"{chain.output.read().count()} actions in {chain.output.path}")
-        return
-    for job in [*jobs, chain]:
-        job.start(args.interval)
-    spark.streams.awaitAnyTermination()
+        for job in jobs:
+            job.catch_up()
+        print(f"{jobs[-1].output.read().count()} rows in {jobs[-1].output.path}")
+    else:
+        for job in jobs:
+            job.start(args.interval)
+        spark.streams.awaitAnyTermination()
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -182,6 +224,8 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 # The options that commands share, by name.
 _MODEL = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 _OPTIONS = {
+    "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": list(_STREAM_JOBS), "metavar": "job", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of input tables"},
     "data_path": {"help": "a JSON-lines file, a folder of them, or an export"},
     "folder": {"help": "the folder of markdown notes"},
@@ -215,7 +259,7 @@ _TOPIC = ("--brokers", "--topic", "--schema-id")
 _DETECTOR = ("--window-seconds", "--min-history", "--max-history", "--confidence", "--seasonal")
 _EXPLAINER = ("--embedder", "--writer", "--time-zone")
 _CHAIN = ("data_dir", "root", *_DETECTOR, *_EXPLAINER, "--transport")
-_FOLLOWING = ("--uploads", *_TOPIC, "--vectors", "--slack-seconds", "--interval", "--once")
+_TRIGGER = ("--interval", "--once")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -237,10 +281,9 @@ def _parser() -> argparse.ArgumentParser:
     add("explain", _explain, "data_dir", "root", "--notes", *_EXPLAINER)
     add("dispatch", _dispatch, "data_dir", "root", "--agent", "--transport")
     add("backfill", _backfill, *_CHAIN, "--events", "--notes")
-    add("watch", _watch, *_CHAIN, *_FOLLOWING)
-    add("query", _query, "data_dir", "--output").add_argument(
-        "name", choices=sorted(named_queries()), metavar="name", help="one of: %(choices)s"
-    )
+    add("watch", _watch, *_CHAIN, "--uploads", *_TOPIC, "--vectors", "--slack-seconds", *_TRIGGER)
+    add("stream", _stream, "job", "data_dir", "root", "--embedder", "--transport", *_TRIGGER)
+    add("query", _query, "name", "data_dir", "--output")
     return parser
 
 

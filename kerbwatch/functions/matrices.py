@@ -19,10 +19,15 @@ def normalise(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(lengths > 0, lengths, 1)[:, None]
 
 
-def unit_rows(vectors: Vectors) -> np.ndarray:
-    """A non-empty Arrow column of equally long vectors as unit rows in double precision."""
+def to_matrix(vectors: Vectors) -> np.ndarray:
+    """An Arrow column of equally long vectors as the rows of a matrix."""
     values = pc.list_flatten(vectors).to_numpy()
-    return normalise(values.reshape(len(vectors), -1).astype(np.float64))
+    return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
+
+
+def unit_rows(vectors: Vectors) -> np.ndarray:
+    """The directions of ``vectors``, as unit rows in double precision."""
+    return normalise(to_matrix(vectors).astype(np.float64))
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -72,8 +77,8 @@ def best_matches(
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each question, the positions and scores of its ``k`` nearest targets, best first.
 
-    Scores are rounded to six places before ranking, and ties go to the earlier target. Questions are
-    taken a few at a time, so that the matrix of scores stays small.
+    Scores are rounded to six places before ranking, and ties go to the earlier target. Questions
+    are taken a few at a time, so that the matrix of scores stays small.
     """
     k = min(k, len(targets))
     positions = np.empty((len(questions), k), dtype=np.int32)

@@ -68,7 +68,8 @@ def description(minute: str, uplift: str) -> Column:
 def context(hits: str) -> Column:
     """The retrieved documents, whole and in rank order, as the prompt shows them."""
     values = "hit.hit_rank, hit.score, coalesce(hit.document_id, ''), coalesce(hit.chunk, '')"
-    return F.expr(f"array_join(transform({hits}, hit -> format_string('{HIT_BLOCK}', {values})), '')")
+    blocks = f"transform({hits}, hit -> format_string('{HIT_BLOCK}', {values}))"
+    return F.expr(f"array_join({blocks}, '')")
 
 
 def prompt() -> Column:
@@ -78,10 +79,11 @@ def prompt() -> Column:
 
 def reason(event: str) -> Column:
     """Two sentences on the surge's cause, given its active ``event`` or null."""
+    attendance = f"format_number({event}.attendance, 0)"
     found = fill(
         _EVENT_FOUND,
         name=F.expr(f"coalesce(nullif({event}.event_name, ''), 'an unnamed event')"),
-        crowd=F.expr(f"coalesce(' (attendance ' || format_number({event}.attendance, 0) || ')', '')"),
+        crowd=F.expr(f"coalesce(' (attendance ' || {attendance} || ')', '')"),
         start=clock.clock_12h(f"{event}.span.start_minute"),
         end=clock.clock_12h(f"{event}.span.end_minute"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.operators import metrics, surges
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.session import cached
+from kerbwatch.session import staged
 from kerbwatch.sources import catalog, schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
@@ -52,29 +52,32 @@ class MetricsStore:
 
     @property
     def table(self) -> Table:
-        """The metrics, with the ids of the ``loads`` that contributed to each window."""
-        schema = {**schemas.WINDOW_METRICS, "loads": "array<string>"}
+        """The metrics, with the ``first_load`` and ``last_load`` that added to each window."""
+        schema = {**schemas.WINDOW_METRICS, "first_load": "bigint", "last_load": "bigint"}
         return Table(self.spark, f"{self.path}/metrics", schema, WINDOW_KEY)
 
     @property
     def _tallies(self) -> AppendLog:
-        keys = [*WINDOW_KEY, "vehicle_id", "load_id"]
-        return AppendLog(self.spark, f"{self.path}/tallies", schemas.VEHICLE_TALLY, keys, period_days=7)
-
-    def apply_load(self, events: DataFrame, load_id: str) -> None:
-        """Add a load of events. Applying the same ``load_id`` again changes nothing."""
-        with cached(metrics.vehicle_tallies(events).withColumn("load_id", F.lit(load_id))) as load:
-            self._tallies.append_unseen(load)
-            if self.table.exists():
-                touched = load.select(*WINDOW_KEY).distinct()
-                tallies = self._tallies.read_around(load).join(touched, WINDOW_KEY, "left_semi")
-                self.table.upsert(self._summed(tallies))
-            else:
-                self.table.replace(self._summed(self._tallies.read()))
+        path, keys = f"{self.path}/tallies", [*WINDOW_KEY, "vehicle_id", "load_no"]
+        return AppendLog(self.spark, path, schemas.VEHICLE_TALLY, keys, period_days=7)
+
+    def apply_load(self, events: DataFrame, load_no: int) -> None:
+        """Add a load of events. Applying the same ``load_no`` again changes nothing."""
+        tallies = metrics.vehicle_tallies(events).withColumn("load_no", F.lit(load_no))
+        if not self.table.exists():
+            self._tallies.append_unseen(tallies)
+            self.table.replace(self._summed(self._tallies.read()))
+            return
+        load = staged(tallies)
+        self._tallies.append_unseen(load)
+        windows = load.select(*WINDOW_KEY).distinct()
+        touched = self._tallies.read_around(load).join(windows, WINDOW_KEY, "left_semi")
+        self.table.upsert(self._summed(touched))
 
     @staticmethod
     def _summed(tallies: DataFrame) -> DataFrame:
         return tallies.groupBy(*WINDOW_KEY).agg(
             *metrics.window_measures(vehicles="count(DISTINCT vehicle_id)"),
-            F.expr("sort_array(collect_set(load_id)) AS loads"),
+            F.expr("min(load_no) AS first_load"),
+            F.expr("max(load_no) AS last_load"),
         )

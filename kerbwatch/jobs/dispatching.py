@@ -21,7 +21,8 @@ AGENT_INSTRUCTIONS = f"""\
 You answer one drop-off surge of a scooter fleet, described as JSON in the next message.
 Send battery-swap crews, and never plan to move scooters when move_tasks_suppressed is true.
 To use a tool, reply with nothing but {{"tool": name, "arguments": object}}. The tools are:
-- list_crews: gives the ids of the zone's available crews.
+- list_crews: gives the number of available crews in the zone and the first crew_ids, as many as
+  its argument count says or else as many as are needed.
 - send_dispatch: its arguments are the request, with action "{dispatch.ACTION}", zone, reason,
   estimated_swaps_needed, crews (crew_id, assigned_zone, priority), move_tasks_suppressed and
   suppression_reason. Only the first valid request is sent.
@@ -109,7 +110,11 @@ def agent_tools(crews: DataFrame, outbox: Outbox, notices: AppendLog) -> dict[st
     """The tools of a dispatch agent. Each acts only on the surge that the agent was given."""
 
     def list_crews(calls: DataFrame) -> DataFrame:
-        return dispatch.with_roster(calls, crews).withColumn("result", F.to_json("roster"))
+        count = "coalesce(try_cast(get_json_object(arguments, '$.count') AS int), crews_needed)"
+        first = f"slice(roster, 1, int(least(greatest({count}, 0), size(roster))))"
+        return dispatch.with_roster(calls, crews).selectExpr(
+            "*", f"to_json(struct(size(roster) AS available, {first} AS crew_ids)) AS result"
+        )
 
     def send_dispatch(calls: DataFrame) -> DataFrame:
         fits = (

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.functions.vectors import DIMENSIONS
+from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.models.calls import Embedder, embed
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import explain, notes, vector_store
@@ -31,6 +31,14 @@ class LoadReport:
         return self.found - self.stored
 
 
+@dataclass(frozen=True)
+class MergeReport:
+    """Each written ``document_id`` with its ``merge_result``, and the number of skipped replies."""
+
+    changes: DataFrame
+    failed_replies: int
+
+
 def note_table(spark: SparkSession, path: str) -> Table:
     """The vector table of markdown notes at ``path``."""
     return Table(spark, path, schemas.NOTE_VECTOR)
@@ -71,7 +79,8 @@ def record_embeddings(messages: DataFrame, target: str, embedder: Embedder) -> T
     table = Table(messages.sparkSession, target, schemas.EMBEDDING_CALL, keys=["message_id"])
     pending = without_keys_of(messages, table.read().where("error IS NULL"), table.keys)
     written = table.upsert(explain.embed_messages(pending, embedder))
-    log.info("embedded %d messages, %d failed", *written.selectExpr("count(*)", "count(error)").first())
+    tried, failed = written.selectExpr("count(*)", "count(error)").first()
+    log.info("tried to embed %d messages, %d failed", tried, failed)
     return table
 
 
@@ -97,17 +106,17 @@ def rebuild_checked(stored: DataFrame, target: str, dimensions: int = DIMENSIONS
 
 def merge_replies(
     replies: DataFrame, messages: DataFrame, target: str, dimensions: int = DIMENSIONS
-) -> DataFrame:
+) -> MergeReport:
     """Upsert the vectors of an embedding service's replies into the clean vector table.
 
-    Failed replies are counted in the log and skipped. Returns the ``document_id`` and
-    ``merge_result``, inserted or replaced, of each written row.
+    Replies without a usable vector are counted and skipped; they never remove a document.
     """
     table = checked_table(replies.sparkSession, target)
     before = table.read().selectExpr("document_id", "'replaced' AS merge_result")
     with cached(vector_store.read_replies(replies)) as read:
-        log.info("replies by outcome: %s", dict(read.groupBy("outcome").count().collect()))
+        failed = read.where(~is_usable("embedding", dimensions)).count()
         fresh = vector_store.fresh_vectors(read, messages, dimensions)
         written = table.upsert(vector_store.with_norm(fresh).selectExpr("*", "NULL AS vector_id"))
+    log.info("merged replies into %s, skipping %d failed ones", target, failed)
     merged = written.select("document_id").join(before, "document_id", "left")
-    return merged.fillna({"merge_result": "inserted"})
+    return MergeReport(merged.fillna({"merge_result": "inserted"}), failed)

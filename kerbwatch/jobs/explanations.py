@@ -18,7 +18,7 @@ from kerbwatch.sources.tables import Table
 class Explainer:
     """The models that explain surges, and the time zone in which documents state clock times.
 
-    Without a ``writer``, reasons are worded from a template. Without a ``time_zone``, times are UTC.
+    Without a ``writer``, reasons come from a template. Without a ``time_zone``, times are UTC.
     """
 
     embedder: Embedder = WORD_HASHING
@@ -47,5 +47,6 @@ def record_answers(prompts: DataFrame, target: str, writer: Model) -> Table:
     """
     table = Table(prompts.sparkSession, target, schemas.MODEL_ANSWER, keys=["alert_id"])
     pending = without_keys_of(prompts, table.read().where("error IS NULL"), table.keys)
-    table.upsert(generate(pending, ["prompt"], writer).withColumnRenamed("answer", "anomaly_reason"))
+    answered = generate(pending, ["prompt"], writer)
+    table.upsert(answered.withColumnRenamed("answer", "anomaly_reason"))
     return table

@@ -1,23 +1,15 @@
 """Stored search indexes. All parts of an index are committed together, as one version."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.functions.matrices import unit_rows
+from kerbwatch.functions.matrices import to_matrix
 from kerbwatch.functions.vectors import DIMENSIONS
 from kerbwatch.operators.cells import fit_cells, with_cell
-from kerbwatch.operators.index import SearchIndex, cut_into_leaves
+from kerbwatch.operators.index import MEMBERS, SearchIndex, cut_into_leaves
 from kerbwatch.operators.search import usable_vectors
+from kerbwatch.session import cached
 from kerbwatch.sources.versions import VersionedFolder
 
-_CELL_MEMBERS = (
-    "vector_id bigint, embedding array<float>, cell_size bigint, similarity double, cell_id int"
-)
-_LEAF_MEMBERS = (
-    "vector_id bigint, document_id string, position int, embedding array<float>, leaf_id bigint"
-)
-_LEAVES = "leaf_id bigint, leaf_size int, embedding array<float>, cell_id int"
-
 # Leaves refine the cells, so an index needn't wait for them to settle.
 _ROUGH_CELLS = 0.25
 
@@ -25,39 +17,35 @@ _ROUGH_CELLS = 0.25
 def write_cells(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Group the usable vectors into settled cells, and store the centres and the grouped vectors.
 
-    Returns the latter, read back.
+    Returns the latter, read back. A crowded cell spans several files.
     """
     spark = stored.sparkSession
-    vectors = usable_vectors(stored, "vector_id", dimensions=dimensions)
-    cells = fit_cells(vectors)
-    with VersionedFolder(spark, target).new_version() as folder:
+    with (
+        cached(usable_vectors(stored, "vector_id", dimensions=dimensions)) as vectors,
+        VersionedFolder(spark, target).new_version() as folder,
+    ):
+        cells = fit_cells(vectors)
         cells.as_table(spark).write.parquet(f"{folder}/cells")
         grouped = with_cell(vectors, cells).hint("rebalance", "cell_id")
-        grouped.write.partitionBy("cell_id").parquet(f"{folder}/members")
-    return spark.read.schema(_CELL_MEMBERS).parquet(f"{folder}/members")
+        grouped.sortWithinPartitions("cell_id").write.parquet(f"{folder}/members")
+    return spark.read.schema(grouped.schema).parquet(f"{folder}/members")
 
 
 def build_index(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) -> None:
     """Build the approximate search index of the usable vectors in a raw store."""
     spark = stored.sparkSession
-    vectors = usable_vectors(stored, "vector_id", "document_id", dimensions=dimensions)
-    cells = fit_cells(vectors, _ROUGH_CELLS)
-    with VersionedFolder(spark, target).new_version() as folder:
+    usable = usable_vectors(stored, "vector_id", "document_id", dimensions=dimensions)
+    with cached(usable) as vectors, VersionedFolder(spark, target).new_version() as folder:
+        cells = fit_cells(vectors, _ROUGH_CELLS)
         cells.as_table(spark).write.parquet(f"{folder}/cells")
-        members = cut_into_leaves(with_cell(vectors, cells))
-        members.write.parquet(f"{folder}/members")
-        heads = spark.read.schema(members.schema).parquet(f"{folder}/members").where("position = 1")
-        leaves = heads.selectExpr("leaf_id", "leaf_size", "leaf_centre AS embedding", "cell_id")
-        leaves.write.parquet(f"{folder}/leaves")
+        cut_into_leaves(with_cell(vectors, cells)).write.parquet(f"{folder}/members")
 
 
 def open_index(spark: SparkSession, path: str) -> SearchIndex:
     """The latest index that ``build_index`` stored at ``path``."""
     folder = VersionedFolder(spark, path).current()
     cells = spark.read.schema("cell_id int, anchor array<float>").parquet(f"{folder}/cells")
-    anchors = cells.toArrow().sort_by("cell_id")["anchor"]
     return SearchIndex(
-        anchors=(unit_rows(anchors) if len(anchors) else np.empty((0, 0))).astype(np.float32),
-        leaves=spark.read.schema(_LEAVES).parquet(f"{folder}/leaves"),
-        members=spark.read.schema(_LEAF_MEMBERS).parquet(f"{folder}/members"),
+        anchors=to_matrix(cells.toArrow().sort_by("cell_id")["anchor"]),
+        members=spark.read.schema(MEMBERS).parquet(f"{folder}/members"),
     )

@@ -15,8 +15,8 @@ def _stored(model: DataFrame, target: str, schema: Schema) -> DataFrame:
 
 def train_forecast(events: DataFrame, first_day: int, end_day: int, target: str) -> DataFrame:
     """Fit the hourly forecast on the days from ``first_day`` up to but excluding ``end_day``."""
-    model = demand.fit_forecast(demand.days_between(events, first_day, end_day), end_day - first_day)
-    return _stored(model, target, demand.FORECAST_MODEL)
+    past = demand.days_between(events, first_day, end_day)
+    return _stored(demand.fit_forecast(past, end_day - first_day), target, demand.FORECAST_MODEL)
 
 
 def train_bands(events: DataFrame, first_day: int, end_day: int, target: str) -> DataFrame:

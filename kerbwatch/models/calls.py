@@ -25,13 +25,15 @@ class Model:
     """A function from texts to a text, and how to call it.
 
     A call that raises is tried up to ``attempts`` times, with pauses that double from
-    ``retry_seconds``. Each task keeps up to ``threads`` calls in flight.
+    ``retry_seconds``. Each task keeps up to ``threads`` calls in flight. With ``tasks``, the rows
+    are first dealt out to that many, which also limits the load on a hosted service.
     """
 
     call: Callable[..., Any]
     attempts: int = 1
     retry_seconds: float = 1.0
     threads: int = 1
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         if self.attempts < 1 or self.threads < 1:
@@ -108,6 +110,7 @@ def _apply(
         errors = pa.array([error for _, error in outcomes], pa.string())
         return pa.StructArray.from_arrays([results, errors], [name, "error"])
 
+    dealt = rows.repartition(model.tasks) if model.tasks else rows
     # Marked nondeterministic, a call is never repeated for a filter on its result.
-    called = rows.withColumn("_outcome", call_model.asNondeterministic()(*inputs))
+    called = dealt.withColumn("_outcome", call_model.asNondeterministic()(*inputs))
     return called.selectExpr(*rows.columns, "_outcome.*")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions import clock
 from kerbwatch.operators import metrics
 from kerbwatch.session import staged
+from kerbwatch.sources.schemas import WINDOW_KEY
 
 FORECAST_MODEL = {"zone": "string", "hour": "int", "baseline": "double", "forecast": "double"}
 BAND_MODEL = {"zone": "string", "hour": "int", "upper_bound": "double"}
@@ -91,9 +92,9 @@ def forecast_day(model: DataFrame, events: DataFrame, day: int) -> DataFrame:
 def fit_bands(events: DataFrame, quantile: float = BAND_QUANTILE) -> DataFrame:
     """Learn the count that ``quantile`` of a zone's non-empty windows stay within, hour by hour.
 
-    An hour's level is its mean count, pulled towards the zone's. The band's width is not assumed but
-    read off the training errors, each measured against a level that leaves its own day out. Zones
-    with too few windows for a quantile of their own use the fleet's.
+    An hour's level is its mean count, pulled towards the zone's. The band's width is not assumed
+    but read off the training errors, each measured against a level that leaves its own day out.
+    Zones with too few windows for a quantile of their own use the fleet's.
     """
     windows = _with_hour(metrics.window_counts(events)).withColumn(
         "day", clock.period_number("window_time", clock.DAY)
@@ -138,5 +139,5 @@ def score_with_bands(model: DataFrame, events: DataFrame) -> DataFrame:
     """The non-empty windows of the zones that ``model`` knows, with their bound and verdict."""
     bounded = _with_hour(metrics.window_counts(events)).join(model, ["zone", "hour"])
     return bounded.selectExpr(
-        "zone", "window_time", "dropoff_count", "upper_bound", "dropoff_count > upper_bound is_surge"
+        *WINDOW_KEY, "dropoff_count", "upper_bound", "dropoff_count > upper_bound AS is_surge"
     )

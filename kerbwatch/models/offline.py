@@ -31,7 +31,7 @@ def follow_the_rules(transcript: str) -> str:
         return json.dumps({"tool": "list_crews", "arguments": {}})
 
     zone, suppressed = surge["zone"], surge["move_tasks_suppressed"]
-    crew_ids = json.loads(results[0])[: surge["crews_needed"]]
+    crew_ids = json.loads(results[0])["crew_ids"]
     request = {
         "action": dispatch.ACTION,
         "zone": zone,

@@ -1,10 +1,10 @@
 """Run a tool-calling agent for many conversations at once, one Spark stage per round.
 
-An agent is a ``Model`` that gets the conversation so far, as a JSON list of ``role`` and ``content``
-objects. It asks for a tool by answering ``{"tool": name, "arguments": ...}``; any other answer is
-final. Tools are DataFrame transforms that serve all of a round's calls together. Each round's
-answers are stored before its tools run, so a lost executor can't make the agent decide differently
-about something that has already been done.
+An agent is a ``Model`` that gets the conversation so far, as a JSON list of objects with ``role``
+and ``content``. It asks for a tool by answering ``{"tool": name, "arguments": ...}``; any other
+answer is final. Tools are DataFrame transforms that serve all of a round's calls together. Each
+round's answers are stored before its tools run, so a lost executor can't make the agent decide
+differently about something that has already been done.
 """
 
 from collections.abc import Callable, Mapping
@@ -48,7 +48,8 @@ def converse(
         raise ValueError("an agent needs at least one round")
     opening = f"{_message('system', 'instructions')}, {_message('user', 'brief')}"
     talking = (
-        cases.selectExpr("*", "to_json(struct(*), map('timeZone', 'UTC')) AS brief")
+        cases.repartition(cases.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", "to_json(struct(*), map('timeZone', 'UTC')) AS brief")
         .withColumn("instructions", F.lit(instructions))
         .selectExpr(*cases.columns, f"array({opening}) AS messages")
     )

@@ -1,4 +1,4 @@
-"""A dispatch agent's free-text answers: the action log made from them, and checks on what it did."""
+"""A dispatch agent's free-text answers: the action log made from them, and checks on them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -23,8 +23,8 @@ def compare_all(
     """Let every streamed row meet every held row exactly once.
 
     The held rows are counted first. Up to ``block_rows`` of them are broadcast, and the streamed
-    table is read in place. Beyond that, both tables are cut into blocks of about that size, and each
-    combination of two blocks is one group.
+    table is read in place. Beyond that, both tables are cut into blocks of about that size, and
+    each combination of two blocks is one group.
     """
     held = checkpointed(held)
     held_blocks = math.ceil(held.count() / block_rows)
@@ -48,28 +48,34 @@ def compare_all(
     streamed_tiles = streamed.selectExpr("*", f"{_deal(streamed_blocks)} AS _column").selectExpr(
         "*", f"{_each(held_blocks)} AS _row"
     )
-    return _cogroup(held_tiles, streamed_tiles, ["_row", "_column"], prepare, schema)
+    return compare_groups(held_tiles, streamed_tiles, ["_row", "_column"], prepare, schema)
 
 
-def compare_within(
-    held: DataFrame,
-    streamed: DataFrame,
-    group: str,
-    prepare: Comparison,
-    schema: StructType,
-    block_rows: int,
+def compare_groups(
+    held: DataFrame, streamed: DataFrame, keys: list[str], prepare: Comparison, schema: StructType
 ) -> DataFrame:
-    """Let rows meet only within their ``group``, of which the streamed side must be small.
+    """Let rows meet where their ``keys`` are equal. The comparison doesn't see those columns."""
 
-    A group with more than ``block_rows`` held rows is split, and its streamed rows are copied to
-    each part. The comparison doesn't see the group column.
+    def compare(held_block: pa.Table, streamed_block: pa.Table) -> pa.Table:
+        return prepare(held_block.drop_columns(keys))(streamed_block.drop_columns(keys))
+
+    return held.groupBy(*keys).cogroup(streamed.groupBy(*keys)).applyInArrow(compare, schema)
+
+
+def split_crowded(
+    visitors: DataFrame, residents: DataFrame, group: str, block_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` to both tables, so that no part of a ``group`` has too many visitors.
+
+    Distinct visitors are dealt out, about ``block_rows`` to a part. A group's residents, which must
+    be few, are copied to each of its parts; those of groups without visitors are left out.
     """
-    held = checkpointed(held)
-    parts = held.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_rows}) AS _parts"))
-    numbered = held.withColumn("_number", F.monotonically_increasing_id()).join(parts, group)
-    held_parts = numbered.selectExpr(*held.columns, "pmod(xxhash64(_number), _parts) AS _part")
-    copies = streamed.join(parts, group).selectExpr(*streamed.columns, f"{_each('_parts')} _part")
-    return _cogroup(held_parts, copies, [group, "_part"], prepare, schema)
+    parts = visitors.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_rows}) AS _parts"))
+    own_part = f"pmod(xxhash64({', '.join(visitors.columns)}), _parts)"
+    return (
+        visitors.join(parts, group).selectExpr(*visitors.columns, f"{own_part} AS part"),
+        residents.join(parts, group).selectExpr(*residents.columns, f"{_each('_parts')} AS part"),
+    )
 
 
 def _deal(blocks: int) -> str:
@@ -79,12 +85,3 @@ def _deal(blocks: int) -> str:
 
 def _each(blocks: int | str) -> str:
     return f"explode(sequence(0L, {blocks} - 1L))"
-
-
-def _cogroup(
-    held: DataFrame, streamed: DataFrame, keys: list[str], prepare: Comparison, schema: StructType
-) -> DataFrame:
-    def compare(held_block: pa.Table, streamed_block: pa.Table) -> pa.Table:
-        return prepare(held_block.drop_columns(keys))(streamed_block.drop_columns(keys))
-
-    return held.groupBy(*keys).cogroup(streamed.groupBy(*keys)).applyInArrow(compare, schema)

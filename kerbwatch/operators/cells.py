@@ -6,20 +6,21 @@ centres are collected and broadcast, and there are never more than ``MAX_CELLS``
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.matrices import best_matches, normalise, to_lists, unit_rows
-from kerbwatch.session import cached
+from kerbwatch.functions.matrices import best_matches, normalise, to_lists, to_matrix, unit_rows
 
 # Beyond a billion vectors the cells grow in size instead of in number.
 MAX_CELLS = 32_768
 _CELLS_PER_GROUP = 16
-_SUMS = "cell_id int, size bigint, moved bigint, total array<double>"
+_CLEAR_GAIN = 0.0009
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
+_SUMS = "cell_id int, size bigint, restless bigint, total array<double>"
 
 
 @dataclass(frozen=True)
@@ -45,24 +46,24 @@ class Cells:
         return spark.createDataFrame(pa.table(columns))
 
 
-def fit_cells(vectors: DataFrame, restless_share: float = 0.04) -> Cells:
+def fit_cells(vectors: DataFrame, restless_share: float = 0.045) -> Cells:
     """Group the usable column ``embedding`` into about the square root of its count.
 
-    Passes go on until at most ``restless_share`` of the vectors lie nearer to another cell's centre
-    than to their own.
+    Passes go on until at most ``restless_share`` of the vectors lie clearly nearer to another
+    cell's centre than to their own. Each pass reads ``vectors``, so they should be cached.
     """
-    with cached(vectors.select("embedding")) as points:
-        count = points.count()
-        if count == 0:
-            nothing = np.empty((0, 0), dtype=np.float32)
-            return Cells(nothing, nothing, np.empty(0, dtype=np.int64))
-        seeds = _seeds(points, min(math.isqrt(count - 1) + 1, MAX_CELLS))
-        cells, _ = _regroup(points, seeds, None)
-        while True:
-            following, moved = _regroup(points, cells.centres, cells.anchors)
-            if moved <= restless_share * count:
-                return cells
-            cells = following
+    points = vectors.select("embedding")
+    count = points.count()
+    if count == 0:
+        nothing = np.empty((0, 0), dtype=np.float32)
+        return Cells(nothing, nothing, np.empty(0, dtype=np.int64))
+    seeds = _seeds(points, min(math.isqrt(count - 1) + 1, MAX_CELLS))
+    cells, _ = _regroup(points, seeds, None)
+    while True:
+        following, restless = _regroup(points, cells.centres, cells.anchors)
+        if restless <= restless_share * count:
+            return cells
+        cells = following
 
 
 def nearest_cells(spark: SparkSession, anchors: np.ndarray, count: int) -> Column:
@@ -78,14 +79,13 @@ def nearest_cells(spark: SparkSession, anchors: np.ndarray, count: int) -> Colum
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add ``cell_id``, ``cell_size`` and the cosine ``similarity`` to the cell's centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast((cells.anchors, cells.centres, cells.sizes))
+    shared = vectors.sparkSession.sparkContext.broadcast(astuple(cells))
 
     @F.arrow_udf("cell_id int, cell_size bigint, similarity double")
     def place(embeddings: pa.Array) -> pa.Array:
         anchors, centres, sizes = shared.value
         own = _assign(embeddings, anchors)
-        cosines = np.einsum("ij,ij->i", unit_rows(embeddings), normalise(centres[own].astype(float)))
-        fields = [own, sizes[own], cosines.clip(-1, 1)]
+        fields = [own, sizes[own], _cosines(unit_rows(embeddings), centres[own])]
         return pa.StructArray.from_arrays(fields, ["cell_id", "cell_size", "similarity"])
 
     placed = vectors.withColumn("_cell", place.asNondeterministic()("embedding"))
@@ -96,61 +96,75 @@ def _assign(vectors: pa.Array, anchors: np.ndarray) -> np.ndarray:
     return best_matches(vectors, to_lists(anchors), 1)[0][:, 0]
 
 
+def _cosines(directions: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", directions, normalise(partners.astype(float))).clip(-1, 1)
+
+
 def _seeds(points: DataFrame, count: int) -> np.ndarray:
-    """Up to ``count`` distinct directions, chosen by hash so that row order doesn't matter."""
-    direction = """xxhash64(transform(
-        array(greatest(array_max(embedding), -array_min(embedding))),
-        peak -> transform(embedding, x -> int(x / peak * 1000.37))))"""
-    hashed = points.selectExpr("embedding", f"{direction} AS direction")
-    chosen = hashed.select("direction").distinct().orderBy("direction").limit(count)
-    seeds = hashed.join(F.broadcast(chosen), "direction").groupBy("direction")
-    found = seeds.agg(F.expr("min(embedding) AS embedding")).toArrow().sort_by("direction")
-    return unit_rows(found["embedding"]).astype(np.float32)
+    """Up to ``count`` distinct directions, drawn by a lot that doesn't depend on row order."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            directions = unit_rows(batch["embedding"])
+            mark = directions @ np.random.default_rng(0).normal(size=directions.shape[1])
+            lots = np.rint(mark * 1e5) * _GOLDEN_RATIO % 1
+            lowest, rows = (each[:count] for each in np.unique(lots, return_index=True))
+            yield batch.take(rows).append_column("lot", pa.array(lowest))
+
+    drawn = points.mapInArrow(draw, "embedding array<float>, lot double").groupBy("lot")
+    chosen = drawn.agg(F.expr("min(embedding) AS embedding")).orderBy("lot").limit(count)
+    return unit_rows(chosen.toArrow()["embedding"]).astype(np.float32)
 
 
 def _regroup(
     points: DataFrame, anchors: np.ndarray, previous: np.ndarray | None
 ) -> tuple[Cells, int]:
-    """The cells around ``anchors``, and how many vectors had another cell under ``previous``."""
+    """The cells around ``anchors``, and how many vectors clearly gain by leaving their last one."""
     shared = points.sparkSession.sparkContext.broadcast((anchors, previous))
 
     def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, before = shared.value
-        sums = []
+        totals = np.zeros(now.shape)
+        sizes, restless = np.zeros((2, len(now)), dtype=np.int64)
         for batch in batches:
-            vectors = batch["embedding"]
-            own = _assign(vectors, now)
-            moved = own != (own if before is None else _assign(vectors, before))
-            members = {
-                "cell_id": own,
-                "size": np.ones(len(own), dtype=np.int64),
-                "moved": moved.astype(np.int64),
-                "total": to_lists(unit_rows(vectors)),
-            }
-            sums = [_sum_by_cell(pa.concat_tables([*sums, pa.table(members)]))]
-        for table in sums:
-            yield from table.to_batches()
+            directions, own = unit_rows(batch["embedding"]), _assign(batch["embedding"], now)
+            reached, sums = _sum_rows(own, directions)
+            totals[reached] += sums
+            np.add.at(sizes, own, 1)
+            if before is not None:
+                left = _assign(batch["embedding"], before)
+                gains = np.einsum("ij,ij->i", directions, now[own] - now[left])
+                np.add.at(restless, own, gains > _CLEAR_GAIN)
+        used = np.flatnonzero(sizes).astype(np.int32)
+        yield from _sums_table(used, sizes[used], restless[used], totals[used]).to_batches()
 
     partial_sums = points.mapInArrow(sum_task, _SUMS)
     grouped = partial_sums.groupBy(F.expr(f"cell_id div {_CELLS_PER_GROUP}"))
-    sums = grouped.applyInArrow(_sum_by_cell, _SUMS).toArrow()
+    sums = grouped.applyInArrow(_merge_sums, _SUMS).toArrow()
     shared.unpersist()
 
     used = sums["cell_id"].to_numpy()
     centres, sizes = anchors.copy(), np.zeros(len(anchors), dtype=np.int64)
     centres[used], sizes[used] = unit_rows(sums["total"]), sums["size"].to_numpy()
-    return Cells(anchors, centres, sizes), int(sums["moved"].to_numpy().sum())
+    return Cells(anchors, centres, sizes), int(sums["restless"].to_numpy().sum())
 
 
-def _sum_by_cell(rows: pa.Table) -> pa.Table:
-    ordered = rows.sort_by("cell_id").combine_chunks()
-    cell_ids, starts = np.unique(ordered["cell_id"].to_numpy(), return_index=True)
-    totals = ordered["total"].chunk(0).flatten().to_numpy().reshape(len(ordered), -1)
+def _merge_sums(partial: pa.Table) -> pa.Table:
+    cell_ids = partial["cell_id"].to_numpy()
+    parts = partial["size"].to_numpy(), partial["restless"].to_numpy(), to_matrix(partial["total"])
+    return _sums_table(np.unique(cell_ids), *(_sum_rows(cell_ids, part)[1] for part in parts))
+
+
+def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and the sum of the ``rows`` of each."""
+    order = np.argsort(keys, kind="stable")
+    distinct, starts = np.unique(keys[order], return_index=True)
+    return distinct, np.array([rows[part].sum(axis=0) for part in np.split(order, starts[1:])])
+
+
+def _sums_table(
+    cell_ids: np.ndarray, sizes: np.ndarray, restless: np.ndarray, totals: np.ndarray
+) -> pa.Table:
     return pa.table(
-        {
-            "cell_id": cell_ids,
-            "size": np.add.reduceat(ordered["size"].to_numpy(), starts),
-            "moved": np.add.reduceat(ordered["moved"].to_numpy(), starts),
-            "total": to_lists(np.add.reduceat(totals, starts)),
-        }
+        {"cell_id": cell_ids, "size": sizes, "restless": restless, "total": to_lists(totals)}
     )

@@ -1,6 +1,7 @@
 """Crews for successive surges, where a crew that is out can't be sent again."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,12 +12,14 @@ from kerbwatch.operators.dispatch import with_roster
 BUSY_SECONDS = 30 * clock.MINUTE
 
 
-def book_crews(decisions: DataFrame, crews: DataFrame, busy_seconds: int = BUSY_SECONDS) -> DataFrame:
+def book_crews(
+    decisions: DataFrame, crews: DataFrame, busy_seconds: int = BUSY_SECONDS
+) -> DataFrame:
     """Give each surge, in time order, the first crews of its zone that are free by then.
 
-    ``decisions`` has one row per zone and window, so a zone's rows grow only with time. Each booking
-    depends on the earlier ones. The zones run in parallel, and a task streams through its sorted
-    rows remembering only when one zone's crews come back.
+    ``decisions`` has one row per zone and window, so a zone's rows grow only with time. Each
+    booking depends on the earlier ones. The zones run in parallel, and a task streams through its
+    sorted rows, remembering only when each place on one zone's roster comes free.
     """
     busy_micros = busy_seconds * 1_000_000
 
@@ -24,24 +27,25 @@ def book_crews(decisions: DataFrame, crews: DataFrame, busy_seconds: int = BUSY_
         current_zone, back_at = None, {}
         for batch in batches:
             booked = []
-            for zone, now, needed, roster in zip(*batch.to_pydict().values(), strict=True):
+            for zone, now, needed, staff in zip(*batch.to_pydict().values(), strict=True):
                 if zone != current_zone:
                     current_zone, back_at = zone, {}
-                taken = [crew for crew in roster if back_at.get(crew, now) <= now][:needed]
-                back_at.update(dict.fromkeys(taken, now + busy_micros))
-                booked.append(taken)
-            crew_ids = pa.array(booked, pa.list_(pa.string()))
-            yield batch.drop_columns("roster").append_column("crew_ids", crew_ids)
-
-    demand = decisions.selectExpr("zone", "unix_micros(window_time) AS micros", "crews_needed")
-    queues = with_roster(demand, crews).repartition("zone").sortWithinPartitions("zone", "micros")
+                free = (place for place in range(staff) if back_at.get(place, now) <= now)
+                booked.append(list(islice(free, needed)))
+                back_at.update(dict.fromkeys(booked[-1], now + busy_micros))
+            yield batch.append_column("places", pa.array(booked, pa.list_(pa.int32())))
+
+    demand = with_roster(decisions, crews).selectExpr(
+        "zone", "unix_micros(window_time) AS micros", "crews_needed", "size(roster) AS staff"
+    )
+    queues = demand.repartition("zone").sortWithinPartitions("zone", "micros")
     bookings = queues.mapInArrow(
-        book, "zone string, micros bigint, crews_needed bigint, crew_ids array<string>"
+        book, "zone string, micros bigint, crews_needed bigint, staff int, places array<int>"
     )
-    return bookings.selectExpr(
+    return with_roster(bookings, crews).selectExpr(
         "zone",
         "timestamp_micros(micros) AS window_time",
         "crews_needed",
-        "crew_ids",
-        "crews_needed - size(crew_ids) AS shortfall",
+        "transform(places, place -> roster[place]) AS crew_ids",
+        "crews_needed - size(places) AS shortfall",
     )

@@ -62,7 +62,8 @@ def decide(surges: DataFrame, event_flag: str, swaps_per_crew: int = SWAPS_PER_C
 def with_roster(rows: DataFrame, crews: DataFrame) -> DataFrame:
     """Add ``roster``: the ids of the available crews of each row's zone, in order, possibly none.
 
-    The crew list shrinks to one row per zone first, so the join never multiplies ``rows``.
+    The crew list is a staff table, which doesn't grow with the events. It shrinks to one row per
+    zone first, so the join never multiplies ``rows``.
     """
     rosters = crews.where("available").groupBy("zone")
     listed = rosters.agg(F.expr("sort_array(collect_list(crew_id)) AS roster"))
@@ -78,7 +79,7 @@ def with_crews(decisions: DataFrame, crews: DataFrame) -> DataFrame:
 
 
 def crew_slots(staffed: DataFrame) -> DataFrame:
-    """One row per needed crew, with ``crew_slot`` and a ``crew_id`` that is null if none is left."""
+    """One row per needed crew, with its ``crew_slot`` and ``crew_id``; null if none is left."""
     slots = staffed.selectExpr("*", "explode(sequence(1, int(crews_needed))) AS crew_slot")
     return slots.selectExpr("*", "try_element_at(crew_ids, crew_slot) AS crew_id")
 

@@ -64,8 +64,8 @@ def active_ranges(surge_hits: DataFrame) -> DataFrame:
 def with_cause(surges: DataFrame, hits: DataFrame, asker: str) -> DataFrame:
     """Add ``hits``, ``event_driven`` and an ``anomaly_reason`` to surges with a ``surge_minute``.
 
-    A surge is event-driven if the ``chunk`` of one of its hits has a clock range that covers it. The
-    reason names the best-ranked such event.
+    A surge is event-driven if the ``chunk`` of one of its hits has a clock range that covers it.
+    The reason names the best-ranked such event.
     """
     matched = search.with_hits(surges, notes.with_facts(hits, "chunk"), asker)
     judged = matched.withColumn("event", event_notes.first_active("hits", "surge_minute"))
@@ -84,8 +84,8 @@ def enrich(
     """Add each surge's nearest texts and their ids, ``event_driven`` and an ``anomaly_reason``.
 
     ``vectors`` must come from the same ``embedder``. Clock times are read in ``time_zone``, UTC by
-    default. If the language model ``writer`` is given, its answer to the surge's prompt replaces the
-    worded reason, except where the call fails.
+    default. If the language model ``writer`` is given, its answer to the surge's prompt replaces
+    the worded reason, except where the call fails.
     """
     asked = with_question(surges, time_zone)
     targets = vectors.select("message_id", "embedding")

@@ -1,7 +1,8 @@
 """How the fleet is used and where it drifts, apart from any one surge."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions import clock
 from kerbwatch.operators.dispatch import CRITICAL_BATTERY
 from kerbwatch.operators.metrics import dropoffs
-from kerbwatch.session import checkpointed
+from kerbwatch.session import staged
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2%.
 _SKETCH_BITS = 13
@@ -131,26 +132,28 @@ def transitions(events: DataFrame, zones: DataFrame) -> DataFrame:
 def shares_after(one_ride: DataFrame, rides: Sequence[int]) -> DataFrame:
     """Where vehicles end up after each number of ``rides``, as the columns ``share_<n>``.
 
-    The sparse transition matrix is raised by repeated squaring. Its size depends on the routes
-    between zones, not on the number of events.
+    Each start zone's shares advance one ride at a time along the routes that exist. Those stay
+    sparse even when the shares have spread everywhere, and don't grow with the number of events.
     """
     if min(rides) < 1:
         raise ValueError("a number of rides must be positive")
-
-    @cache
-    def power(exponent: int) -> DataFrame:
-        if exponent == 1:
-            return checkpointed(one_ride)
-        return checkpointed(_chain(power(exponent // 2), power(exponent - exponent // 2)))
-
-    stacked = reduce(DataFrame.union, (power(n).selectExpr("*", f"{n} AS rides") for n in rides))
-    return stacked.groupBy("start_zone", "end_zone").agg(
-        *(F.expr(f"max(if(rides = {n}, share, 0)) AS share_{n}") for n in rides)
-    )
-
-
-def _chain(first: DataFrame, second: DataFrame) -> DataFrame:
-    there = first.selectExpr("start_zone", "end_zone AS via", "share AS share_there")
-    onward = second.selectExpr("start_zone AS via", "end_zone", "share AS share_onward")
-    paths = there.join(onward, "via").groupBy("start_zone", "end_zone")
-    return paths.agg(F.expr("sum(share_there * share_onward) AS share"))
+    shares = staged(one_ride)
+    routes = shares.selectExpr("start_zone AS via", "end_zone AS next_zone", "share AS chance")
+    snapshots = []
+    for done, wanted in pairwise([1, *sorted(rides)]):
+        if wanted > done:
+            shares = staged(_ride_on(shares, routes, wanted - done))
+        snapshots.append(shares.selectExpr("*", f"{wanted} AS rides"))
+    by_pair = reduce(DataFrame.union, snapshots).groupBy("start_zone", "end_zone")
+    return by_pair.agg(*(F.expr(f"max(if(rides = {n}, share, 0)) AS share_{n}") for n in rides))
+
+
+def _ride_on(shares: DataFrame, routes: DataFrame, rides: int) -> DataFrame:
+    # While the routes are small enough to broadcast, all steps reuse this one shuffle.
+    shares = shares.repartition("start_zone")
+    for _ in range(rides):
+        moved = shares.join(routes, F.expr("end_zone = via"))
+        shares = moved.groupBy("start_zone", F.expr("next_zone AS end_zone")).agg(
+            F.expr("sum(share * chance) AS share")
+        )
+    return shares

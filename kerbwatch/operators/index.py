@@ -12,27 +12,43 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from kerbwatch.functions.matrices import to_lists, unit_rows
-from kerbwatch.operators.blocks import compare_within
+from kerbwatch.operators.blocks import compare_groups, split_crowded
 from kerbwatch.operators.cells import nearest_cells
 from kerbwatch.operators.search import BLOCK_ROWS, TOP_K, best_pairs, pair_schema, rank_hits
+from kerbwatch.session import staged
 
 NUM_CANDIDATES = 500
 LEAF_ROWS = 48
 # More cells than an index of NUM_CANDIDATES vectors has, so that such an index is searched whole.
 CELLS_VISITED = 24
 
+MEMBERS = (
+    "vector_id bigint, document_id string, embedding array<float>, cell_id int,"
+    " leaf_id bigint, position int, leaf_size int, leaf_centre array<float>"
+)
+
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The cells' anchors, one row per leaf, and one row per indexed vector."""
+    """The cells' anchors, and one row per indexed vector, stored in cell order."""
 
     anchors: np.ndarray
-    leaves: DataFrame
     members: DataFrame
 
+    @property
+    def leaves(self) -> DataFrame:
+        """One row per leaf, with its centre as the ``embedding``."""
+        heads = self.members.where("position = 1")
+        return heads.selectExpr("leaf_id", "leaf_size", "leaf_centre AS embedding", "cell_id")
+
+    def members_around(self, visits: DataFrame) -> DataFrame:
+        """The members of the cells that ``visits`` name; the scan skips all other cells."""
+        cell_ids = [row.cell_id for row in visits.select("cell_id").distinct().collect()]
+        near = self.members.where(f"cell_id IN ({', '.join(map(str, cell_ids)) or 'NULL'})")
+        return near.selectExpr("vector_id", "document_id", "position", "embedding", "leaf_id")
+
 
 def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
     """Give vectors with a cell their ``leaf_id`` and their ``position`` in that leaf.
@@ -47,8 +63,6 @@ def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFram
         "cell_id",
         f"pmod(xxhash64(vector_id), ceil(cell_size / {shard_rows})) AS shard",
     )
-    added = "leaf_id bigint, position int, leaf_size int, leaf_centre array<float>"
-    schema = StructType([*shards.drop("shard").schema, *StructType.fromDDL(added)]).toNullable()
 
     def cut(shard: pa.Table) -> pa.Table:
         rows = shard.drop_columns("shard").sort_by("vector_id")
@@ -68,7 +82,7 @@ def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFram
             .append_column("leaf_centre", to_lists(centres).take(heads))
         )
 
-    return shards.groupBy("cell_id", "shard").applyInArrow(cut, schema)
+    return shards.groupBy("cell_id", "shard").applyInArrow(cut, MEMBERS)
 
 
 def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
@@ -99,20 +113,22 @@ def candidates(
     the first ones of a larger limit.
     """
     asker = questions.columns[0]
+    cells = nearest_cells(questions.sparkSession, index.anchors, CELLS_VISITED)
+    visits = staged(questions.select(asker, F.explode(cells).alias("cell_id")))
 
-    def score_within(asking: DataFrame, targets: DataFrame, group: str, k: int) -> DataFrame:
-        schema = pair_schema(asking.drop(group), targets.drop(group))
-        return compare_within(asking, targets, group, best_pairs(k), schema, block_rows)
+    def score_within(routes: DataFrame, targets: DataFrame, group: str, k: int) -> DataFrame:
+        schema = pair_schema(routes.drop(group), targets.drop(group))
+        parts, copies = split_crowded(routes, targets, group, block_rows)
+        asking = parts.join(questions, asker)
+        return compare_groups(asking, copies, [group, "part"], best_pairs(k), schema)
 
-    cells = nearest_cells(questions.sparkSession, index.anchors, CELLS_VISITED)
-    visits = questions.select(asker, "embedding", F.explode(cells).alias("cell_id"))
     best_first = f"PARTITION BY {asker} ORDER BY score DESC, leaf_id"
-    opened = (
+    opened = staged(
         score_within(visits, index.leaves, "cell_id", limit)
         .selectExpr(asker, "leaf_id", f"sum(leaf_size) OVER ({best_first}) - leaf_size AS taken")
         .where(f"taken < {limit}")
     )
-    scored = score_within(questions.join(opened, asker), index.members, "leaf_id", LEAF_ROWS)
+    scored = score_within(opened, index.members_around(visits), "leaf_id", LEAF_ROWS)
     numbered = scored.selectExpr("* EXCEPT (taken, position)", "taken + position AS candidate_no")
     return numbered.where(f"candidate_no <= {limit}")
 

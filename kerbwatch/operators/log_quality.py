@@ -1,9 +1,13 @@
 """Faults in the event log that pass the schema: implausible values and late arrival."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
+from kerbwatch.operators.metrics import dropoffs
+from kerbwatch.session import staged
 
 _QUANTILE_ACCURACY = 5000
 
@@ -46,7 +50,7 @@ def late_arrivals(
     window_seconds: int = clock.WINDOW_SECONDS,
     slack_seconds: int = clock.SLACK_SECONDS,
 ) -> DataFrame:
-    """The events whose window had closed when they arrived, with ``window_end`` and ``watermark_ts``.
+    """The events that came after their window closed, with ``window_end`` and ``watermark_ts``.
 
     An event's watermark is the newest event time published before it, less the slack. That running
     maximum is taken in two levels: over one summary row per minute of arrival, and in parallel over
@@ -70,7 +74,7 @@ def late_arrivals(
             f"max(_reach) OVER (ORDER BY _minute {earlier}) AS _before_minute",
         )
     )
-    placed = arrivals.join(minutes, "_minute")
+    placed = arrivals.join(staged(minutes), "_minute")
     instants = (
         arrivals.groupBy("_minute", "published_ts")
         .agg(furthest)
@@ -87,3 +91,24 @@ def late_arrivals(
         .where("window_end <= watermark_ts")
         .selectExpr(*events.columns, "window_end", "watermark_ts")
     )
+
+
+def losses_by_slack(events: DataFrame, slacks: Sequence[int]) -> DataFrame:
+    """How many of each zone's drop-offs live detection would lose with so many seconds of slack."""
+    late = dropoffs(late_arrivals(events, slack_seconds=0))
+    overdue = "unix_micros(watermark_ts) - unix_micros(window_end)"
+    lost = ", ".join(f"count_if({overdue} >= {slack * 1_000_000})" for slack in slacks)
+    losses = late.groupBy("zone").agg(F.expr(f"array({lost}) AS losses"))
+    zones = dropoffs(events).groupBy("zone").agg(F.expr("count(*) AS dropoffs"))
+    options = f"posexplode(array({', '.join(map(str, slacks))})) AS (option, slack_seconds)"
+    return (
+        zones.join(losses, "zone", "left")
+        .selectExpr("*", options)
+        .selectExpr(
+            "zone",
+            "slack_seconds",
+            "dropoffs",
+            "coalesce(losses[option], 0) AS lost_dropoffs",
+            "lost_dropoffs / dropoffs AS lost_share",
+        )
+    )

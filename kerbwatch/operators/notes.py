@@ -47,11 +47,12 @@ def with_message_id(parsed: DataFrame) -> DataFrame:
 
 def current_documents(messages: DataFrame) -> DataFrame:
     """The latest message of each ``document_id``."""
-    return greatest_per_key(messages.where("document_id IS NOT NULL"), ["document_id"], ["message_id"])
+    named = messages.where("document_id IS NOT NULL")
+    return greatest_per_key(named, ["document_id"], ["message_id"])
 
 
 def with_facts(documents: DataFrame, text: str) -> DataFrame:
-    """Add ``event_name``, ``attendance`` and the array ``ranges``, read from the column ``text``."""
+    """Add ``event_name``, ``attendance`` and the array ``ranges``, as stated in ``text``."""
     return documents.withColumns(
         {
             "event_name": event_notes.event_name(text, fallback="document_id"),

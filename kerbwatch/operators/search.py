@@ -54,7 +54,8 @@ def best_pairs(k: int, cosines: Cosines = dense_cosines) -> Comparison:
 def rank_hits(pairs: DataFrame, askers: Sequence[str], target_id: str, k: int) -> DataFrame:
     """The best ``k`` scored pairs of each asker, with ``hit_rank``; ties go to the lower id."""
     order = f"PARTITION BY {', '.join(askers)} ORDER BY score DESC, {target_id}"
-    return pairs.selectExpr("*", f"row_number() OVER ({order}) AS hit_rank").where(f"hit_rank <= {k}")
+    ranked = pairs.selectExpr("*", f"row_number() OVER ({order}) AS hit_rank")
+    return ranked.where(f"hit_rank <= {k}")
 
 
 def nearest(
@@ -67,8 +68,8 @@ def nearest(
     """The ``k`` targets nearest to each question, with ``score`` and ``hit_rank``.
 
     Each table starts with a unique id and has a usable ``embedding``; its other columns are carried
-    into the result. Blocks are scored by one matrix product each, and only a block's best hits leave
-    its task.
+    into the result. Blocks are scored by one matrix product each, and only a block's best hits
+    leave its task.
     """
     schema = pair_schema(questions, targets)
     pairs = compare_all(questions, targets, best_pairs(k, cosines), schema, block_rows)

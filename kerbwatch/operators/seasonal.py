@@ -26,7 +26,8 @@ def _history_days(detector: Detector) -> int:
 
 
 def _trailing_mean(value: str, over: str, span: int, unit: str) -> str:
-    total, count = (scoring.trailing(f"{how}({value})", over, span, unit) for how in ("sum", "count"))
+    total = scoring.trailing(f"sum({value})", over, span, unit)
+    count = scoring.trailing(f"count({value})", over, span, unit)
     return f"try_divide({total}, {count})"
 
 

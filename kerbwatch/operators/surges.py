@@ -3,6 +3,8 @@
 The analyses take the surge table as an argument and join the events to it by zone and window.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +13,10 @@ from kerbwatch.functions.clock import WINDOW_SECONDS
 from kerbwatch.operators import metrics, scoring, seasonal
 from kerbwatch.operators.dispatch import CRITICAL_BATTERY
 from kerbwatch.operators.keyed import first_per_key
+from kerbwatch.operators.log_quality import late_arrivals
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources.schemas import SURGE, WINDOW_KEY
+from kerbwatch.session import staged
+from kerbwatch.sources.schemas import EVENT, SURGE, WINDOW_KEY
 
 
 def detect(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
@@ -36,6 +40,31 @@ def surge_windows(events: DataFrame, detector: Detector = Detector()) -> DataFra
     return found.selectExpr(*WINDOW_KEY, "dropoff_count")
 
 
+def stability(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
+    """Whether each surge depends on how its events were delivered.
+
+    A window is listed if it surges in the log ``as_logged``, ``without_late`` rows, which is what
+    live detection sees at worst, or ``without_repeats``.
+    """
+    seconds = detector.window_seconds
+    logged = staged(metrics.window_counts(events, seconds))
+    late = metrics.window_counts(late_arrivals(events, seconds), seconds)
+    in_time = logged.join(late.withColumnRenamed("dropoff_count", "late"), WINDOW_KEY, "left")
+    views = {
+        "as_logged": logged,
+        "without_late": in_time.selectExpr(
+            *WINDOW_KEY, "dropoff_count - coalesce(late, 0) AS dropoff_count"
+        ).where("dropoff_count > 0"),
+        "without_repeats": metrics.window_counts(events.selectExpr(*EVENT).distinct(), seconds),
+    }
+    stacked = reduce(
+        DataFrame.union, (counts.withColumn("view", F.lit(name)) for name, counts in views.items())
+    )
+    scored = scoring.score(stacked, detector, over="PARTITION BY zone, view ORDER BY window_time")
+    verdicts = (F.expr(f"bool_or(view = '{name}') AS {name}") for name in views)
+    return scoring.surges_among(scored).groupBy(*WINDOW_KEY).agg(*verdicts)
+
+
 def _surge_dropoffs(events: DataFrame, surges: DataFrame, seconds: int) -> DataFrame:
     return metrics.windowed_dropoffs(events, seconds).join(surges, WINDOW_KEY)
 
@@ -103,7 +132,7 @@ def aftermath(
     horizon_seconds: int = 6 * clock.HOUR,
     seconds: int = WINDOW_SECONDS,
 ) -> DataFrame:
-    """For each surge, how many of its vehicles were next picked up there, elsewhere or not at all."""
+    """How many of each surge's vehicles were next picked up there, elsewhere or not at all."""
     parked = _surge_dropoffs(events, surges, seconds).select(*WINDOW_KEY, "vehicle_id").distinct()
     pickups = events.where("event_type = 'pickup' AND vehicle_id != ''")
     waits = _waits_for_pickup(parked, pickups, horizon_seconds, seconds)
@@ -134,9 +163,10 @@ def _waits_for_pickup(
         f"picked - 1 - pmod(picked + 999, {window}) AS since",
     )
     firsts = arrivals.groupBy("vehicle_id", "zone", "since").agg(F.expr("min(picked) AS picked"))
-    answers = firsts.selectExpr("*", f"since - pmod(since, {horizon}) AS span")
+    span = f"since - pmod(since, {horizon})"
+    answers = firsts.selectExpr("*", f"{span} AS span")
     questions = parked.selectExpr("*", "unix_micros(window_time) AS since").selectExpr(
-        "*", f"explode(transform(array(0, {horizon}), x -> since - pmod(since, {horizon}) + x)) span"
+        "*", f"explode(array({span}, {span} + {horizon})) AS span"
     )
     onwards = "ORDER BY since DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     timeline = questions.unionByName(answers, allowMissingColumns=True).selectExpr(

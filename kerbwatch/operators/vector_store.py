@@ -11,9 +11,14 @@ from kerbwatch.operators.keyed import greatest_per_key
 def with_finding(stored: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add ``finding``: the first thing wrong with a stored row, or ``ok``."""
     otherwise = F.expr(
-        "CASE WHEN document_id IS NULL THEN 'no_id' WHEN chunk IS NULL THEN 'no_chunk' ELSE 'ok' END"
+        """CASE
+            WHEN document_id IS NULL THEN 'no_id'
+            WHEN chunk IS NULL THEN 'no_chunk'
+            ELSE 'ok'
+        END"""
     )
-    return stored.withColumn("finding", F.coalesce(vectors.fault("embedding", dimensions), otherwise))
+    fault = vectors.fault("embedding", dimensions)
+    return stored.withColumn("finding", F.coalesce(fault, otherwise))
 
 
 def audit(stored: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -74,7 +79,7 @@ def drift(messages: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
-    """The vector at ``data[0].embedding`` of each raw reply, or the ``outcome`` that explains why not."""
+    """Each raw reply's ``outcome`` and, if that is ok, its vector from ``data[0].embedding``."""
     parsed = replies.withColumn("reply", strict_json.parse_object("body", ["data"]))
     found = parsed.selectExpr(
         "*", "if(http_status < 400, try_variant_get(reply.data, '$[0].embedding'), NULL) AS found"

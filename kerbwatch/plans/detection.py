@@ -49,11 +49,11 @@ def incremental_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     deadline = clock.shifted("window_end", clock.SLACK_SECONDS)
     timed = events.withColumn("window_end", clock.window_end("event_ts"))
     store = jobs.MetricsStore(spark, scratch_folder(spark, "metrics"))
-    store.apply_load(timed.where(F.col("published_ts") < deadline), "in_time")
-    store.apply_load(timed.where(F.col("published_ts") >= deadline), "late")
+    store.apply_load(timed.where(F.col("published_ts") < deadline), load_no=1)
+    store.apply_load(timed.where(F.col("published_ts") >= deadline), load_no=2)
     return store.table.read().selectExpr(
         *WINDOW_METRICS,
-        "CASE loads WHEN array('in_time') THEN 'kept' WHEN array('late') THEN 'added'"
+        "CASE WHEN last_load = 1 THEN 'kept' WHEN first_load = 2 THEN 'added'"
         " ELSE 'revised' END AS load_result",
     )
 
@@ -77,7 +77,9 @@ def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score(windows, CHART_DETECTOR).selectExpr(*WINDOW_METRICS, *_BAND)
 
 
-def zone_anomalies(spark: SparkSession, data_dir: str, detector: Detector = Detector()) -> DataFrame:
+def zone_anomalies(
+    spark: SparkSession, data_dir: str, detector: Detector = Detector()
+) -> DataFrame:
     """The stored surge table: the windows whose drop-offs lie above their zone's 99.9% band."""
     target = scratch_folder(spark, "surges")
     return jobs.detect_surges(_events(spark, data_dir), target, detector).read()
@@ -116,7 +118,7 @@ def seasonal_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's gap-free series as trend, daily season and remainder, with the remainder scored."""
+    """Each zone's gap-free series as trend, daily season and a scored remainder."""
     events = _events(spark, data_dir)
     series = metrics.fill_gaps(metrics.window_counts(events), events)
     scored = seasonal.score_decomposed(series, Detector(seasonal=True))
@@ -147,6 +149,11 @@ def confidence_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.surges_by_confidence(counts, SWEPT_CONFIDENCES)
 
 
+def surge_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which surges appear or vanish when late or repeated deliveries are left out."""
+    return surges.stability(_events(spark, data_dir))
+
+
 def surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of adjoining surge windows, with their length, peak and distinct vehicles."""
     return surges.episodes(*_events_and_surges(spark, data_dir))

@@ -1,6 +1,13 @@
 """The results of the detection queries, stated in DuckDB's SQL."""
 
-from kerbwatch.plans.events_sql import DROPOFFS, window_end, window_time
+from kerbwatch.plans.events_sql import (
+    ARRIVALS,
+    DISTINCT_EVENTS,
+    DROPOFFS,
+    LOGGED_EVENTS,
+    window_end,
+    window_time,
+)
 
 # Two-sided normal quantiles by confidence in percent.
 _Z = {"95": 1.9599639845, "99": 2.5758293035, "99.9": 3.2905267315, "99.999": 4.4171734135}
@@ -171,6 +178,24 @@ GROUP BY zone
     for confidence in _Z
 )
 
+
+def _surges_in(name: str, events: str) -> str:
+    counts = f"""SELECT zone, {window_time("event_ts")} AS window_time, count(*) AS dropoff_count
+                 FROM ({events}) WHERE event_type = 'dropoff' GROUP BY ALL"""
+    return f"""(SELECT zone, window_time, true AS {name}
+                FROM ({_scored(counts)}) WHERE dropoff_count > upper_bound)"""
+
+
+_IN_TIME = f"FROM ({ARRIVALS}) WHERE (window_end + INTERVAL 5 SECOND <= newest_before) IS NOT TRUE"
+
+SURGES_BY_DELIVERY = f"""
+SELECT zone, window_time, as_logged IS TRUE AS as_logged, without_late IS TRUE AS without_late,
+       without_repeats IS TRUE AS without_repeats
+FROM {_surges_in("as_logged", LOGGED_EVENTS)}
+FULL JOIN {_surges_in("without_late", _IN_TIME)} USING (zone, window_time)
+FULL JOIN {_surges_in("without_repeats", DISTINCT_EVENTS)} USING (zone, window_time)
+"""
+
 _SURGE_DROPOFFS = f"FROM ({DROPOFFS}) JOIN ({SURGES}) USING (zone, window_time)"
 
 SURGE_EPISODES = f"""

@@ -73,9 +73,8 @@ def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def ops_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three-section report that operators read for each surge alert."""
     written = dispatch.queued(_planned(spark, data_dir)).withColumn("report", reports.report())
-    return written.selectExpr(
-        "alert_id", "estimated_swaps", "bigint(size(crew_ids)) AS crews_sent", "ops_summary", "report"
-    )
+    crews_sent = "bigint(size(crew_ids)) AS crews_sent"
+    return written.selectExpr("alert_id", "estimated_swaps", crews_sent, "ops_summary", "report")
 
 
 def dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +103,8 @@ def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agent_dispatch(spark: SparkSession, data_dir: str, agent: Model = RULE_AGENT) -> DataFrame:
     """The stored answers of the tool-calling ``agent``, one per surge."""
-    root = scratch_folder(spark, "agent")
-    return jobs.dispatch_by_agent(_alerts(spark, data_dir), _crews(spark, data_dir), root, agent).read()
+    alerts, crews = _alerts(spark, data_dir), _crews(spark, data_dir)
+    return jobs.dispatch_by_agent(alerts, crews, scratch_folder(spark, "agent"), agent).read()
 
 
 def suppressed_move_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +135,7 @@ def agent_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agent_crew_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the agent sent each crew, invented ones and trips outside the home zone included."""
+    """How often the agent sent each crew, and which it invented or sent outside their zone."""
     return agent_answers.crew_load(_calls(spark, data_dir), _crews(spark, data_dir))
 
 

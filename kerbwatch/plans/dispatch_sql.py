@@ -114,11 +114,12 @@ _RULES = {
     "swaps_ok": """json_type(request, 'estimated_swaps_needed') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
         AND try_cast(request ->> 'estimated_swaps_needed' AS DOUBLE)
             BETWEEN floor(swaps) AND ceil(swaps)""",
-    "moves_ok": "event_confirmed IS NOT TRUE OR (request -> 'move_tasks_suppressed')::TEXT = 'true'",
+    "moves_ok": """(event_confirmed IS NOT TRUE
+        OR (request -> 'move_tasks_suppressed')::TEXT = 'true')""",
     "crews_ok": "alert.avg_battery_level >= 30 OR json_array_length(request, 'crews') > 0",
 }
 _VERDICTS = ", ".join(
-    f"CASE WHEN request IS NOT NULL AND swaps IS NOT NULL THEN coalesce({rule}, false) END AS {name}"
+    f"if(request IS NULL OR swaps IS NULL, NULL, coalesce({rule}, false)) AS {name}"
     for name, rule in _RULES.items()
 )
 

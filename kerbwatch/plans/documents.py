@@ -48,13 +48,13 @@ def vector_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean vector table after fresh replies are merged, with what that did to each row."""
     target = scratch_folder(spark, "vectors")
     table = jobs.rebuild_checked(read_table(spark, data_dir, "document_vectors"), target)
-    changes = jobs.merge_replies(
+    report = jobs.merge_replies(
         spread(read_table(spark, data_dir, "embedding_replies")),
         read_table(spark, data_dir, "event_documents"),
         target,
     )
     merged = table.read().select("document_id", "chunk", "embedding")
-    return merged.join(changes, "document_id", "left").fillna({"merge_result": "kept"})
+    return merged.join(report.changes, "document_id", "left").fillna({"merge_result": "kept"})
 
 
 def vector_index_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from kerbwatch.plans.events_sql import json_object
 
-_CLOCK = r"(1[0-2]|[1-9]):([0-5]\d) (AM|PM)"
+_CROWD = r"(?:^|\D)(\d{1,3}(?:,\d{3})+)(?:\D|$)"
 # DuckDB has no lookbehind, so a marker is put before each run of digits instead.
-_RANGE = rf"\x01{_CLOCK}(?: and | to | - |-)\x01{_CLOCK}".replace("):(", r"):\x01(")
+_CLOCK = r"\x01(1[0-2]|[1-9]):\x01([0-5]\d) (AM|PM)"
+_RANGE = f"{_CLOCK}(?: and | to | - |-){_CLOCK}"
 
 
 def usable(vector: str) -> str:
@@ -14,13 +15,14 @@ def usable(vector: str) -> str:
 
 
 def hashed_vectors(rows: str, text: str) -> str:
-    """SQL for ``rows`` with the ``token_count`` and hashed ``embedding`` of their column ``text``."""
+    """SQL for ``rows`` with the ``token_count`` and hashed ``embedding`` of ``text``."""
     return rf"""
 SELECT * EXCLUDE (positions, counts), coalesce(len(positions), 0) AS token_count,
        sqrt(list_dot_product(counts, counts)) AS length,
        CASE WHEN length > 0 THEN list_transform(counts, lambda c: (c / length)::FLOAT) END embedding
 FROM (
-    SELECT * EXCLUDE (tally), list_transform(range(1024), lambda i: coalesce(tally[i], 0)::DOUBLE) counts
+    SELECT * EXCLUDE (tally),
+           list_transform(range(1024), lambda i: coalesce(tally[i], 0)::DOUBLE) AS counts
     FROM (
         SELECT *, list_transform(regexp_extract_all(lower({text}), '[\pL\pN]+'),
                                  lambda word: ('0x' || md5(word)[:8])::BIGINT % 1024) AS positions,
@@ -46,8 +48,7 @@ SELECT * EXCLUDE (marked, ranges),
            AS event_name,
        {minute(1)} AS start_minute,
        {minute(4)} AS end_minute,
-       try_cast(replace(regexp_extract({text}, '(?:^|\D)(\d{{1,3}}(?:,\d{{3}})+)(?:\D|$)', 1), ',', '')
-                AS BIGINT) AS attendance
+       try_cast(replace(regexp_extract({text}, '{_CROWD}', 1), ',', '') AS BIGINT) AS attendance
 FROM (
     SELECT *, unnest(generate_series(least(ranges, 1), ranges))::INT AS range_no
     FROM (
@@ -187,5 +188,6 @@ SELECT alert_id, count(message_id) OVER (PARTITION BY alert_id) AS candidates,
        document_id, event_name, attendance
 FROM surge_alerts LEFT JOIN matches USING (alert_id)
 WHERE is_surge
-QUALIFY row_number() OVER (PARTITION BY alert_id ORDER BY attendance DESC NULLS LAST, message_id) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY alert_id ORDER BY attendance DESC NULLS LAST, message_id)
 """

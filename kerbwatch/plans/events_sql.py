@@ -47,11 +47,15 @@ def window_time(ts: str, size: str = "5 MINUTE") -> str:
 
 LOGGED_EVENTS = f"SELECT {_FIELDS} FROM ride_events"
 
+DISTINCT_EVENTS = f"SELECT DISTINCT {_FIELDS} FROM ride_events"
+
 DROPOFFS = f"""
 SELECT *, {window_time("event_ts")} AS window_time FROM ride_events WHERE event_type = 'dropoff'
 """
 
-WINDOWED_DROPOFFS = f"SELECT zone, window_time, event_ts, vehicle_id, battery_level FROM ({DROPOFFS})"
+WINDOWED_DROPOFFS = f"""
+SELECT zone, window_time, event_ts, vehicle_id, battery_level FROM ({DROPOFFS})
+"""
 
 CHECKED_LINES = rf"""
 SELECT *,
@@ -121,12 +125,26 @@ FROM ride_events
 GROUP BY event_date
 """
 
-LATE_EVENTS = f"""
-SELECT event_id, event_type, zone, event_ts, published_ts,
-       {window_end("event_ts")} AS window_end,
+ARRIVALS = f"""
+SELECT *, {window_end("event_ts")} AS window_end,
        max(event_ts) OVER (
            ORDER BY epoch_us(published_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-       ) - INTERVAL 5 SECOND AS watermark_ts
+       ) AS newest_before
 FROM ride_events
-QUALIFY window_end <= watermark_ts
+"""
+
+LATE_EVENTS = f"""
+SELECT event_id, event_type, zone, event_ts, published_ts, window_end,
+       newest_before - INTERVAL 5 SECOND AS watermark_ts
+FROM ({ARRIVALS})
+WHERE window_end <= watermark_ts
+"""
+
+LOSSES_BY_SLACK = f"""
+SELECT zone, slack_seconds, count(*) AS dropoffs,
+       count(*) FILTER (window_end + to_seconds(slack_seconds) <= newest_before) AS lost_dropoffs,
+       lost_dropoffs / dropoffs AS lost_share
+FROM (SELECT *, unnest([0, 5, 60, 600, 3600]) AS slack_seconds FROM ({ARRIVALS}))
+WHERE event_type = 'dropoff'
+GROUP BY zone, slack_seconds
 """

@@ -33,7 +33,7 @@ def learned_anomaly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_surge_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely an event is behind the surges of every fifth day, as learned from the other days."""
+    """How likely an event is behind the surges of every fifth day, learned from the others."""
     surges = surges_only(read_table(spark, data_dir, "surge_alerts"))
     held_out = F.dayofmonth(clock.utc_date("window_time")) % TEST_DAY_INTERVAL == 0
     target = scratch_folder(spark, "classifier")
@@ -56,7 +56,8 @@ def learned_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
         term_weights.embed(counts, model),
         cosines=sparse_cosines,
     )
-    hits = found.join(messages, "message_id").withColumn("on_topic", mentions("document_text", "zone"))
+    texts = found.join(messages, "message_id")
+    hits = texts.withColumn("on_topic", mentions("document_text", "zone"))
     return asked.join(hits, "question").selectExpr(
         "alert_id", "hit_rank", "message_id", "score", "on_topic"
     )

@@ -160,9 +160,9 @@ def model_explanations(
     spark: SparkSession, data_dir: str, writer: Model = QUOTING_WRITER
 ) -> DataFrame:
     """The stored answer of the language model ``writer`` to every surge alert's prompt."""
-    matched = search.with_hits(_surges(spark, data_dir), _hits_with_text(spark, data_dir), "alert_id")
-    target = scratch_folder(spark, "answers")
-    return explanations.record_answers(explain.with_prompt(matched), target, writer).read()
+    surges, hits = _surges(spark, data_dir), _hits_with_text(spark, data_dir)
+    prompts = explain.with_prompt(search.with_hits(surges, hits, "alert_id"))
+    return explanations.record_answers(prompts, scratch_folder(spark, "answers"), writer).read()
 
 
 def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,12 +45,13 @@ def _question_vectors(surges: str) -> str:
 
 def _text_hits(surges: str) -> str:
     hits = _nearest(_question_vectors(surges), "question", MESSAGE_VECTORS, "message_id")
-    return f"FROM (SELECT *, {_QUESTION} AS question FROM ({surges})) JOIN ({hits}) USING (question)"
+    asked = f"SELECT *, {_QUESTION} AS question FROM ({surges})"
+    return f"FROM ({asked}) JOIN ({hits}) USING (question)"
 
 
 def enriched(surges: str, key: str) -> str:
     """SQL for ``surges``, unique by ``key``, with their hits and whether an event covers them."""
-    tops = ", ".join(f"any_value(chunk) FILTER (hit_rank = {i}) AS top_chunk_{i}" for i in (1, 2, 3))
+    tops = ", ".join(f"max(chunk) FILTER (hit_rank = {i}) AS top_chunk_{i}" for i in (1, 2, 3))
     return f"""
 SELECT * EXCLUDE (ids, active), coalesce(ids, []) AS hit_message_ids,
        coalesce(active, false) AS event_driven
@@ -130,9 +131,9 @@ FROM (SELECT *, nullif(expected_dropoffs, 0) AS forecast {SURGE_ALERTS})
 DESCRIPTIONS = f"""
 SELECT alert_id, daypart, uplift_pct,
        format('Massive scooter dropoff surge detected in {{0}} at {{1}} ({{2}}) during {{3}}.'
-              || ' Expected: {{4}} dropoffs, Actual: {{5}} dropoffs (+{{6}}%). Average battery level'
-              || ' of parked scooters: {{7}}%. What events, games, concerts, or gatherings are'
-              || ' happening in {{0}} that would cause a mass arrival of people?',
+              || ' Expected: {{4}} dropoffs, Actual: {{5}} dropoffs (+{{6}}%). Average battery'
+              || ' level of parked scooters: {{7}}%. What events, games, concerts, or gatherings'
+              || ' are happening in {{0}} that would cause a mass arrival of people?',
               zone, clock_12h, clock_24h, period, coalesce(alert.expected_dropoffs::TEXT, 'n/a'),
               alert.dropoff_count, coalesce(printf('%.1f', uplift_pct), 'n/a'), avg_battery_level)
            AS description

@@ -79,8 +79,8 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of surge alerts, each explained from the vector table."""
-    alerts, root = stream_table(spark, data_dir, "surge_alerts"), scratch_folder(spark, "enrichment")
-    return _result(documents.explain_surges(alerts, _vectors(spark, data_dir), root))
+    alerts, vectors = stream_table(spark, data_dir, "surge_alerts"), _vectors(spark, data_dir)
+    return _result(documents.explain_surges(alerts, vectors, scratch_folder(spark, "enrichment")))
 
 
 def stream_dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
-"""The final tables of the continuous jobs, stated in DuckDB's SQL, where no batch query has them."""
+"""The final tables of the continuous jobs, stated in DuckDB's SQL."""
 
 from kerbwatch.plans.detection_sql import SURGES, WINDOW_METRICS
 from kerbwatch.plans.dispatch_sql import ALERT_ACTIONS, SURGE_ACTIONS
-from kerbwatch.plans.events_sql import LOGGED_EVENTS
 
 _CLOSED = """window_time + INTERVAL 1 MILLISECOND
     <= (SELECT max(event_ts) FROM ride_events) - INTERVAL 5 SECOND"""
 
-DISTINCT_EVENTS = f"SELECT DISTINCT * FROM ({LOGGED_EVENTS})"
-
 VEHICLE_STATES = """
 SELECT vehicle_id, zone, battery_level, event_ts, event_type = 'dropoff' AS is_parked,
        is_parked AND battery_level < 30 AS needs_swap

@@ -2,6 +2,7 @@
 
 import re
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
 _SEPARATOR = "\0"
@@ -39,7 +40,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme."""
     file_system, location = _open(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path behind a ``full_uri``, for Python code that runs in a task."""
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
 
 
 def listed_files(scan: DataFrame) -> list[str]:

@@ -73,7 +73,7 @@ class EventTopic:
 
     def send(self, events: DataFrame) -> None:
         """Append ``events`` to the topic. A retried task may send some of them twice."""
-        self.encode(events).write.format("kafka").options(topic=self.name, **self._connection).save()
+        self.encode(events).write.save(format="kafka", topic=self.name, **self._connection)
 
     @property
     def _connection(self) -> dict[str, str]:

@@ -55,7 +55,7 @@ WINDOW_METRICS = {**WINDOW, **METRICS}
 VEHICLE_TALLY = {
     **WINDOW,
     "vehicle_id": "string",
-    "load_id": "string",
+    "load_no": "bigint",
     "dropoffs": "bigint",
     "battery_total": "bigint",
 }

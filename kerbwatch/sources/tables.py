@@ -35,7 +35,7 @@ class _DeclaredTable:
         if not declared:
             folders.create_marker(self.spark, f"{self.path}/{marker}")
         elif declared != [marker]:
-            raise ValueError(f"{self.path} holds a table with other columns than {ddl(self.schema)}")
+            raise ValueError(f"{self.path} has other columns than {ddl(self.schema)}")
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema))
@@ -93,7 +93,8 @@ class Table(_DeclaredTable):
             raise ValueError(f"{self.path} has no keys to upsert by")
         changes = conform(rows, self.schema).withColumn("_removed", F.lit(False))
         if removed is not None:
-            changes = changes.union(conform(removed, self.schema).withColumn("_removed", F.lit(True)))
+            tombstones = conform(removed, self.schema).withColumn("_removed", F.lit(True))
+            changes = changes.union(tombstones)
         with self.versions.new_version(CHANGES) as folder:
             changes.write.parquet(folder)
         if len(self.versions.live()) > MAX_CHANGE_VERSIONS:

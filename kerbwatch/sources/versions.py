@@ -31,29 +31,34 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str = FULL) -> Iterator[str]:
         """Yield the next version's path, and commit it if the block ends without an error."""
-        begun = folders.matching(self.spark, self.path, _ANY_VERSION)
-        number = int(begun[-1][:_DIGITS]) + 1 if begun else 1
+        begun = self._begun()
+        number = int(begun[-1].rpartition("/")[2][:_DIGITS]) + 1 if begun else 1
         folder = f"{self.path}/{number:0{_DIGITS}d}-{kind}"
         yield folder
         folders.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def live(self) -> list[str]:
-        """The latest full version and the changes after it, oldest first."""
-        return self._split()[1]
+        """The latest committed full version and the committed changes after it, oldest first."""
+        live = []
+        for folder in reversed(self._begun()):
+            if folders.exists(self.spark, f"{folder}/{_MARKER}"):
+                live.insert(0, folder)
+                if folder.endswith(FULL):
+                    break
+        return live
 
     def superseded(self) -> list[str]:
-        """The versions that new readers no longer use, for a retention policy to remove."""
-        return self._split()[0]
+        """The versions before the live ones, for a retention policy to remove."""
+        live = self.live()
+        return [folder for folder in self._begun() if live and folder < live[0]]
 
     def current(self) -> str:
-        """The latest full version."""
+        """The version on which the live ones build."""
         live = self.live()
         if not live:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return live[0]
 
-    def _split(self) -> tuple[list[str], list[str]]:
-        markers = folders.matching(self.spark, self.path, f"{_ANY_VERSION}/{_MARKER}")
-        versions = [f"{self.path}/{marker.split('/')[0]}" for marker in markers]
-        start = max((i for i, name in enumerate(versions) if name.endswith(FULL)), default=0)
-        return versions[:start], versions[start:]
+    def _begun(self) -> list[str]:
+        names = folders.matching(self.spark, self.path, _ANY_VERSION)
+        return [f"{self.path}/{name}" for name in names]

@@ -34,9 +34,8 @@ def closed_windows(
     timed = events.withWatermark("event_ts", f"{slack_seconds} seconds")
     # A plain filter would be pushed below the watermark, and pickups would no longer advance it.
     dropoffs = timed.selectExpr("*", "explode(if(event_type = 'dropoff', array(true), NULL)) kept")
-    tallies = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", "vehicle_id").agg(
-        *metrics.tally_measures()
-    )
+    by_vehicle = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", "vehicle_id")
+    tallies = by_vehicle.agg(*metrics.tally_measures())
     windows = tallies.groupBy("window", "zone").agg(*metrics.window_measures())
     return windows.withColumn("window_time", clock.window_time("window.start", seconds))
 
@@ -88,7 +87,8 @@ def with_history(windows: DataFrame, span: int) -> DataFrame:
         )
 
     numeric = windows.selectExpr("zone", "unix_micros(window_time) AS micros", *schemas.METRICS)
-    columns = {**dict(numeric.dtypes), "history_size": "bigint", "_total": "bigint", "_squares": "string"}
+    added = {"history_size": "bigint", "_total": "bigint", "_squares": "string"}
+    columns = dict(numeric.dtypes) | added
     sums = numeric.groupBy("zone").applyInPandasWithState(
         extend, schemas.ddl(columns), "counts array<bigint>", "append", GroupStateTimeout.NoTimeout
     )
@@ -102,7 +102,10 @@ def with_history(windows: DataFrame, span: int) -> DataFrame:
 
 
 def detect_surges(
-    events: DataFrame, root: str, detector: Detector = Detector(), slack_seconds: int = SLACK_SECONDS
+    events: DataFrame,
+    root: str,
+    detector: Detector = Detector(),
+    slack_seconds: int = SLACK_SECONDS,
 ) -> StreamJob:
     """Measure windows, and append each closed window that is a surge to the table ``surges``."""
     if detector.seasonal:
@@ -139,8 +142,9 @@ def track_incidents(alert_stream: DataFrame, root: str) -> StreamJob:
         )
         with cached(widened) as stretches:
             nearby = seen.read_between(stretches, "since", "until").join(stretches, "zone")
-            with cached(alerts.incidents(nearby.where("window_time BETWEEN since AND until"))) as now:
-                table.upsert(now, removed=without_keys_of(affected, now, table.keys))
+            inside = nearby.where("window_time BETWEEN since AND until")
+            with cached(alerts.incidents(inside)) as current:
+                table.upsert(current, removed=without_keys_of(affected, current, table.keys))
 
     stage = per_batch(alerts.surges_only(alert_stream), refold, f"{root}/checkpoints/incidents")
     return StreamJob([stage], table)

@@ -26,11 +26,12 @@ def send_requests(
 ) -> StreamJob:
     """Send a request for the first surge alert of each zone and window, and record it."""
     outbox = Outbox(alerts.sparkSession, f"{root}/outbox", schemas.ALERT_REQUEST, transport)
+
+    def send(batch: DataFrame) -> None:
+        send_first_alerts(batch, roster(), outbox)
+
     outbox.log.declare()
-    stage = per_batch(
-        alerts, lambda batch: send_first_alerts(batch, roster(), outbox), f"{root}/checkpoints/outbox"
-    )
-    return StreamJob([stage], outbox.log)
+    return StreamJob([per_batch(alerts, send, f"{root}/checkpoints/outbox")], outbox.log)
 
 
 def log_agent_actions(calls: DataFrame, root: str) -> StreamJob:

@@ -26,9 +26,9 @@ def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HA
     embedded = StreamTable(spark, f"{root}/embedded", schemas.MESSAGE_VECTOR)
     vectors = StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR)
     fresh = explain.embed_messages(messages, embedder).where("error IS NULL")
+    complaint = f"'expected {embedder.dimensions} values for message ' || message_id"
     checked = embedded.follow().where(
-        f"assert_true(size(embedding) = {embedder.dimensions},"
-        f" 'the vector of message ' || message_id || ' has not {embedder.dimensions} values') IS NULL"
+        f"assert_true(size(embedding) = {embedder.dimensions}, {complaint}) IS NULL"
     )
     stages = [
         embedded.writer(fresh, f"{root}/checkpoints/embedded"),
@@ -45,7 +45,7 @@ def explain_surges(
     schema: Schema = schemas.ENRICHED_ALERT,
     keys: Sequence[str] = ("alert_id",),
 ) -> StreamJob:
-    """Append each surge to the table ``enriched``, explained from ``vectors`` as they stand then."""
+    """Append each surge to the table ``enriched``, explained from the ``vectors`` of its time."""
     enriched = AppendLog(surges.sparkSession, f"{root}/enriched", schema, keys)
 
     def enrich(batch: DataFrame) -> None:
@@ -54,4 +54,5 @@ def explain_surges(
                 enriched.append(explainer.enrich(new, vectors.read()))
 
     enriched.declare()
-    return StreamJob([per_batch(surges_only(surges), enrich, f"{root}/checkpoints/enriched")], enriched)
+    stage = per_batch(surges_only(surges), enrich, f"{root}/checkpoints/enriched")
+    return StreamJob([stage], enriched)

@@ -9,7 +9,7 @@ from kerbwatch.streaming.job import StreamJob, per_batch
 
 
 def ingest(lines: DataFrame, root: str) -> StreamJob:
-    """Append the valid upload ``lines`` to the table ``events`` and the others to ``quarantine``."""
+    """Append the valid ``lines`` to the table ``events`` and the others to ``quarantine``."""
     spark = lines.sparkSession
     events = StreamTable(spark, f"{root}/events", schemas.INGESTED_EVENT)
     quarantine = StreamTable(spark, f"{root}/quarantine", schemas.QUARANTINED_LINE)
@@ -47,7 +47,7 @@ def deduplicate(events: DataFrame, root: str, period_days: int = 7) -> StreamJob
 def track_vehicles(events: DataFrame, root: str) -> StreamJob:
     """Keep one row per vehicle with its last known zone and charge.
 
-    The stream remembers each vehicle's newest sighting, so a late event can't overwrite a newer one.
+    The stream remembers each vehicle's newest sighting, so a late event can't overwrite it.
     """
     states = fleet.vehicle_states(events)
     table = Table(events.sparkSession, f"{root}/vehicles", dict(states.dtypes), ["vehicle_id"])

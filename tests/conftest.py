@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
             **LOCAL_DISK_SETTINGS,
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": " ".join(QUICK_START_JVM),
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

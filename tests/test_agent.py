@@ -76,7 +76,8 @@ def test_crew_load_counts_a_crew_once_per_call(spark):
     named = [{"crew_id": crew} for crew in ("c1", "c1", "c2", "ghost", 7, None)] + ["c1", None]
     response = answer(json.dumps({"zone": 7, "crews": named}))
     answers = [call(1, response), call(2, response), call(3, response, zone="Park")]
-    load = agent_answers.crew_load(frame(spark, "agent_calls", answers), frame(spark, "swap_crews", CREWS))
+    crews = frame(spark, "swap_crews", CREWS)
+    load = agent_answers.crew_load(frame(spark, "agent_calls", answers), crews)
     assert values(load, "crew_id", "calls", "surges", "on_roster", "out_of_zone") == [
         ("c1", 3, 2, True, 1),
         ("c2", 3, 2, True, None),

@@ -31,7 +31,8 @@ def test_exported_events_and_notes_lead_to_an_action(spark, run, fleet):
 
     inputs = ["--events", fleet / "events", "--min-history", 4]
     assert run("detect", fleet / "data", fleet / "surges", *inputs)[1].startswith("1 surges")
-    assert run("backfill", fleet / "data", fleet / "out", *inputs, "--notes", fleet / "notes")[0] == 0
+    inputs += ["--notes", fleet / "notes"]
+    assert run("backfill", fleet / "data", fleet / "out", *inputs)[0] == 0
     actions = spark.read.parquet(str(fleet / "out" / "actions"))
     assert values(actions, "crew_ids", "move_tasks_suppressed") == [(["c1"], True)]
 
@@ -46,11 +47,15 @@ def test_watching_uploads_searches_the_loaded_notes(spark, run, fleet):
 
 
 def test_models_are_named_by_module_and_attribute(run, fleet):
-    offline = "kerbwatch.models.offline"
-    explained = run("explain", fleet / "data", fleet / "out", "--writer", f"{offline}:QUOTING_WRITER")
+    folders, offline = [fleet / "data", fleet / "out"], "kerbwatch.models.offline"
+    explained = run("explain", *folders, "--writer", f"{offline}:QUOTING_WRITER")
     assert explained[1].startswith("2 explained")
-    answered = run("dispatch", fleet / "data", fleet / "out", "--agent", f"{offline}:RULE_AGENT")
-    assert answered[1].startswith("1 answered")
+    assert run("dispatch", *folders, "--agent", f"{offline}:RULE_AGENT")[1].startswith("1 answered")
+
+
+@pytest.mark.parametrize("job", ["outbox", "index", "incidents"])
+def test_single_continuous_jobs_run_by_name(run, fleet, job):
+    assert run("stream", job, fleet / "data", fleet / "out", "--once")[1].startswith("1 rows")
 
 
 def test_failures_are_signalled_and_a_dry_run_writes_nothing(run, tmp_path):
@@ -65,5 +70,5 @@ def test_failures_are_signalled_and_a_dry_run_writes_nothing(run, tmp_path):
 
 def test_ready_made_queries_run_by_name(spark, run, fleet):
     assert all(query.__doc__ for query in named_queries().values())
-    assert run("query", fleet / "data", "dispatch_policy", "--output", fleet / "policy")[0] == 0
+    assert run("query", "dispatch_policy", fleet / "data", "--output", fleet / "policy")[0] == 0
     assert values(spark.read.parquet(str(fleet / "policy")), "crews_needed") == [3, 3]

@@ -16,7 +16,7 @@ from kerbwatch.operators.crew_bookings import book_crews
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.plans.dispatch import crew_schedule, ops_reports
 from kerbwatch.plans.dispatch_sql import REQUESTS, WORKLOADS
-from tests.support import alert, assert_same_rows, frame, rows, series, values
+from tests.support import GALA, alert, assert_same_rows, frame, rows, series, values
 
 CREWS = [
     ("c2", "Quay", True),
@@ -102,7 +102,7 @@ DEMAND = {"zone": "string", "window_time": "timestamp", "crews_needed": "bigint"
 
 
 def test_a_crew_is_free_again_after_exactly_half_an_hour(spark):
-    surges = [alert(window=w, crews_needed=needed) for w, needed in [(0, 1), (1, 3), (5, 1), (6, 2)]]
+    surges = [alert(window=w, crews_needed=n) for w, n in [(0, 1), (1, 3), (5, 1), (6, 2)]]
     booked = book_crews(frame(spark, DEMAND, surges), frame(spark, "swap_crews", CREWS))
     assert [(row["crew_ids"], row["shortfall"]) for row in rows(booked)] == [
         (["C9"], 0),
@@ -143,9 +143,10 @@ def recording_transport(folder, refused_zone=None) -> Model:
 
 def test_a_failed_delivery_is_retried_and_nothing_else_is_sent_again(spark, tmp_path):
     received, root = tmp_path / "received", str(tmp_path / "dispatch")
-    alerts = frame(spark, "surge_alerts", [alert(2), alert(1, is_surge=False), alert(3), alert(4, zone="Park")])
+    raised = [alert(2), alert(1, is_surge=False), alert(3), alert(4, zone="Park")]
+    alerts, crews = frame(spark, "surge_alerts", raised), frame(spark, "swap_crews", CREWS)
     with pytest.raises(DeliveryError, match="1 requests"):
-        dispatch_alerts(alerts, frame(spark, "swap_crews", CREWS), root, recording_transport(received, "Park"))
+        dispatch_alerts(alerts, crews, root, recording_transport(received, refused_zone="Park"))
 
     for _ in range(2):
         no_crews = frame(spark, "swap_crews", [])
@@ -159,15 +160,15 @@ def test_a_failed_delivery_is_retried_and_nothing_else_is_sent_again(spark, tmp_
 
 def test_a_backfill_answers_a_planted_surge_once(spark, tmp_path):
     log = series([2, 4, 2, 4, 45], battery_level=15) + series([1, 1, 1, 1, 9], 60, zone="Park")
-    notes = [(7, "gala", "# Night Gala\n\nAt the Quay from 9:00 PM to 2:00 AM, with 12,400 guests.")]
-    inputs = [
-        frame(spark, name, records)
-        for name, records in [("ride_events", log), ("event_documents", notes), ("swap_crews", CREWS)]
-    ]
-    transport = recording_transport(tmp_path / "received")
+    inputs = (
+        frame(spark, "ride_events", log),
+        frame(spark, "event_documents", [GALA]),
+        frame(spark, "swap_crews", CREWS),
+    )
+    root, transport = str(tmp_path / "chain"), recording_transport(tmp_path / "received")
     for _ in range(2):
-        actions = backfill(*inputs, str(tmp_path / "chain"), Detector(min_history=4), transport=transport)
-        assert values(actions.read(), "zone", "hit_message_ids", "move_tasks_suppressed", "crew_ids") == [
+        actions = backfill(*inputs, root, Detector(min_history=4), transport=transport).read()
+        assert values(actions, "zone", "hit_message_ids", "move_tasks_suppressed", "crew_ids") == [
             ("Park", [7], False, []),
             ("Quay", [7], True, ["C9", "c2"]),
         ]

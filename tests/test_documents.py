@@ -26,7 +26,7 @@ def messages(spark, *texts):
 def test_front_matter_gives_the_id_and_the_title(spark):
     cases = {
         "---\ndocument_id: id\ntitle: Fair\n---\n\n Body \n": ("id", "# Fair\n\nBody"),
-        "---\r\ntitle: 'Fair'\r\ndocument_id:  \"a: b\" \r\n---\rA\r\nB": ("a: b", "# Fair\n\nA\nB"),
+        "---\r\ntitle: 'T'\r\ndocument_id:  \"a: b\" \r\n---\rA\r\nB": ("a: b", "# T\n\nA\nB"),
         "---\ntitle: First\nsubtitle: No\n title: No\ntitle: Last\n---": ("note.v2", "# Last\n\n"),
         "---\ntitle: First\ntitle:\ndocument_id: ''\n---\nBody": ("note.v2", "Body"),
         "---\ntitle: 'Odd\"\n---\nA --- B": ("note.v2", "# 'Odd\"\n\nA --- B"),
@@ -50,7 +50,8 @@ def write_notes(folder: Path, contents: dict[str, str]) -> str:
 
 def test_every_top_level_note_is_read_whole(spark, tmp_path):
     wanted = {"a b+c%20é.md": "One\r\nTwo\n", "empty.md": "", "long.md": "word " * 30_000}
-    others = {"drafts/long.md": "no", "year=2025/a.md": "no", "b.MD": "no", "c.md/d.txt": "no"}
+    wanted |= {"_index.md": "Índex", ".md": ""}
+    others = {"drafts/long.md": "no", "year=2025/a.md": "no", "b.MD": "no", "_c.md/d.md": "no"}
     folder = write_notes(tmp_path / "my notes", wanted | others)
     assert dict(read_notes(spark, folder).collect()) == wanted
 
@@ -121,7 +122,7 @@ def test_a_second_run_calls_the_model_only_for_what_failed(spark, tmp_path):
             (calls / f"{text}-{uuid.uuid4()}").touch()
             return vectors[text]
 
-        return Embedder(call, dimensions=2)
+        return Embedder(call, tasks=2, dimensions=2)
 
     texts, target = messages(spark, "good", "raises", "short", "nan"), str(tmp_path / "vectors")
     faulty = embedder({"good": [1, 0], "short": [1], "nan": [1, math.nan]})
@@ -194,8 +195,9 @@ def test_replies_replace_and_add_documents_but_never_remove_one(spark, root):
     replies += [(4, 4, 200, body([1, 0])), (5, 4, 200, body([0, 0])), (6, 99, 200, body([1, 1]))]
     inputs = frame(spark, "embedding_replies", replies), frame(spark, "event_documents", feed)
     for result_of_c in ("inserted", "replaced"):
-        changes = jobs.merge_replies(*inputs, root, dimensions=2)
-        assert values(changes, "document_id", "merge_result") == [("b", "replaced"), ("c", result_of_c)]
+        report = jobs.merge_replies(*inputs, root, dimensions=2)
+        assert report.failed_replies == 2
+        assert dict(report.changes.collect()) == {"b": "replaced", "c": result_of_c}
         assert values(table.read(), "chunk", "norm") == [("c", 1), ("newest b", 2), ("old a", 5)]
 
 
@@ -206,7 +208,7 @@ def test_mentions_are_plain_substrings(spark, block_rows):
     zones = frame(spark, {"zone": "string"}, [(name,) for name in [*names, "Quay", None]])
     found = coverage.zone_mentions(zones, messages(spark, *texts), block_rows)
     assert values(found, "message_id", "zone") == sorted(
-        (n, name) for n, text in enumerate(texts[:3]) for name in names if name.lower() in text.lower()
+        (n, name) for n in range(3) for name in names if name.lower() in texts[n].lower()
     )
 
 
@@ -229,6 +231,10 @@ def test_candidates_match_a_plain_search(spark):
 
     found = coverage.event_candidates(frame(spark, "surge_alerts", surges), messages(spark, *texts))
     for row, (zone, hour) in zip(rows(found), asked, strict=True):
-        ranked = sorted((-(c or 0), n) for n, (z, c, on) in enumerate(stated) if z == zone and hour in on)
+        ranked = sorted(
+            (-(crowd or 0), n)
+            for n, (named, crowd, hours) in enumerate(stated)
+            if named == zone and hour in hours
+        )
         assert row["candidates"] == len(ranked)
         assert row["document_id"] == (f"doc-{ranked[0][1]}" if ranked else None)

@@ -38,8 +38,9 @@ def test_dayparts_change_on_the_hour(spark):
         + ["nightlife"] * 3
         + ["late night"]
     )
-    assert "12:59 AM (00:59) during late night hours (11:00 PM - 2:00 AM)." in described[0]["description"]
-    assert "4:59 PM (16:59) during off-peak hours." in described[16]["description"]
+    texts = [row["description"] for row in described]
+    assert "12:59 AM (00:59) during late night hours (11:00 PM - 2:00 AM)." in texts[0]
+    assert "4:59 PM (16:59) during off-peak hours." in texts[16]
 
 
 def test_uplift_rounds_half_away_from_zero_and_survives_a_zero_forecast(spark):
@@ -53,7 +54,8 @@ def test_uplift_rounds_half_away_from_zero_and_survives_a_zero_forecast(spark):
 
 
 def test_a_range_that_wraps_midnight_explains_only_the_surges_inside_it(spark, root):
-    alerts = [alert(1, 11), alert(2, 24), alert(3, 80), alert(4, is_surge=False), alert(5, is_surge=None)]
+    alerts = [alert(1, 11), alert(2, 24), alert(3, 80)]
+    alerts += [alert(4, is_surge=False), alert(5, is_surge=None)]
     inside, outside, unnamed = enriched(spark, root, alerts)
 
     assert [row["event_driven"] for row in (inside, outside, unnamed)] == [True, False, True]
@@ -72,7 +74,8 @@ def test_surges_are_kept_without_any_document(spark, root):
 
 
 def test_clock_times_can_be_read_in_a_local_time_zone(spark, root):
-    (row,) = enriched(spark, root, [alert(window=4 * WINDOWS_PER_HOUR)], time_zone="America/Halifax")
+    local_midnight = alert(window=4 * WINDOWS_PER_HOUR)
+    (row,) = enriched(spark, root, [local_midnight], time_zone="America/Halifax")
     assert "Night Gala" in row["anomaly_reason"]
 
 

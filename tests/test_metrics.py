@@ -57,10 +57,10 @@ def test_a_later_load_repairs_only_its_windows_and_only_once(spark, root):
     second = [event(battery_level=21), event(vehicle_id="V2"), event(at(days=30))]
     store = MetricsStore(spark, root)
     expected = rows(metrics.window_metrics(frame(spark, "ride_events", first + second)))
-    store.apply_load(frame(spark, "ride_events", first), "first")
-    for load, load_id in [(second, "second"), (second, "second"), (first, "first")]:
-        store.apply_load(frame(spark, "ride_events", load), load_id)
-        assert rows(store.table.read().drop("loads")) == expected
+    store.apply_load(frame(spark, "ride_events", first), load_no=1)
+    for load, load_no in [(second, 2), (second, 2), (first, 1)]:
+        store.apply_load(frame(spark, "ride_events", load), load_no)
+        assert rows(store.table.read().drop("first_load", "last_load")) == expected
         assert spark.read.parquet(store.table.versions.live()[-1]).count() == 2
 
 

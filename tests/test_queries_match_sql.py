@@ -30,6 +30,7 @@ STATEMENTS = {
     events.merge_ride_events: events_sql.MERGED_EVENTS,
     events.ride_event_checks: events_sql.DAILY_FAULTS,
     events.late_events: events_sql.LATE_EVENTS,
+    events.slack_sweep: events_sql.LOSSES_BY_SLACK,
     detection.zone_window_metrics: detection_sql.WINDOW_METRICS,
     detection.zone_window_metrics_filled: detection_sql.FILLED_WINDOW_METRICS,
     detection.incremental_window_metrics: detection_sql.REPAIRED_WINDOW_METRICS,
@@ -45,6 +46,7 @@ STATEMENTS = {
     detection.zone_baselines: detection_sql.CURRENT_BASELINES,
     detection.robust_baselines: detection_sql.TRIMMED_BASELINES,
     detection.confidence_sweep: detection_sql.SURGES_BY_CONFIDENCE,
+    detection.surge_stability: detection_sql.SURGES_BY_DELIVERY,
     detection.surge_episodes: detection_sql.SURGE_EPISODES,
     detection.surge_origins: detection_sql.SURGE_ORIGINS,
     detection.surge_swap_list: detection_sql.SWAP_LISTS,
@@ -85,7 +87,7 @@ STATEMENTS = {
     dispatch.agent_crew_load: dispatch_sql.CREW_LOADS,
     dispatch.undelivered_dispatches: dispatch_sql.UNDELIVERED_SURGES,
     streams.stream_ingest_ride_events: events_sql.VALID_LINES,
-    streams.stream_dedup_events: streams_sql.DISTINCT_EVENTS,
+    streams.stream_dedup_events: events_sql.DISTINCT_EVENTS,
     streams.stream_vehicle_state: streams_sql.VEHICLE_STATES,
     streams.stream_window_metrics: streams_sql.CLOSED_WINDOW_METRICS,
     streams.stream_zone_anomalies: streams_sql.CLOSED_SURGES,

@@ -24,7 +24,8 @@ def counts(spark, **zones):
 
 
 def hourly(spark, numbers):
-    return frame(spark, COUNTS, [("Quay", at(hours=n + 1) - MILLI, c) for n, c in enumerate(numbers)])
+    records = [("Quay", at(hours=n + 1) - MILLI, count) for n, count in enumerate(numbers)]
+    return frame(spark, COUNTS, records)
 
 
 def half_width(history, z):
@@ -98,15 +99,16 @@ def test_the_alert_count_is_the_least_that_surges(spark):
     assert (young["deviation"], young["alert_count"]) == (None, None)
 
     least = busy["alert_count"]
-    scored = scoring.score(counts(spark, at=[*history, least], below=[*history, least - 1]), detector)
-    assert values(scoring.surges_among(scored), "zone") == ["at"]
+    following = counts(spark, at=[*history, least], below=[*history, least - 1])
+    assert values(scoring.surges_among(scoring.score(following, detector)), "zone") == ["at"]
 
 
 def test_trimming_matches_a_plain_loop(spark):
     chance, detector = random.Random(11), Detector(min_history=50)
     zones = {f"z{n}": [int(chance.paretovariate(0.8)) for _ in range(300)] for n in range(8)}
     zones |= {"constant": [4] * 50, "short": [4] * 49}
-    found = {row["zone"]: row for row in rows(baselines.trimmed_baselines(counts(spark, **zones), detector))}
+    trimmed = baselines.trimmed_baselines(counts(spark, **zones), detector)
+    found = {row["zone"]: row for row in rows(trimmed)}
 
     assert set(found) == set(zones) - {"short"}
     for zone, row in found.items():
@@ -157,8 +159,8 @@ def test_the_decomposition_matches_a_plain_loop(spark):
             bands.append((middle - width, middle + width))
         return rest, bands
 
-    first_bands = fit(numbers)[1]
-    rest, bands = fit([min(max(y, lo), hi) for y, (lo, hi) in zip(numbers, first_bands, strict=True)])
+    _, bands = fit(numbers)
+    rest, bands = fit([min(max(y, lo), hi) for y, (lo, hi) in zip(numbers, bands, strict=True)])
     scored = rows(seasonal.score_decomposed(hourly(spark, numbers), detector))
     assert [row["remainder"] for row in scored] == pytest.approx(rest, abs=1e-9)
     assert [row["upper_bound"] for row in scored[8:]] == pytest.approx([hi for _, hi in bands[8:]])
@@ -171,13 +173,9 @@ def test_the_seasonal_switch_applies_to_the_surge_table(spark):
 
 
 def test_the_parts_add_up_on_the_sample(spark, data_dir):
-    windows, worst, flagged = (
-        stl_anomaly_scores(spark, data_dir)
-        .selectExpr(
-            "count(*)", "max(abs(trend + seasonal + remainder - dropoff_count))", "count_if(is_anomaly)"
-        )
-        .first()
-    )
+    misfit = "max(abs(trend + seasonal + remainder - dropoff_count))"
+    scored = stl_anomaly_scores(spark, data_dir)
+    windows, worst, flagged = scored.selectExpr("count(*)", misfit, "count_if(is_anomaly)").first()
     assert windows == zone_window_metrics_filled(spark, data_dir).count()
     assert worst < 1e-9
     assert 0 < flagged < 0.03 * windows

@@ -20,7 +20,8 @@ def clustered(count: int, seed: int, copies: int = 0) -> np.ndarray:
     """Vectors of different lengths around 30 directions, ending with ``copies`` of the first."""
     directions = np.random.default_rng(0).normal(size=(30, DIMENSIONS))
     chance = np.random.default_rng(seed)
-    vectors = directions[chance.integers(30, size=count)] + chance.normal(0, 0.5, (count, DIMENSIONS))
+    vectors = directions[chance.integers(30, size=count)]
+    vectors += chance.normal(0, 0.5, (count, DIMENSIONS))
     vectors *= chance.uniform(0.1, 10, (count, 1))
     return np.concatenate([vectors, vectors[:1].repeat(copies, axis=0)]).astype(np.float32)
 
@@ -116,9 +117,8 @@ def test_the_index_finds_most_hits_within_its_candidate_limit(spark, root):
     scores = (unit(questions) @ unit(targets).T).round(6)
     bars = np.sort(scores, axis=1)[:, -3]
 
-    tried = values(
-        index.candidates(asked, stored, block_rows=7), "alert_id", "candidate_no", "vector_id", "score"
-    )
+    candidates = index.candidates(asked, stored, block_rows=7)
+    tried = values(candidates, "alert_id", "candidate_no", "vector_id", "score")
     assert [each[:2] for each in tried] == [(q, n) for q in range(80) for n in range(1, 501)]
     assert all(abs(score - scores[asker, target]) < 1e-9 for asker, _, target, score in tried)
 
@@ -127,8 +127,8 @@ def test_the_index_finds_most_hits_within_its_candidate_limit(spark, root):
     assert len(found) == 240 and good >= 0.9 * 240
 
     exact = search.nearest(asked, store(spark, targets))
-    recalled = values(index.recall_by_limit(asked, stored, exact, (5, 500)), "num_candidates", "found_hits")
-    assert recalled[1] == (500, good) and recalled[0][1] < good
+    narrow, wide = rows(index.recall_by_limit(asked, stored, exact, (5, 500)))
+    assert narrow["found_hits"] < wide["found_hits"] == good
 
 
 def test_an_empty_store_gives_an_empty_index(spark, root):

@@ -3,7 +3,6 @@
 import json
 import random
 import time
-from datetime import timedelta
 from itertools import batched
 
 import pytest
@@ -18,9 +17,20 @@ from kerbwatch.operators.scoring import Detector
 from kerbwatch.sources.schemas import EVENT
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
-from tests.support import MILLI, Inbox, alert, at, call, event, frame, rows, series, values, window_time
-
-GALA = (7, "gala", "# Night Gala\n\nAt the Quay from 9:00 PM to 2:00 AM, with 12,400 guests.")
+from tests.support import (
+    GALA,
+    MILLI,
+    Inbox,
+    alert,
+    at,
+    call,
+    event,
+    frame,
+    rows,
+    series,
+    values,
+    window_time,
+)
 
 
 def feed(inbox: Inbox, deliveries, build):
@@ -156,7 +166,8 @@ def test_each_window_is_dispatched_once_with_the_roster_of_its_time(spark, root,
         return dispatching.send_requests(stream, crews.read, root)
 
     crews.deliver([("c2", "Quay", True)])
-    crash_after(monkeypatch, AppendLog, "append", build(alerts.deliver([alert(2), alert(1)]).stream()))
+    alerts.deliver([alert(2), alert(1)])
+    crash_after(monkeypatch, AppendLog, "append", build(alerts.stream()))
     crews.deliver([("c1", "Quay", True)])
     sent = feed(alerts, [[alert(1), alert(3, 90_000)], [alert(4, unique_vehicles=1)]], build)
     assert values(sent, "alert_id", "crew_ids") == [(1, ["c2"]), (3, ["c1", "c2"])]
@@ -174,7 +185,7 @@ def test_alerts_and_answers_match_whichever_comes_first(spark, root, max_delay):
     alerts, calls = Inbox(spark, root, "surge_alerts"), Inbox(spark, root, "agent_calls")
 
     def after(call_id, alert_id, millis):
-        return call(call_id, None, alert_id, ended_ts=window_time(0) + timedelta(milliseconds=millis))
+        return call(call_id, None, alert_id, ended_ts=window_time(0) + millis * MILLI)
 
     for new_alerts, new_calls in [
         ([alert(1)], [after(1, 2, 0), after(2, 2, -1), after(3, 2, 60_000)]),

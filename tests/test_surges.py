@@ -61,15 +61,16 @@ def test_the_aftermath_matches_a_plain_search(spark):
         waits = [wait for where, wait in first.values() if where == zone]
         assert row["vehicles"] == len(parked[zone, since]) == len(first) + row["unseen"]
         assert (row["ridden_away"], row["moved"]) == (len(waits), len(first) - len(waits))
-        assert row["mean_wait_seconds"] == (pytest.approx(statistics.mean(waits)) if waits else None)
+        assert row["mean_wait_seconds"] == pytest.approx(statistics.mean(waits) if waits else None)
 
 
 def test_dayparts_follow_the_local_clock_through_a_change(spark):
-    zones = [("Fjord", "North", "Europe/Oslo"), ("Crater", "Moon", "Moon/Base"), ("Flat", "X", None)]
+    zones = [("Fjord", "A", "Europe/Oslo"), ("Crater", "B", "Moon/Base"), ("Flat", "C", None)]
     before, after = (datetime(2025, 3, day, 5, 30, tzinfo=UTC) for day in (29, 30))
     log = [event(before, zone="Fjord"), event(after, zone="Fjord")]
     log += [event(at(hours=23), zone=zone) for zone in ("Crater", "Flat", "Unlisted")]
-    profile = fleet.daypart_profile(frame(spark, "ride_events", log), frame(spark, "service_zones", zones))
+    events = frame(spark, "ride_events", log)
+    profile = fleet.daypart_profile(events, frame(spark, "service_zones", zones))
     assert values(profile, "zone", "daypart", "zone_share") == [
         ("Crater", "late night", 1.0),
         ("Fjord", "morning commute", 0.5),
@@ -91,7 +92,8 @@ def test_shares_are_powers_of_the_transition_matrix(spark):
     for row in found:
         cell = "ABCD".index(row["start_zone"]), "ABCD".index(row["end_zone"])
         for rides in (1, 3, 10):
-            assert row[f"share_{rides}"] == pytest.approx(np.linalg.matrix_power(matrix, rides)[cell])
+            power = np.linalg.matrix_power(matrix, rides)
+            assert row[f"share_{rides}"] == pytest.approx(power[cell])
 
 
 def test_estimates_stay_close_for_many_values_and_count_the_empty_one(spark):
@@ -113,9 +115,10 @@ def test_estimates_stay_close_on_the_sample(spark, data_dir, sql):
     exact = sql(
         """SELECT zone, coalesce(day, 'all') AS period, count(*) AS dropoffs,
                   count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT rider_email) AS riders
-           FROM (SELECT *, event_ts::DATE::TEXT AS day FROM ride_events WHERE event_type = 'dropoff')
-           GROUP BY zone, ROLLUP (day) ORDER BY zone, period"""
+           FROM (SELECT *, event_ts::DATE::TEXT AS day FROM ride_events)
+           WHERE event_type = 'dropoff' GROUP BY zone, ROLLUP (day) ORDER BY zone, period"""
     )
     for row, wanted in zip(rows(approx_unique_vehicles(spark, data_dir)), exact, strict=True):
-        close = {name: pytest.approx(wanted[name], rel=0.05, abs=2) for name in ("vehicles", "riders")}
-        assert row == wanted | close
+        for name in ("vehicles", "riders"):
+            wanted[name] = pytest.approx(wanted[name], rel=0.05, abs=2)
+        assert row == wanted

@@ -34,7 +34,8 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, root):
     table.replace(frame(spark, PAIRS, [("b", 2)]))
     assert contents(table) == [("b", 2)]
     assert values(earlier, "key") == ["a"]
-    assert [Path(folder).name for folder in table.versions.superseded()] == ["00000001-full"]
+    replaced, abandoned = (Path(folder).name for folder in table.versions.superseded())
+    assert (replaced, abandoned) == ("00000001-full", "00000002-full")
 
 
 def test_later_upserts_win_before_and_after_they_are_folded(spark, root, monkeypatch):

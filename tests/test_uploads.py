@@ -88,8 +88,9 @@ def plain_verdict(text: str):
             return type(value) is str
         if column_type == "double":
             return type(value) in (int, float) and math.isfinite(value)
-        low, high = (-(2**31), 2**31) if column_type == "int" else (-62135596800000, 253402300800000)
-        return type(value) is int and low <= value < high
+        if column_type == "int":
+            return type(value) is int and -(2**31) <= value < 2**31
+        return type(value) is int and -62135596800000 <= value < 253402300800000
 
     try:
         found = json.loads(text, parse_constant=refuse)
@@ -127,7 +128,8 @@ def test_publishing_skips_bad_lines_and_replaces_the_table(spark, tmp_path):
         report = jobs.publish(spark, str(folder), target)
         assert (report.total, report.published, report.failed, report.exit_code) == (4, 2, 2, 1)
         assert values(jobs.event_table(spark, target).read(), "zone") == ["Café ", "Quay"]
-    assert values(jobs.rejects_table(spark, target).read(), "file_name", "reject_reason", "line") == [
+    rejected = jobs.rejects_table(spark, target).read()
+    assert values(rejected, "file_name", "reject_reason", "line") == [
         ("a b+c.jsonl", "malformed", GOOD[:20]),
         ("a b+c.jsonl", "missing_field", "{}"),
     ]
