@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch import plans
@@ -294,6 +295,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("kerbwatch").setLevel(logging.INFO if args.verbose else logging.WARNING)
     try:
         return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
-    except (FileNotFoundError, ValueError, dispatching.DeliveryError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError, dispatching.DeliveryError) as error:
         log.error("%s", error, exc_info=args.verbose)
         return 1

@@ -1,6 +1,6 @@
 """The NumPy arithmetic that search tasks run on one block of vectors."""
 
-from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,12 @@ import pyarrow.compute as pc
 
 SCORE_SCALE = 10**6
 
+# Twice the most that single precision can misjudge the cosine of 8,192-dimensional vectors.
+_SCREENING_MARGIN = 1e-3
+_SCREENED_TARGETS = 1000
+
 Vectors = pa.Array | pa.ChunkedArray
-# Prepares a block of targets, and then gives the cosines of some questions with all of them.
-Cosines = Callable[[Vectors], Callable[[Vectors], np.ndarray]]
+Selection = np.ndarray | slice
 
 
 def normalise(matrix: np.ndarray) -> np.ndarray:
@@ -36,62 +39,105 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def dense_cosines(targets: Vectors) -> Callable[[Vectors], np.ndarray]:
-    """Cosines of ``array<float>`` vectors. Dimensions that no question uses are skipped."""
-    by_dimension = np.ascontiguousarray(unit_rows(targets).T)
+class DenseTargets:
+    """A block of ``array<float>`` vectors to search, skipping dimensions that no question uses."""
 
-    def cosines(questions: Vectors) -> np.ndarray:
-        asked = unit_rows(questions)
-        used = asked.any(axis=0)
-        return asked @ by_dimension if used.mean() > 0.5 else asked[:, used] @ by_dimension[used]
+    def __init__(self, targets: Vectors) -> None:
+        self._rows = unit_rows(targets)
 
-    return cosines
+    @cached_property
+    def _by_dimension(self) -> np.ndarray:
+        return self._rows.T.astype(np.float32, order="C")
 
+    def rough_cosines(self, questions: Vectors) -> np.ndarray:
+        """The cosines of ``questions`` with all targets, in single precision."""
+        asked, used = self._used_part(questions)
+        return asked.astype(np.float32) @ self._by_dimension[used]
 
-def sparse_cosines(targets: Vectors) -> Callable[[Vectors], np.ndarray]:
-    """Cosines of unit vectors that are given as ``array<struct<term, weight>>``."""
+    def cosines(self, questions: Vectors, among: Selection) -> np.ndarray:
+        """The cosines of ``questions`` with some targets, in double precision."""
+        asked, used = self._used_part(questions)
+        return asked @ self._rows[among][:, used].T
 
-    def entries(vectors: Vectors) -> list[np.ndarray]:
-        columns = [pc.list_parent_indices(vectors), *pc.list_flatten(vectors).flatten()]
-        return [column.to_numpy() for column in columns]
+    @staticmethod
+    def _used_part(questions: Vectors) -> tuple[np.ndarray, Selection]:
+        asked = to_matrix(questions)
+        in_use = asked.any(axis=0)
+        used = in_use if in_use.mean() < 0.5 else slice(None)
+        return normalise(asked[:, used].astype(np.float64)), used
 
-    def densify(size: int, found: list[np.ndarray], vocabulary: np.ndarray) -> np.ndarray:
-        rows, terms, weights = found
-        known = np.isin(terms, vocabulary)
-        matrix = np.zeros((size, len(vocabulary)))
-        matrix[rows[known], np.searchsorted(vocabulary, terms[known])] = weights[known]
-        return matrix
 
-    stored = entries(targets)
+class SparseTargets:
+    """A block of unit vectors to search that are given as ``array<struct<term, weight>>``."""
+
+    def __init__(self, targets: Vectors) -> None:
+        self._size = len(targets)
+        columns = [*pc.list_flatten(targets).flatten(), pc.list_parent_indices(targets)]
+        by_term = np.argsort(columns[0].to_numpy())
+        self._terms, self._weights, self._owners = (each.to_numpy()[by_term] for each in columns)
+
+    def rough_cosines(self, questions: Vectors) -> np.ndarray:
+        """The cosines of ``questions`` with all targets, in single precision."""
+        asked, stored = self._factors(questions, np.float32)
+        return asked.T @ stored
+
+    def cosines(self, questions: Vectors, among: Selection) -> np.ndarray:
+        """The cosines of ``questions`` with some targets, in double precision."""
+        asked, stored = self._factors(questions, np.float64)
+        return asked.T @ stored[:, among]
+
+    def _factors(self, questions: Vectors, precision: type) -> tuple[np.ndarray, np.ndarray]:
+        asked = SparseTargets(questions)
+        terms = np.unique(asked._terms)
+        return asked._by_term(terms, precision), self._by_term(terms, precision)
+
+    def _by_term(self, terms: np.ndarray, precision: type) -> np.ndarray:
+        matrix = np.zeros((len(terms), self._size), dtype=precision)
+        starts, ends = (np.searchsorted(self._terms, terms, side) for side in ("left", "right"))
+        for row, start, end in zip(matrix, starts, ends, strict=True):
+            row[self._owners[start:end]] = self._weights[start:end]
+        return matrix
 
-    def cosines(questions: Vectors) -> np.ndarray:
-        asked = entries(questions)
-        used = np.unique(asked[1])
-        return densify(len(questions), asked, used) @ densify(len(targets), stored, used).T
 
-    return cosines
+Layout = type[DenseTargets] | type[SparseTargets]
 
 
 def best_matches(
-    questions: Vectors, targets: Vectors, k: int, cosines: Cosines = dense_cosines
+    questions: Vectors, targets: Vectors, k: int, layout: Layout = DenseTargets
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each question, the positions and scores of its ``k`` nearest targets, best first.
 
-    Scores are rounded to six places before ranking, and ties go to the earlier target. Questions
-    are taken a few at a time, so that the matrix of scores stays small.
+    Scores are double-precision cosines, rounded to six places before ranking; ties go to the
+    earlier target. Many targets are first screened in single precision, which is faster and leaves
+    the result unchanged. Questions are taken a few at a time to keep the matrices small.
     """
     k = min(k, len(targets))
     positions = np.empty((len(questions), k), dtype=np.int32)
     scores = np.empty((len(questions), k))
-    if scores.size:
-        with_targets = cosines(targets)
-        step = max(64, min(1024, 2**21 // len(targets)))
-        for start in range(0, len(questions), step):
-            some = slice(start, start + step)
-            positions[some], scores[some] = _highest(with_targets(questions[some]), k)
+    if not scores.size:
+        return positions, scores
+    block, screened = layout(targets), len(targets) >= _SCREENED_TARGETS * k
+    step = max(128, min(1024, 2**20 // len(targets)))
+    for start in range(0, len(questions), step):
+        some = slice(start, start + step)
+        among = _contenders(block.rough_cosines(questions[some]), k) if screened else slice(None)
+        best, scores[some] = _highest(block.cosines(questions[some], among), k)
+        positions[some] = np.arange(len(targets))[among][best]
     return positions, scores
 
 
+def _contenders(rough: np.ndarray, k: int) -> np.ndarray:
+    """The columns that may be among a row's best ``k``.
+
+    The columns are dealt into groups. A row's ``k``-th best group peak can't exceed its ``k``-th
+    best score, and takes only one pass to find.
+    """
+    groups = 128 * k
+    dealt = rough[:, : rough.shape[1] // groups * groups].reshape(len(rough), -1, groups)
+    bar = np.partition(dealt.max(axis=1), -k, axis=1)[:, -k, None] - _SCREENING_MARGIN
+    return np.flatnonzero((rough >= bar).any(axis=0))
+
+
 def _highest(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     scores *= SCORE_SCALE
     scores += 0.5

@@ -48,7 +48,11 @@ def compare_all(
     streamed_tiles = streamed.selectExpr("*", f"{_deal(streamed_blocks)} AS _column").selectExpr(
         "*", f"{_each(held_blocks)} AS _row"
     )
-    return compare_groups(held_tiles, streamed_tiles, ["_row", "_column"], prepare, schema)
+    # A tile takes far longer than its bytes suggest, so Spark mustn't size these tasks itself.
+    cores, keys = held.sparkSession.sparkContext.defaultParallelism, ["_row", "_column"]
+    tasks = min(4 * held_blocks * streamed_blocks, 16 * cores)
+    sides = held_tiles.repartition(tasks, *keys), streamed_tiles.repartition(tasks, *keys)
+    return compare_groups(*sides, keys, prepare, schema)
 
 
 def compare_groups(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbwatch.functions import clock
 from kerbwatch.session import staged
 
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 20_000
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -67,10 +67,13 @@ def fill_gaps(windows: DataFrame, events: DataFrame, seconds: int = WINDOW_SECON
     if clock.DAY % seconds:
         raise ValueError(f"windows of {seconds} seconds don't divide a day")
     days = events.select("zone", clock.period_number("event_ts", clock.DAY).alias("day")).distinct()
-    step = seconds * 1000
-    grid = days.selectExpr(
-        "*", f"explode(sequence({step - 1}, {clock.DAY * 1000 - 1}, {step})) AS millis"
-    ).selectExpr("zone", f"timestamp_millis(day * {clock.DAY * 1000} + millis) AS window_time")
+    step, day = seconds * 1000, clock.DAY * 1000
+    # The days are few bytes but many windows, so they are dealt out before they multiply.
+    grid = (
+        days.repartition(events.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(sequence({step - 1}, {day - 1}, {step})) AS millis")
+        .selectExpr("zone", f"timestamp_millis(day * {day} + millis) AS window_time")
+    )
     counts = [name for name in ("dropoff_count", "unique_vehicles") if name in windows.columns]
     return grid.join(windows, WINDOW_KEY, "left").fillna(0, counts)
 

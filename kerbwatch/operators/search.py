@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.functions.matrices import Cosines, best_matches, dense_cosines
+from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.operators.blocks import Comparison, compare_all
 
@@ -28,7 +28,7 @@ def pair_schema(questions: DataFrame, targets: DataFrame) -> StructType:
     return StructType(fields).add("score", "double").toNullable()
 
 
-def best_pairs(k: int, cosines: Cosines = dense_cosines) -> Comparison:
+def best_pairs(k: int, layout: Layout = DenseTargets) -> Comparison:
     """The comparison that gives each held question its ``k`` best targets in a block."""
 
     def prepare(block: pa.Table):
@@ -37,7 +37,7 @@ def best_pairs(k: int, cosines: Cosines = dense_cosines) -> Comparison:
 
         def compare(piece: pa.Table) -> pa.Table:
             targets = piece.sort_by(piece.column_names[0])
-            chosen, scores = best_matches(questions["embedding"], targets["embedding"], k, cosines)
+            chosen, scores = best_matches(questions["embedding"], targets["embedding"], k, layout)
             askers = np.repeat(np.arange(len(chosen)), chosen.shape[1])
             left = questions.drop_columns("embedding").take(askers)
             right = targets.drop_columns("embedding").take(chosen.ravel())
@@ -62,7 +62,7 @@ def nearest(
     questions: DataFrame,
     targets: DataFrame,
     k: int = TOP_K,
-    cosines: Cosines = dense_cosines,
+    layout: Layout = DenseTargets,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The ``k`` targets nearest to each question, with ``score`` and ``hit_rank``.
@@ -72,7 +72,7 @@ def nearest(
     leave its task.
     """
     schema = pair_schema(questions, targets)
-    pairs = compare_all(questions, targets, best_pairs(k, cosines), schema, block_rows)
+    pairs = compare_all(questions, targets, best_pairs(k, layout), schema, block_rows)
     return rank_hits(pairs, questions.columns[:1], targets.columns[0], k)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
-from kerbwatch.functions.matrices import sparse_cosines
+from kerbwatch.functions.matrices import SparseTargets
 from kerbwatch.functions.text import mentions
 from kerbwatch.jobs import training
 from kerbwatch.models import demand, event_classifier, term_weights
@@ -49,12 +49,12 @@ def learned_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
     model = training.train_term_weights(counts, messages.count(), scratch_folder(spark, "terms"))
 
     asked = explain.with_question(surges_only(read_table(spark, data_dir, "surge_alerts")))
-    questions = asked.select("question", "zone").distinct()
-    question_terms = term_weights.term_counts(questions, "question", "question")
+    questions = staged(asked.select("question", "zone").distinct())
+    question_terms = term_weights.term_counts(spread(questions), "question", "question")
     found = search.nearest(
         term_weights.embed(question_terms, model).join(questions, "question"),
         term_weights.embed(counts, model),
-        cosines=sparse_cosines,
+        layout=SparseTargets,
     )
     texts = found.join(messages, "message_id")
     hits = texts.withColumn("on_topic", mentions("document_text", "zone"))

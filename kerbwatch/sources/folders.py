@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require(spark: SparkSession, path: str) -> None:
+    """Raise ``FileNotFoundError`` unless there is a file or folder at ``path``."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"no such file or folder: {path}")
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob ``pattern``, relative to the folder and sorted."""
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)

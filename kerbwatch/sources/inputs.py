@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.sources import folders
 from kerbwatch.sources.schemas import INPUTS, ddl
 
 
@@ -12,6 +13,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files, present and future."""
+    folders.require(spark, f"{data_dir}/{name}.parquet")
     # A stream refuses the plain path of a single file, but follows a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(INPUTS[name])).parquet(pattern)

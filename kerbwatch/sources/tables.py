@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,6 +20,7 @@ from kerbwatch.sources.schemas import Schema, conform, ddl
 from kerbwatch.sources.versions import CHANGES, VersionedFolder
 
 MAX_CHANGE_VERSIONS = 24
+_MAX_PUSHED_SPANS = 72
 
 
 @dataclass(frozen=True)
@@ -136,8 +137,8 @@ class AppendLog(_GrowingTable):
     """An append-only table that holds each key once, however late or often it is offered.
 
     Rows are filed in folders of ``period_days`` by ``time_column``, which must be the same for
-    equal keys. Looking a batch up then reads only the periods that it touches, and no state is
-    kept in memory.
+    equal keys. Looking a batch up then opens only the periods that it touches, and within them
+    skips the files of other times. No state is kept in memory.
     """
 
     keys: Sequence[str]
@@ -145,38 +146,39 @@ class AppendLog(_GrowingTable):
     period_days: int = 28
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the periods in which ``rows`` fall."""
-        return self._scan(*self._folders_around(rows))
+        """At least those stored rows that have the same time as one of ``rows``."""
+        return self.read_between(rows, self.time_column, self.time_column)
 
     def read_between(self, spans: DataFrame, start: str, end: str) -> DataFrame:
-        """The stored rows of the periods that any of ``spans`` reaches into."""
-        periods = F.explode(F.sequence(self._period(start), self._period(end)))
-        return self._scan(*self._stored_among(spans.select(periods)))
+        """At least those stored rows that lie between ``start`` and ``end`` of one of ``spans``."""
+        by_hour = spans.groupBy(clock.period_number(start, clock.HOUR))
+        merged = by_hour.agg(F.unix_micros(F.min(start)), F.unix_micros(F.max(end))).collect()
+        period = self.period_days * clock.DAY * 1_000_000
+        touched = {
+            f"period={number}"
+            for _, first, last in merged
+            for number in range(first // period, last // period + 1)
+        }
+        stored = self._scan(*(f"{self.path}/{name}" for name in self._periods() if name in touched))
+        if not 0 < len(merged) <= _MAX_PUSHED_SPANS:
+            return stored
+        between = self.time_column + " BETWEEN timestamp_micros({1}) AND timestamp_micros({2})"
+        return stored.where(" OR ".join(between.format(*span) for span in merged))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key the log doesn't hold yet."""
-        nearby = self._folders_around(rows)
-        return without_keys_of(rows, self._scan(*nearby), self.keys) if nearby else rows
+        return without_keys_of(rows, self.read_around(rows), self.keys) if self._periods() else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, which the caller has taken from ``unseen``."""
         self.declare()
-        filed = conform(rows, self.schema).withColumn("period", self._period(self.time_column))
+        period = clock.period_number(self.time_column, self.period_days * clock.DAY)
+        filed = conform(rows, self.schema).withColumn("period", period)
         filed.hint("rebalance", "period").write.partitionBy("period").parquet(self.path, "append")
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that are new. Each key may occur once among them."""
         self.append(self.unseen(rows))
 
-    def _period(self, time: str) -> Column:
-        return clock.period_number(time, self.period_days * clock.DAY)
-
-    def _folders_around(self, rows: DataFrame) -> list[str]:
-        return self._stored_among(rows.select(self._period(self.time_column)))
-
-    def _stored_among(self, periods: DataFrame) -> list[str]:
-        stored = folders.matching(self.spark, self.path, "period=*")
-        if not stored:
-            return []
-        wanted = {f"period={row[0]}" for row in periods.distinct().collect()}
-        return [f"{self.path}/{name}" for name in stored if name in wanted]
+    def _periods(self) -> list[str]:
+        return folders.matching(self.spark, self.path, "period=*")

@@ -21,7 +21,7 @@ def ingest(lines: DataFrame, root: str) -> StreamJob:
     return StreamJob(stages, events)
 
 
-def deduplicate(events: DataFrame, root: str, period_days: int = 7) -> StreamJob:
+def deduplicate(events: DataFrame, root: str, period_days: int = 1) -> StreamJob:
     """Append each distinct event once, however much later a repeat of it arrives.
 
     Remembering every event as streaming state would grow without bound. A repeat has the same event

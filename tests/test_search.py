@@ -4,8 +4,10 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from kerbwatch.functions import matrices
 from kerbwatch.jobs import indexing
 from kerbwatch.operators import cells, index, search
 from kerbwatch.plans import retrieval
@@ -61,6 +63,27 @@ def test_exact_search_is_the_same_broadcast_or_in_blocks(spark, block_rows, k):
     assert hits(found) == plain_hits(questions, targets, k)
 
 
+def test_screening_in_single_precision_changes_no_hit():
+    base = clustered(3000, seed=8, copies=500)
+    jitter = np.random.default_rng(9).normal(1, 2e-3, (1000, DIMENSIONS)).astype(np.float32)
+    targets = np.concatenate([base[1] * jitter, base])
+    questions = np.concatenate([base[:2], clustered(600, seed=10)])
+    positions, scores = matrices.best_matches(*map(matrices.to_lists, (questions, targets)), k=3)
+    found = [(q, r + 1, positions[q, r], scores[q, r]) for q, r in np.ndindex(scores.shape)]
+    assert found == plain_hits(questions, targets)
+
+
+def test_sparse_vectors_are_ranked_like_their_dense_form():
+    chance = np.random.default_rng(11)
+    dense = matrices.normalise(chance.random((3050, 40)) * (chance.random((3050, 40)) < 0.1))
+    sparse = pa.array([[{"term": -t, "weight": w} for t, w in enumerate(v) if w] for v in dense])
+    lists = matrices.to_lists(dense)
+    np.testing.assert_array_equal(
+        matrices.best_matches(sparse[:50], sparse[50:], 3, matrices.SparseTargets),
+        matrices.best_matches(lists[:50], lists[50:], 3),
+    )
+
+
 def test_scores_that_round_alike_go_to_the_lower_id(spark):
     targets = store(spark, [[1, 1e-4], [1, 0]])
     found = search.nearest(ask(spark, [[1, 0]]), targets)
