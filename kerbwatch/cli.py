@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch import plans
 from kerbwatch.functions.clock import SLACK_SECONDS
-from kerbwatch.jobs import detection, dispatching, documents, events, explanations
-from kerbwatch.jobs.backfill import backfill
+from kerbwatch.jobs import agents, detection, dispatching, documents, events, explanations
+from kerbwatch.jobs.backfill import Dispatcher, backfill
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import notes, uploads
 from kerbwatch.operators.scoring import Detector
@@ -22,7 +22,13 @@ from kerbwatch.session import build_session
 from kerbwatch.sources import files
 from kerbwatch.sources.inputs import read_table, stream_table
 from kerbwatch.sources.kafka import EventTopic
-from kerbwatch.streaming.detection import detect_surges, measure_windows, track_incidents
+from kerbwatch.streaming.detection import (
+    chart_scores,
+    detect_surges,
+    measure_windows,
+    report_late_data,
+    track_incidents,
+)
 from kerbwatch.streaming.dispatching import (
     Roster,
     log_agent_actions,
@@ -45,6 +51,7 @@ _STREAM_JOBS = {
     "deduplicate": (deduplicate, ["ride_events"]),
     "vehicles": (track_vehicles, ["ride_events"]),
     "windows": (measure_windows, ["ride_events"]),
+    "scores": (chart_scores, ["ride_events"]),
     "surges": (detect_surges, ["ride_events"]),
     "incidents": (track_incidents, ["surge_alerts"]),
     "index": (index_documents, ["event_documents"]),
@@ -148,7 +155,7 @@ def _dispatch(spark: SparkSession, args: Arguments) -> None:
     alerts = read_table(spark, args.data_dir, "surge_alerts")
     crews = read_table(spark, args.data_dir, "swap_crews")
     if args.agent:
-        table = dispatching.dispatch_by_agent(alerts, crews, args.root, args.agent, args.transport)
+        table = agents.dispatch_by_agent(alerts, crews, args.root, args.agent, args.transport)
     else:
         table = dispatching.dispatch_alerts(alerts, crews, args.root, args.transport)
     print(f"{table.read().count()} answered surges in {table.path}")
@@ -163,7 +170,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
         args.root,
         _detector(args),
         _explainer(args),
-        args.transport,
+        Dispatcher(args.agent, args.transport),
     )
     print(f"{actions.read().count()} actions in {actions.path}")
 
@@ -185,7 +192,7 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
         args.root,
         _detector(args),
         _explainer(args),
-        args.transport,
+        Dispatcher(args.agent, args.transport),
         args.slack_seconds,
     )
     _run_streams(spark, args, [*jobs, chain])
@@ -204,8 +211,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _run_streams(spark: SparkSession, args: Arguments, jobs: list[StreamJob]) -> None:
     if args.once:
-        for job in jobs:
-            job.catch_up()
+        report_late_data([query for job in jobs for query in job.catch_up()])
         print(f"{jobs[-1].output.read().count()} rows in {jobs[-1].output.path}")
     else:
         for job in jobs:
@@ -259,7 +265,7 @@ _OPTIONS = {
 _TOPIC = ("--brokers", "--topic", "--schema-id")
 _DETECTOR = ("--window-seconds", "--min-history", "--max-history", "--confidence", "--seasonal")
 _EXPLAINER = ("--embedder", "--writer", "--time-zone")
-_CHAIN = ("data_dir", "root", *_DETECTOR, *_EXPLAINER, "--transport")
+_CHAIN = ("data_dir", "root", *_DETECTOR, *_EXPLAINER, "--agent", "--transport")
 _TRIGGER = ("--interval", "--once")
 
 

@@ -5,7 +5,7 @@ strings. Validation needs the opposite. The accessors here return SQL text, so t
 be checked in one projection.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,32 +25,69 @@ _ACCEPTED_KINDS = {
 }
 _NUMBER_ARRAYS = "RLIKE '^ARRAY<(BIGINT|DOUBLE|DECIMAL[(0-9,)]+|VOID)>$'"
 
+# Valid JSON values that are sure to fit each column type.
+_PLAIN_VALUES = {
+    "string": r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"',
+    "int": r"-?(?:0|[1-9]\d{0,8})",
+    "bigint": r"-?(?:0|[1-9]\d{0,17})",
+    "double": r"-?(?:0|[1-9]\d{0,17})(?:\.\d{1,20})?",
+}
+
 
 def parse_object(text: str, keys: Iterable[str]) -> Column:
     """A struct with one variant per key, or null unless ``text`` is exactly one JSON object.
 
-    Keys are case-sensitive and the last of a repeated key counts. The text is parsed as the first
-    item of a list whose second item holds the text's hash: the parser reaches that seal only if
-    nothing follows the object. The result comes from a one-row generator, which keeps the
-    optimizer from copying the parse into every filter on its fields.
+    Keys are case-sensitive and the last of a repeated key counts. The result comes from a one-row
+    generator, which keeps the optimizer from copying the parse into every filter on its fields.
     """
-    fields = ", ".join(f"{key}: variant" for key in [*keys, "_seal"])
-    sealed = f"""concat('{{"_sealed":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}')"""
-    schema = f"_sealed array<struct<{fields}>>, _corrupt string"
+    return F.expr(f"explode_outer({_objects(text, keys)})")
+
+
+def parse_record(text: str, fields: Mapping[str, str]) -> Column:
+    """Like ``parse_object``, but a struct of the typed ``fields`` and of what is wrong with them.
+
+    A field of another type is null. ``absent`` lists the keys that aren't there, and ``missing``
+    also those that hold JSON null.
+
+    Most machine-written objects hold just the fields, in order and plainly written. A pattern
+    proves that, and such objects go to Spark's ordinary reader, which is several times faster.
+    """
+    members = ", ?".join(f'"{name}": ?{_PLAIN_VALUES[kind]}' for name, kind in fields.items())
+    schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
+    typed = ", ".join(f"{scalar(f'found.{name}', kind)} AS {name}" for name, kind in fields.items())
+    absent = ", ".join(f"if(found.{name} IS NULL, '{name}', NULL)" for name in fields)
+    missing = ", ".join(
+        f"if(found.{name} IS NULL OR is_variant_null(found.{name}), '{name}', NULL)"
+        for name in fields
+    )
     return F.expr(
-        f"""explode_outer(transform(
-            array(from_json({sealed}, '{schema}', {_OPTIONS})),
-            parsed -> if(
-                parsed._corrupt IS NULL AND size(parsed._sealed) = 2
-                    AND try_cast(get(parsed._sealed, 1)._seal AS bigint) = xxhash64({text}),
-                get(parsed._sealed, 0),
-                NULL)))"""
+        rf"""explode_outer(if(
+            {text} RLIKE r'\A\{{{members}\}}\r?\z',
+            array(struct(
+                from_json({text}, '{schema}') AS fields, array() AS absent, array() AS missing)),
+            transform(array_compact({_objects(text, fields)}), found -> struct(
+                struct({typed}) AS fields,
+                array_compact(array({absent})) AS absent,
+                array_compact(array({missing})) AS missing))))"""
     )
 
 
-def is_missing(value: str) -> str:
-    """SQL that says whether a parsed key is absent or holds JSON null."""
-    return f"({value} IS NULL OR is_variant_null({value}))"
+def _objects(text: str, keys: Iterable[str]) -> str:
+    """SQL for an array whose only item is the parsed object, or null.
+
+    The text is parsed as the first item of a list whose second item holds the text's hash. The
+    parser reaches that seal only if nothing follows the object.
+    """
+    fields = ", ".join(f"{key}: variant" for key in [*keys, "_seal"])
+    sealed = f"""concat('{{"_sealed":[', {text}, ',{{"_seal":', xxhash64({text}), '}}]}}')"""
+    schema = f"_sealed array<struct<{fields}>>, _corrupt string"
+    return f"""transform(
+        array(from_json({sealed}, '{schema}', {_OPTIONS})),
+        parsed -> if(
+            parsed._corrupt IS NULL AND size(parsed._sealed) = 2
+                AND try_cast(get(parsed._sealed, 1)._seal AS bigint) = xxhash64({text}),
+            get(parsed._sealed, 0),
+            NULL))"""
 
 
 def scalar(value: str, column_type: str) -> str:

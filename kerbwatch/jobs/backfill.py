@@ -1,17 +1,52 @@
 """The whole chain in one batch run: events to surges, to explanations, to dispatches."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbwatch.jobs.agents import agent_tools, answer_open_surges
 from kerbwatch.jobs.detection import detect_surges
 from kerbwatch.jobs.dispatching import Outbox, act_on
 from kerbwatch.jobs.documents import index_messages
 from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.models.calls import Model
+from kerbwatch.operators.dispatch import decide
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.sources import schemas
+from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
 
 
+@dataclass(frozen=True)
+class Dispatcher:
+    """The chain's last stage: who decides on explained surges, and how requests are delivered.
+
+    Without an ``agent``, the fixed rules decide. Without a ``transport``, requests wait in the
+    outbox.
+    """
+
+    agent: Model | None = None
+    transport: Model | None = None
+
+    def actions(self, spark: SparkSession, root: str) -> AppendLog | Table:
+        """The table under ``root`` that records what was done about each surge."""
+        if self.agent is None:
+            return AppendLog(spark, f"{root}/actions", schemas.SURGE_ACTION, WINDOW_KEY)
+        return Table(spark, f"{root}/actions", schemas.SURGE_ANSWER, WINDOW_KEY)
+
+    def respond(self, enriched: DataFrame, crews: DataFrame, root: str) -> None:
+        """Answer those of the ``enriched`` surges that haven't been answered yet."""
+        spark = enriched.sparkSession
+        actions = self.actions(spark, root)
+        if self.agent is None:
+            outbox = Outbox(spark, f"{root}/outbox", schemas.SURGE_REQUEST, self.transport)
+            act_on(enriched, crews, "event_driven", outbox, actions)
+        else:
+            briefs = enriched.selectExpr(*schemas.AGENT_BRIEF, "unique_vehicles", "event_driven")
+            tools = agent_tools(crews, root, self.transport)
+            answer_open_surges(decide(briefs, "event_driven"), actions, self.agent, tools)
+
+
 def backfill(
     events: DataFrame,
     messages: DataFrame,
@@ -19,22 +54,21 @@ def backfill(
     root: str,
     detector: Detector = Detector(),
     explainer: Explainer = Explainer(),
-    transport: Model | None = None,
-) -> AppendLog:
-    """Run every stage in order, each from the table of the one before. Returns the action log.
+    dispatcher: Dispatcher = Dispatcher(),
+) -> AppendLog | Table:
+    """Run every stage in order, each from the table of the one before. Returns the actions.
 
     The tables ``vectors``, ``surges`` and ``enriched`` under ``root`` are replaced. ``outbox`` and
     ``actions`` only grow, so a second run sends nothing again.
     """
     spark = events.sparkSession
     enriched = Table(spark, f"{root}/enriched", schemas.ENRICHED_SURGE)
-    outbox = Outbox(spark, f"{root}/outbox", schemas.SURGE_REQUEST, transport)
-    actions = AppendLog(spark, f"{root}/actions", schemas.SURGE_ACTION, schemas.WINDOW_KEY)
-    for table in (enriched, outbox.log, actions):
-        table.declare()
+    actions = dispatcher.actions(spark, root)
+    enriched.declare()
+    actions.declare()
 
     vectors = index_messages(messages, f"{root}/vectors", explainer.embedder)
     surges = detect_surges(events, f"{root}/surges", detector)
     enriched.replace(explainer.enrich(surges.read(), vectors.read()))
-    act_on(enriched.read(), crews, "event_driven", outbox, actions)
+    dispatcher.respond(enriched.read(), crews, root)
     return actions

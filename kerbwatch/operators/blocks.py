@@ -42,17 +42,21 @@ def compare_all(
 
     streamed = checkpointed(streamed)
     streamed_blocks = max(1, math.ceil(streamed.count() / block_rows))
-    held_tiles = held.selectExpr("*", f"{_deal(held_blocks)} AS _row").selectExpr(
-        "*", f"{_each(streamed_blocks)} AS _column"
-    )
-    streamed_tiles = streamed.selectExpr("*", f"{_deal(streamed_blocks)} AS _column").selectExpr(
-        "*", f"{_each(held_blocks)} AS _row"
-    )
-    # A tile takes far longer than its bytes suggest, so Spark mustn't size these tasks itself.
-    cores, keys = held.sparkSession.sparkContext.defaultParallelism, ["_row", "_column"]
-    tasks = min(4 * held_blocks * streamed_blocks, 16 * cores)
-    sides = held_tiles.repartition(tasks, *keys), streamed_tiles.repartition(tasks, *keys)
-    return compare_groups(*sides, keys, prepare, schema)
+    cores = held.sparkSession.sparkContext.defaultParallelism
+    held_blocks = max(held_blocks, cores // streamed_blocks)
+    # A tile takes far longer than its bytes suggest, so tiles are dealt to tasks by their number.
+    tasks = min(held_blocks * streamed_blocks, 16 * cores)
+
+    def tiles(rows: DataFrame, held_block: str, streamed_block: str) -> DataFrame:
+        placed = rows.withColumn("_number", F.monotonically_increasing_id()).selectExpr(
+            "*", f"{held_block} AS _held", f"{streamed_block} AS _streamed"
+        )
+        tile = f"int(_held * {streamed_blocks} + _streamed) AS _tile"
+        return placed.selectExpr(*rows.columns, tile).repartitionById(tasks, "_tile")
+
+    held_tiles = tiles(held, _own(held_blocks), _each(streamed_blocks))
+    streamed_tiles = tiles(streamed, _each(held_blocks), _own(streamed_blocks))
+    return compare_groups(held_tiles, streamed_tiles, ["_tile"], prepare, schema)
 
 
 def compare_groups(
@@ -82,9 +86,9 @@ def split_crowded(
     )
 
 
-def _deal(blocks: int) -> str:
+def _own(blocks: int) -> str:
     """SQL that picks a row's block. Row numbers of a checkpoint are the same on every retry."""
-    return f"pmod(xxhash64(monotonically_increasing_id()), {blocks})"
+    return f"pmod(xxhash64(_number), {blocks})"
 
 
 def _each(blocks: int | str) -> str:

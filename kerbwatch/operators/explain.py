@@ -50,7 +50,9 @@ def embed_questions(asked: DataFrame, embedder: Embedder = WORD_HASHING) -> Data
     however many surges it has. One that can't be embedded fails the job, since its surges would
     otherwise be recorded as having no event.
     """
-    return embed(asked.select("question").distinct(), "question", embedder).selectExpr(
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    questions = asked.select("question").distinct().repartition(cores)
+    return embed(questions, "question", embedder).selectExpr(
         "question", "coalesce(embedding, raise_error('a question failed: ' || error)) AS embedding"
     )
 

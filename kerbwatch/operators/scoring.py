@@ -51,6 +51,10 @@ class Detector:
         return normal_quantile(self.confidence)
 
 
+# The monitoring chart draws a wider band than the one that raises surges.
+CHART_DETECTOR = Detector(confidence=99.999)
+
+
 def trailing(aggregate: str, over: str, span: int, unit: str = "ROWS") -> str:
     """SQL for a count or sum over the ``span`` rows, or range of values, before the current one.
 

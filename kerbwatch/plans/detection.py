@@ -11,9 +11,8 @@ from kerbwatch.operators import baselines, metrics, scoring, seasonal, surges
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import scratch_folder, staged
 from kerbwatch.sources.inputs import read_table
-from kerbwatch.sources.schemas import WINDOW_METRICS
+from kerbwatch.sources.schemas import SCORED_WINDOW, WINDOW_METRICS
 
-CHART_DETECTOR = Detector(confidence=99.999)
 HOURLY_DETECTOR = Detector(window_seconds=clock.HOUR, min_history=24, max_history=48)
 SAME_HOUR_DETECTOR = Detector(min_history=12)
 BATTERY_DETECTOR = Detector(confidence=95)
@@ -74,7 +73,7 @@ def running_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every window with its 99.999% band: the series behind the monitoring chart."""
     windows = metrics.window_metrics(_events(spark, data_dir))
-    return scoring.score(windows, CHART_DETECTOR).selectExpr(*WINDOW_METRICS, *_BAND)
+    return scoring.score(windows, scoring.CHART_DETECTOR).selectExpr(*SCORED_WINDOW)
 
 
 def zone_anomalies(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.functions import reports
-from kerbwatch.jobs import dispatching as jobs
+from kerbwatch.jobs import agents, dispatching
 from kerbwatch.jobs.backfill import backfill
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import RULE_AGENT
@@ -26,7 +26,7 @@ def _crews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "agent_calls")
+    return spread(read_table(spark, data_dir, "agent_calls"))
 
 
 def _planned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,15 +79,15 @@ def ops_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after sending one request per zone and window, each with its reply."""
-    outbox = jobs.Outbox(spark, scratch_folder(spark, "outbox"), schemas.ALERT_REQUEST)
-    jobs.send_first_alerts(_alerts(spark, data_dir), _crews(spark, data_dir), outbox)
+    outbox = dispatching.Outbox(spark, scratch_folder(spark, "outbox"), schemas.ALERT_REQUEST)
+    dispatching.send_first_alerts(_alerts(spark, data_dir), _crews(spark, data_dir), outbox)
     return outbox.log.read().selectExpr("alert_id", *schemas.AGENT_REQUEST)
 
 
 def dispatch_battery_crews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log after answering each surge once with battery-swap crews."""
     root = scratch_folder(spark, "dispatch")
-    actions = jobs.dispatch_alerts(_alerts(spark, data_dir), _crews(spark, data_dir), root)
+    actions = dispatching.dispatch_alerts(_alerts(spark, data_dir), _crews(spark, data_dir), root)
     return actions.read().selectExpr(*schemas.ALERT_REQUEST)
 
 
@@ -104,7 +104,7 @@ def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def agent_dispatch(spark: SparkSession, data_dir: str, agent: Model = RULE_AGENT) -> DataFrame:
     """The stored answers of the tool-calling ``agent``, one per surge."""
     alerts, crews = _alerts(spark, data_dir), _crews(spark, data_dir)
-    return jobs.dispatch_by_agent(alerts, crews, scratch_folder(spark, "agent"), agent).read()
+    return agents.dispatch_by_agent(alerts, crews, scratch_folder(spark, "agent"), agent).read()
 
 
 def suppressed_move_savings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +121,13 @@ def response_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ops_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored action log made from the agent's free-text answers."""
-    return jobs.log_agent_actions(_calls(spark, data_dir), scratch_folder(spark, "actions")).read()
+    target = scratch_folder(spark, "actions")
+    return agents.log_agent_actions(_calls(spark, data_dir), target).read()
 
 
 def latest_action_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's current action from the agent's append-only log."""
-    return agent_answers.latest_per_zone(_calls(spark, data_dir))
+    return agent_answers.latest_per_zone(read_table(spark, data_dir, "agent_calls"))
 
 
 def agent_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

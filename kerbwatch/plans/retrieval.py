@@ -24,6 +24,10 @@ def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.usable_vectors(read_table(spark, data_dir, "question_vectors"), "alert_id")
 
 
+def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_table(spark, data_dir, "document_vectors"))
+
+
 def _hits_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_table(spark, data_dir, "document_vectors").select("vector_id", "chunk")
     return vector_search_exact(spark, data_dir).join(texts, "vector_id")
@@ -35,14 +39,13 @@ def _surge_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_index(spark: SparkSession, data_dir: str) -> index.SearchIndex:
     target = scratch_folder(spark, "index")
-    indexing.build_index(read_table(spark, data_dir, "document_vectors"), target)
+    indexing.build_index(_store(spark, data_dir), target)
     return indexing.open_index(spark, target)
 
 
 def vector_search_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three stored documents nearest by cosine to each embedded question."""
-    stored = read_table(spark, data_dir, "document_vectors")
-    targets = search.usable_vectors(stored, "vector_id", "document_id")
+    targets = search.usable_vectors(_store(spark, data_dir), "vector_id", "document_id")
     return search.nearest(_questions(spark, data_dir), targets).selectExpr(*_HIT)
 
 
@@ -64,8 +67,7 @@ def vector_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable vector's cell in a settled grouping, and its similarity to the cell's centre."""
-    stored = read_table(spark, data_dir, "document_vectors")
-    members = indexing.write_cells(stored, scratch_folder(spark, "cells"))
+    members = indexing.write_cells(_store(spark, data_dir), scratch_folder(spark, "cells"))
     return members.selectExpr("vector_id", "cell_id", "cell_size", "similarity")
 
 

@@ -7,7 +7,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.jobs.backfill import Dispatcher
 from kerbwatch.jobs.documents import index_messages
+from kerbwatch.models.calls import Model
+from kerbwatch.models.offline import RULE_AGENT
 from kerbwatch.operators import metrics
 from kerbwatch.session import scratch_folder
 from kerbwatch.sources.inputs import read_table, spread, stream_table
@@ -34,6 +37,17 @@ def _roster(spark: SparkSession, data_dir: str) -> dispatching.Roster:
     return partial(read_table, spark, data_dir, "swap_crews")
 
 
+def _chain(spark: SparkSession, data_dir: str, dispatcher: Dispatcher) -> DataFrame:
+    job = dispatching.respond_to_events(
+        stream_table(spark, data_dir, "ride_events"),
+        _vectors(spark, data_dir),
+        _roster(spark, data_dir),
+        scratch_folder(spark, "chain"),
+        dispatcher=dispatcher,
+    )
+    return _result(job)
+
+
 def stream_ingest_ride_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed event table, filled from the stream of upload lines."""
     lines = _spread_stream(spark, data_dir, "ride_event_lines")
@@ -59,6 +73,12 @@ def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_window_bounds(_result(job))
 
 
+def stream_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed window with its 99.999% band: the live series behind the monitoring chart."""
+    log = stream_table(spark, data_dir, "ride_events")
+    return _result(detection.chart_scores(log, scratch_folder(spark, "scores")))
+
+
 def stream_zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surges among the windows that the event stream has closed."""
     log = stream_table(spark, data_dir, "ride_events")
@@ -105,10 +125,11 @@ def stream_dispatch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log of the chained continuous jobs: detection, explanation and dispatch."""
-    job = dispatching.respond_to_events(
-        stream_table(spark, data_dir, "ride_events"),
-        _vectors(spark, data_dir),
-        _roster(spark, data_dir),
-        scratch_folder(spark, "chain"),
-    )
-    return _result(job)
+    return _chain(spark, data_dir, Dispatcher())
+
+
+def stream_agent_dispatch(
+    spark: SparkSession, data_dir: str, agent: Model = RULE_AGENT
+) -> DataFrame:
+    """The answers of the tool-calling ``agent`` when it is the last stage of the chained jobs."""
+    return _chain(spark, data_dir, Dispatcher(agent))

@@ -1,6 +1,6 @@
 """The final tables of the continuous jobs, stated in DuckDB's SQL."""
 
-from kerbwatch.plans.detection_sql import SURGES, WINDOW_METRICS
+from kerbwatch.plans.detection_sql import CHART_SCORES, SURGES, WINDOW_METRICS
 from kerbwatch.plans.dispatch_sql import ALERT_ACTIONS, SURGE_ACTIONS
 
 _CLOSED = """window_time + INTERVAL 1 MILLISECOND
@@ -17,6 +17,8 @@ QUALIFY 1 = row_number() OVER (
 
 CLOSED_WINDOW_METRICS = f"FROM ({WINDOW_METRICS}) WHERE {_CLOSED}"
 
+CLOSED_SCORES = f"FROM ({CHART_SCORES}) WHERE {_CLOSED}"
+
 CLOSED_SURGES = f"FROM ({SURGES}) WHERE {_CLOSED}"
 
 CLOSED_SURGE_ACTIONS = f"FROM ({SURGE_ACTIONS}) WHERE {_CLOSED}"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.sources import folders
+from kerbwatch.sources.folders import listed_files, require
 from kerbwatch.sources.schemas import INPUTS, ddl
 
 
@@ -13,18 +13,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as a stream of its files, present and future."""
-    folders.require(spark, f"{data_dir}/{name}.parquet")
+    require(spark, f"{data_dir}/{name}.parquet")
     # A stream refuses the plain path of a single file, but follows a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(ddl(INPUTS[name])).parquet(pattern)
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
-    """Deal a scan of few splits out to all cores before costly work on each row.
+    """Deal a few small files out to all cores before costly work on each row.
 
-    A scan that already keeps half of the cores busy is left alone, so large inputs never shuffle.
-    A stream has no size of its own, and is judged by the scan ``sized_like``.
+    Such a file is often one row group, which only one task can read. Larger inputs are left alone
+    and never shuffle. A stream has no size of its own, and is judged by the scan ``sized_like``.
     """
-    splits = (rows if sized_like is None else sized_like).rdd.getNumPartitions()
+    scan = rows if sized_like is None else sized_like
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * splits >= cores else rows.repartition(cores)
+    is_narrow = scan.rdd.getNumPartitions() < 2 * cores and 2 * len(listed_files(scan)) < cores
+    return rows.repartition(cores) if is_narrow else rows

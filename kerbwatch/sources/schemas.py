@@ -59,6 +59,13 @@ VEHICLE_TALLY = {
     "dropoffs": "bigint",
     "battery_total": "bigint",
 }
+SCORED_WINDOW = {
+    **WINDOW_METRICS,
+    "forecast_value": "double",
+    "upper_bound": "double",
+    "lower_bound": "double",
+    "is_anomaly": "boolean",
+}
 SURGE = {
     **WINDOW_METRICS,
     "expected_dropoffs": "bigint",
@@ -140,14 +147,14 @@ AGENT_ACTION = {"call_id": "bigint", **AGENT_BRIEF, **REPORT_SECTIONS}
 AGENT_REQUEST = {**WINDOW, "dispatch_json": "string", "api_response": "string"}
 AGENT_NOTICE = {**WINDOW, "message": "string"}
 AGENT_ANSWER = {
-    "alert_id": "bigint",
-    **WINDOW,
     "outcome": "string",
     "rounds": "int",
     "response": "string",
     **REPORT_SECTIONS,
     "error": "string",
 }
+ALERT_ANSWER = {"alert_id": "bigint", **WINDOW, **AGENT_ANSWER}
+SURGE_ANSWER = {**AGENT_BRIEF, **AGENT_ANSWER}
 
 # The tables of a data folder, by name.
 INPUTS = {

@@ -30,13 +30,14 @@ class _DeclaredTable:
     schema: Schema
 
     def declare(self) -> None:
-        """Create the empty table if it is missing; refuse one declared with other columns."""
-        marker = f"_columns-{hashlib.sha256(ddl(self.schema).encode()).hexdigest()[:16]}"
-        declared = folders.matching(self.spark, self.path, "_columns-*")
+        """Create the empty table if it is missing; refuse a folder that holds a different one."""
+        definition = f"{type(self).__name__}({ddl(self.schema)})"
+        marker = f"_table-{hashlib.sha256(definition.encode()).hexdigest()[:16]}"
+        declared = folders.matching(self.spark, self.path, "_table-*")
         if not declared:
             folders.create_marker(self.spark, f"{self.path}/{marker}")
         elif declared != [marker]:
-            raise ValueError(f"{self.path} has other columns than {ddl(self.schema)}")
+            raise ValueError(f"{self.path} holds another table than {definition}")
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.schema))
@@ -82,6 +83,7 @@ class Table(_DeclaredTable):
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
+        self.declare()
         with self.versions.new_version() as folder:
             conform(rows, self.schema).write.parquet(folder)
 
@@ -92,6 +94,7 @@ class Table(_DeclaredTable):
         """
         if not self.keys:
             raise ValueError(f"{self.path} has no keys to upsert by")
+        self.declare()
         changes = conform(rows, self.schema).withColumn("_removed", F.lit(False))
         if removed is not None:
             tombstones = conform(removed, self.schema).withColumn("_removed", F.lit(True))

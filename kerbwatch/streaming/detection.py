@@ -101,6 +101,28 @@ def with_history(windows: DataFrame, span: int) -> DataFrame:
     )
 
 
+def _score_windows(
+    events: DataFrame, root: str, detector: Detector, slack_seconds: int
+) -> tuple[StreamJob, DataFrame]:
+    if detector.seasonal:
+        raise ValueError("seasonal scoring is available in batch runs only")
+    measuring = measure_windows(events, root, detector.window_seconds, slack_seconds)
+    history = with_history(measuring.output.follow(), detector.max_history)
+    return measuring, scoring.with_band(history, "dropoff_count", detector)
+
+
+def chart_scores(
+    events: DataFrame,
+    root: str,
+    detector: Detector = scoring.CHART_DETECTOR,
+    slack_seconds: int = SLACK_SECONDS,
+) -> StreamJob:
+    """Measure windows, and append every closed window with its band to the table ``scores``."""
+    measuring, scored = _score_windows(events, root, detector, slack_seconds)
+    table = StreamTable(events.sparkSession, f"{root}/scores", schemas.SCORED_WINDOW)
+    return StreamJob([*measuring.stages, table.writer(scored, f"{root}/checkpoints/scores")], table)
+
+
 def detect_surges(
     events: DataFrame,
     root: str,
@@ -108,11 +130,8 @@ def detect_surges(
     slack_seconds: int = SLACK_SECONDS,
 ) -> StreamJob:
     """Measure windows, and append each closed window that is a surge to the table ``surges``."""
-    if detector.seasonal:
-        raise ValueError("seasonal scoring is available in batch runs only")
-    measuring = measure_windows(events, root, detector.window_seconds, slack_seconds)
-    history = with_history(measuring.output.follow(), detector.max_history)
-    found = scoring.surges_among(scoring.with_band(history, "dropoff_count", detector))
+    measuring, scored = _score_windows(events, root, detector, slack_seconds)
+    found = scoring.surges_among(scored)
     table = StreamTable(events.sparkSession, f"{root}/surges", schemas.SURGE)
     return StreamJob([*measuring.stages, table.writer(found, f"{root}/checkpoints/surges")], table)
 

@@ -5,14 +5,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from kerbwatch.functions.clock import SLACK_SECONDS
-from kerbwatch.jobs.dispatching import Outbox, act_on, send_first_alerts
+from kerbwatch.jobs.backfill import Dispatcher
+from kerbwatch.jobs.dispatching import Outbox, send_first_alerts
 from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.models.calls import Model
 from kerbwatch.operators import agent_answers
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
-from kerbwatch.sources.tables import AppendLog, StreamTable, Table
+from kerbwatch.sources.tables import StreamTable, Table
 from kerbwatch.streaming.detection import detect_surges
 from kerbwatch.streaming.documents import explain_surges
 from kerbwatch.streaming.job import StreamJob, per_batch
@@ -64,22 +65,19 @@ def respond_to_events(
     root: str,
     detector: Detector = Detector(),
     explainer: Explainer = Explainer(),
-    transport: Model | None = None,
+    dispatcher: Dispatcher = Dispatcher(),
     slack_seconds: int = SLACK_SECONDS,
 ) -> StreamJob:
     """Detect, explain and dispatch. Each stage follows the table of the one before on its own."""
-    spark = events.sparkSession
     detecting = detect_surges(events, root, detector, slack_seconds)
     explaining = explain_surges(
         detecting.output.follow(), vectors, root, explainer, schemas.ENRICHED_SURGE, WINDOW_KEY
     )
-    outbox = Outbox(spark, f"{root}/outbox", schemas.SURGE_REQUEST, transport)
-    actions = AppendLog(spark, f"{root}/actions", schemas.SURGE_ACTION, WINDOW_KEY)
-    outbox.log.declare()
+    actions = dispatcher.actions(events.sparkSession, root)
     actions.declare()
     acting = per_batch(
         explaining.output.follow(),
-        lambda batch: act_on(batch, roster(), "event_driven", outbox, actions),
+        lambda batch: dispatcher.respond(batch, roster(), root),
         f"{root}/checkpoints/actions",
     )
     return StreamJob([*detecting.stages, *explaining.stages, acting], actions)

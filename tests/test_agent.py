@@ -2,13 +2,17 @@
 
 import json
 
+import pytest
+
 from kerbwatch.functions import reports
-from kerbwatch.jobs.dispatching import dispatch_by_agent
+from kerbwatch.jobs.agents import dispatch_by_agent
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import RULE_AGENT
 from kerbwatch.operators import agent_answers
 from kerbwatch.plans.dispatch import agent_dispatch
 from kerbwatch.plans.dispatch_sql import SENT_REQUESTS
+from kerbwatch.plans.streams import stream_agent_dispatch
+from kerbwatch.plans.streams_sql import CLOSED_SURGE_ACTIONS
 from kerbwatch.sources.schemas import REPORT_SECTIONS
 from tests.support import alert, call, frame, rows, values
 
@@ -97,14 +101,21 @@ def test_one_delivered_call_settles_a_surge(spark):
     assert values(found, *found.columns[2:]) == [(2, 2, 4, None), (4, 0, None, None)]
 
 
-def test_the_offline_agent_sends_what_the_rules_would(spark, data_dir, sql):
-    answers = rows(agent_dispatch(spark, data_dir))
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [(agent_dispatch, SENT_REQUESTS), (stream_agent_dispatch, CLOSED_SURGE_ACTIONS)],
+    ids=["alerts", "chain"],
+)
+def test_the_offline_agent_sends_what_the_rules_would(spark, data_dir, sql, query, statement):
+    def requests(found):
+        return {(r["zone"], r["window_time"]): json.loads(r["dispatch_json"]) for r in found}
+
+    answers, expected = rows(query(spark, data_dir)), sql(statement)
     assert {(row["outcome"], row["rounds"], row["api_response"]) for row in answers} == {
         ("answered", 3, '{"status":"queued"}')
     }
-    assert {row["alert_id"]: json.loads(row["dispatch_json"]) for row in answers} == {
-        row["alert_id"]: json.loads(row["dispatch_json"]) for row in sql(SENT_REQUESTS)
-    }
+    assert len(answers) == len(expected)
+    assert requests(answers) == requests(expected)
 
 
 def test_a_wayward_agent_is_contained_and_its_open_surges_are_taken_up_again(spark, root):

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from kerbwatch.functions import reports
-from kerbwatch.jobs.backfill import backfill
+from kerbwatch.jobs.backfill import Dispatcher, backfill
 from kerbwatch.jobs.dispatching import DeliveryError, dispatch_alerts
 from kerbwatch.models.calls import Model
 from kerbwatch.operators import dispatch
@@ -165,9 +165,10 @@ def test_a_backfill_answers_a_planted_surge_once(spark, tmp_path):
         frame(spark, "event_documents", [GALA]),
         frame(spark, "swap_crews", CREWS),
     )
-    root, transport = str(tmp_path / "chain"), recording_transport(tmp_path / "received")
+    root = str(tmp_path / "chain")
+    dispatcher = Dispatcher(transport=recording_transport(tmp_path / "received"))
     for _ in range(2):
-        actions = backfill(*inputs, root, Detector(min_history=4), transport=transport).read()
+        actions = backfill(*inputs, root, Detector(min_history=4), dispatcher=dispatcher).read()
         assert values(actions, "zone", "hit_message_ids", "move_tasks_suppressed", "crew_ids") == [
             ("Park", [7], False, []),
             ("Quay", [7], True, ["C9", "c2"]),

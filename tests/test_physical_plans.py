@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from kerbwatch.operators import explain, notes, surges, uploads
+from kerbwatch.operators import explain, notes, search, surges, uploads
 from kerbwatch.plans import detection, dispatch, documents, events, fleet, retrieval
 from kerbwatch.sources.inputs import read_table
 
@@ -30,7 +30,8 @@ def test_detection_reads_five_columns_once_and_stays_in_the_jvm(spark, data_dir,
 def test_filtering_checked_lines_parses_each_line_once(spark, data_dir, plan):
     lines = read_table(spark, data_dir, "ride_event_lines")
     text = plan(uploads.valid_lines(uploads.check_lines(lines)))
-    assert text.count("from_json") == 1
+    for_plain_lines, for_unusual_lines = re.findall(r"from_json\(StructField\((\w+)", text)
+    assert (for_unusual_lines, for_plain_lines) == ("_sealed", "event_id")
     assert "Exchange" not in text
 
 
@@ -44,9 +45,23 @@ def test_a_keys_rows_are_cut_to_one_before_the_shuffle(spark, data_dir, plan):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", text)
 
 
-def test_a_few_questions_search_the_documents_where_they_lie(spark, data_dir, plan):
-    text = plan(retrieval.vector_search_exact(spark, data_dir))
-    assert "Exchange" not in text.split("MapInArrow")[1]
+def test_documents_are_searched_where_they_lie_unless_one_task_would_get_them_all(
+    spark, data_dir, root, plan
+):
+    def below_search(folder):
+        return plan(retrieval.vector_search_exact(spark, folder)).split("MapInArrow")[1]
+
+    for name in ("question_vectors", "document_vectors"):
+        read_table(spark, data_dir, name).repartition(4).write.parquet(f"{root}/{name}.parquet")
+    assert "Exchange" not in below_search(root)
+    assert "Exchange RoundRobin" in below_search(data_dir)
+
+
+def test_each_side_of_a_search_in_blocks_shuffles_once(spark, data_dir, plan):
+    questions = search.usable_vectors(read_table(spark, data_dir, "question_vectors"), "alert_id")
+    targets = search.usable_vectors(read_table(spark, data_dir, "document_vectors"), "vector_id")
+    text = plan(search.nearest(questions, targets, block_rows=3))
+    assert text.split("FlatMapCoGroupsInArrow")[1].count("Exchange") == 2
 
 
 @pytest.mark.parametrize(

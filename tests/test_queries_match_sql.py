@@ -90,6 +90,7 @@ STATEMENTS = {
     streams.stream_dedup_events: events_sql.DISTINCT_EVENTS,
     streams.stream_vehicle_state: streams_sql.VEHICLE_STATES,
     streams.stream_window_metrics: streams_sql.CLOSED_WINDOW_METRICS,
+    streams.stream_anomaly_scores: streams_sql.CLOSED_SCORES,
     streams.stream_zone_anomalies: streams_sql.CLOSED_SURGES,
     streams.stream_surge_episodes: streams_sql.INCIDENTS,
     streams.stream_index_documents: documents_sql.MESSAGE_VECTORS,

@@ -66,15 +66,17 @@ def test_a_log_takes_each_key_once_and_reads_only_the_periods_it_needs(spark, ro
         assert values(log.read(), "key") == ["a", "b", "c"]
 
 
-def test_declaring_keeps_the_rows_and_notices_other_columns(spark, root):
+def test_declaring_keeps_the_rows_and_notices_a_different_table(spark, root):
     log = AppendLog(spark, f"{root}/log", TIMED, ["key"])
     log.declare()
     assert log.read().isEmpty()
     log.append_unseen(frame(spark, TIMED, [("a", at())]))
     log.declare()
     assert values(log.read(), "key") == ["a"]
-    with pytest.raises(ValueError, match="other columns"):
+    with pytest.raises(ValueError, match="another table"):
         AppendLog(spark, log.path, PAIRS, ["key"]).declare()
+    with pytest.raises(ValueError, match="another table"):
+        Table(spark, log.path, TIMED).replace(log.read())
 
 
 def test_catalog_tables_are_loaded_once(spark, root):

@@ -43,6 +43,7 @@ def test_each_kind_of_line_gets_its_verdict(spark):
         GOOD: valid,
         f" \t{GOOD} \r": valid,
         line(zone="", battery_level=-7, ride_cost=3, extra={"zone": [1, None]}): valid,
+        line(zone='é"\n ' * 20_000): valid,
         raw("ride_cost", "1e-3"): valid,
         raw("zone", '7, "zone": "last wins"'): valid,
         line(event_ts=253402300799999): valid,
@@ -61,6 +62,7 @@ def test_each_kind_of_line_gets_its_verdict(spark):
         raw("ride_cost", "NaN"): malformed,
         raw("battery_level", "07"): malformed,
         raw("zone", '"a\tb"'): malformed,
+        raw("zone", r'"\q"'): malformed,
         "{}": ("missing_field", "event_id"),
         line(vehicle_id=None, zone=7): ("missing_field", "vehicle_id"),
         GOOD.replace('"zone"', '"ZONE"'): ("missing_field", "zone"),
@@ -79,6 +81,18 @@ def test_each_kind_of_line_gets_its_verdict(spark):
     assert dict(zip(cases, verdicts(spark, cases), strict=True)) == cases
 
 
+def test_key_order_padding_and_escapes_do_not_change_the_event(spark):
+    odd = {"zone": "Ørvé \"🛴\"", "ride_cost": 0.1 + 0.2, "ride_duration_minutes": 7}
+    wire = WIRE | odd
+    spellings = [
+        json.dumps(wire),
+        json.dumps(wire, ensure_ascii=False, separators=(",", ":")),
+        json.dumps(wire, sort_keys=True, separators=(" , ", " : ")),
+    ]
+    found = uploads.valid_lines(uploads.check_lines(upload(spark, spellings))).select(*EVENT)
+    assert rows(found) == [wire | {"event_ts": START}] * 3
+
+
 def plain_verdict(text: str):
     def refuse(constant):
         raise ValueError(constant)
