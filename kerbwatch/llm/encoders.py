@@ -155,15 +155,15 @@ class PieceEncoder(Encoder):
     """A boundary is stable if no piece of the vocabulary holds the two characters around it."""
 
     def _with_boundaries(self, text: str):
-        pieces = self._processor.encode(text, out_type="immutable_proto").pieces
-        tokens = [(piece.id, piece.begin) for piece in pieces]
+        encoding = self._processor.encode(text, return_type="offset_mapping")
+        tokens = zip(encoding["ids"], (begin for begin, _ in encoding["offsets"]))
         starts = [
             (begin, index)
             for index, ((left, earlier), (right, begin)) in enumerate(pairwise(tokens), 1)
             if begin > earlier
             and self._spellings[left][-1:] + self._spellings[right][:1] not in self._joined
         ]
-        return [token for token, _ in tokens], starts, self._longest_piece
+        return encoding["ids"], starts, self._longest_piece
 
     @cached_property
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
