@@ -103,7 +103,9 @@ def redact_secrets(
 def _scan(docs: DataFrame) -> DataFrame:
     """Read every text once, keeping only the sizes of its matches and of the gaps before them."""
     parts = F.concat(*(_matches(rule) for rule in _RULES[:-1]))
-    marks = let(parts, lambda found: F.when(F.size(found) > 0, F.concat(found, _matches(_SCOPE_END))))
+    marks = let(
+        parts, lambda found: F.when(F.size(found) > 0, F.concat(found, _matches(_SCOPE_END)))
+    )
     return staged(texts_of(docs).select(row_key().alias("key"), marks.alias("marks")))
 
 
@@ -143,7 +145,9 @@ def _parts(scanned: DataFrame) -> DataFrame:
         marked.select("key", F.inline("marks"))
         .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
         .where(F.col("value_length") >= _of_rule([rule.min_length for rule in _RULES]))
-        .selectExpr("key", "rule", "end - length AS start", "end - value_length AS value_start", "end")
+        .selectExpr(
+            "key", "rule", "end - length AS start", "end - value_length AS value_start", "end"
+        )
         .withColumn("role", _of_rule([rule.role for rule in _RULES]))
         .withColumn("weak", F.col("rule") >= len(STRONG_RULES))
     )

@@ -131,7 +131,9 @@ class _Partition:
         self.values = np.take_along_axis(values, order, axis=1)
         self.items = np.array(items, np.int32)[order]
 
-    def candidates(self, shingles: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, list[int]]]:
+    def candidates(
+        self, shingles: np.ndarray, sizes: np.ndarray
+    ) -> Iterator[tuple[int, list[int]]]:
         """Texts, each with items that have the same minhash as one of its stretches."""
         text, number = arrays.enumerated(-(-sizes // self.stretch))
         starts = arrays.bounds_of(sizes)[text] + number * self.stretch

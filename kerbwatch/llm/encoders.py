@@ -141,7 +141,9 @@ class _WordCounts(dict):
 
     def __missing__(self, word: str) -> int:
         if self._letters_are_plain and _LATIN_WORD.fullmatch(word):
-            count = len(self._merge(f" {word}".encode().decode("latin-1").translate(self._spelling)))
+            count = len(
+                self._merge(f" {word}".encode().decode("latin-1").translate(self._spelling))
+            )
         else:
             count = len(self._tokenizer.encode(f" {word}", add_special_tokens=False))
         if len(self) >= _REMEMBERED_WORDS:

@@ -93,7 +93,8 @@ def audit(primary: MerkleTrees, replica: MerkleTrees) -> DataFrame:
         .selectExpr("archive", "root AS primary_root")
         .join(replica.roots().selectExpr("archive", "root AS replica_root"), "archive", "full")
     )
-    suspects = roots.where("NOT primary_root <=> replica_root").selectExpr("archive", "0L AS parent")
+    unequal = roots.where("NOT primary_root <=> replica_root")
+    suspects = unequal.selectExpr("archive", "0L AS parent")
     for height in reversed(range(max(len(primary.levels), len(replica.levels)) - 1)):
         # Stored, the few suspects have a known size and are broadcast while they stay few.
         suspects = staged(suspects)
@@ -132,7 +133,9 @@ def _findings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
     content = ["archive", "digest"]
 
     def unique(records: DataFrame) -> DataFrame:
-        counted = records.groupBy(*content).agg(F.min("offset").alias("to"), F.count("*").alias("n"))
+        counted = records.groupBy(*content).agg(
+            F.min("offset").alias("to"), F.count("*").alias("n")
+        )
         return counted.where("n = 1").drop("n")
 
     moves = unique(theirs).join(unique(ours), content, "semi")
@@ -143,7 +146,10 @@ def _findings(ours: DataFrame, theirs: DataFrame) -> DataFrame:
         "coalesce(a.archive, b.archive) AS archive",
         """CASE WHEN a.to IS NOT NULL THEN 'moved' WHEN b.offset IS NULL THEN 'missing'
         WHEN a.offset IS NULL THEN 'extra' ELSE 'changed' END AS finding""",
-        *(f"coalesce(a.{c}, b.{c}) AS {c}" for c in ("offset", "length", "record_id", "target_uri")),
+        *(
+            f"coalesce(a.{c}, b.{c}) AS {c}"
+            for c in ("offset", "length", "record_id", "target_uri")
+        ),
         "coalesce(a.to, b.offset) AS replica_offset",
         "lower(hex(a.digest)) AS primary_digest",
         "lower(hex(if(a.to IS NULL, b.digest, a.digest))) AS replica_digest",

@@ -33,9 +33,10 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     """Place every token of ``lengths`` (doc_id, n_tokens) in a batch.
 
     A longer document than ``max_length`` becomes several sequences, so nothing is cut off. Returns
-    per sequence its doc_id, ``piece``, ``token_start``, ``n_tokens``, ``bucket``, ``padded_length``,
-    ``batch_id`` and ``slot``. Batch ids count from 0 without gaps, and only a bucket's last batch
-    can have room left. Sequences are dealt by a hash of the id, however the input is partitioned.
+    per sequence its doc_id, ``piece``, ``token_start``, ``n_tokens``, ``bucket``,
+    ``padded_length``, ``batch_id`` and ``slot``. Batch ids count from 0 without gaps, and only a
+    bucket's last batch can have room left. Sequences are dealt by a hash of the id, however the
+    input is partitioned.
 
     A null or negative length counts as 0, and gives one row without a bucket or batch. Rows with
     null or repeated ids are placed like any other, each in a slot of its own.
@@ -132,8 +133,8 @@ def _ranked(sequences: DataFrame, sizes: list[int], rows_per_shard: int) -> Data
 
     groups = counts.groupBy("bucket", "group").agg(F.sum("count").alias("count"))
     groups = groups.select("bucket", "group", before("group", "bucket").alias("earlier"))
-    offset = F.col("earlier") + before("shard", "bucket", "group")
-    offsets = counts.join(groups, ["bucket", "group"]).select("bucket", "shard", offset.alias("base"))
+    base = (F.col("earlier") + before("shard", "bucket", "group")).alias("base")
+    offsets = counts.join(groups, ["bucket", "group"]).select("bucket", "shard", base)
     in_shard = Window.partitionBy("bucket", "shard").orderBy("draw", "doc_id", "piece")
     numbered = rows.withColumn("number", F.row_number().over(in_shard) - 1)
     return numbered.join(offsets, ["bucket", "shard"]).withColumn("rank", F.expr("base + number"))

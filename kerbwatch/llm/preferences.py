@@ -38,7 +38,9 @@ class ChatTemplate:
 
         def defused(value: Column) -> Column:
             is_forged = value.contains(self.opening) | value.contains(self.closing)
-            return F.when(is_forged, F.regexp_replace(value, inside, "\N{ZERO WIDTH SPACE}")).otherwise(value)
+            return F.when(
+                is_forged, F.regexp_replace(value, inside, "\N{ZERO WIDTH SPACE}")
+            ).otherwise(value)
 
         def cleaned(turn: Column) -> Column:
             role = defused(F.coalesce(turn["role"], F.lit(self.missing_role)))
@@ -60,7 +62,9 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["position"] + len(self.opening) + F.length(turn["role"]) + 1
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(state["spans"], F.struct(start.alias("start"), end.alias("end")))
+            longer = F.array_append(
+                state["spans"], F.struct(start.alias("start"), end.alias("end"))
+            )
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
             return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
@@ -89,8 +93,8 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
     The ``prompt`` holds the ``prompt_turns`` leading turns on which both sides agree, and carries
     no loss. ``chosen`` and ``rejected`` become what follows, each with a ``_mask`` of its trained
-    spans. No row is dropped: ``status`` is ``identical`` if nothing follows, ``no_answer`` if a side
-    has nothing to train on, ``no_prompt`` if nothing is shared, and otherwise ``ok``.
+    spans. No row is dropped: ``status`` is ``identical`` if nothing follows, ``no_answer`` if a
+    side has nothing to train on, ``no_prompt`` if nothing is shared, and otherwise ``ok``.
 
     A null conversation or text is empty, a null turn is skipped, and a null role is the template's
     ``missing_role``. The id is only carried, so it may be null or repeated.

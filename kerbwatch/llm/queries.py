@@ -81,7 +81,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to a half-replaced copy and to the next text."""
+    """Each document's fingerprint, and its likeness to a half-replaced copy and the next text."""
     own, edited, following = map(F.col, ("anchors", "edited_anchors", "next_anchors"))
     return syncmers.splice_trial(read(spark, data_dir, "documents")).select(
         "doc_id",

@@ -52,7 +52,9 @@ class Syncmers:
         whole = F.array(_anchor(F.lit(0), F.xxhash64(units)))
         return let(
             let(inner, self._closed),
-            lambda found: F.when((F.size(found) == 0) & (F.size(units) > 0), whole).otherwise(found),
+            lambda found: F.when(
+                (F.size(found) == 0) & (F.size(units) > 0), whole
+            ).otherwise(found),
         )
 
     def _closed(self, inner: Column) -> Column:
@@ -176,7 +178,9 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     halving = _constant([1 << bit for bit in reversed(range(len(tops).bit_length()))], "int")
 
     def advance(below: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, below + step - 1) < F.col("rank"), below + step).otherwise(below)
+        return F.when(
+            F.get(bounds, below + step - 1) < F.col("rank"), below + step
+        ).otherwise(below)
 
     rows = rows.withColumn("range", F.aggregate(halving, F.lit(0), advance))
     is_top = F.get(bounds, F.col("range")) == F.col("rank")

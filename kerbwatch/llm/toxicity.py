@@ -205,7 +205,9 @@ class _DictionaryTrainer:
         is_telling = pc.is_in(grams, pa.array(telling)).to_numpy(zero_copy_only=False)
         edges = [*arrays.run_starts(is_telling).tolist(), len(text)]
         stretches = Counter(
-            text[first : end + _MATCH_BYTES - 1] for first, end in pairwise(edges) if is_telling[first]
+            text[first : end + _MATCH_BYTES - 1]
+            for first, end in pairwise(edges)
+            if is_telling[first]
         )
         content, covered = b"", set()
         for stretch, _ in stretches.most_common():

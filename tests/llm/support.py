@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING = ["key", "row", "score", "spans", "count", "digest", "n_tokens", "kept", "range", "number"]
+CLASHING = [
+    "key", "row", "score", "spans", "count", "digest", "n_tokens", "kept", "range", "number"
+]
 
 
 def prose(seed: int, words: int) -> str:

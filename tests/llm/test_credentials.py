@@ -11,7 +11,9 @@ from tests.llm.support import bag, corpus, prose, sample
 ACCESS = "AKIA" + "MADEUP0123456789"
 OPAQUE = "MadeUp/For+Tests" * 2 + "12345678"
 STRONG = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -29,7 +31,9 @@ def strong_spans(text: str | None) -> list[tuple]:
 
 def test_strong_spans_of_odd_rows(spark):
     dice = random.Random(1)
-    bits = ["token", "PassWord", "api_key", ":", " = ", '"', "abc", "0123456789abcdef", ACCESS, "AKIA"]
+    bits = [
+        "token", "PassWord", "api_key", ":", " = ", '"', "abc", "0123456789abcdef", ACCESS, "AKIA"
+    ]
     bits += ["😀", "\n\n", " ", "to\N{KELVIN SIGN}en=abcdefg"]
     rows = [(n, "".join(dice.choices(bits, k=60))) for n in range(200)]
     rows += [(200, None), (201, ""), (None, ACCESS), (None, "f" * 24), rows[0], (0, "e" * 23)]
@@ -70,7 +74,7 @@ def test_redaction_replaces_values_and_nothing_else(spark):
         None: None,
         "": "",
         ACCESS: "[REDACTED]",
-        f'﻿😀 token = "{"ab" * 20}"﻿ é': '﻿😀 token = "[REDACTED]"﻿ é',
+        f'\ufeff😀 token = "{"ab" * 20}"\ufeff é': '\ufeff😀 token = "[REDACTED]"\ufeff é',
         "user=ann pwd=a!c\n\nuser=bob": "user=[REDACTED] pwd=[REDACTED]\n\nuser=bob",
         f"{ACCESS} é " * 5000: "[REDACTED] é " * 5000,
     }

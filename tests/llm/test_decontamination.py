@@ -43,22 +43,28 @@ def planted():
         (None, prose(3000, 40)),
         docs[0],
     ]
-    return docs, [*items, (20, None), (21, ""), (22, "too short to tell"), (None, items[1][1]), items[2]]
+    return docs, [
+        *items, (20, None), (21, ""), (22, "too short to tell"), (None, items[1][1]), items[2]
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
 def test_planted_and_odd_rows(spark, planted, block_bytes):
     docs, items = planted
     expected = brute_force(docs, items)
-    assert {10, 12, 13, 14} <= {row[0] for row in expected} and not {11, 15} & {row[0] for row in expected}
+    assert {row[0] for row in expected} & set(range(10, 16)) == {10, 12, 13, 14}
     rule = Containment(block_bytes=block_bytes)
-    assert bag(find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"), rule)) == bag(expected)
+    assert bag(
+        find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"), rule)
+    ) == bag(expected)
 
 
 def test_clean_rows_stay_with_their_columns(spark, planted):
     docs, items = planted
     clean = [row for row in docs if not brute_force([row], items)]
-    assert bag(drop_leaks(corpus(spark, docs), corpus(spark, items, "item_id"))) == bag(corpus(spark, clean))
+    assert bag(
+        drop_leaks(corpus(spark, docs), corpus(spark, items, "item_id"))
+    ) == bag(corpus(spark, clean))
 
 
 def test_empty_tables(spark, planted):

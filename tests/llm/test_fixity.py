@@ -12,7 +12,9 @@ from kerbwatch.llm.fixity import FAN_OUT, RANGE_BYTES, audit, build_trees, read_
 from kerbwatch.llm.warc import read_records
 from tests.llm.support import bag
 
-RECORDS = "archive string, offset long, length long, record_id string, target_uri string, digest binary"
+RECORDS = (
+    "archive string, offset long, length long, record_id string, target_uri string, digest binary"
+)
 
 
 def record(number: int, size: int = 3000) -> bytes:
@@ -39,7 +41,14 @@ def test_records_are_the_same_however_files_are_split(spark, tmp_path, split_byt
     plain = [record(0), record(1, 0), record(2, 1_200_000), *map(record, range(3, 9))]
     archives = {"é a+b.warc": plain, "deep/b.warc.gz": [gzip.compress(each) for each in plain]}
     expected = [
-        (name, offset, len(data), f"<urn:test:{n}>", f"https://example.test/{n}", hashlib.sha256(data).digest())
+        (
+            name,
+            offset,
+            len(data),
+            f"<urn:test:{n}>",
+            f"https://example.test/{n}",
+            hashlib.sha256(data).digest(),
+        )
         for name, records in archives.items()
         for n, (data, offset) in enumerate(zip(records, accumulate(map(len, records), initial=0)))
     ]
@@ -63,14 +72,20 @@ def test_the_audit_locates_every_kind_of_damage(spark, tmp_path):
     primary = {**dict.fromkeys(replica, sound), "lost.warc": sound[:1]}
     replica["stray.warc"] = sound[:1]
     for name, archives in (("a", primary), ("b", replica)):
-        build_trees(read_records(spark, write(tmp_path / name, archives)), f"{tmp_path}/{name}-trees")
+        build_trees(
+            read_records(spark, write(tmp_path / name, archives)), f"{tmp_path}/{name}-trees"
+        )
     report = audit(*(read_trees(spark, f"{tmp_path}/{name}-trees") for name in "ab")).collect()
-    assert all((row.primary_root == row.replica_root) == (row.finding == "intact") for row in report)
+    assert all(
+        (row.primary_root == row.replica_root) == (row.finding == "intact") for row in report
+    )
 
     def number(offset: int | None) -> float | None:
         return offset and offset // size
 
-    assert bag((r.archive, r.finding, number(r.offset), number(r.replica_offset)) for r in report) == bag(
+    assert bag(
+        (r.archive, r.finding, number(r.offset), number(r.replica_offset)) for r in report
+    ) == bag(
         [
             ("same.warc", "intact", None, None),
             ("flip.warc", "changed", 40, 40),
@@ -100,7 +115,9 @@ def test_roots_of_odd_rows_and_trees_of_different_heights(spark, root):
     far = FAN_OUT**2 * RANGE_BYTES
     odd = [pair[0], (None, 0, 1, None, None, b""), ("a", None, 1, None, None, b"")]
     low, high = trees("low", pair), trees("high", [*pair, *odd, ("b", far, 1, "id", None, b"")])
-    expected = hashlib.sha256(b"\1" + leaf(b"0:5:01") + leaf(b"%d:null:null" % RANGE_BYTES)).hexdigest()
+    expected = hashlib.sha256(
+        b"\1" + leaf(b"0:5:01") + leaf(b"%d:null:null" % RANGE_BYTES)
+    ).hexdigest()
     assert bag(low.roots()) == [("a", expected, 2)]
     findings = audit(low, high).select("archive", "finding", "offset")
     assert bag(findings) == [("a", "intact", None), ("b", "extra", far)]

@@ -39,19 +39,26 @@ def assert_sound(plan: list, lengths: list[tuple], batching: Batching):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=11), st.integers(1, 5))
+@given(
+    st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=11),
+    st.integers(1, 5),
+)
 def test_no_other_boundaries_pad_less(histogram, buckets):
     *shorter, longest = sorted(histogram)
     choices = combinations(shorter, min(buckets - 1, len(shorter)))
     found = optimal_boundaries(histogram, buckets)
     assert len(found) <= buckets
-    assert padded_total(histogram, found) == min(padded_total(histogram, [*c, longest]) for c in choices)
+    assert padded_total(histogram, found) == min(
+        padded_total(histogram, [*c, longest]) for c in choices
+    )
 
 
 def test_odd_rows_and_a_crowded_bucket(spark):
     dice = random.Random(1)
     lengths = [(n, 7 if n % 2 else dice.randint(1, 150)) for n in range(400)]
-    lengths += [(400, None), (401, 0), (402, -3), (403, 64), (404, 50_000), (None, 5), (None, 5), (1, 7)]
+    lengths += [
+        (400, None), (401, 0), (402, -3), (403, 64), (404, 50_000), (None, 5), (None, 5), (1, 7)
+    ]
     table = spark.createDataFrame(lengths, "doc_id bigint, n_tokens bigint")
     table = table.selectExpr("*", "'own' AS bucket", "'own' AS piece", "'own' AS total")
     batching = Batching(max_length=64, buckets=4, token_budget=200, rows_per_shard=8)

@@ -24,7 +24,8 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest(spark, root):
     copies = [clean[0], (400, clean[1][1]), (401, edited(clean[2][1], 1, 1))]
     leak = [(500, f"{prose(500, 900)} {item}")]
     # This password is made up.
-    secret, redacted = (600, "log in with password=hunter22 now"), (600, "log in with password=[REDACTED] now")
+    secret = (600, "log in with password=hunter22 now")
+    redacted = (600, "log in with password=[REDACTED] now")
     write_tables(spark, root, [*toxic, *copies, *leak, secret, *clean], labels, [(1, item)])
 
     docs = spark.read.parquet(f"{root}/documents.parquet")

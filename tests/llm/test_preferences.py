@@ -26,7 +26,9 @@ def test_the_shared_turns_are_the_prompt_and_only_later_answers_are_trained(spar
     chosen, rejected = [ASK, GOOD, ASK, GOOD, ASK, GOOD], [ASK, GOOD, ASK, BAD, ASK, GOOD]
     [row] = formatted(spark, [(1, chosen, rejected)])
     assert (row.prompt_turns, row.prompt, row.status) == (3, written(chosen[:3]), "ok")
-    assert (row.prompt + row.chosen, row.prompt + row.rejected) == (written(chosen), written(rejected))
+    assert (
+        row.prompt + row.chosen, row.prompt + row.rejected
+    ) == (written(chosen), written(rejected))
     assert trained(row, "chosen") == ["Four.<|im_end|>", "Four.<|im_end|>"]
     assert trained(row, "rejected") == ["Five.<|im_end|>", "Four.<|im_end|>"]
 
@@ -61,7 +63,9 @@ def test_turn_rows_are_ordered_and_count_once(spark):
     turns = [(1, "chosen", 1, *GOOD), (1, "chosen", None, *ASK), (1, "chosen", 1, *GOOD)]
     turns += [(1, "rejected", 1, *GOOD), (1, "rejected", 1, *BAD), (1, "rejected", 0, *ASK)]
     turns += [(None, "chosen", 0, *ASK), (2, None, 0, *ASK), (3, "chosen", 0, None, None)]
-    table = spark.createDataFrame(turns, "pair_id int, side string, turn int, role string, text string")
+    table = spark.createDataFrame(
+        turns, "pair_id int, side string, turn int, role string, text string"
+    )
     first, lone = sorted(format_pairs(pair_conversations(table)).collect())
     assert (first.prompt, first.chosen) == (written([ASK]), written([GOOD]))
     assert first.rejected == written([BAD, GOOD])

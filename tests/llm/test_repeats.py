@@ -14,13 +14,9 @@ from kerbwatch.llm.prefix_free import Parser
 from kerbwatch.llm.repeats import remove_repeats
 from tests.llm.support import bag, corpus, edited, prose, sample
 
-REPETITIVE = st.lists(
-    st.lists(st.sampled_from([b"a", b"\0", b"ab", b"\xff", b"abaab"]), min_size=30, max_size=60).map(
-        b"".join
-    ),
-    min_size=1,
-    max_size=8,
-)
+PIECES = st.sampled_from([b"a", b"\0", b"ab", b"\xff", b"abaab"])
+TEXTS = st.lists(PIECES, min_size=30, max_size=60).map(b"".join)
+REPETITIVE = st.lists(TEXTS, min_size=1, max_size=8)
 
 
 def brute_force(rows, size: int) -> list[tuple]:
@@ -95,10 +91,11 @@ def test_odd_rows_and_the_exact_length_of_a_repeat(spark):
 
 def test_a_frequent_passage_is_found_across_salted_blocks(spark):
     dice = random.Random(5)
-    rows = [
-        (n, "".join(dice.choices("abc", k=30)) + "a passage of 18 by" + "".join(dice.choices("ab", k=40)))
-        for n in range(120)
-    ]
+
+    def noise(letters: str, size: int) -> str:
+        return "".join(dice.choices(letters, k=size))
+
+    rows = [(n, noise("abc", 30) + "a passage of 18 by" + noise("ab", 40)) for n in range(120)]
     assert_matches_brute_force(spark, rows, 24, block_phrases=4)
 
 
@@ -110,7 +107,9 @@ def test_the_sample_corpus_shuffling_its_texts_once(spark, data_dir):
     result = queries.repeated_substrings(spark, data_dir)
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in brute_force(sample(data_dir, "documents", "doc_id", "text"), 400)
+        for doc_id, size, spans, kept in brute_force(
+            sample(data_dir, "documents", "doc_id", "text"), 400
+        )
     ]
     assert bag(result) == bag(expected)
     plan = result._jdf.queryExecution().executedPlan().toString()

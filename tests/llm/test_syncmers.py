@@ -25,7 +25,9 @@ def test_anchors_are_the_kmers_whose_least_smer_lies_at_an_edge(spark):
     inner = "transform(sequence(1, length(text) - 1), i -> xxhash64({}, {}))".format(
         "substring(text, i, 1)", "substring(text, i + 1, 1)"
     )
-    anchors, hashes = docs.select(Syncmers(9, 2, syncmers.CHARACTERS).anchors("text"), F.expr(inner)).first()
+    anchors, hashes = docs.select(
+        Syncmers(9, 2, syncmers.CHARACTERS).anchors("text"), F.expr(inner)
+    ).first()
     windows = [hashes[at : at + 8] for at in range(len(hashes) - 7)]
     expected = [at for at, own in enumerate(windows) if min(own) in (own[0], own[-1])]
     assert [anchor.position for anchor in anchors] == expected
@@ -36,7 +38,9 @@ def test_any_shared_run_of_the_guaranteed_length_is_found_at_its_shift(spark):
     rows = [(0, " ".join(source)), (None, " ".join(source))]
     rows += [(n, " ".join([f"own{n}"] * 3 + source[n : n + 9])) for n in range(1, 100)]
     found = aligned_passages(fingerprints(corpus(spark, [*rows, rows[5]])), min_anchors=1)
-    assert bag(found.select("doc_id", "source_id", "shift")) == bag((n, 0, n - 3) for n in range(1, 100))
+    assert bag(
+        found.select("doc_id", "source_id", "shift")
+    ) == bag((n, 0, n - 3) for n in range(1, 100))
 
 
 def test_likeness_and_extent(spark):
@@ -44,14 +48,21 @@ def test_likeness_and_extent(spark):
     pairs = [(text, "x y " + text), (text, prose(2, 100)), (None, ""), ("a b", "a  b"), ("a b", "")]
     left, right = Syncmers().anchors("a"), Syncmers().anchors("b")
     table = spark.createDataFrame(pairs, "a string, b string")
-    shifted, *others = table.select(syncmers.likeness(left, right), syncmers.shared_extent(left, right)).collect()
-    assert shifted[0] > 0.9 and shifted[1].shift == 2 and shifted[1].first < 4 < 90 < shifted[1].last
-    assert [(row[0], row[1] is None) for row in others] == [(0, True), (1, True), (1, False), (0, True)]
+    shifted, *others = table.select(
+        syncmers.likeness(left, right), syncmers.shared_extent(left, right)
+    ).collect()
+    assert shifted[0] > 0.9 and shifted[1].shift == 2
+    assert shifted[1].first < 4 < 90 < shifted[1].last
+    assert [(row[0], row[1] is None) for row in others] == [
+        (0, True), (1, True), (1, False), (0, True)
+    ]
 
 
 def test_the_trial_on_odd_rows_runs_without_python(spark):
     rows = [(n * n - 50, prose(n, n)) for n in range(100)]
-    rows += [(2**62, "😀é" * 3 + "x"), (3, None), (None, "no id"), (None, None), (4, prose(1, 60_000))]
+    rows += [
+        (2**62, "😀é" * 3 + "x"), (3, None), (None, "no id"), (None, None), (4, prose(1, 60_000))
+    ]
     rows += [(5, "twice"), (5, "twice"), (5, "same id")]
     trial = splice_trial(corpus(spark, rows))
     assert "Python" not in trial._jdf.queryExecution().executedPlan().toString()
@@ -77,7 +88,9 @@ def test_the_sample_corpus(spark, data_dir):
 
     for doc_id, text, edit, following in expected:
         row = found[doc_id]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edit.encode()).hexdigest())
+        assert (row.n_chars, row.edited_sha256) == (
+            len(text), hashlib.sha256(edit.encode()).hexdigest()
+        )
         assert row.fingerprint == prints[text]
         assert row.near_edited == likeness(row.fingerprint, row.edited_fingerprint)
         assert row.near_next == likeness(row.fingerprint, prints[following])

@@ -43,7 +43,11 @@ def odd_rows():
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join), st.integers(0, 9), st.integers(0, 9))
+@given(
+    st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join),
+    st.integers(0, 9),
+    st.integers(0, 9),
+)
 def test_abridging_keeps_the_ends_and_the_count(byte_level, text, head, tail):
     encoder, encode = byte_level
     rest, skipped = encoder.abridge(text, head, tail)

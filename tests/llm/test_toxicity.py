@@ -22,7 +22,9 @@ def insulting(seed: int, words: int = 150) -> str:
 
 @pytest.fixture(scope="module")
 def examples(spark):
-    rows = [(n, insulting(n) if n % 4 == 0 else prose(n, 150) + " kindest regards") for n in range(400)]
+    rows = [
+        (n, insulting(n) if n % 4 == 0 else prose(n, 150) + " kindest regards") for n in range(400)
+    ]
     labels = [(n, int(n % 4 == 0)) for n in range(400)]
     # A family of near copies must not teach that its ordinary words are toxic.
     rows += [(n, edited(insulting(0) + " wheelbarrow", n, 1)) for n in range(400, 430)]
@@ -47,7 +49,9 @@ def test_unseen_and_odd_texts_are_told_apart(spark, model):
     clean = [(n, prose(n, 150)) for n in range(1000, 1050)]
     clean += [(1, None), (2, ""), (None, "😀"), (3, prose(7, 100_000)), (4, "\0\1" * 500), clean[0]]
     toxic = [(n, insulting(n)) for n in range(2000, 2050)]
-    toxic += [(None, insulting(5).upper()), (6, prose(8, 20_000) + " you nitwit, you buffoon!" * 20)]
+    toxic += [
+        (None, insulting(5).upper()), (6, prose(8, 20_000) + " you nitwit, you buffoon!" * 20)
+    ]
     docs = corpus(spark, clean + toxic)
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
@@ -72,7 +76,9 @@ def test_nothing_is_toxic_without_examples_of_both_classes(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
-    labels = {i: toxic for i, toxic in sample(data_dir, "labels", "doc_id", "toxic") if toxic is not None}
+    labels = {
+        i: toxic for i, toxic in sample(data_dir, "labels", "doc_id", "toxic") if toxic is not None
+    }
     rows = queries.toxicity_scores(spark, data_dir).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
