@@ -6,7 +6,8 @@ dictionary does better. A calibrated threshold decides which gains count, and a
 turns their density into a probability.
 
 Toxic and ordinary texts have most words in common, and zstandard's own trainer spends both
-dictionaries on those. The trainer here covers only the byte strings that set a class apart.
+dictionaries on those. The trainer here covers only the byte strings that set a class apart, so a
+class in which the sample shows nothing distinctive gets an empty dictionary.
 """
 
 from collections import Counter
@@ -76,7 +77,20 @@ def train_model(
     by a hash of the id. Null ids and labels teach nothing, an id with both labels is toxic, and
     copies and near copies count once. Without examples of both classes every text scores below 0.5.
     """
-    sample = _sample(docs, labels, max_rows, max_bytes)
+    return _fitted(_sample(docs, labels, max_rows, max_bytes))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """(doc_id, score) for each row. Only the text matters, so equal texts score the same."""
+    return spread(docs).select("doc_id", model.score().alias("score"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, unchanged."""
+    return spread(docs).where(model.score() < limit)
+
+
+def _fitted(sample: list) -> ToxicityModel:
     texts = [_normalised(bytes(row.text)) for row in sample]
     is_original = list(_originals(texts))
     texts, sample = list(compress(texts, is_original)), list(compress(sample, is_original))
@@ -100,16 +114,6 @@ def train_model(
     return ToxicityModel(*trainer.dictionaries(), threshold, weights)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """(doc_id, score) for each row. Only the text matters, so equal texts score the same."""
-    return spread(docs).select("doc_id", model.score().alias("score"))
-
-
-def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``limit``, unchanged."""
-    return spread(docs).where(model.score() < limit)
-
-
 def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> list:
     """Rows of (toxic, labelled, text), where ``labelled`` is the size of the row's whole class."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)").dropna()
