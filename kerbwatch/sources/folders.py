@@ -4,8 +4,19 @@ import re
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _SEPARATOR = "\0"
+_ANY_AGE = "1000000d"
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """The reader of every file stream. It takes a new file whatever its modification time.
+
+    By default Spark silently skips a file that is dated a week before the newest, as one that was
+    moved in or restored can be.
+    """
+    return spark.readStream.option("maxFileAge", _ANY_AGE)
 
 
 def _open(spark: SparkSession, path: str):
@@ -63,3 +74,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it is there already."""
     file_system, location = _open(spark, path)
     file_system.createNewFile(location)
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    file_system, location = _open(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that nothing has yet."""
+    file_system, location = _open(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _open(spark, new_path)[1]):
+        raise OSError(f"{path} can't be renamed to {new_path}")

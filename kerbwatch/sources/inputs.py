@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.sources.folders import listed_files, require
+from kerbwatch.sources.folders import listed_files, require, stream_reader
 from kerbwatch.sources.schemas import INPUTS, ddl
 
 
@@ -16,7 +16,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     require(spark, f"{data_dir}/{name}.parquet")
     # A stream refuses the plain path of a single file, but follows a pattern that matches it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(ddl(INPUTS[name])).parquet(pattern)
+    return stream_reader(spark).schema(ddl(INPUTS[name])).parquet(pattern)
 
 
 def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Parquet tables at a path, in the three ways that jobs write them.
+"""Parquet tables at a path, in the ways that jobs write them.
 
-``Table`` is replaced or upserted, ``AppendLog`` takes each key once, and ``StreamTable`` is filled
-by a streaming query. Every write can be repeated after a failure without losing or doubling rows.
+``Table`` is replaced or upserted, ``AppendLog`` takes each key once, ``StreamTable`` is filled by a
+streaming query, and ``BatchLog`` by the handler of its batches. Every write can be repeated after a
+failure without losing or doubling rows.
 """
 
 import hashlib
@@ -19,7 +20,7 @@ from kerbwatch.sources import folders
 from kerbwatch.sources.schemas import Schema, conform, ddl
 from kerbwatch.sources.versions import CHANGES, VersionedFolder
 
-MAX_CHANGE_VERSIONS = 24
+MAX_CHANGE_VERSIONS = 12
 _MAX_PUSHED_SPANS = 72
 
 
@@ -48,8 +49,9 @@ class _DeclaredTable:
 class Table(_DeclaredTable):
     """A table that is replaced whole or, given ``keys``, upserted row by row.
 
-    An upsert writes only the rows it changes. Reading lays them over the last full version, and
-    after ``MAX_CHANGE_VERSIONS`` upserts they are folded into a new one.
+    An upsert writes only the rows it changes. Reading lays them over the last full version.
+    Beyond ``MAX_CHANGE_VERSIONS`` live versions the newest are folded together, taking an older one
+    along only if they have half its size. So a large table isn't rewritten for small changes.
     """
 
     keys: Sequence[str] = ()
@@ -75,11 +77,10 @@ class Table(_DeclaredTable):
         base = self._scan(*(folder for folder in live if folder not in amendments))
         if not amendments:
             return base
-        changes = self.spark.read.schema(ddl(self._change_schema)).parquet(*amendments)
-        untouched = without_keys_of(base, changes, self.keys)
-        if len(amendments) > 1:
-            changes = greatest_per_key(changes, self.keys, ["_metadata.file_path"])
-        return untouched.unionByName(changes.where("NOT _removed").drop("_removed"))
+        untouched = without_keys_of(base, self._changes(*amendments), self.keys)
+        return untouched.unionByName(
+            self._newest(amendments).where("NOT _removed").drop("_removed")
+        )
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
@@ -101,14 +102,29 @@ class Table(_DeclaredTable):
             changes = changes.union(tombstones)
         with self.versions.new_version(CHANGES) as folder:
             changes.write.parquet(folder)
-        if len(self.versions.live()) > MAX_CHANGE_VERSIONS:
+        if len(live := self.versions.live()) > MAX_CHANGE_VERSIONS:
+            self._fold(live)
+        return self._changes(folder).where("NOT _removed").drop("_removed")
+
+    def _fold(self, live: list[str]) -> None:
+        sizes = [folders.size(self.spark, folder) for folder in live]
+        first = len(live) // 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if not first:
             self.replace(self.read())
-        written = self.spark.read.schema(ddl(self._change_schema)).parquet(folder)
-        return written.where("NOT _removed").drop("_removed")
+            return
+        with self.versions.new_version(CHANGES, follows=live[first - 1]) as folder:
+            self._newest(live[first:]).write.parquet(folder)
 
-    @property
-    def _change_schema(self) -> Schema:
-        return {**self.schema, "_removed": "boolean"}
+    def _changes(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(ddl({**self.schema, "_removed": "boolean"})).parquet(*paths)
+
+    def _newest(self, paths: list[str]) -> DataFrame:
+        changes = self._changes(*paths)
+        if len(paths) == 1:
+            return changes
+        return greatest_per_key(changes, self.keys, ["_metadata.file_path"])
 
 
 @dataclass(frozen=True)
@@ -120,7 +136,7 @@ class _GrowingTable(_DeclaredTable):
     def follow(self) -> DataFrame:
         """The table as a stream of its rows, present and future."""
         self.declare()
-        reader = self.spark.readStream.schema(ddl(self.schema))
+        reader = folders.stream_reader(self.spark).schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
@@ -135,6 +151,24 @@ class StreamTable(_GrowingTable):
         return writer.options(path=self.path, checkpointLocation=checkpoint)
 
 
+@dataclass(frozen=True)
+class BatchLog(_GrowingTable):
+    """An append-only table with a folder per batch, so that a repeated batch finds its own rows."""
+
+    keys: Sequence[str]
+
+    def unseen(self, rows: DataFrame, batch: int | str) -> DataFrame:
+        """Those of ``rows`` whose key that batch hasn't written yet."""
+        folder = f"{self.path}/batch-{batch}"
+        if not folders.exists(self.spark, folder):
+            return rows
+        return without_keys_of(rows, self._scan(folder), self.keys)
+
+    def append(self, rows: DataFrame, batch: int | str) -> None:
+        """Add ``rows``, which the caller has taken from ``unseen``."""
+        conform(rows, self.schema).write.parquet(f"{self.path}/batch-{batch}", "append")
+
+
 @dataclass(frozen=True)
 class AppendLog(_GrowingTable):
     """An append-only table that holds each key once, however late or often it is offered.

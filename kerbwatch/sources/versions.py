@@ -17,34 +17,54 @@ FULL = "full"
 CHANGES = "changes"
 
 _DIGITS = 8
-_ANY_VERSION = "[0-9]" * _DIGITS + f"-{{{FULL},{CHANGES}}}"
+_NUMBER = "[0-9]" * _DIGITS
 _MARKER = "_COMMITTED"
+_FOLLOWS = "_FOLLOWS-"
+_INDEX = "_numbers"
+
+
+def _number_of(folder: str) -> int:
+    return int(folder.rpartition("/")[2][:_DIGITS])
 
 
 @dataclass(frozen=True)
 class VersionedFolder:
-    """Subfolders like ``00000001-full`` and ``00000002-changes`` under ``path``."""
+    """Subfolders like ``00000001-full`` and ``00000002-changes`` under ``path``.
+
+    Every number is also noted in a tree of two digits per level. The latest version is thus found
+    by four small listings, however many there are.
+    """
 
     spark: SparkSession
     path: str
 
     @contextmanager
-    def new_version(self, kind: str = FULL) -> Iterator[str]:
-        """Yield the next version's path, and commit it if the block ends without an error."""
-        begun = self._begun()
-        number = int(begun[-1].rpartition("/")[2][:_DIGITS]) + 1 if begun else 1
-        folder = f"{self.path}/{number:0{_DIGITS}d}-{kind}"
+    def new_version(self, kind: str = FULL, follows: str | None = None) -> Iterator[str]:
+        """Yield the next version's path, and commit it if the block ends without an error.
+
+        If it ``follows`` an earlier live version, it supersedes all those in between.
+        """
+        number = f"{self._last_number() + 1:0{_DIGITS}d}"
+        noted = "/".join(number[start : start + 2] for start in range(0, _DIGITS, 2))
+        folders.create_marker(self.spark, f"{self.path}/{_INDEX}/{noted}")
+        folder = f"{self.path}/{number}-{kind}"
         yield folder
+        if follows is not None:
+            folders.create_marker(self.spark, f"{folder}/{_FOLLOWS}{_number_of(follows)}")
         folders.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def live(self) -> list[str]:
-        """The latest committed full version and the committed changes after it, oldest first."""
-        live = []
-        for folder in reversed(self._begun()):
-            if folders.exists(self.spark, f"{folder}/{_MARKER}"):
-                live.insert(0, folder)
-                if folder.endswith(FULL):
-                    break
+        """The latest committed full version and the changes that count after it, oldest first."""
+        live, number = [], self._last_number()
+        while number:
+            full, changes = (f"{self.path}/{number:0{_DIGITS}d}-{kind}" for kind in (FULL, CHANGES))
+            number -= 1
+            if folders.exists(self.spark, f"{full}/{_MARKER}"):
+                return [full, *live]
+            if folders.exists(self.spark, f"{changes}/{_MARKER}"):
+                live.insert(0, changes)
+                for name in folders.matching(self.spark, changes, f"{_FOLLOWS}*"):
+                    number = int(name.removeprefix(_FOLLOWS))
         return live
 
     def superseded(self) -> list[str]:
@@ -59,6 +79,15 @@ class VersionedFolder:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         return live[0]
 
+    def _last_number(self) -> int:
+        branch = []
+        while len(branch) < _DIGITS // 2:
+            names = folders.matching(self.spark, "/".join([self.path, _INDEX, *branch]), "[0-9]?")
+            if not names:
+                return max(map(_number_of, self._begun()), default=0)
+            branch.append(names[-1])
+        return int("".join(branch))
+
     def _begun(self) -> list[str]:
-        names = folders.matching(self.spark, self.path, _ANY_VERSION)
+        names = folders.matching(self.spark, self.path, f"{_NUMBER}-{{{FULL},{CHANGES}}}")
         return [f"{self.path}/{name}" for name in names]
