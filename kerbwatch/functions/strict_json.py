@@ -75,6 +75,18 @@ def parse_record(text: str, fields: Mapping[str, str]) -> Column:
 def _objects(text: str, keys: Iterable[str]) -> str:
     """SQL for an array whose only item is the parsed object, or null.
 
+    Unless the session allows it, a variant can't hold a repeated key. A text that fails only for
+    that reason is parsed again with its overridden keys renamed.
+    """
+    keys = list(keys)
+    again = f"transform(array({_without_repeats(text)}), unique -> {_object('unique', keys)})[0]"
+    is_json = f"{_object(text, [])} IS NOT NULL"
+    return f"array(coalesce({_object(text, keys)}, if({is_json}, {again}, NULL)))"
+
+
+def _object(text: str, keys: list[str]) -> str:
+    """SQL for one attempt at parsing.
+
     The text is parsed as the first item of a list whose second item holds the text's hash. The
     parser reaches that seal only if nothing follows the object.
     """
@@ -87,7 +99,32 @@ def _objects(text: str, keys: Iterable[str]) -> str:
             parsed._corrupt IS NULL AND size(parsed._sealed) = 2
                 AND try_cast(get(parsed._sealed, 1)._seal AS bigint) = xxhash64({text}),
             get(parsed._sealed, 0),
-            NULL))"""
+            NULL))[0]"""
+
+
+def _without_repeats(text: str) -> str:
+    """SQL for valid JSON in which each key that its object sets again later has a new name.
+
+    The text is walked backwards, with a stack of the keys seen in each enclosing object.
+    """
+    tokens = r"""r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[{}]|[^"{}]++'"""
+    key = "json_object_keys('{' || token || '0}')[0]"
+    outer = "slice(walk.open, 2, size(walk.open))"
+
+    def step(stack: str, written: str = "token") -> str:
+        return f"struct({stack} AS open, {written} || walk.tail AS tail)"
+
+    return f"""aggregate(
+        reverse(regexp_extract_all({text}, {tokens}, 0)),
+        struct(CAST(array() AS array<array<string>>) AS open, '' AS tail),
+        (walk, token) -> CASE
+            WHEN token = '}}' THEN {step("array(array()) || walk.open")}
+            WHEN token = '{{' THEN {step(outer)}
+            WHEN token NOT LIKE '"%:' THEN {step("walk.open")}
+            WHEN array_contains(walk.open[0], {key})
+                THEN {step("walk.open", """'"_overridden' || length(walk.tail) || '":'""")}
+            ELSE {step(f"array(walk.open[0] || array({key})) || {outer}")}
+        END).tail"""
 
 
 def scalar(value: str, column_type: str) -> str:
