@@ -21,7 +21,8 @@ BAND_QUANTILE = 0.99
 
 _ANSCOMBE = 3 / 8
 _PRIOR_WINDOWS = 24
-_OWN_QUANTILE_WINDOWS = 2000
+# The fleet's band width weighs as much as this many of a zone's own windows.
+_FLEET_WEIGHT = 2000
 
 
 def day_span(events: DataFrame) -> tuple[int, int]:
@@ -94,7 +95,7 @@ def fit_bands(events: DataFrame, quantile: float = BAND_QUANTILE) -> DataFrame:
 
     An hour's level is its mean count, pulled towards the zone's. The band's width is not assumed
     but read off the training errors, each measured against a level that leaves its own day out.
-    Zones with too few windows for a quantile of their own use the fleet's.
+    A zone's width is a blend of its own and the fleet's; the more windows, the more its own.
     """
     windows = _with_hour(metrics.window_counts(events)).withColumn(
         "day", clock.period_number("window_time", clock.DAY)
@@ -125,10 +126,12 @@ def fit_bands(events: DataFrame, quantile: float = BAND_QUANTILE) -> DataFrame:
     zones = errors.groupBy("zone").agg(
         F.expr("max(zone_level) AS zone_level"),
         F.expr("map_from_entries(collect_set(struct(hour, level))) AS levels"),
-        F.expr(f"if(count(*) >= {_OWN_QUANTILE_WINDOWS}, {width}, NULL) AS own_width"),
+        F.expr(f"{width} AS own_width"),
+        F.expr(f"count(*) / (count(*) + {_FLEET_WEIGHT}) AS trust"),
     )
     return (
-        zones.withColumn("width", F.coalesce("own_width", errors.selectExpr(width).scalar()))
+        zones.withColumn("fleet_width", errors.selectExpr(width).scalar())
+        .selectExpr("*", "trust * own_width + (1 - trust) * fleet_width AS width")
         .selectExpr("*", "explode(sequence(0, 23)) AS hour")
         .selectExpr("zone", "hour", "width", "coalesce(levels[hour], zone_level) AS level")
         .selectExpr("zone", "hour", "greatest(level + width * sqrt(level), 1) AS upper_bound")

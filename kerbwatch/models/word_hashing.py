@@ -9,7 +9,6 @@ import hashlib
 import re
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,9 +57,5 @@ WORD_HASHING = word_hashing()
 
 def word_count(text: str) -> Column:
     """How many words the embedder sees in the column ``text``; 0 for null."""
-
-    @F.arrow_udf("bigint")
-    def count(texts: pa.Array) -> pa.Array:
-        return pa.array([len(words(each or "")) for each in texts.to_pylist()], pa.int64())
-
-    return count(text)
+    found = F.regexp_count(F.lower(text), F.lit(r"[\p{L}\p{N}]+"))
+    return F.coalesce(found, F.lit(0)).cast("bigint")
