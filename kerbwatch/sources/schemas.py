@@ -35,7 +35,9 @@ EVENT = {
 WIRE_EVENT = {**EVENT, "event_ts": "bigint"}
 UPLOAD_LINE = {"line_id": "bigint", "file_name": "string", "line": "string"}
 LINE_FAULT = {"reject_reason": "string", "field_name": "string"}
-REJECTED_LINE = {"file_name": "string", "line": "string", **LINE_FAULT}
+REJECTED_LINE = {"file_name": "string", "position": "bigint", "line": "string", **LINE_FAULT}
+RECORD = {"key": "binary", "value": "binary"}
+REJECTED_RECORD = {**RECORD, **LINE_FAULT}
 QUARANTINED_LINE = {**UPLOAD_LINE, **LINE_FAULT}
 INGESTED_EVENT = {"line_id": "bigint", **EVENT}
 KEYED_RECORD = {
@@ -59,6 +61,7 @@ VEHICLE_TALLY = {
     "dropoffs": "bigint",
     "battery_total": "bigint",
 }
+ARRIVED_DROPOFFS = {**WINDOW, "dropoff_count": "bigint"}
 SCORED_WINDOW = {
     **WINDOW_METRICS,
     "forecast_value": "double",
@@ -66,6 +69,7 @@ SCORED_WINDOW = {
     "lower_bound": "double",
     "is_anomaly": "boolean",
 }
+DECOMPOSED_WINDOW = {**SCORED_WINDOW, "trend": "double", "season": "double", "remainder": "double"}
 SURGE = {
     **WINDOW_METRICS,
     "expected_dropoffs": "bigint",
@@ -90,6 +94,9 @@ VECTOR = {"document_id": "string", "chunk": "string", "embedding": "array<float>
 MESSAGE_VECTOR = {"message_id": "bigint", **VECTOR}
 NOTE_VECTOR = {"file_path": "string", **MESSAGE_VECTOR}
 FAILED_NOTE = {"file_path": "string", "document_id": "string", "error": "string"}
+MESSAGE = {"message_id": "bigint", "document_id": "string", "document_text": "string"}
+FAILED_MESSAGE = {**MESSAGE, "error": "string", "status": "string"}
+FAILED_REPLY = {"reply_id": "bigint", "message_id": "bigint", "finding": "string"}
 EMBEDDING_CALL = {**MESSAGE_VECTOR, "error": "string"}
 STORED_VECTOR = {"vector_id": "bigint", **VECTOR}
 REJECTED_VECTOR = {**STORED_VECTOR, "finding": "string"}
@@ -108,9 +115,11 @@ EXPLANATION = {
     "top_chunk_2": "string",
     "top_chunk_3": "string",
     "event_driven": "boolean",
+    "writer_error": "string",
 }
+HITS = {"hit_message_ids": "array<bigint>", "hit_scores": "array<double>"}
 ENRICHED_ALERT = {"alert_id": "bigint", **EXPLANATION}
-ENRICHED_SURGE = {**EXPLANATION, "hit_message_ids": "array<bigint>"}
+ENRICHED_SURGE = {**EXPLANATION, **HITS}
 MODEL_ANSWER = {"alert_id": "bigint", **WINDOW, "anomaly_reason": "string", "error": "string"}
 DISPATCH = {
     "estimated_swaps": "bigint",
@@ -128,7 +137,7 @@ ALERT_ACTION = {**ALERT_REQUEST, **METRICS}
 SURGE_ACTION = {
     **WINDOW_METRICS,
     "expected_dropoffs": "bigint",
-    "hit_message_ids": "array<bigint>",
+    **HITS,
     "event_driven": "boolean",
     "anomaly_reason": "string",
     **DISPATCH,
@@ -163,7 +172,7 @@ INPUTS = {
     "service_zones": {"zone": "string", "city": "string", "time_zone": "string"},
     "swap_crews": {"crew_id": "string", "zone": "string", "available": "boolean"},
     "markdown_files": {"file_path": "string", "content": "string"},
-    "event_documents": {"message_id": "bigint", "document_id": "string", "document_text": "string"},
+    "event_documents": MESSAGE,
     "document_vectors": STORED_VECTOR,
     "embedding_replies": {
         "reply_id": "bigint",

@@ -50,7 +50,7 @@ def write_notes(folder: Path, contents: dict[str, str]) -> str:
 
 def test_every_top_level_note_is_read_whole(spark, tmp_path):
     wanted = {"a b+c%20é.md": "One\r\nTwo\n", "empty.md": "", "long.md": "word " * 30_000}
-    wanted |= {"_index.md": "Índex", ".md": ""}
+    wanted |= {"_index.md": "Índex", ".md": "", "gig 19:30.md": "Doors"}
     others = {"drafts/long.md": "no", "year=2025/a.md": "no", "b.MD": "no", "_c.md/d.md": "no"}
     folder = write_notes(tmp_path / "my notes", wanted | others)
     assert dict(read_notes(spark, folder).collect()) == wanted

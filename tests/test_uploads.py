@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 
+from kerbwatch.functions.strict_json import parse_object
 from kerbwatch.jobs import events as jobs
 from kerbwatch.operators import uploads
 from kerbwatch.plans.events import keyed_records
@@ -143,12 +144,39 @@ def test_publishing_skips_bad_lines_and_replaces_the_table(spark, tmp_path):
         assert (report.total, report.published, report.failed, report.exit_code) == (4, 2, 2, 1)
         assert values(jobs.event_table(spark, target).read(), "zone") == ["Café ", "Quay"]
     rejected = jobs.rejects_table(spark, target).read()
-    assert values(rejected, "file_name", "reject_reason", "line") == [
-        ("a b+c.jsonl", "malformed", GOOD[:20]),
-        ("a b+c.jsonl", "missing_field", "{}"),
+    assert values(rejected, "file_name", "position", "reject_reason", "line") == [
+        ("a b+c.jsonl", 2, "malformed", GOOD[:20]),
+        ("a b+c.jsonl", 3, "missing_field", "{}"),
     ]
 
 
+def test_positions_count_through_a_file_that_many_tasks_read(spark, tmp_path):
+    lines = [str(n) if n % 7 == 0 else f" \n{GOOD}" for n in range(1, 101)]
+    (tmp_path / "long.jsonl").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        jobs.publish(spark, str(tmp_path / "long.jsonl"), str(tmp_path / "events"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    rejected = jobs.rejects_table(spark, str(tmp_path / "events")).read()
+    assert values(rejected, "position", "int(line)") == [(n, n) for n in range(7, 101, 7)]
+
+
+def test_the_last_of_a_repeated_key_counts_at_any_depth(spark):
+    cases = {
+        r'{"a":[{"k":1,"j":{"k":0},"\u006b" : "}\":{"},{"k":3}]}': ('}":{', "0", "3"),
+        '{"a":{"k":1,"k":2},"a":[{"k":4}]}': ("4", None, None),
+        '{"a":[{"k":1,"k":2}]} x': (None, None, None),
+    }
+    parsed = upload(spark, list(cases)).withColumn("found", parse_object("line", ["a"]))
+    paths = (
+        f"try_variant_get(found.a, '${path}', 'string')" for path in ("[0].k", "[0].j.k", "[1].k")
+    )
+    assert {
+        line: tuple(found) for line, *found in parsed.selectExpr("line", *paths).collect()
+    } == cases
+
+
 def test_publishing_a_missing_path_leaves_the_target_alone(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         jobs.publish(spark, str(tmp_path / "nowhere"), str(tmp_path / "events"))
@@ -212,6 +240,7 @@ def test_an_export_is_ordered_and_can_be_published_again(spark, root):
     assert list(written[0]) == list(EVENT)
     expected = rows(events.drop("published_ts"))
     assert rows(files.read_export(spark, f"{root}/export")) == expected
+    assert spark.read.text(f"{root}/export", recursiveFileLookup=True).count() == len(expected)
     assert jobs.publish(spark, f"{root}/export", f"{root}/events").failed == 0
     assert rows(jobs.event_table(spark, f"{root}/events").read()) == expected
 
