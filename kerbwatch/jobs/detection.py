@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import metrics, surges
+from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import staged
 from kerbwatch.sources import catalog, schemas
@@ -23,18 +24,21 @@ def detect_surges(events: DataFrame, target: str, detector: Detector = Detector(
 def detect_in_catalog(
     events: DataFrame, prefix: str, location: str, detector: Detector = Detector()
 ) -> str:
-    """Load ``events`` into the catalog table ``<prefix>ride_events`` and derive its surges.
+    """Keep the catalog tables ``<prefix>ride_events`` and ``<prefix>zone_anomalies`` filled.
 
-    Returns the name of the new table ``<prefix>zone_anomalies``. If that exists, the work has been
-    done before and nothing is loaded again.
+    Each call adds the ``events`` that the first doesn't hold yet, and the surges of windows that
+    the second doesn't. Returns the second's name. For tables that fill by themselves, see
+    ``streaming.dispatching.run_live``.
     """
     spark = events.sparkSession
     event_name, surge_name = f"{prefix}ride_events", f"{prefix}zone_anomalies"
     catalog.declare_table(spark, event_name, schemas.EVENT, f"{location}/ride_events")
-    if not spark.catalog.tableExists(surge_name):
-        if spark.table(event_name).isEmpty():
-            catalog.insert_into(events, event_name)
-        found = surges.detect(spark.table(event_name), detector)
+    offered, held = schemas.conform(events, schemas.EVENT), spark.table(event_name)
+    catalog.insert_into(offered if held.isEmpty() else offered.exceptAll(held), event_name)
+    found = surges.detect(spark.table(event_name), detector)
+    if spark.catalog.tableExists(surge_name):
+        catalog.insert_into(without_keys_of(found, spark.table(surge_name), WINDOW_KEY), surge_name)
+    else:
         catalog.create_table_as(found, surge_name, f"{location}/zone_anomalies")
     return surge_name
 

@@ -1,16 +1,22 @@
 """Named tables in the session's catalog, for teams that reach the results through SQL."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.sources import folders
 from kerbwatch.sources.schemas import Schema, conform, ddl
 
 
 def declare_table(spark: SparkSession, name: str, schema: Schema, location: str) -> None:
-    """Create the Parquet table ``name`` at ``location`` unless the catalog has it already."""
-    path = location.replace("\\", "\\\\").replace("'", "\\'")
+    """Create the Parquet table ``name`` at ``location`` unless the catalog has it already.
+
+    A session remembers a table's files, so it sees what others append after ``REFRESH TABLE``.
+    """
+    path = unquote(folders.full_uri(spark, location)).replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(schema)})"
-        f" USING parquet LOCATION '{path}'",
+        f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION '{path}'",
         args={"name": name},
     )
 

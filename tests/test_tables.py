@@ -11,6 +11,7 @@ from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import scratch_root
 from kerbwatch.sources import tables
 from kerbwatch.sources.tables import AppendLog, Table
+from kerbwatch.sources.versions import VersionedFolder
 from tests.support import at, frame, series, values
 
 PAIRS = {"key": "string", "value": "int"}
@@ -51,6 +52,18 @@ def test_later_upserts_win_before_and_after_they_are_folded(spark, root, monkeyp
     assert contents(table) == [(None, 9), ("a", 2), ("b", 3)]
 
 
+def test_small_upserts_neither_rewrite_nor_list_a_large_table(spark, root, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_VERSIONS", 3)
+    table = Table(spark, root, PAIRS, ["key"])
+    table.replace(spark.range(50_000).selectExpr("id AS key", "0 AS value"))
+    base = table.versions.current()
+    monkeypatch.delattr(VersionedFolder, "_begun")
+    for n in range(1, 8):
+        table.upsert(frame(spark, PAIRS, [("0", n)]), removed=frame(spark, PAIRS, [(str(n), 0)]))
+        assert table.versions.current() == base and len(table.versions.live()) <= 3
+    assert values(table.read().where("key < 9"), "key", "value") == [("0", 7), ("8", 0)]
+
+
 def test_a_table_without_keys_refuses_upserts(spark, root):
     with pytest.raises(ValueError, match="no keys"):
         Table(spark, root, PAIRS).upsert(frame(spark, PAIRS, []))
@@ -79,12 +92,15 @@ def test_declaring_keeps_the_rows_and_notices_a_different_table(spark, root):
         Table(spark, log.path, TIMED).replace(log.read())
 
 
-def test_catalog_tables_are_loaded_once(spark, root):
+def test_catalog_tables_take_each_event_once_and_keep_filling(spark, root):
     events = frame(spark, "ride_events", series([3, 3, 9]))
     for _ in range(2):
         name = detect_in_catalog(events, "once_", f"{root}/it's here", Detector(min_history=2))
         assert values(spark.table(name), "dropoff_count") == [9]
         assert spark.table("once_ride_events").count() == 15
+    longer = frame(spark, "ride_events", series([3, 3, 9, 3, 90]))
+    detect_in_catalog(longer, "once_", f"{root}/it's here", Detector(min_history=2))
+    assert values(spark.table(name), "dropoff_count") == [9, 90]
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
