@@ -1,17 +1,22 @@
-"""Stored search indexes. All parts of an index are committed together, as one version."""
+"""Stored search indexes. A build commits all parts together, and so does each extension."""
+
+import math
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.functions.matrices import to_matrix
 from kerbwatch.functions.vectors import DIMENSIONS
-from kerbwatch.operators.cells import fit_cells, with_cell
-from kerbwatch.operators.index import MEMBERS, SearchIndex, cut_into_leaves
-from kerbwatch.operators.search import usable_vectors
+from kerbwatch.operators import index
+from kerbwatch.operators.cells import CELLS, Cells, fit_cells, rough_cells, with_cell
+from kerbwatch.operators.index import SearchIndex
+from kerbwatch.operators.search import TOP_K, usable_vectors
 from kerbwatch.session import cached
+from kerbwatch.sources.schemas import Schema, conform, ddl
+from kerbwatch.sources.tables import Table
 from kerbwatch.sources.versions import VersionedFolder
 
-# Leaves refine the cells, so an index needn't wait for them to settle.
-_ROUGH_CELLS = 0.25
+STORE_ENTRY = {"vector_id": "bigint", "document_id": "string"}
+MESSAGE_ENTRY = {"message_id": "bigint"}
 
 
 def write_cells(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -25,27 +30,77 @@ def write_cells(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) ->
         VersionedFolder(spark, target).new_version() as folder,
     ):
         cells = fit_cells(vectors)
-        cells.as_table(spark).write.parquet(f"{folder}/cells")
+        cells.table.write.parquet(f"{folder}/cells")
         grouped = with_cell(vectors, cells).hint("rebalance", "cell_id")
         grouped.sortWithinPartitions("cell_id").write.parquet(f"{folder}/members")
     return spark.read.schema(grouped.schema).parquet(f"{folder}/members")
 
 
+@dataclass(frozen=True)
+class StoredIndex:
+    """The approximate search index at ``path``. Vectors that aren't usable never enter it.
+
+    ``entry`` declares the columns that are stored with each ``embedding``, its unique id first.
+    """
+
+    spark: SparkSession
+    path: str
+    entry: Schema = field(default_factory=STORE_ENTRY.copy)
+    dimensions: int = DIMENSIONS
+
+    def exists(self) -> bool:
+        """Whether an index has been built, even an empty one."""
+        return bool(VersionedFolder(self.spark, self.path).live())
+
+    def build(self, rows: DataFrame) -> None:
+        """Replace the index with one of ``rows``, with about as many cells as leaves per cell."""
+        versions = VersionedFolder(self.spark, self.path)
+        with cached(self._usable(rows)) as vectors, versions.new_version() as folder:
+            cells = rough_cells(vectors, math.ceil(math.sqrt(vectors.count() / index.LEAF_ROWS)))
+            cells.table.write.parquet(f"{folder}/cells")
+            self._members(folder).replace(index.cut_into_leaves(with_cell(vectors, cells)))
+
+    def extend(self, rows: DataFrame) -> None:
+        """Add those ``rows`` that are new, rewriting only the leaves that they join.
+
+        The first vectors lay out the cells. Leaves keep results good as the index grows, but once
+        it has grown many times over, another ``build`` makes searches faster.
+        """
+        if rows.isEmpty():
+            return
+        if self.exists() and (current := self.open()).cells.id_limit:
+            folder = VersionedFolder(self.spark, self.path).current()
+            self._members(folder).upsert(index.grown_leaves(current, self._usable(rows)))
+        else:
+            self.build(rows)
+
+    def open(self) -> SearchIndex:
+        """The index as it stands now."""
+        folder = VersionedFolder(self.spark, self.path).current()
+        table = self.spark.read.schema(ddl(CELLS)).parquet(f"{folder}/cells")
+        id_limit = table.selectExpr("coalesce(max(cell_id) + 1, 0)").first()[0]
+        return SearchIndex(Cells(table, id_limit), self._members(folder).read())
+
+    def search(
+        self, questions: DataFrame, k: int = TOP_K, limit: int = index.NUM_CANDIDATES
+    ) -> DataFrame:
+        """The best ``k`` of ``limit`` candidates for each question (id, usable ``embedding``)."""
+        return index.search_index(questions, self.open(), k, limit)
+
+    def _usable(self, rows: DataFrame) -> DataFrame:
+        declared = conform(rows, {**self.entry, "embedding": "array<float>"})
+        return usable_vectors(declared, *self.entry, dimensions=self.dimensions)
+
+    def _members(self, folder: str) -> Table:
+        schema = index.member_schema(self.entry)
+        return Table(self.spark, f"{folder}/members", schema, list(self.entry)[:1])
+
+
 def build_index(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) -> None:
     """Build the approximate search index of the usable vectors in a raw store."""
-    spark = stored.sparkSession
-    usable = usable_vectors(stored, "vector_id", "document_id", dimensions=dimensions)
-    with cached(usable) as vectors, VersionedFolder(spark, target).new_version() as folder:
-        cells = fit_cells(vectors, _ROUGH_CELLS)
-        cells.as_table(spark).write.parquet(f"{folder}/cells")
-        cut_into_leaves(with_cell(vectors, cells)).write.parquet(f"{folder}/members")
+    StoredIndex(stored.sparkSession, target, dimensions=dimensions).build(stored)
 
 
 def open_index(spark: SparkSession, path: str) -> SearchIndex:
     """The latest index that ``build_index`` stored at ``path``."""
-    folder = VersionedFolder(spark, path).current()
-    cells = spark.read.schema("cell_id int, anchor array<float>").parquet(f"{folder}/cells")
-    return SearchIndex(
-        anchors=to_matrix(cells.toArrow().sort_by("cell_id")["anchor"]),
-        members=spark.read.schema(MEMBERS).parquet(f"{folder}/members"),
-    )
+    return StoredIndex(spark, path).open()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.session import checkpointed
+from kerbwatch.session import checkpointed, staged
 
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
@@ -73,16 +73,25 @@ def compare_groups(
 def split_crowded(
     visitors: DataFrame, residents: DataFrame, group: str, block_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Add ``part`` to both tables, so that no part of a ``group`` has too many visitors.
+    """Add ``part`` to both tables, so that no part of a ``group`` has too many rows of either.
 
-    Distinct visitors are dealt out, about ``block_rows`` to a part. A group's residents, which must
-    be few, are copied to each of its parts; those of groups without visitors are left out.
+    Distinct rows are dealt out, about ``block_rows`` to a share, and each share of a group's
+    visitors meets each share of its residents in one part. Residents, whose first column must be
+    their id, are left out before the shuffle if their group has no visitors.
     """
-    parts = visitors.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_rows}) AS _parts"))
-    own_part = f"pmod(xxhash64({', '.join(visitors.columns)}), _parts)"
+
+    def shares(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(group).agg(F.expr(f"ceil(count(*) / {block_rows}) AS {name}"))
+
+    grid = staged(shares(visitors, "_rows").join(shares(residents, "_columns"), group))
+
+    def parts(rows: DataFrame, row: str, column: str) -> DataFrame:
+        placed = rows.join(grid, group).selectExpr("*", f"{row} AS _row", f"{column} AS _column")
+        return placed.selectExpr(*rows.columns, "_row * _columns + _column AS part")
+
     return (
-        visitors.join(parts, group).selectExpr(*visitors.columns, f"{own_part} AS part"),
-        residents.join(parts, group).selectExpr(*residents.columns, f"{_each('_parts')} AS part"),
+        parts(visitors, f"pmod(xxhash64({', '.join(visitors.columns)}), _rows)", _each("_columns")),
+        parts(residents, _each("_rows"), f"pmod(xxhash64({residents.columns[0]}), _columns)"),
     )
 
 

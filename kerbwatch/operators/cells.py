@@ -1,170 +1,161 @@
 """Group vectors by direction with spherical k-means (Dhillon and Modha, 2001).
 
-Every pass reads the vectors in place and shuffles one partial sum per task and cell. Only the
-centres are collected and broadcast, and there are never more than ``MAX_CELLS`` of them.
+The centres are a table. They reach the vectors in blocks of bounded size, one broadcast at a time,
+so neither the driver nor a task ever holds them all. The grouping has two levels: the vectors are
+first filed by their nearest seed, so that a task then meets only few cells and its sums are small.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.matrices import best_matches, normalise, to_lists, to_matrix, unit_rows
+from kerbwatch.functions.matrices import best_matches, to_lists, to_matrix, unit_rows
+from kerbwatch.operators.search import BLOCK_ROWS
+from kerbwatch.session import cached, staged
+
+CELLS = {
+    "cell_id": "int", "cell_size": "bigint", "anchor": "array<float>", "centre": "array<float>"
+}
 
-# Beyond a billion vectors the cells grow in size instead of in number.
-MAX_CELLS = 32_768
 _CELLS_PER_GROUP = 16
 _CLEAR_GAIN = 0.0009
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
-_SUMS = "cell_id int, size bigint, restless bigint, total array<double>"
+_PLACE = "closeness double, cell_id int, cell_size bigint, similarity double"
+_SUMS = "cell_id int, size bigint, total array<double>"
 
 
 @dataclass(frozen=True)
 class Cells:
-    """A grouping of vectors: each belongs to the cell of its nearest anchor.
+    """A grouping of vectors: each belongs to the cell of its nearest ``anchor``.
 
-    ``centres`` are the mean directions of those members and ``sizes`` their numbers. The better the
-    grouping has settled, the closer the centres lie to the anchors.
+    ``table`` also has the ``cell_size`` and the mean direction, ``centre``, of each cell that has
+    members. The better the grouping has settled, the closer the centres lie to the anchors. Cell
+    ids lie below ``id_limit``, and ``block_rows`` of them are broadcast at a time.
     """
 
-    anchors: np.ndarray
-    centres: np.ndarray
-    sizes: np.ndarray
+    table: DataFrame
+    id_limit: int
+    block_rows: int = BLOCK_ROWS
 
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        """(cell_id, cell_size, anchor, centre) for every cell."""
-        columns = {
-            "cell_id": np.arange(len(self.sizes), dtype=np.int32),
-            "cell_size": self.sizes,
-            "anchor": to_lists(self.anchors),
-            "centre": to_lists(self.centres),
-        }
-        return spark.createDataFrame(pa.table(columns))
+    def moved(self) -> "Cells":
+        """The cells with their anchors at their centres."""
+        return Cells(
+            self.table.withColumn("anchor", F.col("centre")), self.id_limit, self.block_rows
+        )
 
 
-def fit_cells(vectors: DataFrame, restless_share: float = 0.045) -> Cells:
-    """Group the usable column ``embedding`` into about the square root of its count.
+def rough_cells(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> Cells:
+    """Group the usable column ``embedding`` into up to ``count`` cells, in two passes.
 
-    Passes go on until at most ``restless_share`` of the vectors lie clearly nearer to another
-    cell's centre than to their own. Each pass reads ``vectors``, so they should be cached.
+    Each pass reads ``vectors``, so they should be cached.
     """
     points = vectors.select("embedding")
-    count = points.count()
-    if count == 0:
-        nothing = np.empty((0, 0), dtype=np.float32)
-        return Cells(nothing, nothing, np.empty(0, dtype=np.int64))
-    seeds = _seeds(points, min(math.isqrt(count - 1) + 1, MAX_CELLS))
-    cells, _ = _regroup(points, seeds, None)
-    while True:
-        following, restless = _regroup(points, cells.centres, cells.anchors)
-        if restless <= restless_share * count:
-            return cells
-        cells = following
-
+    return _measured(points, _measured(points, _seeds(points, count, block_rows)).moved())
 
-def nearest_cells(spark: SparkSession, anchors: np.ndarray, count: int) -> Column:
-    """The ids of the ``count`` cells nearest to the column ``embedding``, as an array."""
-    shared = spark.sparkContext.broadcast(anchors)
 
-    @F.arrow_udf("array<int>")
-    def choose(vectors: pa.Array) -> pa.Array:
-        return to_lists(best_matches(vectors, to_lists(shared.value), count)[0])
+def fit_cells(
+    vectors: DataFrame, restless_share: float = 0.045, block_rows: int = BLOCK_ROWS
+) -> Cells:
+    """Group the usable column ``embedding`` into the square root of its count, rounded up.
 
-    return choose("embedding")
+    Passes go on until at most ``restless_share`` of the vectors lie clearly nearer to another
+    cell's centre than to their own.
+    """
+    total = vectors.count()
+    seeds = _seeds(vectors.select("embedding"), total and math.isqrt(total - 1) + 1, block_rows)
+    filed = with_cell(vectors.select("embedding"), seeds).hint("rebalance", "cell_id")
+    with cached(filed.sortWithinPartitions("cell_id").select("embedding")) as points:
+        cells = _measured(points, seeds)
+        while True:
+            # The test costs as much as a pass, so it is made after every other one.
+            cells = _measured(points, _measured(points, cells.moved()).moved())
+            placed = with_cell(points, cells).selectExpr("embedding", "similarity AS own")
+            restless = with_cell(placed, cells.moved()).where(f"similarity - own > {_CLEAR_GAIN}")
+            if restless.count() <= restless_share * total:
+                return cells
 
 
 def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add ``cell_id``, ``cell_size`` and the cosine ``similarity`` to the cell's centre."""
-    shared = vectors.sparkSession.sparkContext.broadcast(astuple(cells))
-
-    @F.arrow_udf("cell_id int, cell_size bigint, similarity double")
-    def place(embeddings: pa.Array) -> pa.Array:
-        anchors, centres, sizes = shared.value
-        own = _assign(embeddings, anchors)
-        fields = [own, sizes[own], _cosines(unit_rows(embeddings), centres[own])]
-        return pa.StructArray.from_arrays(fields, ["cell_id", "cell_size", "similarity"])
-
-    placed = vectors.withColumn("_cell", place.asNondeterministic()("embedding"))
-    return placed.selectExpr(*vectors.columns, "_cell.*")
+    placed = vectors.withColumn("_best", F.lit(None).cast(f"struct<{_PLACE}>"))
+    for first in range(0, cells.id_limit, cells.block_rows):
+        in_block = F.col("cell_id").between(first, first + cells.block_rows - 1)
+        block = cells.table.where(in_block).toArrow().sort_by("cell_id")
+        if len(block):
+            tried = _with_nearest(staged(placed) if first else placed, block)
+            best = "if(_best.closeness >= _found.closeness, _best, _found) AS _best"
+            placed = tried.selectExpr(*vectors.columns, best)
+    return placed.selectExpr(*vectors.columns, "_best.*").drop("closeness")
 
 
-def _assign(vectors: pa.Array, anchors: np.ndarray) -> np.ndarray:
-    return best_matches(vectors, to_lists(anchors), 1)[0][:, 0]
+def _with_nearest(vectors: DataFrame, block: pa.Table) -> DataFrame:
+    shared = vectors.sparkSession.sparkContext.broadcast(block)
 
+    @F.arrow_udf(_PLACE)
+    def place(embeddings: pa.Array) -> pa.Array:
+        nearest, closeness = best_matches(embeddings, shared.value["anchor"], 1)
+        own = shared.value.select(["cell_id", "cell_size", "centre"]).take(nearest[:, 0])
+        cosines = np.einsum("ij,ij->i", unit_rows(embeddings), unit_rows(own["centre"]))
+        fields = [closeness[:, 0], own["cell_id"], own["cell_size"], cosines.clip(-1, 1)]
+        found = pa.table(fields, ["closeness", "cell_id", "cell_size", "similarity"])
+        return found.to_struct_array().combine_chunks()
 
-def _cosines(directions: np.ndarray, partners: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", directions, normalise(partners.astype(float))).clip(-1, 1)
+    return vectors.withColumn("_found", place.asNondeterministic()("embedding"))
 
 
-def _seeds(points: DataFrame, count: int) -> np.ndarray:
+def _seeds(points: DataFrame, count: int, block_rows: int) -> Cells:
     """Up to ``count`` distinct directions, drawn by a lot that doesn't depend on row order."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bar = np.ones(count)
         for batch in batches:
             directions = unit_rows(batch["embedding"])
             mark = directions @ np.random.default_rng(0).normal(size=directions.shape[1])
-            lots = np.rint(mark * 1e5) * _GOLDEN_RATIO % 1
-            lowest, rows = (each[:count] for each in np.unique(lots, return_index=True))
-            yield batch.take(rows).append_column("lot", pa.array(lowest))
+            lots, rows = np.unique(np.rint(mark * 1e9) * _GOLDEN_RATIO % 1, return_index=True)
+            bar = np.unique(np.concatenate([bar, lots]))[:count]
+            low = lots <= bar[-1]
+            yield batch.take(rows[low]).append_column("lot", pa.array(lots[low]))
 
     drawn = points.mapInArrow(draw, "embedding array<float>, lot double").groupBy("lot")
-    chosen = drawn.agg(F.expr("min(embedding) AS embedding")).orderBy("lot").limit(count)
-    return unit_rows(chosen.toArrow()["embedding"]).astype(np.float32)
+    chosen = drawn.agg(F.expr("min(embedding) AS anchor")).orderBy("lot").limit(count)
+    table = chosen.selectExpr(
+        "row_number() OVER (ORDER BY lot) - 1 AS cell_id", "0L cell_size", "anchor", "anchor centre"
+    )
+    return Cells(staged(table), count, block_rows)
 
 
-def _regroup(
-    points: DataFrame, anchors: np.ndarray, previous: np.ndarray | None
-) -> tuple[Cells, int]:
-    """The cells around ``anchors``, and how many vectors clearly gain by leaving their last one."""
-    shared = points.sparkSession.sparkContext.broadcast((anchors, previous))
+def _measured(points: DataFrame, cells: Cells) -> Cells:
+    """The cells around the same anchors, with the sizes and centres of their members."""
 
-    def sum_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
-        totals = np.zeros(now.shape)
-        sizes, restless = np.zeros((2, len(now)), dtype=np.int64)
+    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            directions, own = unit_rows(batch["embedding"]), _assign(batch["embedding"], now)
-            reached, sums = _sum_rows(own, directions)
-            totals[reached] += sums
-            np.add.at(sizes, own, 1)
-            if before is not None:
-                left = _assign(batch["embedding"], before)
-                gains = np.einsum("ij,ij->i", directions, now[own] - now[left])
-                np.add.at(restless, own, gains > _CLEAR_GAIN)
-        used = np.flatnonzero(sizes).astype(np.int32)
-        yield from _sums_table(used, sizes[used], restless[used], totals[used]).to_batches()
-
-    partial_sums = points.mapInArrow(sum_task, _SUMS)
-    grouped = partial_sums.groupBy(F.expr(f"cell_id div {_CELLS_PER_GROUP}"))
-    sums = grouped.applyInArrow(_merge_sums, _SUMS).toArrow()
-    shared.unpersist()
-
-    used = sums["cell_id"].to_numpy()
-    centres, sizes = anchors.copy(), np.zeros(len(anchors), dtype=np.int64)
-    centres[used], sizes[used] = unit_rows(sums["total"]), sums["size"].to_numpy()
-    return Cells(anchors, centres, sizes), int(sums["restless"].to_numpy().sum())
-
-
-def _merge_sums(partial: pa.Table) -> pa.Table:
-    cell_ids = partial["cell_id"].to_numpy()
-    parts = partial["size"].to_numpy(), partial["restless"].to_numpy(), to_matrix(partial["total"])
-    return _sums_table(np.unique(cell_ids), *(_sum_rows(cell_ids, part)[1] for part in parts))
-
-
-def _sum_rows(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ``keys`` in order, and the sum of the ``rows`` of each."""
-    order = np.argsort(keys, kind="stable")
-    distinct, starts = np.unique(keys[order], return_index=True)
-    return distinct, np.array([rows[part].sum(axis=0) for part in np.split(order, starts[1:])])
-
-
-def _sums_table(
-    cell_ids: np.ndarray, sizes: np.ndarray, restless: np.ndarray, totals: np.ndarray
-) -> pa.Table:
-    return pa.table(
-        {"cell_id": cell_ids, "size": sizes, "restless": restless, "total": to_lists(totals)}
+            cell_ids = batch["cell_id"].to_numpy()
+            ones = np.ones(len(batch), np.int64)
+            yield from _sums(cell_ids, ones, unit_rows(batch["embedding"])).to_batches()
+
+    def merge(partial: pa.Table) -> pa.Table:
+        cell_ids, sizes = partial["cell_id"].to_numpy(), partial["size"].to_numpy()
+        return _sums(cell_ids, sizes, to_matrix(partial["total"]))
+
+    partial_sums = with_cell(points, cells).mapInArrow(sum_batches, _SUMS)
+    sums = partial_sums.groupBy(
+        F.expr(f"cell_id div {_CELLS_PER_GROUP}")
+    ).applyInArrow(merge, _SUMS)
+    table = sums.join(cells.table, "cell_id").selectExpr(
+        "cell_id", "size AS cell_size", "anchor", "transform(total, x -> float(x / size)) AS centre"
     )
+    return Cells(staged(table), cells.id_limit, cells.block_rows)
+
+
+def _sums(cell_ids: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """One row per distinct cell, with the sums of its ``sizes`` and ``totals``."""
+    order = np.argsort(cell_ids, kind="stable")
+    distinct, starts = np.unique(cell_ids[order], return_index=True)
+    summed = np.array([totals[part].sum(axis=0) for part in np.split(order, starts[1:])])
+    sizes = np.add.reduceat(sizes[order], starts)
+    return pa.table({"cell_id": distinct, "size": sizes, "total": to_lists(summed)})

@@ -2,11 +2,13 @@
 
 Vectors are grouped into cells, and each cell is cut into small leaves. A question visits its
 nearest cells, orders their leaves by similarity, and takes their members as candidates until it has
-enough. Only the candidates are scored, by their true cosine.
+enough. Only the candidates are scored, by their true cosine. A new vector joins the nearest leaf of
+its cell, and a leaf that outgrows its size is cut again, so the index grows without a rebuild.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -14,58 +16,86 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.matrices import to_lists, unit_rows
-from kerbwatch.operators.blocks import compare_groups, split_crowded
-from kerbwatch.operators.cells import nearest_cells
-from kerbwatch.operators.search import BLOCK_ROWS, TOP_K, best_pairs, pair_schema, rank_hits
+from kerbwatch.operators.blocks import Comparison, compare_groups, split_crowded
+from kerbwatch.operators.cells import Cells, with_cell
+from kerbwatch.operators.keyed import without_keys_of
+from kerbwatch.operators.search import (
+    BLOCK_ROWS,
+    TOP_K,
+    best_pairs,
+    nearest,
+    pair_schema,
+    rank_hits,
+)
 from kerbwatch.session import staged
+from kerbwatch.sources.schemas import Schema, ddl
 
 NUM_CANDIDATES = 500
 LEAF_ROWS = 48
-# More cells than an index of NUM_CANDIDATES vectors has, so that such an index is searched whole.
-CELLS_VISITED = 24
+# A question visits at least this many cells, and then more until they hold this many times its
+# candidates, so that there are leaves to choose from.
+MIN_CELLS_VISITED = 8
+CHOICE = 4
 
-MEMBERS = (
-    "vector_id bigint, document_id string, embedding array<float>, cell_id int,"
-    " leaf_id bigint, position int, leaf_size int, leaf_centre array<float>"
-)
+_PLACEMENT = ("cell_id", "leaf_id", "position", "leaf_size", "leaf_centre")
+_MAX_PUSHED_CELLS = 1000
+
+
+def member_schema(entry: Schema) -> Schema:
+    """The stored columns of vectors whose own columns are ``entry``, the id first."""
+    placement = ("int", next(iter(entry.values())), "int", "int", "array<float>")
+    return {**entry, "embedding": "array<float>", **dict(zip(_PLACEMENT, placement, strict=True))}
 
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """The cells' anchors, and one row per indexed vector, stored in cell order."""
+    """The cells, and one row per indexed vector, stored in cell order.
 
-    anchors: np.ndarray
+    A cell's size is that at the time of the build, so it may hold more but never fewer.
+    """
+
+    cells: Cells
     members: DataFrame
 
     @property
-    def leaves(self) -> DataFrame:
-        """One row per leaf, with its centre as the ``embedding``."""
-        heads = self.members.where("position = 1")
-        return heads.selectExpr("leaf_id", "leaf_size", "leaf_centre AS embedding", "cell_id")
+    def entry(self) -> list[str]:
+        """The id of a vector and the other columns that its hits carry."""
+        return [name for name in self.members.columns if name not in ("embedding", *_PLACEMENT)]
+
+    def around(self, visits: DataFrame) -> DataFrame:
+        """At least the members of the cells that ``visits`` name; few cells are a scan's filter."""
+        if self.cells.id_limit <= MIN_CELLS_VISITED:
+            return self.members
+        named = visits.select("cell_id").distinct().take(_MAX_PUSHED_CELLS + 1)
+        if len(named) > _MAX_PUSHED_CELLS:
+            return self.members
+        return self.members.where(
+            f"cell_id IN ({', '.join(str(row[0]) for row in named) or 'NULL'})"
+        )
 
-    def members_around(self, visits: DataFrame) -> DataFrame:
-        """The members of the cells that ``visits`` name; the scan skips all other cells."""
-        cell_ids = [row.cell_id for row in visits.select("cell_id").distinct().collect()]
-        near = self.members.where(f"cell_id IN ({', '.join(map(str, cell_ids)) or 'NULL'})")
-        return near.selectExpr("vector_id", "document_id", "position", "embedding", "leaf_id")
+
+def _leaves(members: DataFrame) -> DataFrame:
+    """One row per leaf, with its centre as the ``embedding``."""
+    heads = members.where("position = 1")
+    return heads.selectExpr("leaf_id", "leaf_size", "leaf_centre AS embedding", "cell_id")
 
 
 def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Give vectors with a cell their ``leaf_id`` and their ``position`` in that leaf.
+    """Give vectors from ``with_cell`` their ``leaf_id`` and their ``position`` in that leaf.
 
     A leaf's first row also carries its ``leaf_size`` and ``leaf_centre``. A cell with more than
     ``shard_rows`` vectors is shared out among several tasks.
     """
-    shards = placed.selectExpr(
-        "vector_id",
-        "document_id",
-        "embedding",
-        "cell_id",
-        f"pmod(xxhash64(vector_id), ceil(cell_size / {shard_rows})) AS shard",
-    )
+    shard = f"pmod(xxhash64({placed.columns[0]}), ceil(cell_size / {shard_rows})) AS shard"
+    return _cut_shards(placed.selectExpr("* EXCEPT (cell_size, similarity)", shard))
+
+
+def _cut_shards(shards: DataFrame) -> DataFrame:
+    entry = dict(shards.drop("embedding", "cell_id", "shard").dtypes)
+    vector_id, kept = shards.columns[0], [*entry, "embedding", "cell_id"]
 
     def cut(shard: pa.Table) -> pa.Table:
-        rows = shard.drop_columns("shard").sort_by("vector_id")
+        rows = shard.select(kept).sort_by(vector_id)
         vectors = unit_rows(rows["embedding"])
         leaves = list(_bisect(vectors, np.arange(len(rows))))
         sizes = np.array([len(leaf) for leaf in leaves], dtype=np.int32)
@@ -73,7 +103,7 @@ def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFram
         position = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
         heads = pa.array(leaf_of, mask=position > 1)
         centres = np.array([vectors[leaf].mean(axis=0) for leaf in leaves], dtype=np.float32)
-        leaf_ids = rows["vector_id"].take([leaf[0] for leaf in leaves])
+        leaf_ids = rows[vector_id].take([leaf[0] for leaf in leaves])
         return (
             rows.take(np.concatenate(leaves))
             .append_column("leaf_id", leaf_ids.take(leaf_of))
@@ -82,7 +112,27 @@ def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFram
             .append_column("leaf_centre", to_lists(centres).take(heads))
         )
 
-    return shards.groupBy("cell_id", "shard").applyInArrow(cut, MEMBERS)
+    return shards.groupBy("cell_id", "shard").applyInArrow(cut, ddl(member_schema(entry)))
+
+
+def grown_leaves(index: SearchIndex, vectors: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
+    """All members of the leaves that change when the index takes in ``vectors``.
+
+    Vectors that it holds already change nothing. The index must have a cell.
+    """
+    vector_id, columns = index.entry[0], [*index.entry, "embedding", "cell_id"]
+    placed = staged(with_cell(vectors, index.cells))
+    near = index.around(placed)
+    new = staged(without_keys_of(placed, near.join(placed, vector_id, "semi"), [vector_id]))
+    routes, asking = new.select(vector_id, "cell_id"), new.select(vector_id, "embedding")
+    scored = _compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), shard_rows)
+    chosen = staged(rank_hits(scored, [vector_id], "leaf_id", 1).select(vector_id, "leaf_id"))
+    touched = chosen.groupBy("leaf_id").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS shards"))
+    everyone = near.select(*columns, "leaf_id").unionByName(
+        new.select(columns).join(chosen, vector_id)
+    )
+    shard = f"xxhash64(leaf_id, pmod(xxhash64({vector_id}), shards)) AS shard"
+    return _cut_shards(everyone.join(staged(touched), "leaf_id").selectExpr(*columns, shard))
 
 
 def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
@@ -101,44 +151,87 @@ def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
     yield from _bisect(vectors, ordered[split:])
 
 
+def _compare_within(
+    routes: DataFrame,
+    questions: DataFrame,
+    targets: DataFrame,
+    group: str,
+    comparison: Comparison,
+    block_rows: int,
+) -> DataFrame:
+    """Compare each question with the ``targets`` of every ``group`` that ``routes`` send it to."""
+    schema = pair_schema(routes.drop(group), targets.drop(group))
+    parts, copies = split_crowded(routes, targets, group, block_rows)
+    asking = parts.join(questions, questions.columns[0])
+    return compare_groups(asking, copies, [group, "part"], comparison, schema)
+
+
+def _visits(questions: DataFrame, cells: Cells, limit: int) -> DataFrame:
+    """Each question's nearest cells, as many as it takes for their sizes to cover ``limit``."""
+    asker, wanted = questions.columns[0], CHOICE * limit
+    if 0 < cells.id_limit <= MIN_CELLS_VISITED:
+        return questions.selectExpr(asker, f"explode(sequence(0, {cells.id_limit - 1})) AS cell_id")
+    smallest = cells.table.select("cell_size").sort("cell_size").take(min(wanted, cells.id_limit))
+    enough = sum(total < wanted for total in accumulate(row[0] for row in smallest)) + 1
+    targets = cells.table.selectExpr("cell_id", "cell_size", "anchor AS embedding")
+    found = nearest(questions, targets, max(enough, MIN_CELLS_VISITED))
+    before = f"sum(cell_size) OVER (PARTITION BY {asker} ORDER BY hit_rank) - cell_size AS before"
+    needed = found.selectExpr("*", before).where(
+        f"before < {wanted} OR hit_rank <= {MIN_CELLS_VISITED}"
+    )
+    return needed.select(asker, "cell_id")
+
+
+def _best_within_limit(limit: int, k: int) -> Comparison:
+    """The comparison that gives a question the best ``k`` of the members that its limit admits."""
+
+    def prepare(questions: pa.Table):
+        with_all = best_pairs(LEAF_ROWS)(questions)
+
+        def compare(members: pa.Table) -> pa.Table:
+            pairs = with_all(members)
+            numbers = pairs["taken"].to_numpy() + pairs["position"].to_numpy()
+            admitted = (numbers <= limit).reshape(len(questions), len(members))
+            return pairs.filter((admitted & (admitted.cumsum(axis=1) <= k)).ravel())
+
+        return compare
+
+    return prepare
+
+
 def candidates(
     questions: DataFrame,
     index: SearchIndex,
     limit: int = NUM_CANDIDATES,
     block_rows: int = BLOCK_ROWS,
+    best_per_leaf: int = LEAF_ROWS,
 ) -> DataFrame:
-    """At most ``limit`` scored candidates per question, numbered by ``candidate_no``.
+    """``limit`` scored candidates per question, or the whole index, numbered by ``candidate_no``.
 
-    ``questions`` has a unique id and a usable ``embedding``. The candidates of a smaller limit are
-    the first ones of a larger limit.
+    ``questions`` has a unique id and a usable ``embedding``. Of each leaf's candidates, only the
+    ``best_per_leaf`` leave the task that scored them.
     """
     asker = questions.columns[0]
-    cells = nearest_cells(questions.sparkSession, index.anchors, CELLS_VISITED)
-    visits = staged(questions.select(asker, F.explode(cells).alias("cell_id")))
-
-    def score_within(routes: DataFrame, targets: DataFrame, group: str, k: int) -> DataFrame:
-        schema = pair_schema(routes.drop(group), targets.drop(group))
-        parts, copies = split_crowded(routes, targets, group, block_rows)
-        asking = parts.join(questions, asker)
-        return compare_groups(asking, copies, [group, "part"], best_pairs(k), schema)
-
+    visits = staged(_visits(questions, index.cells, limit))
+    near = index.around(visits)
     best_first = f"PARTITION BY {asker} ORDER BY score DESC, leaf_id"
     opened = staged(
-        score_within(visits, index.leaves, "cell_id", limit)
+        _compare_within(visits, questions, _leaves(near), "cell_id", best_pairs(limit), block_rows)
         .selectExpr(asker, "leaf_id", f"sum(leaf_size) OVER ({best_first}) - leaf_size AS taken")
         .where(f"taken < {limit}")
     )
-    scored = score_within(opened, index.members_around(visits), "leaf_id", LEAF_ROWS)
-    numbered = scored.selectExpr("* EXCEPT (taken, position)", "taken + position AS candidate_no")
-    return numbered.where(f"candidate_no <= {limit}")
+    members = near.select(*index.entry, "position", "embedding", "leaf_id")
+    comparison = _best_within_limit(limit, best_per_leaf)
+    scored = _compare_within(opened, questions, members, "leaf_id", comparison, block_rows)
+    return scored.selectExpr("* EXCEPT (taken, position)", "taken + position AS candidate_no")
 
 
 def search_index(
     questions: DataFrame, index: SearchIndex, k: int = TOP_K, limit: int = NUM_CANDIDATES
 ) -> DataFrame:
     """The best ``k`` of each question's candidates, with ``score`` and ``hit_rank``."""
-    found = candidates(questions, index, limit).drop("candidate_no")
-    return rank_hits(found, questions.columns[:1], "vector_id", k)
+    found = candidates(questions, index, limit, best_per_leaf=k).drop("candidate_no")
+    return rank_hits(found, questions.columns[:1], index.entry[0], k)
 
 
 def recall_by_limit(

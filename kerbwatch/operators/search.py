@@ -1,6 +1,6 @@
 """Exact nearest-neighbour search by cosine, and the shapes in which hits are handed on."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.operators.blocks import Comparison, compare_all
+from kerbwatch.session import staged
 
 TOP_K = 3
 # 64 MiB of 1,024-dimensional vectors.
@@ -76,6 +77,22 @@ def nearest(
     return rank_hits(pairs, questions.columns[:1], targets.columns[0], k)
 
 
+def with_documents(
+    hits: DataFrame,
+    documents: DataFrame,
+    key: str,
+    derive: Callable[[DataFrame], DataFrame] = lambda found: found,
+) -> DataFrame:
+    """Add to each hit the columns of its document, and what ``derive`` adds to those.
+
+    The hits are written first, so that Spark knows their size. While they are few it broadcasts
+    them and picks their documents out during the scan, instead of shuffling every text. ``derive``
+    sees each document once, however many hits it has.
+    """
+    known = staged(hits)
+    return derive(documents.join(known, key, "left_semi")).join(known, key)
+
+
 def gather_hits(hits: DataFrame, asker: str) -> DataFrame:
     """One row per ``asker``, whose other columns form the array ``hits``, best first."""
     fields = ", ".join(name for name in hits.columns if name not in (asker, "hit_rank"))

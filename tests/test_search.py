@@ -12,6 +12,7 @@ from kerbwatch.jobs import indexing
 from kerbwatch.operators import cells, index, search
 from kerbwatch.plans import retrieval
 from kerbwatch.plans.retrieval_sql import NEAREST_VECTORS
+from kerbwatch.session import staged
 from kerbwatch.sources.inputs import read_table
 from tests.support import assert_same_rows, frame, rows, values
 
@@ -118,6 +119,12 @@ def test_cells_settle_and_keep_copies_together(spark, root):
     assert len({row["cell_id"] for row in [members[0], *members[400:]]}) == 1
 
 
+def test_centres_can_reach_the_vectors_in_several_blocks(spark):
+    vectors = clustered(120, seed=3)
+    stored = store(spark, vectors)
+    assert_settled(rows(cells.with_cell(stored, cells.fit_cells(stored, block_rows=6))), vectors)
+
+
 def test_cells_settle_on_the_sample(spark, data_dir):
     stored = search.usable_vectors(read_table(spark, data_dir, "document_vectors"), "vector_id")
     members = rows(retrieval.vector_index_cells(spark, data_dir))
@@ -154,6 +161,36 @@ def test_the_index_finds_most_hits_within_its_candidate_limit(spark, root):
     assert narrow["found_hits"] < wide["found_hits"] == good
 
 
+def test_a_limit_that_covers_the_index_gives_exact_search_however_many_cells(spark):
+    targets, questions = clustered(900, seed=12), clustered(10, seed=13)
+    vectors = store(spark, targets).select("vector_id", "embedding")
+    grouping = cells.rough_cells(vectors, 60)
+    assert grouping.table.count() > 50
+    stored = index.SearchIndex(
+        grouping, staged(index.cut_into_leaves(cells.with_cell(vectors, grouping)))
+    )
+    found = index.search_index(ask(spark, questions), stored, k=900, limit=5000)
+    assert hits(found) == plain_hits(questions, targets, 900)
+
+
+def test_an_index_grows_from_nothing_and_takes_each_vector_once(spark, root):
+    targets, questions = clustered(1500, seed=14, copies=200), clustered(40, seed=15)
+    growing = indexing.StoredIndex(spark, root, dimensions=DIMENSIONS)
+    vectors = store(spark, targets)
+    growing.build(vectors.limit(0))
+    growing.extend(vectors.where("vector_id < 100"))
+    anchors = rows(growing.open().cells.table)
+    growing.extend(vectors.where("vector_id >= 50"))
+    members = rows(growing.open().members)
+    assert rows(growing.open().cells.table) == anchors
+    assert [row["vector_id"] for row in members] == list(range(1700))
+    sizes = Counter(row["leaf_id"] for row in members)
+    assert max(sizes.values()) <= index.LEAF_ROWS
+    assert {row["leaf_id"]: row["leaf_size"] for row in members if row["position"] == 1} == sizes
+    found, exact = hits(growing.search(ask(spark, questions))), plain_hits(questions, targets)
+    assert sum(hit in exact for hit in found) >= 0.9 * len(exact)
+
+
 def test_an_empty_store_gives_an_empty_index(spark, root):
     indexing.build_index(store(spark, []), root, DIMENSIONS)
     stored, asked = indexing.open_index(spark, root), ask(spark, clustered(2, seed=7))
