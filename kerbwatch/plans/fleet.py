@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.operators import fleet
+from kerbwatch.operators import fleet, vehicles
 from kerbwatch.sources.inputs import read_table
 
 
@@ -29,3 +29,13 @@ def fleet_redistribution(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "ride_events"), read_table(spark, data_dir, "service_zones")
     )
     return fleet.shares_after(one_ride, rides=(1, 3, 10))
+
+
+def battery_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scooters stand in each zone over time, and how many of them are critically low."""
+    return vehicles.availability(read_table(spark, data_dir, "ride_events"))
+
+
+def vehicle_service_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scooters that were moved or given a fresh battery between two rides."""
+    return vehicles.service_log(read_table(spark, data_dir, "ride_events"))

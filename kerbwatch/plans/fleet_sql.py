@@ -63,3 +63,42 @@ FROM walk
 WHERE step IN (1, 3, 10)
 GROUP BY ALL
 """
+
+_SIGHTINGS = "FROM ride_events WHERE event_type IN ('pickup', 'dropoff') AND vehicle_id != ''"
+
+PARKED_VEHICLES = f"""
+WITH states AS (
+    {_SIGHTINGS}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY vehicle_id, event_ts ORDER BY event_type, battery_level, zone)
+), stays AS (
+    SELECT *, lead(event_ts) OVER (PARTITION BY vehicle_id ORDER BY event_ts) AS left_ts FROM states
+), windows AS (
+    SELECT DISTINCT zone, time_bucket(INTERVAL 5 MINUTE, event_ts) + INTERVAL 5 MINUTE AS window_end
+    FROM ({_SIGHTINGS})
+)
+SELECT windows.zone, window_end - INTERVAL 1 MILLISECOND AS window_time,
+       count(vehicle_id) AS parked, count(*) FILTER (battery_level < 30) AS critical,
+       parked - critical AS ready
+FROM windows
+LEFT JOIN (FROM stays WHERE event_type = 'dropoff') AS stay
+    ON stay.zone = windows.zone AND event_ts < window_end
+    AND window_end <= coalesce(left_ts, 'infinity')
+GROUP BY windows.zone, window_end
+"""
+
+SERVICED_STAYS = f"""
+WITH states AS (
+    {_SIGHTINGS}
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY vehicle_id, event_ts, event_type ORDER BY battery_level, zone)
+)
+SELECT vehicle_id, event_ts AS dropoff_ts, zone AS dropoff_zone, battery_level AS dropoff_battery,
+       lead(event_ts) OVER ride AS pickup_ts, lead(zone) OVER ride AS pickup_zone,
+       lead(battery_level) OVER ride AS pickup_battery,
+       pickup_zone != zone AS was_moved, pickup_battery > battery_level AS was_swapped
+FROM states
+WINDOW ride AS (PARTITION BY vehicle_id ORDER BY event_ts, event_type DESC)
+QUALIFY event_type = 'dropoff' AND lead(event_type) OVER ride = 'pickup'
+    AND (was_moved OR was_swapped)
+"""

@@ -54,6 +54,8 @@ STATEMENTS = {
     fleet.daypart_profile: fleet_sql.DAYPART_PROFILES,
     fleet.zone_net_flow: fleet_sql.NET_FLOWS,
     fleet.fleet_redistribution: fleet_sql.SHARES_AFTER_RIDES,
+    fleet.battery_availability: fleet_sql.PARKED_VEHICLES,
+    fleet.vehicle_service_log: fleet_sql.SERVICED_STAYS,
     documents.embed_documents: documents_sql.HASHED_MESSAGES,
     documents.embedding_responses: documents_sql.READ_REPLIES,
     documents.vector_index_build: documents_sql.CHECKED_VECTORS,
