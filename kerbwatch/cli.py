@@ -6,7 +6,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,30 +15,35 @@ from kerbwatch import plans
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.jobs import agents, detection, dispatching, documents, events, explanations
 from kerbwatch.jobs.backfill import Dispatcher, backfill
+from kerbwatch.jobs.indexing import MESSAGE_ENTRY, StoredIndex
 from kerbwatch.models.word_hashing import WORD_HASHING
-from kerbwatch.operators import notes, uploads
+from kerbwatch.operators import notes
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import build_session
-from kerbwatch.sources import files
+from kerbwatch.sources import files, folders, kafka, schemas
+from kerbwatch.sources.event_log import EventFiles, EventLog
 from kerbwatch.sources.inputs import read_table, stream_table
 from kerbwatch.sources.kafka import EventTopic
 from kerbwatch.streaming.detection import (
     chart_scores,
+    count_arrivals,
     detect_surges,
     measure_windows,
-    report_late_data,
     track_incidents,
 )
 from kerbwatch.streaming.dispatching import (
     Roster,
+    keep_searchable,
     log_agent_actions,
+    name_tables,
     respond_to_events,
     send_requests,
     track_latency,
 )
-from kerbwatch.streaming.documents import index_documents
-from kerbwatch.streaming.events import deduplicate, ingest, track_vehicles
+from kerbwatch.streaming.documents import index_documents, index_replies, index_store, search_store
+from kerbwatch.streaming.events import deduplicate, ingest, keep_rejected, track_vehicles
 from kerbwatch.streaming.job import StreamJob
+from kerbwatch.streaming.losses import Losses, count_losses
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +60,13 @@ _STREAM_JOBS = {
     "surges": (detect_surges, ["ride_events"]),
     "incidents": (track_incidents, ["surge_alerts"]),
     "index": (index_documents, ["event_documents"]),
+    "replies": (index_replies, ["embedding_replies"]),
     "outbox": (send_requests, ["surge_alerts"]),
     "agent-actions": (log_agent_actions, ["agent_calls"]),
     "latency": (track_latency, ["surge_alerts", "agent_calls"]),
 }
+_WINDOWED_JOBS = (measure_windows, chart_scores, detect_surges)
+_REPORT_SECONDS = 60
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -86,12 +94,27 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.data_dir, "event_documents")
 
 
-def _event_stream(spark: SparkSession, args: Arguments) -> DataFrame:
+def _event_log(args: Arguments) -> EventLog | None:
+    options = dict(args.option)
     if args.brokers:
-        return EventTopic(args.brokers, args.topic, args.schema_id).follow(spark)
-    if args.uploads:
-        return uploads.valid_lines(uploads.check_lines(files.stream_lines(spark, args.uploads)))
-    return stream_table(spark, args.data_dir, "ride_events")
+        return EventTopic(args.brokers, args.topic, args.schema_id, options)
+    return EventFiles(args.log, args.schema_id, options) if args.log else None
+
+
+def _event_stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, list[StreamJob]]:
+    """The events to watch, and the job that keeps what their source holds besides."""
+    if event_log := _event_log(args):
+        followed, rejected = kafka.decode(event_log.follow(spark), args.schema_id)
+    elif args.uploads:
+        lines = files.stream_lines(spark, args.uploads)
+        followed, rejected = kafka.decode(lines.selectExpr("file_name AS key", "line AS value"))
+    elif args.events:
+        published = events.event_table(spark, args.events).versions.current()
+        reader = folders.stream_reader(spark).schema(schemas.ddl(schemas.EVENT))
+        return reader.parquet(published), []
+    else:
+        return stream_table(spark, args.data_dir, "ride_events"), []
+    return followed, [keep_rejected(rejected, args.root)]
 
 
 def _roster(spark: SparkSession, args: Arguments) -> Roster:
@@ -102,8 +125,10 @@ def _detector(args: Arguments) -> Detector:
     return Detector(**{setting.name: getattr(args, setting.name) for setting in fields(Detector)})
 
 
-def _explainer(args: Arguments) -> explanations.Explainer:
-    return explanations.Explainer(args.embedder, args.writer, args.time_zone)
+def _explainer(spark: SparkSession, args: Arguments) -> explanations.Explainer:
+    index = StoredIndex(spark, f"{args.root}/index", MESSAGE_ENTRY, args.embedder.dimensions)
+    chosen = index if args.index else None
+    return explanations.Explainer(args.embedder, args.writer, args.time_zone, chosen)
 
 
 def _publish(spark: SparkSession, args: Arguments) -> int:
@@ -116,9 +141,8 @@ def _publish(spark: SparkSession, args: Arguments) -> int:
         )
         return counts.exit_code
     report = events.publish(spark, args.data_path, args.target)
-    if args.brokers:
-        published = events.event_table(spark, args.target).read()
-        EventTopic(args.brokers, args.topic, args.schema_id).send(published)
+    if event_log := _event_log(args):
+        event_log.publish(events.event_table(spark, args.target).read())
     print(f"{report.total} lines: {report.published} published, {report.failed} failed")
     return report.exit_code
 
@@ -146,7 +170,8 @@ def _detect(spark: SparkSession, args: Arguments) -> None:
 def _explain(spark: SparkSession, args: Arguments) -> None:
     """Explain the surge alerts from the documents and store the result."""
     alerts = read_table(spark, args.data_dir, "surge_alerts")
-    table = explanations.enrich_alerts(alerts, _messages(spark, args), args.root, _explainer(args))
+    explainer = _explainer(spark, args)
+    table = explanations.enrich_alerts(alerts, _messages(spark, args), args.root, explainer)
     print(f"{table.read().count()} explained surges in {table.versions.current()}")
 
 
@@ -169,7 +194,7 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
         read_table(spark, args.data_dir, "swap_crews"),
         args.root,
         _detector(args),
-        _explainer(args),
+        _explainer(spark, args),
         Dispatcher(args.agent, args.transport),
     )
     print(f"{actions.read().count()} actions in {actions.path}")
@@ -177,25 +202,23 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Detect, explain and dispatch continuously."""
-    jobs: list[StreamJob] = []
+    explainer, dispatcher = _explainer(spark, args), Dispatcher(args.agent, args.transport)
+    followed, jobs = _event_stream(spark, args)
     if args.vectors:
         vectors = documents.note_table(spark, args.vectors).required()
+        if explainer.index:
+            explainer.index.build(vectors.read())
     else:
         feed = stream_table(spark, args.data_dir, "event_documents")
-        jobs.append(index_documents(feed, args.root, args.embedder))
-        jobs[0].catch_up()
-        vectors = jobs[0].output
-    chain = respond_to_events(
-        _event_stream(spark, args),
-        vectors,
-        _roster(spark, args),
-        args.root,
-        _detector(args),
-        _explainer(args),
-        Dispatcher(args.agent, args.transport),
-        args.slack_seconds,
-    )
-    _run_streams(spark, args, [*jobs, chain])
+        jobs.append(keep_searchable(feed, args.root, explainer))
+        jobs[-1].catch_up()
+        vectors = jobs[-1].output
+    settings = _detector(args), explainer, dispatcher, args.slack_seconds
+    chain = respond_to_events(followed, vectors, _roster(spark, args), args.root, *settings)
+    jobs += [count_arrivals(followed, args.root, args.window_seconds), chain]
+    if args.table_prefix is not None:
+        jobs.append(name_tables(spark, args.root, args.table_prefix, dispatcher))
+    _run_streams(spark, args, jobs)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -205,29 +228,56 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         build = partial(build, roster=_roster(spark, args), transport=args.transport)
     elif build is index_documents:
         build = partial(build, embedder=args.embedder)
-    streams = (stream_table(spark, args.data_dir, name) for name in inputs)
-    _run_streams(spark, args, [build(*streams, root=args.root)])
+    streams = [stream_table(spark, args.data_dir, name) for name in inputs]
+    counting = [count_arrivals(*streams, args.root)] if build in _WINDOWED_JOBS else []
+    _run_streams(spark, args, [*counting, build(*streams, root=args.root)])
 
 
 def _run_streams(spark: SparkSession, args: Arguments, jobs: list[StreamJob]) -> None:
+    def report(known: Losses) -> Losses:
+        if (losses := count_losses(spark, args.root)) != known:
+            log.warning("left out so far: %s", losses)
+        return losses
+
+    job, known = reduce(StreamJob.then, jobs), Losses()
     if args.once:
-        report_late_data([query for job in jobs for query in job.catch_up()])
-        print(f"{jobs[-1].output.read().count()} rows in {jobs[-1].output.path}")
+        job.catch_up()
+        report(known)
+        print(f"{job.output.read().count()} rows in {job.output.path}")
     else:
-        for job in jobs:
-            job.start(args.interval)
-        spark.streams.awaitAnyTermination()
+        job.start(args.interval)
+        while not spark.streams.awaitAnyTermination(_REPORT_SECONDS):
+            known = report(known)
+
+
+def _build_index(spark: SparkSession, args: Arguments) -> None:
+    """Build the search index of the stored vectors, which "stream replies" then extends."""
+    unusable = index_store(read_table(spark, args.data_dir, "document_vectors"), args.root)
+    print(f"built the index in {args.root}, leaving out {unusable} unusable vectors")
+
+
+def _search(spark: SparkSession, args: Arguments) -> None:
+    """Answer the embedded questions from the search index."""
+    _present(search_store(read_table(spark, args.data_dir, "question_vectors"), args.root), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
-    result = named_queries()[args.name](spark, args.data_dir)
+    _present(named_queries()[args.name](spark, args.data_dir), args)
+
+
+def _present(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show()
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 # The options that commands share, by name.
 _MODEL = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 _OPTIONS = {
@@ -245,6 +295,16 @@ _OPTIONS = {
     "--uploads": {"help": "a folder of JSON-lines files to follow instead of ride_events"},
     "--notes": {"help": "a folder of markdown notes to read instead of event_documents"},
     "--vectors": {"help": "a table from load-notes to search instead of event_documents"},
+    "--index": {"action": "store_true", "help": "search an index instead of all vectors"},
+    "--table-prefix": {"help": "declare the growing tables in the catalog, with this prefix"},
+    "--log": {"help": "a folder that serves as the event topic"},
+    "--option": {
+        "action": "append",
+        "default": [],
+        "type": _setting,
+        "metavar": "KEY=VALUE",
+        "help": "an option of the topic's connector; put logins in a file and pass it as @FILE",
+    },
     "--brokers": {"help": "Kafka bootstrap servers of the event topic"},
     "--topic": {"default": EventTopic.name, "help": "the name of the event topic"},
     "--schema-id": {"type": int, "help": "the topic's values are Avro with this registry id"},
@@ -262,15 +322,15 @@ _OPTIONS = {
     "--interval": {"default": "1 second", "help": "time between micro-batches"},
     "--once": {"action": "store_true", "help": "stop after catching up"},
 }
-_TOPIC = ("--brokers", "--topic", "--schema-id")
+_TOPIC = ("--brokers", "--topic", "--log", "--schema-id", "--option")
 _DETECTOR = ("--window-seconds", "--min-history", "--max-history", "--confidence", "--seasonal")
-_EXPLAINER = ("--embedder", "--writer", "--time-zone")
+_EXPLAINER = ("--embedder", "--writer", "--time-zone", "--index")
 _CHAIN = ("data_dir", "root", *_DETECTOR, *_EXPLAINER, "--agent", "--transport")
 _TRIGGER = ("--interval", "--once")
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kerbwatch")
+    parser = argparse.ArgumentParser(prog="kerbwatch", fromfile_prefix_chars="@")
     parser.add_argument("-v", "--verbose", action="store_true", help="log what the jobs do")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -288,7 +348,10 @@ def _parser() -> argparse.ArgumentParser:
     add("explain", _explain, "data_dir", "root", "--notes", *_EXPLAINER)
     add("dispatch", _dispatch, "data_dir", "root", "--agent", "--transport")
     add("backfill", _backfill, *_CHAIN, "--events", "--notes")
-    add("watch", _watch, *_CHAIN, "--uploads", *_TOPIC, "--vectors", "--slack-seconds", *_TRIGGER)
+    followed = ("--events", "--uploads", *_TOPIC, "--vectors", "--slack-seconds")
+    add("watch", _watch, *_CHAIN, *followed, "--table-prefix", *_TRIGGER)
+    add("build-index", _build_index, "data_dir", "root")
+    add("search", _search, "data_dir", "root", "--output")
     add("stream", _stream, "job", "data_dir", "root", "--embedder", "--transport", *_TRIGGER)
     add("query", _query, "name", "data_dir", "--output")
     return parser

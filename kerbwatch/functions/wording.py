@@ -31,6 +31,7 @@ PROMPT = (
 
 _EVENT_FOUND = "The surge coincides with {name}{crowd}, from {start} to {end}."
 _NO_EVENT = "No event was found that is running at this time."
+_NOT_SEARCHED = "No documents were retrieved, so the cause is still unknown."
 _REASON = "{cause} The parked scooters have an average battery level of {battery}%."
 
 
@@ -77,8 +78,8 @@ def prompt() -> Column:
     return fill(PROMPT, battery="avg_battery_level", description="description", context="context")
 
 
-def reason(event: str) -> Column:
-    """Two sentences on the surge's cause, given its active ``event`` or null."""
+def reason(event: str, hits: str) -> Column:
+    """Two sentences on the surge's cause, given its ``hits`` and their active ``event`` or null."""
     attendance = f"format_number({event}.attendance, 0)"
     found = fill(
         _EVENT_FOUND,
@@ -87,5 +88,6 @@ def reason(event: str) -> Column:
         start=clock.clock_12h(f"{event}.span.start_minute"),
         end=clock.clock_12h(f"{event}.span.end_minute"),
     )
-    cause = F.when(F.isnull(event), _NO_EVENT).otherwise(found)
+    unexplained = F.when(F.size(hits) == 0, _NOT_SEARCHED).otherwise(_NO_EVENT)
+    cause = F.when(F.isnull(event), unexplained).otherwise(found)
     return fill(_REASON, cause=cause, battery="avg_battery_level")

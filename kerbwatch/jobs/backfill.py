@@ -1,5 +1,6 @@
 """The whole chain in one batch run: events to surges, to explanations, to dispatches."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.jobs.agents import agent_tools, answer_open_surges
 from kerbwatch.jobs.detection import detect_surges
 from kerbwatch.jobs.dispatching import Outbox, act_on
-from kerbwatch.jobs.documents import index_messages
 from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.models.calls import Model
 from kerbwatch.operators.dispatch import decide
@@ -16,6 +16,8 @@ from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Dispatcher:
@@ -46,6 +48,15 @@ class Dispatcher:
             tools = agent_tools(crews, root, self.transport)
             answer_open_surges(decide(briefs, "event_driven"), actions, self.agent, tools)
 
+    def retry(self, enriched: AppendLog, crews: DataFrame, root: str) -> None:
+        """Take up again those of the ``enriched`` surges on which the agent has failed."""
+        if self.agent is None:
+            return
+        failed = self.actions(enriched.spark, root).read().where("outcome = 'failed'")
+        if count := failed.count():
+            log.warning("the agent failed on %d surges, which are tried again", count)
+            self.respond(enriched.read_around(failed).join(failed, WINDOW_KEY, "semi"), crews, root)
+
 
 def backfill(
     events: DataFrame,
@@ -67,7 +78,7 @@ def backfill(
     enriched.declare()
     actions.declare()
 
-    vectors = index_messages(messages, f"{root}/vectors", explainer.embedder)
+    vectors = explainer.load(messages, f"{root}/vectors")
     surges = detect_surges(events, f"{root}/surges", detector)
     enriched.replace(explainer.enrich(surges.read(), vectors.read()))
     dispatcher.respond(enriched.read(), crews, root)

@@ -3,7 +3,8 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.models.calls import Embedder, embed
@@ -64,10 +65,40 @@ def load_notes(
     return report
 
 
+def failed_messages_table(spark: SparkSession, path: str) -> Table:
+    """The messages that couldn't be embedded by the job at ``path``, with their errors.
+
+    ``status`` is ``rejected`` if the text is at fault, which an embedder signals by raising
+    ``ValueError``. Otherwise it is ``waiting`` for another try, and ``recovered`` after a good one.
+    """
+    return Table(spark, f"{path}/failed_messages", schemas.FAILED_MESSAGE, ["message_id"])
+
+
+def failures_among(embedded: DataFrame) -> DataFrame:
+    """The rows for ``failed_messages_table`` among the results of ``embed_messages``."""
+    is_final = "chunk IS NULL OR startswith(error, 'ValueError:')"
+    return embedded.where("error IS NOT NULL").selectExpr(
+        "*", "chunk AS document_text", f"if({is_final}, 'rejected', 'waiting') AS status"
+    )
+
+
 def index_messages(messages: DataFrame, target: str, embedder: Embedder = WORD_HASHING) -> Table:
-    """Replace the vector table at ``target`` with the messages that can be embedded."""
-    table = Table(messages.sparkSession, target, schemas.MESSAGE_VECTOR)
-    table.replace(explain.embed_messages(messages, embedder).where("error IS NULL"))
+    """Replace the vector table at ``target`` with the messages that can be embedded.
+
+    A message on which the model fails gets a second try; the rest is in ``failed_messages_table``.
+    """
+    spark = messages.sparkSession
+    table = Table(spark, target, schemas.MESSAGE_VECTOR)
+    embedded = staged(explain.embed_messages(messages.selectExpr(*schemas.MESSAGE), embedder))
+    waiting = failures_among(embedded).where("status = 'waiting'").selectExpr(*schemas.MESSAGE)
+    if not waiting.isEmpty():
+        again = staged(explain.embed_messages(waiting, embedder))
+        embedded = without_keys_of(embedded, again, ["message_id"]).unionByName(again)
+    counted = Observation()
+    failures = failures_among(embedded).observe(counted, F.expr("count(*) AS failed"))
+    failed_messages_table(spark, target).replace(failures)
+    table.replace(embedded.where("error IS NULL"))
+    log.info("%d messages couldn't be embedded into %s", counted.get["failed"], target)
     return table
 
 

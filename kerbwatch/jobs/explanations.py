@@ -3,8 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kerbwatch.jobs.documents import index_messages
+from kerbwatch.jobs.indexing import StoredIndex
 from kerbwatch.models.calls import Embedder, Model, generate
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import explain
@@ -13,28 +15,40 @@ from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.sources import schemas
 from kerbwatch.sources.tables import Table
 
+NOT_SEARCHED = "no documents were retrieved"
+
 
 @dataclass(frozen=True)
 class Explainer:
     """The models that explain surges, and the time zone in which documents state clock times.
 
     Without a ``writer``, reasons come from a template. Without a ``time_zone``, times are UTC.
+    Without an ``index`` of the messages, every question is compared with every vector.
     """
 
     embedder: Embedder = WORD_HASHING
     writer: Model | None = None
     time_zone: str | None = None
+    index: StoredIndex | None = None
 
     def enrich(self, surges: DataFrame, vectors: DataFrame) -> DataFrame:
         """Add the retrieved texts and the cause to each surge."""
-        return explain.enrich(surges, vectors, self.embedder, self.writer, self.time_zone)
+        search = self.index and self.index.search
+        return explain.enrich(surges, vectors, self.embedder, self.writer, self.time_zone, search)
+
+    def load(self, messages: DataFrame, target: str) -> Table:
+        """Replace the vector table at ``target``, and any index, with ``messages``."""
+        vectors = index_messages(messages, target, self.embedder)
+        if self.index:
+            self.index.build(vectors.read())
+        return vectors
 
 
 def enrich_alerts(
     alerts: DataFrame, messages: DataFrame, root: str, explainer: Explainer = Explainer()
 ) -> Table:
     """Index ``messages``, explain every surge alert from them, and replace the enriched table."""
-    vectors = index_messages(messages, f"{root}/vectors", explainer.embedder)
+    vectors = explainer.load(messages, f"{root}/vectors")
     table = Table(alerts.sparkSession, f"{root}/enriched", schemas.ENRICHED_ALERT)
     table.replace(explainer.enrich(surges_only(alerts), vectors.read()))
     return table
@@ -43,10 +57,12 @@ def enrich_alerts(
 def record_answers(prompts: DataFrame, target: str, writer: Model) -> Table:
     """Store the language model's answer to each alert's ``prompt``, or the error of its call.
 
-    A later run calls the model only for alerts that are new or have failed before.
+    An alert whose prompt is null has no documents yet. It costs no call and gets the error
+    ``NOT_SEARCHED``. A later run takes up only the alerts that are new or have an error.
     """
     table = Table(prompts.sparkSession, target, schemas.MODEL_ANSWER, keys=["alert_id"])
     pending = without_keys_of(prompts, table.read().where("error IS NULL"), table.keys)
-    answered = generate(pending, ["prompt"], writer)
+    error = F.when(F.isnull("prompt"), NOT_SEARCHED).otherwise(F.col("error"))
+    answered = generate(pending, ["prompt"], writer).withColumn("error", error)
     table.upsert(answered.withColumnRenamed("answer", "anomaly_reason"))
     return table

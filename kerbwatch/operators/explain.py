@@ -1,5 +1,7 @@
 """Explain a surge: ask a question about it, retrieve documents and word the cause."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from kerbwatch.functions import clock, event_notes, wording
 from kerbwatch.models.calls import Embedder, Model, embed, generate
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import notes, search
+from kerbwatch.session import staged
 
 
 def with_minute(surges: DataFrame, time_zone: str | None = None) -> DataFrame:
@@ -57,22 +60,30 @@ def embed_questions(asked: DataFrame, embedder: Embedder = WORD_HASHING) -> Data
     )
 
 
+def with_notes(hits: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+    """Add to each hit its ``document_id``, its ``chunk`` and the event facts stated there."""
+    documents = vectors.select(key, "document_id", "chunk")
+    return search.with_documents(
+        hits.drop("document_id"), documents, key, lambda found: notes.with_facts(found, "chunk")
+    )
+
+
 def active_ranges(surge_hits: DataFrame) -> DataFrame:
-    """One row per hit and range of its ``chunk`` that covers the surge's minute."""
-    spans = notes.one_row_per_range(notes.with_facts(with_minute(surge_hits), "chunk"))
+    """One row per hit from ``with_notes`` and range of its text that covers the surge's minute."""
+    spans = notes.one_row_per_range(with_minute(surge_hits))
     return spans.where(event_notes.covers("span", "surge_minute"))
 
 
 def with_cause(surges: DataFrame, hits: DataFrame, asker: str) -> DataFrame:
     """Add ``hits``, ``event_driven`` and an ``anomaly_reason`` to surges with a ``surge_minute``.
 
-    A surge is event-driven if the ``chunk`` of one of its hits has a clock range that covers it.
+    A surge is event-driven if one of its hits from ``with_notes`` has a clock range that covers it.
     The reason names the best-ranked such event.
     """
-    matched = search.with_hits(surges, notes.with_facts(hits, "chunk"), asker)
+    matched = search.with_hits(surges, hits, asker)
     judged = matched.withColumn("event", event_notes.first_active("hits", "surge_minute"))
     return judged.withColumns(
-        {"event_driven": F.isnotnull("event"), "anomaly_reason": wording.reason("event")}
+        {"event_driven": F.isnotnull("event"), "anomaly_reason": wording.reason("event", "hits")}
     )
 
 
@@ -82,17 +93,19 @@ def enrich(
     embedder: Embedder = WORD_HASHING,
     writer: Model | None = None,
     time_zone: str | None = None,
+    index: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add each surge's nearest texts and their ids, ``event_driven`` and an ``anomaly_reason``.
 
     ``vectors`` must come from the same ``embedder``. Clock times are read in ``time_zone``, UTC by
     default. If the language model ``writer`` is given, its answer to the surge's prompt replaces
-    the worded reason, except where the call fails.
+    the worded reason, except where the call fails with a ``writer_error``. The search is exact
+    unless ``index`` is given, which turns questions into hits among the ``vectors``.
     """
     asked = with_question(surges, time_zone)
-    targets = vectors.select("message_id", "embedding")
-    found = search.nearest(embed_questions(asked, embedder), targets)
-    explained = with_cause(asked, found.join(vectors.drop("embedding"), "message_id"), "question")
+    questions, targets = embed_questions(asked, embedder), vectors.select("message_id", "embedding")
+    found = search.nearest(questions, targets) if index is None else index(staged(questions))
+    explained = with_cause(asked, with_notes(found, vectors, "message_id"), "question")
     if writer is not None:
         answered = generate(with_prompt(explained, time_zone), ["prompt"], writer)
         explained = answered.withColumn("anomaly_reason", F.coalesce("answer", "anomaly_reason"))
@@ -101,5 +114,7 @@ def enrich(
         "anomaly_reason",
         *search.flat_hits({"chunk": "chunk"}),
         "event_driven",
+        "string(NULL) AS writer_error" if writer is None else "error AS writer_error",
         "hits.message_id AS hit_message_ids",
+        "hits.score AS hit_scores",
     )

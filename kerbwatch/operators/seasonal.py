@@ -21,7 +21,8 @@ def _with_calendar(series: DataFrame) -> DataFrame:
     )
 
 
-def _history_days(detector: Detector) -> int:
+def history_days(detector: Detector) -> int:
+    """The number of earlier days from which an hour's season is taken."""
     return max(1, detector.max_history * detector.window_seconds // clock.DAY)
 
 
@@ -34,7 +35,7 @@ def _trailing_mean(value: str, over: str, span: int, unit: str) -> str:
 def score_by_hour(series: DataFrame, detector: Detector, value: str = "dropoff_count") -> DataFrame:
     """Score each window against the same UTC hour of the earlier days that the history spans."""
     history = scoring.with_history(
-        _with_calendar(series), value, _history_days(detector), _BY_HOUR_AND_DAY, "RANGE"
+        _with_calendar(series), value, history_days(detector), _BY_HOUR_AND_DAY, "RANGE"
     )
     return scoring.with_band(history, value, detector).drop("_day", "_hour")
 
@@ -42,7 +43,7 @@ def score_by_hour(series: DataFrame, detector: Detector, value: str = "dropoff_c
 def score_decomposed(
     series: DataFrame, detector: Detector, value: str = "dropoff_count"
 ) -> DataFrame:
-    """Split a gap-free series into ``trend``, ``seasonal`` and ``remainder``, and score the last.
+    """Split a gap-free series into ``trend``, ``season`` and ``remainder``, and score the last.
 
     This is a one-sided, moving-average form of STL (Cleveland et al., 1990). The trend is the mean
     of the preceding day, and the season the mean excess over the trend in the same hour of earlier
@@ -60,11 +61,11 @@ def score_decomposed(
 def _decompose(series: DataFrame, detector: Detector, value: str) -> DataFrame:
     windows_per_day = max(1, clock.DAY // detector.window_seconds)
     trend = _trailing_mean("_fitted", BY_ZONE_AND_TIME, windows_per_day, "ROWS")
-    season = _trailing_mean("_fitted - trend", _BY_HOUR_AND_DAY, _history_days(detector), "RANGE")
+    season = _trailing_mean("_fitted - trend", _BY_HOUR_AND_DAY, history_days(detector), "RANGE")
     parts = (
         series.selectExpr("*", f"coalesce({trend}, _fitted) AS trend")
-        .selectExpr("*", f"coalesce({season}, 0) AS seasonal")
-        .selectExpr("*", f"{value} - trend - seasonal AS remainder")
+        .selectExpr("*", f"coalesce({season}, 0) AS season")
+        .selectExpr("*", f"{value} - trend - season AS remainder")
     )
     history = scoring.with_history(parts, "remainder", detector.max_history)
-    return scoring.with_band(history, value, detector, forecast="trend + seasonal + history_mean")
+    return scoring.with_band(history, value, detector, forecast="trend + season + history_mean")

@@ -121,7 +121,7 @@ def stl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     series = metrics.fill_gaps(metrics.window_counts(events), events)
     scored = seasonal.score_decomposed(series, Detector(seasonal=True))
-    return scored.selectExpr(*_COUNT, "trend", "seasonal", "remainder", *_BAND)
+    return scored.selectExpr(*_COUNT, "trend", "season", "remainder", *_BAND)
 
 
 def battery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,8 @@ FROM (
 """
 
 
+SCORED_WINDOWS = _scored(_WINDOWS)
+
 WINDOW_METRICS = f"""
 SELECT zone, time_bucket(INTERVAL 5 MINUTE, window_time) AS window_start,
        {window_end("window_time")} AS window_end, * EXCLUDE (zone)
@@ -94,7 +96,7 @@ GROUP BY zone
 """
 
 WINDOW_HISTORIES = f"""
-SELECT {_COUNT}, n AS history_size, m AS history_mean, s AS deviation FROM ({_scored(_WINDOWS)})
+SELECT {_COUNT}, n AS history_size, m AS history_mean, s AS deviation FROM ({SCORED_WINDOWS})
 """
 
 CHART_SCORES = f"SELECT {_METRICS}, {_BAND} FROM ({_scored(_WINDOWS, confidence='99.999')})"
@@ -102,7 +104,7 @@ CHART_SCORES = f"SELECT {_METRICS}, {_BAND} FROM ({_scored(_WINDOWS, confidence=
 SURGES = f"""
 SELECT {_METRICS}, floor(m + 0.5)::BIGINT AS expected_dropoffs, upper_bound, lower_bound,
        true AS is_surge
-FROM ({_scored(_WINDOWS)})
+FROM ({SCORED_WINDOWS})
 WHERE dropoff_count > upper_bound
 """
 

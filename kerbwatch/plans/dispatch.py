@@ -93,12 +93,13 @@ def dispatch_battery_crews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log after a backfill from ride events to surges, explanations and dispatches."""
-    return backfill(
+    actions = backfill(
         read_table(spark, data_dir, "ride_events"),
         spread(read_table(spark, data_dir, "event_documents")),
         _crews(spark, data_dir),
         scratch_folder(spark, "backfill"),
-    ).read()
+    )
+    return actions.read().drop("hit_scores")
 
 
 def agent_dispatch(spark: SparkSession, data_dir: str, agent: Model = RULE_AGENT) -> DataFrame:

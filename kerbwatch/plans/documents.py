@@ -9,6 +9,8 @@ from kerbwatch.operators import coverage, explain, notes, vector_store
 from kerbwatch.operators.alerts import surges_only
 from kerbwatch.session import scratch_folder
 from kerbwatch.sources.inputs import read_table, spread
+from kerbwatch.sources.schemas import MESSAGE_VECTOR
+from kerbwatch.sources.tables import Table
 
 
 def embed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +41,12 @@ def vector_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector table after a full refresh from the latest text of every document."""
+    """A table of the raw store's vectors, after a full refresh from each document's latest text."""
+    table = Table(spark, scratch_folder(spark, "vectors"), MESSAGE_VECTOR)
+    stored = read_table(spark, data_dir, "document_vectors")
+    table.replace(stored.withColumnRenamed("vector_id", "message_id"))
     current = notes.current_documents(read_table(spark, data_dir, "event_documents"))
-    return jobs.index_messages(current, scratch_folder(spark, "vectors")).read()
+    return jobs.index_messages(current, table.path).read()
 
 
 def vector_index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def learned_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
         term_weights.embed(counts, model),
         layout=SparseTargets,
     )
-    texts = found.join(messages, "message_id")
+    texts = search.with_documents(found, messages, "message_id")
     hits = texts.withColumn("on_topic", mentions("document_text", "zone"))
     return asked.join(hits, "question").selectExpr(
         "alert_id", "hit_rank", "message_id", "score", "on_topic"

@@ -29,8 +29,8 @@ def _store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hits_with_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = read_table(spark, data_dir, "document_vectors").select("vector_id", "chunk")
-    return vector_search_exact(spark, data_dir).join(texts, "vector_id")
+    stored = read_table(spark, data_dir, "document_vectors")
+    return explain.with_notes(vector_search_exact(spark, data_dir), stored, "vector_id")
 
 
 def _surge_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,9 +161,14 @@ def rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_explanations(
     spark: SparkSession, data_dir: str, writer: Model = QUOTING_WRITER
 ) -> DataFrame:
-    """The stored answer of the language model ``writer`` to every surge alert's prompt."""
+    """The stored answer of the language model ``writer`` for every surge alert that has documents.
+
+    The others keep a row whose error says that they haven't been searched.
+    """
     surges, hits = _surges(spark, data_dir), _hits_with_text(spark, data_dir)
-    prompts = explain.with_prompt(search.with_hits(surges, hits, "alert_id"))
+    prompts = explain.with_prompt(search.with_hits(surges, hits, "alert_id")).selectExpr(
+        "* EXCEPT (prompt)", "if(size(hits) > 0, prompt, NULL) AS prompt"
+    )
     return explanations.record_answers(prompts, scratch_folder(spark, "answers"), writer).read()
 
 
@@ -172,13 +177,16 @@ def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     explained = explain.with_cause(
         explain.with_minute(_surges(spark, data_dir)), _hits_with_text(spark, data_dir), "alert_id"
     )
-    return explained.selectExpr("alert_id", "event_driven", "anomaly_reason")
+    return explained.selectExpr(
+        "alert_id", "event_driven", "anomaly_reason", "size(hits) > 0 AS was_searched"
+    )
 
 
 def enriched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of surge alerts, each with its three nearest texts and its cause."""
-    return explanations.enrich_alerts(
+    table = explanations.enrich_alerts(
         read_table(spark, data_dir, "surge_alerts"),
         spread(read_table(spark, data_dir, "event_documents")),
         scratch_folder(spark, "enrichment"),
-    ).read()
+    )
+    return table.read().drop("writer_error")

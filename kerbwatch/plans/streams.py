@@ -12,9 +12,11 @@ from kerbwatch.jobs.documents import index_messages
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import RULE_AGENT
 from kerbwatch.operators import metrics
+from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import scratch_folder
 from kerbwatch.sources.inputs import read_table, spread, stream_table
-from kerbwatch.sources.tables import Table
+from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, WINDOW_KEY
+from kerbwatch.sources.tables import StreamTable, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
 from kerbwatch.streaming.job import StreamJob
 
@@ -85,6 +87,15 @@ def stream_zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(detection.detect_surges(log, scratch_folder(spark, "surges")))
 
 
+def stream_stl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every closed window as trend, season and scored remainder, from the live detector."""
+    log, root = stream_table(spark, data_dir, "ride_events"), scratch_folder(spark, "seasonal")
+    detection.detect_surges(log, root, Detector(seasonal=True)).catch_up()
+    scores = StreamTable(spark, f"{root}/scores", DECOMPOSED_WINDOW).read()
+    parts = ("trend", "season", "remainder", "upper_bound", "lower_bound", "is_anomaly")
+    return scores.select(*WINDOW_KEY, "dropoff_count", *parts)
+
+
 def stream_surge_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incident per run of adjoining surge alerts, kept current from the alert stream."""
     alerts = stream_table(spark, data_dir, "surge_alerts")
@@ -100,7 +111,8 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of surge alerts, each explained from the vector table."""
     alerts, vectors = stream_table(spark, data_dir, "surge_alerts"), _vectors(spark, data_dir)
-    return _result(documents.explain_surges(alerts, vectors, scratch_folder(spark, "enrichment")))
+    job = documents.explain_surges(alerts, vectors, scratch_folder(spark, "enrichment"))
+    return _result(job).drop("writer_error")
 
 
 def stream_dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +137,7 @@ def stream_dispatch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_events_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action log of the chained continuous jobs: detection, explanation and dispatch."""
-    return _chain(spark, data_dir, Dispatcher())
+    return _chain(spark, data_dir, Dispatcher()).drop("hit_scores")
 
 
 def stream_agent_dispatch(

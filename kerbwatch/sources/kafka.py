@@ -5,6 +5,7 @@ producer tuning are passed as ordinary connector options.
 """
 
 import json
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -13,7 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 
 from kerbwatch.operators import uploads
-from kerbwatch.sources.schemas import EVENT, conform
+from kerbwatch.operators.slices import SLICE_ROWS, ascending_slices
+from kerbwatch.sources.schemas import EVENT, REJECTED_RECORD, conform
+
+log = logging.getLogger(__name__)
 
 _AVRO_TIMESTAMP = {"type": "long", "logicalType": "timestamp-millis"}
 AVRO_SCHEMA = json.dumps(
@@ -41,39 +45,48 @@ def without_header(value: str) -> Column:
     return F.expr(f"substring({value}, {_HEADER_BYTES + 1})")
 
 
+def encode(events: DataFrame, schema_id: int | None = None) -> DataFrame:
+    """The ``key`` and ``value`` of each event: framed Avro with a ``schema_id``, otherwise JSON."""
+    if schema_id is None:
+        value = uploads.event_json().cast("binary")
+    else:
+        value = with_header(to_avro(F.struct(*EVENT), AVRO_SCHEMA), schema_id)
+    return events.select(F.expr("binary(rider_email) AS key"), value.alias("value"))
+
+
+def decode(records: DataFrame, schema_id: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """The events in ``records``, and the records that don't hold a whole event, with the reason."""
+    if schema_id is None:
+        checked = uploads.check_lines(records.selectExpr("key", "value", "string(value) AS line"))
+    else:
+        event = from_avro(without_header("value"), AVRO_SCHEMA, {"mode": "PERMISSIVE"})
+        checked = records.select("key", "value", F.inline_outer(F.array(event))).selectExpr(
+            "*", "if(event_id IS NULL, 'malformed', 'valid') AS verdict", "NULL AS field_name"
+        )
+    events, rejected = uploads.valid_lines(checked), uploads.rejected_lines(checked)
+    return conform(events, EVENT), conform(rejected, REJECTED_RECORD)
+
+
 @dataclass(frozen=True)
 class EventTopic:
-    """A topic of ride events. With a ``schema_id`` its values are framed Avro, otherwise JSON."""
+    """A message log on a topic. ``options`` go to Spark's connector as they are."""
 
     brokers: str
     name: str = "ride_events"
     schema_id: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def encode(self, events: DataFrame) -> DataFrame:
-        """The ``key`` and ``value`` of each event."""
-        if self.schema_id is None:
-            value = uploads.event_json().cast("binary")
-        else:
-            value = with_header(to_avro(F.struct(*EVENT), AVRO_SCHEMA), self.schema_id)
-        return events.select(F.expr("binary(rider_email) AS key"), value.alias("value"))
-
-    def decode(self, records: DataFrame) -> DataFrame:
-        """The events in the column ``value``. Records that don't hold a whole event are skipped."""
-        if self.schema_id is None:
-            checked = uploads.check_lines(records.selectExpr("string(value) AS line"))
-            return conform(uploads.valid_lines(checked), EVENT)
-        event = from_avro(without_header("value"), AVRO_SCHEMA, {"mode": "PERMISSIVE"})
-        return conform(records.select(F.inline(F.array(event))).dropna(subset=["event_id"]), EVENT)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        """The topic's events as a stream, from the earliest unless the options say otherwise."""
+        """The topic's records as a stream, from the earliest unless the options say otherwise."""
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection}
-        return self.decode(spark.readStream.format("kafka").options(**options).load())
-
-    def send(self, events: DataFrame) -> None:
-        """Append ``events`` to the topic. A retried task may send some of them twice."""
-        self.encode(events).write.save(format="kafka", topic=self.name, **self._connection)
+        return spark.readStream.format("kafka").options(**options).load()
+
+    def publish(self, events: DataFrame, slice_rows: int = SLICE_ROWS) -> None:
+        """Append ``events`` in time order. A retried task may send some of them twice."""
+        log.warning("the topic %s isn't purged; events published again count twice", self.name)
+        for piece in ascending_slices(events, slice_rows):
+            records = encode(piece, self.schema_id)
+            records.write.save(format="kafka", topic=self.name, **self._connection)
 
     @property
     def _connection(self) -> dict[str, str]:

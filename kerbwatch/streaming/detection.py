@@ -1,13 +1,11 @@
 """Continuous detection: close windows by event time, score them, and fold alerts into incidents."""
 
-import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbwatch.functions import clock
@@ -17,10 +15,12 @@ from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import cached
 from kerbwatch.sources import schemas
-from kerbwatch.sources.tables import AppendLog, StreamTable, Table
-from kerbwatch.streaming.job import StreamJob, per_batch
+from kerbwatch.sources.schemas import WINDOW_KEY
+from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
+from kerbwatch.streaming import seasonal
+from kerbwatch.streaming.job import StreamJob, per_batch, per_numbered_batch
 
-log = logging.getLogger(__name__)
+VEHICLE_SHARDS = 16
 
 
 def closed_windows(
@@ -29,14 +29,18 @@ def closed_windows(
     """The stream of window metrics. A window is emitted once, and then forgotten.
 
     It closes when events of any type have passed its end by the slack; its later rows are dropped.
-    State is kept per vehicle, so a crowded window spreads over many tasks.
+    Its vehicles are hashed into ``VEHICLE_SHARDS`` sets, which are all the state rows that it has
+    and spread a crowded window over as many tasks.
     """
     timed = events.withWatermark("event_ts", f"{slack_seconds} seconds")
     # A plain filter would be pushed below the watermark, and pickups would no longer advance it.
     dropoffs = timed.selectExpr("*", "explode(if(event_type = 'dropoff', array(true), NULL)) kept")
-    by_vehicle = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", "vehicle_id")
-    tallies = by_vehicle.agg(*metrics.tally_measures())
-    windows = tallies.groupBy("window", "zone").agg(*metrics.window_measures())
+    shard = F.expr(f"pmod(hash(vehicle_id), {VEHICLE_SHARDS}) AS shard")
+    by_shard = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", shard)
+    tallies = by_shard.agg(
+        *metrics.tally_measures(), F.expr("size(collect_set(vehicle_id)) vehicles")
+    )
+    windows = tallies.groupBy("window", "zone").agg(*metrics.window_measures("sum(vehicles)"))
     return windows.withColumn("window_time", clock.window_time("window.start", seconds))
 
 
@@ -49,19 +53,37 @@ def measure_windows(
     return StreamJob([table.writer(closed, f"{root}/checkpoints/windows")], table)
 
 
-def report_late_data(queries: Iterable[StreamingQuery]) -> int:
-    """Log and return how many late drop-offs the queries' recent batches dropped.
+def count_arrivals(events: DataFrame, root: str, seconds: int = WINDOW_SECONDS) -> StreamJob:
+    """Store how many drop-offs each batch brings for each window, in time or not.
 
-    Spark counts them after tallying, so one vehicle counts once per window and batch.
+    Run beside a job that measures windows under the same ``root``, it enables ``late_dropoffs``.
     """
-    dropped = sum(
-        operator.numRowsDroppedByWatermark
-        for query in queries
-        for progress in query.recentProgress
-        for operator in progress.stateOperators
-    )
-    log.info("%d late drop-offs were dropped", dropped)
-    return dropped
+    table = _arrivals(events.sparkSession, root)
+
+    def count(batch: DataFrame, number: int) -> None:
+        table.append(table.unseen(metrics.window_counts(batch, seconds), number), number)
+
+    table.declare()
+    needed = events.select("zone", "event_type", "event_ts")
+    return StreamJob([per_numbered_batch(needed, count, f"{root}/checkpoints/arrivals")], table)
+
+
+def late_dropoffs(spark: SparkSession, root: str) -> DataFrame:
+    """(zone, window_time, dropped): the drop-offs that came after their window had closed.
+
+    It is what arrived less what was measured, so it counts rows exactly and survives restarts. A
+    window is reported as soon as it, or any later one, has been written.
+    """
+    measured = StreamTable(spark, f"{root}/windows", schemas.WINDOW_METRICS).read()
+    closed = F.col("window_time") <= measured.agg(F.max("window_time")).scalar()
+    arrived = _arrivals(spark, root).read().where(closed)
+    balance = arrived.union(measured.selectExpr(*WINDOW_KEY, "-dropoff_count"))
+    windows = balance.groupBy(*WINDOW_KEY).agg(F.expr("sum(dropoff_count) AS dropped"))
+    return windows.where("dropped > 0")
+
+
+def _arrivals(spark: SparkSession, root: str) -> BatchLog:
+    return BatchLog(spark, f"{root}/arrivals", schemas.ARRIVED_DROPOFFS, WINDOW_KEY)
 
 
 def with_history(windows: DataFrame, span: int) -> DataFrame:
@@ -105,7 +127,12 @@ def _score_windows(
     events: DataFrame, root: str, detector: Detector, slack_seconds: int
 ) -> tuple[StreamJob, DataFrame]:
     if detector.seasonal:
-        raise ValueError("seasonal scoring is available in batch runs only")
+        table = StreamTable(events.sparkSession, f"{root}/windows", schemas.WINDOW_METRICS)
+        timing = detector.window_seconds, slack_seconds
+        busy = schemas.conform(closed_windows(events, *timing), table.schema)
+        every = busy.unionByName(seasonal.window_ticks(events, *timing))
+        measuring = StreamJob([table.writer(every, f"{root}/checkpoints/windows")], table)
+        return measuring, seasonal.score_decomposed(table.follow(), detector)
     measuring = measure_windows(events, root, detector.window_seconds, slack_seconds)
     history = with_history(measuring.output.follow(), detector.max_history)
     return measuring, scoring.with_band(history, "dropoff_count", detector)
@@ -119,8 +146,9 @@ def chart_scores(
 ) -> StreamJob:
     """Measure windows, and append every closed window with its band to the table ``scores``."""
     measuring, scored = _score_windows(events, root, detector, slack_seconds)
-    table = StreamTable(events.sparkSession, f"{root}/scores", schemas.SCORED_WINDOW)
-    return StreamJob([*measuring.stages, table.writer(scored, f"{root}/checkpoints/scores")], table)
+    schema = schemas.DECOMPOSED_WINDOW if detector.seasonal else schemas.SCORED_WINDOW
+    table = StreamTable(events.sparkSession, f"{root}/scores", schema)
+    return measuring.then(StreamJob([table.writer(scored, f"{root}/checkpoints/scores")], table))
 
 
 def detect_surges(
@@ -129,11 +157,18 @@ def detect_surges(
     detector: Detector = Detector(),
     slack_seconds: int = SLACK_SECONDS,
 ) -> StreamJob:
-    """Measure windows, and append each closed window that is a surge to the table ``surges``."""
-    measuring, scored = _score_windows(events, root, detector, slack_seconds)
+    """Measure windows, and append each closed window that is a surge to the table ``surges``.
+
+    A seasonal detector also keeps the table ``scores``, which shows what it took for the season.
+    """
+    if detector.seasonal:
+        measuring = chart_scores(events, root, detector, slack_seconds)
+        scored = measuring.output.follow().where("dropoff_count > 0")
+    else:
+        measuring, scored = _score_windows(events, root, detector, slack_seconds)
     found = scoring.surges_among(scored)
     table = StreamTable(events.sparkSession, f"{root}/surges", schemas.SURGE)
-    return StreamJob([*measuring.stages, table.writer(found, f"{root}/checkpoints/surges")], table)
+    return measuring.then(StreamJob([table.writer(found, f"{root}/checkpoints/surges")], table))
 
 
 def track_incidents(alert_stream: DataFrame, root: str) -> StreamJob:

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.jobs.backfill import Dispatcher
@@ -11,11 +12,11 @@ from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.models.calls import Model
 from kerbwatch.operators import agent_answers
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources import schemas
+from kerbwatch.sources import catalog, schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
-from kerbwatch.sources.tables import StreamTable, Table
+from kerbwatch.sources.tables import AppendLog, StreamTable, Table
 from kerbwatch.streaming.detection import detect_surges
-from kerbwatch.streaming.documents import explain_surges
+from kerbwatch.streaming.documents import explain_surges, grow_index, index_documents
 from kerbwatch.streaming.job import StreamJob, per_batch
 
 # Reads the crew list afresh, so that each batch sees it as it stands.
@@ -75,9 +76,64 @@ def respond_to_events(
     )
     actions = dispatcher.actions(events.sparkSession, root)
     actions.declare()
-    acting = per_batch(
-        explaining.output.follow(),
-        lambda batch: dispatcher.respond(batch, roster(), root),
-        f"{root}/checkpoints/actions",
+
+    def retry() -> None:
+        dispatcher.retry(explaining.output, roster(), root)
+
+    def respond(batch: DataFrame) -> None:
+        dispatcher.respond(batch, roster(), root)
+        retry()
+
+    acting = per_batch(explaining.output.follow(), respond, f"{root}/checkpoints/actions")
+    return detecting.then(explaining).then(StreamJob([acting], actions, [retry]))
+
+
+def keep_searchable(
+    messages: DataFrame, root: str, explainer: Explainer = Explainer()
+) -> StreamJob:
+    """Keep the vector table, and the explainer's index if it has one, filled from ``messages``."""
+    job = index_documents(messages, root, explainer.embedder)
+    return job.then(grow_index(job.output, explainer.index, root)) if explainer.index else job
+
+
+def name_tables(
+    spark: SparkSession, root: str, prefix: str = "", dispatcher: Dispatcher = Dispatcher()
+) -> StreamJob:
+    """Declare the growing tables under ``root`` in the catalog, if missing, and keep them fresh.
+
+    A session remembers a table's files, so the job refreshes each name whenever rows arrive. An
+    agent's answers are revised on a retry, which a plain Parquet table can't show; only the actions
+    of the fixed rules get a name.
+    """
+    actions = dispatcher.actions(spark, root)
+    enriched = AppendLog(spark, f"{root}/enriched", schemas.ENRICHED_SURGE, WINDOW_KEY)
+    tables = {
+        "document_vectors": StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR),
+        "zone_anomalies": StreamTable(spark, f"{root}/surges", schemas.SURGE),
+        "enriched_anomalies": enriched,
+    } | ({} if dispatcher.agent else {"ops_actions": actions})
+
+    def named(name: str, table: StreamTable | AppendLog) -> DataStreamWriter:
+        catalog.declare_table(spark, name, table.schema, table.path)
+        checkpoint = f"{root}/checkpoints/named/{name}"
+        return per_batch(table.follow(), lambda _: spark.catalog.refreshTable(name), checkpoint)
+
+    return StreamJob([named(prefix + name, table) for name, table in tables.items()], actions)
+
+
+def run_live(
+    events: DataFrame,
+    messages: DataFrame,
+    roster: Roster,
+    root: str,
+    prefix: str = "",
+    detector: Detector = Detector(),
+    explainer: Explainer = Explainer(),
+    dispatcher: Dispatcher = Dispatcher(),
+) -> StreamJob:
+    """The whole deployment as one job, from both feeds to catalog tables named with ``prefix``."""
+    indexing = keep_searchable(messages, root, explainer)
+    chain = respond_to_events(
+        events, indexing.output, roster, root, detector, explainer, dispatcher
     )
-    return StreamJob([*detecting.stages, *explaining.stages, acting], actions)
+    return indexing.then(chain).then(name_tables(events.sparkSession, root, prefix, dispatcher))

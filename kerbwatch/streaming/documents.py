@@ -2,39 +2,124 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbwatch.functions.vectors import DIMENSIONS, fault
+from kerbwatch.jobs.documents import failed_messages_table, failures_among, rejected_vectors_table
 from kerbwatch.jobs.explanations import Explainer
+from kerbwatch.jobs.indexing import StoredIndex
 from kerbwatch.models.calls import Embedder
 from kerbwatch.models.word_hashing import WORD_HASHING
-from kerbwatch.operators import explain
+from kerbwatch.operators import explain, vector_store
 from kerbwatch.operators.alerts import surges_only
-from kerbwatch.session import cached
+from kerbwatch.operators.keyed import without_keys_of
+from kerbwatch.operators.search import usable_vectors
+from kerbwatch.session import cached, staged
 from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import Schema
-from kerbwatch.sources.tables import AppendLog, StreamTable, Table
-from kerbwatch.streaming.job import StreamJob, per_batch
+from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
+from kerbwatch.streaming.job import StreamJob, per_batch, per_numbered_batch
+
+_RETRIES = "retries"
+_ENTRY = {"entry": "struct<is_added: boolean, id: bigint>"}
 
 
 def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HASHING) -> StreamJob:
     """Embed ``messages`` into the table ``embedded``, and fill the table ``vectors`` from that.
 
     The table in between lets the vector table be rebuilt without paying for the model again. A
-    vector of the wrong length, left there by another model, stops the second stage.
+    vector of the wrong length, left there by another model, stops the second stage. Messages that
+    fail are kept in ``failed_messages_table``. Unless their text is at fault, they are tried again
+    after every batch and at every start.
     """
     spark = messages.sparkSession
-    embedded = StreamTable(spark, f"{root}/embedded", schemas.MESSAGE_VECTOR)
+    embedded = BatchLog(spark, f"{root}/embedded", schemas.MESSAGE_VECTOR, ["message_id"])
     vectors = StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR)
-    fresh = explain.embed_messages(messages, embedder).where("error IS NULL")
+    failed = failed_messages_table(spark, root)
+
+    def attempt(offered: DataFrame, batch: int | str) -> None:
+        outcomes = staged(explain.embed_messages(embedded.unseen(offered, batch), embedder))
+        embedded.append(outcomes.where("error IS NULL"), batch)
+        if not (failures := failures_among(outcomes)).isEmpty():
+            failed.upsert(failures)
+
+    def retry() -> None:
+        if failed.exists() and not (waiting := failed.read().where("status = 'waiting'")).isEmpty():
+            attempt(waiting.selectExpr(*schemas.MESSAGE), _RETRIES)
+            done = without_keys_of(waiting, embedded.unseen(waiting, _RETRIES), failed.keys)
+            failed.upsert(done.withColumn("status", F.lit("recovered")))
+
+    def embed_batch(batch: DataFrame, number: int) -> None:
+        attempt(
+            without_keys_of(batch, failed.read(), failed.keys) if failed.exists() else batch, number
+        )
+        retry()
+
     complaint = f"'expected {embedder.dimensions} values for message ' || message_id"
     checked = embedded.follow().where(
         f"assert_true(size(embedding) = {embedder.dimensions}, {complaint}) IS NULL"
     )
     stages = [
-        embedded.writer(fresh, f"{root}/checkpoints/embedded"),
+        per_numbered_batch(messages, embed_batch, f"{root}/checkpoints/embedded"),
         vectors.writer(checked, f"{root}/checkpoints/vectors"),
     ]
-    return StreamJob(stages, vectors)
+    return StreamJob(stages, vectors, [retry])
+
+
+def grow_index(vectors: StreamTable, index: StoredIndex, root: str) -> StreamJob:
+    """Add the rows of ``vectors`` to ``index`` as they arrive; a missing index starts empty."""
+    if not index.exists():
+        index.build(vectors.read().limit(0))
+    stage = per_batch(vectors.follow(), index.extend, f"{root}/checkpoints/index")
+    return StreamJob([stage], vectors)
+
+
+def store_index(spark: SparkSession, root: str, dimensions: int = DIMENSIONS) -> StoredIndex:
+    """The index of a hosted model's vectors. An ``entry`` is a stored row or an added reply."""
+    return StoredIndex(spark, f"{root}/index", _ENTRY, dimensions)
+
+
+def index_store(stored: DataFrame, root: str, dimensions: int = DIMENSIONS) -> int:
+    """Build ``store_index`` from a raw store. Returns the number of its unusable vectors.
+
+    Those are kept in the ``rejected_vectors_table`` of ``root``.
+    """
+    spark = stored.sparkSession
+    rejected = rejected_vectors_table(spark, root)
+    judged = stored.withColumn("finding", fault("embedding", dimensions))
+    rejected.replace(judged.where("finding IS NOT NULL"))
+    entries = stored.selectExpr("struct(false AS is_added, vector_id AS id) AS entry", "embedding")
+    store_index(spark, root, dimensions).build(entries)
+    return rejected.read().count()
+
+
+def index_replies(replies: DataFrame, root: str, dimensions: int = DIMENSIONS) -> StreamJob:
+    """Add the vectors in an embedding service's ``replies`` to ``store_index`` as they arrive.
+
+    The job's output, ``failed_replies``, has those without a usable vector, each with its finding.
+    """
+    spark = replies.sparkSession
+    failed = StreamTable(spark, f"{root}/failed_replies", schemas.FAILED_REPLY)
+    finding = F.coalesce(F.expr("nullif(outcome, 'ok')"), fault("embedding", dimensions))
+    read = vector_store.read_replies(replies).withColumn("finding", finding)
+    entries = read.where("finding IS NULL").selectExpr(
+        "struct(true AS is_added, reply_id AS id) AS entry", "embedding"
+    )
+    index = store_index(spark, root, dimensions)
+    stages = [
+        per_batch(entries, lambda batch: index.extend(staged(batch)), f"{root}/checkpoints/index"),
+        failed.writer(read.where("finding IS NOT NULL"), f"{root}/checkpoints/failed_replies"),
+    ]
+    return StreamJob(stages, failed)
+
+
+def search_store(questions: DataFrame, root: str, dimensions: int = DIMENSIONS) -> DataFrame:
+    """The best entries of ``store_index`` for each usable question, with their ``source``."""
+    usable = usable_vectors(questions, "alert_id", dimensions=dimensions)
+    hits = store_index(questions.sparkSession, root, dimensions).search(usable)
+    source = "if(entry.is_added, 'added', 'stored') AS source"
+    return hits.selectExpr("alert_id", "hit_rank", source, "entry.id AS entry_id", "score")
 
 
 def explain_surges(

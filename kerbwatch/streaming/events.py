@@ -21,6 +21,12 @@ def ingest(lines: DataFrame, root: str) -> StreamJob:
     return StreamJob(stages, events)
 
 
+def keep_rejected(records: DataFrame, root: str) -> StreamJob:
+    """Append the ``records`` that ``kafka.decode`` rejected to the table ``rejected_records``."""
+    table = StreamTable(records.sparkSession, f"{root}/rejected_records", schemas.REJECTED_RECORD)
+    return StreamJob([table.writer(records, f"{root}/checkpoints/rejected_records")], table)
+
+
 def deduplicate(events: DataFrame, root: str, period_days: int = 1) -> StreamJob:
     """Append each distinct event once, however much later a repeat of it arrives.
 

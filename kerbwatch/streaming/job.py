@@ -1,30 +1,47 @@
 """Running a chain of streaming queries, continuously or until it has caught up."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbwatch.sources.tables import AppendLog, StreamTable, Table
+from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
+
+# State on the executors' disks can outgrow their memory, as it does when a backlog is one batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Streaming queries in the order in which data flows through them, and their result table."""
+    """Streaming queries in the order in which data flows through them, and their result table.
+
+    ``recoveries`` run at every start, and take up work that failed earlier and was put aside.
+    """
 
     stages: Sequence[DataStreamWriter]
-    output: Table | AppendLog | StreamTable
+    output: Table | AppendLog | BatchLog | StreamTable
+    recoveries: Sequence[Callable[[], None]] = ()
+
+    def then(self, following: "StreamJob") -> "StreamJob":
+        """This job and a ``following`` one as a single job with the latter's output."""
+        recoveries = [*self.recoveries, *following.recoveries]
+        return StreamJob([*self.stages, *following.stages], following.output, recoveries)
 
     def start(self, interval: str = "1 second") -> list[StreamingQuery]:
         """Start all stages side by side. They run until they are stopped."""
-        return [stage.trigger(processingTime=interval).start() for stage in self.stages]
+        return list(self._started(processingTime=interval))
 
     def catch_up(self) -> list[StreamingQuery]:
         """Run each stage in turn over the data that has arrived. Returns the finished queries."""
         finished = []
-        for stage in self.stages:
-            query = stage.trigger(availableNow=True).start()
+        for query in self._started(availableNow=True):
             try:
                 query.awaitTermination()
             finally:
@@ -32,10 +49,37 @@ class StreamJob:
             finished.append(query)
         return finished
 
+    def _started(self, **trigger) -> Iterator[StreamingQuery]:
+        for recover in self.recoveries:
+            recover()
+        for stage in self.stages:
+            with _state_on_disk(self.output.spark):
+                query = stage.trigger(**trigger).start()
+            yield query
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply those ``STATE_SETTINGS`` that the user hasn't set, while a query copies the session."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def per_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str
 ) -> DataStreamWriter:
     """A stage that hands each micro-batch to ``handle``, which must be safe to repeat."""
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
-    return writer.option("checkpointLocation", checkpoint)
+    return per_numbered_batch(stream, lambda batch, _number: handle(batch), checkpoint)
+
+
+def per_numbered_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
+) -> DataStreamWriter:
+    """Like ``per_batch``, with the batch's number, which stays the same when it is repeated."""
+    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

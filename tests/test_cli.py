@@ -1,5 +1,7 @@
 """The command line, from files to actions. The lines and notes are made up."""
 
+import json
+
 import pytest
 
 from kerbwatch.cli import main, named_queries
@@ -37,13 +39,40 @@ def test_exported_events_and_notes_lead_to_an_action(spark, run, fleet):
     assert values(actions, "crew_ids", "move_tasks_suppressed") == [(["c1"], True)]
 
 
-def test_watching_uploads_searches_the_loaded_notes(spark, run, fleet):
+def test_watching_uploads_searches_the_loaded_notes(spark, run, fleet, caplog):
     run("export", fleet / "data", fleet / "export")
+    (fleet / "export" / "bad.jsonl").write_text("{cut")
     loaded = run("load-notes", fleet / "notes", fleet / "vectors")
     assert loaded == (0, "0 cleared, 1 found, 1 stored, 0 failed\n")
     inputs = ["--uploads", fleet / "export", "--vectors", fleet / "vectors", "--min-history", 4]
     assert run("watch", fleet / "data", fleet / "out", *inputs, "--once")[0] == 0
     assert values(spark.read.parquet(str(fleet / "out" / "actions")), "event_driven") == [True]
+    rejected = spark.read.parquet(str(fleet / "out" / "rejected_records"))
+    assert values(rejected, "key", "value") == [(b"bad.jsonl", b"{cut")]
+    assert "1 rejected records" in caplog.text
+
+
+def test_a_published_log_can_be_watched(spark, run, fleet):
+    run("export", fleet / "data", fleet / "export")
+    assert run("publish", fleet / "export", fleet / "events", "--log", fleet / "log")[0] == 0
+    inputs = ["--log", fleet / "log", "--min-history", 4, "--table-prefix", "watched_"]
+    assert run("watch", fleet / "data", fleet / "out", *inputs, "--once")[0] == 0
+    assert values(spark.table("watched_ops_actions"), "dropoff_count") == [45]
+
+
+def test_an_index_is_built_extended_and_searched(spark, run, fleet, caplog):
+    data, east, north = fleet / "data", [1.0] + [0.0] * 1023, [0.0, 1.0] + [0.0] * 1022
+    stored = [(5, None, None, east), (6, None, None, north), (7, None, None, [1.0])]
+    replies = [(1, 1, 200, json.dumps({"data": [{"embedding": east}]})), (2, 1, 429, None)]
+    Inbox(spark, str(data), "document_vectors").deliver(stored)
+    Inbox(spark, str(data), "embedding_replies").deliver(replies)
+    Inbox(spark, str(data), "question_vectors").deliver([(1, east)])
+    assert "leaving out 1 unusable" in run("build-index", data, fleet / "out")[1]
+    assert run("stream", "replies", data, fleet / "out", "--once")[0] == 0
+    assert "1 failed replies" in caplog.text
+    assert run("search", data, fleet / "out", "--output", fleet / "hits")[0] == 0
+    found = values(spark.read.parquet(str(fleet / "hits")), "hit_rank", "source", "entry_id")
+    assert found == [(1, "stored", 5), (2, "added", 1), (3, "stored", 6)]
 
 
 def test_models_are_named_by_module_and_attribute(run, fleet):

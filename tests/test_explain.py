@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from kerbwatch.functions import wording
-from kerbwatch.jobs.explanations import Explainer, enrich_alerts, record_answers
+from kerbwatch.jobs.explanations import NOT_SEARCHED, Explainer, enrich_alerts, record_answers
 from kerbwatch.models.calls import Embedder, Model
 from kerbwatch.operators import explain
 from kerbwatch.plans import retrieval
@@ -91,6 +91,7 @@ def test_the_users_models_search_and_word_the_cause(spark, root):
     assert answered["anomaly_reason"] == "gala"
     assert failed["top_chunk_1"] == NOTES[1][2]
     assert failed["anomaly_reason"].startswith("No event was found")
+    assert (answered["writer_error"], failed["writer_error"]) == (None, "TimeoutError: slow")
 
 
 def test_a_question_that_cannot_be_embedded_fails_the_job(spark, root):
@@ -119,18 +120,31 @@ def test_prompts_hold_their_parts_in_order(spark, data_dir, sql):
 
 def test_every_surge_gets_an_answer_from_its_own_documents(spark, data_dir, sql):
     best = {row["alert_id"]: row["top_chunk_1"] for row in sql(FLAT_HITS)}
+    searched = {row["alert_id"] for row in sql(FLAT_HITS) if row["hit_count"]}
     answers = rows(retrieval.model_explanations(spark, data_dir))
     assert len(answers) == len(sql(DESCRIPTIONS))
     for row in answers:
         if best.get(row["alert_id"]):
             assert row["anomaly_reason"].split('"')[1] in best[row["alert_id"]]
-        else:
+        elif row["alert_id"] in searched:
             assert row["anomaly_reason"].startswith("No document")
+        else:
+            assert (row["anomaly_reason"], row["error"]) == (None, NOT_SEARCHED)
 
 
 def test_reasons_name_the_best_ranked_active_event(spark, data_dir, sql):
     worst_first = sql(f"FROM ({ACTIVE_EVENTS}) ORDER BY hit_rank DESC")
     names = {row["alert_id"]: row["event_name"] or "an unnamed event" for row in worst_first}
-    for alert_id, event_driven, reason in retrieval.anomaly_reasons(spark, data_dir).collect():
-        assert event_driven == (alert_id in names)
-        assert names.get(alert_id, "No event was found") in reason
+    searched = {row["alert_id"] for row in sql(FLAT_HITS) if row["hit_count"]}
+    found = retrieval.anomaly_reasons(spark, data_dir).collect()
+    for alert_id, event_driven, reason, was_searched in found:
+        assert (event_driven, was_searched) == (alert_id in names, alert_id in searched)
+        otherwise = "No event was found" if was_searched else "No documents were retrieved"
+        assert names.get(alert_id, otherwise) in reason
+
+
+def test_an_unsearched_alert_is_answered_once_it_has_a_prompt(spark, root):
+    alerts, writer = frame(spark, "surge_alerts", [alert(1)]), Model(lambda prompt: "a fair")
+    for prompt, stored in (("string(NULL)", (None, NOT_SEARCHED)), ("'why?'", ("a fair", None))):
+        table = record_answers(alerts.selectExpr("*", f"{prompt} AS prompt"), root, writer)
+        assert values(table.read(), "anomaly_reason", "error") == [stored]

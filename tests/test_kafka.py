@@ -1,8 +1,16 @@
 """The records of the event topic. Brokers and the Avro codec come from optional Spark packages."""
 
+import json
+
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from kerbwatch.cli import main
+from kerbwatch.jobs.events import export
+from kerbwatch.operators import metrics
 from kerbwatch.sources import kafka
+from kerbwatch.sources.event_log import EventFiles
+from kerbwatch.streaming.detection import measure_windows
 from tests.support import at, event, frame, rows, values
 
 
@@ -10,10 +18,11 @@ def test_json_records_are_keyed_by_rider_and_decode_to_the_same_events(spark):
     # The address and the corrupt record are made up for the test.
     events = frame(spark, "ride_events", [event(), event(at(days=1), rider_email="é@example.test")])
     corrupt = spark.sql("SELECT binary('k') AS key, binary('{cut') AS value")
-    topic = kafka.EventTopic("unused")
-    records = topic.encode(events)
+    records = kafka.encode(events)
     assert values(records, "string(key)") == ["rider@example.test", "é@example.test"]
-    assert rows(topic.decode(records.union(corrupt))) == rows(events.drop("published_ts"))
+    decoded, rejected = kafka.decode(records.union(corrupt))
+    assert rows(decoded) == rows(events.drop("published_ts"))
+    assert values(rejected, "key", "value", "reject_reason") == [(b"k", b"{cut", "malformed")]
 
 
 def test_the_registry_header_is_a_zero_byte_and_the_schema_id(spark):
@@ -22,3 +31,35 @@ def test_the_registry_header_is_a_zero_byte_and_the_schema_id(spark):
         b"\x00\x00\x00\x01\x02\x00\xff",
         b"\x00\xff",
     )
+
+
+def by_rider(spark):
+    """Two riders' events over an hour with one busy minute, stored by rider as a table has them."""
+    seconds = [*range(0, 3600, 50), *[1800] * 60]
+    log = [event(at(seconds=n), rider_email=rider) for rider in "ab" for n in seconds]
+    return frame(spark, "ride_events", [*log, event(at(hours=2), event_type="pickup")])
+
+
+def test_a_published_log_is_watched_in_deliveries_without_late_rows(spark, root):
+    events, log = by_rider(spark), EventFiles(f"{root}/log", options={"maxFilesPerTrigger": "1"})
+    log.publish(events.limit(3))
+    for deliveries in (range(5, 20), [0]):
+        log.publish(events, slice_rows=70)
+        job = measure_windows(kafka.decode(log.follow(spark))[0], root)
+        (query,) = job.catch_up()
+        assert sum(progress.numInputRows > 0 for progress in query.recentProgress) in deliveries
+        assert rows(job.output.read()) == rows(metrics.window_metrics(events))
+
+
+def test_the_topic_gets_the_options_and_the_events_in_time_order(spark, root, monkeypatch, caplog):
+    upload, sent = export(by_rider(spark), f"{root}/upload"), []
+
+    def record(writer, **options):
+        sent.extend(json.loads(row.value)["event_ts"] for row in writer._df.collect())
+        assert (options["format"], options["kafka.linger.ms"]) == ("kafka", "1=0")
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    arguments = ["--brokers", "unused", "--option", "kafka.linger.ms=1=0"]
+    assert main(["publish", upload, f"{root}/events", *arguments]) == 0
+    assert len(sent) == by_rider(spark).count() and sent == sorted(sent)
+    assert "count twice" in caplog.text

@@ -1,12 +1,15 @@
 """The properties of the physical plans on which work at scale depends."""
 
+import random
 import re
 
 import pytest
 
+from kerbwatch.jobs.documents import index_messages
 from kerbwatch.operators import explain, notes, search, surges, uploads
-from kerbwatch.plans import detection, dispatch, documents, events, fleet, retrieval
+from kerbwatch.plans import detection, dispatch, documents, events, fleet, learning, retrieval
 from kerbwatch.sources.inputs import read_table
+from tests.support import Inbox, alert
 
 
 @pytest.fixture
@@ -30,8 +33,8 @@ def test_detection_reads_five_columns_once_and_stays_in_the_jvm(spark, data_dir,
 def test_filtering_checked_lines_parses_each_line_once(spark, data_dir, plan):
     lines = read_table(spark, data_dir, "ride_event_lines")
     text = plan(uploads.valid_lines(uploads.check_lines(lines)))
-    for_plain_lines, for_unusual_lines = re.findall(r"from_json\(StructField\((\w+)", text)
-    assert (for_unusual_lines, for_plain_lines) == ("_sealed", "event_id")
+    # One parser for plain lines and one for unusual ones; two more for those with repeated keys.
+    assert re.findall(r"from_json\(StructField\((\w+)", text) == ["event_id", *["_sealed"] * 3]
     assert "Exchange" not in text
 
 
@@ -80,3 +83,26 @@ def test_each_side_of_a_search_in_blocks_shuffles_once(spark, data_dir, plan):
 )
 def test_every_join_has_a_key(spark, data_dir, plan, query):
     assert not re.search("CartesianProduct|NestedLoopJoin", plan(query(spark, data_dir)))
+
+
+def test_few_hits_fetch_their_texts_without_shuffling_the_corpus(spark, root):
+    texts = [random.Random(n).randbytes(2000).hex(" ", 50) for n in range(60)]
+    vectors = [[n + 1.0, 1.0] + [0.0] * 1022 for n in range(60)]
+    messages = Inbox(spark, root, "event_documents").deliver(zip(range(60), texts, texts))
+    Inbox(spark, root, "document_vectors").deliver(zip(range(60), "d" * 60, texts, vectors))
+    Inbox(spark, root, "question_vectors").deliver([(1, vectors[0])])
+    surge = Inbox(spark, root, "surge_alerts").deliver([alert(1)]).read()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    try:
+        for result in (
+            explain.enrich(surge, index_messages(messages.read(), f"{root}/vectors").read()),
+            retrieval.top_hits_wide(spark, root),
+            learning.learned_document_search(spark, root),
+        ):
+            assert result.collect()
+            final = result._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+            steps = re.findall(r"Exchange|\w+Join|FileScan.*(?:chunk|document_text)#", final)
+            (scan,) = (n for n, step in enumerate(steps) if step.startswith("FileScan"))
+            assert steps[scan - 1] == "BroadcastHashJoin"
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

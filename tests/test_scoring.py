@@ -173,7 +173,7 @@ def test_the_seasonal_switch_applies_to_the_surge_table(spark):
 
 
 def test_the_parts_add_up_on_the_sample(spark, data_dir):
-    misfit = "max(abs(trend + seasonal + remainder - dropoff_count))"
+    misfit = "max(abs(trend + season + remainder - dropoff_count))"
     scored = stl_anomaly_scores(spark, data_dir)
     windows, worst, flagged = scored.selectExpr("count(*)", misfit, "count_if(is_anomaly)").first()
     assert windows == zone_window_metrics_filled(spark, data_dir).count()

@@ -1,27 +1,36 @@
 """Continuous jobs over several deliveries, restarted after each. All inputs are made up."""
 
 import json
+import os
 import random
 import time
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbwatch.jobs.backfill import backfill
-from kerbwatch.jobs.documents import index_messages
-from kerbwatch.models.word_hashing import word_hashing
+from kerbwatch.jobs.backfill import Dispatcher, backfill
+from kerbwatch.jobs.documents import failed_messages_table, index_messages
+from kerbwatch.jobs.explanations import Explainer
+from kerbwatch.jobs.indexing import MESSAGE_ENTRY, StoredIndex
+from kerbwatch.models.calls import Embedder, Model
+from kerbwatch.models.offline import RULE_AGENT
+from kerbwatch.models.word_hashing import WORD_HASHING, word_hashing
 from kerbwatch.operators import alerts as alert_rules
-from kerbwatch.operators import surges
+from kerbwatch.operators import metrics, seasonal, surges
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources.schemas import EVENT
+from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, EVENT
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
+from kerbwatch.streaming.job import STATE_SETTINGS
+from kerbwatch.streaming.losses import count_losses
 from tests.support import (
     GALA,
     MILLI,
     Inbox,
     alert,
+    assert_same_rows,
     at,
     call,
     event,
@@ -85,18 +94,57 @@ def test_a_late_event_does_not_overwrite_a_vehicles_state(spark, root):
     ]
 
 
+def counting_windows(stream, root):
+    return detection.count_arrivals(stream, root).then(detection.measure_windows(stream, root))
+
+
+def wait_until(condition, queries):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        assert not any(query.awaitTermination(0.1) for query in queries)
+
+
+def test_a_file_dated_far_back_is_still_read(spark, root):
+    inbox = Inbox(spark, root, "agent_calls").deliver([call(1, None)])
+    dispatching.log_agent_actions(inbox.stream(), root).catch_up()
+    month_ago = time.time() - 30 * 86_400
+    os.utime(inbox.deliver([call(2, None)]).folder / "1.parquet", (month_ago, month_ago))
+    job = dispatching.log_agent_actions(inbox.stream(), root)
+    job.catch_up()
+    assert values(job.output.read(), "call_id") == [1, 2]
+
+
+def test_a_crowded_window_is_a_few_state_rows_on_disk(spark, root):
+    inbox = Inbox(spark, root, "ride_events").deliver(series([500]))
+    (query,) = detection.measure_windows(inbox.stream(), root).catch_up()
+    states = query.lastProgress.stateOperators
+    assert sum(state.numRowsTotal for state in states) == detection.VEHICLE_SHARDS
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in states)
+    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
 def test_any_event_closes_a_window_and_a_closed_window_stays_closed(spark, root):
     inbox, closing = Inbox(spark, root, "ride_events"), at(minutes=5, seconds=5)
 
     def deliver(*records):
-        job = detection.measure_windows(inbox.deliver(records).stream(), root)
-        dropped = detection.report_late_data(job.catch_up())
+        job = counting_windows(inbox.deliver(records).stream(), root)
+        job.catch_up()
+        dropped = count_losses(spark, root).late_dropoffs
         return values(job.output.read(), "dropoff_count", "unique_vehicles"), dropped
 
     assert deliver(event(), event(closing - MILLI, event_type="pickup")) == ([], 0)
     assert deliver(event(), event(closing, event_type="pickup")) == ([(2, 1)], 0)
     assert deliver(event(vehicle_id="late")) == ([(2, 1)], 1)
 
+    queries = counting_windows(inbox.stream(), root).start("200 milliseconds")
+    try:
+        inbox.deliver([event(vehicle_id="late")] * 5)
+        wait_until(lambda: count_losses(spark, root).late_dropoffs == 6, queries)
+    finally:
+        for query in queries:
+            query.stop()
+
 
 def test_streamed_surges_equal_those_of_a_batch_run(spark, root):
     chance, detector = random.Random(29), Detector(min_history=3, max_history=6, confidence=90)
@@ -113,6 +161,29 @@ def test_streamed_surges_equal_those_of_a_batch_run(spark, root):
     assert rows(streamed) == expected
 
 
+def test_the_live_seasonal_detector_equals_a_batch_run(spark, root):
+    chance, detector = random.Random(37), Detector(3600, 8, 72, 99, seasonal=True)
+    hours = [(zone, hour) for zone in ("Quay", "Park") for hour in range(7, 24 * 6 + 3)]
+    log = [
+        each
+        for zone, hour in hours
+        if zone == "Quay" or hour // 24 not in (2, 6) and 9 < hour % 24 < 15
+        for each in series([chance.choice([0, 1, 2, 3] * 9 + [25])], 12 * hour, zone=zone)
+    ]
+    log.append(event(at(days=6, hours=9, seconds=5), zone="Pier", event_type="pickup"))
+    log.sort(key=lambda each: each["event_ts"])
+    inbox = Inbox(spark, root, "ride_events")
+    deliveries = batched(log, len(log) // 3 + 1)
+    found = feed(inbox, deliveries, lambda stream: detection.detect_surges(stream, root, detector))
+    assert_same_rows(found, rows(surges.detect(inbox.read(), detector)))
+    assert not found.isEmpty()
+
+    filled = metrics.fill_gaps(metrics.window_metrics(inbox.read(), 3600), inbox.read(), 3600)
+    expected = rows(seasonal.score_decomposed(filled, detector).selectExpr(*DECOMPOSED_WINDOW))
+    closed = [row for row in expected if row["window_time"] < at(days=6, hours=9)]
+    assert_same_rows(spark.read.parquet(f"{root}/scores"), closed)
+
+
 def test_an_alert_that_bridges_two_incidents_unites_them(spark, root, monkeypatch):
     inbox = Inbox(spark, root, "surge_alerts")
     apart = [alert(1, 0), alert(2, 1), alert(3, 3), alert(4, 3), alert(5, 2, is_surge=False)]
@@ -151,6 +222,68 @@ def test_a_surge_is_explained_from_the_documents_known_when_it_arrives(spark, ro
     assert values(enriched, "alert_id", "event_driven") == [(1, False), (2, True)]
 
 
+def unless_down(function, outage: Path):
+    """``function``, timing out for as long as the file ``outage`` exists."""
+
+    def call_service(text):
+        if outage.exists():
+            raise TimeoutError("the service is down")
+        return function(text)
+
+    return call_service
+
+
+def test_documents_that_met_an_outage_are_embedded_at_the_next_start(spark, root):
+    outage, notes = Path(root, "outage"), Inbox(spark, root, "event_documents")
+    embedder = Embedder(unless_down(WORD_HASHING.call, outage))
+
+    def run():
+        job = documents.index_documents(notes.stream(), root, embedder)
+        job.catch_up()
+        statuses = values(failed_messages_table(spark, root).read(), "message_id", "status")
+        return values(job.output.read(), "message_id"), [status for _, status in statuses]
+
+    outage.touch()
+    notes.deliver([GALA, (8, "blank", "* * *"), (9, "none", None)])
+    assert run() == ([], ["waiting", "waiting", "rejected"])
+    outage.unlink()
+    assert run() == run() == ([7], ["recovered", "rejected", "rejected"])
+    assert count_losses(spark, root).failed_messages == 2
+
+
+def test_a_surge_on_which_the_agent_failed_gets_its_request_at_the_next_start(spark, root):
+    outage, crews = Path(root, "outage"), frame(spark, "swap_crews", [("c1", "Quay", True)])
+    vectors = index_messages(frame(spark, "event_documents", [GALA]), f"{root}/vectors")
+    rides = Inbox(spark, root, "ride_events").deliver(series([2, 4, 2, 4, 20, 3, 3]))
+    dispatcher = Dispatcher(Model(unless_down(RULE_AGENT.call, outage)))
+    job = dispatching.respond_to_events(
+        rides.stream(), vectors, lambda: crews, root, Detector(min_history=4), dispatcher=dispatcher
+    )
+    outage.touch()
+    job.catch_up()
+    assert values(job.output.read(), "outcome") == ["failed"]
+    outage.unlink()
+    job.catch_up()
+    assert values(job.output.read(), "outcome") == ["answered"]
+    assert values(spark.read.parquet(f"{root}/outbox"), "window_time") == [window_time(4)]
+
+
+def test_a_later_surge_finds_a_new_document_and_the_named_tables_fill(spark, root):
+    notes, rides = Inbox(spark, root, "event_documents"), Inbox(spark, root, "ride_events")
+    crews = frame(spark, "swap_crews", [])
+    index = StoredIndex(spark, f"{root}/index", MESSAGE_ENTRY)
+    settings = "grown_", Detector(min_history=4, confidence=95), Explainer(index=index)
+    for note, counts, first in [
+        ((1, "fair", "A fair"), [2, 4, 2, 4, 20, 3, 3], 0), (GALA, [90, 1, 1], 9)
+    ]:
+        streams = rides.deliver(series(counts, first)).stream(), notes.deliver([note]).stream()
+        dispatching.run_live(*streams, lambda: crews, root, *settings).catch_up()
+        for name in ("document_vectors", "zone_anomalies", "enriched_anomalies", "ops_actions"):
+            assert spark.table(f"grown_{name}").count() == 1 + bool(first)
+    actions = spark.table("grown_ops_actions")
+    assert values(actions, "hit_message_ids", "event_driven") == [([1], False), ([7, 1], True)]
+
+
 def test_vectors_of_another_length_stay_out_of_the_vector_table(spark, root):
     notes = Inbox(spark, root, "event_documents").deliver([GALA])
     embedding, _ = documents.index_documents(notes.stream(), root, word_hashing(8)).stages
@@ -210,12 +343,10 @@ def test_the_running_chain_ends_with_the_actions_of_a_backfill(spark, root):
     def chain():
         return dispatching.respond_to_events(inbox.stream(), vectors, lambda: crews, root, detector)
 
-    queries, deadline = chain().start("500 milliseconds"), time.monotonic() + 120
+    queries = chain().start("500 milliseconds")
     try:
         inbox.deliver(series([2, 4, 2, 4, 20, 3, 3]))
-        while not any(progress.numInputRows for progress in queries[-1].recentProgress):
-            assert time.monotonic() < deadline
-            assert not any(query.awaitTermination(0.1) for query in queries)
+        wait_until(lambda: any(each.numInputRows for each in queries[-1].recentProgress), queries)
     finally:
         for query in queries:
             query.stop()
