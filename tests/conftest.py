@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{os.environ.get('TEST_TABLES', 'sf0.01')}"
 
 
