@@ -5,10 +5,13 @@ which stages read the ``labels`` and ``benchmark`` tables. In every stage a null
 empty, other columns pass through whatever their names, and an empty input gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.llm import credentials, decontamination, near_duplicates, queries, toxicity
-from kerbwatch.session import staged
+from kerbwatch.session import build_session, scratch_folder
+from kerbwatch.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +51,31 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, storing each result as Parquet for the next."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
+
+    The results go to ``output``, or else to the shared scratch space. A run that is repeated with
+    the same ``output`` resumes after the last stage that was completed there.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        results = VersionedFolder(spark, f"{output}/{name}")
+        if not results.live():
+            with results.new_version() as folder:
+                stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(results.current())
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="the folder for every stage's result")
+    args = parser.parse_args()
+    print(f"{run(build_session(), args.data_dir, args.output).count()} rows in the batch plan")
+
+
+if __name__ == "__main__":
+    main()
