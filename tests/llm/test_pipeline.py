@@ -41,6 +41,9 @@ def test_each_stage_acts_on_its_own_case_and_leaves_the_rest(spark, root):
     assert {row.doc_id for row in batches if row.batch_id is None} == {300, 301}
 
 
-def test_empty_tables(spark, root):
+def test_empty_tables_and_a_resumed_run(spark, root, monkeypatch):
     write_tables(spark, root, [], [], [])
-    assert corpus_pipeline.run(spark, root).count() == 0
+    assert corpus_pipeline.run(spark, root, f"{root}/out").count() == 0
+    finished = [(name, None) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
+    assert "batch_id" in corpus_pipeline.run(spark, root, f"{root}/out").columns
