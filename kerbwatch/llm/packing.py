@@ -70,6 +70,40 @@ def plan_batches(lengths: DataFrame, batching: Batching = Batching()) -> DataFra
     return placed.unionByName(sequences.where("n_tokens = 0"), allowMissingColumns=True)
 
 
+def fill_batches(
+    plan: DataFrame, parts: DataFrame, pad_id: int, batching: Batching = Batching()
+) -> DataFrame:
+    """The batches of a ``plan`` as padded token ids, from the ``parts`` of ``tokens.encode_texts``.
+
+    Returns per batch_id its ``doc_ids``, ``lengths`` and ``input_ids``, each in the order of the
+    slots. Tokens are found by id, so sequences without one are left out, and rows that share an id
+    must have the same text.
+    """
+    size = batching.max_length
+    before = F.sum(F.size("ids")).over(Window.partitionBy("doc_id").orderBy("part")) - F.size("ids")
+    placed = parts.where("size(ids) > 0").dropna(subset="doc_id").dropDuplicates(["doc_id", "part"])
+    fragments = (
+        placed.withColumn("first", before)
+        .selectExpr(
+            "*", f"explode(sequence(first div {size}, (first + size(ids)) div {size})) piece"
+        )
+        .withColumn("start", F.greatest(F.col("piece") * size - F.col("first"), F.lit(0)))
+        .withColumn("end", (F.col("piece") + 1) * size - F.col("first"))
+        .withColumn("ids", F.expr("slice(ids, int(start + 1), int(end - start))"))
+    )
+    joined = F.expr("flatten(sort_array(collect_list(struct(part, ids))).ids) AS ids")
+    sequences = plan.join(fragments.groupBy("doc_id", "piece").agg(joined), ["doc_id", "piece"])
+    padded = F.concat("ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.size("ids")))
+    slots = F.collect_list(F.struct("slot", "doc_id", "n_tokens", padded.alias("ids")))
+    return (
+        sequences.groupBy("batch_id")
+        .agg(F.sort_array(slots).alias("slots"))
+        .selectExpr(
+            "batch_id", "slots.doc_id doc_ids", "slots.n_tokens lengths", "slots.ids input_ids"
+        )
+    )
+
+
 def optimal_boundaries(histogram: dict[int, int], buckets: int) -> list[int]:
     """The upper lengths of up to ``buckets`` buckets that pad ``histogram`` (length: count) least.
 

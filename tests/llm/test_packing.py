@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from kerbwatch.llm import queries
-from kerbwatch.llm.packing import Batching, optimal_boundaries, plan_batches
+from kerbwatch.llm.packing import Batching, fill_batches, optimal_boundaries, plan_batches
 from tests.llm.support import bag
 
 
@@ -68,6 +68,28 @@ def test_odd_rows_and_a_crowded_bucket(spark):
     assert plan_batches(table.limit(0), batching).count() == 0
 
 
+def test_filled_batches_hold_each_sequence_in_its_slot(spark):
+    texts = {1: list(range(1, 41)), 2: [7, 8, 9], 3: [], 4: list(range(100, 116))}
+    parts = [
+        (doc_id, part, ids[11 * part : 11 * part + 11])
+        for doc_id, ids in [*texts.items(), (2, texts[2])]
+        for part in range(len(ids) // 11 + 1)
+    ]
+    lengths = [(doc_id, len(ids)) for doc_id, ids in [*texts.items(), (2, texts[2])]]
+    batching = Batching(max_length=16, buckets=2, token_budget=32)
+    plan = plan_batches(spark.createDataFrame(lengths, "doc_id bigint, n_tokens int"), batching)
+    table = spark.createDataFrame(parts, "doc_id bigint, part int, ids array<int>")
+    batches = {row.batch_id: row for row in fill_batches(plan, table, 0, batching).collect()}
+    sequences = plan.dropna().collect()
+    assert sum(len(batch.doc_ids) for batch in batches.values()) == len(sequences) == 6
+    for row in sequences:
+        ids = texts[row.doc_id][row.token_start :][: row.n_tokens]
+        padding = [0] * (row.padded_length - len(ids))
+        assert [
+            field[row.slot] for field in batches[row.batch_id][1:]
+        ] == [row.doc_id, len(ids), ids + padding]
+
+
 def test_the_sample_corpus(spark, data_dir):
     plan = queries.length_batches(spark, data_dir).collect()
     lengths = queries.token_counts(spark, data_dir).select("doc_id", "n_tokens").collect()
