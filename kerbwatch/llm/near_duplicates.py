@@ -25,7 +25,7 @@ from kerbwatch.llm.rows import texts_of
 from kerbwatch.session import staged
 
 _SKETCH_WORDS = 32
-_FIRST_QUOTA = 4
+_FIRST_QUOTA = 8
 _SIGNATURE = (
     "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>, sketch array<bigint>"
 )
@@ -45,7 +45,7 @@ class TensoredMinHash:
     similarity: float = 0.8
     hashes_per_half: int = 4
     miss_probability: float = 5e-6
-    tile_rows: int = 512
+    tile_rows: int = 2048
 
     def __post_init__(self):
         if not 0 < self.similarity <= 1 or not 0 < self.miss_probability < 1:
@@ -82,16 +82,12 @@ def duplicate_groups(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash(
     signatures = staged(texts.mapInArrow(lambda batches: _sign(batches, scheme), _SIGNATURE))
     linkable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     copies = _equal_sets(linkable)
-    originals = linkable.join(copies.selectExpr("a AS doc_id", "digest"), ["doc_id", "digest"], "anti")
-    members = _bucket_members(originals, scheme)
-    candidates = staged(members.select("doc_id").distinct()).hint("shuffle_hash")
-    components = _link(
-        members,
-        copies.select("a", "b"),
-        staged(texts.join(candidates, "doc_id", "semi")),
-        linkable.select("doc_id", "n_shingles", "sketch"),
-        scheme,
+    originals = linkable.join(
+        copies.selectExpr("a AS doc_id", "digest"), ["doc_id", "digest"], "anti"
     )
+    members = _bucket_members(originals, scheme)
+    sketches = linkable.select("doc_id", "n_shingles", "sketch")
+    components = _link(members, copies.select("a", "b"), texts, sketches, scheme)
     labelled = _with_component(signatures.select("doc_id", "n_shingles"), components)
     return labelled.selectExpr(
         "doc_id", "n_shingles", "component AS component_id", "doc_id <=> component AS kept"
@@ -170,38 +166,39 @@ def _equal_sets(signatures: DataFrame) -> DataFrame:
 
 
 def _bucket_members(signatures: DataFrame, scheme: TensoredMinHash) -> DataFrame:
-    """(bucket, doc_id, pivot, tables) for each set of documents that share a table key.
+    """(bucket, doc_id, pivot, size) for each set of documents that share a table key.
 
     A key can only be shared if both its halves are, so the other halves are dropped before they
-    are paired. Buckets with the same members count once, with the number of their ``tables``.
+    are paired. Buckets with the same members count once. The pivot is the member with the
+    commonest halves, which among near copies is the least edited.
     """
     halves = signatures.select("doc_id", F.posexplode("halves").alias("place", "half"))
-    shared = staged(halves.groupBy("half").count().where("count > 1").select("half"))
     is_left = F.col("place") < scheme.collection_size
     collections = (
-        halves.join(shared, "half", "semi")
+        halves.join(staged(halves.groupBy("half").count().where("count > 1")), "half")
         .groupBy("doc_id")
         .agg(
             F.collect_set(F.when(is_left, F.col("half"))).alias("lefts"),
             F.collect_set(F.when(~is_left, F.col("half"))).alias("rights"),
+            F.sum("count").alias("centrality"),
         )
     )
     keys = staged(
-        collections.select("doc_id", "rights", F.explode("lefts").alias("left"))
-        .select("doc_id", "left", F.explode("rights").alias("right"))
-        .select("doc_id", F.xxhash64("left", "right").alias("bucket"))
+        collections.select("*", F.explode("lefts").alias("left"))
+        .select("*", F.explode("rights").alias("right"))
+        .select("doc_id", "centrality", F.xxhash64("left", "right").alias("bucket"))
     )
     buckets = keys.groupBy("bucket").agg(
-        F.min("doc_id").alias("pivot"),
-        F.max("doc_id").alias("last"),
+        F.max(F.struct("centrality", F.col("doc_id").alias("id"))).alias("pivot"),
+        F.count("*").alias("size"),
         F.sum(F.xxhash64("doc_id").cast("decimal(20, 0)")).alias("roster"),
     )
     distinct = (
-        buckets.where("pivot != last")
-        .groupBy("pivot", "roster")
-        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("tables"))
+        buckets.where("size > 1")
+        .groupBy("pivot", "size", "roster")
+        .agg(F.min("bucket").alias("bucket"))
     )
-    return staged(keys.join(staged(distinct.drop("roster")), "bucket"))
+    return staged(keys.drop("centrality").join(staged(distinct.drop("roster")), "bucket"))
 
 
 def _link(
@@ -213,31 +210,48 @@ def _link(
 ) -> DataFrame:
     """The components of ``links`` and of all true links within buckets, without listing them all.
 
-    Each document is first tested against one pivot, which settles a group of near copies in linear
+    Each document is first tested against its most central pivot, which links near copies in linear
     time. Then only pairs across components matter. They are tested closest first, in rounds with
     a growing quota per document, until none is left.
     """
-    stars = (
-        members.where("doc_id != pivot")
-        .groupBy("doc_id", "pivot")
-        .agg(F.sum("tables").alias("tables"))
-        .groupBy(F.col("doc_id").alias("a"))
-        .agg(F.min_by("pivot", F.struct(-F.col("tables"), "pivot")).alias("b"))
+    ties = staged(members.groupBy("doc_id", "pivot").agg(F.sum("size").alias("mates")))
+    candidates = staged(
+        ties.groupBy("doc_id").agg(F.max("pivot")["id"].alias("hub"), F.sum("mates").alias("mates"))
+    )
+    texts, sketches = (
+        staged(rows.join(candidates.hint("shuffle_hash"), "doc_id", "semi"))
+        for rows in (texts, sketches)
     )
-    links = links.union(_confirmed(staged(stars), texts, scheme))
-    quota, exhausted = _FIRST_QUOTA, False
-    components = connected_components(links)
+    stars = candidates.where("doc_id != hub").selectExpr("doc_id AS a", "hub AS b")
+    links = links.union(_confirmed(stars, texts, scheme))
+    crowds = _crowds(members, ties, candidates)
+    components, quota, exhausted = connected_components(links), _FIRST_QUOTA, False
     while not exhausted:
-        pairs = _closest_strangers(members, components, sketches, scheme, quota)
+        pairs = _closest_strangers(_with_component(crowds, components), sketches, scheme, quota)
         deepest = pairs.agg(F.max("rank")).first()[0]
         if deepest is None:
             break
         links = links.union(_confirmed(pairs, texts, scheme))
-        components = connected_components(links)
-        quota, exhausted = 8 * quota, deepest < quota
+        components, quota, exhausted = connected_components(links), 8 * quota, deepest < quota
     return components
 
 
+def _crowds(members: DataFrame, ties: DataFrame, candidates: DataFrame) -> DataFrame:
+    """(crowd, doc_id): groups within which lie all pairs of bucket mates.
+
+    Similar texts meet in hundreds of overlapping buckets. Where a connected set of buckets has
+    fewer pairs than its buckets add up to, it is one crowd; elsewhere each bucket is.
+    """
+    unions = connected_components(ties.selectExpr("doc_id AS a", "pivot.id AS b"))
+    placed = _with_component(candidates, unions)
+    pairs = placed.groupBy("component").agg(
+        F.expr("pow(count(*), 2) <= sum(double(mates)) AS is_dense")
+    )
+    dense = placed.join(staged(pairs.where("is_dense")), "component", "semi")
+    merged = staged(dense.selectExpr("component AS crowd", "doc_id"))
+    return merged.union(staged(members.join(merged, "doc_id", "anti").select("bucket", "doc_id")))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     """Those ``pairs`` (a, b) whose full sets are similar enough."""
 
@@ -252,25 +266,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> D
 
 
 def _closest_strangers(
-    members: DataFrame,
-    components: DataFrame,
-    sketches: DataFrame,
-    scheme: TensoredMinHash,
-    quota: int,
+    members: DataFrame, sketches: DataFrame, scheme: TensoredMinHash, quota: int
 ) -> DataFrame:
-    """(a, b, rank): the ``quota`` closest bucket mates b of a that are in another component.
+    """(a, b, rank): the ``quota`` closest members b of a's crowds that are in another component.
 
-    Only documents outside their bucket's largest component look for partners, and a large bucket
-    is cut into tiles. Sizes and sketches rule pairs out by bounds that never reject a true link.
+    Only documents outside their crowd's largest component look for partners, and a large crowd is
+    cut into tiles. Sizes and sketches rule pairs out by bounds that never reject a true link.
     """
-    labelled = _with_component(members.select("bucket", "doc_id"), components)
-    shares = labelled.groupBy("bucket", "component").count()
-    buckets = shares.groupBy("bucket").agg(
+    shares = members.groupBy("crowd", "component").count()
+    crowds = shares.groupBy("crowd").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"),
         F.ceil(F.sum("count") / scheme.tile_rows).alias("columns"),
         F.ceil((F.sum("count") - F.max("count")) / scheme.tile_rows).alias("rows"),
     )
-    unsettled = labelled.join(staged(buckets.where("rows > 0")), "bucket").join(sketches, "doc_id")
+    unsettled = members.join(sketches, "doc_id").join(staged(crowds.where("rows > 0")), "crowd")
     outsiders = unsettled.where("component != main").selectExpr(
         "*", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
     )
@@ -282,7 +291,7 @@ def _closest_strangers(
     allowed = (1 - scheme.similarity) / (1 + scheme.similarity)
     plausible = (
         outsiders.alias("x")
-        .join(everyone.alias("y"), ["bucket", "row", "column"])
+        .join(everyone.alias("y"), ["crowd", "row", "column"])
         .where("y.component = y.main OR y.component < x.component")
         .where(f"{gap} <= ceil({allowed}D * (x.n_shingles + y.n_shingles))")
         .selectExpr("x.doc_id AS a", "y.doc_id AS b", f"{gap} AS gap")
