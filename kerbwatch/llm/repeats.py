@@ -27,7 +27,7 @@ from kerbwatch.llm.prefix_free import Parser
 from kerbwatch.llm.rows import ROW_KEY, row_key, texts_of
 from kerbwatch.session import staged
 
-_PHRASES = f"key {ROW_KEY}, phrases array<struct<start: int, step: int, head: bigint>>"
+_HEADS = f"key {ROW_KEY}, heads array<bigint>"
 _EXCERPTS = f"key {ROW_KEY}, block bigint, salted boolean, starts array<int>, excerpt binary"
 _FINDINGS = f"key {ROW_KEY}, start bigint, end bigint, repeated boolean, digest binary"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -52,9 +52,10 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_phrases: int = 4
     texts = texts_of(docs).select(row_key().alias("key"), F.col("text").cast("binary"))
     long_enough = texts.where(F.length("text") >= min_bytes)
     copies = _whole_copies(long_enough)
-    parsed = long_enough.mapInArrow(search.phrases, _PHRASES)
+    parsed = long_enough.mapInArrow(search.heads, _HEADS)
     originals = parsed.join(copies.where("is_spare"), "key", "anti")
-    suspects = _with_shared_head(staged(originals.select("key", F.inline("phrases"))), search)
+    phrases = staged(originals.select("key", F.posexplode("heads").alias("number", "head")))
+    suspects = _with_shared_head(phrases, block_phrases)
 
     # Both joins below read the same shuffle of the texts, and neither has to sort it.
     findings = (
@@ -81,13 +82,13 @@ def _whole_copies(texts: DataFrame) -> DataFrame:
     return staged(copies.selectExpr("key", "n_bytes", "key != first AS is_spare").distinct())
 
 
-def _with_shared_head(phrases: DataFrame, search: "_Search") -> DataFrame:
+def _with_shared_head(phrases: DataFrame, block_phrases: int) -> DataFrame:
     """For each text, the phrases whose head occurs again, each with the block that will sort it."""
     heads = phrases.groupBy("head").count().where("count > 1")
-    salts = F.ceil(F.col("count") / search.block_phrases).alias("salts")
+    salts = F.ceil(F.col("count") / block_phrases).alias("salts")
     shared = phrases.join(staged(heads.select("head", salts)).hint("shuffle_hash"), "head")
-    block = F.xxhash64("head", F.pmod(F.xxhash64("key", "start"), "salts")).alias("block")
-    phrase = F.struct("start", "step", block, (F.col("salts") > 1).alias("salted"))
+    block = F.xxhash64("head", F.pmod(F.xxhash64("key", "number"), "salts")).alias("block")
+    phrase = F.struct("number", block, (F.col("salts") > 1).alias("salted"))
     return shared.groupBy("key").agg(F.collect_set(phrase).alias("phrases"))
 
 
@@ -99,38 +100,38 @@ class _Search:
     block_phrases: int
     parser: Parser
 
-    def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's phrases in which a whole string can begin, with the step to the next."""
+    def heads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each text, the hashed heads of the phrases in which a whole string can begin."""
         head_bytes = self.min_bytes - self.parser.max_step
         for batch in arrays.small_batches(batches):
             texts = batch["text"].to_pylist()
             text, starts = self.parser.phrase_starts(texts)
             sizes = pc.binary_length(batch["text"]).to_numpy()
             usable = np.flatnonzero(starts + self.min_bytes <= sizes[text])
-            text, starts, triggers = text[usable], starts[usable], starts[usable + 1]
-            heads = [
+            hashes = [
                 xxhash.xxh3_64_intdigest(texts[t][at : at + head_bytes])
-                for t, at in zip(text.tolist(), triggers.tolist())
+                for t, at in zip(text[usable].tolist(), starts[usable + 1].tolist())
             ]
-            fields = {
-                "start": starts.astype(np.int32),
-                "step": (triggers - starts).astype(np.int32),
-                "head": np.array(heads, np.uint64).view(np.int64),
-            }
-            offsets = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
-            phrases = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
-            yield pa.record_batch({"key": batch["key"], "phrases": phrases})
+            offsets = np.searchsorted(text[usable], np.arange(len(texts) + 1)).astype(np.int32)
+            heads = pa.ListArray.from_arrays(offsets, np.array(hashes, np.uint64).view(np.int64))
+            yield pa.record_batch({"key": batch["key"], "heads": heads})
 
     def excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of all strings that begin in a phrase; equal ones of a text travel once."""
+        """The bytes of all strings that begin in a phrase; equal ones of a text travel once.
+
+        Parsing these texts again costs less than shuffling the place of every phrase.
+        """
         for batch in arrays.small_batches(batches):
-            found = {}
             texts = batch["text"].to_pylist()
-            owners = pc.list_parent_indices(batch["phrases"]).to_pylist()
-            fields = (field.to_pylist() for field in batch["phrases"].flatten().flatten())
-            for owner, start, step, block, salted in zip(owners, *fields):
-                excerpt = texts[owner][start : start + step - 1 + self.min_bytes]
-                found.setdefault((owner, block, salted, excerpt), []).append(start)
+            text, starts = self.parser.phrase_starts(texts)
+            owners = pc.list_parent_indices(batch["phrases"]).to_numpy()
+            numbers, *routes = batch["phrases"].flatten().flatten()
+            places = arrays.run_starts(text)[owners] + numbers.to_numpy()
+            ends = starts[places + 1] - 1 + self.min_bytes
+            fields = (field.tolist() for field in (owners, starts[places], ends, *routes))
+            found = {}
+            for owner, start, end, block, salted in zip(*fields):
+                found.setdefault((owner, block, salted, texts[owner][start:end]), []).append(start)
             owners, blocks, salted, excerpts = zip(*found)
             yield pa.record_batch(
                 {
