@@ -1,9 +1,10 @@
 """Preference pairs as one prompt and two masked completions, in SQL expressions alone."""
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.rows import let, whole_text
@@ -38,9 +39,8 @@ class ChatTemplate:
 
         def defused(value: Column) -> Column:
             is_forged = value.contains(self.opening) | value.contains(self.closing)
-            return F.when(
-                is_forged, F.regexp_replace(value, inside, "\N{ZERO WIDTH SPACE}")
-            ).otherwise(value)
+            broken = F.regexp_replace(value, inside, "\N{ZERO WIDTH SPACE}")
+            return F.when(is_forged, broken).otherwise(value)
 
         def cleaned(turn: Column) -> Column:
             role = defused(F.coalesce(turn["role"], F.lit(self.missing_role)))
@@ -62,9 +62,8 @@ class ChatTemplate:
         def advance(state: Column, turn: Column) -> Column:
             start = state["position"] + len(self.opening) + F.length(turn["role"]) + 1
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(
-                state["spans"], F.struct(start.alias("start"), end.alias("end"))
-            )
+            span = F.struct(start.alias("start"), end.alias("end"))
+            longer = F.array_append(state["spans"], span)
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(state["spans"])
             return F.struct((end + 1).alias("position"), spans.alias("spans"))
 
@@ -72,22 +71,6 @@ class ChatTemplate:
         return F.aggregate(turns, nothing, advance)["spans"]
 
 
-def pair_conversations(turns: DataFrame) -> DataFrame:
-    """Gather rows of (pair_id, side, turn, role, text) into (pair_id, chosen, rejected).
-
-    Turns are ordered by ``turn``, then role, then text, nulls first. Repeated rows count once and
-    are merged before the shuffle. Rows without a pair_id, or of neither side, belong to no pair.
-    A pair is one training example, so it must fit in one row.
-    """
-    turn = F.struct("turn", "role", "text")
-    sides = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side)
-        for side in SIDES
-    ]
-    usable = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-    return usable.groupBy("pair_id").agg(*sides)
-
-
 def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render each row of (pair_id, chosen, rejected), two arrays of turns with a role and a text.
 
@@ -99,27 +82,82 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     A null conversation or text is empty, a null turn is skipped, and a null role is the template's
     ``missing_role``. The id is only carried, so it may be null or repeated.
     """
-    clean = pairs.select("pair_id", *(template.clean(F.col(side)).alias(side) for side in SIDES))
+    compared = _compared(pairs.select("pair_id", *SIDES), template)
+    judged = compared.withColumn("status", _status(anywhere=lambda holds: holds))
+    return _rendered(judged, ["pair_id"], template)
+
+
+def format_turns(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
+) -> DataFrame:
+    """Like ``format_pairs``, from rows of (pair_id, side, turn, role, text).
+
+    A pair gets a row for each ``part`` of ``turns_per_part`` turn numbers, so an ordinary pair is
+    one row and an endless one is spread over tasks. The parts' strings join up to those of the
+    whole pair, masks count within their part, and the ``status`` is the whole pair's.
+
+    Both sides must number their shared turns alike. Turns are ordered by ``turn``, then role, then
+    text, nulls first. Repeated rows count once and are merged before the shuffle. Rows without a
+    pair_id, or of neither side, belong to no pair.
+    """
+    keys = ["pair_id", "part"]
+    turn = F.struct("turn", "role", "text")
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES)
+    usable = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
+    part = F.expr(f"coalesce(greatest(turn, 0) div {turns_per_part}, 0) AS part")
+    compared = _compared(usable.groupBy("pair_id", part).agg(*sides), template)
+
+    # Only a few numbers per part, and no text, meet those of the pair's other parts.
+    pair = Window.partitionBy("pair_id")
+    earlier = pair.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shared = F.when(F.bool_or("differs").over(earlier), 0).otherwise(F.col("prompt_turns"))
+    outline = (
+        compared.withColumn("prompt_turns", shared)
+        .withColumn("status", _status(anywhere=lambda holds: F.bool_or(holds).over(pair)))
+        .select(*keys, "prompt_turns", "status")
+    )
+    return _rendered(compared.select(*keys, *SIDES).join(outline, keys), keys, template)
+
+
+def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Clean both sides, count the turns they begin with alike, and find their last answers."""
+
+    def last_answer(side: str) -> Column:
+        numbers = F.transform(
+            side, lambda turn, n: F.when(turn["role"] == template.trained_role, n)
+        )
+        return F.coalesce(F.array_max(numbers), F.lit(-1))
+
     agreements = F.zip_with(*SIDES, lambda chosen, rejected: chosen.eqNullSafe(rejected))
     first_difference = F.array_position(F.array_append(agreements, False), False)
-    split = clean.withColumn("prompt_turns", (first_difference - 1).cast("int"))
+    return pairs.withColumns({side: template.clean(F.col(side)) for side in SIDES}).withColumns(
+        {
+            "prompt_turns": (first_difference - 1).cast("int"),
+            "differs": F.col("chosen") != F.col("rejected"),
+            **{f"last_{side}": last_answer(side) for side in SIDES},
+        }
+    )
 
-    def completion(side: str) -> Column:
-        rest = F.slice(side, F.col("prompt_turns") + 1, F.size(side))
-        return let(
-            rest,
-            lambda turns: F.struct(
-                template.render(turns).alias(side), template.mask(turns).alias(f"{side}_mask")
-            ),
-        ).alias(side)
 
-    prompt = template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt")
-    rendered = split.select("pair_id", "prompt_turns", prompt, *map(completion, SIDES))
-    status = (
-        F.when((F.col("chosen") == "") & (F.col("rejected") == ""), "identical")
-        .when(F.least(F.size("chosen_mask"), F.size("rejected_mask")) == 0, "no_answer")
-        .when(F.col("prompt_turns") == 0, "no_prompt")
+def _status(anywhere: Callable[[Column], Column]) -> Column:
+    """A pair's status, given how to ask whether something holds ``anywhere`` in the pair."""
+    chosen, rejected = (anywhere(F.col(f"last_{side}") >= F.col("prompt_turns")) for side in SIDES)
+    return (
+        F.when(~anywhere(F.col("differs")), "identical")
+        .when(~(chosen & rejected), "no_answer")
+        .when(~anywhere(F.col("prompt_turns") > 0), "no_prompt")
         .otherwise("ok")
     )
-    flat = rendered.select("pair_id", "prompt_turns", "prompt", "chosen.*", "rejected.*")
-    return flat.withColumn("status", status)
+
+
+def _rendered(judged: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
+    def completion(side: str) -> Column:
+        def with_mask(turns: Column) -> Column:
+            text, mask = template.render(turns), template.mask(turns)
+            return F.struct(text.alias(side), mask.alias(f"{side}_mask"))
+
+        return let(F.slice(side, F.col("prompt_turns") + 1, F.size(side)), with_mask).alias(side)
+
+    prompt = template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt")
+    nested = judged.select(*keys, "status", "prompt_turns", prompt, *map(completion, SIDES))
+    return nested.select(*keys, "status", "prompt_turns", "prompt", "chosen.*", "rejected.*")

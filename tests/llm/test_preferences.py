@@ -1,9 +1,10 @@
 """Preference formatting. All chat turns are made up for the tests."""
 
-from kerbwatch.llm.preferences import format_pairs, pair_conversations
+from kerbwatch.llm.preferences import format_pairs, format_turns
 
 TURNS = "array<struct<role: string, text: string>>"
 PAIRS = f"pair_id bigint, chosen {TURNS}, rejected {TURNS}"
+TURN_ROWS = "pair_id int, side string, turn int, role string, text string"
 ASK, GOOD, BAD = ("user", "2 + 2? 😀"), ("assistant", "Four."), ("assistant", "Five.")
 
 
@@ -63,10 +64,30 @@ def test_turn_rows_are_ordered_and_count_once(spark):
     turns = [(1, "chosen", 1, *GOOD), (1, "chosen", None, *ASK), (1, "chosen", 1, *GOOD)]
     turns += [(1, "rejected", 1, *GOOD), (1, "rejected", 1, *BAD), (1, "rejected", 0, *ASK)]
     turns += [(None, "chosen", 0, *ASK), (2, None, 0, *ASK), (3, "chosen", 0, None, None)]
-    table = spark.createDataFrame(
-        turns, "pair_id int, side string, turn int, role string, text string"
-    )
-    first, lone = sorted(format_pairs(pair_conversations(table)).collect())
+    table = spark.createDataFrame(turns, TURN_ROWS)
+    first, lone = sorted(format_turns(table.selectExpr("*", "1 AS part")).collect())
     assert (first.prompt, first.chosen) == (written([ASK]), written([GOOD]))
     assert first.rejected == written([BAD, GOOD])
     assert (lone.pair_id, lone.chosen, lone.status) == (3, written([("unknown", "")]), "no_answer")
+
+
+def test_the_parts_of_a_long_pair_join_up_to_the_whole(spark):
+    chosen = [ASK, GOOD] * 6
+    others = [[*chosen[:n], BAD, *chosen[n + 1 :]] for n in range(12)]
+    others += [chosen, chosen[:4], [*chosen[:4], ("user", "bye")]]
+    turns = [
+        (pair_id, side, number, *turn)
+        for pair_id, rejected in enumerate(others)
+        for side, own in (("chosen", chosen), ("rejected", rejected))
+        for number, turn in enumerate(own)
+    ]
+    table = spark.createDataFrame(turns, TURN_ROWS)
+    found = sorted(format_turns(table, turns_per_part=4).collect())
+    for whole in formatted(spark, [(n, chosen, rejected) for n, rejected in enumerate(others)]):
+        parts = [row for row in found if row.pair_id == whole.pair_id]
+        assert [row.status for row in parts] == [whole.status] * 3
+        assert "".join(row.prompt for row in parts) == whole.prompt
+        for side in ("chosen", "rejected"):
+            assert "".join(row[side] for row in parts) == whole[side]
+            assert [span for row in parts for span in trained(row, side)] == trained(whole, side)
+    assert format_turns(table.limit(0)).count() == 0
