@@ -49,13 +49,12 @@ class Syncmers:
             _positions(F.size(units) - self.s + 1),
             lambda at: F.xxhash64(*(units[at + offset] for offset in range(self.s))),
         )
-        whole = F.array(_anchor(F.lit(0), F.xxhash64(units)))
-        return let(
-            let(inner, self._closed),
-            lambda found: F.when(
-                (F.size(found) == 0) & (F.size(units) > 0), whole
-            ).otherwise(found),
-        )
+
+        def or_whole(found: Column) -> Column:
+            whole = F.array(_anchor(F.lit(0), F.xxhash64(units)))
+            return F.when((F.size(found) == 0) & (F.size(units) > 0), whole).otherwise(found)
+
+        return let(let(inner, self._closed), or_whole)
 
     def _closed(self, inner: Column) -> Column:
         last = self.k - self.s
@@ -178,9 +177,8 @@ def _in_ranges(docs: DataFrame) -> DataFrame:
     halving = _constant([1 << bit for bit in reversed(range(len(tops).bit_length()))], "int")
 
     def advance(below: Column, step: Column) -> Column:
-        return F.when(
-            F.get(bounds, below + step - 1) < F.col("rank"), below + step
-        ).otherwise(below)
+        lies_above = F.get(bounds, below + step - 1) < F.col("rank")
+        return F.when(lies_above, below + step).otherwise(below)
 
     rows = rows.withColumn("range", F.aggregate(halving, F.lit(0), advance))
     is_top = F.get(bounds, F.col("range")) == F.col("rank")

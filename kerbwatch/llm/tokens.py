@@ -46,17 +46,14 @@ class Chunking:
         for batch in arrays.small_batches(batches):
             chunks = []
             for owner, text in enumerate(batch["text"].to_pylist()):
-                for part, start in enumerate(
-                    range(0, max(len(text) - self.overlap, 1), self.stride)
-                ):
+                starts = range(0, max(len(text) - self.overlap, 1), self.stride)
+                for part, start in enumerate(starts):
                     end = start + self.stride + self.overlap
                     head, tail = self.overlap * (start > 0), self.overlap * (end < len(text))
                     chunks.append((owner, part, head, tail, text[start:end]))
-            owners, *numbers, texts = zip(*chunks)
+            owners, *fields = zip(*chunks)
             carried = batch.select(["doc_id", "n_bytes", "row"]).take(pa.array(owners))
-            columns = [
-                *carried.columns, *(pa.array(n, pa.int32()) for n in numbers), pa.array(texts)
-            ]
+            columns = [*carried.columns, *map(pa.array, fields, [pa.int32()] * 3 + [pa.string()])]
             yield pa.record_batch(columns, [*carried.column_names, "part", "head", "tail", "text"])
 
 
@@ -111,9 +108,7 @@ def _encode(
     """Each chunk's token count, and its boundaries in both overlaps: offset -> tokens before."""
     for batch in arrays.small_batches(batches):
         rows = []
-        for head, tail, text in zip(
-            *(batch[name].to_pylist() for name in ("head", "tail", "text"))
-        ):
+        for head, tail, text in zip(*batch.select(["head", "tail", "text"]).to_pydict().values()):
             text, skipped = (text, 0) if with_ids else encoder.abridge(text, 2 * head, 2 * tail)
             ids, boundaries = encoder.encode(text)
             shared_from = len(text) - tail
