@@ -1,13 +1,13 @@
 """Group vectors by direction with spherical k-means (Dhillon and Modha, 2001).
 
-The centres are a table. They reach the vectors in blocks of bounded size, one broadcast at a time,
-so neither the driver nor a task ever holds them all. The grouping has two levels: the vectors are
-first filed by their nearest seed, so that a task then meets only few cells and its sums are small.
+The centres are a table. They reach the vectors in blocks of bounded size, one broadcast at a time.
+The grouping has two levels: the vectors are first filed by their nearest seed, so that a task then
+meets only few cells and its sums are small.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,10 @@ from kerbwatch.operators.search import BLOCK_ROWS
 from kerbwatch.session import cached, staged
 
 CELLS = {
-    "cell_id": "int", "cell_size": "bigint", "anchor": "array<float>", "centre": "array<float>"
+    "cell_id": "int",
+    "cell_size": "bigint",
+    "anchor": "array<float>",
+    "centre": "array<float>",
 }
 
 _CELLS_PER_GROUP = 16
@@ -44,9 +47,7 @@ class Cells:
 
     def moved(self) -> "Cells":
         """The cells with their anchors at their centres."""
-        return Cells(
-            self.table.withColumn("anchor", F.col("centre")), self.id_limit, self.block_rows
-        )
+        return replace(self, table=self.table.withColumn("anchor", F.col("centre")))
 
 
 def rough_cells(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> Cells:
@@ -149,7 +150,7 @@ def _measured(points: DataFrame, cells: Cells) -> Cells:
     table = sums.join(cells.table, "cell_id").selectExpr(
         "cell_id", "size AS cell_size", "anchor", "transform(total, x -> float(x / size)) AS centre"
     )
-    return Cells(staged(table), cells.id_limit, cells.block_rows)
+    return replace(cells, table=staged(table))
 
 
 def _sums(cell_ids: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> pa.Table:

@@ -51,9 +51,9 @@ def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HA
             failed.upsert(done.withColumn("status", F.lit("recovered")))
 
     def embed_batch(batch: DataFrame, number: int) -> None:
-        attempt(
-            without_keys_of(batch, failed.read(), failed.keys) if failed.exists() else batch, number
-        )
+        if failed.exists():
+            batch = without_keys_of(batch, failed.read(), failed.keys)
+        attempt(batch, number)
         retry()
 
     complaint = f"'expected {embedder.dimensions} values for message ' || message_id"
