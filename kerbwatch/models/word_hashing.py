@@ -57,5 +57,7 @@ WORD_HASHING = word_hashing()
 
 def word_count(text: str) -> Column:
     """How many words the embedder sees in the column ``text``; 0 for null."""
-    found = F.regexp_count(F.lower(text), F.lit(r"[\p{L}\p{N}]+"))
+    # Lower-casing is costly, and changes the count only at this letter, whose dot then ends a word.
+    dotted = F.replace(text, F.lit("İ"), F.lit("İ".lower()))
+    found = F.regexp_count(dotted, F.lit(r"[\p{L}\p{N}]+"))
     return F.coalesce(found, F.lit(0)).cast("bigint")

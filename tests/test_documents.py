@@ -67,6 +67,11 @@ def test_loading_notes_replaces_the_table_and_reports_failures(spark, tmp_path):
     assert values(jobs.note_table(spark, target).read(), "document_id") == ["d"]
 
 
+def test_words_are_counted_as_in_the_lower_cased_text(spark):
+    counted = messages(spark, "İstanbul ΟΔΟΣ a_b").select(word_count("document_text"))
+    assert counted.first()[0] == 5
+
+
 def test_event_facts_of_odd_texts(spark):
     texts = [
         "# Gala \n9:00 PM to 2:00 AM, 12:00 AM-12:30 PM and 1:00 PM; 950 or 12,400+ or 5,000",
