@@ -11,6 +11,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -18,14 +19,18 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from kerbwatch.functions.matrices import to_lists, to_matrix
 from kerbwatch.llm import arrays
 from kerbwatch.llm.components import connected_components
 from kerbwatch.llm.rows import texts_of
+from kerbwatch.operators.blocks import Comparison, compare_groups, split_crowded
 from kerbwatch.session import staged
 
 _SKETCH_WORDS = 32
 _FIRST_QUOTA = 8
+_GAPS = StructType().add("a", "long").add("b", "long").add("gap", "long")
 _SIGNATURE = (
     "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>, sketch array<bigint>"
 )
@@ -114,8 +119,8 @@ def _sign(batches: Iterator[pa.RecordBatch], scheme: TensoredMinHash) -> Iterato
                 "doc_id": batch["doc_id"],
                 "n_shingles": sizes,
                 "digest": [xxhash.xxh3_128_digest(each) for each in sets],
-                "halves": _as_lists(_half_keys(shingles, sizes, scheme)),
-                "sketch": _as_lists(_parity_sketches(shingles, sizes)),
+                "halves": to_lists(_half_keys(shingles, sizes, scheme)),
+                "sketch": to_lists(_parity_sketches(shingles, sizes)),
             }
         )
 
@@ -152,11 +157,6 @@ def _parity_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(is_odd).view(np.int64).reshape(len(sizes), _SKETCH_WORDS)
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 def _equal_sets(signatures: DataFrame) -> DataFrame:
     """(a, b, digest): document a has the same set as b, the first document with that set."""
     groups = signatures.groupBy("digest").agg(F.min("doc_id").alias("b"), F.count("*").alias("n"))
@@ -211,28 +211,29 @@ def _link(
     """The components of ``links`` and of all true links within buckets, without listing them all.
 
     Each document is first tested against its most central pivot, which links near copies in linear
-    time. Then only pairs across components matter. They are tested closest first, in rounds with
-    a growing quota per document, until none is left.
+    time. Only those left outside their crowd's largest component then seek further partners. They
+    test the closest first, and whoever uses up its quota goes on with a larger one.
     """
     ties = staged(members.groupBy("doc_id", "pivot").agg(F.sum("size").alias("mates")))
     candidates = staged(
         ties.groupBy("doc_id").agg(F.max("pivot")["id"].alias("hub"), F.sum("mates").alias("mates"))
     )
     texts, sketches = (
-        staged(rows.join(candidates.hint("shuffle_hash"), "doc_id", "semi"))
+        staged(rows.join(candidates.hint("shuffle_hash"), "doc_id", "semi").distinct())
         for rows in (texts, sketches)
     )
     stars = candidates.where("doc_id != hub").selectExpr("doc_id AS a", "hub AS b")
     links = links.union(_confirmed(stars, texts, scheme))
     crowds = _crowds(members, ties, candidates)
-    components, quota, exhausted = connected_components(links), _FIRST_QUOTA, False
-    while not exhausted:
-        pairs = _closest_strangers(_with_component(crowds, components), sketches, scheme, quota)
-        deepest = pairs.agg(F.max("rank")).first()[0]
-        if deepest is None:
-            break
-        links = links.union(_confirmed(pairs, texts, scheme))
-        components, quota, exhausted = connected_components(links), 8 * quota, deepest < quota
+    components, quota, unfinished = connected_components(links), _FIRST_QUOTA, None
+    while unfinished is None or not unfinished.isEmpty():
+        placed = staged(_with_component(crowds, components))
+        seekers = _outsiders(placed) if unfinished is None else placed.join(unfinished, "doc_id")
+        pairs = _closest_strangers(seekers, placed, sketches, scheme, quota)
+        unordered = pairs.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
+        links = links.union(_confirmed(unordered, texts, scheme))
+        unfinished = pairs.where(F.col("rank") == quota).selectExpr("a AS doc_id")
+        components, quota = connected_components(links), 8 * quota
     return components
 
 
@@ -249,7 +250,8 @@ def _crowds(members: DataFrame, ties: DataFrame, candidates: DataFrame) -> DataF
     )
     dense = placed.join(staged(pairs.where("is_dense")), "component", "semi")
     merged = staged(dense.selectExpr("component AS crowd", "doc_id"))
-    return merged.union(staged(members.join(merged, "doc_id", "anti").select("bucket", "doc_id")))
+    sparse = members.join(merged, "doc_id", "anti")
+    return merged.union(staged(sparse.select("bucket", "doc_id").distinct()))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
@@ -265,40 +267,55 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> D
     return staged(both.mapInArrow(keep_links, "a bigint, b bigint"))
 
 
+def _outsiders(members: DataFrame) -> DataFrame:
+    """The ``members`` of crowds that are outside their crowd's largest component."""
+    shares = members.groupBy("crowd", "component").count()
+    largest = F.max_by("component", F.struct("count", "component")).alias("component")
+    return members.join(
+        staged(shares.groupBy("crowd").agg(largest)), ["crowd", "component"], "anti"
+    )
+
+
 def _closest_strangers(
-    members: DataFrame, sketches: DataFrame, scheme: TensoredMinHash, quota: int
+    seekers: DataFrame, members: DataFrame, sketches: DataFrame, scheme: TensoredMinHash, quota: int
 ) -> DataFrame:
-    """(a, b, rank): the ``quota`` closest members b of a's crowds that are in another component.
+    """(a, b, rank): each seeker's ``quota`` closest members of its crowds in other components.
 
-    Only documents outside their crowd's largest component look for partners, and a large crowd is
-    cut into tiles. Sizes and sketches rule pairs out by bounds that never reject a true link.
+    A large crowd is cut into tiles, and only the closest few per seeker leave a tile.
     """
-    shares = members.groupBy("crowd", "component").count()
-    crowds = shares.groupBy("crowd").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.ceil(F.sum("count") / scheme.tile_rows).alias("columns"),
-        F.ceil((F.sum("count") - F.max("count")) / scheme.tile_rows).alias("rows"),
-    )
-    unsettled = members.join(sketches, "doc_id").join(staged(crowds.where("rows > 0")), "crowd")
-    outsiders = unsettled.where("component != main").selectExpr(
-        "*", "pmod(xxhash64(doc_id), rows) AS row", "explode(sequence(0, columns - 1)) AS column"
-    )
-    everyone = unsettled.selectExpr(
-        "*", "pmod(xxhash64(doc_id), columns) AS column", "explode(sequence(0, rows - 1)) AS row"
-    )
-    flipped = " + ".join(f"bit_count(x.sketch[{i}] ^ y.sketch[{i}])" for i in range(_SKETCH_WORDS))
-    gap = f"greatest({flipped}, abs(x.n_shingles - y.n_shingles))"
+    sides = (rows.select("doc_id", "component", "crowd") for rows in (seekers, members))
+    tiled = split_crowded(*sides, "crowd", scheme.tile_rows)
+    # Both sides stem from one table, and Spark can only tell them apart by fresh columns.
+    fresh = [f"{name} AS {name}" for name in ("crowd", "part", "component", *sketches.columns)]
+    sketched = (rows.join(sketches, "doc_id").selectExpr(*fresh) for rows in tiled)
+    found = compare_groups(*sketched, ["crowd", "part"], _by_sketch(scheme, quota), _GAPS)
+    rank = F.row_number().over(Window.partitionBy("a").orderBy("gap", "b"))
+    return staged(found.distinct().withColumn("rank", rank).where(F.col("rank") <= quota))
+
+
+def _by_sketch(scheme: TensoredMinHash, quota: int) -> Comparison:
+    """Sizes and sketches bound from below how much sets differ, so no true link is ruled out."""
     allowed = (1 - scheme.similarity) / (1 + scheme.similarity)
-    plausible = (
-        outsiders.alias("x")
-        .join(everyone.alias("y"), ["crowd", "row", "column"])
-        .where("y.component = y.main OR y.component < x.component")
-        .where(f"{gap} <= ceil({allowed}D * (x.n_shingles + y.n_shingles))")
-        .selectExpr("x.doc_id AS a", "y.doc_id AS b", f"{gap} AS gap")
-    )
-    rank = F.dense_rank().over(Window.partitionBy("a").orderBy("gap", "b"))
-    closest = plausible.withColumn("rank", rank).where(F.col("rank") <= quota)
-    return staged(closest.drop("gap").distinct())
+
+    def unpacked(rows: pa.Table) -> list[np.ndarray]:
+        numbers = (rows[name].to_numpy() for name in ("doc_id", "component", "n_shingles"))
+        return [*numbers, to_matrix(rows["sketch"]).view(np.uint64)]
+
+    def compare(seekers: pa.Table, members: pa.Table) -> pa.Table:
+        found = [np.empty((3, 0), np.int64)]
+        if len(seekers) and len(members):
+            ids, components, sizes, sketches = unpacked(members)
+            by_word = np.ascontiguousarray(sketches.T)
+            for seeker, component, size, sketch in zip(*unpacked(seekers)):
+                flipped = np.bitwise_count(by_word ^ sketch[:, None]).sum(axis=0, dtype=np.uint16)
+                gaps = np.maximum(flipped, np.abs(sizes - size))
+                may_link = (gaps <= np.ceil(allowed * (sizes + size))) & (components != component)
+                near = np.flatnonzero(may_link)
+                near = near[np.lexsort((ids[near], gaps[near]))[:quota]]
+                found.append(np.stack([np.full(len(near), seeker), ids[near], gaps[near]]))
+        return pa.table(list(np.concatenate(found, axis=1)), _GAPS.names)
+
+    return lambda seekers: partial(compare, seekers)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

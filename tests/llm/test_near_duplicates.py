@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from kerbwatch.llm import queries
+from kerbwatch.llm import near_duplicates, queries
 from kerbwatch.llm.components import connected_components
 from kerbwatch.llm.near_duplicates import TensoredMinHash, drop_near_duplicates, duplicate_groups
 from tests.llm.support import bag, corpus, edited, prose, sample
@@ -81,7 +81,8 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert bag(found) == bag(brute_force(rows, 3, 85))
 
 
-def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark):
+def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 2)
     dice, texts = random.Random(3), [prose(2, 150)]
     for seed in range(150):
         texts.append(edited(dice.choice(texts[:12]), seed, dice.randint(1, 7)))
