@@ -1,5 +1,6 @@
 """Tokenizer files behind one interface that tells where an encoding may safely be cut."""
 
+import codecs
 import os
 import re
 from functools import cached_property
@@ -10,11 +11,17 @@ from typing import NamedTuple
 import sentencepiece
 import tokenizers
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 40
 _WORD_END = re.compile(r" (?<=\S )")
 _UP_TO_LAST_WORD_END = re.compile(r"(?s:.*) (?<=\S )")
-_LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# The byte-level split pattern for Latin text, on which all versions of Unicode agree.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+_NOT_LATIN = re.compile(rf"[^\t\n\r -~{_LETTERS}]")
+_PRE_TOKEN = re.compile(
+    rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+"
+)
 
 
 class Encoded(NamedTuple):
@@ -76,7 +83,7 @@ class JsonEncoder(Encoder):
     def abridge(self, text: str, head: int, tail: int) -> tuple[str, int]:
         """The byte-level pattern always starts a pre-token at a space that follows a word.
 
-        Between two such spaces, tokens don't depend on the rest, and their count is remembered.
+        Between two such spaces, tokens don't depend on the rest, and are counted from a cache.
         """
         if not self._splits_at_spaces:
             return text, 0
@@ -85,8 +92,7 @@ class JsonEncoder(Encoder):
         if not last:
             return text, 0
         start, end = first.start(), last.end() - 1
-        words = _WORD_END.split(text[start + 1 : end]) if start < end else []
-        return text[:start] + text[end:], sum(map(self._counts.__getitem__, words))
+        return text[:start] + text[end:], self._counts.total(text[start:end])
 
     def _with_boundaries(self, text: str):
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -122,34 +128,42 @@ class JsonEncoder(Encoder):
         )
 
     @cached_property
-    def _counts(self) -> "_WordCounts":
-        return _WordCounts(self._tokenizer)
+    def _counts(self) -> "_TokenCounts":
+        return _TokenCounts(self._tokenizer)
 
 
-class _WordCounts(dict):
-    """The number of tokens of a word after a space, in a cache of bounded size."""
+class _TokenCounts(dict):
+    """The token counts of Latin pre-tokens and of other whole words, in a cache of bounded size."""
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         super().__init__()
-        self._tokenizer = tokenizer
-        self._merge = tokenizer.model.tokenize
-        specials = tokenizer.get_added_tokens_decoder().values()
-        self._letters_are_plain = not any(each.content.isalpha() for each in specials)
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        self._specials = [each.content for each in tokenizer.get_added_tokens_decoder().values()]
         # Byte-level vocabularies spell the bytes without a visible Latin-1 form from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
-        self._spelling = {byte: 256 + place for place, byte in enumerate(hidden)}
+        self._alphabet = "".join(
+            chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)
+        )
+
+    def total(self, words: str) -> int:
+        """The number of tokens in whole ``words``, each with the space before it."""
+        if self._is_plain(words):
+            return sum(map(self.__getitem__, _PRE_TOKEN.findall(words)))
+        spaced = (f" {word}" for word in _WORD_END.split(words[1:]))
+        return sum(self.total(word) if self._is_plain(word) else self[word] for word in spaced)
+
+    def _is_plain(self, text: str) -> bool:
+        return not _NOT_LATIN.search(text) and not any(map(text.__contains__, self._specials))
 
-    def __missing__(self, word: str) -> int:
-        if self._letters_are_plain and _LATIN_WORD.fullmatch(word):
-            count = len(
-                self._merge(f" {word}".encode().decode("latin-1").translate(self._spelling))
-            )
+    def __missing__(self, piece: str) -> int:
+        if self._is_plain(piece):
+            count = len(self._merge(codecs.charmap_decode(piece.encode(), None, self._alphabet)[0]))
         else:
-            count = len(self._tokenizer.encode(f" {word}", add_special_tokens=False))
-        if len(self) >= _REMEMBERED_WORDS:
+            count = len(self._tokenizer.encode(piece, add_special_tokens=False))
+        if len(self) >= _REMEMBERED_PIECES:
             self.clear()
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = count
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = count
         return count
 
 
