@@ -160,9 +160,12 @@ class _DictionaryTrainer:
             for f in range(_FOLDS)
         ]
         tallies = [self._tally(own) for fold in self._texts for own in fold]
-        grams = np.sort(np.concatenate([own for own, _ in tallies]))
+        grams = np.concatenate([own for own, _ in tallies])
+        grams.sort()
         self._grams = grams[arrays.is_run_start(grams)]
-        self._tallies = [(np.searchsorted(self._grams, own), counts) for own, counts in tallies]
+        self._tallies = [
+            (np.searchsorted(self._grams, own).astype(np.int32), counts) for own, counts in tallies
+        ]
 
     def dictionaries(self, without_fold: int | None = None) -> tuple[bytes, bytes]:
         """The ordinary and the toxic dictionary."""
@@ -174,8 +177,8 @@ class _DictionaryTrainer:
                 counts[label][:, places] += own
         return tuple(
             self._cover(
-                b"\0".join(text for fold in folds for text in self._texts[fold][label]),
-                self._grams[self._is_telling(counts[label], counts[1 - label])],
+                (b"\0".join(self._texts[fold][label]) for fold in folds),
+                self._grams[self._telling(counts[label], counts[1 - label])],
             )
             for label in (0, 1)
         )
@@ -189,30 +192,28 @@ class _DictionaryTrainer:
         ]
         once = np.concatenate([grams[arrays.is_run_start(grams)] for grams in each])
         grams, holders = np.unique(once, return_counts=True)
-        return grams, np.stack([holders, np.unique(np.concatenate(each), return_counts=True)[1]])
+        _, occurrences = np.unique(np.concatenate(each), return_counts=True)
+        return grams, np.stack([holders, occurrences], dtype=np.int32)
 
     @staticmethod
-    def _is_telling(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    def _telling(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """The places of the strings that set a class apart, from both classes' tallies."""
         share = (own[0].sum() + 1) / (own[0].sum() + other[0].sum() + 2)
-        observed = (own[0] + 1e-9) / (own[0] + other[0] + 2e-9)
-        evidence = own[0] * np.log(observed / share)
-        evidence += other[0] * np.log((1 - observed) / (1 - share))
-        is_frequent = own[1] / share > _MIN_RATIO * (other[1] + 1) / (1 - share)
-        return is_frequent & (observed > share) & (evidence >= _MIN_EVIDENCE)
+        frequent = np.flatnonzero(own[1] > _MIN_RATIO * share / (1 - share) * (other[1] + 1))
+        here, there = own[0, frequent], other[0, frequent]
+        observed = here / (here + there + 1e-9)
+        evidence = here * np.log(observed / share) + there * np.log((1 - observed) / (1 - share))
+        return frequent[(observed > share) & (evidence >= _MIN_EVIDENCE)]
 
     @staticmethod
-    def _cover(text: bytes, telling: np.ndarray) -> bytes:
+    def _cover(texts: Iterator[bytes], telling: np.ndarray) -> bytes:
         """The commonest stretches of telling strings that add a new one, the best last."""
-        if not len(telling):
-            return b""
-        grams = pa.array(arrays.byte_grams(text, _MATCH_BYTES))
-        is_telling = pc.is_in(grams, pa.array(telling)).to_numpy(zero_copy_only=False)
-        edges = [*arrays.run_starts(is_telling).tolist(), len(text)]
-        stretches = Counter(
-            text[first : end + _MATCH_BYTES - 1]
-            for first, end in pairwise(edges)
-            if is_telling[first]
-        )
+        stretches = Counter()
+        for text in texts if len(telling) else ():
+            grams = pa.array(arrays.byte_grams(text, _MATCH_BYTES))
+            marks = pc.is_in(grams, pa.array(telling)).to_numpy(zero_copy_only=False)
+            runs = pairwise([*arrays.run_starts(marks).tolist(), len(text)])
+            stretches.update(text[a : b + _MATCH_BYTES - 1] for a, b in runs if marks[a])
         content, covered = b"", set()
         for stretch, _ in stretches.most_common():
             own = {stretch[i : i + _MATCH_BYTES] for i in range(len(stretch) - _MATCH_BYTES + 1)}
