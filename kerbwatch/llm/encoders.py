@@ -3,25 +3,31 @@
 import codecs
 import os
 import re
-from functools import cached_property
+import string
+from collections.abc import Sequence
+from functools import cached_property, reduce
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tokenizers
 
-_REMEMBERED_PIECES = 1_000_000
-_LONGEST_REMEMBERED = 40
+from kerbwatch.llm import arrays
+
+_CACHE_BITS = 21
+_KEY_BYTES = 32
 _WORD_END = re.compile(r" (?<=\S )")
 _UP_TO_LAST_WORD_END = re.compile(r"(?s:.*) (?<=\S )")
 
-# The byte-level split pattern for Latin text, on which all versions of Unicode agree.
+# Latin letters, on which all versions of Unicode agree, and the marks that often follow a word.
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-_NOT_LATIN = re.compile(rf"[^\t\n\r -~{_LETTERS}]")
-_PRE_TOKEN = re.compile(
-    rf" ?[{_LETTERS}]+|'(?:s|t|re|ve|m|ll|d)| ?[0-9]+| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+"
-)
+_MARKS = ".,;:!?\n"
+_FIRST_BYTES_OF_LETTERS = [*string.ascii_letters.encode(), *range(0xC3, 0xCA)]
+_PLAIN_WORD = re.compile(rf" ?[{_LETTERS}]+")
+_STARTS_PRE_TOKEN = re.compile(rf"\S[ \n]|[{_LETTERS}][{_MARKS}]")
 
 
 class Encoded(NamedTuple):
@@ -53,13 +59,13 @@ class Encoder:
         inner = [each for each in boundaries if margin <= each[0] <= len(text) - margin]
         return Encoded(ids, inner[2:-2])
 
-    def abridge(self, text: str, head: int, tail: int) -> tuple[str, int]:
-        """Take words out of the middle of ``text`` where they can be counted faster than encoded.
+    def abridge(self, chunks: Sequence[tuple[str, int, int]]) -> list[tuple[str, int]]:
+        """Take words out of the middle of texts where they can be counted faster than encoded.
 
-        Returns the rest, with at least the first ``head`` and last ``tail`` code points, and the
-        number of tokens taken out.
+        Returns for each (text, head, tail) the rest, with at least the first ``head`` and last
+        ``tail`` code points, and the number of tokens taken out.
         """
-        return text, 0
+        return [(text, 0) for text, _, _ in chunks]
 
     def _with_boundaries(self, text: str) -> tuple[list[int], list[tuple[int, int]], int]:
         raise NotImplementedError
@@ -80,19 +86,15 @@ def load_encoder(path: str, folder: str | None = None) -> Encoder:
 class JsonEncoder(Encoder):
     """The model sees one pre-token at a time, so the starts of pre-tokens are stable."""
 
-    def abridge(self, text: str, head: int, tail: int) -> tuple[str, int]:
+    def abridge(self, chunks: Sequence[tuple[str, int, int]]) -> list[tuple[str, int]]:
         """The byte-level pattern always starts a pre-token at a space that follows a word.
 
         Between two such spaces, tokens don't depend on the rest, and are counted from a cache.
         """
-        if not self._splits_at_spaces:
-            return text, 0
-        first = _WORD_END.search(text, head)
-        last = first and _UP_TO_LAST_WORD_END.match(text, first.start(), max(len(text) - tail, 0))
-        if not last:
-            return text, 0
-        start, end = first.start(), last.end() - 1
-        return text[:start] + text[end:], self._counts.total(text[start:end])
+        if not chunks or not self._splits_at_spaces:
+            return super().abridge(chunks)
+        rests, middles = zip(*(_without_middle(*chunk) for chunk in chunks))
+        return list(zip(rests, self._counts.totals(middles)))
 
     def _with_boundaries(self, text: str):
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
@@ -124,6 +126,7 @@ class JsonEncoder(Encoder):
             self._tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
+            and not splitter.add_prefix_space
             and not any(" " in each.content or each.rstrip for each in specials)
         )
 
@@ -132,39 +135,83 @@ class JsonEncoder(Encoder):
         return _TokenCounts(self._tokenizer)
 
 
-class _TokenCounts(dict):
-    """The token counts of Latin pre-tokens and of other whole words, in a cache of bounded size."""
+def _without_middle(text: str, head: int, tail: int) -> tuple[str, str]:
+    """The ends of ``text`` joined, and the whole words between, each with the space before it."""
+    first = _WORD_END.search(text, head)
+    last = first and _UP_TO_LAST_WORD_END.match(text, first.start(), max(len(text) - tail, 0))
+    start, end = (first.start(), last.end() - 1) if last else (0, 0)
+    return text[:start] + text[end:], text[start:end]
+
+
+class _TokenCounts:
+    """Counts tokens by cutting texts into pieces of whole pre-tokens, most of them single words.
+
+    A table of fixed size remembers one piece per slot. Its key is the piece itself, padded with a
+    byte that UTF-8 never uses, so a count is never taken from another piece.
+    """
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
-        super().__init__()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
-        self._specials = [each.content for each in tokenizer.get_added_tokens_decoder().values()]
+        specials = tokenizer.get_added_tokens_decoder().values()
+        self._has_plain_special = any(_PLAIN_WORD.fullmatch(each.content) for each in specials)
+        # No cut may fall within a special string, or within the whitespace that it swallows.
+        stops = set(f" {_MARKS}").difference(*(s.content + "\n" * s.lstrip for s in specials))
+        self._is_stop = bytes(chr(byte) in stops for byte in range(256))
+        self._padding = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8)).view("<u8")
+        self._keys = np.tile(self._padding[0], (1 << _CACHE_BITS, 1))
+        self._counts = np.zeros(1 << _CACHE_BITS, np.uint8)
         # Byte-level vocabularies spell the bytes without a visible Latin-1 form from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         self._alphabet = "".join(
             chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)
         )
 
-    def total(self, words: str) -> int:
-        """The number of tokens in whole ``words``, each with the space before it."""
-        if self._is_plain(words):
-            return sum(map(self.__getitem__, _PRE_TOKEN.findall(words)))
-        spaced = (f" {word}" for word in _WORD_END.split(words[1:]))
-        return sum(self.total(word) if self._is_plain(word) else self[word] for word in spaced)
-
-    def _is_plain(self, text: str) -> bool:
-        return not _NOT_LATIN.search(text) and not any(map(text.__contains__, self._specials))
-
-    def __missing__(self, piece: str) -> int:
-        if self._is_plain(piece):
-            count = len(self._merge(codecs.charmap_decode(piece.encode(), None, self._alphabet)[0]))
-        else:
-            count = len(self._tokenizer.encode(piece, add_special_tokens=False))
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[piece] = count
-        return count
+    def totals(self, texts: Sequence[str]) -> list[int]:
+        """The number of tokens in each text."""
+        encoded = [text.encode() for text in texts]
+        data, bounds = b"".join(encoded), arrays.bounds_of([len(text) for text in encoded])
+        cuts = np.sort(np.concatenate([bounds, *self._cuts(data)]), kind="stable")
+        before = arrays.bounds_of(self._piece_counts(data, cuts))
+        return np.diff(before[np.searchsorted(cuts, bounds)]).tolist()
+
+    def _cuts(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The spaces and marks that start a pre-token, and the letters after a lone line break."""
+        stops = np.flatnonzero(np.frombuffer(data.translate(self._is_stop), bool))
+        # Three bytes before a stop hold any whitespace or Latin letter that ends there.
+        grams, places = _distinct(pa.array(arrays.byte_grams(b"   " + data)[stops].astype("<u4")))
+        pairs = (gram.to_bytes(4, "little").decode(errors="replace")[-2:] for gram in grams)
+        cuts = stops[np.fromiter(map(bool, map(_STARTS_PRE_TOKEN.match, pairs)), bool)[places]]
+        raw = np.frombuffer(data + b" ", np.uint8)
+        lines = cuts[raw[cuts] == ord("\n")] + 1
+        return cuts, lines[np.isin(raw[lines], _FIRST_BYTES_OF_LETTERS)]
+
+    def _piece_counts(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+        sizes = np.diff(cuts)
+        windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", data + bytes(_KEY_BYTES), strides=[1])
+        keys = windows[cuts[:-1], None].view("<u8") | self._padding.take(sizes, 0, mode="clip")
+        hashes = reduce(lambda so_far, word: (so_far ^ word) * arrays.ODD_MULTIPLIER, keys.T, 0)
+        slots = (hashes >> (64 - _CACHE_BITS)).view(np.int64)
+        counts, fits = self._counts[slots].astype(np.int64), sizes <= _KEY_BYTES
+        new = np.flatnonzero(~reduce(np.logical_and, (self._keys.take(slots, 0) == keys).T, fits))
+
+        pieces = pa.LargeStringArray.from_buffers(len(sizes), *map(pa.py_buffer, (cuts, data)))
+        distinct, places = _distinct(pieces.take(new))
+        counts[new] = np.fromiter(map(self._count, distinct), np.int64)[places]
+        new = new[fits[new]]
+        taken, first = np.unique(slots[new], return_index=True)
+        self._keys[taken], self._counts[taken] = keys[new[first]], counts[new[first]]
+        return counts
+
+    def _count(self, piece: str) -> int:
+        if _PLAIN_WORD.fullmatch(piece) and not self._has_plain_special:
+            return len(self._merge(codecs.charmap_decode(piece.encode(), None, self._alphabet)[0]))
+        return len(self._tokenizer.encode(piece, add_special_tokens=False))
+
+
+def _distinct(values: pa.Array) -> tuple[list, np.ndarray]:
+    """The distinct ``values``, and the place of each value among them."""
+    coded = values.dictionary_encode()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
 
 
 class PieceEncoder(Encoder):

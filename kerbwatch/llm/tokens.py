@@ -107,9 +107,11 @@ def _encode(
 ) -> Iterator[pa.RecordBatch]:
     """Each chunk's token count, and its boundaries in both overlaps: offset -> tokens before."""
     for batch in arrays.small_batches(batches):
+        heads, tails, texts = batch.select(["head", "tail", "text"]).to_pydict().values()
+        chunks = [(text, 2 * head, 2 * tail) for head, tail, text in zip(heads, tails, texts)]
+        rests = [(text, 0) for text in texts] if with_ids else encoder.abridge(chunks)
         rows = []
-        for head, tail, text in zip(*batch.select(["head", "tail", "text"]).to_pydict().values()):
-            text, skipped = (text, 0) if with_ids else encoder.abridge(text, 2 * head, 2 * tail)
+        for head, tail, (text, skipped) in zip(heads, tails, rests):
             ids, boundaries = encoder.encode(text)
             shared_from = len(text) - tail
             in_head = [(at, n) for at, n in boundaries if at < head]

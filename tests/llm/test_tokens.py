@@ -8,16 +8,17 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from kerbwatch.llm import queries
-from kerbwatch.llm.encoders import load_encoder
+from kerbwatch.llm import encoders, queries
+from kerbwatch.llm.encoders import JsonEncoder, load_encoder
 from kerbwatch.llm.tokens import Chunking, count_tokens, encode_texts
 from tests.llm.support import bag, corpus, prose, sample
 
 AWKWARD = [" ", "  ", "\n", "\n\n ", "\t", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{SOFT HYPHEN}"]
 AWKWARD += ["'s", "'", "ll", "word", "Éé", "×", "ǅ", "é", "123", "...", "😀", "漢字", "<|", "|>"]
-AWKWARD += ["<|endoftext|>"]
+AWKWARD += ["<|endoftext|>", ",", "?!", "\0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join)
 
 
 def whole_encoding(name: str):
@@ -43,16 +44,41 @@ def odd_rows():
 
 
 @settings(deadline=None, max_examples=400)
-@given(
-    st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join),
-    st.integers(0, 9),
-    st.integers(0, 9),
-)
-def test_abridging_keeps_the_ends_and_the_count(byte_level, text, head, tail):
+@given(st.lists(st.tuples(AWKWARD_TEXTS, st.integers(0, 9), st.integers(0, 9))))
+def test_abridging_keeps_the_ends_and_the_count(byte_level, chunks):
     encoder, encode = byte_level
-    rest, skipped = encoder.abridge(text, head, tail)
-    assert rest.startswith(text[:head]) and rest.endswith(text[max(len(text) - tail, 0) :])
-    assert len(encode(rest)) + skipped == len(encode(text))
+    for (text, head, tail), (rest, skipped) in zip(chunks, encoder.abridge(chunks), strict=True):
+        assert rest.startswith(text[:head]) and rest.endswith(text[max(len(text) - tail, 0) :])
+        assert len(encode(rest)) + skipped == len(encode(text))
+
+
+@pytest.mark.parametrize(
+    "added, prefix_space",
+    [
+        ([], False),
+        ([], True),
+        (["ord", "d,"], False),
+        ([AddedToken("ll", single_word=True), AddedToken("<|", lstrip=True)], False),
+    ],
+)
+def test_abridging_respects_the_settings_of_a_tokenizer(byte_level, odd_rows, added, prefix_space):
+    tokenizer = Tokenizer.from_buffer(byte_level[0].definition)
+    tokenizer.add_tokens(added)
+    tokenizer.pre_tokenizer.add_prefix_space = prefix_space
+    texts = [text or "" for _, text in odd_rows]
+    abridged = JsonEncoder(tokenizer.to_str().encode()).abridge([(text, 0, 0) for text in texts])
+    found = [len(tokenizer.encode(rest)) + skipped for rest, skipped in abridged]
+    assert found == [len(tokenizer.encode(text)) for text in texts]
+
+
+def test_words_that_compete_for_a_cache_slot_keep_their_own_counts(byte_level, monkeypatch):
+    monkeypatch.setattr(encoders, "_CACHE_BITS", 2)
+    encoder, encode = load_encoder(queries.TOKENIZER), byte_level[1]
+    # These words differ only at or beyond the end of a cache key, or by zero bytes.
+    alike = " ".join("q" * size + end for size in range(28, 36) for end in ("", "\0", "zj", "é"))
+    for text in 2 * [alike, prose(1, 500)]:
+        [(rest, skipped)] = encoder.abridge([(text, 0, 0)])
+        assert len(encode(rest)) + skipped == len(encode(text))
 
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
