@@ -1,6 +1,7 @@
 """NumPy helpers with which tasks hash many texts at once."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,25 @@ def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
 
 
+def exact_shingles(texts: Sequence[bytes], width: int) -> list[np.ndarray]:
+    """Each text's distinct runs of ``width`` space-separated words, as sorted numbers.
+
+    Unlike hashes, two numbers of one call are equal only if their words are.
+    """
+    pieces = pc.split_pattern(pa.array(texts, pa.large_binary()), b" ")
+    is_word = pc.binary_length(pieces.values).to_numpy() > 0
+    bounds = bounds_of(is_word)[pieces.offsets.to_numpy()].tolist()
+    coded = pieces.values.dictionary_encode()
+    words, base = coded.indices.to_numpy()[is_word], len(coded.dictionary)
+    numbers, limit = words[: max(len(words) - width + 1, 0)].astype(np.int64), base
+    for offset in range(1, width):
+        if limit * base >= 1 << 63:
+            numbers, limit = np.unique(numbers, return_inverse=True)[1], len(numbers)
+        numbers, limit = numbers * base + words[offset : offset + len(numbers)], limit * base
+    runs = (np.sort(numbers[first : max(end - width + 1, 0)]) for first, end in pairwise(bounds))
+    return [own[is_run_start(own)] for own in runs]
+
+
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive word hashes."""
     count = max(len(words) - width + 1, 0)

@@ -51,11 +51,6 @@ class Containment:
         jaccard = self.threshold * item_size / (item_size + stretch)
         return math.ceil(math.log(self.miss_probability, 1 - jaccard))
 
-    def shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The exact set of a normalised text."""
-        words = text.split()
-        return set(zip(*(words[offset:] for offset in range(self.shingle_words))))
-
     def hashed_shingles(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all shingles of normalised texts in order, and how many each text has."""
         words, bounds = arrays.word_hashes(texts)
@@ -180,9 +175,10 @@ class _Index:
 
     def _confirmed(self, texts: list[bytes], candidates: dict[int, set[int]]) -> Iterator[tuple]:
         for owner, items in candidates.items():
-            present = self.rule.shingles(texts[owner])
-            for item in items:
-                wanted = self.rule.shingles(self.texts[item])
-                shared = len(wanted & present)
+            compared = [texts[owner], *(self.texts[item] for item in items)]
+            present, *sets = arrays.exact_shingles(compared, self.rule.shingle_words)
+            for item, wanted in zip(items, sets):
+                nearest = present.take(np.searchsorted(present, wanted), mode="clip")
+                shared = np.count_nonzero(nearest == wanted)
                 if shared / len(wanted) >= self.rule.threshold:
                     yield owner, self.ids[item], shared, len(wanted)

@@ -66,14 +66,12 @@ class TensoredMinHash:
 
     def is_link(self, first: bytes, second: bytes) -> bool:
         """The exact test, on the words themselves and in whole numbers."""
-        one, other = self._shingles(first), self._shingles(second)
-        shared = len(one & other)
-        union = len(one) + len(other) - shared
-        return shared > 0 and Fraction(shared, union) >= Fraction(str(self.similarity))
-
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[i:] for i in range(min(self.shingle_words, len(words))))))
+        texts = [text.translate(arrays.SPLIT_AT_WHITESPACE) for text in (first, second)]
+        one, other = arrays.exact_shingles(texts, self.shingle_words)
+        if not len(one) and not len(other):
+            return texts[0].split() == texts[1].split() != []
+        shared = len(np.intersect1d(one, other, assume_unique=True))
+        return Fraction(shared, len(one) + len(other) - shared) >= Fraction(str(self.similarity))
 
 
 def duplicate_groups(docs: DataFrame, scheme: TensoredMinHash = TensoredMinHash()) -> DataFrame:
