@@ -13,7 +13,7 @@ class in which the sample shows nothing distinctive gets an empty dictionary.
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import compress, pairwise
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,7 @@ _MATCH_BYTES = 7
 # hold it give this log-likelihood ratio.
 _MIN_RATIO, _MIN_EVIDENCE = 25, 8
 _FOLDS = 5
+_PART_BITS = 3
 _THRESHOLDS = range(1, 8)
 _RIDGE = 0.05
 _SKETCH_SHINGLES = 16
@@ -151,44 +152,65 @@ def _originals(texts: Sequence[bytes]) -> Iterator[bool]:
         seen |= sketch
 
 
+def _strings(text: bytes) -> np.ndarray:
+    return arrays.byte_grams(text, _MATCH_BYTES)[: 1 - _MATCH_BYTES]
+
+
+def _other_folds(left_out: int | None) -> list[int]:
+    return [fold for fold in range(_FOLDS) if fold != left_out]
+
+
 class _DictionaryTrainer:
-    """Counts the sample's byte strings once, by fold and class, and covers the telling ones."""
+    """Counts the sample's byte strings by fold and class, and covers the telling ones.
+
+    The strings are counted in parts by their hash, so that few counts are in memory at a time.
+    """
 
     def __init__(self, texts: Sequence[bytes], toxic: np.ndarray):
         self._texts = [
             [list(compress(texts[f::_FOLDS], toxic[f::_FOLDS] == label)) for label in (0, 1)]
             for f in range(_FOLDS)
         ]
-        tallies = [self._tally(own) for fold in self._texts for own in fold]
-        grams = np.concatenate([own for own, _ in tallies])
-        grams.sort()
-        self._grams = grams[arrays.is_run_start(grams)]
-        self._tallies = [
-            (np.searchsorted(self._grams, own).astype(np.int32), counts) for own, counts in tallies
-        ]
+        sizes = np.zeros((_FOLDS, 2), np.int64)
+        distinct = [arrays.is_run_start(np.sort(_strings(text))).sum() for text in texts]
+        np.add.at(sizes, (np.arange(len(texts)) % _FOLDS, toxic.astype(int)), distinct)
+        self._parts = [self._telling_strings(part, sizes) for part in range(1 << _PART_BITS)]
 
     def dictionaries(self, without_fold: int | None = None) -> tuple[bytes, bytes]:
         """The ordinary and the toxic dictionary."""
-        folds = [fold for fold in range(_FOLDS) if fold != without_fold]
-        counts = np.zeros((2, 2, len(self._grams)), np.int32)
-        for fold in folds:
-            for label in (0, 1):
-                places, own = self._tallies[2 * fold + label]
-                counts[label][:, places] += own
         return tuple(
             self._cover(
-                (b"\0".join(self._texts[fold][label]) for fold in folds),
-                self._grams[self._telling(counts[label], counts[1 - label])],
+                (b"\0".join(self._texts[fold][label]) for fold in _other_folds(without_fold)),
+                np.concatenate([part[without_fold, label] for part in self._parts]),
             )
             for label in (0, 1)
         )
 
+    def _telling_strings(self, part: int, sizes: np.ndarray) -> dict[tuple, np.ndarray]:
+        """The strings of one part that set a class apart, by the fold left out and the class."""
+        tallies = [self._tally(own, part) for fold in self._texts for own in fold]
+        grams = np.sort(np.concatenate([own for own, _ in tallies]))
+        grams = grams[arrays.is_run_start(grams)]
+        tallies = [(np.searchsorted(grams, own), counts) for own, counts in tallies]
+        found = {}
+        for without_fold in (*range(_FOLDS), None):
+            folds = _other_folds(without_fold)
+            counts = np.zeros((2, 2, len(grams)), np.int32)
+            for fold, label in product(folds, (0, 1)):
+                places, own = tallies[2 * fold + label]
+                counts[label][:, places] += own
+            for label in (0, 1):
+                share = (sizes[folds, label].sum() + 1) / (sizes[folds].sum() + 2)
+                places = self._telling(counts[label], counts[1 - label], share)
+                found[without_fold, label] = grams[places]
+        return found
+
     @staticmethod
-    def _tally(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct strings, with the number of texts that hold each and of its occurrences."""
+    def _tally(texts: list[bytes], part: int) -> tuple[np.ndarray, np.ndarray]:
+        """A part's strings, with the number of texts that hold each and of its occurrences."""
         each = [
-            np.sort(arrays.byte_grams(text, _MATCH_BYTES)[: 1 - _MATCH_BYTES])
-            for text in texts or [b""]
+            np.sort(grams[(grams * arrays.ODD_MULTIPLIER) >> (64 - _PART_BITS) == part])
+            for grams in map(_strings, texts or [b""])
         ]
         once = np.concatenate([grams[arrays.is_run_start(grams)] for grams in each])
         grams, holders = np.unique(once, return_counts=True)
@@ -196,9 +218,8 @@ class _DictionaryTrainer:
         return grams, np.stack([holders, occurrences], dtype=np.int32)
 
     @staticmethod
-    def _telling(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The places of the strings that set a class apart, from both classes' tallies."""
-        share = (own[0].sum() + 1) / (own[0].sum() + other[0].sum() + 2)
+    def _telling(own: np.ndarray, other: np.ndarray, share: float) -> np.ndarray:
+        """The places of the strings that set apart a class with this ``share`` of all strings."""
         frequent = np.flatnonzero(own[1] > _MIN_RATIO * share / (1 - share) * (other[1] + 1))
         here, there = own[0, frequent], other[0, frequent]
         observed = here / (here + there + 1e-9)
