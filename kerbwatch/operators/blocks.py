@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.session import checkpointed, staged
+from kerbwatch.session import broadcast, checkpointed, staged
 
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 
@@ -31,7 +31,7 @@ def compare_all(
     if held_blocks == 0:
         return held.sparkSession.createDataFrame([], schema)
     if held_blocks == 1:
-        shared = held.sparkSession.sparkContext.broadcast(held.toArrow())
+        shared = broadcast(held.sparkSession, held.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compare = prepare(shared.value)

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.sources import folders
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,9 +23,8 @@ SESSION_SETTINGS = {
 }
 
 # For sessions on one machine. Without Hadoop's native library, each checksum file and each rename
-# of the default checkpoint manager starts a process.
+# of the default checkpoint manager starts a process. See also ``skip_local_checksums``.
 LOCAL_DISK_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
@@ -30,6 +33,7 @@ LOCAL_DISK_SETTINGS = {
 }
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def build_session(
@@ -45,6 +49,14 @@ def build_session(
     return spark
 
 
+def skip_local_checksums(spark: SparkSession) -> None:
+    """Write no checksum file beside each local file.
+
+    Choosing Hadoop's raw file system would do the same, but RocksDB can't save snapshots to that.
+    """
+    folders.located(spark, "file:///")[0].setWriteChecksum(False)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
@@ -68,8 +80,34 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when the block ends, the scratch tables and broadcasts that were made in it.
+
+    Work that is repeated without end, such as a stream's batches, then leaves nothing behind. No
+    DataFrame that was built in the block may be used after it.
+    """
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
+def _at_end_of_scope(release: Callable[[], object]) -> None:
+    if (made := _scope.get()) is not None:
+        made.callback(release)
+
+
+def broadcast[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Send a ``value`` of bounded size to the executors, to keep until the scope ends."""
+    shared = spark.sparkContext.broadcast(value)
+    _at_end_of_scope(shared.destroy)
+    return shared
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once onto shared storage, so that a lost executor can't repeat the work."""
+    if _scope.get() is not None:
+        return staged(rows)
     scratch_root(rows.sparkSession)
     return rows.checkpoint()
 
@@ -82,6 +120,8 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
+    file_system, own_folder = folders.located(spark, path)
+    _at_end_of_scope(lambda: file_system.delete(own_folder, True))
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,6 +1,8 @@
 """The few file operations that Spark's API lacks, on any file system that the session can reach."""
 
 import re
+import uuid
+from contextlib import closing
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +13,16 @@ _ANY_AGE = "1000000d"
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """The reader of every file stream. It takes a new file whatever its modification time.
+    """The reader of files that others deliver. It takes a new one whatever its modification time.
 
     By default Spark silently skips a file that is dated a week before the newest, as one that was
-    moved in or restored can be.
+    moved in or restored can be. The price is that the stream remembers every name.
     """
     return spark.readStream.option("maxFileAge", _ANY_AGE)
 
 
-def _open(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -32,7 +35,7 @@ def _fetch(spark: SparkSession, java_array) -> list[str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = located(spark, path)
     return file_system.exists(location)
 
 
@@ -45,7 +48,7 @@ def require(spark: SparkSession, path: str) -> None:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths in ``folder`` that match a glob ``pattern``, relative to the folder and sorted."""
     literal_folder = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder)
-    file_system, location = _open(spark, f"{literal_folder}/{pattern}")
+    file_system, location = located(spark, f"{literal_folder}/{pattern}")
     found = file_system.globStatus(location)
     if found is None:
         return []
@@ -54,9 +57,15 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` made absolute and given its scheme, as Spark's readers take it."""
+    file_system, location = located(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI with its scheme."""
-    file_system, location = _open(spark, path)
+    file_system, location = located(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -72,18 +81,37 @@ def listed_files(scan: DataFrame) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folders, unless it is there already."""
-    file_system, location = _open(spark, path)
+    file_system, location = located(spark, path)
     file_system.createNewFile(location)
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, unless it is there already."""
+    file_system, location = located(spark, path)
+    if file_system.exists(location):
+        return
+    draft = located(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")[1]
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, location) and not file_system.exists(location):
+        raise OSError(f"{path} can't be written")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small file."""
+    file_system, location = located(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in the file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = located(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a path that nothing has yet."""
-    file_system, location = _open(spark, path)
-    if exists(spark, new_path) or not file_system.rename(location, _open(spark, new_path)[1]):
+    """Give a file or folder a path that nothing has yet."""
+    file_system, location = located(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, located(spark, new_path)[1]):
         raise OSError(f"{path} can't be renamed to {new_path}")

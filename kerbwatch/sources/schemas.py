@@ -61,6 +61,8 @@ VEHICLE_TALLY = {
     "dropoffs": "bigint",
     "battery_total": "bigint",
 }
+OPEN_TALLY = {**WINDOW, "vehicle_id": "string", "dropoffs": "bigint", "battery_total": "bigint"}
+ZONE_HISTORY = {"zone": "string", "counts": "array<bigint>"}
 ARRIVED_DROPOFFS = {**WINDOW, "dropoff_count": "bigint"}
 SCORED_WINDOW = {
     **WINDOW_METRICS,
@@ -77,6 +79,7 @@ SURGE = {
     "lower_bound": "double",
     "is_surge": "boolean",
 }
+PHASED_SCORE = {**WINDOW_METRICS, "history_size": "bigint", **SURGE, "phase": "string"}
 ALERT = {"alert_id": "bigint", **SURGE, "event_confirmed": "boolean"}
 INCIDENT = {
     "zone": "string",
@@ -92,6 +95,7 @@ INCIDENT = {
 
 VECTOR = {"document_id": "string", "chunk": "string", "embedding": "array<float>"}
 MESSAGE_VECTOR = {"message_id": "bigint", **VECTOR}
+MESSAGE_TEXT = {"message_id": "bigint", "document_id": "string", "chunk": "string"}
 NOTE_VECTOR = {"file_path": "string", **MESSAGE_VECTOR}
 FAILED_NOTE = {"file_path": "string", "document_id": "string", "error": "string"}
 MESSAGE = {"message_id": "bigint", "document_id": "string", "document_text": "string"}
@@ -154,6 +158,7 @@ AGENT_BRIEF = {
 REPORT_SECTIONS = {"ops_summary": "string", "dispatch_json": "string", "api_response": "string"}
 AGENT_ACTION = {"call_id": "bigint", **AGENT_BRIEF, **REPORT_SECTIONS}
 AGENT_REQUEST = {**WINDOW, "dispatch_json": "string", "api_response": "string"}
+ORDERING_CALL = {"call_id": "bigint", **WINDOW, "ordered_ts": "timestamp"}
 AGENT_NOTICE = {**WINDOW, "message": "string"}
 AGENT_ANSWER = {
     "outcome": "string",
@@ -161,9 +166,12 @@ AGENT_ANSWER = {
     "response": "string",
     **REPORT_SECTIONS,
     "error": "string",
+    "attempts": "int",
+    "failed_ts": "timestamp",
 }
 ALERT_ANSWER = {"alert_id": "bigint", **WINDOW, **AGENT_ANSWER}
 SURGE_ANSWER = {**AGENT_BRIEF, **AGENT_ANSWER}
+ANSWERED_SURGE = {**AGENT_BRIEF, **REPORT_SECTIONS}
 
 # The tables of a data folder, by name.
 INPUTS = {

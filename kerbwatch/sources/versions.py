@@ -23,7 +23,8 @@ _FOLLOWS = "_FOLLOWS-"
 _INDEX = "_numbers"
 
 
-def _number_of(folder: str) -> int:
+def number_of(folder: str) -> int:
+    """The number of the version in ``folder``."""
     return int(folder.rpartition("/")[2][:_DIGITS])
 
 
@@ -50,7 +51,7 @@ class VersionedFolder:
         folder = f"{self.path}/{number}-{kind}"
         yield folder
         if follows is not None:
-            folders.create_marker(self.spark, f"{folder}/{_FOLLOWS}{_number_of(follows)}")
+            folders.create_marker(self.spark, f"{folder}/{_FOLLOWS}{number_of(follows)}")
         folders.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def live(self) -> list[str]:
@@ -67,6 +68,11 @@ class VersionedFolder:
                     number = int(name.removeprefix(_FOLLOWS))
         return live
 
+    def committed(self, since: int = 1) -> list[str]:
+        """The complete versions from that number on, live or not, oldest first."""
+        begun = (folder for folder in self._begun() if number_of(folder) >= since)
+        return [folder for folder in begun if folders.exists(self.spark, f"{folder}/{_MARKER}")]
+
     def superseded(self) -> list[str]:
         """The versions before the live ones, for a retention policy to remove."""
         live = self.live()
@@ -84,7 +90,7 @@ class VersionedFolder:
         while len(branch) < _DIGITS // 2:
             names = folders.matching(self.spark, "/".join([self.path, _INDEX, *branch]), "[0-9]?")
             if not names:
-                return max(map(_number_of, self._begun()), default=0)
+                return max(map(number_of, self._begun()), default=0)
             branch.append(names[-1])
         return int("".join(branch))
 

@@ -5,10 +5,10 @@ import os
 import duckdb
 import pytest
 
-from kerbwatch.session import LOCAL_DISK_SETTINGS, build_session
+from kerbwatch.session import LOCAL_DISK_SETTINGS, build_session, skip_local_checksums
 from kerbwatch.sources.schemas import INPUTS
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.support", "tests.vectors")
 
 # The tests run thousands of tiny tasks, for which the optimising compiler never pays off.
 QUICK_START_JVM = [
@@ -16,6 +16,7 @@ QUICK_START_JVM = [
     "-XX:ReservedCodeCacheSize=256m",
     "-XX:+UseParallelGC",
     "-XX:+UseTransparentHugePages",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
 ]
 
 
@@ -36,6 +37,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    skip_local_checksums(session)
     yield session
     session.stop()
 

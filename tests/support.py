@@ -1,11 +1,15 @@
 """Builders for small made-up tables, and comparison of results."""
 
 import math
+import time
+import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from kerbwatch.sources.inputs import read_table, stream_table
@@ -156,3 +160,35 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         return stream_table(self.spark, self.data_dir, self.name)
+
+
+def crash_after(monkeypatch, owner, method: str, job) -> None:
+    """Run ``job`` so that it stops right after its first write, before that batch is committed."""
+    write = getattr(owner, method)
+
+    def write_and_crash(*args, **kwargs):
+        write(*args, **kwargs)
+        raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(owner, method, write_and_crash)
+        job.catch_up()
+
+
+def wait_until(condition, queries) -> None:
+    """Let the running ``queries`` work until ``condition`` holds."""
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        assert not any(query.awaitTermination(0.1) for query in queries)
+
+
+def jobs_run(spark, work) -> int:
+    """The number of Spark jobs that ``work`` starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
