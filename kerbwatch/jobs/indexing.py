@@ -1,17 +1,18 @@
 """Stored search indexes. A build commits all parts together, and so does each extension."""
 
-import math
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbwatch.functions.vectors import DIMENSIONS
 from kerbwatch.operators import index
-from kerbwatch.operators.cells import CELLS, Cells, fit_cells, rough_cells, with_cell
+from kerbwatch.operators.cells import Cells, fit_cells, rough_cells, with_cell
+from kerbwatch.operators.growth import LOADED_CELLS, Shape, grow
 from kerbwatch.operators.index import SearchIndex
 from kerbwatch.operators.search import TOP_K, usable_vectors
-from kerbwatch.session import cached
-from kerbwatch.sources.schemas import Schema, conform, ddl
+from kerbwatch.session import cached, scratch_scope, staged
+from kerbwatch.sources.schemas import Schema, conform
 from kerbwatch.sources.tables import Table
 from kerbwatch.sources.versions import VersionedFolder
 
@@ -41,45 +42,51 @@ class StoredIndex:
     """The approximate search index at ``path``. Vectors that aren't usable never enter it.
 
     ``entry`` declares the columns that are stored with each ``embedding``, its unique id first.
+    Cells and members are rows of one table, keyed by cell and id; a cell's own row has no id. So a
+    search sees all of a change or none, and its filter on cells reaches every stored version.
     """
 
     spark: SparkSession
     path: str
     entry: Schema = field(default_factory=STORE_ENTRY.copy)
     dimensions: int = DIMENSIONS
+    shape: Shape = Shape()
 
     def exists(self) -> bool:
         """Whether an index has been built, even an empty one."""
-        return bool(VersionedFolder(self.spark, self.path).live())
+        return self._table.exists()
+
+    def declare(self) -> None:
+        """Store an empty index unless there is one already."""
+        if not self.exists():
+            self._table.replace(self._table.read())
 
     def build(self, rows: DataFrame) -> None:
-        """Replace the index with one of ``rows``, with about as many cells as leaves per cell."""
-        versions = VersionedFolder(self.spark, self.path)
-        with cached(self._usable(rows)) as vectors, versions.new_version() as folder:
-            cells = rough_cells(vectors, math.ceil(math.sqrt(vectors.count() / index.LEAF_ROWS)))
-            cells.table.write.parquet(f"{folder}/cells")
-            self._members(folder).replace(index.cut_into_leaves(with_cell(vectors, cells)))
+        """Replace the index with one of ``rows``."""
+        with scratch_scope(), cached(self._usable(rows)) as vectors:
+            distinct = vectors.select(F.count_distinct(F.xxhash64("embedding"))).first()[0]
+            cells = rough_cells(vectors, self.shape.cells_for(distinct))
+            members = index.cut_into_leaves(with_cell(vectors, cells))
+            self._table.replace(self._as_rows(members, cells.table))
 
     def extend(self, rows: DataFrame) -> None:
-        """Add those ``rows`` that are new, rewriting only the leaves that they join.
+        """Add those ``rows`` whose id is new, and keep the cells in ``shape``.
 
-        The first vectors lay out the cells. Leaves keep results good as the index grows, but once
-        it has grown many times over, another ``build`` makes searches faster.
+        Only the leaves that gain or lose a vector are written again.
         """
-        if rows.isEmpty():
-            return
-        if self.exists() and (current := self.open()).cells.id_limit:
-            folder = VersionedFolder(self.spark, self.path).current()
-            self._members(folder).upsert(index.grown_leaves(current, self._usable(rows)))
-        else:
-            self.build(rows)
+        self.declare()
+        with scratch_scope():
+            if change := grow(self.open(), self._usable(rows), self.shape):
+                written = self._as_rows(change.members, change.cells)
+                self._table.upsert(written, self._as_rows(change.departures, change.closed_cells))
 
     def open(self) -> SearchIndex:
         """The index as it stands now."""
-        folder = VersionedFolder(self.spark, self.path).current()
-        table = self.spark.read.schema(ddl(CELLS)).parquet(f"{folder}/cells")
-        id_limit = table.selectExpr("coalesce(max(cell_id) + 1, 0)").first()[0]
-        return SearchIndex(Cells(table, id_limit), self._members(folder).read())
+        stored, is_cell = self._table.required().read(), F.isnull(next(iter(self.entry)))
+        cells = staged(stored.where(is_cell).select(*LOADED_CELLS))
+        id_limit = cells.selectExpr("coalesce(max(cell_id) + 1, 0)").first()[0]
+        members = stored.where(~is_cell).select(*index.member_schema(self.entry))
+        return SearchIndex(Cells(cells, id_limit), members)
 
     def search(
         self, questions: DataFrame, k: int = TOP_K, limit: int = index.NUM_CANDIDATES
@@ -91,9 +98,15 @@ class StoredIndex:
         declared = conform(rows, {**self.entry, "embedding": "array<float>"})
         return usable_vectors(declared, *self.entry, dimensions=self.dimensions)
 
-    def _members(self, folder: str) -> Table:
-        schema = index.member_schema(self.entry)
-        return Table(self.spark, f"{folder}/members", schema, list(self.entry)[:1])
+    @property
+    def _table(self) -> Table:
+        schema = index.member_schema(self.entry) | LOADED_CELLS
+        return Table(self.spark, self.path, schema, ["cell_id", next(iter(self.entry))])
+
+    def _as_rows(self, members: DataFrame, cells: DataFrame) -> DataFrame:
+        both = members.unionByName(cells, allowMissingColumns=True)
+        missing = [name for name in self._table.schema if name not in both.columns]
+        return both.withColumns(dict.fromkeys(missing, F.lit(None)))
 
 
 def build_index(stored: DataFrame, target: str, dimensions: int = DIMENSIONS) -> None:

@@ -6,7 +6,7 @@ meets only few cells and its sums are small.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.matrices import best_matches, to_lists, to_matrix, unit_rows
 from kerbwatch.operators.search import BLOCK_ROWS
-from kerbwatch.session import cached, staged
+from kerbwatch.session import broadcast, cached, staged
 
 CELLS = {
     "cell_id": "int",
@@ -50,6 +50,12 @@ class Cells:
         return replace(self, table=self.table.withColumn("anchor", F.col("centre")))
 
 
+def among(cell_ids: Iterable[int]) -> str:
+    """SQL for whether a row's ``cell_id`` is one of these."""
+    listed = ", ".join(map(str, sorted(cell_ids)))
+    return f"cell_id IN ({listed})" if listed else "false"
+
+
 def rough_cells(vectors: DataFrame, count: int, block_rows: int = BLOCK_ROWS) -> Cells:
     """Group the usable column ``embedding`` into up to ``count`` cells, in two passes.
 
@@ -95,7 +101,7 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
 
 
 def _with_nearest(vectors: DataFrame, block: pa.Table) -> DataFrame:
-    shared = vectors.sparkSession.sparkContext.broadcast(block)
+    shared = broadcast(vectors.sparkSession, block)
 
     @F.arrow_udf(_PLACE)
     def place(embeddings: pa.Array) -> pa.Array:
@@ -130,27 +136,47 @@ def _seeds(points: DataFrame, count: int, block_rows: int) -> Cells:
     return Cells(staged(table), count, block_rows)
 
 
+def recentred(earlier: DataFrame, steps: DataFrame) -> DataFrame:
+    """(cell_id, cell_size, centre) after vectors have gone from cell ``source`` to ``cell_id``.
+
+    A new vector has no source. ``earlier`` holds the cells that they leave or join, as far as those
+    exist, so no other member is read. A cell that ends up empty has no row.
+    """
+    ends = "inline(array(struct(cell_id, 1L AS size), struct(source AS cell_id, -1L AS size)))"
+    changes = _partial_sums(steps.selectExpr("embedding", ends).where("cell_id IS NOT NULL"))
+    held = earlier.selectExpr("cell_id", "cell_size", "transform(centre, x -> cell_size * 1D * x)")
+    return _centres(changes.union(held))
+
+
 def _measured(points: DataFrame, cells: Cells) -> Cells:
     """The cells around the same anchors, with the sizes and centres of their members."""
+    centres = _centres(_partial_sums(with_cell(points, cells).selectExpr("*", "1L AS size")))
+    table = centres.join(cells.table.select("cell_id", "anchor"), "cell_id").select(*CELLS)
+    return replace(cells, table=staged(table))
+
+
+def _partial_sums(members: DataFrame) -> DataFrame:
+    """Add up the directions of each batch's ``members`` by cell, each weighted by its ``size``."""
 
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell_ids = batch["cell_id"].to_numpy()
-            ones = np.ones(len(batch), np.int64)
-            yield from _sums(cell_ids, ones, unit_rows(batch["embedding"])).to_batches()
+            cell_ids, sizes = batch["cell_id"].to_numpy(), batch["size"].to_numpy()
+            weighted = unit_rows(batch["embedding"]) * sizes[:, None]
+            yield from _sums(cell_ids, sizes, weighted).to_batches()
 
+    return members.select("cell_id", "size", "embedding").mapInArrow(sum_batches, _SUMS)
+
+
+def _centres(partial_sums: DataFrame) -> DataFrame:
     def merge(partial: pa.Table) -> pa.Table:
         cell_ids, sizes = partial["cell_id"].to_numpy(), partial["size"].to_numpy()
         return _sums(cell_ids, sizes, to_matrix(partial["total"]))
 
-    partial_sums = with_cell(points, cells).mapInArrow(sum_batches, _SUMS)
-    sums = partial_sums.groupBy(
-        F.expr(f"cell_id div {_CELLS_PER_GROUP}")
-    ).applyInArrow(merge, _SUMS)
-    table = sums.join(cells.table, "cell_id").selectExpr(
-        "cell_id", "size AS cell_size", "anchor", "transform(total, x -> float(x / size)) AS centre"
+    groups = partial_sums.groupBy(F.expr(f"cell_id div {_CELLS_PER_GROUP}"))
+    sums = groups.applyInArrow(merge, _SUMS).where("size > 0")
+    return sums.selectExpr(
+        "cell_id", "size AS cell_size", "transform(total, x -> float(x / size)) AS centre"
     )
-    return replace(cells, table=staged(table))
 
 
 def _sums(cell_ids: np.ndarray, sizes: np.ndarray, totals: np.ndarray) -> pa.Table:

@@ -2,11 +2,11 @@
 
 Vectors are grouped into cells, and each cell is cut into small leaves. A question visits its
 nearest cells, orders their leaves by similarity, and takes their members as candidates until it has
-enough. Only the candidates are scored, by their true cosine. A new vector joins the nearest leaf of
-its cell, and a leaf that outgrows its size is cut again, so the index grows without a rebuild.
+enough. Only the candidates are scored, by their true cosine. A vector that comes to a cell joins
+its nearest leaf, and a leaf that outgrows its size is cut again. ``growth`` does so for cells.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.matrices import to_lists, unit_rows
 from kerbwatch.operators.blocks import Comparison, compare_groups, split_crowded
-from kerbwatch.operators.cells import Cells, with_cell
+from kerbwatch.operators.cells import Cells, among
 from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.search import (
     BLOCK_ROWS,
@@ -37,13 +37,13 @@ LEAF_ROWS = 48
 MIN_CELLS_VISITED = 8
 CHOICE = 4
 
-_PLACEMENT = ("cell_id", "leaf_id", "position", "leaf_size", "leaf_centre")
+_PLACEMENT = ("cell_id", "fingerprint", "leaf_id", "position", "leaf_size", "leaf_centre")
 _MAX_PUSHED_CELLS = 1000
 
 
 def member_schema(entry: Schema) -> Schema:
     """The stored columns of vectors whose own columns are ``entry``, the id first."""
-    placement = ("int", next(iter(entry.values())), "int", "int", "array<float>")
+    placement = ("int", "bigint", next(iter(entry.values())), "int", "int", "array<float>")
     return {**entry, "embedding": "array<float>", **dict(zip(_PLACEMENT, placement, strict=True))}
 
 
@@ -51,7 +51,7 @@ def member_schema(entry: Schema) -> Schema:
 class SearchIndex:
     """The cells, and one row per indexed vector, stored in cell order.
 
-    A cell's size is that at the time of the build, so it may hold more but never fewer.
+    Equal vectors have the same ``fingerprint``.
     """
 
     cells: Cells
@@ -69,9 +69,11 @@ class SearchIndex:
         named = visits.select("cell_id").distinct().take(_MAX_PUSHED_CELLS + 1)
         if len(named) > _MAX_PUSHED_CELLS:
             return self.members
-        return self.members.where(
-            f"cell_id IN ({', '.join(str(row[0]) for row in named) or 'NULL'})"
-        )
+        return self.within(row.cell_id for row in named)
+
+    def within(self, cell_ids: Iterable[int]) -> DataFrame:
+        """The members of some cells."""
+        return self.members.where(among(cell_ids))
 
 
 def _leaves(members: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def cut_into_leaves(placed: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFram
 
 def _cut_shards(shards: DataFrame) -> DataFrame:
     entry = dict(shards.drop("embedding", "cell_id", "shard").dtypes)
-    vector_id, kept = shards.columns[0], [*entry, "embedding", "cell_id"]
+    vector_id, kept = shards.columns[0], [*entry, "embedding", "cell_id", "fingerprint"]
 
     def cut(shard: pa.Table) -> pa.Table:
         rows = shard.select(kept).sort_by(vector_id)
@@ -112,43 +114,53 @@ def _cut_shards(shards: DataFrame) -> DataFrame:
             .append_column("leaf_centre", to_lists(centres).take(heads))
         )
 
-    return shards.groupBy("cell_id", "shard").applyInArrow(cut, ddl(member_schema(entry)))
+    marked = shards.withColumn("fingerprint", F.xxhash64("embedding"))
+    return marked.groupBy("cell_id", "shard").applyInArrow(cut, ddl(member_schema(entry)))
 
 
-def grown_leaves(index: SearchIndex, vectors: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
-    """All members of the leaves that change when the index takes in ``vectors``.
+def refiled_leaves(near: DataFrame, moves: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
+    """All members of the leaves that change when vectors join or change cells.
 
-    Vectors that it holds already change nothing. The index must have a cell.
+    ``moves`` has each such vector with its new ``cell_id``, and the ``home`` cell and ``leaf_id``
+    that it leaves, if any. ``near`` has the stored members of all those cells. The vectors of a new
+    cell, which has no leaf to join, are cut into leaves together.
     """
-    vector_id, columns = index.entry[0], [*index.entry, "embedding", "cell_id"]
-    placed = staged(with_cell(vectors, index.cells))
-    near = index.around(placed)
-    new = staged(without_keys_of(placed, near.join(placed, vector_id, "semi"), [vector_id]))
-    routes, asking = new.select(vector_id, "cell_id"), new.select(vector_id, "embedding")
+    vector_id = near.columns[0]
+    columns = [*(name for name in near.columns if name not in _PLACEMENT), "cell_id"]
+    routes, asking = moves.select(vector_id, "cell_id"), moves.select(vector_id, "embedding")
     scored = _compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), shard_rows)
-    chosen = staged(rank_hits(scored, [vector_id], "leaf_id", 1).select(vector_id, "leaf_id"))
-    touched = chosen.groupBy("leaf_id").agg(F.expr(f"ceil(count(*) / {shard_rows}) AS shards"))
-    everyone = near.select(*columns, "leaf_id").unionByName(
-        new.select(columns).join(chosen, vector_id)
+    chosen = routes.join(rank_hits(scored, [vector_id], "leaf_id", 1), vector_id, "left")
+    joined = staged(chosen.selectExpr(vector_id, "xxhash64(cell_id, leaf_id) AS leaf"))
+    left = moves.where("home IS NOT NULL").selectExpr(vector_id, "xxhash64(home, leaf_id) AS leaf")
+    shards = F.expr(f"ceil(count(*) / {shard_rows}) AS shards")
+    touched = staged(joined.union(left).groupBy("leaf").agg(shards))
+    staying = without_keys_of(near, moves, [vector_id])
+    everyone = staying.selectExpr(*columns, "xxhash64(cell_id, leaf_id) AS leaf").unionByName(
+        moves.select(columns).join(joined, vector_id)
     )
-    shard = f"xxhash64(leaf_id, pmod(xxhash64({vector_id}), shards)) AS shard"
-    return _cut_shards(everyone.join(staged(touched), "leaf_id").selectExpr(*columns, shard))
+    shard = f"xxhash64(leaf, pmod(xxhash64({vector_id}), shards)) AS shard"
+    return _cut_shards(everyone.join(touched, "leaf").selectExpr(*columns, shard))
 
 
-def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
-    """Split ``members`` across their direction of greatest spread until each part is a leaf."""
-    if len(members) <= LEAF_ROWS:
-        yield np.sort(members)
-        return
+def halves(vectors: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two or more ``members`` split across their direction of greatest spread, 1:3 at worst."""
     centred = vectors[members] - vectors[members].mean(axis=0)
     direction = centred[np.abs(centred).sum(axis=1).argmax()]
     for _ in range(4):
         direction = np.sign(centred @ direction) @ centred
     along = centred @ direction
     ordered = members[np.argsort(along, kind="stable")]
-    split = np.clip((along < 0).sum(), len(members) // 4, len(members) * 3 // 4)
-    yield from _bisect(vectors, ordered[:split])
-    yield from _bisect(vectors, ordered[split:])
+    split = np.clip((along < 0).sum(), max(len(members) // 4, 1), len(members) * 3 // 4)
+    return ordered[:split], ordered[split:]
+
+
+def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve ``members`` until each part is a leaf."""
+    if len(members) <= LEAF_ROWS:
+        yield np.sort(members)
+        return
+    for half in halves(vectors, members):
+        yield from _bisect(vectors, half)
 
 
 def _compare_within(

@@ -14,45 +14,8 @@ from kerbwatch.plans import retrieval
 from kerbwatch.plans.retrieval_sql import NEAREST_VECTORS
 from kerbwatch.session import staged
 from kerbwatch.sources.inputs import read_table
-from tests.support import assert_same_rows, frame, rows, values
-
-DIMENSIONS = 16
-
-
-def clustered(count: int, seed: int, copies: int = 0) -> np.ndarray:
-    """Vectors of different lengths around 30 directions, ending with ``copies`` of the first."""
-    directions = np.random.default_rng(0).normal(size=(30, DIMENSIONS))
-    chance = np.random.default_rng(seed)
-    vectors = directions[chance.integers(30, size=count)]
-    vectors += chance.normal(0, 0.5, (count, DIMENSIONS))
-    vectors *= chance.uniform(0.1, 10, (count, 1))
-    return np.concatenate([vectors, vectors[:1].repeat(copies, axis=0)]).astype(np.float32)
-
-
-def unit(vectors) -> np.ndarray:
-    matrix = np.array(vectors, dtype=float)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
-def store(spark, vectors):
-    return frame(spark, "document_vectors", [(n, None, None, v) for n, v in enumerate(vectors)])
-
-
-def ask(spark, vectors):
-    return frame(spark, "question_vectors", list(enumerate(vectors)))
-
-
-def plain_hits(questions, targets, k=3):
-    scores = (unit(questions) @ unit(targets).T).round(6)
-    return [
-        (asker, rank, target, pytest.approx(row[target], abs=1e-9))
-        for asker, row in enumerate(scores)
-        for rank, target in enumerate(np.argsort(-row, kind="stable")[:k], start=1)
-    ]
-
-
-def hits(found):
-    return values(found, "alert_id", "hit_rank", "vector_id", "score")
+from tests.support import assert_same_rows, rows, values
+from tests.vectors import DIMENSIONS, ask, clustered, hits, plain_hits, store, unit
 
 
 @pytest.mark.parametrize(("block_rows", "k"), [(1000, 3), (25, 3), (25, 12)])
@@ -179,10 +142,10 @@ def test_an_index_grows_from_nothing_and_takes_each_vector_once(spark, root):
     vectors = store(spark, targets)
     growing.build(vectors.limit(0))
     growing.extend(vectors.where("vector_id < 100"))
-    anchors = rows(growing.open().cells.table)
+    first_cells = growing.open().cells.table.count()
     growing.extend(vectors.where("vector_id >= 50"))
     members = rows(growing.open().members)
-    assert rows(growing.open().cells.table) == anchors
+    assert growing.open().cells.table.count() > first_cells
     assert [row["vector_id"] for row in members] == list(range(1700))
     sizes = Counter(row["leaf_id"] for row in members)
     assert max(sizes.values()) <= index.LEAF_ROWS
