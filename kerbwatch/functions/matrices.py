@@ -1,5 +1,6 @@
 """The NumPy arithmetic that search tasks run on one block of vectors."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -40,10 +41,15 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 class DenseTargets:
-    """A block of ``array<float>`` vectors to search, skipping dimensions that no question uses."""
+    """A block of vectors to search, skipping dimensions that no question uses.
 
-    def __init__(self, targets: Vectors) -> None:
-        self._rows = unit_rows(targets)
+    They are ``array<float>``, unless ``to_rows`` says how else to get their directions.
+    """
+
+    def __init__(
+        self, targets: Vectors, to_rows: Callable[[Vectors], np.ndarray] = unit_rows
+    ) -> None:
+        self._rows = to_rows(targets)
 
     @cached_property
     def _by_dimension(self) -> np.ndarray:
@@ -99,7 +105,13 @@ class SparseTargets:
         return matrix
 
 
-Layout = type[DenseTargets] | type[SparseTargets]
+Layout = Callable[[Vectors], DenseTargets | SparseTargets]
+
+
+def paired_cosines(left: Vectors, right: Vectors) -> np.ndarray:
+    """The cosine of each vector with the one beside it, rounded like those of ``best_matches``."""
+    cosines = np.einsum("ij,ij->i", unit_rows(left), unit_rows(right))
+    return np.floor(cosines * SCORE_SCALE + 0.5) / SCORE_SCALE
 
 
 def best_matches(

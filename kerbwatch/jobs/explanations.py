@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.jobs.documents import index_messages
@@ -13,6 +13,7 @@ from kerbwatch.operators import explain
 from kerbwatch.operators.alerts import surges_only
 from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.sources import schemas
+from kerbwatch.sources.lookup import LookupTable
 from kerbwatch.sources.tables import Table
 
 NOT_SEARCHED = "no documents were retrieved"
@@ -23,26 +24,39 @@ class Explainer:
     """The models that explain surges, and the time zone in which documents state clock times.
 
     Without a ``writer``, reasons come from a template. Without a ``time_zone``, times are UTC.
-    Without an ``index`` of the messages, every question is compared with every vector.
+    Without an ``index`` of the messages, every question is compared with every vector. Without a
+    table of their ``texts``, the hits' texts are found by scanning those of all vectors.
     """
 
     embedder: Embedder = WORD_HASHING
     writer: Model | None = None
     time_zone: str | None = None
     index: StoredIndex | None = None
+    texts: LookupTable | None = None
 
     def enrich(self, surges: DataFrame, vectors: DataFrame) -> DataFrame:
         """Add the retrieved texts and the cause to each surge."""
-        search = self.index and self.index.search
-        return explain.enrich(surges, vectors, self.embedder, self.writer, self.time_zone, search)
+        lookups = self.index and self.index.search, self.texts and self.texts.around
+        return explain.enrich(surges, vectors, self.embedder, self.writer, self.time_zone, *lookups)
 
     def load(self, messages: DataFrame, target: str) -> Table:
-        """Replace the vector table at ``target``, and any index, with ``messages``."""
+        """Replace the vector table at ``target``, and any index and texts, with ``messages``."""
         vectors = index_messages(messages, target, self.embedder)
-        if self.index:
-            self.index.build(vectors.read())
+        self.prepare(vectors.read())
         return vectors
 
+    def prepare(self, vectors: DataFrame) -> None:
+        """Replace any index and texts with those of the stored ``vectors``."""
+        if self.texts:
+            self.texts.replace(vectors)
+        if self.index:
+            self.index.build(vectors)
+
+
+def text_table(spark: SparkSession, root: str) -> LookupTable:
+    """The texts of the embedded messages, to be fetched by id."""
+    return LookupTable(spark, f"{root}/texts", schemas.MESSAGE_TEXT)
+
 
 def enrich_alerts(
     alerts: DataFrame, messages: DataFrame, root: str, explainer: Explainer = Explainer()

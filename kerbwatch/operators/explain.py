@@ -60,9 +60,9 @@ def embed_questions(asked: DataFrame, embedder: Embedder = WORD_HASHING) -> Data
     )
 
 
-def with_notes(hits: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
+def with_notes(hits: DataFrame, texts: DataFrame | search.Lookup, key: str) -> DataFrame:
     """Add to each hit its ``document_id``, its ``chunk`` and the event facts stated there."""
-    documents = vectors.select(key, "document_id", "chunk")
+    documents = texts.select(key, "document_id", "chunk") if isinstance(texts, DataFrame) else texts
     return search.with_documents(
         hits.drop("document_id"), documents, key, lambda found: notes.with_facts(found, "chunk")
     )
@@ -94,18 +94,20 @@ def enrich(
     writer: Model | None = None,
     time_zone: str | None = None,
     index: Callable[[DataFrame], DataFrame] | None = None,
+    texts: search.Lookup | None = None,
 ) -> DataFrame:
     """Add each surge's nearest texts and their ids, ``event_driven`` and an ``anomaly_reason``.
 
     ``vectors`` must come from the same ``embedder``. Clock times are read in ``time_zone``, UTC by
     default. If the language model ``writer`` is given, its answer to the surge's prompt replaces
     the worded reason, except where the call fails with a ``writer_error``. The search is exact
-    unless ``index`` is given, which turns questions into hits among the ``vectors``.
+    unless ``index`` is given, which turns questions into hits among the ``vectors``. The
+    hits' texts are picked out of those too, unless ``texts`` looks them up.
     """
     asked = with_question(surges, time_zone)
     questions, targets = embed_questions(asked, embedder), vectors.select("message_id", "embedding")
     found = search.nearest(questions, targets) if index is None else index(staged(questions))
-    explained = with_cause(asked, with_notes(found, vectors, "message_id"), "question")
+    explained = with_cause(asked, with_notes(found, texts or vectors, "message_id"), "question")
     if writer is not None:
         answered = generate(with_prompt(explained, time_zone), ["prompt"], writer)
         explained = answered.withColumn("anomaly_reason", F.coalesce("answer", "anomaly_reason"))

@@ -17,6 +17,9 @@ TOP_K = 3
 # 64 MiB of 1,024-dimensional vectors.
 BLOCK_ROWS = 16_384
 
+# Gets rows with ids, and returns at least the documents that have those ids.
+Lookup = Callable[[DataFrame], DataFrame]
+
 
 def usable_vectors(rows: DataFrame, *kept: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """The ``kept`` columns and the ``embedding`` of the rows that can take part in a search."""
@@ -79,18 +82,19 @@ def nearest(
 
 def with_documents(
     hits: DataFrame,
-    documents: DataFrame,
+    documents: DataFrame | Lookup,
     key: str,
     derive: Callable[[DataFrame], DataFrame] = lambda found: found,
 ) -> DataFrame:
     """Add to each hit the columns of its document, and what ``derive`` adds to those.
 
     The hits are written first, so that Spark knows their size. While they are few it broadcasts
-    them and picks their documents out during the scan, instead of shuffling every text. ``derive``
-    sees each document once, however many hits it has.
+    them and picks their documents out during the scan, instead of shuffling every text. A lookup
+    spares most of the scan too. ``derive`` sees each document once, however many hits it has.
     """
     known = staged(hits)
-    return derive(documents.join(known, key, "left_semi")).join(known, key)
+    near = documents if isinstance(documents, DataFrame) else documents(known)
+    return derive(near.join(known, key, "left_semi")).join(known, key)
 
 
 def gather_hits(hits: DataFrame, asker: str) -> DataFrame:
