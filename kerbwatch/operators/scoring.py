@@ -28,7 +28,8 @@ class Detector:
     """The settings of surge detection.
 
     A window is scored once ``min_history`` earlier ones exist, against the last ``max_history`` of
-    them. With ``seasonal``, trend and daily season are taken out first.
+    them. With ``seasonal``, trend and daily season are taken out first. With ``autoregressive``,
+    the forecast follows the latest window instead of being the mean.
     """
 
     window_seconds: int = clock.WINDOW_SECONDS
@@ -36,6 +37,7 @@ class Detector:
     max_history: int = 7000
     confidence: float = 99.9
     seasonal: bool = False
+    autoregressive: bool = False
 
     def __post_init__(self) -> None:
         if self.window_seconds < 1:
@@ -44,6 +46,8 @@ class Detector:
             raise ValueError("the history limits must satisfy 2 <= min_history <= max_history")
         if not 0 < self.confidence < 100:
             raise ValueError("confidence is a percentage strictly between 0 and 100")
+        if self.autoregressive and (self.seasonal or self.min_history < 4):
+            raise ValueError("autoregressive excludes seasonal, and needs a min_history of 4")
 
     @property
     def z(self) -> float:
@@ -93,15 +97,21 @@ def with_history(
     series: DataFrame, value: str, span: int, over: str = BY_ZONE_AND_TIME, unit: str = "ROWS"
 ) -> DataFrame:
     """Add ``history_size``, ``history_mean`` and ``deviation`` of the earlier non-null values."""
+    return with_moments(with_sums(series, value, span, over, unit))
+
+
+def with_sums(
+    series: DataFrame, value: str, span: int, over: str = BY_ZONE_AND_TIME, unit: str = "ROWS"
+) -> DataFrame:
+    """Add ``history_size``, ``_total`` and ``_squares`` of the earlier non-null values."""
     exact = isinstance(series.schema[value].dataType, IntegralType)
     square = exact_square(value) if exact else f"{value} * {value}"
-    sums = series.selectExpr(
+    return series.selectExpr(
         "*",
         f"{trailing(f'count({value})', over, span, unit)} AS history_size",
         f"{trailing(f'sum({value})', over, span, unit)} AS _total",
         f"{trailing(f'sum({square})', over, span, unit)} AS _squares",
     )
-    return with_moments(sums)
 
 
 def margin(z: float | str) -> str:

@@ -9,6 +9,9 @@ from kerbwatch.functions import clock
 from kerbwatch.operators import scoring
 from kerbwatch.operators.scoring import BY_ZONE_AND_TIME, Detector
 
+# An hour has twelve windows, so one earlier day is enough to score it.
+SAME_HOUR_DETECTOR = Detector(min_history=12)
+
 _BY_HOUR_AND_DAY = "PARTITION BY zone, _hour ORDER BY _day"
 
 

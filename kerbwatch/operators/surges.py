@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
 from kerbwatch.functions.clock import WINDOW_SECONDS
-from kerbwatch.operators import metrics, scoring, seasonal
+from kerbwatch.operators import autoregression, metrics, scoring, seasonal
 from kerbwatch.operators.dispatch import CRITICAL_BATTERY
 from kerbwatch.operators.keyed import first_per_key
 from kerbwatch.operators.log_quality import late_arrivals
-from kerbwatch.operators.scoring import Detector
+from kerbwatch.operators.scoring import BY_ZONE_AND_TIME, Detector
 from kerbwatch.session import staged
 from kerbwatch.sources.schemas import EVENT, SURGE, WINDOW_KEY
 
 
+def score(windows: DataFrame, detector: Detector, over: str = BY_ZONE_AND_TIME) -> DataFrame:
+    """Add to non-empty ``windows`` the band around the mean or the autoregressive forecast."""
+    scorer = autoregression.score if detector.autoregressive else scoring.score
+    return scorer(windows, detector, over=over)
+
+
 def detect(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
     """The windows in which a zone's drop-offs lie above its band, with their metrics."""
     windows = metrics.window_metrics(events, detector.window_seconds)
@@ -26,7 +32,7 @@ def detect(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
         filled = metrics.fill_gaps(windows, events, detector.window_seconds)
         scored = seasonal.score_decomposed(filled, detector).where("dropoff_count > 0")
     else:
-        scored = scoring.score(windows, detector)
+        scored = score(windows, detector)
     return scoring.surges_among(scored).selectExpr(*SURGE)
 
 
@@ -36,7 +42,7 @@ def surge_windows(events: DataFrame, detector: Detector = Detector()) -> DataFra
         found = detect(events, detector)
     else:
         counts = metrics.window_counts(events, detector.window_seconds)
-        found = scoring.surges_among(scoring.score(counts, detector))
+        found = scoring.surges_among(score(counts, detector))
     return found.selectExpr(*WINDOW_KEY, "dropoff_count")
 
 
@@ -60,7 +66,7 @@ def stability(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
     stacked = reduce(
         DataFrame.union, (counts.withColumn("view", F.lit(name)) for name, counts in views.items())
     )
-    scored = scoring.score(stacked, detector, over="PARTITION BY zone, view ORDER BY window_time")
+    scored = score(stacked, detector, over="PARTITION BY zone, view ORDER BY window_time")
     verdicts = (F.expr(f"bool_or(view = '{name}') AS {name}") for name in views)
     return scoring.surges_among(scored).groupBy(*WINDOW_KEY).agg(*verdicts)
 

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
 from kerbwatch.jobs import detection as jobs
-from kerbwatch.operators import baselines, metrics, scoring, seasonal, surges
+from kerbwatch.operators import autoregression, baselines, metrics, scoring, seasonal, surges
+from kerbwatch.operators.backtest import backtest
 from kerbwatch.operators.scoring import Detector
+from kerbwatch.operators.seasonal import SAME_HOUR_DETECTOR
 from kerbwatch.session import scratch_folder, staged
 from kerbwatch.sources.inputs import read_table
 from kerbwatch.sources.schemas import SCORED_WINDOW, WINDOW_METRICS
 
 HOURLY_DETECTOR = Detector(window_seconds=clock.HOUR, min_history=24, max_history=48)
-SAME_HOUR_DETECTOR = Detector(min_history=12)
 BATTERY_DETECTOR = Detector(confidence=95)
 SWEPT_CONFIDENCES = (95, 99, 99.9, 99.999)
 
@@ -124,6 +125,17 @@ def stl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr(*_COUNT, "trend", "season", "remainder", *_BAND)
 
 
+def autoregressive_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each window scored against a forecast that follows the zone's latest count."""
+    counts = metrics.window_counts(_events(spark, data_dir))
+    return autoregression.score(counts).selectExpr(*_COUNT, *_BAND)
+
+
+def detector_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many planted surges each detector catches in each zone, how soon, and at what cost."""
+    return backtest(_events(spark, data_dir))
+
+
 def battery_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows whose scooters are unusually drained, whether or not their number surges."""
     windows = metrics.window_metrics(_events(spark, data_dir))

@@ -261,3 +261,81 @@ SELECT zone, window_time, count(vehicle) AS vehicles,
 FROM next_pickups
 GROUP BY ALL
 """
+
+
+def _autoregressive(series: str, key: str = "zone") -> str:
+    return f"""
+SELECT *,
+       CASE WHEN p >= 285 THEN mean_y + slope * (x - mean_x) END AS forecast_value,
+       {_Z["99.9"]}::DOUBLE * sqrt(greatest(yy - slope * xy, 0) / greatest(p - 2, 1))
+           * sqrt(1 + 1 / nullif(p, 0)) AS margin,
+       forecast_value + margin AS upper_bound, forecast_value - margin AS lower_bound,
+       coalesce(abs(dropoff_count - forecast_value) > margin + 1e-6, false) AS is_anomaly
+FROM (
+    SELECT *, count(x) OVER past AS p,
+           regr_avgx(dropoff_count, x) OVER past AS mean_x,
+           regr_avgy(dropoff_count, x) OVER past AS mean_y,
+           regr_sxy(dropoff_count, x) OVER past AS xy, regr_syy(dropoff_count, x) OVER past AS yy,
+           coalesce(xy / nullif(regr_sxx(dropoff_count, x) OVER past, 0), 0) AS slope
+    FROM (
+        SELECT *, lag(dropoff_count) OVER (PARTITION BY {key} ORDER BY window_time) AS x
+        FROM ({series})
+    )
+    WINDOW past AS (
+        PARTITION BY {key} ORDER BY window_time ROWS BETWEEN 6999 PRECEDING AND 1 PRECEDING)
+)
+"""
+
+
+AUTOREGRESSIVE_SCORES = f"SELECT {_COUNT}, {_BAND} FROM ({_autoregressive(_WINDOWS)})"
+
+_TRIAL = "surge_size, zone ORDER BY window_time ROWS BETWEEN 7000"
+_BUSY = "FROM trials WHERE dropoff_count > 0"
+_TRIAL_SCORES = {
+    "mean": _scored(_BUSY, frame=_TRIAL),
+    "filled": _scored("FROM trials", frame=_TRIAL),
+    "seasonal": _scored(_BUSY, least=12, frame=f"surge_size, {_SAME_HOUR}"),
+    "autoregressive": _autoregressive(_BUSY, "surge_size, zone"),
+}
+_VERDICTS = " UNION ALL ".join(
+    f"""SELECT zone, surge_size, '{name}' AS detector, window_time, surge_start,
+               coalesce(dropoff_count > upper_bound, false) AS is_alarm
+        FROM ({scores})"""
+    for name, scores in _TRIAL_SCORES.items()
+)
+
+PLANTED_SURGE_OUTCOMES = f"""
+WITH windows AS (
+    FROM ({_WINDOWS}) QUALIFY count(*) OVER (PARTITION BY zone) >= 286
+), planted AS (
+    SELECT zone, surge_start, surge_start + to_minutes(unnest([0, 5, 10, 15])) AS window_time
+    FROM (
+        SELECT DISTINCT zone, day(window_time AT TIME ZONE 'UTC') AS d,
+               time_bucket(INTERVAL 24 HOUR, window_time) + to_hours(d % 24)
+                   + to_milliseconds(299999) AS surge_start
+        FROM windows WHERE d % 3 = 0
+    )
+), trials AS (
+    SELECT zone, surge_size, window_time, surge_start,
+           dropoff_count + if(surge_start IS NULL, 0, surge_size) AS dropoff_count
+    FROM (SELECT *, unnest([5, 40]) AS surge_size FROM ({FILLED_WINDOW_METRICS}))
+    LEFT JOIN planted USING (zone, window_time)
+    WHERE zone IN (SELECT zone FROM windows)
+), surges AS (
+    SELECT zone, surge_size, detector, surge_start, count(*) FILTER (is_alarm) AS alarms,
+           epoch(min(window_time) FILTER (is_alarm) - surge_start) / 60 AS delay
+    FROM ({_VERDICTS})
+    GROUP BY zone, surge_size, detector, surge_start
+)
+SELECT zone, surge_size, detector, count(surge_start) AS planted, count(delay) AS caught,
+       coalesce(sum(alarms) FILTER (surge_start IS NULL), 0)::BIGINT AS other_alarms,
+       avg(delay) AS mean_delay
+FROM surges
+GROUP BY ALL
+"""
+
+JUDGED_WINDOWS = f"""
+SELECT {_METRICS}, n AS history_size, floor(forecast_value + 0.5)::BIGINT AS expected_dropoffs,
+       upper_bound, lower_bound, coalesce(dropoff_count > upper_bound, false) AS is_surge
+FROM ({SCORED_WINDOWS})
+"""
