@@ -40,7 +40,7 @@ def parse_object(text: str, keys: Iterable[str]) -> Column:
     Keys are case-sensitive and the last of a repeated key counts. The result comes from a one-row
     generator, which keeps the optimizer from copying the parse into every filter on its fields.
     """
-    return F.expr(f"explode_outer({_objects(text, keys)})")
+    return F.expr(f"explode_outer({objects(text, keys)})")
 
 
 def parse_record(text: str, fields: Mapping[str, str]) -> Column:
@@ -65,14 +65,14 @@ def parse_record(text: str, fields: Mapping[str, str]) -> Column:
             {text} RLIKE r'\A\{{{members}\}}\r?\z',
             array(struct(
                 from_json({text}, '{schema}') AS fields, array() AS absent, array() AS missing)),
-            transform(array_compact({_objects(text, fields)}), found -> struct(
+            transform(array_compact({objects(text, fields)}), found -> struct(
                 struct({typed}) AS fields,
                 array_compact(array({absent})) AS absent,
                 array_compact(array({missing})) AS missing))))"""
     )
 
 
-def _objects(text: str, keys: Iterable[str]) -> str:
+def objects(text: str, keys: Iterable[str]) -> str:
     """SQL for an array whose only item is the parsed object, or null.
 
     Unless the session allows it, a variant can't hold a repeated key. A text that fails only for

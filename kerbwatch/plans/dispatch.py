@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbwatch.functions import reports
 from kerbwatch.jobs import agents, dispatching
 from kerbwatch.jobs.backfill import backfill
+from kerbwatch.jobs.work_orders import record_work_orders
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import RULE_AGENT
 from kerbwatch.operators import agent_answers, dispatch
 from kerbwatch.operators.alerts import first_per_window, surges_only
 from kerbwatch.operators.crew_bookings import book_crews
+from kerbwatch.operators.crew_sharing import share_crews
 from kerbwatch.session import scratch_folder
 from kerbwatch.sources import schemas
 from kerbwatch.sources.inputs import read_table, spread
@@ -65,6 +67,13 @@ def crew_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return book_crews(swap_estimates(spark, data_dir), _crews(spark, data_dir))
 
 
+def city_crew_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's free crews shared among its simultaneous surges, borrowing from other zones."""
+    decisions = dispatch.decide(first_per_window(_alerts(spark, data_dir)), _STAFF_VERDICT)
+    zones = read_table(spark, data_dir, "service_zones")
+    return share_crews(decisions, _crews(spark, data_dir), zones)
+
+
 def dispatch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON request that the dispatch service expects for each surge alert."""
     return _planned(spark, data_dir).select("alert_id", "dispatch_json")
@@ -126,6 +135,13 @@ def ops_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.log_agent_actions(_calls(spark, data_dir), target).read()
 
 
+def crew_work_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored work orders: one for each crew that a delivered request of the agent names."""
+    orders = record_work_orders(_calls(spark, data_dir), scratch_folder(spark, "orders")).read()
+    details = ("ordered_ts", "assigned_zone", "priority")
+    return orders.select("call_id", "crew_id", "item_no", *schemas.WINDOW, *details)
+
+
 def latest_action_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's current action from the agent's append-only log."""
     return agent_answers.latest_per_zone(read_table(spark, data_dir, "agent_calls"))

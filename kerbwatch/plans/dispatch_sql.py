@@ -154,6 +154,25 @@ GROUP BY zone, window_time, surge.alert_id
 HAVING count(*) FILTER ((reply ->> 'status') IN ('accepted', 'queued')) = 0
 """
 
+_ORDER_TEXTS = ", ".join(
+    f"CASE json_type(item, '$.{key}') WHEN 'VARCHAR' THEN item ->> '$.{key}' END AS {key}"
+    for key in ("assigned_zone", "priority")
+)
+
+WORK_ORDERS = f"""
+SELECT call_id, item ->> '$.crew_id' AS crew_id, item_no, zone, window_time, ended_ts AS ordered_ts,
+       {_ORDER_TEXTS}
+FROM (
+    SELECT *, unnest(request -> '$.crews[*]') AS item,
+           generate_subscripts((request -> '$.crews[*]'), 1)::INT AS item_no
+    FROM ({_ANSWERS})
+    WHERE (reply ->> 'status') IN ('accepted', 'queued')
+      AND (request ->> 'action') = 'dispatch_battery_crew'
+)
+WHERE json_type(item, '$.crew_id') = 'VARCHAR'
+QUALIFY row_number() OVER (PARTITION BY call_id, crew_id ORDER BY item_no) = 1
+"""
+
 # The statements below leave out the columns that are freely worded.
 
 ALERT_ACTIONS = f"""
