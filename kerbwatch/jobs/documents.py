@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
-from kerbwatch.models.calls import Embedder, embed
+from kerbwatch.models.calls import Embedder, UnusableText, embed
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import explain, notes, vector_store
 from kerbwatch.operators.keyed import without_keys_of
@@ -69,14 +69,15 @@ def failed_messages_table(spark: SparkSession, path: str) -> Table:
     """The messages that couldn't be embedded by the job at ``path``, with their errors.
 
     ``status`` is ``rejected`` if the text is at fault, which an embedder signals by raising
-    ``ValueError``. Otherwise it is ``waiting`` for another try, and ``recovered`` after a good one.
+    ``UnusableText``. After any other failure, a reply that is no usable vector included, it is
+    ``waiting`` for another try, and ``recovered`` after a good one.
     """
     return Table(spark, f"{path}/failed_messages", schemas.FAILED_MESSAGE, ["message_id"])
 
 
 def failures_among(embedded: DataFrame) -> DataFrame:
     """The rows for ``failed_messages_table`` among the results of ``embed_messages``."""
-    is_final = "chunk IS NULL OR startswith(error, 'ValueError:')"
+    is_final = f"chunk IS NULL OR startswith(error, '{UnusableText.__name__}:')"
     return embedded.where("error IS NOT NULL").selectExpr(
         "*", "chunk AS document_text", f"if({is_final}, 'rejected', 'waiting') AS status"
     )

@@ -20,6 +20,10 @@ from kerbwatch.functions.vectors import DIMENSIONS
 Outcome = tuple[Any, str | None]
 
 
+class UnusableText(ValueError):
+    """A model raises this for a text that it will never accept. No call with it is repeated."""
+
+
 @dataclass(frozen=True)
 class Model:
     """A function from texts to a text, and how to call it.
@@ -64,6 +68,8 @@ class Model:
                 time.sleep(self.retry_seconds * 2 ** (attempt - 1))
             try:
                 return self.accept(self.call(*arguments)), None
+            except UnusableText as error:
+                return None, f"{UnusableText.__name__}: {error}"
             except Exception as error:
                 failure = f"{type(error).__name__}: {error}"
         return None, failure

@@ -1,22 +1,29 @@
 """The default embedder: feature hashing of words (Weinberger et al., 2009).
 
 It needs no service and always gives the same vectors, but it measures shared words, not meaning.
-It runs in Python because a task then hashes each distinct word once, which is several times faster
-than hashing every occurrence in a column expression.
+A task splits and counts a whole batch of texts in Arrow and NumPy, and hashes each distinct word
+once. That is several times faster than hashing every occurrence in a column expression.
 """
 
 import hashlib
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.matrices import normalise
 from kerbwatch.functions.vectors import DIMENSIONS
-from kerbwatch.models.calls import Embedder
+from kerbwatch.models.calls import Embedder, Outcome, UnusableText
 
 _WORD = re.compile(r"[^\W_]+")
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_RUNS = 500_000
+_TEXTS_PER_STEP = 512
 
 
 def words(text: str) -> list[str]:
@@ -25,31 +32,55 @@ def words(text: str) -> list[str]:
 
 
 class _Positions(dict):
-    """Each word's place in the vector: the first four bytes of its MD5, modulo the length."""
+    """The places in the vector of the words in each run of text between spaces.
+
+    A word's place is the first four bytes of its MD5, modulo the length.
+    """
 
     def __init__(self, dimensions: int) -> None:
         self.dimensions = dimensions
 
-    def __missing__(self, word: str) -> int:
-        if len(self) >= _REMEMBERED_WORDS:
+    def __missing__(self, run: str) -> list[int]:
+        if len(self) >= _REMEMBERED_RUNS:
             self.clear()
-        digest = hashlib.md5(word.encode(), usedforsecurity=False).digest()
-        position = self[word] = int.from_bytes(digest[:4], "big") % self.dimensions
-        return position
+        digests = (hashlib.md5(word.encode(), usedforsecurity=False) for word in words(run))
+        found = [int.from_bytes(each.digest()[:4], "big") % self.dimensions for each in digests]
+        return self.setdefault(run, found)
+
+    def vectors(self, texts: Sequence[str | None]) -> np.ndarray:
+        """One row per text; all zero for a text without words."""
+        runs = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        distinct = runs.flatten().dictionary_encode()
+        known = [self[run] for run in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        places = pa.array(known, pa.list_(pa.int64())).take(distinct.indices)
+        owners = pc.list_parent_indices(runs).take(pc.list_parent_indices(places)).to_numpy()
+        cells = owners * self.dimensions + places.flatten().to_numpy()
+        counts = np.bincount(cells, minlength=len(texts) * self.dimensions)
+        return normalise(counts.reshape(len(texts), self.dimensions))
+
+    def __call__(self, text: str) -> np.ndarray:
+        (vector,) = self.vectors([text])
+        if not vector.any():
+            raise UnusableText("the text has no letter or digit")
+        return vector
+
+
+@dataclass(frozen=True)
+class _WordHashing(Embedder):
+    def outcomes(self, inputs: Sequence[tuple]) -> list[Outcome]:
+        found = []
+        for some in batched(inputs, _TEXTS_PER_STEP):
+            vectors = self.call.vectors([text for (text,) in some]).astype(np.float32)
+            found += (
+                (vector, None) if has_words else self._attempt(arguments)
+                for arguments, vector, has_words in zip(some, vectors, vectors.any(axis=1))
+            )
+        return found
 
 
 def word_hashing(dimensions: int = DIMENSIONS) -> Embedder:
     """An embedder whose vectors count words by position and have unit length."""
-    positions = _Positions(dimensions)
-
-    def vector(text: str) -> np.ndarray:
-        found = [positions[word] for word in words(text)]
-        if not found:
-            raise ValueError("the text has no letter or digit")
-        counts = np.bincount(found, minlength=dimensions)
-        return counts / np.sqrt(counts @ counts)
-
-    return Embedder(vector, dimensions=dimensions)
+    return _WordHashing(_Positions(dimensions), dimensions=dimensions)
 
 
 WORD_HASHING = word_hashing()
