@@ -12,7 +12,7 @@ from kerbwatch.functions.strict_json import parse_object
 from kerbwatch.jobs import events as jobs
 from kerbwatch.operators import uploads
 from kerbwatch.plans.events import keyed_records
-from kerbwatch.sources import files
+from kerbwatch.sources import files, folders
 from kerbwatch.sources.schemas import EVENT
 from tests.support import START, at, event, frame, rows, values
 
@@ -245,6 +245,28 @@ def test_an_export_is_ordered_and_can_be_published_again(spark, root):
     assert rows(jobs.event_table(spark, f"{root}/events").read()) == expected
 
 
+def test_an_export_is_replaced_by_a_few_moves_and_keeps_within_sortable_names(
+    spark, root, monkeypatch
+):
+    events = frame(spark, "ride_events", [event(at(seconds=n * 7919 % 500)) for n in range(500)])
+    output, moves, rename = Path(root, "export"), [], folders.rename
+    monkeypatch.setattr(jobs, "MAX_EXPORT_FILES", 7)
+    monkeypatch.setattr(folders, "rename", lambda *given: moves.append(rename(*given)))
+    jobs.export(events, str(output))
+    assert not moves
+    (output / "notes.txt").write_text("kept")
+    for _ in range(2):
+        moves.clear()
+        jobs.export(events, str(output))
+        assert len(moves) <= 4
+    parts = sorted(output.glob("part-*"))
+    times = [json.loads(text)["event_ts"] for part in parts for text in part.read_text().split()]
+    assert len(parts) == 7 and len(times) == 500 and times == sorted(times)
+    assert (output / "notes.txt").read_text() == "kept"
+    assert len(list(output.glob("_earlier/*/part-*"))) == 14
+    assert [each.name for each in Path(root).iterdir()] == ["export"]
+
+
 def test_an_export_writes_non_finite_numbers_as_null(spark, root):
     log = [event(ride_cost=math.nan, ride_duration_minutes=-math.inf)]
     jobs.export(frame(spark, "ride_events", log), root)
