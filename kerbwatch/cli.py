@@ -5,7 +5,8 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
@@ -15,12 +16,15 @@ from kerbwatch import plans
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.jobs import agents, detection, dispatching, documents, events, explanations
 from kerbwatch.jobs.backfill import Dispatcher, backfill
+from kerbwatch.jobs.compression import CompressedStore
 from kerbwatch.jobs.indexing import MESSAGE_ENTRY, StoredIndex
+from kerbwatch.jobs.work_orders import CREW_ORDERS, record_work_orders
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import notes
+from kerbwatch.operators.quantization import SHORTLIST
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import build_session
-from kerbwatch.sources import files, folders, kafka, schemas
+from kerbwatch.sources import files, kafka
 from kerbwatch.sources.event_log import EventFiles, EventLog
 from kerbwatch.sources.inputs import read_table, stream_table
 from kerbwatch.sources.kafka import EventTopic
@@ -35,15 +39,21 @@ from kerbwatch.streaming.dispatching import (
     Roster,
     keep_searchable,
     log_agent_actions,
-    name_tables,
     respond_to_events,
     send_requests,
     track_latency,
 )
-from kerbwatch.streaming.documents import index_documents, index_replies, index_store, search_store
+from kerbwatch.streaming.documents import (
+    index_documents,
+    index_replies,
+    index_store,
+    index_vectors,
+    search_store,
+)
 from kerbwatch.streaming.events import deduplicate, ingest, keep_rejected, track_vehicles
+from kerbwatch.streaming.handover import Handover
 from kerbwatch.streaming.job import StreamJob
-from kerbwatch.streaming.losses import Losses, count_losses
+from kerbwatch.streaming.losses import LossCounter, Losses
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +70,7 @@ _STREAM_JOBS = {
     "surges": (detect_surges, ["ride_events"]),
     "incidents": (track_incidents, ["surge_alerts"]),
     "index": (index_documents, ["event_documents"]),
+    "vectors": (index_vectors, ["document_vectors"]),
     "replies": (index_replies, ["embedding_replies"]),
     "outbox": (send_requests, ["surge_alerts"]),
     "agent-actions": (log_agent_actions, ["agent_calls"]),
@@ -94,24 +105,25 @@ def _messages(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_table(spark, args.data_dir, "event_documents")
 
 
-def _event_log(args: Arguments) -> EventLog | None:
+def _event_log(args: Arguments, ledger: str | None = None) -> EventLog | None:
     options = dict(args.option)
     if args.brokers:
-        return EventTopic(args.brokers, args.topic, args.schema_id, options)
+        return EventTopic(args.brokers, args.topic, args.schema_id, options, ledger)
     return EventFiles(args.log, args.schema_id, options) if args.log else None
 
 
 def _event_stream(spark: SparkSession, args: Arguments) -> tuple[DataFrame, list[StreamJob]]:
     """The events to watch, and the job that keeps what their source holds besides."""
     if event_log := _event_log(args):
-        followed, rejected = kafka.decode(event_log.follow(spark), args.schema_id)
+        followed, rejected = kafka.decode(event_log.follow(spark, args.root), args.schema_id)
     elif args.uploads:
         lines = files.stream_lines(spark, args.uploads)
         followed, rejected = kafka.decode(lines.selectExpr("file_name AS key", "line AS value"))
     elif args.events:
-        published = events.event_table(spark, args.events).versions.current()
-        reader = folders.stream_reader(spark).schema(schemas.ddl(schemas.EVENT))
-        return reader.parquet(published), []
+        # A log of the job's own sends, at each start, what has been added to the table since.
+        own_log = EventFiles(f"{args.root}/log")
+        own_log.publish(_events(spark, args))
+        followed, rejected = kafka.decode(own_log.follow(spark, args.root))
     else:
         return stream_table(spark, args.data_dir, "ride_events"), []
     return followed, [keep_rejected(rejected, args.root)]
@@ -141,9 +153,10 @@ def _publish(spark: SparkSession, args: Arguments) -> int:
         )
         return counts.exit_code
     report = events.publish(spark, args.data_path, args.target)
-    if event_log := _event_log(args):
-        event_log.publish(events.event_table(spark, args.target).read())
     print(f"{report.total} lines: {report.published} published, {report.failed} failed")
+    if event_log := _event_log(args, args.ledger):
+        sent = event_log.publish(events.event_table(spark, args.target).read())
+        print(f"{sent.records} records for the log, of which {sent.repeated} were sent before")
     return report.exit_code
 
 
@@ -203,24 +216,39 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Detect, explain and dispatch continuously."""
     explainer, dispatcher = _explainer(spark, args), Dispatcher(args.agent, args.transport)
+    explainer = replace(explainer, texts=explanations.text_table(spark, args.root))
     followed, jobs = _event_stream(spark, args)
     if args.vectors:
         vectors = documents.note_table(spark, args.vectors).required()
-        if explainer.index:
-            explainer.index.build(vectors.read())
+        explainer.prepare(vectors.read())
     else:
         feed = stream_table(spark, args.data_dir, "event_documents")
-        jobs.append(keep_searchable(feed, args.root, explainer))
+        jobs.append(keep_searchable(feed, args.root, explainer, args.table_prefix))
         jobs[-1].catch_up()
         vectors = jobs[-1].output
-    settings = _detector(args), explainer, dispatcher, args.slack_seconds
+    settings = _detector(args), explainer, dispatcher, args.slack_seconds, args.table_prefix
     chain = respond_to_events(followed, vectors, _roster(spark, args), args.root, *settings)
     jobs += [count_arrivals(followed, args.root, args.window_seconds), chain]
-    if args.table_prefix is not None:
-        jobs.append(name_tables(spark, args.root, args.table_prefix, dispatcher))
     _run_streams(spark, args, jobs)
 
 
+def _hand_over(spark: SparkSession, args: Arguments) -> None:
+    """Score the events before a time in batch, and from there on continuously."""
+    prefix = args.table_prefix or ""
+    handover = Handover(spark, args.root, prefix, _detector(args), args.slack_seconds)
+    handover.backfill(_events(spark, args), args.time)
+    followed, jobs = _event_stream(spark, args)
+    jobs += [handover.count_arrivals(followed), handover.score_live(followed)]
+    _run_streams(spark, args, [*jobs, handover.raise_surges()])
+
+
+def _work_orders(spark: SparkSession, args: Arguments) -> None:
+    """Expand the agent's answers into work orders and store them."""
+    calls = read_table(spark, args.data_dir, "agent_calls")
+    table = record_work_orders(calls, args.target, args.rule)
+    print(f"{table.read().count()} work orders in {table.versions.current()}")
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Run one continuous job over the tables of the data folder."""
     build, inputs = _STREAM_JOBS[args.job]
@@ -228,14 +256,18 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         build = partial(build, roster=_roster(spark, args), transport=args.transport)
     elif build is index_documents:
         build = partial(build, embedder=args.embedder)
+    elif build is track_latency:
+        build = partial(build, max_delay=args.max_delay)
     streams = [stream_table(spark, args.data_dir, name) for name in inputs]
     counting = [count_arrivals(*streams, args.root)] if build in _WINDOWED_JOBS else []
     _run_streams(spark, args, [*counting, build(*streams, root=args.root)])
 
 
 def _run_streams(spark: SparkSession, args: Arguments, jobs: list[StreamJob]) -> None:
+    counter = LossCounter(spark, args.root)
+
     def report(known: Losses) -> Losses:
-        if (losses := count_losses(spark, args.root)) != known:
+        if (losses := counter.count()) != known:
             log.warning("left out so far: %s", losses)
         return losses
 
@@ -261,6 +293,20 @@ def _search(spark: SparkSession, args: Arguments) -> None:
     _present(search_store(read_table(spark, args.data_dir, "question_vectors"), args.root), args)
 
 
+def _compress(spark: SparkSession, args: Arguments) -> None:
+    """Compress the stored vectors into short codes, keeping vectors and texts to look up by id."""
+    store = CompressedStore(spark, args.target)
+    write = store.extend if args.extend else store.build
+    write(read_table(spark, args.data_dir, "document_vectors"))
+    print(store.size())
+
+
+def _search_codes(spark: SparkSession, args: Arguments) -> None:
+    """Answer the embedded questions from a compressed store."""
+    questions = read_table(spark, args.data_dir, "question_vectors")
+    _present(CompressedStore(spark, args.store).search(questions, limit=args.candidates), args)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or write them all."""
     _present(named_queries()[args.name](spark, args.data_dir), args)
@@ -278,6 +324,11 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 # The options that commands share, by name.
 _MODEL = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
 _OPTIONS = {
@@ -289,6 +340,12 @@ _OPTIONS = {
     "target": {"help": "the table to write"},
     "output": {"help": "the folder to write"},
     "root": {"help": "the folder for the job's tables"},
+    "store": {"help": "a folder that compress has written"},
+    "time": {"type": _instant, "help": "like 2025-04-14T18:02:30; UTC unless it has an offset"},
+    "--extend": {"action": "store_true", "help": "add new vectors instead of starting afresh"},
+    "--candidates": {"type": int, "default": SHORTLIST, "help": "full vectors read per question"},
+    "--rule": {**_MODEL, "default": CREW_ORDERS, "help": "your PythonRule or SqlRule"},
+    "--max-delay": {"default": "7 days", "help": "how long alerts and answers wait for each other"},
     "--output": {"help": "a new folder for the result as Parquet"},
     "--dry-run": {"action": "store_true", "help": "only check and count the lines"},
     "--events": {"help": "a published event table to read instead of ride_events"},
@@ -307,12 +364,14 @@ _OPTIONS = {
     },
     "--brokers": {"help": "Kafka bootstrap servers of the event topic"},
     "--topic": {"default": EventTopic.name, "help": "the name of the event topic"},
+    "--ledger": {"help": "a folder in which to remember what the topic has been sent"},
     "--schema-id": {"type": int, "help": "the topic's values are Avro with this registry id"},
     "--window-seconds": {"type": int, "default": Detector.window_seconds, "help": "window length"},
     "--min-history": {"type": int, "default": Detector.min_history, "help": "windows of warm-up"},
     "--max-history": {"type": int, "default": Detector.max_history, "help": "windows remembered"},
     "--confidence": {"type": float, "default": Detector.confidence, "help": "band, in percent"},
     "--seasonal": {"action": "store_true", "help": "take out trend and daily season first"},
+    "--autoregressive": {"action": "store_true", "help": "forecast from the latest window"},
     "--slack-seconds": {"type": int, "default": SLACK_SECONDS, "help": "wait for late events"},
     "--embedder": {**_MODEL, "default": WORD_HASHING, "help": "your Embedder"},
     "--writer": {**_MODEL, "help": "your Model that words causes"},
@@ -323,7 +382,7 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "stop after catching up"},
 }
 _TOPIC = ("--brokers", "--topic", "--log", "--schema-id", "--option")
-_DETECTOR = ("--window-seconds", "--min-history", "--max-history", "--confidence", "--seasonal")
+_DETECTOR = tuple(f"--{setting.name.replace('_', '-')}" for setting in fields(Detector))
 _EXPLAINER = ("--embedder", "--writer", "--time-zone", "--index")
 _CHAIN = ("data_dir", "root", *_DETECTOR, *_EXPLAINER, "--agent", "--transport")
 _TRIGGER = ("--interval", "--once")
@@ -341,18 +400,23 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    add("publish", _publish, "data_path", "target", "--dry-run", *_TOPIC)
+    add("publish", _publish, "data_path", "target", "--dry-run", *_TOPIC, "--ledger")
     add("export", _export, "data_dir", "output", "--events")
     add("load-notes", _load_notes, "folder", "target", "--embedder")
     add("detect", _detect, "data_dir", "target", "--events", *_DETECTOR)
     add("explain", _explain, "data_dir", "root", "--notes", *_EXPLAINER)
     add("dispatch", _dispatch, "data_dir", "root", "--agent", "--transport")
     add("backfill", _backfill, *_CHAIN, "--events", "--notes")
-    followed = ("--events", "--uploads", *_TOPIC, "--vectors", "--slack-seconds")
-    add("watch", _watch, *_CHAIN, *followed, "--table-prefix", *_TRIGGER)
+    live = ("--events", "--uploads", *_TOPIC, "--slack-seconds", "--table-prefix", *_TRIGGER)
+    add("watch", _watch, *_CHAIN, "--vectors", *live)
+    add("hand-over", _hand_over, "data_dir", "root", "time", *_DETECTOR, *live)
+    add("work-orders", _work_orders, "data_dir", "target", "--rule")
     add("build-index", _build_index, "data_dir", "root")
     add("search", _search, "data_dir", "root", "--output")
-    add("stream", _stream, "job", "data_dir", "root", "--embedder", "--transport", *_TRIGGER)
+    add("compress", _compress, "data_dir", "target", "--extend")
+    add("search-codes", _search_codes, "data_dir", "store", "--candidates", "--output")
+    by_job = ("--embedder", "--transport", "--max-delay")
+    add("stream", _stream, "job", "data_dir", "root", *by_job, *_TRIGGER)
     add("query", _query, "name", "data_dir", "--output")
     return parser
 

@@ -1,6 +1,6 @@
 """Dispatch through the user's own tool-calling agent, and the log of an agent's answers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.strict_json import parse_object, scalar
@@ -60,16 +60,34 @@ def agent_tools(crews: DataFrame, root: str, transport: Model | None = None) ->
     return {"list_crews": list_crews, "send_dispatch": send_dispatch, "notify_staff": notify_staff}
 
 
+def surge_answers_table(spark: SparkSession, root: str) -> Table:
+    """The outcome of the agent's latest try at each explained surge under ``root``."""
+    return Table(spark, f"{root}/surge_answers", schemas.SURGE_ANSWER, WINDOW_KEY)
+
+
 def answer_open_surges(
     decisions: DataFrame,
     answers: Table,
     agent: Model,
     tools: dict[str, Tool],
     max_rounds: int = MAX_ROUNDS,
+    logged: AppendLog | None = None,
 ) -> None:
-    """Brief ``agent`` with each surge that is new or got no answer, and store what it says."""
-    cases = without_keys_of(decisions, answers.read().where("error IS NULL"), WINDOW_KEY)
-    answers.upsert(with_sections(converse(cases, INSTRUCTIONS, agent, tools, max_rounds)))
+    """Brief ``agent`` with each surge that is new or got no answer, and store what it says.
+
+    ``answers`` also counts each surge's ``attempts``. ``logged`` takes the final answers alone.
+    """
+    stored = answers.read()
+    cases = without_keys_of(decisions, stored.where("error IS NULL"), WINDOW_KEY)
+    said = with_sections(converse(cases, INSTRUCTIONS, agent, tools, max_rounds))
+    if logged:
+        logged.append_unseen(said.where("error IS NULL"))
+    tried = stored.where("error IS NOT NULL").selectExpr(*WINDOW_KEY, "attempts AS earlier")
+    answers.upsert(
+        said.join(tried, WINDOW_KEY, "left").selectExpr(
+            "*", "coalesce(earlier, 0) + 1 AS attempts", "if(error IS NULL, NULL, now()) failed_ts"
+        )
+    )
 
 
 def dispatch_by_agent(

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbwatch.jobs.agents import agent_tools, answer_open_surges
+from kerbwatch.functions import clock
+from kerbwatch.jobs.agents import agent_tools, answer_open_surges, surge_answers_table
 from kerbwatch.jobs.detection import detect_surges
 from kerbwatch.jobs.dispatching import Outbox, act_on
 from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.models.calls import Model
 from kerbwatch.operators.dispatch import decide
 from kerbwatch.operators.scoring import Detector
+from kerbwatch.session import staged
 from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
@@ -24,38 +26,54 @@ class Dispatcher:
     """The chain's last stage: who decides on explained surges, and how requests are delivered.
 
     Without an ``agent``, the fixed rules decide. Without a ``transport``, requests wait in the
-    outbox.
+    outbox. A surge that the agent leaves unanswered waits ``retry_seconds`` for its next try, and
+    twice as long after each further one, up to a day. With a ``log_name``, the action log is
+    declared in the catalog under it.
     """
 
     agent: Model | None = None
     transport: Model | None = None
+    retry_seconds: float = clock.MINUTE
+    log_name: str | None = None
 
     def actions(self, spark: SparkSession, root: str) -> AppendLog | Table:
-        """The table under ``root`` that records what was done about each surge."""
-        if self.agent is None:
-            return AppendLog(spark, f"{root}/actions", schemas.SURGE_ACTION, WINDOW_KEY)
-        return Table(spark, f"{root}/actions", schemas.SURGE_ANSWER, WINDOW_KEY)
+        """The table under ``root`` that records what was done, or tried, about each surge."""
+        return surge_answers_table(spark, root) if self.agent else self.action_log(spark, root)
+
+    def action_log(self, spark: SparkSession, root: str) -> AppendLog:
+        """One row for each surge that has been answered. A row never changes."""
+        schema = schemas.ANSWERED_SURGE if self.agent else schemas.SURGE_ACTION
+        return AppendLog(spark, f"{root}/actions", schema, WINDOW_KEY, name=self.log_name)
 
     def respond(self, enriched: DataFrame, crews: DataFrame, root: str) -> None:
         """Answer those of the ``enriched`` surges that haven't been answered yet."""
         spark = enriched.sparkSession
-        actions = self.actions(spark, root)
+        logged = self.action_log(spark, root)
         if self.agent is None:
             outbox = Outbox(spark, f"{root}/outbox", schemas.SURGE_REQUEST, self.transport)
-            act_on(enriched, crews, "event_driven", outbox, actions)
+            act_on(enriched, crews, "event_driven", outbox, logged)
         else:
             briefs = enriched.selectExpr(*schemas.AGENT_BRIEF, "unique_vehicles", "event_driven")
-            tools = agent_tools(crews, root, self.transport)
-            answer_open_surges(decide(briefs, "event_driven"), actions, self.agent, tools)
+            cases, tools = decide(briefs, "event_driven"), agent_tools(crews, root, self.transport)
+            answer_open_surges(cases, self.actions(spark, root), self.agent, tools, logged=logged)
+
+    def retry(
+        self, enriched: AppendLog, crews: DataFrame, root: str, waiting: bool = False
+    ) -> None:
+        """Take up again the ``enriched`` surges on which the agent failed or ran out of rounds.
 
-    def retry(self, enriched: AppendLog, crews: DataFrame, root: str) -> None:
-        """Take up again those of the ``enriched`` surges on which the agent has failed."""
+        With ``waiting``, it takes only those whose pause is over.
+        """
         if self.agent is None:
             return
-        failed = self.actions(enriched.spark, root).read().where("outcome = 'failed'")
-        if count := failed.count():
-            log.warning("the agent failed on %d surges, which are tried again", count)
-            self.respond(enriched.read_around(failed).join(failed, WINDOW_KEY, "semi"), crews, root)
+        due = self.actions(enriched.spark, root).read().where("error IS NOT NULL")
+        if waiting:
+            pause = f"least({self.retry_seconds} * pow(2, least(attempts, 64) - 1), {clock.DAY})"
+            due = due.where(f"unix_millis(now()) - unix_millis(failed_ts) >= 1000 * {pause}")
+        if count := due.count():
+            log.warning("%d surges are still unanswered, and are tried again", count)
+            keys = staged(due.select(*WINDOW_KEY))
+            self.respond(enriched.read_around(keys).join(keys, WINDOW_KEY, "semi"), crews, root)
 
 
 def backfill(

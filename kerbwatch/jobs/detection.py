@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.operators import metrics, surges
-from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import staged
 from kerbwatch.sources import catalog, schemas
@@ -26,20 +25,22 @@ def detect_in_catalog(
 ) -> str:
     """Keep the catalog tables ``<prefix>ride_events`` and ``<prefix>zone_anomalies`` filled.
 
-    Each call adds the ``events`` that the first doesn't hold yet, and the surges of windows that
-    the second doesn't. Returns the second's name. For tables that fill by themselves, see
-    ``streaming.dispatching.run_live``.
+    Each call adds the ``events`` that the first doesn't hold yet, looking only at its rows of their
+    times. A new event can change its window and every band after it, so the second is replaced, and
+    always equals a batch run over the first. Returns the second's name. For tables that fill by
+    themselves, see ``streaming.handover`` and ``streaming.dispatching.run_live``.
     """
     spark = events.sparkSession
     event_name, surge_name = f"{prefix}ride_events", f"{prefix}zone_anomalies"
     catalog.declare_table(spark, event_name, schemas.EVENT, f"{location}/ride_events")
     offered, held = schemas.conform(events, schemas.EVENT), spark.table(event_name)
-    catalog.insert_into(offered if held.isEmpty() else offered.exceptAll(held), event_name)
+    if not held.isEmpty():
+        span = (offered.select(extreme("event_ts")).scalar() for extreme in (F.min, F.max))
+        same_times = F.col("event_ts").between(*span) | F.isnull("event_ts")
+        offered = offered.exceptAll(held.where(same_times))
+    catalog.insert_into(offered, event_name)
     found = surges.detect(spark.table(event_name), detector)
-    if spark.catalog.tableExists(surge_name):
-        catalog.insert_into(without_keys_of(found, spark.table(surge_name), WINDOW_KEY), surge_name)
-    else:
-        catalog.create_table_as(found, surge_name, f"{location}/zone_anomalies")
+    catalog.replace_table_as(found, surge_name, f"{location}/zone_anomalies")
     return surge_name
 
 

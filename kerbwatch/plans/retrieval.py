@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.functions import clock, wording
 from kerbwatch.jobs import explanations, indexing
+from kerbwatch.jobs.compression import CompressedStore
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import QUOTING_WRITER
 from kerbwatch.operators import coverage, explain, index, search
@@ -55,6 +56,14 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr(*_HIT)
 
 
+def compressed_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the three nearest documents with their texts, from a store of 130-byte codes."""
+    store = CompressedStore(spark, scratch_folder(spark, "compressed"))
+    store.build(_store(spark, data_dir))
+    hits = store.search(read_table(spark, data_dir, "question_vectors"))
+    return hits.select(*_HIT[:-1], "chunk", "score", "estimated_score", "code_bytes")
+
+
 def vector_search_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the exact result the index finds at several candidate limits."""
     return index.recall_by_limit(

@@ -3,12 +3,14 @@
 All files that are present arrive in the first micro-batch, so none of their rows counts as late.
 """
 
+import uuid
+from datetime import UTC, datetime, time, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbwatch.jobs.backfill import Dispatcher
-from kerbwatch.jobs.documents import index_messages
+from kerbwatch.jobs.explanations import Explainer, text_table
 from kerbwatch.models.calls import Model
 from kerbwatch.models.offline import RULE_AGENT
 from kerbwatch.operators import metrics
@@ -18,8 +20,12 @@ from kerbwatch.sources.inputs import read_table, spread, stream_table
 from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, WINDOW_KEY
 from kerbwatch.sources.tables import StreamTable, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
+from kerbwatch.streaming.handover import Handover
 from kerbwatch.streaming.job import StreamJob
 
+# In the middle of a window, and of the evening rush.
+HANDOVER_TIME = time(18, 2, 30, tzinfo=UTC)
+
 
 def _result(job: StreamJob) -> DataFrame:
     job.catch_up()
@@ -30,9 +36,10 @@ def _spread_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> Table:
+def _searchable(spark: SparkSession, data_dir: str, root: str) -> tuple[Table, Explainer]:
     messages = spread(read_table(spark, data_dir, "event_documents"))
-    return index_messages(messages, scratch_folder(spark, "vectors"))
+    explainer = Explainer(texts=text_table(spark, root))
+    return explainer.load(messages, f"{root}/vectors"), explainer
 
 
 def _roster(spark: SparkSession, data_dir: str) -> dispatching.Roster:
@@ -40,11 +47,14 @@ def _roster(spark: SparkSession, data_dir: str) -> dispatching.Roster:
 
 
 def _chain(spark: SparkSession, data_dir: str, dispatcher: Dispatcher) -> DataFrame:
+    root = scratch_folder(spark, "chain")
+    vectors, explainer = _searchable(spark, data_dir, root)
     job = dispatching.respond_to_events(
         stream_table(spark, data_dir, "ride_events"),
-        _vectors(spark, data_dir),
+        vectors,
         _roster(spark, data_dir),
-        scratch_folder(spark, "chain"),
+        root,
+        explainer=explainer,
         dispatcher=dispatcher,
     )
     return _result(job)
@@ -87,6 +97,27 @@ def stream_zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return _result(detection.detect_surges(log, scratch_folder(spark, "surges")))
 
 
+def backfill_to_live(
+    spark: SparkSession, data_dir: str, until: datetime | None = None
+) -> DataFrame:
+    """The named score table after a backfill has handed over to the live detector.
+
+    By default that is at ``HANDOVER_TIME`` on the day in the middle of the log.
+    """
+    log = read_table(spark, data_dir, "ride_events")
+    handover = Handover(spark, scratch_folder(spark, "handover"), f"fleet_{uuid.uuid4().hex}_")
+    handover.backfill(log, until or _middle_evening(log))
+    live = handover.score_live(stream_table(spark, data_dir, "ride_events"))
+    live.then(handover.raise_surges()).catch_up()
+    return spark.table(handover.scores.name)
+
+
+def _middle_evening(log: DataFrame) -> datetime:
+    ends = log.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))").first()
+    middle = timedelta(microseconds=sum(end or 0 for end in ends) // 2)
+    return datetime.combine(datetime.fromtimestamp(0, UTC) + middle, HANDOVER_TIME)
+
+
 def stream_stl_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every closed window as trend, season and scored remainder, from the live detector."""
     log, root = stream_table(spark, data_dir, "ride_events"), scratch_folder(spark, "seasonal")
@@ -110,9 +141,9 @@ def stream_index_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enriched_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream of surge alerts, each explained from the vector table."""
-    alerts, vectors = stream_table(spark, data_dir, "surge_alerts"), _vectors(spark, data_dir)
-    job = documents.explain_surges(alerts, vectors, scratch_folder(spark, "enrichment"))
-    return _result(job).drop("writer_error")
+    alerts, root = stream_table(spark, data_dir, "surge_alerts"), scratch_folder(spark, "enriched")
+    vectors, explainer = _searchable(spark, data_dir, root)
+    return _result(documents.explain_surges(alerts, vectors, root, explainer)).drop("writer_error")
 
 
 def stream_dispatch_outbox(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The final tables of the continuous jobs, stated in DuckDB's SQL."""
 
-from kerbwatch.plans.detection_sql import CHART_SCORES, SURGES, WINDOW_METRICS
+from kerbwatch.plans.detection_sql import CHART_SCORES, JUDGED_WINDOWS, SURGES, WINDOW_METRICS
 from kerbwatch.plans.dispatch_sql import ALERT_ACTIONS, SURGE_ACTIONS
 
 _CLOSED = """window_time + INTERVAL 1 MILLISECOND
@@ -23,6 +23,16 @@ CLOSED_SURGES = f"FROM ({SURGES}) WHERE {_CLOSED}"
 
 CLOSED_SURGE_ACTIONS = f"FROM ({SURGE_ACTIONS}) WHERE {_CLOSED}"
 
+SCORES_BY_PHASE = f"""
+SELECT *, if(epoch_ms(window_time) < (
+           SELECT floor((epoch_ms(min(event_ts)) + epoch_ms(max(event_ts))) / 2 / 86400000)
+                  * 86400000 + epoch(TIME '18:02:30') * 1000
+           FROM ride_events
+       ), 'backfill', 'live') AS phase
+FROM ({JUDGED_WINDOWS})
+WHERE {_CLOSED}
+"""
+
 INCIDENTS = """
 WITH marked AS (
     SELECT *, coalesce(window_time > lag(window_time) OVER by_time + INTERVAL 5 MINUTE, true) opens

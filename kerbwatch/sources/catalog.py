@@ -1,24 +1,31 @@
-"""Named tables in the session's catalog, for teams that reach the results through SQL."""
+"""Named tables in the session's catalog, for teams that reach the results through SQL.
 
-from urllib.parse import unquote
+A session remembers a named table's files. The writers here refresh the name in their own session;
+another session sees new rows after ``REFRESH TABLE``.
+"""
+
+import json
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 from kerbwatch.sources import folders
 from kerbwatch.sources.schemas import Schema, conform, ddl
+from kerbwatch.sources.versions import VersionedFolder
 
 
 def declare_table(spark: SparkSession, name: str, schema: Schema, location: str) -> None:
-    """Create the Parquet table ``name`` at ``location`` unless the catalog has it already.
-
-    A session remembers a table's files, so it sees what others append after ``REFRESH TABLE``.
-    """
-    path = unquote(folders.full_uri(spark, location)).replace("\\", "\\\\").replace("'", "\\'")
+    """Create the Parquet table ``name`` at ``location`` if missing; refuse one elsewhere."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({ddl(schema)})"
-        f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION '{path}'",
+        f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(spark, location)}",
         args={"name": name},
     )
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
+    declared = json.loads(described.collect()[0][0]).get("location")
+    if not declared or folders.qualified(spark, declared) != folders.qualified(spark, location):
+        raise ValueError(f"the name {name} belongs to another table, at {declared}")
 
 
 def insert_into(rows: DataFrame, name: str) -> None:
@@ -26,6 +33,63 @@ def insert_into(rows: DataFrame, name: str) -> None:
     conform(rows, dict(rows.sparkSession.table(name).dtypes)).write.insertInto(name)
 
 
-def create_table_as(rows: DataFrame, name: str, location: str) -> None:
-    """Create the table ``name`` from ``rows``; fail if it exists."""
-    rows.write.saveAsTable(name, format="parquet", path=location)
+def replace_table_as(rows: DataFrame, name: str, location: str) -> None:
+    """Make ``rows`` the table ``name``. They are written beside its old rows, which stay whole."""
+    spark = rows.sparkSession
+    with VersionedFolder(spark, location).new_version() as folder:
+        if not spark.catalog.tableExists(name):
+            rows.write.saveAsTable(name, format="parquet", path=folders.qualified(spark, folder))
+            return
+        rows.write.parquet(folder)
+    moved = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(spark, folder)}"
+    spark.sql(moved, args={"name": name})
+    spark.catalog.refreshTable(name)
+
+
+def _literal(spark: SparkSession, location: str) -> str:
+    escaped = folders.qualified(spark, location).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"
+
+
+@dataclass(frozen=True)
+class TableWriter:
+    """A streaming query into the table ``name``, to be triggered and started like any other."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    name: str
+
+    def trigger(self, **trigger) -> "TableWriter":
+        """The same query with one of Spark's triggers."""
+        return replace(self, writer=self.writer.trigger(**trigger))
+
+    def start(self) -> StreamingQuery:
+        """Start the query. For as long as it runs, the name is refreshed after every batch."""
+        refresher = _Refresher(self)
+        self.spark.streams.addListener(refresher)
+        try:
+            return self.writer.queryName(self.name).toTable(self.name)
+        except Exception:
+            self.spark.streams.removeListener(refresher)
+            raise
+
+    def refresh(self) -> None:
+        """Let the session see all rows written so far."""
+        self.spark.catalog.refreshTable(self.name)
+
+
+class _Refresher(StreamingQueryListener):
+    def __init__(self, table: TableWriter) -> None:
+        self.table, self.run_id = table, None
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.table.name:
+            self.run_id = self.run_id or event.runId
+
+    def onQueryProgress(self, event) -> None:
+        if event.progress.runId == self.run_id:
+            self.table.refresh()
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run_id:
+            self.table.spark.streams.removeListener(self)

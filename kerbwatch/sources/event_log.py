@@ -1,15 +1,38 @@
-"""A message log of ride events in plain files, for deployments without a broker."""
+"""A message log of ride events in plain files, for deployments without a broker.
 
+Each publication replaces the log's contents. Its records are written by one job, in segments that
+cover consecutive spans of event time, and its manifest gives the segments their sequence numbers.
+
+A watcher starts with the publication that is current when it first runs. It goes on with every
+later one, by itself and in order, leaving out the records that it has been sent already.
+"""
+
+import json
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kerbwatch.operators.slices import SLICE_ROWS, ascending_slices
+from kerbwatch.operators import resends
+from kerbwatch.operators.slices import SLICE_ROWS
+from kerbwatch.session import scratch_scope, staged
 from kerbwatch.sources import folders
-from kerbwatch.sources.kafka import EventTopic, encode
+from kerbwatch.sources.feeds import Feed
+from kerbwatch.sources.kafka import EventTopic, Publication, timed_records
 from kerbwatch.sources.schemas import EVENT, RECORD, ddl
-from kerbwatch.sources.versions import VersionedFolder
+from kerbwatch.sources.versions import VersionedFolder, number_of
+
+SEGMENT = {**RECORD, "event_ts": "timestamp", "last_sent": "int"}
+# A segment has one row for each publication in which some of its records were last sent.
+MANIFEST = {
+    "sequence": "int",
+    "file_name": "string",
+    "bytes": "bigint",
+    "last_sent": "int",
+    "records": "bigint",
+}
 
 
 @dataclass(frozen=True)
@@ -17,32 +40,131 @@ class EventFiles:
     """The records of an ``EventTopic`` as Parquet files, which a stream reads in the order sent.
 
     ``options`` go to Spark's file writer and reader, such as ``compression`` and
-    ``maxFilesPerTrigger``.
+    ``maxFilesPerTrigger``. The log takes one publisher at a time, and any number of watchers.
     """
 
     path: str
     schema_id: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def follow(self, spark: SparkSession) -> DataFrame:
-        """The records of the latest publication as a stream."""
-        reader = folders.stream_reader(spark).schema(ddl(RECORD)).options(**self.options)
-        return reader.parquet(VersionedFolder(spark, self.path).current())
+    def follow(self, spark: SparkSession, root: str) -> DataFrame:
+        """The stream of records for the jobs that keep their checkpoints under ``root``."""
+        latest = max(map(number_of, VersionedFolder(spark, self.path).live()), default=1)
+        own = {"log": folders.qualified(spark, self.path), "since": latest}
+        folders.write_once(spark, _subscription_file(root), json.dumps(own))
+        subscription = Subscription.of(spark, root)
+        if subscription.log != own["log"]:
+            raise ValueError(f"the jobs under {root} follow another log, {subscription.log}")
+        subscription.renew()
+        reader = folders.stream_reader(spark).schema(ddl(SEGMENT)).options(**self.options)
+        return subscription.feed.follow(reader).where(subscription.is_news).select(*RECORD)
 
-    def publish(self, events: DataFrame, slice_rows: int = SLICE_ROWS) -> None:
-        """Replace the log's contents with ``events`` in time order, unless they are the same."""
+    def publish(self, events: DataFrame, slice_rows: int = SLICE_ROWS) -> Publication:
+        """Replace the log's contents with ``events``, in segments of up to ``slice_rows``.
+
+        If the log holds just these events already, nothing changes.
+        """
         spark = events.sparkSession
         hashes = f"CAST(xxhash64({', '.join(EVENT)}) AS decimal(20, 0))"
         count, checksum = events.selectExpr("count(*)", f"sum({hashes})").first()
         label = f"_CONTENTS-{self.schema_id}-{count}-{checksum}"
-        versions = VersionedFolder(spark, self.path)
-        if any(folders.exists(spark, f"{folder}/{label}") for folder in versions.live()):
-            return
-        options = {"maxRecordsPerFile": slice_rows, **self.options}
-        with versions.new_version() as folder:
-            for piece in ascending_slices(events, slice_rows):
-                encode(piece, self.schema_id).write.options(**options).parquet(folder, "append")
-            folders.create_marker(spark, f"{folder}/{label}")
+        versions, repeated = VersionedFolder(spark, self.path), count
+        earlier = versions.live()
+        if not any(folders.exists(spark, f"{folder}/{label}") for folder in earlier):
+            with scratch_scope(), versions.new_version() as folder:
+                ledger = _part(spark, earlier, "ledger", resends.LEDGER)
+                bundles = staged(resends.bundled(timed_records(events, self.schema_id), ledger))
+                self._write_segments(bundles, folder, math.ceil(count / slice_rows), slice_rows)
+                _manifest(spark, folder).write.parquet(f"{folder}/manifest")
+                resends.ledger_after(bundles, number_of(folder)).write.parquet(f"{folder}/ledger")
+                folders.create_marker(spark, f"{folder}/{label}")
+            repeated = _count(spark, [folder], f"last_sent != {resends.NEVER}")
+        for name in folders.matching(spark, f"{self.path}/feeds", "[0-9]*"):
+            Subscription(spark, self.path, int(name)).renew()
+        return Publication(count, repeated)
+
+    def _write_segments(self, bundles: DataFrame, folder: str, tasks: int, most_rows: int) -> None:
+        order = "event_ts", "event_id", "digest", "bundle"
+        tasks = max(tasks, bundles.sparkSession.sparkContext.defaultParallelism)
+        ranges = bundles.where("copies > 0").repartitionByRange(tasks, *order)
+        records = resends.unbundled(ranges.sortWithinPartitions(*order)).select(*SEGMENT)
+        options = {"maxRecordsPerFile": most_rows, **self.options}
+        records.write.options(**options).parquet(f"{folder}/segments")
 
 
 EventLog = EventTopic | EventFiles
+
+
+@dataclass(frozen=True)
+class Subscription:
+    """What the watchers get that have followed a ``log`` ``since`` one of its publications."""
+
+    spark: SparkSession
+    log: str
+    since: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, root: str) -> "Subscription | None":
+        """The subscription of the jobs under ``root``, if they follow a log."""
+        if not folders.exists(spark, _subscription_file(root)):
+            return None
+        return cls(spark, **json.loads(folders.read_text(spark, _subscription_file(root))))
+
+    @property
+    def feed(self) -> Feed:
+        """The segments to read; it has an edition for each publication."""
+        return Feed(self.spark, f"{self.log}/feeds/{self.since}")
+
+    @property
+    def is_news(self) -> str:
+        """SQL for whether these watchers haven't been sent a record before."""
+        return f"last_sent < {self.since}"
+
+    def repeated(self) -> int:
+        """How many records have been left out as repeats."""
+        publications = VersionedFolder(self.spark, self.log).committed(self.since)
+        return _count(self.spark, publications, f"NOT {self.is_news}")
+
+    def renew(self) -> None:
+        """Add to the feed the publications that it lacks, but no segment without any news.
+
+        Publishers and watchers both do this. They write the same editions, so either may be first.
+        """
+        self.feed.declare()
+        first = self.since + self.feed.edition()
+        found = {number_of(f): f for f in VersionedFolder(self.spark, self.log).committed(first)}
+        for number in range(first, max(found, default=0) + 1):
+            segments = self._segments(found[number]) if number in found else []
+            self.feed.add(number - self.since + 1, segments)
+
+    def _segments(self, publication: str) -> list[tuple[str, int]]:
+        listed = _part(self.spark, [publication], "manifest", MANIFEST).where(self.is_news)
+        ordered = sorted(set(listed.select("sequence", "file_name", "bytes").collect()))
+        folder = folders.full_uri(self.spark, f"{publication}/segments")
+        return [(f"{folder}/{name}", size) for _, name, size in ordered]
+
+
+def _subscription_file(root: str) -> str:
+    return f"{root}/checkpoints/subscription.json"
+
+
+def _part(spark: SparkSession, publications: list[str], name: str, schema: dict) -> DataFrame:
+    return spark.read.schema(ddl(schema)).parquet(*(f"{each}/{name}" for each in publications))
+
+
+def _count(spark: SparkSession, publications: list[str], condition: str) -> int:
+    listed = _part(spark, publications, "manifest", MANIFEST).where(condition)
+    return listed.selectExpr("coalesce(sum(records), 0)").first()[0]
+
+
+def _manifest(spark: SparkSession, publication: str) -> DataFrame:
+    """Number the segments by the times that they hold. Those that tie hold one instant only."""
+    records = _part(spark, [publication], "segments", SEGMENT)
+    keys = F.col("_metadata.file_name"), F.col("_metadata.file_size").alias("bytes"), "last_sent"
+    groups = records.groupBy(*keys).agg(
+        F.expr("count(*) AS records"), F.expr("min(event_ts) first"), F.expr("max(event_ts) last")
+    )
+    whole = "OVER (PARTITION BY file_name)"
+    spans = groups.selectExpr("*", f"min(first) {whole} AS start", f"max(last) {whole} AS end")
+    numbered = spans.selectExpr("*", "dense_rank() OVER (ORDER BY start, end, file_name) sequence")
+    return numbered.select(*MANIFEST)

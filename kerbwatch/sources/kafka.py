@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
 
-from kerbwatch.operators import uploads
+from kerbwatch.operators import resends, uploads
 from kerbwatch.operators.slices import SLICE_ROWS, ascending_slices
-from kerbwatch.sources.schemas import EVENT, REJECTED_RECORD, conform
+from kerbwatch.session import scratch_scope, staged
+from kerbwatch.sources.schemas import EVENT, RECORD, REJECTED_RECORD, conform
+from kerbwatch.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -47,11 +49,22 @@ def without_header(value: str) -> Column:
 
 def encode(events: DataFrame, schema_id: int | None = None) -> DataFrame:
     """The ``key`` and ``value`` of each event: framed Avro with a ``schema_id``, otherwise JSON."""
+    return timed_records(events, schema_id).select(*RECORD)
+
+
+def timed_records(events: DataFrame, schema_id: int | None = None) -> DataFrame:
+    """Like ``encode``, with what a publisher orders by, and a ``digest`` of the event itself."""
     if schema_id is None:
         value = uploads.event_json().cast("binary")
     else:
         value = with_header(to_avro(F.struct(*EVENT), AVRO_SCHEMA), schema_id)
-    return events.select(F.expr("binary(rider_email) AS key"), value.alias("value"))
+    return events.select(
+        F.expr("binary(rider_email) AS key"),
+        value.alias("value"),
+        F.expr("timestamp_millis(unix_millis(event_ts)) AS event_ts"),
+        "event_id",
+        F.unhex(F.sha2(uploads.event_json(), 256)).alias("digest"),
+    )
 
 
 def decode(records: DataFrame, schema_id: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -67,26 +80,54 @@ def decode(records: DataFrame, schema_id: int | None = None) -> tuple[DataFrame,
     return conform(events, EVENT), conform(rejected, REJECTED_RECORD)
 
 
+@dataclass(frozen=True)
+class Publication:
+    """The records of a publication, and how many of them an earlier one has had too."""
+
+    records: int
+    repeated: int
+
+
 @dataclass(frozen=True)
 class EventTopic:
-    """A message log on a topic. ``options`` go to Spark's connector as they are."""
+    """A message log on a topic. ``options`` go to Spark's connector as they are.
+
+    Spark can't purge a topic. Given the path of a ``ledger``, the publisher remembers there what it
+    has sent, and never sends that again.
+    """
 
     brokers: str
     name: str = "ride_events"
     schema_id: int | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    ledger: str | None = None
+
+    def follow(self, spark: SparkSession, root: str) -> DataFrame:
+        """The topic's records as a stream, from the earliest unless the options say otherwise.
 
-    def follow(self, spark: SparkSession) -> DataFrame:
-        """The topic's records as a stream, from the earliest unless the options say otherwise."""
+        The checkpoints under ``root`` are all that a watcher of a topic has to keep.
+        """
         options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection}
         return spark.readStream.format("kafka").options(**options).load()
 
-    def publish(self, events: DataFrame, slice_rows: int = SLICE_ROWS) -> None:
-        """Append ``events`` in time order. A retried task may send some of them twice."""
-        log.warning("the topic %s isn't purged; events published again count twice", self.name)
-        for piece in ascending_slices(events, slice_rows):
-            records = encode(piece, self.schema_id)
-            records.write.save(format="kafka", topic=self.name, **self._connection)
+    def publish(self, events: DataFrame, slice_rows: int = SLICE_ROWS) -> Publication:
+        """Append ``events`` in time order. A retried task or run may send some of them twice."""
+        records, count = timed_records(events, self.schema_id), events.count()
+        if self.ledger is None:
+            log.warning("the topic %s has no ledger; events published again count twice", self.name)
+            self._send(records, slice_rows)
+            return Publication(count, 0)
+        sent = Table(events.sparkSession, self.ledger, resends.LEDGER)
+        with scratch_scope():
+            bundles = staged(resends.bundled(records, sent.read()))
+            new = resends.unbundled(bundles).where(f"last_sent = {resends.NEVER}")
+            self._send(new, slice_rows)
+            sent.replace(resends.ledger_after(bundles, publication=1))
+            return Publication(count, count - new.count())
+
+    def _send(self, records: DataFrame, slice_rows: int) -> None:
+        for piece in ascending_slices(records, slice_rows):
+            piece.select(*RECORD).write.save(format="kafka", topic=self.name, **self._connection)
 
     @property
     def _connection(self) -> dict[str, str]:

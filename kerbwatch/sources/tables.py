@@ -7,7 +7,7 @@ failure without losing or doubling rows.
 
 import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +16,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from kerbwatch.functions import clock
 from kerbwatch.operators.keyed import greatest_per_key, without_keys_of
-from kerbwatch.sources import folders
+from kerbwatch.sources import catalog, folders
 from kerbwatch.sources.schemas import Schema, conform, ddl
 from kerbwatch.sources.versions import CHANGES, VersionedFolder
 
 MAX_CHANGE_VERSIONS = 12
 _MAX_PUSHED_SPANS = 72
 
+Stage = DataStreamWriter | catalog.TableWriter
+
 
 @dataclass(frozen=True)
 class _DeclaredTable:
@@ -129,14 +131,33 @@ class Table(_DeclaredTable):
 
 @dataclass(frozen=True)
 class _GrowingTable(_DeclaredTable):
+    """Given a ``name``, the table is declared in the catalog, and streams reach it by that."""
+
+    name: str | None = field(default=None, kw_only=True)
+
+    def declare(self) -> None:
+        super().declare()
+        if self.name:
+            catalog.declare_table(self.spark, self.name, self.schema, self.path)
+
+    def refresh(self) -> None:
+        """Let the table's session see under its name all rows written so far."""
+        if self.name:
+            self.spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         """All rows written so far."""
         return self._scan(self.path)
 
     def follow(self) -> DataFrame:
-        """The table as a stream of its rows, present and future."""
+        """The table as a stream of its rows, present and future.
+
+        Its files are dated as they are written, so the stream forgets the names of old ones.
+        """
         self.declare()
-        reader = folders.stream_reader(self.spark).schema(ddl(self.schema))
+        if self.name:
+            return self.spark.readStream.table(self.name)
+        reader = self.spark.readStream.schema(ddl(self.schema))
         return reader.parquet(self.path, recursiveFileLookup=True)
 
 
@@ -144,11 +165,14 @@ class _GrowingTable(_DeclaredTable):
 class StreamTable(_GrowingTable):
     """A table that one streaming query appends to, exactly once by Spark's own commit log."""
 
-    def writer(self, stream: DataFrame, checkpoint: str) -> DataStreamWriter:
+    def writer(self, stream: DataFrame, checkpoint: str) -> Stage:
         """The query that appends ``stream``, ready to be started."""
         self.declare()
         writer = conform(stream, self.schema).writeStream.format("parquet").outputMode("append")
-        return writer.options(path=self.path, checkpointLocation=checkpoint)
+        writer = writer.option("checkpointLocation", checkpoint)
+        if self.name:
+            return catalog.TableWriter(self.spark, writer, self.name)
+        return writer.option("path", self.path)
 
 
 @dataclass(frozen=True)
@@ -212,6 +236,7 @@ class AppendLog(_GrowingTable):
         period = clock.period_number(self.time_column, self.period_days * clock.DAY)
         filed = conform(rows, self.schema).withColumn("period", period)
         filed.hint("rebalance", "period").write.partitionBy("period").parquet(self.path, "append")
+        self.refresh()
 
     def append_unseen(self, rows: DataFrame) -> None:
         """Add those of ``rows`` that are new. Each key may occur once among them."""

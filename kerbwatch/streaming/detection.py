@@ -1,12 +1,7 @@
 """Continuous detection: close windows by event time, score them, and fold alerts into incidents."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbwatch.functions import clock
 from kerbwatch.functions.clock import SLACK_SECONDS, WINDOW_SECONDS
@@ -17,39 +12,58 @@ from kerbwatch.session import cached
 from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
-from kerbwatch.streaming import seasonal
+from kerbwatch.streaming import history, seasonal
 from kerbwatch.streaming.job import StreamJob, per_batch, per_numbered_batch
 
 VEHICLE_SHARDS = 16
 
 
 def closed_windows(
-    events: DataFrame, seconds: int = WINDOW_SECONDS, slack_seconds: int = SLACK_SECONDS
+    events: DataFrame,
+    seconds: int = WINDOW_SECONDS,
+    slack_seconds: int = SLACK_SECONDS,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """The stream of window metrics. A window is emitted once, and then forgotten.
 
     It closes when events of any type have passed its end by the slack; its later rows are dropped.
     Its vehicles are hashed into ``VEHICLE_SHARDS`` sets, which are all the state rows that it has
-    and spread a crowded window over as many tasks.
+    and spread a crowded window over as many tasks. ``carried`` is a stream of the vehicle tallies
+    that windows had before these events began.
     """
-    timed = events.withWatermark("event_ts", f"{slack_seconds} seconds")
+    counted = events.selectExpr(
+        "event_ts",
+        "zone",
+        "vehicle_id",
+        "if(event_type = 'dropoff', 1L, 0L) AS dropoffs",
+        "bigint(battery_level) AS battery_total",
+    )
+    if carried is not None:
+        dated = carried.withColumn("event_ts", clock.window_start("window_time", seconds))
+        counted = counted.union(dated.select(counted.columns))
+    timed = counted.withWatermark("event_ts", f"{slack_seconds} seconds")
     # A plain filter would be pushed below the watermark, and pickups would no longer advance it.
-    dropoffs = timed.selectExpr("*", "explode(if(event_type = 'dropoff', array(true), NULL)) kept")
+    dropoffs = timed.selectExpr("*", "explode(if(dropoffs > 0, array(true), NULL)) AS kept")
     shard = F.expr(f"pmod(hash(vehicle_id), {VEHICLE_SHARDS}) AS shard")
-    by_shard = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", shard)
-    tallies = by_shard.agg(
-        *metrics.tally_measures(), F.expr("size(collect_set(vehicle_id)) vehicles")
+    tallies = dropoffs.groupBy(F.window("event_ts", f"{seconds} seconds"), "zone", shard).agg(
+        F.expr("sum(dropoffs) AS dropoffs"),
+        F.expr("sum(battery_total) AS battery_total"),
+        F.expr("size(collect_set(vehicle_id)) AS vehicles"),
     )
     windows = tallies.groupBy("window", "zone").agg(*metrics.window_measures("sum(vehicles)"))
     return windows.withColumn("window_time", clock.window_time("window.start", seconds))
 
 
 def measure_windows(
-    events: DataFrame, root: str, seconds: int = WINDOW_SECONDS, slack_seconds: int = SLACK_SECONDS
+    events: DataFrame,
+    root: str,
+    seconds: int = WINDOW_SECONDS,
+    slack_seconds: int = SLACK_SECONDS,
+    carried: DataFrame | None = None,
 ) -> StreamJob:
     """Append each closed window's metrics to the table ``windows``."""
     table = StreamTable(events.sparkSession, f"{root}/windows", schemas.WINDOW_METRICS)
-    closed = closed_windows(events, seconds, slack_seconds)
+    closed = closed_windows(events, seconds, slack_seconds, carried)
     return StreamJob([table.writer(closed, f"{root}/checkpoints/windows")], table)
 
 
@@ -86,43 +100,6 @@ def _arrivals(spark: SparkSession, root: str) -> BatchLog:
     return BatchLog(spark, f"{root}/arrivals", schemas.ARRIVED_DROPOFFS, WINDOW_KEY)
 
 
-def with_history(windows: DataFrame, span: int) -> DataFrame:
-    """The streaming form of ``scoring.with_history``; the state is a zone's last ``span`` counts.
-
-    A zone's windows must come in time order from batch to batch, as closed windows do. The sums are
-    exact integers, so the results equal those of a batch run.
-    """
-
-    def extend(_key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState):
-        new = pd.concat(pieces).sort_values("micros")
-        counts = [*(state.get[0] if state.exists else ()), *new["dropoff_count"].tolist()]
-        state.update((counts[-span:],))
-
-        ends = np.arange(len(counts) - len(new), len(counts))
-        starts = np.maximum(ends - span, 0)
-        exact = np.array([0, *counts], dtype=object)
-        totals, squares = np.cumsum(exact), np.cumsum(exact * exact)
-        yield new.assign(
-            history_size=ends - starts,
-            _total=(totals[ends] - totals[starts]).astype(np.int64),
-            _squares=(squares[ends] - squares[starts]).astype(str),
-        )
-
-    numeric = windows.selectExpr("zone", "unix_micros(window_time) AS micros", *schemas.METRICS)
-    added = {"history_size": "bigint", "_total": "bigint", "_squares": "string"}
-    columns = dict(numeric.dtypes) | added
-    sums = numeric.groupBy("zone").applyInPandasWithState(
-        extend, schemas.ddl(columns), "counts array<bigint>", "append", GroupStateTimeout.NoTimeout
-    )
-    return scoring.with_moments(
-        sums.selectExpr(
-            "* EXCEPT (micros, _squares)",
-            "timestamp_micros(micros) AS window_time",
-            "CAST(_squares AS decimal(38, 0)) AS _squares",
-        )
-    )
-
-
 def _score_windows(
     events: DataFrame, root: str, detector: Detector, slack_seconds: int
 ) -> tuple[StreamJob, DataFrame]:
@@ -134,8 +111,7 @@ def _score_windows(
         measuring = StreamJob([table.writer(every, f"{root}/checkpoints/windows")], table)
         return measuring, seasonal.score_decomposed(table.follow(), detector)
     measuring = measure_windows(events, root, detector.window_seconds, slack_seconds)
-    history = with_history(measuring.output.follow(), detector.max_history)
-    return measuring, scoring.with_band(history, "dropoff_count", detector)
+    return measuring, history.score(measuring.output.follow(), detector)
 
 
 def chart_scores(
@@ -156,10 +132,12 @@ def detect_surges(
     root: str,
     detector: Detector = Detector(),
     slack_seconds: int = SLACK_SECONDS,
+    name: str | None = None,
 ) -> StreamJob:
     """Measure windows, and append each closed window that is a surge to the table ``surges``.
 
     A seasonal detector also keeps the table ``scores``, which shows what it took for the season.
+    With a ``name``, the surges are written to the catalog under it.
     """
     if detector.seasonal:
         measuring = chart_scores(events, root, detector, slack_seconds)
@@ -167,7 +145,7 @@ def detect_surges(
     else:
         measuring, scored = _score_windows(events, root, detector, slack_seconds)
     found = scoring.surges_among(scored)
-    table = StreamTable(events.sparkSession, f"{root}/surges", schemas.SURGE)
+    table = StreamTable(events.sparkSession, f"{root}/surges", schemas.SURGE, name=name)
     return measuring.then(StreamJob([table.writer(found, f"{root}/checkpoints/surges")], table))
 
 

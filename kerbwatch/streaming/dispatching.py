@@ -1,20 +1,20 @@
 """Continuous dispatch, the agent's action log, and the whole chain from events to actions."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
 
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.jobs.backfill import Dispatcher
 from kerbwatch.jobs.dispatching import Outbox, send_first_alerts
-from kerbwatch.jobs.explanations import Explainer
+from kerbwatch.jobs.explanations import Explainer, text_table
 from kerbwatch.models.calls import Model
 from kerbwatch.operators import agent_answers
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources import catalog, schemas
+from kerbwatch.sources import schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
-from kerbwatch.sources.tables import AppendLog, StreamTable, Table
+from kerbwatch.sources.tables import StreamTable, Table
 from kerbwatch.streaming.detection import detect_surges
 from kerbwatch.streaming.documents import explain_surges, grow_index, index_documents
 from kerbwatch.streaming.job import StreamJob, per_batch
@@ -68,57 +68,51 @@ def respond_to_events(
     explainer: Explainer = Explainer(),
     dispatcher: Dispatcher = Dispatcher(),
     slack_seconds: int = SLACK_SECONDS,
+    prefix: str | None = None,
 ) -> StreamJob:
-    """Detect, explain and dispatch. Each stage follows the table of the one before on its own."""
-    detecting = detect_surges(events, root, detector, slack_seconds)
-    explaining = explain_surges(
-        detecting.output.follow(), vectors, root, explainer, schemas.ENRICHED_SURGE, WINDOW_KEY
-    )
-    actions = dispatcher.actions(events.sparkSession, root)
+    """Detect, explain and dispatch. Each stage follows the table of the one before on its own.
+
+    With a ``prefix``, those are the catalog tables ``zone_anomalies``, ``enriched_anomalies`` and
+    ``ops_actions`` behind it, and the stages read each other by these names.
+    """
+    if prefix is not None:
+        dispatcher = replace(dispatcher, log_name=f"{prefix}ops_actions")
+    spark, kept = events.sparkSession, (schemas.ENRICHED_SURGE, WINDOW_KEY)
+    surge_name = _named(prefix, "zone_anomalies")
+    enriched_name = _named(prefix, "enriched_anomalies")
+    detecting = detect_surges(events, root, detector, slack_seconds, surge_name)
+    surges = detecting.output.follow()
+    explaining = explain_surges(surges, vectors, root, explainer, *kept, enriched_name)
+    actions, logged = dispatcher.actions(spark, root), dispatcher.action_log(spark, root)
     actions.declare()
+    logged.declare()
 
-    def retry() -> None:
-        dispatcher.retry(explaining.output, roster(), root)
+    def retry(waiting: bool = False) -> None:
+        dispatcher.retry(explaining.output, roster(), root, waiting)
 
     def respond(batch: DataFrame) -> None:
         dispatcher.respond(batch, roster(), root)
-        retry()
+        retry(waiting=True)
+        logged.refresh()
 
     acting = per_batch(explaining.output.follow(), respond, f"{root}/checkpoints/actions")
     return detecting.then(explaining).then(StreamJob([acting], actions, [retry]))
 
 
 def keep_searchable(
-    messages: DataFrame, root: str, explainer: Explainer = Explainer()
-) -> StreamJob:
-    """Keep the vector table, and the explainer's index if it has one, filled from ``messages``."""
-    job = index_documents(messages, root, explainer.embedder)
-    return job.then(grow_index(job.output, explainer.index, root)) if explainer.index else job
-
-
-def name_tables(
-    spark: SparkSession, root: str, prefix: str = "", dispatcher: Dispatcher = Dispatcher()
+    messages: DataFrame, root: str, explainer: Explainer = Explainer(), prefix: str | None = None
 ) -> StreamJob:
-    """Declare the growing tables under ``root`` in the catalog, if missing, and keep them fresh.
+    """Keep the vector table, and any index and texts of the explainer, filled from ``messages``.
 
-    A session remembers a table's files, so the job refreshes each name whenever rows arrive. An
-    agent's answers are revised on a retry, which a plain Parquet table can't show; only the actions
-    of the fixed rules get a name.
+    With a ``prefix``, the vector table is ``document_vectors`` behind it in the catalog.
     """
-    actions = dispatcher.actions(spark, root)
-    enriched = AppendLog(spark, f"{root}/enriched", schemas.ENRICHED_SURGE, WINDOW_KEY)
-    tables = {
-        "document_vectors": StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR),
-        "zone_anomalies": StreamTable(spark, f"{root}/surges", schemas.SURGE),
-        "enriched_anomalies": enriched,
-    } | ({} if dispatcher.agent else {"ops_actions": actions})
+    name = _named(prefix, "document_vectors")
+    job = index_documents(messages, root, explainer.embedder, explainer.texts, name)
+    return job.then(grow_index(job.output, explainer.index, root)) if explainer.index else job
 
-    def named(name: str, table: StreamTable | AppendLog) -> DataStreamWriter:
-        catalog.declare_table(spark, name, table.schema, table.path)
-        checkpoint = f"{root}/checkpoints/named/{name}"
-        return per_batch(table.follow(), lambda _: spark.catalog.refreshTable(name), checkpoint)
 
-    return StreamJob([named(prefix + name, table) for name, table in tables.items()], actions)
+def _named(prefix: str | None, table: str) -> str | None:
+    return None if prefix is None else prefix + table
 
 
 def run_live(
@@ -132,8 +126,9 @@ def run_live(
     dispatcher: Dispatcher = Dispatcher(),
 ) -> StreamJob:
     """The whole deployment as one job, from both feeds to catalog tables named with ``prefix``."""
-    indexing = keep_searchable(messages, root, explainer)
+    explainer = replace(explainer, texts=explainer.texts or text_table(events.sparkSession, root))
+    indexing = keep_searchable(messages, root, explainer, prefix)
     chain = respond_to_events(
-        events, indexing.output, roster, root, detector, explainer, dispatcher
+        events, indexing.output, roster, root, detector, explainer, dispatcher, prefix=prefix
     )
-    return indexing.then(chain).then(name_tables(events.sparkSession, root, prefix, dispatcher))
+    return indexing.then(chain)

@@ -13,10 +13,12 @@ from kerbwatch.models.calls import Embedder
 from kerbwatch.models.word_hashing import WORD_HASHING
 from kerbwatch.operators import explain, vector_store
 from kerbwatch.operators.alerts import surges_only
+from kerbwatch.operators.growth import Shape
 from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.search import usable_vectors
 from kerbwatch.session import cached, staged
 from kerbwatch.sources import schemas
+from kerbwatch.sources.lookup import LookupTable
 from kerbwatch.sources.schemas import Schema
 from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
 from kerbwatch.streaming.job import StreamJob, per_batch, per_numbered_batch
@@ -25,21 +27,32 @@ _RETRIES = "retries"
 _ENTRY = {"entry": "struct<is_added: boolean, id: bigint>"}
 
 
-def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HASHING) -> StreamJob:
+def index_documents(
+    messages: DataFrame,
+    root: str,
+    embedder: Embedder = WORD_HASHING,
+    texts: LookupTable | None = None,
+    name: str | None = None,
+) -> StreamJob:
     """Embed ``messages`` into the table ``embedded``, and fill the table ``vectors`` from that.
 
     The table in between lets the vector table be rebuilt without paying for the model again. A
     vector of the wrong length, left there by another model, stops the second stage. Messages that
     fail are kept in ``failed_messages_table``. Unless their text is at fault, they are tried again
     after every batch and at every start.
+
+    A text is in ``texts`` before its vector can be found. With a ``name``, the vectors are written
+    to the catalog under it.
     """
     spark = messages.sparkSession
     embedded = BatchLog(spark, f"{root}/embedded", schemas.MESSAGE_VECTOR, ["message_id"])
-    vectors = StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR)
+    vectors = StreamTable(spark, f"{root}/vectors", schemas.MESSAGE_VECTOR, name=name)
     failed = failed_messages_table(spark, root)
 
     def attempt(offered: DataFrame, batch: int | str) -> None:
         outcomes = staged(explain.embed_messages(embedded.unseen(offered, batch), embedder))
+        if texts:
+            texts.append_unseen(outcomes.where("error IS NULL").select(*texts.schema))
         embedded.append(outcomes.where("error IS NULL"), batch)
         if not (failures := failures_among(outcomes)).isEmpty():
             failed.upsert(failures)
@@ -50,6 +63,10 @@ def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HA
             done = without_keys_of(waiting, embedded.unseen(waiting, _RETRIES), failed.keys)
             failed.upsert(done.withColumn("status", F.lit("recovered")))
 
+    def copy_earlier_texts() -> None:
+        if texts and not texts.exists():
+            texts.replace(embedded.read())
+
     def embed_batch(batch: DataFrame, number: int) -> None:
         if failed.exists():
             batch = without_keys_of(batch, failed.read(), failed.keys)
@@ -64,20 +81,19 @@ def index_documents(messages: DataFrame, root: str, embedder: Embedder = WORD_HA
         per_numbered_batch(messages, embed_batch, f"{root}/checkpoints/embedded"),
         vectors.writer(checked, f"{root}/checkpoints/vectors"),
     ]
-    return StreamJob(stages, vectors, [retry])
+    return StreamJob(stages, vectors, [copy_earlier_texts, retry])
 
 
 def grow_index(vectors: StreamTable, index: StoredIndex, root: str) -> StreamJob:
     """Add the rows of ``vectors`` to ``index`` as they arrive; a missing index starts empty."""
-    if not index.exists():
-        index.build(vectors.read().limit(0))
+    index.declare()
     stage = per_batch(vectors.follow(), index.extend, f"{root}/checkpoints/index")
     return StreamJob([stage], vectors)
 
 
 def store_index(spark: SparkSession, root: str, dimensions: int = DIMENSIONS) -> StoredIndex:
     """The index of a hosted model's vectors. An ``entry`` is a stored row or an added reply."""
-    return StoredIndex(spark, f"{root}/index", _ENTRY, dimensions)
+    return StoredIndex(spark, f"{root}/index", _ENTRY, dimensions, Shape(density=1))
 
 
 def index_store(stored: DataFrame, root: str, dimensions: int = DIMENSIONS) -> int:
@@ -89,11 +105,31 @@ def index_store(stored: DataFrame, root: str, dimensions: int = DIMENSIONS) -> i
     rejected = rejected_vectors_table(spark, root)
     judged = stored.withColumn("finding", fault("embedding", dimensions))
     rejected.replace(judged.where("finding IS NOT NULL"))
-    entries = stored.selectExpr("struct(false AS is_added, vector_id AS id) AS entry", "embedding")
-    store_index(spark, root, dimensions).build(entries)
+    store_index(spark, root, dimensions).build(_stored_entries(stored))
     return rejected.read().count()
 
 
+def _stored_entries(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr("struct(false AS is_added, vector_id AS id) AS entry", "embedding")
+
+
+def index_vectors(stored: DataFrame, root: str, dimensions: int = DIMENSIONS) -> StreamJob:
+    """Add the rows of a raw store to ``store_index`` as they arrive; a missing index starts empty.
+
+    The job's output, ``unusable_vectors``, has those that can't be searched, each with its finding.
+    """
+    spark = stored.sparkSession
+    unusable = StreamTable(spark, f"{root}/unusable_vectors", schemas.REJECTED_VECTOR)
+    judged = stored.withColumn("finding", fault("embedding", dimensions))
+    index = store_index(spark, root, dimensions)
+    index.declare()
+    stages = [
+        per_batch(_stored_entries(stored), index.extend, f"{root}/checkpoints/indexed_vectors"),
+        unusable.writer(judged.where("finding IS NOT NULL"), f"{root}/checkpoints/unusable"),
+    ]
+    return StreamJob(stages, unusable)
+
+
 def index_replies(replies: DataFrame, root: str, dimensions: int = DIMENSIONS) -> StreamJob:
     """Add the vectors in an embedding service's ``replies`` to ``store_index`` as they arrive.
 
@@ -129,9 +165,13 @@ def explain_surges(
     explainer: Explainer = Explainer(),
     schema: Schema = schemas.ENRICHED_ALERT,
     keys: Sequence[str] = ("alert_id",),
+    name: str | None = None,
 ) -> StreamJob:
-    """Append each surge to the table ``enriched``, explained from the ``vectors`` of its time."""
-    enriched = AppendLog(surges.sparkSession, f"{root}/enriched", schema, keys)
+    """Append each surge to the table ``enriched``, explained from the ``vectors`` of its time.
+
+    With a ``name``, the table is declared in the catalog under it.
+    """
+    enriched = AppendLog(surges.sparkSession, f"{root}/enriched", schema, keys, name=name)
 
     def enrich(batch: DataFrame) -> None:
         with cached(enriched.unseen(batch.distinct())) as new:

@@ -1,13 +1,15 @@
 """Running a chain of streaming queries, continuously or until it has caught up."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbwatch.sources.tables import AppendLog, BatchLog, StreamTable, Table
+from kerbwatch.session import scratch_scope
+from kerbwatch.sources.catalog import TableWriter
+from kerbwatch.sources.tables import AppendLog, BatchLog, Stage, StreamTable, Table
 
 # State on the executors' disks can outgrow their memory, as it does when a backlog is one batch.
 STATE_SETTINGS = {
@@ -25,7 +27,7 @@ class StreamJob:
     ``recoveries`` run at every start, and take up work that failed earlier and was put aside.
     """
 
-    stages: Sequence[DataStreamWriter]
+    stages: Sequence[Stage]
     output: Table | AppendLog | BatchLog | StreamTable
     recoveries: Sequence[Callable[[], None]] = ()
 
@@ -38,26 +40,51 @@ class StreamJob:
         """Start all stages side by side. They run until they are stopped."""
         return list(self._started(processingTime=interval))
 
+    @contextmanager
+    def running(self, interval: str = "1 second") -> Iterator[Callable[[], None]]:
+        """Keep all stages running in the block. Yields a function that waits until they idle."""
+        queries = []
+
+        def drain() -> None:
+            for stage, query in zip(self.stages, queries, strict=True):
+                # The first wait may end with a look for data that began before this call.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                _show_rows(stage)
+
+        with ExitStack() as stopping:
+            for query in self._started(processingTime=interval):
+                stopping.callback(query.stop)
+                queries.append(query)
+            yield drain
+
     def catch_up(self) -> list[StreamingQuery]:
         """Run each stage in turn over the data that has arrived. Returns the finished queries."""
         finished = []
-        for query in self._started(availableNow=True):
+        for query, stage in zip(self._started(availableNow=True), self.stages, strict=True):
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
+            _show_rows(stage)
             finished.append(query)
         return finished
 
     def _started(self, **trigger) -> Iterator[StreamingQuery]:
         for recover in self.recoveries:
-            recover()
+            with scratch_scope():
+                recover()
         for stage in self.stages:
             with _state_on_disk(self.output.spark):
                 query = stage.trigger(**trigger).start()
             yield query
 
 
+def _show_rows(stage: Stage) -> None:
+    if isinstance(stage, TableWriter):
+        stage.refresh()
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply those ``STATE_SETTINGS`` that the user hasn't set, while a query copies the session."""
@@ -74,7 +101,10 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 def per_batch(
     stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str
 ) -> DataStreamWriter:
-    """A stage that hands each micro-batch to ``handle``, which must be safe to repeat."""
+    """A stage that hands each micro-batch to ``handle``, which must be safe to repeat.
+
+    The scratch tables that it makes are removed after each batch.
+    """
     return per_numbered_batch(stream, lambda batch, _number: handle(batch), checkpoint)
 
 
@@ -82,4 +112,9 @@ def per_numbered_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:
     """Like ``per_batch``, with the batch's number, which stays the same when it is repeated."""
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+    def scoped(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, number)
+
+    return stream.writeStream.foreachBatch(scoped).option("checkpointLocation", checkpoint)

@@ -1,23 +1,38 @@
 """What the continuous jobs under one root folder have had to leave out."""
 
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbwatch.jobs.agents import surge_answers_table
 from kerbwatch.jobs.documents import failed_messages_table
 from kerbwatch.sources import folders, schemas
-from kerbwatch.sources.tables import StreamTable
-from kerbwatch.streaming.detection import late_dropoffs
+from kerbwatch.sources.event_log import Subscription
+from kerbwatch.sources.tables import StreamTable, Table
+
+_REJECTS = {
+    "rejected_records": schemas.REJECTED_RECORD,
+    "failed_replies": schemas.FAILED_REPLY,
+    "unusable_vectors": schemas.REJECTED_VECTOR,
+}
+_DROPOFFS = {"arrivals": schemas.ARRIVED_DROPOFFS, "windows": schemas.WINDOW_METRICS}
+# A file may be dated so long before one of an earlier batch, as clocks differ.
+_DISORDER_MILLIS = 5 * 60_000
 
 
 @dataclass(frozen=True)
 class Losses:
-    """Totals since the jobs first started."""
+    """Totals since the jobs first started. Messages and surges count until a retry succeeds."""
 
     late_dropoffs: int = 0
+    repeated_records: int = 0
     rejected_records: int = 0
     failed_messages: int = 0
     failed_replies: int = 0
+    unusable_vectors: int = 0
+    unanswered_surges: int = 0
 
     def __str__(self) -> str:
         return ", ".join(f"{count} {name.replace('_', ' ')}" for name, count in vars(self).items())
@@ -25,17 +40,70 @@ class Losses:
 
 def count_losses(spark: SparkSession, root: str) -> Losses:
     """Count from the stored tables, so it works while the jobs run and after any restart."""
+    return LossCounter(spark, root).count()
+
+
+class LossCounter:
+    """Running totals, for counting again and again. Each count reads only the new files."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark, self.root = spark, root
+        self.tails = {
+            name: _Tail(StreamTable(spark, f"{root}/{name}", schema))
+            for name, schema in (_REJECTS | _DROPOFFS).items()
+        }
+        self.totals, self.open_windows, self.closed_until = Counter(), Counter(), -(2**62)
+
+    def count(self) -> Losses:
+        """The totals as they stand now."""
+        for name in _REJECTS:
+            if (rows := self.tails[name].fresh()) is not None:
+                self.totals[name] += rows.count()
+        if (arrivals := self.tails["arrivals"].fresh()) is not None:
+            self._balance(arrivals, self.tails["windows"].fresh())
+        subscription = Subscription.of(self.spark, self.root)
+        messages = failed_messages_table(self.spark, self.root)
+        answers = surge_answers_table(self.spark, self.root)
+        return Losses(
+            late_dropoffs=max(self.totals["balance"], 0),
+            repeated_records=subscription.repeated() if subscription else 0,
+            failed_messages=_count(messages, "status != 'recovered'"),
+            unanswered_surges=_count(answers, "error IS NOT NULL"),
+            **{name: self.totals[name] for name in _REJECTS},
+        )
+
+    def _balance(self, arrivals: DataFrame, measured: DataFrame | None) -> None:
+        """Late drop-offs are those that arrived for closed windows, less those measured in them."""
+        micros = F.unix_micros("window_time")
+        if measured is not None:
+            total, last = measured.agg(F.sum("dropoff_count"), F.max(micros)).first()
+            if total is not None:
+                self.totals["balance"] -= total
+                self.closed_until = max(self.closed_until, last)
+        by_window = arrivals.groupBy(F.greatest(micros, F.lit(self.closed_until)))
+        self.open_windows.update(dict(by_window.sum("dropoff_count").collect()))
+        for window in [each for each in self.open_windows if each <= self.closed_until]:
+            self.totals["balance"] += self.open_windows.pop(window)
+
+
+def _count(table: Table, condition: str) -> int:
+    return table.read().where(condition).count() if table.exists() else 0
+
+
+class _Tail:
+    """Hands out each file of a growing table once, remembering only the names of the latest."""
+
+    def __init__(self, table: StreamTable) -> None:
+        self.table, self.since, self.latest = table, 0, []
 
-    def stored(name: str, schema: schemas.Schema) -> int:
-        path = f"{root}/{name}"
-        return StreamTable(spark, path, schema).read().count() if folders.exists(spark, path) else 0
-
-    late = 0
-    if folders.exists(spark, f"{root}/arrivals"):
-        late = late_dropoffs(spark, root).selectExpr("coalesce(sum(dropped), 0)").first()[0]
-    return Losses(
-        late,
-        stored("rejected_records", schemas.REJECTED_RECORD),
-        failed_messages_table(spark, root).read().where("status != 'recovered'").count(),
-        stored("failed_replies", schemas.FAILED_REPLY),
-    )
+    def fresh(self) -> DataFrame | None:
+        """The rows written since the last call, or None if there is no such table."""
+        if not folders.exists(self.table.spark, self.table.path):
+            return None
+        path, written = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+        recent = self.table.read().where(written >= F.timestamp_millis(F.lit(self.since)))
+        unread = recent.where(~path.isin(self.latest))
+        files = dict(recent.select(path, F.unix_millis(written)).distinct().collect())
+        self.since = max(self.since, max(files.values(), default=0) - _DISORDER_MILLIS)
+        self.latest = [name for name, millis in files.items() if millis >= self.since]
+        return unread

@@ -5,7 +5,8 @@ import json
 import pytest
 
 from kerbwatch.cli import main, named_queries
-from tests.support import Inbox, alert, series, values
+from kerbwatch.jobs.events import event_table
+from tests.support import Inbox, alert, frame, series, values
 
 
 @pytest.fixture
@@ -75,6 +76,31 @@ def test_an_index_is_built_extended_and_searched(spark, run, fleet, caplog):
     assert found == [(1, "stored", 5), (2, "added", 1), (3, "stored", 6)]
 
 
+def test_events_merged_into_a_watched_table_count_at_the_next_start(spark, run, fleet):
+    table = event_table(spark, str(fleet / "events"))
+    log = [each | {"event_id": f"E{n}"} for n, each in enumerate(series([2, 4, 2, 4, 45, 1, 1]))]
+    for write, part, expected in [(table.replace, log[:20], 0), (table.upsert, log[20:], 1)]:
+        write(frame(spark, "ride_events", part))
+        inputs = ["--events", table.path, "--min-history", 4, "--once"]
+        assert run("watch", fleet / "data", fleet / "out", *inputs)[1].startswith(f"{expected} ")
+    assert values(spark.read.parquet(str(fleet / "out" / "actions")), "dropoff_count") == [45]
+
+
+def test_a_backfill_hands_over_to_the_live_detector(spark, run, fleet, caplog):
+    inputs = ["2025-03-08T00:20:00.010", "--min-history", 4, "--table-prefix", "handed_", "--once"]
+    assert run("hand-over", fleet / "data", fleet / "out", *inputs)[0] == 0
+    assert values(spark.table("handed_zone_anomalies"), "dropoff_count") == [45]
+    assert "left out" not in caplog.text
+
+
+def test_a_store_is_compressed_and_searched(spark, run, fleet):
+    data, east = fleet / "data", [1.0] + [0.0] * 1023
+    Inbox(spark, str(data), "document_vectors").deliver([(5, "d", "East", east)])
+    Inbox(spark, str(data), "question_vectors").deliver([(1, east)])
+    assert run("compress", data, fleet / "store", "--extend")[1].startswith("1 vectors, ")
+    assert "|East" in run("search-codes", data, fleet / "store")[1].replace(" ", "")
+
+
 def test_models_are_named_by_module_and_attribute(run, fleet):
     folders, offline = [fleet / "data", fleet / "out"], "kerbwatch.models.offline"
     explained = run("explain", *folders, "--writer", f"{offline}:QUOTING_WRITER")

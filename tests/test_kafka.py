@@ -45,7 +45,7 @@ def test_a_published_log_is_watched_in_deliveries_without_late_rows(spark, root)
     log.publish(events.limit(3))
     for deliveries in (range(5, 20), [0]):
         log.publish(events, slice_rows=70)
-        job = measure_windows(kafka.decode(log.follow(spark))[0], root)
+        job = measure_windows(kafka.decode(log.follow(spark, root))[0], root)
         (query,) = job.catch_up()
         assert sum(progress.numInputRows > 0 for progress in query.recentProgress) in deliveries
         assert rows(job.output.read()) == rows(metrics.window_metrics(events))

@@ -42,6 +42,8 @@ STATEMENTS = {
     detection.anomaly_scores_bounded: detection_sql.HOURLY_SCORES,
     detection.zone_anomalies_filled: detection_sql.FILLED_SURGES,
     detection.seasonal_anomaly_scores: detection_sql.SAME_HOUR_SCORES,
+    detection.autoregressive_anomaly_scores: detection_sql.AUTOREGRESSIVE_SCORES,
+    detection.detector_backtest: detection_sql.PLANTED_SURGE_OUTCOMES,
     detection.battery_anomalies: detection_sql.DRAINED_WINDOWS,
     detection.zone_baselines: detection_sql.CURRENT_BASELINES,
     detection.robust_baselines: detection_sql.TRIMMED_BASELINES,
@@ -84,6 +86,7 @@ STATEMENTS = {
     dispatch.suppressed_move_savings: dispatch_sql.MOVE_SAVINGS,
     dispatch.response_sections: dispatch_sql.ANSWER_SECTIONS,
     dispatch.ops_actions: dispatch_sql.AGENT_ACTIONS,
+    dispatch.crew_work_orders: dispatch_sql.WORK_ORDERS,
     dispatch.latest_action_per_zone: dispatch_sql.LATEST_ACTIONS,
     dispatch.agent_rule_audit: dispatch_sql.RULE_VERDICTS,
     dispatch.agent_crew_load: dispatch_sql.CREW_LOADS,
@@ -94,6 +97,7 @@ STATEMENTS = {
     streams.stream_window_metrics: streams_sql.CLOSED_WINDOW_METRICS,
     streams.stream_anomaly_scores: streams_sql.CLOSED_SCORES,
     streams.stream_zone_anomalies: streams_sql.CLOSED_SURGES,
+    streams.backfill_to_live: streams_sql.SCORES_BY_PHASE,
     streams.stream_surge_episodes: streams_sql.INCIDENTS,
     streams.stream_index_documents: documents_sql.MESSAGE_VECTORS,
     streams.stream_dispatch_outbox: streams_sql.OUTBOX,

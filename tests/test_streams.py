@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from kerbwatch.jobs.backfill import Dispatcher, backfill
 from kerbwatch.jobs.documents import failed_messages_table, index_messages
-from kerbwatch.jobs.explanations import Explainer
+from kerbwatch.jobs.explanations import Explainer, text_table
 from kerbwatch.jobs.indexing import MESSAGE_ENTRY, StoredIndex
 from kerbwatch.models.calls import Embedder, Model
 from kerbwatch.models.offline import RULE_AGENT
@@ -20,11 +20,12 @@ from kerbwatch.models.word_hashing import WORD_HASHING, word_hashing
 from kerbwatch.operators import alerts as alert_rules
 from kerbwatch.operators import metrics, seasonal, surges
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, EVENT
+from kerbwatch.session import scratch_root
+from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, ENRICHED_SURGE, EVENT, WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
 from kerbwatch.streaming.job import STATE_SETTINGS
-from kerbwatch.streaming.losses import count_losses
+from kerbwatch.streaming.losses import LossCounter, count_losses
 from tests.support import (
     GALA,
     MILLI,
@@ -33,11 +34,13 @@ from tests.support import (
     assert_same_rows,
     at,
     call,
+    crash_after,
     event,
     frame,
     rows,
     series,
     values,
+    wait_until,
     window_time,
 )
 
@@ -50,19 +53,6 @@ def feed(inbox: Inbox, deliveries, build):
     return job.output.read()
 
 
-def crash_after(monkeypatch, owner, method: str, job) -> None:
-    """Run ``job`` so that it stops right after its first write, before that batch is committed."""
-    write = getattr(owner, method)
-
-    def write_and_crash(*args, **kwargs):
-        write(*args, **kwargs)
-        raise OSError("power cut")
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(owner, method, write_and_crash)
-        job.catch_up()
-
-
 def test_ingest_sorts_lines_into_events_and_quarantine(spark, root):
     good = json.dumps({name: event()[name] for name in EVENT} | {"event_ts": 5})
     deliveries = [[(1, "a", good), (2, "a", " ")], [(3, "b", good[:9]), (4, "b", good)]]
@@ -98,13 +88,6 @@ def counting_windows(stream, root):
     return detection.count_arrivals(stream, root).then(detection.measure_windows(stream, root))
 
 
-def wait_until(condition, queries):
-    deadline = time.monotonic() + 120
-    while not condition():
-        assert time.monotonic() < deadline
-        assert not any(query.awaitTermination(0.1) for query in queries)
-
-
 def test_a_file_dated_far_back_is_still_read(spark, root):
     inbox = Inbox(spark, root, "agent_calls").deliver([call(1, None)])
     dispatching.log_agent_actions(inbox.stream(), root).catch_up()
@@ -146,8 +129,26 @@ def test_any_event_closes_a_window_and_a_closed_window_stays_closed(spark, root)
             query.stop()
 
 
-def test_streamed_surges_equal_those_of_a_batch_run(spark, root):
-    chance, detector = random.Random(29), Detector(min_history=3, max_history=6, confidence=90)
+def test_running_totals_of_late_rows_read_each_file_once(spark, root):
+    inbox, counter, totals = Inbox(spark, root, "ride_events"), LossCounter(spark, root), []
+    for delivery in (series([2, 3, 1]), series([4, 1, 1, 1, 1]), series([0, 0, 2, 1])):
+        counting_windows(inbox.deliver(delivery).stream(), root).catch_up()
+        totals.append(counter.count().late_dropoffs)
+    assert totals == [0, 4, 6] and counter.count() == count_losses(spark, root)
+    assert values(detection.late_dropoffs(spark, root), "dropped") == [2, 4]
+    assert all(counter.tails[name].fresh().isEmpty() for name in ("arrivals", "windows"))
+
+
+@pytest.mark.parametrize(
+    "detector",
+    [
+        Detector(min_history=3, max_history=6, confidence=90),
+        Detector(min_history=4, max_history=7, confidence=90, autoregressive=True),
+    ],
+    ids=["mean", "autoregressive"],
+)
+def test_streamed_surges_equal_those_of_a_batch_run(spark, root, detector):
+    chance = random.Random(29)
     log = [
         each
         for zone in ("Quay", "Park", "")
@@ -251,6 +252,53 @@ def test_documents_that_met_an_outage_are_embedded_at_the_next_start(spark, root
     assert count_losses(spark, root).failed_messages == 2
 
 
+def test_a_document_that_once_got_a_bad_vector_is_embedded_later(spark, root):
+    notes = Inbox(spark, root, "event_documents").deliver([GALA])
+    broken = Embedder(lambda _: [0] * 1024)
+    for embedder, status in [(broken, "waiting"), (WORD_HASHING, "recovered")]:
+        job = documents.index_documents(notes.stream(), root, embedder)
+        job.catch_up()
+        assert values(failed_messages_table(spark, root).read(), "status") == [status]
+    assert values(job.output.read(), "message_id") == [7]
+
+
+def test_batches_leave_no_scratch_tables_and_texts_are_kept_from_the_start(spark, root):
+    notes, alerts = Inbox(spark, root, "event_documents"), Inbox(spark, root, "surge_alerts")
+    documents.index_documents(notes.deliver([GALA]).stream(), root).catch_up()
+    scratch = Path(scratch_root(spark).removeprefix("file:"))
+    before, explainer = set(scratch.iterdir()), Explainer(texts=text_table(spark, root))
+    notes.deliver([(8, "fair", "A fair")])
+    indexing = dispatching.keep_searchable(notes.stream(), root, explainer)
+    surge = alerts.deliver([alert()]).stream()
+    job = indexing.then(documents.explain_surges(surge, indexing.output, root, explainer))
+    job.catch_up()
+    assert values(job.output.read(), "top_chunk_1", "top_chunk_2") == [(GALA[2], "A fair")]
+    assert set(scratch.iterdir()) <= before
+
+
+def test_a_surge_without_an_answer_is_counted_and_tried_again_after_growing_pauses(spark, root):
+    crews, endless = frame(spark, "swap_crews", []), Model(lambda _: '{"tool": "dither"}')
+    vectors = index_messages(frame(spark, "event_documents", [GALA]), f"{root}/vectors")
+    enriched = AppendLog(spark, f"{root}/enriched", ENRICHED_SURGE, WINDOW_KEY)
+    enriched.append(Explainer().enrich(frame(spark, "surge_alerts", [alert()]), vectors.read()))
+    Dispatcher(endless).respond(enriched.read(), crews, root)
+    answers = Dispatcher(endless).actions(spark, root)
+    assert values(answers.read(), "outcome") == ["round_limit"]
+    assert count_losses(spark, root).unanswered_surges == 1
+
+    def attempts_after(minutes, agent):
+        waited = f"now() - INTERVAL {minutes} MINUTES AS failed_ts"
+        answers.upsert(answers.read().selectExpr("* EXCEPT (failed_ts)", waited))
+        dispatcher = Dispatcher(agent, retry_seconds=3600, log_name="patient_actions")
+        dispatcher.retry(enriched, crews, root, waiting=True)
+        return values(answers.read(), "attempts")[0]
+
+    assert [attempts_after(wait, Model(int)) for wait in (50, 70, 70)] == [1, 2, 2]
+    assert attempts_after(130, RULE_AGENT) == 3
+    assert count_losses(spark, root).unanswered_surges == 0
+    assert values(spark.table("patient_actions"), "api_response") == ['{"status":"queued"}']
+
+
 def test_a_surge_on_which_the_agent_failed_gets_its_request_at_the_next_start(spark, root):
     outage, crews = Path(root, "outage"), frame(spark, "swap_crews", [("c1", "Quay", True)])
     vectors = index_messages(frame(spark, "event_documents", [GALA]), f"{root}/vectors")

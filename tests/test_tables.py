@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from kerbwatch.jobs.detection import detect_in_catalog
+from kerbwatch.operators import surges
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.session import scratch_root
+from kerbwatch.session import checkpointed, scratch_root, scratch_scope, staged
 from kerbwatch.sources import tables
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.sources.versions import VersionedFolder
-from tests.support import at, frame, series, values
+from tests.support import at, frame, rows, series, values
 
 PAIRS = {"key": "string", "value": "int"}
 TIMED = {"key": "string", "window_time": "timestamp"}
@@ -103,6 +104,35 @@ def test_catalog_tables_take_each_event_once_and_keep_filling(spark, root):
     assert values(spark.table(name), "dropoff_count") == [9, 90]
 
 
+def test_a_catalog_surge_is_revised_when_its_window_gains_events(spark, root):
+    detector, log = Detector(min_history=2), series([3, 3, 90, 3])
+    for offered in (log[:11], log[:50], log[40:], series([80], vehicle_id="late")):
+        name = detect_in_catalog(frame(spark, "ride_events", offered), "revised_", root, detector)
+        expected = surges.detect(spark.table("revised_ride_events"), detector)
+        assert rows(spark.table(name)) == rows(expected)
+        if offered == log[40:]:
+            assert values(spark.table(name), "dropoff_count") == [90]
+    assert spark.table(name).isEmpty()
+
+
+def test_a_name_that_belongs_to_another_folder_is_refused(spark, root):
+    AppendLog(spark, f"{root}/50% it's", TIMED, ["key"], name="contested").declare()
+    with pytest.raises(ValueError, match="another table"):
+        AppendLog(spark, f"{root}/other", TIMED, ["key"], name="contested").declare()
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    scratch, kept = Path(scratch_root(spark).removeprefix("file:")), staged(spark.range(2))
+    before = set(scratch.glob("staged-*"))
+    with pytest.raises(OSError), scratch_scope():
+        outer = checkpointed(spark.range(3))
+        with scratch_scope():
+            staged(outer)
+        assert outer.count() == 3 and len(set(scratch.glob("staged-*")) - before) == 1
+        raise OSError
+    assert set(scratch.glob("staged-*")) == before and kept.count() == 2
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_scratch_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
