@@ -4,7 +4,8 @@ import codecs
 import os
 import re
 import string
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 from functools import cached_property, reduce
 from itertools import pairwise
 from pathlib import Path
@@ -19,6 +20,8 @@ from kerbwatch.llm import arrays
 
 _CACHE_BITS = 21
 _KEY_BYTES = 32
+_POOL_IDS = 1 << 24
+_PART_LENGTH = 1 << 20
 _WORD_END = re.compile(r" (?<=\S )")
 _UP_TO_LAST_WORD_END = re.compile(r"(?s:.*) (?<=\S )")
 
@@ -67,6 +70,10 @@ class Encoder:
         """
         return [(text, 0) for text, _, _ in chunks]
 
+    def ids_of(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The token ids of each whole text."""
+        return [np.array(self._with_boundaries(text)[0], np.uint32) for text in texts]
+
     def _with_boundaries(self, text: str) -> tuple[list[int], list[tuple[int, int]], int]:
         raise NotImplementedError
 
@@ -96,6 +103,17 @@ class JsonEncoder(Encoder):
         rests, middles = zip(*(_without_middle(*chunk) for chunk in chunks))
         return list(zip(rests, self._counts.totals(middles)))
 
+    def ids_of(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """Words come from a cache. A long text goes in parts, so that memory stays bounded."""
+        if not self._splits_at_spaces:
+            return super().ids_of(texts)
+
+        def in_parts(text: str) -> np.ndarray:
+            return np.concatenate([self._ids.of([part])[0] for part in _cut_at_word_ends(text)])
+
+        short = iter(self._ids.of([text for text in texts if len(text) <= _PART_LENGTH]))
+        return [next(short) if len(text) <= _PART_LENGTH else in_parts(text) for text in texts]
+
     def _with_boundaries(self, text: str):
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
         words, offsets = encoding.word_ids, encoding.offsets
@@ -132,7 +150,19 @@ class JsonEncoder(Encoder):
 
     @cached_property
     def _counts(self) -> "_TokenCounts":
-        return _TokenCounts(self._tokenizer)
+        return _TokenCounts(self._tokenizer, np.uint8)
+
+    @cached_property
+    def _ids(self) -> "_TokenIds":
+        return _TokenIds(self._tokenizer)
+
+
+def _cut_at_word_ends(text: str) -> Iterator[str]:
+    start = 0
+    while space := _WORD_END.search(text, start + _PART_LENGTH):
+        yield text[start : space.start()]
+        start = space.start()
+    yield text[start:]
 
 
 def _without_middle(text: str, head: int, tail: int) -> tuple[str, str]:
@@ -143,14 +173,14 @@ def _without_middle(text: str, head: int, tail: int) -> tuple[str, str]:
     return text[:start] + text[end:], text[start:end]
 
 
-class _TokenCounts:
-    """Counts tokens by cutting texts into pieces of whole pre-tokens, most of them single words.
+class _PieceCache:
+    """Cuts texts into pieces of whole pre-tokens, mostly single words, and keeps a number for each.
 
     A table of fixed size remembers one piece per slot. Its key is the piece itself, padded with a
-    byte that UTF-8 never uses, so a count is never taken from another piece.
+    byte that UTF-8 never uses, so a number is never taken from another piece.
     """
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
+    def __init__(self, tokenizer: tokenizers.Tokenizer, number_type: type):
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         specials = tokenizer.get_added_tokens_decoder().values()
         self._has_plain_special = any(_PLAIN_WORD.fullmatch(each.content) for each in specials)
@@ -159,20 +189,19 @@ class _TokenCounts:
         self._is_stop = bytes(chr(byte) in stops for byte in range(256))
         self._padding = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 255, np.uint8)).view("<u8")
         self._keys = np.tile(self._padding[0], (1 << _CACHE_BITS, 1))
-        self._counts = np.zeros(1 << _CACHE_BITS, np.uint8)
+        self._numbers = np.zeros(1 << _CACHE_BITS, number_type)
         # Byte-level vocabularies spell the bytes without a visible Latin-1 form from U+0100 on.
         hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         self._alphabet = "".join(
             chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)
         )
 
-    def totals(self, texts: Sequence[str]) -> list[int]:
-        """The number of tokens in each text."""
+    def numbers(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each piece of ``texts``, and the bounds of each text among the pieces."""
         encoded = [text.encode() for text in texts]
         data, bounds = b"".join(encoded), arrays.bounds_of([len(text) for text in encoded])
         cuts = np.sort(np.concatenate([bounds, *self._cuts(data)]), kind="stable")
-        before = arrays.bounds_of(self._piece_counts(data, cuts))
-        return np.diff(before[np.searchsorted(cuts, bounds)]).tolist()
+        return self._piece_numbers(data, cuts), np.searchsorted(cuts, bounds)
 
     def _cuts(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The spaces and marks that start a pre-token, and the letters after a lone line break."""
@@ -185,27 +214,71 @@ class _TokenCounts:
         lines = cuts[raw[cuts] == ord("\n")] + 1
         return cuts, lines[np.isin(raw[lines], _FIRST_BYTES_OF_LETTERS)]
 
-    def _piece_counts(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
+    def _piece_numbers(self, data: bytes, cuts: np.ndarray) -> np.ndarray:
         sizes = np.diff(cuts)
         windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", data + bytes(_KEY_BYTES), strides=[1])
         keys = windows[cuts[:-1], None].view("<u8") | self._padding.take(sizes, 0, mode="clip")
         hashes = reduce(lambda so_far, word: (so_far ^ word) * arrays.ODD_MULTIPLIER, keys.T, 0)
         slots = (hashes >> (64 - _CACHE_BITS)).view(np.int64)
-        counts, fits = self._counts[slots].astype(np.int64), sizes <= _KEY_BYTES
+        numbers, fits = self._numbers[slots].astype(np.int64), sizes <= _KEY_BYTES
         new = np.flatnonzero(~reduce(np.logical_and, (self._keys.take(slots, 0) == keys).T, fits))
 
         pieces = pa.LargeStringArray.from_buffers(len(sizes), *map(pa.py_buffer, (cuts, data)))
         distinct, places = _distinct(pieces.take(new))
-        counts[new] = np.fromiter(map(self._count, distinct), np.int64)[places]
+        numbers[new] = np.fromiter(map(self._number, distinct), np.int64)[places]
         new = new[fits[new]]
         taken, first = np.unique(slots[new], return_index=True)
-        self._keys[taken], self._counts[taken] = keys[new[first]], counts[new[first]]
-        return counts
+        self._keys[taken], self._numbers[taken] = keys[new[first]], numbers[new[first]]
+        return numbers
 
-    def _count(self, piece: str) -> int:
+    def _encode(self, piece: str) -> list[int]:
         if _PLAIN_WORD.fullmatch(piece) and not self._has_plain_special:
-            return len(self._merge(codecs.charmap_decode(piece.encode(), None, self._alphabet)[0]))
-        return len(self._tokenizer.encode(piece, add_special_tokens=False))
+            spelled = codecs.charmap_decode(piece.encode(), None, self._alphabet)[0]
+            return [token.id for token in self._merge(spelled)]
+        return self._tokenizer.encode(piece, add_special_tokens=False).ids
+
+    def _number(self, piece: str) -> int:
+        raise NotImplementedError
+
+
+class _TokenCounts(_PieceCache):
+    """A piece's number is how many tokens it has."""
+
+    def totals(self, texts: Sequence[str]) -> list[int]:
+        """The number of tokens in each text."""
+        counts, bounds = self.numbers(texts)
+        return np.diff(arrays.bounds_of(counts)[bounds]).tolist()
+
+    def _number(self, piece: str) -> int:
+        return len(self._encode(piece))
+
+
+class _TokenIds(_PieceCache):
+    """A piece's number is its place in a pool, which holds its token count and then its ids.
+
+    The empty piece is at place 0. When the pool is full, the cache starts afresh.
+    """
+
+    def __init__(self, tokenizer: tokenizers.Tokenizer):
+        super().__init__(tokenizer, np.int64)
+        self._pool = array("I", [0])
+
+    def of(self, texts: Sequence[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if len(self._pool) > _POOL_IDS:
+            self._keys[:], self._numbers[:] = self._padding[0], 0
+            del self._pool[1:]
+        places, bounds = self.numbers(texts)
+        pool = np.frombuffer(self._pool, np.uint32)
+        counts = pool[places]
+        before = arrays.bounds_of(counts)
+        ids = pool[np.repeat(places + 1 - before[:-1], counts) + np.arange(before[-1])]
+        return [ids[first:end] for first, end in pairwise(before[bounds].tolist())]
+
+    def _number(self, piece: str) -> int:
+        place, ids = len(self._pool), self._encode(piece)
+        self._pool.extend([len(ids), *ids])
+        return place
 
 
 def _distinct(values: pa.Array) -> tuple[list, np.ndarray]:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import (
+    best_fit,
     credentials,
     decontamination,
     near_duplicates,
@@ -17,6 +18,7 @@ from kerbwatch.llm.encoders import load_encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+END_ID = 2
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -112,6 +114,13 @@ def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches_of(read(spark, data_dir, "documents"))
 
 
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence and offset of every piece of every document, with a checksum of its ids."""
+    docs = read(spark, data_dir, "documents")
+    pieces = best_fit.cut_pieces(docs, load_encoder(TOKENIZER), END_ID, TOKEN_LIMIT)
+    return best_fit.pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) ids_crc32"), TOKEN_LIMIT)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that contains a benchmark item, with the item and its exact containment."""
     docs, items = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")

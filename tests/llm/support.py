@@ -1,17 +1,35 @@
 """Small made-up corpora for the tests."""
 
+import os
 import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 # Names that the operators use for columns of their own.
 CLASHING = [
     "key", "row", "score", "spans", "count", "digest", "n_tokens", "kept", "range", "number"
 ]
 
+AWKWARD = [" ", "  ", "\n", "\n\n ", "\t", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{SOFT HYPHEN}"]
+AWKWARD += ["'s", "'", "ll", "word", "Éé", "×", "ǅ", "é", "123", "...", "😀", "漢字", "<|", "|>"]
+AWKWARD += ["<|endoftext|>", ",", "?!", "\0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
+AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join)
+
+
+def whole_encoding(name: str):
+    """The function with which a tokenizer file's own library encodes a whole text."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=path).encode
+    tokenizer = Tokenizer.from_file(path)
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def prose(seed: int, words: int) -> str:
     """Invented words, the same for the same seed."""

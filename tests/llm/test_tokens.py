@@ -1,32 +1,17 @@
 """Spliced encodings equal those that the tokenizer libraries give for whole texts."""
 
-import os
 import random
 from collections import defaultdict
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer
 
 from kerbwatch.llm import encoders, queries
 from kerbwatch.llm.encoders import JsonEncoder, load_encoder
 from kerbwatch.llm.tokens import Chunking, count_tokens, encode_texts
-from tests.llm.support import bag, corpus, prose, sample
-
-AWKWARD = [" ", "  ", "\n", "\n\n ", "\t", "\x1c", "\x85", "\N{NO-BREAK SPACE}", "\N{SOFT HYPHEN}"]
-AWKWARD += ["'s", "'", "ll", "word", "Éé", "×", "ǅ", "é", "123", "...", "😀", "漢字", "<|", "|>"]
-AWKWARD += ["<|endoftext|>", ",", "?!", "\0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"]
-AWKWARD_TEXTS = st.lists(st.sampled_from(AWKWARD) | st.just(" ")).map("".join)
-
-
-def whole_encoding(name: str):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    if name.endswith(".model"):
-        return SentencePieceProcessor(model_file=path).encode
-    tokenizer = Tokenizer.from_file(path)
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+from tests.llm.support import AWKWARD, AWKWARD_TEXTS, bag, corpus, prose, sample, whole_encoding
 
 
 @pytest.fixture(scope="module")
