@@ -1,10 +1,9 @@
 """Preference pairs as one prompt and two masked completions, in SQL expressions alone."""
 
 import re
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm.rows import let, whole_text
@@ -83,40 +82,21 @@ def format_pairs(pairs: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     ``missing_role``. The id is only carried, so it may be null or repeated.
     """
     compared = _compared(pairs.select("pair_id", *SIDES), template)
-    judged = compared.withColumn("status", _status(anywhere=lambda holds: holds))
-    return _rendered(judged, ["pair_id"], template)
+    return _rendered(compared.withColumn("status", _status()), template)
 
 
-def format_turns(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1024
-) -> DataFrame:
-    """Like ``format_pairs``, from rows of (pair_id, side, turn, role, text).
+def format_turns(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Like ``format_pairs``, from rows of (pair_id, side, turn, role, text): one row per pair.
 
-    A pair gets a row for each ``part`` of ``turns_per_part`` turn numbers, so an ordinary pair is
-    one row and an endless one is spread over tasks. The parts' strings join up to those of the
-    whole pair, masks count within their part, and the ``status`` is the whole pair's.
-
-    Both sides must number their shared turns alike. Turns are ordered by ``turn``, then role, then
-    text, nulls first. Repeated rows count once and are merged before the shuffle. Rows without a
-    pair_id, or of neither side, belong to no pair.
+    The sides are matched by position, so their turn numbers need only rise. Turns are ordered by
+    ``turn``, then role, then text, nulls first. Repeated rows count once and are merged before the
+    shuffle, so a task gathers no more of a pair than its result row holds. Rows without a pair_id,
+    or of neither side, belong to no pair, and an empty table gives no rows.
     """
-    keys = ["pair_id", "part"]
     turn = F.struct("turn", "role", "text")
     sides = (F.sort_array(F.collect_set(F.when(F.col("side") == s, turn))).alias(s) for s in SIDES)
     usable = turns.where(F.col("pair_id").isNotNull() & F.col("side").isin(*SIDES))
-    part = F.expr(f"coalesce(greatest(turn, 0) div {turns_per_part}, 0) AS part")
-    compared = _compared(usable.groupBy("pair_id", part).agg(*sides), template)
-
-    # Only a few numbers per part, and no text, meet those of the pair's other parts.
-    pair = Window.partitionBy("pair_id")
-    earlier = pair.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    shared = F.when(F.bool_or("differs").over(earlier), 0).otherwise(F.col("prompt_turns"))
-    outline = (
-        compared.withColumn("prompt_turns", shared)
-        .withColumn("status", _status(anywhere=lambda holds: F.bool_or(holds).over(pair)))
-        .select(*keys, "prompt_turns", "status")
-    )
-    return _rendered(compared.select(*keys, *SIDES).join(outline, keys), keys, template)
+    return format_pairs(usable.groupBy("pair_id").agg(*sides), template)
 
 
 def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -139,18 +119,17 @@ def _compared(pairs: DataFrame, template: ChatTemplate) -> DataFrame:
     )
 
 
-def _status(anywhere: Callable[[Column], Column]) -> Column:
-    """A pair's status, given how to ask whether something holds ``anywhere`` in the pair."""
-    chosen, rejected = (anywhere(F.col(f"last_{side}") >= F.col("prompt_turns")) for side in SIDES)
+def _status() -> Column:
+    chosen, rejected = (F.col(f"last_{side}") >= F.col("prompt_turns") for side in SIDES)
     return (
-        F.when(~anywhere(F.col("differs")), "identical")
+        F.when(~F.col("differs"), "identical")
         .when(~(chosen & rejected), "no_answer")
-        .when(~anywhere(F.col("prompt_turns") > 0), "no_prompt")
+        .when(F.col("prompt_turns") == 0, "no_prompt")
         .otherwise("ok")
     )
 
 
-def _rendered(judged: DataFrame, keys: list[str], template: ChatTemplate) -> DataFrame:
+def _rendered(judged: DataFrame, template: ChatTemplate) -> DataFrame:
     def completion(side: str) -> Column:
         def with_mask(turns: Column) -> Column:
             text, mask = template.render(turns), template.mask(turns)
@@ -159,5 +138,5 @@ def _rendered(judged: DataFrame, keys: list[str], template: ChatTemplate) -> Dat
         return let(F.slice(side, F.col("prompt_turns") + 1, F.size(side)), with_mask).alias(side)
 
     prompt = template.render(F.slice("chosen", 1, F.col("prompt_turns"))).alias("prompt")
-    nested = judged.select(*keys, "status", "prompt_turns", prompt, *map(completion, SIDES))
-    return nested.select(*keys, "status", "prompt_turns", "prompt", "chosen.*", "rejected.*")
+    nested = judged.select("pair_id", "status", "prompt_turns", prompt, *map(completion, SIDES))
+    return nested.select("pair_id", "status", "prompt_turns", "prompt", "chosen.*", "rejected.*")

@@ -71,23 +71,17 @@ def test_turn_rows_are_ordered_and_count_once(spark):
     assert (lone.pair_id, lone.chosen, lone.status) == (3, written([("unknown", "")]), "no_answer")
 
 
-def test_the_parts_of_a_long_pair_join_up_to_the_whole(spark):
+def test_a_pair_is_one_row_however_long_and_however_numbered(spark):
     chosen = [ASK, GOOD] * 6
     others = [[*chosen[:n], BAD, *chosen[n + 1 :]] for n in range(12)]
-    others += [chosen, chosen[:4], [*chosen[:4], ("user", "bye")]]
+    others += [chosen, chosen[:4], [*chosen[:4], ("user", "bye")], chosen * 300]
     turns = [
-        (pair_id, side, number, *turn)
+        (pair_id, side, 1000 * len(side) * (number - 1), *turn)
         for pair_id, rejected in enumerate(others)
         for side, own in (("chosen", chosen), ("rejected", rejected))
         for number, turn in enumerate(own)
     ]
     table = spark.createDataFrame(turns, TURN_ROWS)
-    found = sorted(format_turns(table, turns_per_part=4).collect())
-    for whole in formatted(spark, [(n, chosen, rejected) for n, rejected in enumerate(others)]):
-        parts = [row for row in found if row.pair_id == whole.pair_id]
-        assert [row.status for row in parts] == [whole.status] * 3
-        assert "".join(row.prompt for row in parts) == whole.prompt
-        for side in ("chosen", "rejected"):
-            assert "".join(row[side] for row in parts) == whole[side]
-            assert [span for row in parts for span in trained(row, side)] == trained(whole, side)
+    expected = formatted(spark, [(n, chosen, rejected) for n, rejected in enumerate(others)])
+    assert sorted(format_turns(table).collect()) == expected
     assert format_turns(table.limit(0)).count() == 0
