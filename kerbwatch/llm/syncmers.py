@@ -2,7 +2,8 @@
 
 A k-mer is a closed syncmer if the least of its inner s-mers, by hash, is its first or its last.
 That depends on the k-mer and not on its neighbours, so a passage has the same anchors wherever it
-stands, and two texts that share 2k - s - 1 units in a row are certain to share an anchor.
+stands, and two texts that share 2k - s - 1 bytes in a row are certain to share a syncmer. The
+k-mers are of UTF-8 bytes, so all scripts are treated alike, with or without spaces.
 """
 
 import json
@@ -14,64 +15,61 @@ from pyspark.sql import functions as F
 from kerbwatch.llm.rows import let, texts_of, whole_text
 from kerbwatch.session import staged
 
-WORDS = r"\S+"
-CHARACTERS = r"(?s)."
-
+# UTF-8 never uses this byte.
+_PADDING = b"\xff"
 _RANGES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
 class Syncmers:
-    """Anchors of ``k`` units chosen by their inner ``s``-mers; ``unit`` is a regular expression.
+    """Anchors of ``k`` bytes chosen by their inner ``s``-mers: about 2 in k - s + 1 positions.
 
-    About 2 in k - s + 1 positions are anchors. Use ``CHARACTERS`` and a larger k for scripts that
-    don't separate words.
+    Only the syncmers with the lowest hashes are kept, one in ``thinning``, which again depends on
+    the k-mer alone. That would leave a short text too few, so the bar rises until about as many
+    pass as ``dense_bytes`` of text have. A thinning of 1 keeps all.
     """
 
-    k: int = 6
-    s: int = 2
-    unit: str = WORDS
+    k: int = 12
+    s: int = 8
+    thinning: int = 8
+    dense_bytes: int = 64
 
     def __post_init__(self):
-        if not 1 <= self.s < self.k:
-            raise ValueError("s must be at least 1 and less than k")
+        if not 1 <= self.s < self.k or self.thinning < 1:
+            raise ValueError("s must be at least 1 and less than k, and thinning at least 1")
 
     def anchors(self, text: Column | str) -> Column:
-        """The text's anchors in order, as (position, hash); positions count units from 0.
+        """The text's anchors in order, as (position, hash); positions count bytes from 0.
 
-        A null or blank text has none. One too short to hold a syncmer is a single anchor itself.
+        The text is padded at both ends, so the first positions are negative, and even one character
+        has k-mers. A null or empty text has no anchors. Any other is a single anchor itself if none
+        of its syncmers is kept, as can happen when it only repeats a few bytes.
         """
-        units = F.regexp_extract_all(whole_text(text), F.lit(self.unit), 0)
-        return let(units, self._anchors_or_whole)
-
-    def _anchors_or_whole(self, units: Column) -> Column:
-        inner = F.transform(
-            _positions(F.size(units) - self.s + 1),
-            lambda at: F.xxhash64(*(units[at + offset] for offset in range(self.s))),
-        )
-
-        def or_whole(found: Column) -> Column:
-            whole = F.array(_anchor(F.lit(0), F.xxhash64(units)))
-            return F.when((F.size(found) == 0) & (F.size(units) > 0), whole).otherwise(found)
+        padding = F.lit(_PADDING * (self.k - 1))
+        return let(F.concat(padding, whole_text(text).cast("binary"), padding), self._anchors)
 
-        return let(let(inner, self._closed), or_whole)
+    def _anchors(self, padded: Column) -> Column:
+        size = F.length(padded) - 2 * (self.k - 1)
 
-    def _closed(self, inner: Column) -> Column:
-        last = self.k - self.s
-
-        def window(at: Column) -> list[Column]:
-            return [inner[at + offset] for offset in range(last + 1)]
+        def hashed(at: Column, length: int) -> Column:
+            return F.xxhash64(F.substring(padded, at, length))
 
         def is_closed(at: Column) -> Column:
-            first, *middle, final = window(at)
-            return F.least(first, final) <= F.least(*middle, first, final)
+            first, *middle, last = (hashed(at + n, self.s) for n in range(self.k - self.s + 1))
+            return F.least(first, last) <= F.least(first, *middle, last)
 
-        chosen = F.filter(_positions(F.size(inner) - last), is_closed)
-        return F.transform(chosen, lambda at: _anchor(at, F.xxhash64(*window(at))))
+        def under(bar: Column) -> Column:
+            starts = F.sequence(F.lit(1), size + self.k - 1)
+            kept = F.filter(starts, lambda at: (hashed(at, self.k) <= bar) & is_closed(at))
+            return F.transform(kept, lambda at: _anchor(at - self.k, hashed(at, self.k)))
 
+        def or_whole(found: Column) -> Column:
+            whole = F.array(_anchor(F.lit(0), F.xxhash64(padded)))
+            return F.when(F.size(found) > 0, found).otherwise(whole)
 
-def _positions(count: Column) -> Column:
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+        share = F.greatest(F.lit(1 / self.thinning), self.dense_bytes / size)
+        bar = F.when(share < 1, ((share - 0.5) * 2.0**64).cast("bigint")).otherwise(2**63 - 1)
+        return F.when(size > 0, let(let(bar, under), or_whole)).otherwise(F.array())
 
 
 def _anchor(position: Column, value: Column) -> Column:
@@ -79,9 +77,12 @@ def _anchor(position: Column, value: Column) -> Column:
 
 
 def as_text(anchors: Column) -> Column:
-    """Anchors as one string: ``position:HASH`` in hexadecimal, joined by commas."""
-    entries = F.transform(anchors, lambda a: F.concat_ws(":", F.hex(a.position), F.hex(a.hash)))
-    return F.array_join(entries, ",")
+    """Anchors as one string: ``position:HASH`` with 32 bits of each hash, joined by commas."""
+
+    def entry(anchor: Column) -> Column:
+        return F.concat_ws(":", anchor.position, F.hex(anchor.hash.bitwiseAND(2**32 - 1)))
+
+    return F.array_join(F.transform(anchors, entry), ",")
 
 
 def likeness(left: Column, right: Column) -> Column:

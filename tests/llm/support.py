@@ -38,6 +38,11 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(words))
 
 
+def unspaced(seed: int, length: int) -> str:
+    """Random Chinese characters, the same for the same seed."""
+    return "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x5E00), k=length)))
+
+
 def edited(text: str, seed: int, edits: int) -> str:
     """``text`` with so many of its words replaced by new ones."""
     words = text.split(" ")

@@ -1,13 +1,16 @@
 """Syncmer fingerprints: their definition, their guarantees and the edit trial."""
 
 import hashlib
+import random
+import string
 from statistics import mean
 
+import pytest
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import queries, syncmers
 from kerbwatch.llm.syncmers import Syncmers, aligned_passages, fingerprints, splice_trial
-from tests.llm.support import bag, corpus, prose, sample
+from tests.llm.support import bag, corpus, prose, sample, unspaced
 
 
 def spliced(rows) -> list[tuple]:
@@ -20,41 +23,49 @@ def spliced(rows) -> list[tuple]:
     ]
 
 
-def test_anchors_are_the_kmers_whose_least_smer_lies_at_an_edge(spark):
-    docs = corpus(spark, [(1, prose(1, 80) + "a" * 20)])
-    inner = "transform(sequence(1, length(text) - 1), i -> xxhash64({}, {}))".format(
-        "substring(text, i, 1)", "substring(text, i + 1, 1)"
-    )
-    anchors, hashes = docs.select(
-        Syncmers(9, 2, syncmers.CHARACTERS).anchors("text"), F.expr(inner)
-    ).first()
-    windows = [hashes[at : at + 8] for at in range(len(hashes) - 7)]
-    expected = [at for at, own in enumerate(windows) if min(own) in (own[0], own[-1])]
-    assert [anchor.position for anchor in anchors] == expected
+@pytest.mark.parametrize("scheme", [Syncmers(), Syncmers(9, 2, thinning=1), Syncmers(3, 2)])
+def test_anchors_are_the_low_kmers_whose_least_smer_lies_at_an_edge(spark, scheme):
+    texts = ["é", prose(2, 4), prose(3, 40), prose(1, 400) + "a" * 20, unspaced(1, 300)]
+    k, s, padding = scheme.k, scheme.s, b"\xff" * (scheme.k - 1)
+    padded = [padding + text.encode() + padding for text in texts]
+    grams = {(raw[at : at + n],) for raw in padded for n in (k, s) for at in range(len(raw))}
+    hashed = spark.createDataFrame(list(grams), "gram binary").select("gram", F.xxhash64("gram"))
+    hashes = dict(hashed.collect())
+    found = sorted(fingerprints(corpus(spark, enumerate(texts)), scheme).collect())
+    for text, raw, row in zip(texts, padded, found, strict=True):
+        share, expected = max(1 / scheme.thinning, scheme.dense_bytes / len(text.encode())), []
+        for at in range(len(raw) - k + 1):
+            own = hashes[raw[at : at + k]]
+            inner = [hashes[raw[start : start + s]] for start in range(at, at + k - s + 1)]
+            if min(inner) in (inner[0], inner[-1]) and own / 2**64 + 0.5 <= share:
+                expected.append((at - len(padding), own))
+        assert list(map(tuple, row.anchors)) == expected
 
 
 def test_any_shared_run_of_the_guaranteed_length_is_found_at_its_shift(spark):
-    source = [f"w{n}" for n in range(120)]
-    rows = [(0, " ".join(source)), (None, " ".join(source))]
-    rows += [(n, " ".join([f"own{n}"] * 3 + source[n : n + 9])) for n in range(1, 100)]
-    found = aligned_passages(fingerprints(corpus(spark, [*rows, rows[5]])), min_anchors=1)
-    assert bag(
-        found.select("doc_id", "source_id", "shift")
-    ) == bag((n, 0, n - 3) for n in range(1, 100))
+    source = "".join(random.Random(1).choices(string.ascii_letters, k=130))
+    rows = [(0, source), (None, source)]
+    rows += [(n, f"{n:02}-{source[n : n + 15]}{n:02}") for n in range(1, 100)]
+    prints = fingerprints(corpus(spark, [*rows, rows[5]]), Syncmers(thinning=1))
+    found = aligned_passages(prints, min_anchors=1).where("source_id = 0")
+    assert bag(found.select("doc_id", "shift")) == bag((n, n - 3) for n in range(1, 100))
 
 
 def test_likeness_and_extent(spark):
-    text = " ".join(f"w{n}" for n in range(100))
-    pairs = [(text, "x y " + text), (text, prose(2, 100)), (None, ""), ("a b", "a  b"), ("a b", "")]
+    text, script = " ".join(f"w{n}" for n in range(500)), unspaced(2, 4000)
+    pairs = [(text, "x y " + text), (script, script[:2000] + "〇" + script[2001:])]
+    pairs += [("two short words", "two short ones"), (text, prose(2, 100)), (None, "")]
+    pairs += [("a" * 9000, "a" * 9000), ("a" * 9000, "b" * 9000), ("a b", "")]
     left, right = Syncmers().anchors("a"), Syncmers().anchors("b")
     table = spark.createDataFrame(pairs, "a string, b string")
-    shifted, *others = table.select(
+    shifted, changed, short, *others = table.select(
         syncmers.likeness(left, right), syncmers.shared_extent(left, right)
     ).collect()
-    assert shifted[0] > 0.9 and shifted[1].shift == 2
-    assert shifted[1].first < 4 < 90 < shifted[1].last
+    assert shifted[0] > 0.9 and shifted[1].shift == 4
+    assert shifted[1].first < 100 < len(text) - 100 < shifted[1].last
+    assert changed[0] > 0.99 and 0 < short[0] < 1
     assert [(row[0], row[1] is None) for row in others] == [
-        (0, True), (1, True), (1, False), (0, True)
+        (0, True), (1, True), (1, False), (0, True), (0, True)
     ]
 
 
@@ -95,3 +106,4 @@ def test_the_sample_corpus(spark, data_dir):
         assert row.near_edited == likeness(row.fingerprint, row.edited_fingerprint)
         assert row.near_next == likeness(row.fingerprint, prints[following])
     assert mean(row.near_edited > row.near_next for row in found.values()) > 0.93
+    assert sum(map(len, prints.values())) < 0.8 * sum(map(len, prints))
