@@ -5,12 +5,17 @@ which is what MinHash measures. As in LSH Ensemble (Zhu et al., 2016), the index
 into partitions of similar size, and each partition converts the containment threshold into its own
 Jaccard bound and number of hashes. Documents are sketched in stretches of the partition's size, so
 that bound holds for any length of document, and wherever in it the item's shingles lie.
+
+Items often share a stem, such as the wording of a question. Each is therefore sketched by its rarer
+shingles, enough of them that a leak must hold some, and a stem alone makes nothing a candidate.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +24,20 @@ from pyspark.sql import functions as F
 
 from kerbwatch.llm import arrays
 from kerbwatch.llm.rows import ROW_KEY, per_worker, row_key, texts_of
-from kerbwatch.session import staged
+from kerbwatch.session import scratch_folder, scratch_scope, staged
 
 _LEAKS = f"key {ROW_KEY}, item_id bigint, shared_shingles bigint, item_shingles bigint"
-_INDEX_BYTES_PER_ITEM = 512
+_INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_WORD = 512, 8
+# A shingle that more items than this have is common.
+_RARE_ITEMS = 4
+
+# Scripts that don't separate words (Thai, Lao, Myanmar, Khmer, kana and Han), and their full-width
+# punctuation. In UTF-8 each has a byte beyond the narrow ones.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
+)
+_WIDE_MARKS = re.compile(r"[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
+_NARROW_BYTES = bytes(range(0xE0))
 
 
 @dataclass(frozen=True)
@@ -30,9 +45,12 @@ class Containment:
     """An item has leaked into a document that holds ``threshold`` of its distinct shingles.
 
     Shingles are runs of ``shingle_words`` lower-cased words, and any ASCII character but a letter
-    or digit separates words. A leak at the threshold escapes the index with ``miss_probability``
-    at most. The benchmark is indexed and broadcast in blocks of at most ``block_bytes`` (plus one
-    item), and each block costs one scan of the documents.
+    or digit separates words. In scripts without spaces each character is a word. An item with fewer
+    words than a shingle is one shingle of its own length.
+
+    A leak at the threshold escapes the index with ``miss_probability`` at most. The benchmark is
+    indexed and broadcast one block of about ``block_bytes`` at a time, and each block costs one
+    scan of the documents.
     """
 
     shingle_words: int = 5
@@ -46,25 +64,22 @@ class Containment:
         if self.shingle_words < 1:
             raise ValueError("shingle_words must be positive")
 
-    def hashes_needed(self, item_size: int, stretch: int) -> int:
-        """One hash finds a leak if the item's least shingle is shared and least in its stretch."""
-        jaccard = self.threshold * item_size / (item_size + stretch)
-        return math.ceil(math.log(self.miss_probability, 1 - jaccard))
+    def spare(self, shingles: int) -> int:
+        """How many of an item's ``shingles`` a leak may lack."""
+        return shingles - math.ceil(self.threshold * shingles - 1e-9)
 
-    def hashed_shingles(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of all shingles of normalised texts in order, and how many each text has."""
-        words, bounds = arrays.word_hashes(texts)
-        sizes = np.maximum(np.diff(bounds) - self.shingle_words + 1, 0)
-        text, offset = arrays.enumerated(sizes)
-        return arrays.shingle_hashes(words, self.shingle_words)[bounds[text] + offset], sizes
+    def hashes_needed(self, sketched: int, spare: int, stretch: int) -> int:
+        """A hash finds a leak if the least sketched shingle is shared and least in its stretch."""
+        jaccard = (sketched - spare) / (sketched + stretch - 1)
+        return math.ceil(math.log(self.miss_probability, 1 - jaccard)) if jaccard < 1 else 1
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """One row for each row of ``docs`` and each of ``items`` (item_id, text) that it contains.
 
     The columns are doc_id, item_id, shared_shingles, item_shingles and ``containment``, all exact.
-    A null text, or one with fewer words than a shingle, matches nothing. Ids are only carried, so
-    they may be null, and repeated rows on either side give repeated results.
+    A null or wordless text matches nothing, and an empty table gives no rows. Ids are only carried,
+    so they may be null, and repeated rows on either side give repeated results.
     """
     return _leaks(docs, items, rule).selectExpr(
         "key.doc_id",
@@ -76,7 +91,11 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """The rows of ``docs`` that contain none of the ``items``, unchanged."""
+    """The rows of ``docs`` that contain none of the ``items``, unchanged.
+
+    Each row is judged by its own text, so null texts stay, and so do clean rows with null or
+    repeated ids.
+    """
     leaked = staged(_leaks(docs, items, rule).select("key").distinct())
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     return rows.join(leaked, "key", "anti").select("row.*")
@@ -86,45 +105,72 @@ def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
     spark = docs.sparkSession
     texts = texts_of(docs).select(row_key().alias("key"), F.col("text").cast("binary"))
 
-    def searched(block: list[tuple[int | None, bytes]]) -> DataFrame:
-        index = per_worker(spark, _Index(block, rule))
-        return texts.mapInArrow(lambda batches: index().search(batches), _LEAKS)
-
-    found = [searched(block) for block in _blocks(items, rule)]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], _LEAKS)
+    found = []
+    for block in _blocks(items, rule):
+        found.append(scratch_folder(spark, "leaks"))
+        with scratch_scope():
+            indexes = per_worker(spark, [_Index(own, width, rule) for width, own in block.items()])
+            texts.mapInArrow(partial(_search, indexes), _LEAKS).write.parquet(found[-1])
+    return spark.read.schema(_LEAKS).parquet(*found)
 
 
-def _blocks(items: DataFrame, rule: Containment) -> Iterator[list[tuple[int | None, bytes]]]:
+def _blocks(items: DataFrame, rule: Containment) -> Iterator[dict[int, list[tuple]]]:
+    """The items as (id, normalised text), each block by the width of their shingles."""
     rows = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("binary"))
-    block, size = [], 0
+    block, size = defaultdict(list), 0
     for item_id, raw in rows.where("text IS NOT NULL").toLocalIterator():
         text = _normalised(bytes(raw))
-        if len(text.split()) >= rule.shingle_words:
-            block.append((item_id, text))
-            size += len(text) + _INDEX_BYTES_PER_ITEM
+        if words := len(text.split()):
+            block[min(words, rule.shingle_words)].append((item_id, text))
+            size += len(text) + words * _INDEX_BYTES_PER_WORD + _INDEX_BYTES_PER_ITEM
         if size >= rule.block_bytes:
             yield block
-            block, size = [], 0
+            block, size = defaultdict(list), 0
     if block:
         yield block
 
 
 def _normalised(text: bytes) -> bytes:
-    return text.decode(errors="replace").lower().encode().translate(arrays.SPLIT_AT_PUNCTUATION)
+    lower = text.decode(errors="replace").lower()
+    if text.translate(None, _NARROW_BYTES):
+        lower = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", lower))
+    return lower.encode().translate(arrays.SPLIT_AT_PUNCTUATION)
+
+
+def _search(
+    indexes: Callable[[], list["_Index"]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The confirmed leaks in batches of (key, text)."""
+    for batch in arrays.small_batches(batches):
+        texts = [_normalised(text) for text in batch["text"].to_pylist()]
+        words = arrays.word_hashes(texts)
+        if leaks := [leak for index in indexes() for leak in index.leaks(texts, *words)]:
+            owners, *figures = (pa.array(column, pa.int64()) for column in zip(*leaks))
+            names = ["key", "item_id", "shared_shingles", "item_shingles"]
+            yield pa.record_batch([batch["key"].take(owners), *figures], names)
+
+
+def _shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles of some texts in order, and how many each text has."""
+    sizes = np.maximum(np.diff(bounds) - width + 1, 0)
+    text, offset = arrays.enumerated(sizes)
+    return arrays.shingle_hashes(words, width)[bounds[text] + offset], sizes
+
+
+def _count_in(present: np.ndarray, wanted: np.ndarray) -> int:
+    return np.count_nonzero(present.take(np.searchsorted(present, wanted), mode="clip") == wanted)
 
 
 class _Partition:
-    """The items with more than half of ``stretch`` shingles, up to all: a sorted table per hash."""
+    """The sketched sets of more than half of ``stretch`` shingles, up to all: a table per hash."""
 
-    def __init__(self, stretch: int, items: list[int], sets: list[np.ndarray], rule: Containment):
-        sizes = [len(each) for each in sets]
-        count = rule.hashes_needed(min(sizes), stretch)
-        minima = arrays.min_hashes(np.concatenate(sets), arrays.bounds_of(sizes)[:-1], count)
-        values = np.stack(list(minima))
+    def __init__(self, stretch: int, sets: dict[int, np.ndarray], hashes: int):
+        starts = arrays.bounds_of([len(own) for own in sets.values()])[:-1]
+        values = np.stack(list(arrays.min_hashes(np.concatenate([*sets.values()]), starts, hashes)))
         order = np.argsort(values)
         self.stretch = stretch
         self.values = np.take_along_axis(values, order, axis=1)
-        self.items = np.array(items, np.int32)[order]
+        self.items = np.array(list(sets), np.int32)[order]
 
     def candidates(
         self, shingles: np.ndarray, sizes: np.ndarray
@@ -142,43 +188,43 @@ class _Partition:
 
 
 class _Index:
-    """One block of the benchmark: its size partitions, and its texts for the exact test."""
-
-    def __init__(self, block: list[tuple[int | None, bytes]], rule: Containment):
-        self.rule = rule
-        self.ids, self.texts = zip(*block)
-        sets = [np.unique(rule.hashed_shingles([text])[0]) for text in self.texts]
-        by_size = {}
-        for item, own in enumerate(sets):
-            by_size.setdefault(1 << (len(own) - 1).bit_length(), []).append(item)
-        self.partitions = [
-            _Partition(stretch, items, [sets[item] for item in items], rule)
-            for stretch, items in by_size.items()
-        ]
-
-    def search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The confirmed leaks in batches of (key, text)."""
-        for batch in arrays.small_batches(batches):
-            texts = [_normalised(text) for text in batch["text"].to_pylist()]
-            if leaks := list(self._confirmed(texts, self._candidates(texts))):
-                owners, *figures = (pa.array(column, pa.int64()) for column in zip(*leaks))
-                names = ["key", "item_id", "shared_shingles", "item_shingles"]
-                yield pa.record_batch([batch["key"].take(owners), *figures], names)
-
-    def _candidates(self, texts: list[bytes]) -> dict[int, set[int]]:
-        shingles, sizes = self.rule.hashed_shingles(texts)
-        found = {}
+    """Items with one ``width`` of shingle: their size partitions, their sets and their texts."""
+
+    def __init__(self, items: list[tuple[int | None, bytes]], width: int, rule: Containment):
+        self.width, self.rule = width, rule
+        self.ids, self.texts = zip(*items)
+        shingles, sizes = _shingles(*arrays.word_hashes(self.texts), width)
+        self.sets = [np.unique(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
+        known, holders = np.unique(np.concatenate(self.sets), return_counts=True)
+        sketched, hashes = defaultdict(dict), defaultdict(int)
+        for item, own in enumerate(self.sets):
+            counts, spare = holders[np.searchsorted(known, own)], rule.spare(len(own))
+            size = min(max(int((counts <= _RARE_ITEMS).sum()), spare + spare // 4 + 1), len(own))
+            stretch = 1 << (size - 1).bit_length()
+            sketched[stretch][item] = own[np.argsort(counts, kind="stable")[:size]]
+            hashes[stretch] = max(hashes[stretch], rule.hashes_needed(size, spare, stretch))
+        self.partitions = [_Partition(size, sets, hashes[size]) for size, sets in sketched.items()]
+
+    def candidates(self, shingles: np.ndarray, sizes: np.ndarray) -> dict[int, set[int]]:
+        """The items that each of some texts may contain."""
+        found = defaultdict(set)
         for partition in self.partitions:
             for owner, items in partition.candidates(shingles, sizes):
-                found.setdefault(owner, set()).update(items)
+                found[owner].update(items)
         return found
 
-    def _confirmed(self, texts: list[bytes], candidates: dict[int, set[int]]) -> Iterator[tuple]:
-        for owner, items in candidates.items():
-            compared = [texts[owner], *(self.texts[item] for item in items)]
-            present, *sets = arrays.exact_shingles(compared, self.rule.shingle_words)
-            for item, wanted in zip(items, sets):
-                nearest = present.take(np.searchsorted(present, wanted), mode="clip")
-                shared = np.count_nonzero(nearest == wanted)
-                if shared / len(wanted) >= self.rule.threshold:
-                    yield owner, self.ids[item], shared, len(wanted)
+    def leaks(self, texts: list[bytes], words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Candidates are tested on the stored hashes, and those that pass on the words."""
+        shingles, sizes = _shingles(words, bounds, self.width)
+        starts = arrays.bounds_of(sizes)
+        for owner, items in self.candidates(shingles, sizes).items():
+            hashed = np.sort(shingles[starts[owner] : starts[owner + 1]])
+            if likely := [item for item in items if self._holds(hashed, self.sets[item])]:
+                compared = [texts[owner], *(self.texts[item] for item in likely)]
+                present, *sets = arrays.exact_shingles(compared, self.width)
+                for item, wanted in zip(likely, sets):
+                    if self._holds(present, wanted):
+                        yield owner, self.ids[item], _count_in(present, wanted), len(wanted)
+
+    def _holds(self, present: np.ndarray, wanted: np.ndarray) -> bool:
+        return len(wanted) - _count_in(present, wanted) <= self.rule.spare(len(wanted))

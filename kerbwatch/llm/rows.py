@@ -7,6 +7,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.session import broadcast
+
 ROW_KEY = "struct<doc_id: bigint, text_hash: bigint>"
 
 _SMALL_BYTES_PER_CORE = 4 << 20
@@ -48,7 +50,7 @@ def per_worker[T](spark: SparkSession, value: T) -> Callable[[], T]:
     A worker unpacks it once and keeps it between tasks, along with anything that it has cached.
     Its class travels with it, so executors don't need this package installed.
     """
-    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+    shared = broadcast(spark, {"packed": cloudpickle.dumps(value)})
 
     def get():
         slot = shared.value

@@ -1,27 +1,36 @@
 """Containment search, against a comparison of every item with every document."""
 
 import re
+from functools import cache
+from itertools import product
 
 import pytest
 
-from kerbwatch.llm import queries
+from kerbwatch.llm import arrays, decontamination, queries
 from kerbwatch.llm.decontamination import Containment, drop_leaks, find_leaks
-from tests.llm.support import bag, corpus, edited, prose, sample
+from tests.llm.support import bag, corpus, edited, prose, sample, unspaced
 
 
-def shingles(text: str | None) -> set:
-    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
-    return {tuple(words[start : start + 5]) for start in range(len(words) - 4)}
+@cache
+def words_of(text: str | None) -> list[str]:
+    spaced = re.sub("[，。]", " ", text or "").lower()
+    return re.findall(r"[\u3400-\u9fff]|[a-z0-9\x80-\u33ff\ua000-\U0010ffff]+", spaced)
+
+
+@cache
+def shingles(text: str | None, width: int) -> set:
+    words = words_of(text)
+    return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
-    return [
-        (doc_id, item_id, len(own & present), len(own), len(own & present) / len(own))
-        for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
-        for item_id, own in wanted
-        if own and 5 * len(own & present) >= 4 * len(own)
-    ]
+    found = []
+    for (doc_id, text), (item_id, item) in product(docs, items):
+        if width := min(len(words_of(item)), 5):
+            own = shingles(item, width)
+            if 5 * (shared := len(own & shingles(text, width))) >= 4 * len(own):
+                found.append((doc_id, item_id, shared, len(own), shared / len(own)))
+    return found
 
 
 @pytest.fixture(scope="module")
@@ -38,27 +47,42 @@ def planted():
         (15, edited(items[7][1], 1, 30)),
         (16, None),
         (17, ""),
-        (18, "too short to tell"),
+        (18, "It has only four words."),
+        (19, f"{unspaced(1, 500)}{unspaced(2, 9)}。{unspaced(3, 9)}{unspaced(4, 99)}"),
         (None, items[5][1]),
         (None, prose(3000, 40)),
         docs[0],
     ]
-    return docs, [
-        *items, (20, None), (21, ""), (22, "too short to tell"), (None, items[1][1]), items[2]
-    ]
+    items += [(20, None), (21, "?"), (22, "has only four words"), (23, "Four"), (24, "only words")]
+    items += [(25, f"{unspaced(2, 9)}，{unspaced(3, 9)}"), (26, unspaced(5, 20))]
+    return docs, [*items, (None, items[1][1]), items[2]]
 
 
-@pytest.mark.parametrize("block_bytes", [2000, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [5000, 1 << 20])
 def test_planted_and_odd_rows(spark, planted, block_bytes):
     docs, items = planted
     expected = brute_force(docs, items)
-    assert {row[0] for row in expected} & set(range(10, 16)) == {10, 12, 13, 14}
+    assert {row[0] for row in expected} & set(range(10, 20)) == {10, 12, 13, 14, 18, 19}
     rule = Containment(block_bytes=block_bytes)
     assert bag(
         find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"), rule)
     ) == bag(expected)
 
 
+def test_a_stem_that_items_share_makes_no_candidates_and_hides_no_leak(spark):
+    stem = "which of the following statements is true about the"
+    items = [(n, f"{stem} topic{n} {prose(n, 3 + n % 20)}") for n in range(2000)]
+    index = decontamination._Index([(n, text.encode()) for n, text in items], 5, Containment())
+    clean = f"{prose(5000, 300)} {stem} weather {prose(5001, 300)}"
+    hashed = decontamination._shingles(*arrays.word_hashes([clean.encode()]), 5)
+    assert not index.candidates(*hashed)
+
+    docs = [(n, f"{clean} {text.rsplit(' ', n % 7)[0]}") for n, text in items[:140]]
+    expected = brute_force(docs, items)
+    assert 50 < len(expected) < 120
+    assert bag(find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"))) == bag(expected)
+
+
 def test_clean_rows_stay_with_their_columns(spark, planted):
     docs, items = planted
     clean = [row for row in docs if not brute_force([row], items)]
