@@ -35,26 +35,37 @@ class Rule:
     min_length: int = 0
 
 
-def _setting(kind: str, role: str, names: str, value: str, min_length: int = 0) -> Rule:
-    pattern = rf"""(?i:{names})["']?\x20*[:=]\x20*["']?({value})"""
-    return Rule(kind, role, pattern, (":", "="), min_length)
+def _setting(kind: str, role: str, name: str, value: str, min_length: int = 0) -> Rule:
+    return Rule(kind, role, rf"""{name}["']?\x20*[:=]\x20*["']?({value})""", (":", "="), min_length)
 
 
-_ANY_VALUE = r"""[^\s"',;\[][^\s"',;]*"""
+def _word(names: str) -> str:
+    """One of ``names`` as a word of its own, or as the last part of one like ``accessKey``."""
+    return rf"(?=(?i:{names}))(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:{names})"
 
-STRONG_RULES = (
-    _setting("assign", SECRET, "password|passwd|secret|token|api_?key", "[A-Za-z0-9+/_.=-]+", 6),
+
+_SECRET_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_PLAIN_VALUE = "[A-Za-z0-9+/_.=-]+"
+_QUOTED_VALUE = r"""(?<=")[^"\n\[][^"\n]{0,255}+(?=")|(?<=')[^'\n\[][^'\n]{0,255}+(?=')"""
+_ANY_VALUE = rf"""{_QUOTED_VALUE}|[^\s"',;\[][^\s"',;]*"""
+
+BASE_RULES = (
+    _setting("assign", SECRET, _SECRET_NAME, _PLAIN_VALUE, 6),
     Rule("access", IDENTIFIER, "(AKIA[A-Z0-9]+)", ("AKIA",), 20),
     Rule("hex", SECRET, "([0-9a-f]{24,})"),
 )
+# The last rule takes the whole of a value with spaces or symbols, at which the first one stops.
+STRONG_RULES = (*BASE_RULES, _setting("whole_value", SECRET, _SECRET_NAME, _ANY_VALUE, 6))
 WEAK_RULES = (
-    _setting("account", IDENTIFIER, "user(?:name)?|login|account|(?:client|key)_?id", _ANY_VALUE),
+    _setting(
+        "account", IDENTIFIER, _word("user(?:name)?|login|account|(?:client|key)_?id"), _ANY_VALUE
+    ),
     Rule("session", IDENTIFIER, r"\b(ASIA[A-Z0-9]{16})\b", ("ASIA",)),
-    _setting("phrase", SECRET, "pass(?:word|wd|phrase)?|pwd|secret|token|key", _ANY_VALUE),
+    _setting("phrase", SECRET, _word("pass(?:word|wd|phrase)?|pwd|secret|token|key"), _ANY_VALUE),
     Rule("url_password", SECRET, r"://[^\s/:@]*+:([^\s/@]++)(?=@)", ("://",)),
     Rule("opaque", SECRET, r"(?<![\w+/])((?=[\w+/]{32})(?=[\w+/]*\d)(?=[\w+/]*[A-Z])[\w+/]+=*)"),
     Rule("url", ENDPOINT, r"://(?:[^\s/@]*+@)?+([\w.-]+(?::\d+)?)", ("://",)),
-    _setting("host", ENDPOINT, "host(?:name)?|server|endpoint", r"[\w.-]++(?::\d+)?(?!://)"),
+    _setting("host", ENDPOINT, _word("host(?:name)?|server|endpoint"), r"[\w.-]++(?::\d+)?(?!://)"),
 )
 
 _SCOPE_END = Rule("scope", "scope", r"(\n[ \t\r]*+)(?=[\n\[])")
@@ -72,7 +83,7 @@ def find_secrets(docs: DataFrame, reach: int = 256) -> DataFrame:
     Each rule matches leftmost and without overlap. Spans count code points, exclude their ``end``,
     and are ordered by ``start``, then by rule. Each has a ``kind``, a ``role``, whether it is
     ``weak``, its ``value_start``, and the ``partner_start`` of the first complementary part within
-    ``reach`` code points, which every weak span has.
+    ``reach`` code points, which every weak span has. An empty table gives no rows.
     """
     scanned = _scan(docs)
     found = scanned.select("key").join(staged(_spans(scanned, reach)), "key", "left")
@@ -87,7 +98,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows of ``docs``, with the values that ``find_secrets`` reports replaced in the text.
 
-    If ``docs`` has the ``length_column``, it gets the new length of each changed text.
+    If ``docs`` has the ``length_column``, it gets the new length of each changed text. Null texts,
+    null ids and repeated rows stay as they are, and so do all other columns.
     """
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     rows = rows.join(staged(_spans(_scan(docs), reach)), "key", "left")
@@ -138,7 +150,7 @@ def _of_rule(values: list) -> Column:
 
 
 def _parts(scanned: DataFrame) -> DataFrame:
-    """One row per candidate with its place and scope, but none for a weak one inside a strong."""
+    """One row per candidate with its place and scope, but for those inside a stronger one."""
     marked = scanned.where("marks IS NOT NULL").dropDuplicates(["key"])
     so_far = Window.partitionBy("key", "rule").orderBy("index")
     placed = (
@@ -152,10 +164,12 @@ def _parts(scanned: DataFrame) -> DataFrame:
         .withColumn("weak", F.col("rule") >= len(STRONG_RULES))
     )
     before = Window.partitionBy("key").orderBy("value_start", "rule")
+    earlier = before.rowsBetween(Window.unboundedPreceding, -1)
     return (
         placed.withColumn("scope", F.count_if(F.col("role") == _SCOPE_END.role).over(before))
-        .withColumn("covered", F.max(F.expr("if(weak, 0, end)")).over(before))
-        .where((F.col("role") != _SCOPE_END.role) & F.expr("NOT weak OR end > covered"))
+        .withColumn("covered", F.max(F.expr("if(weak, 0, end)")).over(earlier))
+        .where(F.col("role") != _SCOPE_END.role)
+        .where(f"rule < {len(BASE_RULES)} OR end > coalesce(covered, 0)")
         .drop("covered")
     )
 

@@ -18,7 +18,7 @@ from kerbwatch.llm.encoders import load_encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
-END_ID = 2
+END_ID, PAD_ID = 2, 50_256
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -57,7 +57,7 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts and a digest of the strong ones, and all spans."""
+    """Each document's secrets: counts and a digest of the base kinds, and all spans."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -67,11 +67,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         found = F.filter("spans", lambda span: span["kind"] == kind)
         return F.size(found).cast("bigint").alias(f"n_{kind}")
 
-    strong = F.filter("spans", lambda span: ~span["weak"])
+    base = F.filter("spans", lambda span: span["rule"] < len(credentials.BASE_RULES))
     return credentials.find_secrets(read(spark, data_dir, "documents")).select(
         "doc_id",
-        *(count(rule.kind) for rule in credentials.STRONG_RULES),
-        F.sha2(listed(strong), 256).alias("base_sha256"),
+        *(count(rule.kind) for rule in credentials.BASE_RULES),
+        F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
@@ -109,6 +109,11 @@ def batches_of(docs: DataFrame) -> DataFrame:
     return packing.plan_batches(tokens.count_tokens(docs, load_encoder(TOKENIZER)))
 
 
+def filled_batches(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The padded token ids of the batches that ``batches_of`` has planned for ``docs``."""
+    return packing.fill_batches(plan, tokens.encode_texts(docs, load_encoder(TOKENIZER)), PAD_ID)
+
+
 def length_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bucket, batch and slot of every sequence of every document."""
     return batches_of(read(spark, data_dir, "documents"))

@@ -39,7 +39,7 @@ def test_strong_spans_of_odd_rows(spark):
     rows += [(200, None), (201, ""), (None, ACCESS), (None, "f" * 24), rows[0], (0, "e" * 23)]
     rows += [(202, "token:token: abcdefg"), (203, f"é {ACCESS} " * 20_000), (204, "a" * 500_000)]
     found = [
-        (row.doc_id, [(span.kind, span.start, span.end) for span in row.spans if not span.weak])
+        (row.doc_id, [(s.kind, s.start, s.end) for s in row.spans if s.kind in STRONG])
         for row in find_secrets(corpus(spark, rows)).collect()
     ]
     assert bag(found) == bag((doc_id, strong_spans(text)) for doc_id, text in rows)
@@ -67,6 +67,29 @@ def test_weak_parts_need_a_complement_in_reach_and_scope(spark):
     assert [span.partner_start for span in found[5].spans] == [21, 0]
 
 
+def test_linking_equals_a_comparison_of_all_parts(spark):
+    dice, reach, rows, expected = random.Random(2), 20, [], []
+    shapes = {"account": "user=ann", "phrase": "pwd=abc", "host": "host=db.test", "access": ACCESS}
+    roles = {"account": "who", "access": "who", "phrase": "proof", "host": "where"}
+    for doc_id in range(150):
+        text, parts = "", []
+        for kind in dice.choices(list(shapes), k=12):
+            parts.append((kind, len(text), len(text + shapes[kind]), text.count("\n\n")))
+            text += shapes[kind] + dice.choice([" " * dice.randint(1, 30)] * 5 + ["\n\n"])
+        rows.append((doc_id, text))
+        for kind, start, end, scope in parts:
+            partners = [
+                first
+                for other, first, last, other_scope in parts
+                if scope == other_scope and max(first - end, start - last) <= reach
+                if roles[kind] != roles[other] and {kind, other} != {"account", "host"}
+            ]
+            if partners or kind == "access":
+                expected.append((doc_id, kind, start, end, min(partners, default=None)))
+    spans = find_secrets(corpus(spark, rows), reach).selectExpr("doc_id", "inline(spans)")
+    assert bag(spans.select("doc_id", "kind", "start", "end", "partner_start")) == bag(expected)
+
+
 def test_redaction_replaces_values_and_nothing_else(spark):
     clean = prose(1, 50)
     cases = {
@@ -77,8 +100,14 @@ def test_redaction_replaces_values_and_nothing_else(spark):
         f'\ufeff😀 token = "{"ab" * 20}"\ufeff é': '\ufeff😀 token = "[REDACTED]"\ufeff é',
         "user=ann pwd=a!c\n\nuser=bob": "user=[REDACTED] pwd=[REDACTED]\n\nuser=bob",
         f"{ACCESS} é " * 5000: "[REDACTED] é " * 5000,
+        "password=Tr0ub4dor&3xyz! Next.": "password=[REDACTED] Next.",
+        "password=p@ssw0rd-long-one, then": "password=[REDACTED], then",
+        'secret: "correct horse, battery" ok': 'secret: "[REDACTED]" ok',
+        'token="[REDACTED]"': 'token="[REDACTED]"',
+        "user: Ann wrote. The monkey: bananas": "user: Ann wrote. The monkey: bananas",
+        "dbUser=ann DB_PWD='a b'": "dbUser=[REDACTED] DB_PWD='[REDACTED]'",
     }
-    ids = [1, None, 3, None, 5, 5, 7]
+    ids = [1, None, 3, None, 5, 5, *range(7, 14)]
     docs = corpus(spark, [*zip(ids, cases)] * 2)
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes
