@@ -10,6 +10,7 @@ dictionaries on those. The trainer here covers only the byte strings that set a
 class in which the sample shows nothing distinctive gets an empty dictionary.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from kerbwatch.llm import arrays
 from kerbwatch.llm.rows import spread, whole_text
 
+log = logging.getLogger(__name__)
+
 WINDOW_BYTES = 256
 DICTIONARY_BYTES = 1 << 15
 
@@ -34,8 +37,10 @@ _PASSAGE_WINDOWS = 8
 _PRIOR_BYTES = 256
 _MATCH_BYTES = 7
 # A string sets a class apart if it is this many times as frequent there, and if the documents that
-# hold it give this log-likelihood ratio.
-_MIN_RATIO, _MIN_EVIDENCE = 25, 8
+# hold it give this log-likelihood ratio. Both were chosen by cross-validation on training rows.
+_MIN_RATIO, _MIN_EVIDENCE = 25, 12
+# An example may be this many times as long as the median of its class, or as a window.
+_MAX_LENGTH_RATIO = 32
 _FOLDS = 5
 _PART_BITS = 3
 _THRESHOLDS = range(1, 8)
@@ -75,10 +80,15 @@ def train_model(
     """Learn from the ``docs`` that ``labels`` (doc_id, toxic) marks with 0 or 1.
 
     Each class gives a sample of at most ``max_rows`` whole texts and ``max_bytes`` in all, chosen
-    by a hash of the id. Null ids and labels teach nothing, an id with both labels is toxic, and
-    copies and near copies count once. Without examples of both classes every text scores below 0.5.
+    by a hash of the id. A text far longer than the others of its class is no example, as it would
+    use up the budget and drown them out. Null ids and labels teach nothing, an id with both labels
+    is toxic, and copies and near copies count once. Without examples of both classes every text
+    scores below 0.5.
     """
-    return _fitted(_sample(docs, labels, max_rows, max_bytes))
+    model = _fitted(_sample(docs, labels, max_rows, max_bytes))
+    if not model.ordinary and not model.toxic:
+        log.warning("nothing in the examples sets toxic texts apart, so all texts will score alike")
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -87,7 +97,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``limit``, unchanged."""
+    """The rows of ``docs`` that score below ``limit``, unchanged; none of an empty table.
+
+    Each row is judged by its own text, a null one as empty, whether or not its id is null or
+    repeated.
+    """
     return spread(docs).where(model.score() < limit)
 
 
@@ -131,6 +145,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -
     texts = docs.select("doc_id", whole_text().cast("binary").alias("text"))
     drawn = texts.join(F.broadcast(ordinary.union(toxic)), "doc_id")
     drawn = drawn.where(F.length("text") <= max_bytes).distinct()
+    drawn = drawn.selectExpr("*", "median(length(text)) OVER (PARTITION BY toxic) AS typical")
+    drawn = drawn.where(f"length(text) <= {_MAX_LENGTH_RATIO} * greatest(typical, {WINDOW_BYTES})")
     so_far = Window.partitionBy("toxic").orderBy("draw", "text")
     fits = (F.sum(F.length("text")).over(so_far) <= max_bytes) & (F.rank().over(so_far) <= max_rows)
     rows = drawn.withColumn("fits", fits).where("fits").collect()

@@ -1,11 +1,13 @@
 """The compression classifier. The insults are planted in text that is made up for the tests."""
 
+import math
 import random
+import re
 import zlib
 
 import pytest
 
-from kerbwatch.llm import queries
+from kerbwatch.llm import queries, toxicity
 from kerbwatch.llm.toxicity import drop_toxic, score_toxicity, train_model
 from tests.llm.support import bag, corpus, edited, prose, sample
 
@@ -67,12 +69,49 @@ def test_the_sample_is_bounded_and_independent_of_partitions(examples):
     assert train_model(docs, labels, max_bytes=100).toxic == b""
 
 
-def test_nothing_is_toxic_without_examples_of_both_classes(spark):
+def test_one_very_long_example_does_not_crowd_out_its_class(spark, examples):
+    first_drawn = spark.range(1000, 9000).selectExpr("min_by(id, xxhash64(id))").first()[0]
+    long = (insulting(1) * 9000).encode()[: (8 << 20) - 99].decode(errors="ignore")
+    docs = examples[0].union(corpus(spark, [(first_drawn, long)]))
+    labels = examples[1].union(spark.createDataFrame([(first_drawn, 1)], LABELS))
+    unseen = corpus(spark, [(n, insulting(n)) for n in range(2000, 2050)])
+    assert drop_toxic(unseen, train_model(docs, labels)).isEmpty()
+
+
+def test_scores_equal_a_plain_walk_over_the_windows(spark, model):
+    ordinary, toxic = map(toxicity._GainMeter._compressor, (model.ordinary, model.toxic))
+
+    def plain_score(text: str) -> float:
+        data = re.sub(r"[^a-z0-9\x80-\U0010ffff]", " ", f" {text.lower()} ").encode()
+        windows = [data[at : at + 256] + bytes(32) for at in range(0, max(len(data) - 16, 1), 240)]
+        gains = [len(ordinary(window)) - len(toxic(window)) for window in windows]
+        up, down = ([g * s * (g * s >= model.threshold) for g in gains] for s in (1, -1))
+        worst = max(sum(up[at : at + 8]) for at in range(len(up)))
+        densities = sum(up) / (len(data) + 256), worst / 2048, sum(down) / (len(data) + 256)
+        features = [*(math.sqrt(1024 * density) for density in densities), 1]
+        return 1 / (1 + math.exp(-math.sumprod(features, model.weights)))
+
+    texts = ["", "Kindest regards!", prose(1, 900), insulting(2), insulting(3, 2000).upper()]
+    found = sorted(score_toxicity(corpus(spark, enumerate(texts)), model).collect())
+    assert [row.score for row in found] == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_held_out_labels_teach_nothing(spark, examples, root):
+    docs, labels = examples
+    flipped = labels.selectExpr("doc_id", "abs(toxic - int(crc32(string(doc_id)) % 5 = 0)) toxic")
+    for name, table in (("true", labels), ("flipped", flipped)):
+        table.write.parquet(f"{root}/{name}/labels.parquet")
+    one, other = (queries.toxicity_model(docs, f"{root}/{name}") for name in ("true", "flipped"))
+    assert one == other
+
+
+def test_nothing_is_toxic_without_examples_of_both_classes(spark, caplog):
     docs = corpus(spark, [(1, insulting(1))])
     for labels in ([], [(1, 1)]):
         untaught = train_model(docs, spark.createDataFrame(labels, LABELS))
         assert drop_toxic(docs, untaught).count() == 1
     assert score_toxicity(corpus(spark, []), untaught).count() == 0
+    assert "will score alike" in caplog.text
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
