@@ -30,6 +30,8 @@ from kerbwatch.session import staged
 
 _SKETCH_WORDS = 32
 _FIRST_QUOTA = 8
+# Above this, a crowd is worth splitting, and a shingle that so many of its texts have is common.
+_LARGE_CROWD = 512
 _GAPS = StructType().add("a", "long").add("b", "long").add("gap", "long")
 _SIGNATURE = (
     "doc_id bigint, n_shingles bigint, digest binary, halves array<bigint>, sketch array<bigint>"
@@ -222,7 +224,7 @@ def _link(
     )
     stars = candidates.where("doc_id != hub").selectExpr("doc_id AS a", "hub AS b")
     links = links.union(_confirmed(stars, texts, scheme))
-    crowds = _crowds(members, ties, candidates)
+    crowds = _split_by_prefixes(_crowds(members, ties, candidates), texts, scheme)
     components, quota, unfinished = connected_components(links), _FIRST_QUOTA, None
     while unfinished is None or not unfinished.isEmpty():
         placed = staged(_with_component(crowds, components))
@@ -252,6 +254,53 @@ def _crowds(members: DataFrame, ties: DataFrame, candidates: DataFrame) -> DataF
     return merged.union(staged(sparse.select("bucket", "doc_id").distinct()))
 
 
+def _split_by_prefixes(crowds: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
+    """Break up large crowds by prefix filtering (Chaudhuri et al., 2006), which loses no link.
+
+    With shingles ordered rarest first, linked sets must share one within the first 1 - similarity
+    of each. A text whose prefix is all rare thus leaves its crowd, and meets only those with which
+    it shares such a shingle. The pages of a site then no longer meet just for their template.
+    """
+    large = staged(crowds.groupBy("crowd").count().where(F.col("count") > _LARGE_CROWD))
+    if large.isEmpty():
+        return crowds
+    spare = 1 - Fraction(str(scheme.similarity))
+
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            sets = list(_hashed_sets(batch["text"].to_pylist(), scheme.shingle_words))
+            prefixes = pa.array([math.floor(spare * len(own)) + 1 for own in sets], pa.int64())
+            signed = pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))
+            carried = batch.drop_columns("text").append_column("prefix", prefixes)
+            yield carried.append_column("shingles", signed)
+
+    crowded, text = crowds.join(large, "crowd", "semi"), ["doc_id", "version", "prefix"]
+    versions = texts.join(crowded, "doc_id", "semi").withColumn("version", F.xxhash64("text"))
+    columns = "doc_id bigint, version bigint, prefix bigint, shingles array<bigint>"
+    sets = staged(versions.mapInArrow(shingled, columns))
+    shingles = sets.select(*text, F.explode("shingles").alias("shingle"))
+    common = staged(shingles.groupBy("shingle").count().where(F.col("count") > _LARGE_CROWD))
+    rare = shingles.join(common, "shingle", "anti").selectExpr(
+        "*",
+        "count(*) OVER (PARTITION BY shingle) AS holders",
+        "min(doc_id) OVER (PARTITION BY shingle) AS holder",
+    )
+    rank = F.row_number().over(Window.partitionBy(*text).orderBy("holders", "shingle"))
+    prefixes = staged(
+        rare.withColumn("rank", rank)
+        .where("rank <= prefix")
+        .groupBy(*text)
+        .agg(F.expr("count(*) AS rare"), F.expr("collect_set(nullif(holder, doc_id)) AS mates"))
+    )
+    staying = sets.select(*text).join(prefixes.where("rare = prefix"), text, "anti")
+    mates = connected_components(prefixes.selectExpr("doc_id AS a", "explode(mates) AS b"))
+    return staged(
+        crowds.join(large, "crowd", "anti")
+        .unionByName(crowded.join(staying, "doc_id", "semi"))
+        .union(mates.select(F.xxhash64("component"), "node"))
+    )
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, scheme: TensoredMinHash) -> DataFrame:
     """Those ``pairs`` (a, b) whose full sets are similar enough."""
 

@@ -81,7 +81,24 @@ def test_odd_rows_chains_and_the_exact_threshold(spark):
     assert bag(found) == bag(brute_force(rows, 3, 85))
 
 
-def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch):
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template, crowd_sizes, outsiders = prose(0, 140), [], near_duplicates._outsiders
+    rows = [(n, f"{template} {prose(n, 60)}") for n in range(1, 1500)]
+    rows += [(-n, edited(text, n, 1)) for n, text in rows[:40]]
+
+    def noting_crowds(members):
+        crowd_sizes.extend(size for _, size in members.groupBy("crowd").count().collect())
+        return outsiders(members)
+
+    monkeypatch.setattr(near_duplicates, "_outsiders", noting_crowds)
+    found = duplicate_groups(corpus(spark, rows)).where("NOT kept")
+    assert bag(found.select("doc_id", "component_id")) == bag((n, -n) for n in range(1, 41))
+    assert sum(size**2 for size in crowd_sizes) < len(rows)
+
+
+@pytest.mark.parametrize("large_crowd", [20, 512])
+def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, monkeypatch, large_crowd):
+    monkeypatch.setattr(near_duplicates, "_LARGE_CROWD", large_crowd)
     monkeypatch.setattr(near_duplicates, "_FIRST_QUOTA", 2)
     dice, texts = random.Random(3), [prose(2, 150)]
     for seed in range(150):
