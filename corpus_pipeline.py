@@ -6,11 +6,15 @@ empty, other columns pass through whatever their names, and an empty input gives
 """
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+import kerbwatch
 from kerbwatch.llm import credentials, decontamination, near_duplicates, queries, toxicity
+from kerbwatch.llm.encoders import load_encoder
 from kerbwatch.session import build_session, scratch_folder
+from kerbwatch.sources import folders
 from kerbwatch.sources.versions import VersionedFolder
 
 
@@ -55,26 +59,54 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply all stages to the table ``documents``, storing each result as Parquet for the next.
 
     The results go to ``output``, or else to the shared scratch space. A run that is repeated with
-    the same ``output`` resumes after the last stage that was completed there.
+    the same ``output`` resumes after the last stage that was completed there from the same input
+    files, tokenizer and version of the library.
     """
+    origin = _origin(spark, sf_dir) if output else ""
     output = output or scratch_folder(spark, "corpus")
     docs = queries.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         results = VersionedFolder(spark, f"{output}/{name}")
-        if not results.live():
+        label = f"_FROM-{hashlib.sha256(origin.encode()).hexdigest()}"
+        if not any(folders.exists(spark, f"{folder}/{label}") for folder in results.live()):
             with results.new_version() as folder:
                 stage(spark, docs, sf_dir).write.parquet(folder)
+                folders.create_marker(spark, f"{folder}/{label}")
         docs = spark.read.parquet(results.current())
+        origin += results.current().removeprefix(output)
     return docs
 
 
+def _origin(spark: SparkSession, sf_dir: str) -> str:
+    """What the results depend on. Input files are told apart by name, size and time."""
+    tokenizer = load_encoder(queries.TOKENIZER).definition
+    described = [kerbwatch.__version__, hashlib.sha256(tokenizer).hexdigest()]
+    for table in ("documents", "labels", "benchmark"):
+        files = queries.read(spark, sf_dir, table).select("_metadata.*")
+        marks = files.selectExpr("xxhash64(file_path, file_size, file_modification_time) AS mark")
+        described.append(marks.distinct().selectExpr("bit_xor(mark)").first()[0])
+    return repr(described)
+
+
+def token_batches(spark: SparkSession, output: str) -> DataFrame:
+    """The padded token ids of the batches that a completed ``run`` has planned in ``output``."""
+    docs, plan = (
+        spark.read.parquet(VersionedFolder(spark, f"{output}/{name}").current())
+        for name, _ in STAGES[-2:]
+    )
+    return queries.filled_batches(docs, plan)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
     parser.add_argument("output", help="the folder for every stage's result")
-    args = parser.parse_args()
-    print(f"{run(build_session(), args.data_dir, args.output).count()} rows in the batch plan")
+    parser.add_argument("--token-ids", help="a new folder for the batches as padded token ids")
+    args, spark = parser.parse_args(), build_session()
+    print(f"{run(spark, args.data_dir, args.output).count()} rows in the batch plan")
+    if args.token_ids:
+        token_batches(spark, args.output).write.parquet(args.token_ids)
 
 
 if __name__ == "__main__":
