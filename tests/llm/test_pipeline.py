@@ -3,8 +3,9 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kerbwatch.llm import queries
 from kerbwatch.session import staged
-from tests.llm.support import bag, corpus, edited, prose
+from tests.llm.support import bag, corpus, edited, prose, whole_encoding
 from tests.llm.test_toxicity import LABELS, insulting
 
 
@@ -47,3 +48,17 @@ def test_empty_tables_and_a_resumed_run(spark, root, monkeypatch):
     finished = [(name, None) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
     assert "batch_id" in corpus_pipeline.run(spark, root, f"{root}/out").columns
+
+
+def test_new_documents_are_not_answered_with_old_results(spark, root, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    write_tables(spark, root, [(1, "The first.")], [], [])
+    assert corpus_pipeline.run(spark, root, f"{root}/out").count() == 1
+    added = corpus(spark, [(2, "One more text.")]).withColumn("n_chars", F.lit(14).cast("bigint"))
+    added.write.parquet(f"{root}/documents.parquet", "append")
+    assert corpus_pipeline.run(spark, root, f"{root}/out").count() == 2
+
+    batches = corpus_pipeline.token_batches(spark, f"{root}/out").collect()
+    found = {n: ids for row in batches for n, ids in zip(row.doc_ids, row.input_ids)}
+    encode = whole_encoding(queries.TOKENIZER)
+    assert found == {1: encode("The first."), 2: encode("One more text.")}
