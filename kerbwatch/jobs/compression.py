@@ -12,7 +12,7 @@ from kerbwatch.session import cached, scratch_scope, staged
 from kerbwatch.sources import folders
 from kerbwatch.sources.inputs import spread
 from kerbwatch.sources.lookup import LookupTable
-from kerbwatch.sources.schemas import ddl
+from kerbwatch.sources.schemas import Schema, ddl
 from kerbwatch.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -22,6 +22,7 @@ _VECTORS = {"vector_id": "bigint", "embedding": "array<float>"}
 _TEXTS = {"vector_id": "bigint", "document_id": "string", "chunk": "string"}
 # Codes are small and always scanned whole, so they get this many times the rows per file and page.
 _CODES_PER_VECTOR = 32
+_VECTORS_PER_PAGE = 4
 
 
 @dataclass(frozen=True)
@@ -109,9 +110,12 @@ class CompressedStore:
         return Codebook.from_rows(reader.parquet(f"{folder}/codebook"))
 
     def _tables(self, folder: str) -> tuple[LookupTable, LookupTable, LookupTable]:
-        coarse = (_CODES_PER_VECTOR * n for n in (self.rows_per_range, LookupTable.rows_per_page))
+        def table(name: str, schema: Schema, rows_per_page: int, scale: int = 1) -> LookupTable:
+            sizes = scale * self.rows_per_range, scale * rows_per_page
+            return LookupTable(self.spark, f"{folder}/{name}", schema, *sizes)
+
         return (
-            LookupTable(self.spark, f"{folder}/codes", _CODES, *coarse),
-            LookupTable(self.spark, f"{folder}/vectors", _VECTORS, self.rows_per_range),
-            LookupTable(self.spark, f"{folder}/texts", _TEXTS, self.rows_per_range),
+            table("codes", _CODES, LookupTable.rows_per_page, _CODES_PER_VECTOR),
+            table("vectors", _VECTORS, _VECTORS_PER_PAGE),
+            table("texts", _TEXTS, LookupTable.rows_per_page),
         )

@@ -2,8 +2,8 @@
 
 A vector's direction, less the mean direction, is cut into parts of a few values, and each part is
 stored as the number of its nearest of 256 centroids. Centroids are shorter than what they stand
-for, so a code also holds the factor that gives the vector its true product with itself, as in
-RaBitQ (Gao and Long, 2024). Without it, close matches would be underestimated.
+for, so close matches would be underestimated. As in RaBitQ (Gao and Long, 2024), a code therefore
+also holds a factor, from the vector's true and estimated product with itself.
 
 The codes only draw up a shortlist. Its members are ranked by the cosines of their full vectors.
 """
@@ -13,12 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.matrices import DenseTargets, Vectors, paired_cosines, to_matrix, unit_rows
 from kerbwatch.functions.vectors import DIMENSIONS, norm
-from kerbwatch.operators.search import BLOCK_ROWS, TOP_K, nearest, rank_hits
+from kerbwatch.operators.blocks import compare_groups
+from kerbwatch.operators.search import BLOCK_ROWS, TOP_K, nearest, pair_schema, rank_hits
 from kerbwatch.sources.schemas import ddl
 
 SHORTLIST = 50
@@ -28,6 +30,9 @@ _CENTROIDS = 256
 _TRAINING_PASSES = 8
 _FACTOR = np.dtype("<f2")
 _MAX_FACTOR = 4
+# A close question shares less of what the code has lost than of what it has kept, so the full
+# factor would overshoot.
+_DAMPING = 0.8
 
 
 @dataclass(frozen=True)
@@ -108,8 +113,8 @@ class Codebook:
         by_part = map(_nearest_centroids, offsets.swapaxes(0, 1), self.centroids)
         numbers = np.stack(list(by_part), axis=1).astype(np.uint8)
         true, coded = (np.einsum("ijk,ijk->i", offsets, x) for x in (offsets, self._parts(numbers)))
-        factors = true / np.maximum(coded, true / _MAX_FACTOR).clip(np.finfo(np.float32).tiny)
-        codes = np.hstack([numbers, factors.astype(_FACTOR)[:, None].view(np.uint8)])
+        ratios = true / np.maximum(coded, true / _MAX_FACTOR).clip(np.finfo(np.float32).tiny)
+        codes = np.hstack([numbers, (ratios**_DAMPING).astype(_FACTOR)[:, None].view(np.uint8)])
         return pa.array(map(bytes, codes), pa.binary())
 
     def decode(self, codes: Vectors) -> np.ndarray:
@@ -152,17 +157,29 @@ def shortlist(
 
 
 def reranked(
-    candidates: DataFrame, questions: DataFrame, vectors: DataFrame, k: int = TOP_K
+    candidates: DataFrame,
+    questions: DataFrame,
+    vectors: DataFrame,
+    k: int = TOP_K,
+    block_pairs: int = BLOCK_ROWS // 4,
 ) -> DataFrame:
-    """The best ``k`` of each question's ``candidates`` by the ``score`` of full ``vectors``."""
-    asker, vector_id = questions.columns[0], vectors.columns[0]
+    """The best ``k`` of each question's stored ``candidates`` by the ``score`` of full ``vectors``.
 
-    @F.arrow_udf("double")
-    def cosine(asked: pa.Array, stored: pa.Array) -> pa.Array:
-        return pa.array(paired_cosines(asked, stored))
+    Questions are dealt into blocks of about ``block_pairs`` candidates. A vector is sent to a block
+    once, however many of its questions want it, so a popular document crowds no task.
+    """
+    asker, vector_id = questions.columns[0], vectors.columns[0]
 
-    pairs = vectors.join(candidates, vector_id).join(
-        questions.selectExpr(asker, "embedding AS asked"), asker
-    )
-    scored = pairs.select(*candidates.columns, cosine("asked", "embedding").alias("score"))
-    return rank_hits(scored, [asker], vector_id, k)
+    def score(asking: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = asking.drop_columns("wanted").take(pc.list_parent_indices(asking["wanted"]))
+        found = stored.take(pc.index_in(pc.list_flatten(asking["wanted"]), stored[vector_id]))
+        cosines = paired_cosines(asked["embedding"], found["embedding"])
+        return pa.table({asker: asked[asker], vector_id: found[vector_id], "score": cosines})
+
+    block = f"pmod(xxhash64({asker}), {candidates.count() // block_pairs + 1}) AS block"
+    lists = candidates.groupBy(asker).agg(F.collect_list(vector_id).alias("wanted"))
+    asking = questions.join(lists, asker).selectExpr(asker, "embedding", "wanted", block)
+    needed = vectors.join(candidates.selectExpr(vector_id, block).distinct(), vector_id)
+    schema = pair_schema(questions.select(asker), vectors.select(vector_id))
+    scored = compare_groups(asking, needed, ["block"], lambda held: partial(score, held), schema)
+    return rank_hits(scored, [asker], vector_id, k).join(candidates, [asker, vector_id])

@@ -54,17 +54,22 @@ class LookupTable:
         """The name of the id."""
         return next(iter(self.schema))
 
+    @property
+    def versions(self) -> VersionedFolder:
+        """The table's layouts on storage."""
+        return VersionedFolder(self.spark, self.path)
+
     def exists(self) -> bool:
         """Whether the table has been written, even without rows."""
-        return bool(self._versions.live())
+        return bool(self.versions.live())
 
     def size(self) -> int:
         """The bytes that the table takes on storage."""
-        return folders.size(self.spark, self._versions.current())
+        return folders.size(self.spark, self.versions.current())
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan(*self._versions.live())
+        return self._scan(*self.versions.live())
 
     def around(self, wanted: DataFrame) -> DataFrame:
         """At least those rows whose id occurs in ``wanted``, ready to be joined with it."""
@@ -72,21 +77,21 @@ class LookupTable:
         ids = np.sort(distinct.limit(MAX_PRUNING_IDS + 1).toArrow()[self.key].to_numpy())
         if len(ids) > MAX_PRUNING_IDS:
             return self.read()
-        holding = (
-            f"{folder}/ids={each}"
-            for folder in self._versions.live()
+        holding = {
+            f"{folder}/ids={each}": each.size
+            for folder in self.versions.live()
             for each in self._ranges(folder)
             if ids.searchsorted(each.first) < ids.searchsorted(each.last, "right")
-        )
-        rows = self._scan(*holding)
-        if not 0 < len(ids) <= MAX_PUSHED_IDS:
+        }
+        rows, pages = self._scan(*holding), sum(holding.values()) / self.rows_per_page
+        if not 0 < len(ids) <= min(MAX_PUSHED_IDS, pages):
             return rows
         # Parquet would prune pages by only the least and the greatest value of a long IN list.
         return rows.where(" OR ".join(f"{self.key} = {number}L" for number in ids))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""
-        with self._versions.new_version() as folder:
+        with self.versions.new_version() as folder:
             self._write(rows, folder)
 
     def append_unseen(self, rows: DataFrame) -> None:
@@ -99,17 +104,13 @@ class LookupTable:
         if not self.exists():
             self.replace(rows)
             return
-        folder = self._versions.current()
+        folder = self.versions.current()
         with scratch_scope():
             self._write(staged(without_keys_of(rows, self.around(rows), [self.key])), folder)
         sizes = [each.size for each in self._ranges(folder)]
         if len(sizes) > 2 * sum(sizes) / self.rows_per_range + _SPARE_RANGES:
             self.replace(self.read())
 
-    @property
-    def _versions(self) -> VersionedFolder:
-        return VersionedFolder(self.spark, self.path)
-
     def _scan(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths, recursiveFileLookup=True)
 

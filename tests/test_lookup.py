@@ -32,7 +32,7 @@ def files_of(scan) -> list[Path]:
 def test_one_file_is_opened_per_id_however_sparse_the_ids(spark, root, monkeypatch):
     chance = random.Random(5)
     ids = [-(2**63), 2**63 - 1, *(chance.randrange(-(2**62), 2**62) for _ in range(300))]
-    table = LookupTable(spark, root, NAMES, rows_per_range=10)
+    table = LookupTable(spark, root, NAMES, rows_per_range=10, rows_per_page=2)
     assert table.around(named(spark, [1])).isEmpty()
     table.replace(named(spark, [*ids, None]))
     assert values(table.read(), "id") == sorted(ids) and len(files_of(table.read())) == 31
