@@ -9,30 +9,41 @@ from kerbwatch.functions import clock
 from kerbwatch.session import staged
 
 SLICE_ROWS = 1_000_000
+# A minute is sent by one task for about so many of its records.
+TASK_ROWS = 10_000
 
 
-def ascending_slices(events: DataFrame, slice_rows: int = SLICE_ROWS) -> Iterator[DataFrame]:
-    """``events`` in slices of rising event time, each to be written before the next begins.
+def ascending_slices(
+    records: DataFrame, slice_rows: int = SLICE_ROWS, task_rows: int = TASK_ROWS
+) -> Iterator[DataFrame]:
+    """``records`` in slices of rising event time, each to be sent before the next begins.
 
-    Sorting alone isn't enough, because tasks write side by side. A slice is therefore either one
-    sorted partition of at most ``slice_rows``, or a single busy minute in several partitions: the
-    order within a minute can't close a window that is made of whole minutes.
+    A topic has no manifest, and tasks that write side by side would let a live reader see late
+    rows. A busy minute is therefore a slice of its own, dealt out by ``key``: the order within a
+    minute can't close a window that is made of whole minutes. Quiet minutes go together in one
+    sorted partition of at most ``slice_rows``. So the slices are bounded by the span of time,
+    however many records it has.
     """
-    timed = events.withColumn("_minute", clock.period_number("event_ts", clock.MINUTE))
+    timed = records.withColumn("_minute", clock.period_number("event_ts", clock.MINUTE))
     stored = staged(timed.orderBy("event_ts", "event_id"))
     minutes = stored.groupBy("_minute").count().orderBy("_minute").toLocalIterator()
-    for first, last, size in _spans(minutes, slice_rows):
+    for first, last, tasks in _spans(minutes, slice_rows, min(task_rows, slice_rows)):
         rows = stored.where(f"_minute BETWEEN {first} AND {last}").drop("_minute")
-        dealt = rows.repartition(math.ceil(size / slice_rows))
-        yield dealt.sortWithinPartitions("event_ts", "event_id")
+        yield rows.repartition(tasks, "key").sortWithinPartitions("event_ts", "event_id")
 
 
-def _spans(minutes: Iterable[tuple[int, int]], slice_rows: int) -> Iterator[tuple[int, int, int]]:
+def _spans(
+    minutes: Iterable[tuple[int, int]], slice_rows: int, task_rows: int
+) -> Iterator[tuple[int, int, int]]:
+    """The first and last minute of each slice, and its number of tasks."""
     first, last, size = 0, 0, 0
     for minute, count in minutes:
-        if size and size + count > slice_rows:
-            yield first, last, size
+        if size and (count > task_rows or size + count > slice_rows):
+            yield first, last, 1
             size = 0
-        first, last, size = first if size else minute, minute, size + count
+        if count > task_rows:
+            yield minute, minute, math.ceil(count / task_rows)
+        else:
+            first, last, size = first if size else minute, minute, size + count
     if size:
-        yield first, last, size
+        yield first, last, 1

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbwatch.cli import main
 from kerbwatch.jobs.events import export
 from kerbwatch.operators import metrics
+from kerbwatch.operators.slices import ascending_slices
 from kerbwatch.sources import kafka
 from kerbwatch.sources.event_log import EventFiles
 from kerbwatch.streaming.detection import measure_windows
@@ -51,6 +52,14 @@ def test_a_published_log_is_watched_in_deliveries_without_late_rows(spark, root)
         assert rows(job.output.read()) == rows(metrics.window_metrics(events))
 
 
+def test_a_busy_minute_is_sent_by_many_tasks_that_keep_each_rider_together(spark):
+    pieces = list(ascending_slices(kafka.timed_records(by_rider(spark)), task_rows=10))
+    assert [(piece.count(), piece.rdd.getNumPartitions()) for piece in pieces] == [
+        (72, 1), (124, 13), (69, 1)
+    ]
+    assert pieces[1].select("key", F.spark_partition_id()).distinct().count() == 2
+
+
 def test_the_topic_gets_the_options_and_the_events_in_time_order(spark, root, monkeypatch, caplog):
     upload, sent = export(by_rider(spark), f"{root}/upload"), []
 
