@@ -4,8 +4,8 @@ Equal records are numbered, and the n-th of them repeats the n-th of an earlier
 equal lines of one upload both count, while publishing them again adds nothing. A *ledger* holds,
 for each record ever sent, the number of the last publication that had it.
 
-Equal records travel as one row with a count, in bundles of bounded size, so a record that floods an
-upload is neither shuffled in bulk nor numbered by one task.
+Equal records are counted and then numbered in bundles of bounded size, so a record that floods an
+upload is spread over tasks like any others.
 """
 
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ def unbundled(bundles: DataFrame) -> DataFrame:
     """One row per record, in the same order, with the publication that it was ``last_sent`` in."""
     earlier = f"slice(sent_in || array_repeat({NEVER}, copies), 1, copies)"
     return bundles.selectExpr(
-        "* EXCEPT (digest, bundle, copies, sent_in)", f"explode({earlier}) AS last_sent"
+        "* EXCEPT (digest, copies, sent_in)", f"explode({earlier}) AS last_sent"
     )
 
 

@@ -84,10 +84,10 @@ class EventFiles:
         return Publication(count, repeated)
 
     def _write_segments(self, bundles: DataFrame, folder: str, tasks: int, most_rows: int) -> None:
-        order = "event_ts", "event_id", "digest", "bundle"
+        order = "event_ts", "event_id", "bundle"
         tasks = max(tasks, bundles.sparkSession.sparkContext.defaultParallelism)
-        ranges = bundles.where("copies > 0").repartitionByRange(tasks, *order)
-        records = resends.unbundled(ranges.sortWithinPartitions(*order)).select(*SEGMENT)
+        ranges = resends.unbundled(bundles).repartitionByRange(tasks, *order)
+        records = ranges.sortWithinPartitions(*order).select(*SEGMENT)
         options = {"maxRecordsPerFile": most_rows, **self.options}
         records.write.options(**options).parquet(f"{folder}/segments")
 

@@ -115,6 +115,13 @@ def test_many_equal_records_are_numbered_in_bundles(spark):
         last_sent |= dict.fromkeys(range(copies), number)
 
 
+def test_a_record_that_floods_an_upload_is_written_by_many_tasks(spark, root):
+    flood = lettered(spark, "a").selectExpr("*", "explode(sequence(1, 30000))")
+    assert EventFiles(root).publish(flood) == Publication(30_000, 0)
+    sizes = spark.read.parquet(f"{root}/*/segments").groupBy("_metadata.file_name").count()
+    assert max(values(sizes, "count")) < 15_000
+
+
 def test_a_topic_with_a_ledger_is_sent_nothing_twice(spark, root, monkeypatch):
     topic, sent = EventTopic("unused", ledger=root), []
 
