@@ -22,9 +22,14 @@ def declare_table(spark: SparkSession, name: str, schema: Schema, location: str)
         f" USING parquet OPTIONS (recursiveFileLookup true) LOCATION {_literal(spark, location)}",
         args={"name": name},
     )
+    _require_within(spark, name, location)
+
+
+def _require_within(spark: SparkSession, name: str, location: str) -> None:
     described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", args={"name": name})
     declared = json.loads(described.collect()[0][0]).get("location")
-    if not declared or folders.qualified(spark, declared) != folders.qualified(spark, location):
+    own = f"{folders.qualified(spark, location)}/"
+    if not declared or not f"{folders.qualified(spark, declared)}/".startswith(own):
         raise ValueError(f"the name {name} belongs to another table, at {declared}")
 
 
@@ -40,6 +45,7 @@ def replace_table_as(rows: DataFrame, name: str, location: str) -> None:
         if not spark.catalog.tableExists(name):
             rows.write.saveAsTable(name, format="parquet", path=folders.qualified(spark, folder))
             return
+        _require_within(spark, name, location)
         rows.write.parquet(folder)
     moved = f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {_literal(spark, folder)}"
     spark.sql(moved, args={"name": name})

@@ -10,7 +10,7 @@ from kerbwatch.jobs.detection import detect_in_catalog
 from kerbwatch.operators import surges
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import checkpointed, scratch_root, scratch_scope, staged
-from kerbwatch.sources import tables
+from kerbwatch.sources import catalog, tables
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.sources.versions import VersionedFolder
 from tests.support import at, frame, rows, series, values
@@ -119,6 +119,8 @@ def test_a_name_that_belongs_to_another_folder_is_refused(spark, root):
     AppendLog(spark, f"{root}/50% it's", TIMED, ["key"], name="contested").declare()
     with pytest.raises(ValueError, match="another table"):
         AppendLog(spark, f"{root}/other", TIMED, ["key"], name="contested").declare()
+    with pytest.raises(ValueError, match="another table"):
+        catalog.replace_table_as(spark.range(1), "contested", f"{root}/other")
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
