@@ -25,7 +25,6 @@ CELLS = {
     "centre": "array<float>",
 }
 
-_CELLS_PER_GROUP = 16
 _CLEAR_GAIN = 0.0009
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _PLACE = "closeness double, cell_id int, cell_size bigint, similarity double"
@@ -168,12 +167,18 @@ def _partial_sums(members: DataFrame) -> DataFrame:
 
 
 def _centres(partial_sums: DataFrame) -> DataFrame:
-    def merge(partial: pa.Table) -> pa.Table:
-        cell_ids, sizes = partial["cell_id"].to_numpy(), partial["size"].to_numpy()
-        return _sums(cell_ids, sizes, to_matrix(partial["total"]))
+    """Merge the sums as they stream by, so that a task holds only one for each of its cells."""
 
-    groups = partial_sums.groupBy(F.expr(f"cell_id div {_CELLS_PER_GROUP}"))
-    sums = groups.applyInArrow(merge, _SUMS).where("size > 0")
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        merged = []
+        for batch in batches:
+            both = pa.Table.from_batches([*merged, batch])
+            cell_ids, sizes = both["cell_id"].to_numpy(), both["size"].to_numpy()
+            sums = _sums(cell_ids, sizes, to_matrix(both["total"]))
+            merged = sums.cast(batch.schema).to_batches()
+        yield from merged
+
+    sums = partial_sums.repartition("cell_id").mapInArrow(merge, _SUMS).where("size > 0")
     return sums.selectExpr(
         "cell_id", "size AS cell_size", "transform(total, x -> float(x / size)) AS centre"
     )

@@ -99,12 +99,14 @@ def grow(index: SearchIndex, vectors: DataFrame, shape: Shape = Shape()) -> Chan
     if new.isEmpty():
         return None
     draft = _Draft(index, new)
-    if shape.splits(draft.loads) or shape.surplus(draft.loads):
-        for _ in range(_MAX_REGROUPINGS):
-            before = sorted(draft.loads.values())
-            draft.regroup(shape.splits(draft.loads), shape.surplus(draft.loads))
-            if shape.tolerates(draft.loads) or sorted(draft.loads.values()) == before:
-                break
+    for _ in range(_MAX_REGROUPINGS):
+        splits, surplus = shape.splits(draft.loads), shape.surplus(draft.loads)
+        if not splits and not surplus:
+            break
+        greatest = max(draft.loads.values())
+        draft.regroup(splits, surplus)
+        if shape.tolerates(draft.loads) or (splits and max(draft.loads.values()) >= greatest):
+            break
     if not shape.tolerates(draft.loads) and (inseparable := shape.splits(draft.loads)):
         draft.deal_out(inseparable)
     return draft.change()
