@@ -2,13 +2,17 @@
 
 One suffix array of the whole corpus would shuffle a row per byte. Instead:
 
-1. Every text is cut into phrases. Equal strings hold the same triggers, so they agree on the
-   *head*: the stretch of the parse that begins at their first trigger.
-2. Heads are counted, at one narrow row per phrase. A suffix whose head is unique can't repeat.
-3. The other suffixes go to blocks by head, as one excerpt per phrase. Each block combines the
+1. Every text is cut into phrases. A phrase's *excerpt* holds all strings that begin in it. Equal
+   strings hold the same triggers, so their excerpts agree on the *head*: the stretch of the parse
+   that begins at their first trigger.
+2. Phrases meet by head, as narrow rows with a digest of their excerpt. A suffix whose head is
+   unique can't repeat, and an excerpt that occurs twice is repeated from end to end.
+3. Where different excerpts share a head, one copy of each goes to a block. The block combines the
    suffix arrays of its dictionary and its parse into text order, where repeats are neighbours.
-4. A head too frequent for one block is salted over several, which then exchange digests of their
-   distinct strings.
+4. A head with too many excerpts for one block is salted over several, which then exchange digests
+   of their distinct strings.
+
+So the bytes that are sorted grow with what is distinct in a corpus, not with its copies.
 """
 
 import hashlib
@@ -27,13 +31,19 @@ from kerbwatch.llm.prefix_free import Parser
 from kerbwatch.llm.rows import ROW_KEY, row_key, texts_of
 from kerbwatch.session import staged
 
-_HEADS = f"key {ROW_KEY}, heads array<bigint>"
-_EXCERPTS = f"key {ROW_KEY}, block bigint, salted boolean, starts array<int>, excerpt binary"
+_PHRASES = (
+    f"key {ROW_KEY}, start int, size int, head bigint, digest binary,"
+    " recurs boolean, varies boolean"
+)
+_EXCERPTS = f"key {ROW_KEY}, block bigint, salted boolean, start int, excerpt binary"
 _FINDINGS = f"key {ROW_KEY}, start bigint, end bigint, repeated boolean, digest binary"
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
+# Excerpts' digests are only compared within one head or one pool of phrases.
+_DIGEST_BYTES = 12
+_POOL_PHRASES = 1 << 18
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_phrases: int = 4096) -> DataFrame:
@@ -44,104 +54,110 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, block_phrases: int = 4
     repeated rows are copies of each other. A task sorts about ``block_phrases`` phrases at a time.
 
     Returns for each row its doc_id, ``n_bytes``, the maximal removed ``spans`` (end exclusive) and
-    the ``kept`` bytes, which may begin or end inside a character where a span did.
+    the ``kept`` bytes, which may begin or end inside a character where a span did. Other columns
+    are ignored, and an empty table gives no rows.
     """
     if min_bytes < 5 or block_phrases < 1:
         raise ValueError("min_bytes must be 5 or more, and block_phrases positive")
     search = _Search(min_bytes, block_phrases, Parser(2 * min_bytes // 5))
     texts = texts_of(docs).select(row_key().alias("key"), F.col("text").cast("binary"))
-    long_enough = texts.where(F.length("text") >= min_bytes)
-    copies = _whole_copies(long_enough)
-    parsed = long_enough.mapInArrow(search.heads, _HEADS)
-    originals = parsed.join(copies.where("is_spare"), "key", "anti")
-    phrases = staged(originals.select("key", F.posexplode("heads").alias("number", "head")))
-    suspects = _with_shared_head(phrases, block_phrases)
-
-    # Both joins below read the same shuffle of the texts, and neither has to sort it.
-    findings = (
-        texts.join(suspects.hint("shuffle_hash"), "key")
-        .mapInArrow(search.excerpts, _EXCERPTS)
-        .repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(search.findings, _FINDINGS)
+    parsed = staged(texts.where(F.length("text") >= min_bytes).mapInArrow(search.phrases, _PHRASES))
+    shared = staged(_with_shared_head(parsed.where("head IS NOT NULL"), block_phrases))
+
+    span = "key", "bigint(start)", "bigint(start) + size AS end"
+    spans = (
+        _sorted_out(_excerpts(texts, shared), search)
+        .union(parsed.where("head IS NULL").selectExpr(*span))
+        .union(shared.where("is_copy").selectExpr(*span))
     )
-    string = F.coalesce("digest", F.xxhash64("key", "start").cast("string").cast("binary"))
-    counted = findings.withColumn("blocks", F.count("digest").over(Window.partitionBy(string)))
-    spans = counted.where("repeated OR blocks > 1").select("key", "start", "end")
-    spans = spans.union(copies.select("key", F.lit(0), "n_bytes"))
     per_text = spans.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # This join and that of the excerpts read the same shuffle of the texts, and neither sorts it.
     return texts.join(per_text.hint("shuffle_hash"), "key", "left").mapInArrow(_cut, _RESULT)
 
 
-def _whole_copies(texts: DataFrame) -> DataFrame:
-    """(key, n_bytes, is_spare) for texts that occur twice; only one of each is parsed further."""
-    digests = texts.selectExpr("key", "length(text) AS n_bytes", "unhex(sha2(text, 256)) AS digest")
-    digests = staged(digests)
-    groups = digests.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n"))
-    copies = digests.join(staged(groups.where("n > 1")), "digest")
-    return staged(copies.selectExpr("key", "n_bytes", "key != first AS is_spare").distinct())
+def _with_shared_head(phrases: DataFrame, block_phrases: int) -> DataFrame:
+    """The phrases of which another pool has a copy, and those that a ``block`` has to sort.
+
+    Heads are salted by the excerpts that they have within pools, so all that a group can hold
+    beyond a block's worth is one row per pool. Equal excerpts always get the same salt.
+    """
+    crowded = phrases.where("varies").groupBy("head").count().where(f"count > {block_phrases}")
+    salts = staged(crowded.selectExpr("head", f"ceil(count / {block_phrases}) AS salts"))
+    salted = phrases.join(salts, "head", "left").selectExpr(
+        "* EXCEPT (varies, salts)", "pmod(xxhash64(digest), salts) AS salt"
+    )
+    group, equals = "OVER (PARTITION BY head, salt)", "PARTITION BY head, salt, digest"
+    met = salted.selectExpr("*", f"count(*) {group} AS members")
+    counted = met.where("members > 1 OR salt IS NOT NULL").selectExpr(
+        "*",
+        f"count(*) OVER ({equals}) AS copies",
+        f"row_number() OVER ({equals} ORDER BY key, start) = 1 AS is_first",
+    )
+    judged = counted.selectExpr(
+        "*",
+        f"count_if(is_first) {group} AS excerpts",
+        f"bool_or(copies = 1 AND NOT recurs) {group} AS has_single",
+    )
+    is_sorted = "is_first AND (salt IS NOT NULL OR excerpts > 1 AND has_single)"
+    part = f"pmod(xxhash64(head, digest), ceil(excerpts / {block_phrases}))"
+    return judged.selectExpr(
+        "key",
+        "start",
+        "size",
+        "copies > 1 AND NOT recurs AS is_copy",
+        f"if({is_sorted}, xxhash64(head, salt, {part}), NULL) AS block",
+        f"salt IS NOT NULL OR excerpts > {block_phrases} AS salted",
+    ).where("is_copy OR block IS NOT NULL")
+
 
+def _excerpts(texts: DataFrame, shared: DataFrame) -> DataFrame:
+    """The bytes of the ``shared`` phrases that have a block, once however often their row recurs."""
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        served = set()
+        for batch in arrays.small_batches(batches):
+            keys = {tuple(key.values()): row for row, key in enumerate(batch["key"].to_pylist())}
+            new = batch.take(pa.array([keys[key] for key in keys if key not in served], pa.int32()))
+            served.update(keys)
+            whole, owners = new["text"].to_pylist(), pc.list_parent_indices(new["phrases"])
+            blocks, salted, starts, sizes = new["phrases"].flatten().flatten()
+            places = zip(owners.tolist(), starts.tolist(), sizes.tolist())
+            excerpts = pa.array([whole[row][at : at + n] for row, at, n in places], pa.binary())
+            columns = [new["key"].take(owners), blocks, salted, starts, excerpts]
+            yield pa.record_batch(columns, ["key", "block", "salted", "start", "excerpt"])
+
+    phrases = F.collect_list(F.struct("block", "salted", "start", "size")).alias("phrases")
+    wanted = shared.where("block IS NOT NULL").groupBy("key").agg(phrases)
+    return texts.join(wanted.hint("shuffle_hash"), "key").mapInArrow(cut_out, _EXCERPTS)
 
-def _with_shared_head(phrases: DataFrame, block_phrases: int) -> DataFrame:
-    """For each text, the phrases whose head occurs again, each with the block that will sort it."""
-    heads = phrases.groupBy("head").count().where("count > 1")
-    salts = F.ceil(F.col("count") / block_phrases).alias("salts")
-    shared = phrases.join(staged(heads.select("head", salts)).hint("shuffle_hash"), "head")
-    block = F.xxhash64("head", F.pmod(F.xxhash64("key", "number"), "salts")).alias("block")
-    phrase = F.struct("number", block, (F.col("salts") > 1).alias("salted"))
-    return shared.groupBy("key").agg(F.collect_set(phrase).alias("phrases"))
+
+def _sorted_out(excerpts: DataFrame, search: "_Search") -> DataFrame:
+    """(key, start, end) of the strings that different ``excerpts`` have in common."""
+    blocks = excerpts.repartition("block").sortWithinPartitions("block")
+    findings = blocks.mapInArrow(search.findings, _FINDINGS)
+    string = F.coalesce("digest", F.xxhash64("key", "start").cast("string").cast("binary"))
+    counted = findings.withColumn("blocks", F.count("digest").over(Window.partitionBy(string)))
+    return counted.where("repeated OR blocks > 1").select("key", "start", "end")
 
 
 @dataclass(frozen=True)
 class _Search:
-    """The three steps that run in tasks."""
+    """The parsing and the sorting that run in tasks."""
 
     min_bytes: int
     block_phrases: int
     parser: Parser
 
-    def heads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each text, the hashed heads of the phrases in which a whole string can begin."""
-        head_bytes = self.min_bytes - self.parser.max_step
-        for batch in arrays.small_batches(batches):
-            texts = batch["text"].to_pylist()
-            text, starts = self.parser.phrase_starts(texts)
-            sizes = pc.binary_length(batch["text"]).to_numpy()
-            usable = np.flatnonzero(starts + self.min_bytes <= sizes[text])
-            hashes = [
-                xxhash.xxh3_64_intdigest(texts[t][at : at + head_bytes])
-                for t, at in zip(text[usable].tolist(), starts[usable + 1].tolist())
-            ]
-            offsets = np.searchsorted(text[usable], np.arange(len(texts) + 1)).astype(np.int32)
-            heads = pa.ListArray.from_arrays(offsets, np.array(hashes, np.uint64).view(np.int64))
-            yield pa.record_batch({"key": batch["key"], "heads": heads})
-
-    def excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of all strings that begin in a phrase; equal ones of a text travel once.
-
-        Parsing these texts again costs less than shuffling the place of every phrase.
-        """
+    def phrases(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The phrases in which a whole string can begin, merged in pools of bounded size."""
+        pool = []
         for batch in arrays.small_batches(batches):
-            texts = batch["text"].to_pylist()
-            text, starts = self.parser.phrase_starts(texts)
-            owners = pc.list_parent_indices(batch["phrases"]).to_numpy()
-            numbers, *routes = batch["phrases"].flatten().flatten()
-            places = arrays.run_starts(text)[owners] + numbers.to_numpy()
-            ends = starts[places + 1] - 1 + self.min_bytes
-            fields = (field.tolist() for field in (owners, starts[places], ends, *routes))
-            found = {}
-            for owner, start, end, block, salted in zip(*fields):
-                found.setdefault((owner, block, salted, texts[owner][start:end]), []).append(start)
-            owners, blocks, salted, excerpts = zip(*found)
-            yield pa.record_batch(
-                {
-                    "key": batch["key"].take(pa.array(owners)),
-                    "block": pa.array(blocks, pa.int64()),
-                    "salted": pa.array(salted),
-                    "starts": pa.array(found.values(), pa.list_(pa.int32())),
-                    "excerpt": pa.array(excerpts),
-                }
-            )
+            pool.append(self._parsed(batch))
+            if sum(map(len, pool)) >= _POOL_PHRASES:
+                yield from _merged(pa.concat_batches(pool))
+                pool = []
+        if pool:
+            yield from _merged(pa.concat_batches(pool))
 
     def findings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The repeated spans of each block, and the distinct strings of the salted ones."""
@@ -149,8 +165,7 @@ class _Search:
             excerpts = rows["excerpt"].to_pylist()
             excerpt, offset, shared = self.parser.suffix_order(excerpts, self.min_bytes)
             is_new = shared < self.min_bytes
-            recurs = pc.list_value_length(rows["starts"]).to_numpy() > 1
-            repeated = ~is_new | ~np.roll(is_new, -1) | recurs[excerpt]
+            repeated = ~is_new | ~np.roll(is_new, -1)
             yield self._spans(rows, excerpt[repeated], offset[repeated])
             sent = is_new & rows["salted"].to_numpy(zero_copy_only=False)[excerpt]
             excerpt, offset = excerpt[sent], offset[sent]
@@ -158,23 +173,71 @@ class _Search:
                 hashlib.blake2b(excerpts[e][at : at + self.min_bytes], digest_size=16).digest()
                 for e, at in zip(excerpt.tolist(), offset.tolist())
             ]
-            starts = pc.list_element(rows["starts"], 0).to_numpy()[excerpt] + offset
+            starts = rows["start"].to_numpy()[excerpt] + offset
             keys = rows["key"].take(excerpt)
             yield _findings(keys, starts, starts + self.min_bytes, repeated[sent], digests)
 
+    def _parsed(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        """For each phrase in text order: where its excerpt lies, its hashed head and its digest."""
+        texts, head_bytes = batch["text"].to_pylist(), self.min_bytes - self.parser.max_step
+        text, starts = self.parser.phrase_starts(texts)
+        lengths = pc.binary_length(batch["text"]).to_numpy()[text]
+        usable = np.flatnonzero(starts + self.min_bytes <= lengths)
+        text, firsts, triggers = text[usable], starts[usable], starts[usable + 1]
+        ends = np.minimum(triggers - 1 + self.min_bytes, lengths[usable])
+        owners = [texts[row] for row in text.tolist()]
+        heads = [
+            xxhash.xxh3_64_intdigest(own[at : at + head_bytes])
+            for own, at in zip(owners, triggers.tolist())
+        ]
+        digests = [
+            xxhash.xxh3_128_digest(own[first:end])[:_DIGEST_BYTES]
+            for own, first, end in zip(owners, firsts.tolist(), ends.tolist())
+        ]
+        return pa.record_batch(
+            {
+                "key": batch["key"].take(text),
+                "start": firsts.astype(np.int32),
+                "size": (ends - firsts).astype(np.int32),
+                "head": np.array(heads, np.uint64).view(np.int64),
+                "digest": pa.array(digests, pa.binary()),
+            }
+        )
+
     def _spans(self, rows: pa.RecordBatch, excerpt: np.ndarray, offset: np.ndarray):
         """Strings that begin in one phrase overlap, so the first and last give all they cover."""
         first, last = np.full(len(rows), self.min_bytes), np.full(len(rows), -1)
         np.minimum.at(first, excerpt, offset)
         np.maximum.at(last, excerpt, offset)
-        owner = pc.list_parent_indices(rows["starts"]).to_numpy()
-        starts = rows["starts"].flatten().to_numpy()[last[owner] >= 0]
-        owner = owner[last[owner] >= 0]
+        owner = np.flatnonzero(last >= 0)
+        starts = rows["start"].to_numpy()[owner]
         ends = starts + last[owner] + self.min_bytes
         keys, certain = rows["key"].take(owner), np.ones(len(owner), bool)
         return _findings(keys, starts + first[owner], ends, certain, [None] * len(owner))
 
 
+def _merged(pool: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """One row per distinct excerpt of a pool, and a row without a head per run of recurring ones.
+
+    An excerpt ``recurs`` if the pool has it twice, and ``varies`` if another one has its head.
+    """
+    kinds = pool["digest"].dictionary_encode().indices.to_numpy()
+    firsts, counts = np.unique(kinds, return_index=True, return_counts=True)[1:]
+    distinct = pool.take(firsts).append_column("recurs", pa.array(counts > 1))
+    heads = distinct["head"].dictionary_encode().indices.to_numpy()
+    distinct = distinct.append_column("varies", pa.array(np.bincount(heads)[heads] > 1))
+    yield distinct
+
+    recurs, starts = counts[kinds] > 1, pool["start"].to_numpy()
+    continues = recurs & np.roll(recurs, 1) & (starts > 0)
+    opening = np.flatnonzero(recurs & ~continues)
+    closing = np.flatnonzero(recurs & ~np.roll(continues, -1))
+    sizes = starts[closing] + pool["size"].to_numpy()[closing] - starts[opening]
+    runs = [pool["key"].take(opening), pa.array(starts[opening]), pa.array(sizes)]
+    blanks = [pa.nulls(len(opening), kind) for kind in distinct.schema.types[len(runs) :]]
+    yield pa.record_batch([*runs, *blanks], schema=distinct.schema)
+
+
 def _findings(keys, starts, ends, repeated, digests) -> pa.RecordBatch:
     columns = [keys, starts, ends, repeated, pa.array(digests, pa.binary())]
     return pa.record_batch(columns, ["key", "start", "end", "repeated", "digest"])

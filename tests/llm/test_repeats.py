@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kerbwatch.llm import queries
+from kerbwatch.llm import queries, repeats
 from kerbwatch.llm.prefix_free import Parser
 from kerbwatch.llm.repeats import remove_repeats
 from tests.llm.support import bag, corpus, edited, prose, sample
@@ -99,6 +100,29 @@ def test_a_frequent_passage_is_found_across_salted_blocks(spark):
     assert_matches_brute_force(spark, rows, 24, block_phrases=4)
 
 
+@pytest.mark.parametrize("block_phrases", [2, 4096])
+def test_copies_within_and_across_tasks_beside_partial_matches(spark, block_phrases):
+    dice = random.Random(block_phrases)
+    pieces = ["".join(dice.choices("abc", k=dice.randrange(3, 40))) for _ in range(60)]
+    rows = [(n % 150, "".join(dice.choices(pieces, k=dice.randrange(6)))) for n in range(200)]
+    assert_matches_brute_force(spark, [*rows, *rows[:9]], 30, block_phrases=block_phrases)
+
+
+def test_near_copies_send_each_distinct_excerpt_once(spark, monkeypatch):
+    sent, sorted_out = [], repeats._sorted_out
+
+    def noting_excerpts(excerpts, search):
+        sent.extend(bytes(row.excerpt) for row in excerpts.collect())
+        return sorted_out(excerpts, search)
+
+    monkeypatch.setattr(repeats, "_sorted_out", noting_excerpts)
+    base = prose(7, 2000)
+    rows = [(n, edited(base, n, 3)) for n in range(50)]
+    assert_matches_brute_force(spark, [*rows, *[rows[0]] * 20], 400)
+    assert len(sent) == len(set(sent))
+    assert 0 < sum(map(len, sent)) < 0.75 * len(rows) * len(base)
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
 
