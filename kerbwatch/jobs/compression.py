@@ -5,22 +5,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbwatch.jobs.code_index import SCANNED_CODES, CodeIndex
 from kerbwatch.operators import quantization
-from kerbwatch.operators.quantization import CODEBOOK, SHORTLIST, Codebook, Quantizer
+from kerbwatch.operators.quantization import SHORTLIST, Quantizer
 from kerbwatch.operators.search import TOP_K, usable_vectors, with_documents
 from kerbwatch.session import cached, scratch_scope, staged
-from kerbwatch.sources import folders
-from kerbwatch.sources.inputs import spread
 from kerbwatch.sources.lookup import LookupTable
-from kerbwatch.sources.schemas import Schema, ddl
 from kerbwatch.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
-_CODES = {"vector_id": "bigint", "code": "binary"}
 _VECTORS = {"vector_id": "bigint", "embedding": "array<float>"}
 _TEXTS = {"vector_id": "bigint", "document_id": "string", "chunk": "string"}
-# Codes are small and always scanned whole, so they get this many times the rows per file and page.
+# Codes are small and read by the cell, so they get this many times the rows per file.
 _CODES_PER_VECTOR = 32
 _VECTORS_PER_PAGE = 4
 
@@ -41,81 +38,91 @@ class StoreSize:
 
 @dataclass(frozen=True)
 class CompressedStore:
-    """The usable rows of a raw vector store at ``path``, as codes, full vectors and texts."""
+    """The usable rows of a raw vector store at ``path``, as codes, full vectors and texts.
+
+    A question scores at least ``scanned_codes`` codes, those of the cells nearest to it.
+    """
 
     spark: SparkSession
     path: str
     quantizer: Quantizer = Quantizer()
     rows_per_range: int = LookupTable.rows_per_range
+    scanned_codes: int = SCANNED_CODES
 
     def build(self, stored: DataFrame) -> StoreSize:
         """Replace the store with one of ``stored``. The old one serves until this is complete."""
         versions = VersionedFolder(self.spark, self.path)
         with cached(self._usable(stored)) as rows, versions.new_version() as folder:
-            self.quantizer.fit(rows.select(*_VECTORS)).write.parquet(f"{folder}/codebook")
-            self._add(rows, folder)
+            self._keep(rows, folder)
+            self._train(rows.select(*_VECTORS), folder)
         log.info("compressed into %s: %s", self.path, size := self.size())
         return size
 
     def extend(self, stored: DataFrame) -> None:
-        """Add the rows with a new ``vector_id``, coded with the centroids of the last build.
+        """Add the rows with a new ``vector_id``. A call that stopped halfway can be repeated.
 
-        The first usable rows build the store. Build it again once they no longer stand for it.
+        Whenever the store has doubled, its codebook and cells are learned again from all vectors,
+        so it may start from nothing. That costs at most two more codings per vector on average, and
+        neither vectors nor texts are rewritten. Codes come last, so that a search never meets one
+        whose vector or text is missing.
         """
         live = VersionedFolder(self.spark, self.path).live()
-        if live and self._codebook(live[0]).mean.size:
-            with cached(self._usable(stored)) as rows:
-                self._add(rows, live[0])
-        else:
+        if not live:
             self.build(stored)
+            return
+        index, vectors = self._index(live[0]), self._vectors(live[0])
+        with cached(self._usable(stored)) as rows, scratch_scope():
+            self._keep(rows, live[0])
+            if vectors.read().count() > 2 * index.trained_on():
+                with cached(vectors.read()) as everything:
+                    self._train(everything, live[0])
+            else:
+                index.add_unseen(staged(vectors.around(rows).join(rows, "vector_id", "left_semi")))
 
     def search(self, questions: DataFrame, k: int = TOP_K, limit: int = SHORTLIST) -> DataFrame:
         """The best ``k`` of ``limit`` candidates for each usable question (id, ``embedding``).
 
-        A hit has its true ``score``, the ``estimated_score`` from its code, and its text. Full
-        vectors are read only around the candidates, and texts only around the hits.
+        A hit has its true ``score``, the ``estimated_score`` from its code, and its text. Codes are
+        read only around the questions, full vectors around the candidates, and texts around hits.
         """
         if limit < k:
             raise ValueError("a search needs at least as many candidates as hits")
         folder = VersionedFolder(self.spark, self.path).current()
-        codes, vectors, texts = self._tables(folder)
         asker, dimensions = questions.columns[0], self.quantizer.dimensions
         asked = usable_vectors(questions, asker, dimensions=dimensions)
-        candidates = staged(
-            quantization.shortlist(asked, spread(codes.read()), self._codebook(folder), limit)
-        )
-        hits = quantization.reranked(candidates, asked, vectors.around(candidates), k)
-        return with_documents(hits, texts.around, "vector_id")
+        candidates = staged(self._index(folder).shortlist(asked, limit))
+        hits = quantization.reranked(candidates, asked, self._vectors(folder).around(candidates), k)
+        return with_documents(hits, self._texts(folder).around, "vector_id")
 
     def size(self) -> StoreSize:
-        """What the store holds now."""
+        """What the store holds now. The cells count as part of the codebook."""
         folder = VersionedFolder(self.spark, self.path).current()
-        codes, vectors, texts = self._tables(folder)
-        codebook = folders.size(self.spark, f"{folder}/codebook")
-        return StoreSize(codes.read().count(), codes.size(), codebook, vectors.size(), texts.size())
+        index, vectors, texts = self._index(folder), self._vectors(folder), self._texts(folder)
+        coded = index.codes.read().count(), index.codes.size(), index.model_bytes()
+        return StoreSize(*coded, vectors.size(), texts.size())
 
     def _usable(self, stored: DataFrame) -> DataFrame:
         return usable_vectors(stored, *_TEXTS, dimensions=self.quantizer.dimensions)
 
-    def _add(self, rows: DataFrame, folder: str) -> None:
-        """Codes come last, so that a search never meets one whose vector or text is missing."""
-        codes, vectors, texts = self._tables(folder)
-        vectors.append_unseen(rows.select(*_VECTORS))
-        texts.append_unseen(rows.select(*_TEXTS))
-        with scratch_scope():
-            codes.append_unseen(staged(quantization.encoded(rows, self._codebook(folder))))
-
-    def _codebook(self, folder: str) -> Codebook:
-        reader = self.spark.read.schema(ddl(CODEBOOK))
-        return Codebook.from_rows(reader.parquet(f"{folder}/codebook"))
-
-    def _tables(self, folder: str) -> tuple[LookupTable, LookupTable, LookupTable]:
-        def table(name: str, schema: Schema, rows_per_page: int, scale: int = 1) -> LookupTable:
-            sizes = scale * self.rows_per_range, scale * rows_per_page
-            return LookupTable(self.spark, f"{folder}/{name}", schema, *sizes)
-
-        return (
-            table("codes", _CODES, LookupTable.rows_per_page, _CODES_PER_VECTOR),
-            table("vectors", _VECTORS, _VECTORS_PER_PAGE),
-            table("texts", _TEXTS, LookupTable.rows_per_page),
-        )
+    def _keep(self, rows: DataFrame, folder: str) -> None:
+        """Texts come first, since a training codes every vector that it finds."""
+        self._texts(folder).append_unseen(rows.select(*_TEXTS))
+        self._vectors(folder).append_unseen(rows.select(*_VECTORS))
+
+    def _train(self, vectors: DataFrame, folder: str) -> None:
+        with self._trainings(folder).new_version() as training:
+            self._index(folder, training).train(vectors, self.quantizer)
+
+    def _trainings(self, folder: str) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{folder}/index")
+
+    def _index(self, folder: str, training: str | None = None) -> CodeIndex:
+        sizes = _CODES_PER_VECTOR * self.rows_per_range, self.scanned_codes
+        return CodeIndex(self.spark, training or self._trainings(folder).current(), *sizes)
+
+    def _vectors(self, folder: str) -> LookupTable:
+        sizes = self.rows_per_range, _VECTORS_PER_PAGE
+        return LookupTable(self.spark, f"{folder}/vectors", _VECTORS, *sizes)
+
+    def _texts(self, folder: str) -> LookupTable:
+        return LookupTable(self.spark, f"{folder}/texts", _TEXTS, self.rows_per_range)

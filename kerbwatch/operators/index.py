@@ -128,7 +128,7 @@ def refiled_leaves(near: DataFrame, moves: DataFrame, shard_rows: int = BLOCK_RO
     vector_id = near.columns[0]
     columns = [*(name for name in near.columns if name not in _PLACEMENT), "cell_id"]
     routes, asking = moves.select(vector_id, "cell_id"), moves.select(vector_id, "embedding")
-    scored = _compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), shard_rows)
+    scored = compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), shard_rows)
     chosen = routes.join(rank_hits(scored, [vector_id], "leaf_id", 1), vector_id, "left")
     joined = staged(chosen.selectExpr(vector_id, "xxhash64(cell_id, leaf_id) AS leaf"))
     left = moves.where("home IS NOT NULL").selectExpr(vector_id, "xxhash64(home, leaf_id) AS leaf")
@@ -163,7 +163,7 @@ def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
         yield from _bisect(vectors, half)
 
 
-def _compare_within(
+def compare_within(
     routes: DataFrame,
     questions: DataFrame,
     targets: DataFrame,
@@ -178,9 +178,9 @@ def _compare_within(
     return compare_groups(asking, copies, [group, "part"], comparison, schema)
 
 
-def _visits(questions: DataFrame, cells: Cells, limit: int) -> DataFrame:
-    """Each question's nearest cells, as many as it takes for their sizes to cover ``limit``."""
-    asker, wanted = questions.columns[0], CHOICE * limit
+def nearest_cells(questions: DataFrame, cells: Cells, wanted: int) -> DataFrame:
+    """Each question's nearest cells, as many as it takes to hold ``wanted`` vectors."""
+    asker = questions.columns[0]
     if 0 < cells.id_limit <= MIN_CELLS_VISITED:
         return questions.selectExpr(asker, f"explode(sequence(0, {cells.id_limit - 1})) AS cell_id")
     smallest = cells.table.select("cell_size").sort("cell_size").take(min(wanted, cells.id_limit))
@@ -224,17 +224,17 @@ def candidates(
     ``best_per_leaf`` leave the task that scored them.
     """
     asker = questions.columns[0]
-    visits = staged(_visits(questions, index.cells, limit))
+    visits = staged(nearest_cells(questions, index.cells, CHOICE * limit))
     near = index.around(visits)
     best_first = f"PARTITION BY {asker} ORDER BY score DESC, leaf_id"
     opened = staged(
-        _compare_within(visits, questions, _leaves(near), "cell_id", best_pairs(limit), block_rows)
+        compare_within(visits, questions, _leaves(near), "cell_id", best_pairs(limit), block_rows)
         .selectExpr(asker, "leaf_id", f"sum(leaf_size) OVER ({best_first}) - leaf_size AS taken")
         .where(f"taken < {limit}")
     )
     members = near.select(*index.entry, "position", "embedding", "leaf_id")
     comparison = _best_within_limit(limit, best_per_leaf)
-    scored = _compare_within(opened, questions, members, "leaf_id", comparison, block_rows)
+    scored = compare_within(opened, questions, members, "leaf_id", comparison, block_rows)
     return scored.selectExpr("* EXCEPT (taken, position)", "taken + position AS candidate_no")
 
 

@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 from kerbwatch.functions.matrices import DenseTargets, Vectors, paired_cosines, to_matrix, unit_rows
 from kerbwatch.functions.vectors import DIMENSIONS, norm
 from kerbwatch.operators.blocks import compare_groups
-from kerbwatch.operators.search import BLOCK_ROWS, TOP_K, nearest, pair_schema, rank_hits
+from kerbwatch.operators.index import compare_within
+from kerbwatch.operators.search import (
+    BLOCK_ROWS,
+    TOP_K,
+    best_pairs,
+    nearest,
+    pair_schema,
+    rank_hits,
+)
 from kerbwatch.sources.schemas import ddl
 
 SHORTLIST = 50
@@ -129,13 +137,13 @@ class Codebook:
 
 
 def encoded(vectors: DataFrame, codebook: Codebook) -> DataFrame:
-    """(id, code) for rows of an id and a usable ``embedding``."""
+    """``vectors`` with a ``code`` in place of their usable ``embedding``."""
 
     @F.arrow_udf("binary")
     def encode(embeddings: pa.Array) -> pa.Array:
         return codebook.encode(embeddings)
 
-    return vectors.select(vectors.columns[0], encode("embedding").alias("code"))
+    return vectors.withColumn("code", encode("embedding")).drop("embedding")
 
 
 def shortlist(
@@ -144,14 +152,21 @@ def shortlist(
     codebook: Codebook,
     size: int = SHORTLIST,
     block_rows: int = BLOCK_ROWS,
+    visits: DataFrame | None = None,
 ) -> DataFrame:
     """For each question, the ``size`` codes with the highest ``estimated_score``.
 
+    Given stored ``visits`` (question id, cell_id), a question meets only the codes of its cells.
     A task decodes a block of codes once for all its questions, and scores it by one matrix product.
     """
-    targets = codes.selectExpr(codes.columns[0], "length(code) AS code_bytes", "code AS embedding")
+    columns = codes.columns[0], "length(code) AS code_bytes", "code AS embedding"
     layout = partial(DenseTargets, to_rows=codebook.decode)
-    found = nearest(questions, targets, size, layout, block_rows)
+    if visits is None:
+        found = nearest(questions, codes.selectExpr(*columns), size, layout, block_rows)
+    else:
+        targets, best = codes.selectExpr(*columns, "cell_id"), best_pairs(size, layout)
+        pairs = compare_within(visits, questions, targets, "cell_id", best, block_rows)
+        found = rank_hits(pairs, questions.columns[:1], codes.columns[0], size)
     estimate = "greatest(least(score, 1), -1) AS estimated_score"
     return found.selectExpr("* EXCEPT (score, hit_rank)", estimate)
 

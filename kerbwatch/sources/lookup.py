@@ -37,10 +37,10 @@ class _Range(NamedTuple):
 
 @dataclass(frozen=True)
 class LookupTable:
-    """Rows that are fetched by the first column of ``schema``, a unique ``bigint``.
+    """Rows that are fetched by the first column of ``schema``, a ``bigint``.
 
-    Rows without an id aren't stored. Each write reads its rows several times, so they should come
-    from a stored table. The table takes one writer at a time.
+    Rows that share an id lie in one range, and rows without one aren't stored. Each write reads its
+    rows several times, so they should come from a stored table. It takes one writer at a time.
     """
 
     spark: SparkSession
@@ -95,7 +95,14 @@ class LookupTable:
             self._write(rows, folder)
 
     def append_unseen(self, rows: DataFrame) -> None:
-        """Add those ``rows`` whose id is new.
+        """Add those ``rows`` whose id is new."""
+        with scratch_scope():
+            if self.exists():
+                rows = staged(without_keys_of(rows, self.around(rows), [self.key]))
+            self.append(rows)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, whatever their ids.
 
         Every call adds ranges of its own, which overlap the others unless ids rise. Once there are
         twice as many as the rows need, the table is laid out again, which on average costs the
@@ -105,8 +112,7 @@ class LookupTable:
             self.replace(rows)
             return
         folder = self.versions.current()
-        with scratch_scope():
-            self._write(staged(without_keys_of(rows, self.around(rows), [self.key])), folder)
+        self._write(rows, folder)
         sizes = [each.size for each in self._ranges(folder)]
         if len(sizes) > 2 * sum(sizes) / self.rows_per_range + _SPARE_RANGES:
             self.replace(self.read())

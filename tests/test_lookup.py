@@ -5,7 +5,9 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import numpy as np
+import pytest
 
+from kerbwatch.jobs import code_index
 from kerbwatch.jobs.compression import CompressedStore
 from kerbwatch.jobs.explanations import Explainer
 from kerbwatch.operators.quantization import Quantizer
@@ -16,7 +18,7 @@ from kerbwatch.sources.lookup import LookupTable
 from kerbwatch.sources.schemas import MESSAGE_TEXT
 from kerbwatch.streaming.documents import explain_surges
 from tests.support import GALA, Inbox, alert, frame, rows, values
-from tests.vectors import ask, hits, plain_hits, recall, store, unit
+from tests.vectors import ask, clustered, hits, plain_hits, recall, store, unit
 
 NAMES = {"id": "bigint", "name": "string"}
 
@@ -117,6 +119,43 @@ def test_a_store_grows_from_nothing_and_copies_rank_by_id(spark, root):
     assert hits(compressed.search(asked, limit=80)) == plain_hits(questions, targets)
 
 
+def test_a_question_reads_only_the_codes_of_its_cells_even_a_crowded_one(spark, root, monkeypatch):
+    monkeypatch.setattr(code_index, "_SHELVES", "ceil(cell_size / 500)")
+    targets, questions = clustered(4000, seed=1, copies=2000), clustered(40, seed=2)
+    compressed = CompressedStore(spark, root, Quantizer(16, 2), scanned_codes=400)
+    assert compressed.build(store(spark, targets)).vectors == 6000
+    assert recall(compressed.search(ask(spark, questions)), questions, targets) >= 0.9
+
+    fetched, around = [], LookupTable.around
+
+    def noting_codes(table, wanted):
+        scan = around(table, wanted)
+        if table.key == "shelf":
+            fetched.append(values(scan.groupBy("shelf").count(), "count"))
+        return scan
+
+    monkeypatch.setattr(LookupTable, "around", noting_codes)
+    assert hits(compressed.search(ask(spark, targets[:1]))) == plain_hits(targets[:1], targets)
+    assert compressed.search(ask(spark, -targets[:1])).count() == 3
+    crowded, ordinary = fetched
+    assert sum(crowded) > 2000 and max(crowded) < 600 and 400 <= sum(ordinary) < 1000
+
+
+def test_a_growing_store_learns_again_and_survives_a_stop(spark, root, monkeypatch):
+    targets, questions = clustered(1500, seed=3), clustered(40, seed=4)
+    compressed = CompressedStore(spark, root, Quantizer(16, 2), scanned_codes=200)
+    for known in (1, 1000):
+        compressed.extend(store(spark, targets[:known]))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(code_index.CodeIndex, "add_unseen", lambda *_: 1 / 0)
+        compressed.extend(store(spark, targets))
+    assert compressed.size().vectors == 1000
+    for offered in (targets, []):
+        compressed.extend(store(spark, offered))
+    assert compressed.size().vectors == 1500
+    assert recall(compressed.search(ask(spark, questions), limit=20), questions, targets) >= 0.9
+
+
 def test_the_compressed_sample_gives_the_exact_hits_with_their_texts(spark, data_dir, sql):
     found = rows(compressed_vector_search(spark, data_dir))
     texts = "(SELECT vector_id, chunk FROM document_vectors)"
