@@ -5,12 +5,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbwatch.functions.clock import WINDOW_SECONDS
 from kerbwatch.operators import metrics, surges
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import staged
 from kerbwatch.sources import catalog, schemas
 from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
+from kerbwatch.streaming.job import StreamJob, per_numbered_batch
 
 
 def detect_surges(events: DataFrame, target: str, detector: Detector = Detector()) -> Table:
@@ -26,9 +28,12 @@ def detect_in_catalog(
     """Keep the catalog tables ``<prefix>ride_events`` and ``<prefix>zone_anomalies`` filled.
 
     Each call adds the ``events`` that the first doesn't hold yet, looking only at its rows of their
-    times. A new event can change its window and every band after it, so the second is replaced, and
-    always equals a batch run over the first. Returns the second's name. For tables that fill by
-    themselves, see ``streaming.handover`` and ``streaming.dispatching.run_live``.
+    times. Only the rows appended since the last call, here or through SQL, are then tallied into
+    stored window metrics. A new event can change every band after its window, so the second table
+    is replaced from those metrics. It equals a batch run over the first, which may only grow.
+
+    Returns the second's name. For tables that fill by themselves, see ``streaming.handover`` and
+    ``streaming.dispatching.run_live``.
     """
     spark = events.sparkSession
     event_name, surge_name = f"{prefix}ride_events", f"{prefix}zone_anomalies"
@@ -39,7 +44,10 @@ def detect_in_catalog(
         same_times = F.col("event_ts").between(*span) | F.isnull("event_ts")
         offered = offered.exceptAll(held.where(same_times))
     catalog.insert_into(offered, event_name)
-    found = surges.detect(spark.table(event_name), detector)
+    seconds = detector.window_seconds
+    store = MetricsStore(spark, f"{location}/windows_{seconds}s", seconds)
+    store.follow(spark.readStream.table(event_name)).catch_up()
+    found = surges.detect_among(store.table.read(), spark.table(event_name), detector)
     catalog.replace_table_as(found, surge_name, f"{location}/zone_anomalies")
     return surge_name
 
@@ -54,6 +62,7 @@ class MetricsStore:
 
     spark: SparkSession
     path: str
+    window_seconds: int = WINDOW_SECONDS
 
     @property
     def table(self) -> Table:
@@ -66,9 +75,15 @@ class MetricsStore:
         path, keys = f"{self.path}/tallies", [*WINDOW_KEY, "vehicle_id", "load_no"]
         return AppendLog(self.spark, path, schemas.VEHICLE_TALLY, keys, period_days=7)
 
+    def follow(self, events: DataFrame) -> StreamJob:
+        """The job that applies each batch of a stream as a load, under the batch's number."""
+        stage = per_numbered_batch(events, self.apply_load, f"{self.path}/checkpoint")
+        return StreamJob([stage], self.table)
+
     def apply_load(self, events: DataFrame, load_no: int) -> None:
         """Add a load of events. Applying the same ``load_no`` again changes nothing."""
-        tallies = metrics.vehicle_tallies(events).withColumn("load_no", F.lit(load_no))
+        tallies = metrics.vehicle_tallies(events, self.window_seconds)
+        tallies = tallies.withColumn("load_no", F.lit(load_no))
         if not self.table.exists():
             self._tallies.append_unseen(tallies)
             self.table.replace(self._summed(self._tallies.read()))

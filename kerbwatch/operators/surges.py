@@ -27,7 +27,11 @@ def score(windows: DataFrame, detector: Detector, over: str = BY_ZONE_AND_TIME)
 
 def detect(events: DataFrame, detector: Detector = Detector()) -> DataFrame:
     """The windows in which a zone's drop-offs lie above its band, with their metrics."""
-    windows = metrics.window_metrics(events, detector.window_seconds)
+    return detect_among(metrics.window_metrics(events, detector.window_seconds), events, detector)
+
+
+def detect_among(windows: DataFrame, events: DataFrame, detector: Detector) -> DataFrame:
+    """The surges among measured ``windows``. Only a seasonal detector reads their ``events``."""
     if detector.seasonal:
         filled = metrics.fill_gaps(windows, events, detector.window_seconds)
         scored = seasonal.score_decomposed(filled, detector).where("dropoff_count > 0")

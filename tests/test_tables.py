@@ -4,9 +4,9 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 
-from kerbwatch.jobs.detection import detect_in_catalog
+from kerbwatch.jobs.detection import MetricsStore, detect_in_catalog
 from kerbwatch.operators import surges
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import checkpointed, scratch_root, scratch_scope, staged
@@ -115,6 +115,32 @@ def test_a_catalog_surge_is_revised_when_its_window_gains_events(spark, root):
     assert spark.table(name).isEmpty()
 
 
+def test_each_catalog_event_is_tallied_once_whoever_adds_it(spark, root, monkeypatch):
+    detector, log = Detector(min_history=2), series([3, 3, 9, 3, 90])
+    loads, apply_load = [], MetricsStore.apply_load
+
+    def stopping_after_the_second(store, events, load_no):
+        loads.append((load_no, events.count()))
+        apply_load(store, events, load_no)
+        if len(loads) == 2:
+            raise OSError("stopped before the load was marked as done")
+
+    def offer(events):
+        return detect_in_catalog(frame(spark, "ride_events", events), "tallied_", root, detector)
+
+    monkeypatch.setattr(MetricsStore, "apply_load", stopping_after_the_second)
+    offer(log[:10])
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        offer(log[:30])
+    catalog.insert_into(frame(spark, "ride_events", log[30:]), "tallied_ride_events")
+    assert values(spark.table(offer([])), "dropoff_count") == [9, 90]
+    assert loads == [(0, 10), (1, 20), (1, 20), (2, 78)]
+
+
+def test_a_catalog_without_events_has_no_surges(spark, root):
+    assert spark.table(detect_in_catalog(frame(spark, "ride_events", []), "none_", root)).isEmpty()
+
+
 def test_a_name_that_belongs_to_another_folder_is_refused(spark, root):
     AppendLog(spark, f"{root}/50% it's", TIMED, ["key"], name="contested").declare()
     with pytest.raises(ValueError, match="another table"):
