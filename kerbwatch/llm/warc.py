@@ -46,7 +46,8 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
 
     Records are found by their version line, because a damaged file's declared lengths can't be
     trusted. Every byte belongs to one record: what has lost its version line joins the record
-    before it, or forms one without ids at offset 0. An empty file has no records.
+    before it, or forms one without ids at offset 0. An empty file is one such record of no bytes,
+    so that its loss shows too. A folder without archives gives no rows.
     """
     folders.require(spark, folder)
     root = folders.full_uri(spark, folder).rstrip("/")
@@ -54,9 +55,8 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     files = spark.read.load(
         folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True
     )
-    splits = files.where("length > 0").selectExpr(
-        "_metadata.file_path", "length", f"explode(sequence(0L, length - 1, {split_bytes}L))"
-    )
+    firsts = f"explode(sequence(0L, greatest(length - 1, 0), {split_bytes}L))"
+    splits = _lengths(files).selectExpr("uri", "length", firsts)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,9 +75,18 @@ def read_records(spark: SparkSession, folder: str, split_bytes: int = 64 << 20)
     return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORD))
 
 
+def _lengths(files: DataFrame) -> DataFrame:
+    """(uri, length) of ``files``. A scan skips empty ones, so they are taken from its listing."""
+    uri = "regexp_replace(file_path, '/+', '/') AS uri"
+    listing = pa.table({"file_path": pa.array(folders.listed_files(files), pa.string())})
+    scanned = files.select("_metadata.file_path", "length").selectExpr(uri, "length")
+    listed = files.sparkSession.createDataFrame(listing).selectExpr(uri)
+    return listed.join(scanned, "uri", "left").fillna({"length": 0})
+
+
 def _records(file: pa.NativeFile, size: int, split: range, zipped: bool) -> Iterator[tuple]:
     """The records that begin in ``split``; the last is followed to its end."""
-    start, fields, digest = None, (), hashlib.sha256()
+    start, fields, digest = None if size else 0, _fields(b""), hashlib.sha256()
     for offset, header, data in _pieces(file, size, split.start, zipped):
         if header is not None:
             if start is not None:

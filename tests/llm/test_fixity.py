@@ -53,11 +53,16 @@ def test_records_are_the_same_however_files_are_split(spark, tmp_path, split_byt
         for n, (data, offset) in enumerate(zip(records, accumulate(map(len, records), initial=0)))
     ]
     expected.append(("junk.warc", 0, 4, None, None, hashlib.sha256(b"junk").digest()))
+    expected.append(("empty.warc", 0, 0, None, None, hashlib.sha256().digest()))
     folder = write(tmp_path, {**archives, "junk.warc": [b"junk"], "empty.warc": [], "a.txt": plain})
     found = read_records(spark, folder, split_bytes).toArrow().to_pylist()
     assert bag(row.values() for row in found) == bag(expected)
 
 
+def test_a_folder_without_archives_has_no_records(spark, root):
+    assert read_records(spark, root).isEmpty()
+
+
 def test_the_audit_locates_every_kind_of_damage(spark, tmp_path):
     sound = [record(n) for n in range(10, 70)]
     size = len(sound[0])
@@ -70,7 +75,8 @@ def test_the_audit_locates_every_kind_of_damage(spark, tmp_path):
         "longer.warc": [*sound, record(99)],
     }
     primary = {**dict.fromkeys(replica, sound), "lost.warc": sound[:1]}
-    replica["stray.warc"] = sound[:1]
+    primary |= {"empty.warc": [], "lost empty.warc": []}
+    replica |= {"empty.warc": [], "stray.warc": sound[:1]}
     for name, archives in (("a", primary), ("b", replica)):
         build_trees(
             read_records(spark, write(tmp_path / name, archives)), f"{tmp_path}/{name}-trees"
@@ -99,6 +105,8 @@ def test_the_audit_locates_every_kind_of_damage(spark, tmp_path):
             ("longer.warc", "extra", 60, 60),
             ("lost.warc", "missing", 0, None),
             ("stray.warc", "extra", 0, 0),
+            ("empty.warc", "intact", None, None),
+            ("lost empty.warc", "missing", 0, None),
         ]
     )
 
