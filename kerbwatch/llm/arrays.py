@@ -113,9 +113,13 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
     return mixed(hashes)
 
 
-def min_hashes(shingles: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
-    """For each of ``count`` hash functions, its least value in each run that ``starts`` marks."""
+def permuted(shingles: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The values of the ``shingles`` under each of ``count`` hash functions."""
     values = shingles.astype(np.uint32)
     multipliers = mixed(np.arange(1, count + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-    for multiplier in multipliers:
-        yield np.minimum.reduceat(values * multiplier, starts)
+    return (values * multiplier for multiplier in multipliers)
+
+
+def min_hashes(shingles: np.ndarray, starts: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """For each of ``count`` hash functions, its least value in each run that ``starts`` marks."""
+    return (np.minimum.reduceat(values, starts) for values in permuted(shingles, count))

@@ -8,13 +8,13 @@ that bound holds for any length of document, and wherever in it the item's shing
 
 Items often share a stem, such as the wording of a question. Each is therefore sketched by its rarer
 shingles, enough of them that a leak must hold some, and a stem alone makes nothing a candidate.
+
+The benchmark is measured first. The index of a small one is broadcast, and the documents are then
+scanned once and never shuffled. That of a large one is a table, which ``leak_join`` joins.
 """
 
-import math
-import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -23,55 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.llm import arrays
-from kerbwatch.llm.rows import ROW_KEY, per_worker, row_key, texts_of
-from kerbwatch.session import scratch_folder, scratch_scope, staged
-
-_LEAKS = f"key {ROW_KEY}, item_id bigint, shared_shingles bigint, item_shingles bigint"
-_INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_WORD = 512, 8
-# A shingle that more items than this have is common.
-_RARE_ITEMS = 4
-
-# Scripts that don't separate words (Thai, Lao, Myanmar, Khmer, kana and Han), and their full-width
-# punctuation. In UTF-8 each has a byte beyond the narrow ones.
-_UNSPACED = re.compile(
-    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]"
-)
-_WIDE_MARKS = re.compile(r"[\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]")
-_NARROW_BYTES = bytes(range(0xE0))
-
-
-@dataclass(frozen=True)
-class Containment:
-    """An item has leaked into a document that holds ``threshold`` of its distinct shingles.
-
-    Shingles are runs of ``shingle_words`` lower-cased words, and any ASCII character but a letter
-    or digit separates words. In scripts without spaces each character is a word. An item with fewer
-    words than a shingle is one shingle of its own length.
-
-    A leak at the threshold escapes the index with ``miss_probability`` at most. The benchmark is
-    indexed and broadcast one block of about ``block_bytes`` at a time, and each block costs one
-    scan of the documents.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_probability: float = 1e-6
-    block_bytes: int = 64 << 20
-
-    def __post_init__(self):
-        if not 0 < self.threshold <= 1 or not 0 < self.miss_probability < 1:
-            raise ValueError("threshold and miss_probability must lie between 0 and 1")
-        if self.shingle_words < 1:
-            raise ValueError("shingle_words must be positive")
-
-    def spare(self, shingles: int) -> int:
-        """How many of an item's ``shingles`` a leak may lack."""
-        return shingles - math.ceil(self.threshold * shingles - 1e-9)
+from kerbwatch.llm.containment import LEAKS, Containment, Item, normalised, shingles_of, stretches
+from kerbwatch.llm.leak_join import joined_leaks
+from kerbwatch.llm.rows import per_worker, row_key, texts_of
+from kerbwatch.session import staged
 
-    def hashes_needed(self, sketched: int, spare: int, stretch: int) -> int:
-        """A hash finds a leak if the least sketched shingle is shared and least in its stretch."""
-        jaccard = (sketched - spare) / (sketched + stretch - 1)
-        return math.ceil(math.log(self.miss_probability, 1 - jaccard)) if jaccard < 1 else 1
+# At the worst, every second byte of an item begins a word, whose shingle takes eight more.
+_INDEX_BYTES_PER_ITEM, _INDEX_BYTES_PER_BYTE = 512, 5
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
@@ -102,39 +60,17 @@ def drop_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
 
 
 def _leaks(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    spark = docs.sparkSession
     texts = texts_of(docs).select(row_key().alias("key"), F.col("text").cast("binary"))
-
-    found = []
-    for block in _blocks(items, rule):
-        found.append(scratch_folder(spark, "leaks"))
-        with scratch_scope():
-            indexes = per_worker(spark, [_Index(own, width, rule) for width, own in block.items()])
-            texts.mapInArrow(partial(_search, indexes), _LEAKS).write.parquet(found[-1])
-    return spark.read.schema(_LEAKS).parquet(*found)
-
-
-def _blocks(items: DataFrame, rule: Containment) -> Iterator[dict[int, list[tuple]]]:
-    """The items as (id, normalised text), each block by the width of their shingles."""
-    rows = items.select(F.col("item_id").cast("bigint"), F.col("text").cast("binary"))
-    block, size = defaultdict(list), 0
-    for item_id, raw in rows.where("text IS NOT NULL").toLocalIterator():
-        text = _normalised(bytes(raw))
-        if words := len(text.split()):
-            block[min(words, rule.shingle_words)].append((item_id, text))
-            size += len(text) + words * _INDEX_BYTES_PER_WORD + _INDEX_BYTES_PER_ITEM
-        if size >= rule.block_bytes:
-            yield block
-            block, size = defaultdict(list), 0
-    if block:
-        yield block
-
-
-def _normalised(text: bytes) -> bytes:
-    lower = text.decode(errors="replace").lower()
-    if text.translate(None, _NARROW_BYTES):
-        lower = _UNSPACED.sub(r" \g<0> ", _WIDE_MARKS.sub(" ", lower))
-    return lower.encode().translate(arrays.SPLIT_AT_PUNCTUATION)
+    written = items.where("text IS NOT NULL").selectExpr("bigint(item_id)", "binary(text)")
+    size = F.length("text").cast("bigint") * _INDEX_BYTES_PER_BYTE + _INDEX_BYTES_PER_ITEM
+    if (written.agg(F.sum(size)).first()[0] or 0) > rule.block_bytes:
+        return joined_leaks(texts, written, rule)
+    by_width = defaultdict(list)
+    for item_id, raw in written.collect():
+        text = normalised(bytes(raw))
+        by_width[rule.width(text)].append((item_id, text))
+    indexes = [_Index(own, width, rule) for width, own in by_width.items() if width]
+    return texts.mapInArrow(partial(_search, per_worker(docs.sparkSession, indexes)), LEAKS)
 
 
 def _search(
@@ -142,7 +78,7 @@ def _search(
 ) -> Iterator[pa.RecordBatch]:
     """The confirmed leaks in batches of (key, text)."""
     for batch in arrays.small_batches(batches):
-        texts = [_normalised(text) for text in batch["text"].to_pylist()]
+        texts = [normalised(text) for text in batch["text"].to_pylist()]
         words = arrays.word_hashes(texts)
         if leaks := [leak for index in indexes() for leak in index.leaks(texts, *words)]:
             owners, *figures = (pa.array(column, pa.int64()) for column in zip(*leaks))
@@ -150,17 +86,6 @@ def _search(
             yield pa.record_batch([batch["key"].take(owners), *figures], names)
 
 
-def _shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all shingles of some texts in order, and how many each text has."""
-    sizes = np.maximum(np.diff(bounds) - width + 1, 0)
-    text, offset = arrays.enumerated(sizes)
-    return arrays.shingle_hashes(words, width)[bounds[text] + offset], sizes
-
-
-def _count_in(present: np.ndarray, wanted: np.ndarray) -> int:
-    return np.count_nonzero(present.take(np.searchsorted(present, wanted), mode="clip") == wanted)
-
-
 class _Partition:
     """The sketched sets of more than half of ``stretch`` shingles, up to all: a table per hash."""
 
@@ -176,8 +101,7 @@ class _Partition:
         self, shingles: np.ndarray, sizes: np.ndarray
     ) -> Iterator[tuple[int, list[int]]]:
         """Texts, each with items that have the same minhash as one of its stretches."""
-        text, number = arrays.enumerated(-(-sizes // self.stretch))
-        starts = arrays.bounds_of(sizes)[text] + number * self.stretch
+        text, starts = stretches(sizes, self.stretch)
         sketches = arrays.min_hashes(shingles, starts, len(self.values))
         for values, items, sketch in zip(self.values, self.items, sketches):
             firsts = np.searchsorted(values, sketch)
@@ -190,19 +114,16 @@ class _Partition:
 class _Index:
     """Items with one ``width`` of shingle: their size partitions, their sets and their texts."""
 
-    def __init__(self, items: list[tuple[int | None, bytes]], width: int, rule: Containment):
-        self.width, self.rule = width, rule
-        self.ids, self.texts = zip(*items)
-        shingles, sizes = _shingles(*arrays.word_hashes(self.texts), width)
+    def __init__(self, items: list[Item], width: int, rule: Containment):
+        self.items, self.width, self.rule = items, width, rule
+        shingles, sizes = shingles_of(*arrays.word_hashes([text for _, text in items]), width)
         self.sets = [np.unique(own) for own in np.split(shingles, np.cumsum(sizes)[:-1])]
         known, holders = np.unique(np.concatenate(self.sets), return_counts=True)
         sketched, hashes = defaultdict(dict), defaultdict(int)
         for item, own in enumerate(self.sets):
-            counts, spare = holders[np.searchsorted(known, own)], rule.spare(len(own))
-            size = min(max(int((counts <= _RARE_ITEMS).sum()), spare + spare // 4 + 1), len(own))
-            stretch = 1 << (size - 1).bit_length()
-            sketched[stretch][item] = own[np.argsort(counts, kind="stable")[:size]]
-            hashes[stretch] = max(hashes[stretch], rule.hashes_needed(size, spare, stretch))
+            sketch = rule.sketch(own, holders[np.searchsorted(known, own)])
+            sketched[sketch.stretch][item] = sketch.shingles
+            hashes[sketch.stretch] = max(hashes[sketch.stretch], sketch.hashes)
         self.partitions = [_Partition(size, sets, hashes[size]) for size, sets in sketched.items()]
 
     def candidates(self, shingles: np.ndarray, sizes: np.ndarray) -> dict[int, set[int]]:
@@ -215,16 +136,11 @@ class _Index:
 
     def leaks(self, texts: list[bytes], words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Candidates are tested on the stored hashes, and those that pass on the words."""
-        shingles, sizes = _shingles(words, bounds, self.width)
+        shingles, sizes = shingles_of(words, bounds, self.width)
         starts = arrays.bounds_of(sizes)
         for owner, items in self.candidates(shingles, sizes).items():
             hashed = np.sort(shingles[starts[owner] : starts[owner + 1]])
-            if likely := [item for item in items if self._holds(hashed, self.sets[item])]:
-                compared = [texts[owner], *(self.texts[item] for item in likely)]
-                present, *sets = arrays.exact_shingles(compared, self.width)
-                for item, wanted in zip(likely, sets):
-                    if self._holds(present, wanted):
-                        yield owner, self.ids[item], _count_in(present, wanted), len(wanted)
-
-    def _holds(self, present: np.ndarray, wanted: np.ndarray) -> bool:
-        return len(wanted) - _count_in(present, wanted) <= self.rule.spare(len(wanted))
+            likely = [self.items[n] for n in items if self.rule.holds(hashed, self.sets[n])]
+            if likely:
+                for leak in self.rule.confirmed(texts[owner], likely, self.width):
+                    yield owner, *leak

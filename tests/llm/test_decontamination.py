@@ -6,10 +6,13 @@ from itertools import product
 
 import pytest
 
-from kerbwatch.llm import arrays, decontamination, queries
+from kerbwatch.llm import arrays, containment, decontamination, leak_join, queries
 from kerbwatch.llm.decontamination import Containment, drop_leaks, find_leaks
+from kerbwatch.llm.rows import row_key
 from tests.llm.support import bag, corpus, edited, prose, sample, unspaced
 
+JOINED = Containment(block_bytes=1 << 18)
+
 
 @cache
 def words_of(text: str | None) -> list[str]:
@@ -58,7 +61,7 @@ def planted():
     return docs, [*items, (None, items[1][1]), items[2]]
 
 
-@pytest.mark.parametrize("block_bytes", [5000, 1 << 20])
+@pytest.mark.parametrize("block_bytes", [8, 5000, 1 << 20])
 def test_planted_and_odd_rows(spark, planted, block_bytes):
     docs, items = planted
     expected = brute_force(docs, items)
@@ -69,18 +72,42 @@ def test_planted_and_odd_rows(spark, planted, block_bytes):
     ) == bag(expected)
 
 
-def test_a_stem_that_items_share_makes_no_candidates_and_hides_no_leak(spark):
+@pytest.fixture(scope="module")
+def stemmed():
+    """Items that begin alike, and a clean text that has their stem."""
     stem = "which of the following statements is true about the"
     items = [(n, f"{stem} topic{n} {prose(n, 3 + n % 20)}") for n in range(2000)]
+    return items, f"{prose(5000, 300)} {stem} weather {prose(5001, 300)}"
+
+
+@pytest.mark.parametrize("rule", [Containment(), JOINED])
+def test_a_stem_that_items_share_makes_no_candidates_and_hides_no_leak(spark, stemmed, rule):
+    items, clean = stemmed
     index = decontamination._Index([(n, text.encode()) for n, text in items], 5, Containment())
-    clean = f"{prose(5000, 300)} {stem} weather {prose(5001, 300)}"
-    hashed = decontamination._shingles(*arrays.word_hashes([clean.encode()]), 5)
+    hashed = containment.shingles_of(*arrays.word_hashes([clean.encode()]), 5)
     assert not index.candidates(*hashed)
 
     docs = [(n, f"{clean} {text.rsplit(' ', n % 7)[0]}") for n, text in items[:140]]
     expected = brute_force(docs, items)
     assert 50 < len(expected) < 120
-    assert bag(find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"))) == bag(expected)
+    found = find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"), rule)
+    assert bag(found) == bag(expected)
+
+
+def test_clean_texts_send_next_to_nothing_into_the_join(spark, stemmed):
+    items, clean = stemmed
+    written = corpus(spark, items, "item_id").selectExpr("item_id", "binary(text)")
+    shingled = leak_join._shingled(written, JOINED).selectExpr("*", "item_id AS item")
+    texts = corpus(spark, [(n, f"{clean} {prose(9000 + n, 400)}") for n in range(20)])
+    keyed = texts.select(row_key().alias("key"), texts.text.cast("binary"))
+    assert leak_join._probes(keyed, leak_join._sketched(shingled, JOINED), JOINED).count() < 100
+
+
+def test_a_text_with_a_whole_benchmark_is_confirmed_in_bundles(spark, stemmed):
+    items = stemmed[0][: 3 * leak_join.BUNDLE_ITEMS]
+    docs = [(1, " ".join(text for _, text in items))] * 2
+    found = find_leaks(corpus(spark, docs), corpus(spark, items, "item_id"), JOINED)
+    assert bag(found) == bag(brute_force(docs, items)) and found.count() == 2 * len(items)
 
 
 def test_clean_rows_stay_with_their_columns(spark, planted):
@@ -95,6 +122,9 @@ def test_empty_tables(spark, planted):
     docs, items = corpus(spark, planted[0]), corpus(spark, planted[1], "item_id")
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
     assert find_leaks(docs.where("doc_id = 16"), items).count() == 0
+    nothing_fits = Containment(block_bytes=0)
+    assert find_leaks(docs.where("doc_id = 16"), items, nothing_fits).isEmpty()
+    assert find_leaks(docs, items.where("item_id = 21"), nothing_fits).isEmpty()
 
 
 def test_the_sample_corpus(spark, data_dir):
