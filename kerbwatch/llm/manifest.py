@@ -64,15 +64,7 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     rows are leaves of their own. Other columns are ignored, and an empty table has no manifest
     rows.
     """
-    digests = docs.select(
-        F.col("source").cast("string"),
-        F.col("doc_id").cast("bigint").alias("tag"),
-        layout.leaf().alias("digest"),
-    )
-    leaves = ranked(digests, "source", "tag", "digest")
-    sources = _Forest(leaves, layout)
-    subroots = sources.roots.selectExpr("0 AS dataset", "tree AS tag", "digest")
-    crown = _Forest(ranked(subroots, "dataset", "tag"), layout)
+    leaves, sources, crown = _trees(docs, layout)
 
     # Root, subroot and source travel behind each proof, so no join has to bring them to the leaves.
     upper = crown.proofs(crown.roots.selectExpr("tree", "digest AS proof"))
@@ -93,6 +85,37 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
     )
 
 
+def root_of(docs: DataFrame, layout: Layout = Layout()) -> str | None:
+    """The root of the manifest of ``docs``, or None if there is no row.
+
+    It takes the forward sweeps alone, and no stored manifest has to be trusted: a copy is whole and
+    unchanged exactly if this equals the published root.
+    """
+    top = _trees(docs, layout)[-1].roots.select("digest").first()
+    return top.digest if top else None
+
+
+def differences(docs: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    """(doc_id, changed, missing, extra): the ids at which a whole copy departs from its manifest.
+
+    Each figure counts rows, so one of two equal rows can be missing, and a row copied twice is
+    extra; ``verify`` sees neither. Rows without an id can't be paired, so a changed one is both
+    missing and extra. An intact copy gives no rows, and only digests are shuffled.
+    """
+    found = docs.select(F.col("doc_id").cast("bigint"), layout.leaf(), F.lit(-1))
+    both = manifest.select("doc_id", "leaf", F.lit(1).alias("owed")).union(found)
+    unsettled = both.groupBy("doc_id", "leaf").agg(F.sum("owed").alias("owed")).where("owed != 0")
+    by_id = unsettled.groupBy("doc_id").agg(
+        F.expr("sum(greatest(owed, 0)) AS lacking"), F.expr("sum(greatest(-owed, 0)) AS unknown")
+    )
+    return by_id.selectExpr(
+        "doc_id",
+        "if(doc_id IS NULL, 0, least(lacking, unknown)) AS changed",
+        "lacking - changed AS missing",
+        "unknown - changed AS extra",
+    )
+
+
 def fold(leaf: Column | str, proof: Column | str) -> Column:
     """The root to which ``proof`` leads from ``leaf``."""
     return F.aggregate(
@@ -130,6 +153,19 @@ def verify(docs: DataFrame, manifest: DataFrame, layout: Layout = Layout()) -> D
     )
 
 
+def _trees(docs: DataFrame, layout: Layout) -> tuple[DataFrame, "_Forest", "_Forest"]:
+    """The ranked leaves, the trees of their sources, and the one tree above those."""
+    digests = docs.select(
+        F.col("source").cast("string"),
+        F.col("doc_id").cast("bigint").alias("tag"),
+        layout.leaf().alias("digest"),
+    )
+    leaves = ranked(digests, "source", "tag", "digest")
+    sources = _Forest(leaves, layout)
+    subroots = sources.roots.selectExpr("0 AS dataset", "tree AS tag", "digest")
+    return leaves, sources, _Forest(ranked(subroots, "dataset", "tag"), layout)
+
+
 class _Forest:
     """One tree for each group of ``ranked`` rows of (digest, tag)."""
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kerbwatch.llm.manifest import Layout, build_manifest, verify
+from kerbwatch.llm.manifest import Layout, build_manifest, differences, root_of, verify
 from kerbwatch.llm.ranks import in_order, ranked
 from kerbwatch.llm.time_forward import MessageQueue
 from tests.llm.plain import leaf_of, manifest_of
@@ -58,11 +58,27 @@ def test_only_changed_and_unknown_rows_fail(spark):
     assert tuple(found[99]) == (99, None, None, None, None, None, False) and len(found) == len(copy)
 
 
+def test_lost_and_doubled_rows_change_the_root_and_are_located(spark):
+    rows = [(n, "ab"[n % 2], "en", 5, f"text {n}") for n in range(8)]
+    rows += [rows[0], (None, "a", None, None, "no id")]
+    manifest = build_manifest(documents(spark, rows))
+    assert root_of(documents(spark, rows[::-1])) == manifest.first().root
+    assert differences(documents(spark, rows), manifest).isEmpty()
+
+    thinned = documents(spark, [*rows[:7], rows[1]])
+    assert all(row.verified for row in verify(thinned, manifest).collect())
+    assert root_of(thinned) != manifest.first().root
+    copy = [*rows[:6], rows[1], (*rows[6][:4], None), (*rows[9][:4], ""), (99, *rows[0][1:])]
+    assert bag(differences(documents(spark, copy), manifest)) == bag(
+        [(0, 0, 1, 0), (1, 0, 0, 1), (6, 1, 0, 0), (7, 0, 1, 0), (99, 0, 0, 1), (None, 0, 1, 1)]
+    )
+
+
 def test_a_lone_document_is_the_root_and_no_document_gives_no_rows(spark):
     row = (1, None, None, None, None)
     leaf, nothing = leaf_of(row), documents(spark, [])
     assert entries(build_manifest(documents(spark, [row]))) == [(1, None, 0, leaf, leaf, leaf, [])]
-    assert verify(nothing, build_manifest(nothing)).isEmpty()
+    assert verify(nothing, build_manifest(nothing)).isEmpty() and root_of(nothing) is None
 
 
 def test_the_queue_merges_stored_and_sent_messages_and_refuses_the_past():
