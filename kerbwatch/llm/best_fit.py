@@ -41,6 +41,14 @@ class Slots(NamedTuple):
     first_offset: int
 
 
+class Fill(NamedTuple):
+    """A packing's ``sequences``, the number that no packing gets below, and its used places."""
+
+    sequences: int
+    lower_bound: int
+    tokens: int
+
+
 def cut_pieces(
     docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = CAPACITY
 ) -> DataFrame:
@@ -129,6 +137,36 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
+def fewest_sequences(histogram: Mapping[int, int], capacity: int = CAPACITY) -> int:
+    """A lower bound on the sequences of any packing of ``histogram`` (Martello and Toth, 1990).
+
+    No two pieces of over half the capacity share a sequence. And if only the pieces from some least
+    length on are counted, the room beside a piece that leaves less than that is wasted.
+    """
+
+    def places_needed(least: int) -> int:
+        return sum(
+            count * (capacity if capacity - length < least else length)
+            for length, count in histogram.items()
+            if length >= least
+        )
+
+    alone = sum(count for length, count in histogram.items() if 2 * length > capacity)
+    places = max((places_needed(n) for n in histogram if 2 * n <= capacity), default=0)
+    return max(alone, -(-places // capacity))
+
+
+def fill(packed: DataFrame, capacity: int = CAPACITY) -> Fill:
+    """How close ``packed`` pieces come to the best possible packing; all zeros if there is none."""
+    lengths = packed.groupBy("length").agg(F.count("*"), F.max("sequence_id")).take(capacity)
+    histogram = {length: count for length, count, _ in lengths}
+    return Fill(
+        sequences=max((last + 1 for *_, last in lengths), default=0),
+        lower_bound=fewest_sequences(histogram, capacity),
+        tokens=sum(length * count for length, count in histogram.items()),
+    )
+
+
 def sequences(packed: DataFrame) -> DataFrame:
     """(sequence_id, doc_ids, lengths, ids): the ``packed`` pieces of ``cut_pieces``, joined up.
 

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from kerbwatch.llm import encoders, queries
+from kerbwatch.llm import best_fit, encoders, queries
 from kerbwatch.llm.best_fit import ID_TYPE, cut_pieces, pack, plan_slots, sequences
 from kerbwatch.llm.encoders import load_encoder
 from tests.llm.support import AWKWARD, AWKWARD_TEXTS, bag, corpus, prose, sample, whole_encoding
@@ -71,6 +71,29 @@ def test_the_plan_places_pieces_as_best_fit_decreasing_does(lengths):
     assert [filled[n] for n in range(len(filled))] == one_by_one(lengths, 20)
 
 
+def optimum(lengths: list[int], capacity: int, loads: tuple[int, ...] = ()) -> int:
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    joined = [(*loads[:n], load + first, *loads[n + 1 :]) for n, load in enumerate(loads)]
+    fitting = (each for each in [*joined, (*loads, first)] if max(each) <= capacity)
+    return min(optimum(rest, capacity, each) for each in fitting)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.integers(1, 12), max_size=8))
+def test_the_lower_bound_lies_between_the_volume_and_the_optimum(lengths):
+    bound = best_fit.fewest_sequences(Counter(lengths), 12)
+    assert sum(lengths) / 12 <= bound <= optimum(lengths, 12)
+
+
+def test_room_that_nothing_fits_raises_the_lower_bound(spark):
+    pieces = spark.range(12).selectExpr("id AS doc_id", "0 AS piece", "if(id < 6, 7L, 4L) length")
+    packed = pack(pieces, 10)
+    assert best_fit.fill(packed, 10) == (9, 9, 66)
+    assert best_fit.fill(packed.limit(0), 10) == (0, 0, 0)
+
+
 def test_the_plan_of_a_trillion_pieces_is_small():
     dice = random.Random(1)
     histogram = {length: dice.randrange(2 * 10**9) for length in range(1, 1025)}
