@@ -29,7 +29,7 @@ _FILTER_SHIFTS = (40, 46, 52, 58)
 
 
 def joined_leaks(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    """The ``LEAKS`` of ``items`` (item_id, text) in ``texts`` (key, text); both texts are binary."""
+    """The ``LEAKS`` of ``items`` (item_id, text) in ``texts`` (key, text), all of them binary."""
     shingled = staged(_shingled(items, rule).withColumn("item", F.monotonically_increasing_id()))
     index = staged(_sketched(shingled, rule))
     postings = index.select("item", F.explode("anchors").alias("anchor"))
@@ -65,7 +65,7 @@ def _shingled(items: DataFrame, rule: Containment) -> DataFrame:
 
 
 def _sketched(shingled: DataFrame, rule: Containment) -> DataFrame:
-    """Each item's partition and anchors. Shingles count as rare or common in the whole benchmark."""
+    """Each item's partition and anchors. Shingles are counted over the whole benchmark."""
 
     def sketch(rows: Iterator[tuple]) -> Iterator[tuple]:
         for item, width, shingles, holders in rows:
