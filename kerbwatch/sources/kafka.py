@@ -37,9 +37,25 @@ AVRO_SCHEMA = json.dumps(
 _HEADER_BYTES = 5
 
 
+def _header(schema_id: int) -> Column:
+    if not 0 <= schema_id < 2**31:
+        raise ValueError(f"{schema_id} can't be the id of a schema")
+    return F.lit(schema_id.to_bytes(_HEADER_BYTES, "big"))
+
+
 def with_header(record: Column, schema_id: int) -> Column:
     """An Avro record framed for readers that look its schema up in a registry."""
-    return F.concat(F.lit(schema_id.to_bytes(_HEADER_BYTES, "big")), record)
+    return F.concat(_header(schema_id), record)
+
+
+def header_fault(value: str, schema_id: int) -> Column:
+    """Why a value isn't a record of that schema, or null. Avro itself couldn't tell."""
+    is_framed = F.startswith(value, F.lit(b"\0")) & (F.length(value) >= _HEADER_BYTES)
+    return (
+        F.when(F.startswith(value, _header(schema_id)), F.lit(None))
+        .when(is_framed, "other_schema")
+        .otherwise("malformed")
+    )
 
 
 def without_header(value: str) -> Column:
@@ -68,13 +84,21 @@ def timed_records(events: DataFrame, schema_id: int | None = None) -> DataFrame:
 
 
 def decode(records: DataFrame, schema_id: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """The events in ``records``, and the records that don't hold a whole event, with the reason."""
+    """The events in ``records``, and the records that don't hold a whole event, with the reason.
+
+    Avro written under another id than ``schema_id`` could decode to wrong values, so it is rejected
+    as ``other_schema``. Its key and value are kept, and can be decoded again with their own id.
+    """
     if schema_id is None:
         checked = uploads.check_lines(records.selectExpr("key", "value", "string(value) AS line"))
     else:
-        event = from_avro(without_header("value"), AVRO_SCHEMA, {"mode": "PERMISSIVE"})
-        checked = records.select("key", "value", F.inline_outer(F.array(event))).selectExpr(
-            "*", "if(event_id IS NULL, 'malformed', 'valid') AS verdict", "NULL AS field_name"
+        framed = records.select(*RECORD, header_fault("value", schema_id).alias("fault"))
+        record = F.when(F.isnull("fault"), without_header("value"))
+        event = from_avro(record, AVRO_SCHEMA, {"mode": "PERMISSIVE"})
+        checked = framed.select("*", F.inline_outer(F.array(event))).selectExpr(
+            "*",
+            "coalesce(fault, if(event_id IS NULL, 'malformed', 'valid')) AS verdict",
+            "NULL AS field_name",
         )
     events, rejected = uploads.valid_lines(checked), uploads.rejected_lines(checked)
     return conform(events, EVENT), conform(rejected, REJECTED_RECORD)

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from kerbwatch.operators import metrics
 from kerbwatch.operators.slices import ascending_slices
 from kerbwatch.sources import kafka
 from kerbwatch.sources.event_log import EventFiles
+from kerbwatch.sources.schemas import EVENT, ddl
 from kerbwatch.streaming.detection import measure_windows
 from tests.support import at, event, frame, rows, values
 
@@ -34,6 +36,23 @@ def test_the_registry_header_is_a_zero_byte_and_the_schema_id(spark):
     )
 
 
+def test_only_records_of_the_expected_schema_are_decoded(spark, monkeypatch):
+    # JSON stands in for the optional Avro codec. The corrupt records are made up for the test.
+    monkeypatch.setattr(kafka, "to_avro", lambda event, _: F.to_json(event).cast("binary"))
+    monkeypatch.setattr(
+        kafka, "from_avro", lambda record, *_: F.from_json(record.cast("string"), ddl(EVENT))
+    )
+    events = frame(spark, "ride_events", [event()])
+    unframed = "explode(array(X'', X'0000', X'0100000007', X'0000000007FF', NULL))"
+    corrupt = spark.sql(f"SELECT binary('k') AS key, {unframed} AS value")
+    records = kafka.encode(events, 7).union(kafka.encode(events, 8)).union(corrupt)
+    decoded, rejected = kafka.decode(records, 7)
+    assert sorted(values(rejected, "reject_reason")) == [*["malformed"] * 5, "other_schema"]
+    assert rows(decoded) == rows(kafka.decode(rejected, 8)[0]) == rows(events.drop("published_ts"))
+    with pytest.raises(ValueError, match="id of a schema"):
+        kafka.encode(events, 2**32)
+
+
 def by_rider(spark):
     """Two riders' events over an hour with one busy minute, stored by rider as a table has them."""
     seconds = [*range(0, 3600, 50), *[1800] * 60]
