@@ -8,6 +8,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+FILE_AGE_SETTING = "spark.kerbwatch.deliveredFileAge"
+
 _SEPARATOR = "\0"
 _ANY_AGE = "1000000d"
 
@@ -16,9 +18,11 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     """The reader of files that others deliver. It takes a new one whatever its modification time.
 
     By default Spark silently skips a file that is dated a week before the newest, as one that was
-    moved in or restored can be. The price is that the stream remembers every name.
+    moved in or restored can be. The price is that the stream remembers every name. Where files are
+    dated as they arrive, set ``FILE_AGE_SETTING`` to an age like ``30d``: older names are then
+    forgotten, and older files skipped.
     """
-    return spark.readStream.option("maxFileAge", _ANY_AGE)
+    return spark.readStream.option("maxFileAge", spark.conf.get(FILE_AGE_SETTING, _ANY_AGE))
 
 
 def located(spark: SparkSession, path: str):
