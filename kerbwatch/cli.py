@@ -39,6 +39,7 @@ from kerbwatch.streaming.dispatching import (
     Roster,
     keep_searchable,
     log_agent_actions,
+    respond_after,
     respond_to_events,
     send_requests,
     track_latency,
@@ -137,6 +138,10 @@ def _detector(args: Arguments) -> Detector:
     return Detector(**{setting.name: getattr(args, setting.name) for setting in fields(Detector)})
 
 
+def _handover(spark: SparkSession, args: Arguments) -> Handover:
+    return Handover(spark, args.root, args.table_prefix or "", _detector(args), args.slack_seconds)
+
+
 def _explainer(spark: SparkSession, args: Arguments) -> explanations.Explainer:
     index = StoredIndex(spark, f"{args.root}/index", MESSAGE_ENTRY, args.embedder.dimensions)
     chosen = index if args.index else None
@@ -215,6 +220,11 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
     """Detect, explain and dispatch continuously."""
+    handover = _handover(spark, args)
+    if args.since:
+        handover.backfill(_events(spark, args), args.since)
+    elif handover.is_done():
+        raise ValueError(f"{args.root} began with a backfill; resume it with the same --since")
     explainer, dispatcher = _explainer(spark, args), Dispatcher(args.agent, args.transport)
     explainer = replace(explainer, texts=explanations.text_table(spark, args.root))
     followed, jobs = _event_stream(spark, args)
@@ -226,16 +236,20 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
         jobs.append(keep_searchable(feed, args.root, explainer, args.table_prefix))
         jobs[-1].catch_up()
         vectors = jobs[-1].output
-    settings = _detector(args), explainer, dispatcher, args.slack_seconds, args.table_prefix
-    chain = respond_to_events(followed, vectors, _roster(spark, args), args.root, *settings)
-    jobs += [count_arrivals(followed, args.root, args.window_seconds), chain]
+    inputs = followed, vectors, _roster(spark, args)
+    if args.since:
+        jobs.append(handover.count_arrivals(followed))
+        jobs.append(respond_after(handover, *inputs, explainer, dispatcher))
+    else:
+        settings = _detector(args), explainer, dispatcher, args.slack_seconds, args.table_prefix
+        jobs.append(count_arrivals(followed, args.root, args.window_seconds))
+        jobs.append(respond_to_events(*inputs, args.root, *settings))
     _run_streams(spark, args, jobs)
 
 
 def _hand_over(spark: SparkSession, args: Arguments) -> None:
     """Score the events before a time in batch, and from there on continuously."""
-    prefix = args.table_prefix or ""
-    handover = Handover(spark, args.root, prefix, _detector(args), args.slack_seconds)
+    handover = _handover(spark, args)
     handover.backfill(_events(spark, args), args.time)
     followed, jobs = _event_stream(spark, args)
     jobs += [handover.count_arrivals(followed), handover.score_live(followed)]
@@ -342,6 +356,7 @@ _OPTIONS = {
     "root": {"help": "the folder for the job's tables"},
     "store": {"help": "a folder that compress has written"},
     "time": {"type": _instant, "help": "like 2025-04-14T18:02:30; UTC unless it has an offset"},
+    "--since": {"type": _instant, "help": "backfill up to this time, and answer later surges"},
     "--extend": {"action": "store_true", "help": "add new vectors instead of starting afresh"},
     "--candidates": {"type": int, "default": SHORTLIST, "help": "full vectors read per question"},
     "--rule": {**_MODEL, "default": CREW_ORDERS, "help": "your PythonRule or SqlRule"},
@@ -408,7 +423,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dispatch", _dispatch, "data_dir", "root", "--agent", "--transport")
     add("backfill", _backfill, *_CHAIN, "--events", "--notes")
     live = ("--events", "--uploads", *_TOPIC, "--slack-seconds", "--table-prefix", *_TRIGGER)
-    add("watch", _watch, *_CHAIN, "--vectors", *live)
+    add("watch", _watch, *_CHAIN, "--vectors", "--since", *live)
     add("hand-over", _hand_over, "data_dir", "root", "time", *_DETECTOR, *live)
     add("work-orders", _work_orders, "data_dir", "target", "--rule")
     add("build-index", _build_index, "data_dir", "root")

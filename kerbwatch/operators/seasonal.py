@@ -53,12 +53,21 @@ def score_decomposed(
     days. Like STL it runs twice: the second fit sees anomalies cut back to the first fit's band, so
     that one surge doesn't pass for a daily habit.
     """
+    return both_fits(series, detector, value).drop("first_trend", "first_remainder", "calmed")
+
+
+def both_fits(series: DataFrame, detector: Detector, value: str = "dropoff_count") -> DataFrame:
+    """Like ``score_decomposed``, plus ``first_trend``, ``first_remainder`` and ``calmed``."""
     dated = _with_calendar(series)
     first_fit = _decompose(dated.selectExpr("*", f"{value} AS _fitted"), detector, value)
     calmed = first_fit.selectExpr(
-        *dated.columns, f"least(greatest({value}, lower_bound), upper_bound) AS _fitted"
+        *dated.columns,
+        "trend AS first_trend",
+        "remainder AS first_remainder",
+        f"least(greatest({value}, lower_bound), upper_bound) AS _fitted",
     )
-    return _decompose(calmed, detector, value).drop("_day", "_hour", "_fitted")
+    second_fit = _decompose(calmed, detector, value)
+    return second_fit.drop("_day", "_hour").withColumnRenamed("_fitted", "calmed")
 
 
 def _decompose(series: DataFrame, detector: Detector, value: str) -> DataFrame:

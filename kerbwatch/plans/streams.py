@@ -98,20 +98,44 @@ def stream_zone_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_to_live(
-    spark: SparkSession, data_dir: str, until: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    until: datetime | None = None,
+    detector: Detector = Detector(),
 ) -> DataFrame:
     """The named score table after a backfill has handed over to the live detector.
 
     By default that is at ``HANDOVER_TIME`` on the day in the middle of the log.
     """
-    log = read_table(spark, data_dir, "ride_events")
-    handover = Handover(spark, scratch_folder(spark, "handover"), f"fleet_{uuid.uuid4().hex}_")
-    handover.backfill(log, until or _middle_evening(log))
+    handover = _backfilled(spark, data_dir, until, detector)
     live = handover.score_live(stream_table(spark, data_dir, "ride_events"))
     live.then(handover.raise_surges()).catch_up()
     return spark.table(handover.scores.name)
 
 
+def seasonal_backfill_to_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score table of a seasonal detector that goes live with the season a backfill learned."""
+    return backfill_to_live(spark, data_dir, detector=Detector(seasonal=True))
+
+
+def backfill_to_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The action log of the continuous chain when a backfill has spared it the warm-up."""
+    handover = _backfilled(spark, data_dir, None, Detector())
+    vectors, explainer = _searchable(spark, data_dir, handover.root)
+    log, roster = stream_table(spark, data_dir, "ride_events"), _roster(spark, data_dir)
+    job = dispatching.respond_after(handover, log, vectors, roster, explainer)
+    return _result(job).drop("hit_scores")
+
+
+def _backfilled(
+    spark: SparkSession, data_dir: str, until: datetime | None, detector: Detector
+) -> Handover:
+    log, root = read_table(spark, data_dir, "ride_events"), scratch_folder(spark, "handover")
+    handover = Handover(spark, root, f"fleet_{uuid.uuid4().hex}_", detector)
+    handover.backfill(log, until or _middle_evening(log))
+    return handover
+
+
 def _middle_evening(log: DataFrame) -> datetime:
     ends = log.selectExpr("unix_micros(min(event_ts))", "unix_micros(max(event_ts))").first()
     middle = timedelta(microseconds=sum(end or 0 for end in ends) // 2)

@@ -62,7 +62,6 @@ VEHICLE_TALLY = {
     "battery_total": "bigint",
 }
 OPEN_TALLY = {**WINDOW, "vehicle_id": "string", "dropoffs": "bigint", "battery_total": "bigint"}
-ZONE_HISTORY = {"zone": "string", "counts": "array<bigint>"}
 ARRIVED_DROPOFFS = {**WINDOW, "dropoff_count": "bigint"}
 SCORED_WINDOW = {
     **WINDOW_METRICS,

@@ -1,5 +1,7 @@
 """Continuous detection: close windows by event time, score them, and fold alerts into incidents."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,18 +102,31 @@ def _arrivals(spark: SparkSession, root: str) -> BatchLog:
     return BatchLog(spark, f"{root}/arrivals", schemas.ARRIVED_DROPOFFS, WINDOW_KEY)
 
 
-def _score_windows(
-    events: DataFrame, root: str, detector: Detector, slack_seconds: int
+class Start(NamedTuple):
+    """What a detector holds before its first event; by default nothing.
+
+    ``histories`` is the table of its scorer's state, and ``carried`` the stream of the vehicle
+    tallies of its open windows. Only a seasonal detector has ``begun`` days.
+    """
+
+    histories: DataFrame | None = None
+    carried: DataFrame | None = None
+    begun: seasonal.BegunDays | None = None
+
+
+def score_windows(
+    events: DataFrame, root: str, detector: Detector, slack_seconds: int, start: Start = Start()
 ) -> tuple[StreamJob, DataFrame]:
+    """The job that fills the table ``windows``, and the stream of those windows with their band."""
+    timing = detector.window_seconds, slack_seconds
     if detector.seasonal:
         table = StreamTable(events.sparkSession, f"{root}/windows", schemas.WINDOW_METRICS)
-        timing = detector.window_seconds, slack_seconds
-        busy = schemas.conform(closed_windows(events, *timing), table.schema)
-        every = busy.unionByName(seasonal.window_ticks(events, *timing))
+        busy = schemas.conform(closed_windows(events, *timing, start.carried), table.schema)
+        every = busy.unionByName(seasonal.window_ticks(events, *timing, start.begun))
         measuring = StreamJob([table.writer(every, f"{root}/checkpoints/windows")], table)
-        return measuring, seasonal.score_decomposed(table.follow(), detector)
-    measuring = measure_windows(events, root, detector.window_seconds, slack_seconds)
-    return measuring, history.score(measuring.output.follow(), detector)
+        return measuring, seasonal.score_decomposed(table.follow(), detector, start.histories)
+    measuring = measure_windows(events, root, *timing, start.carried)
+    return measuring, history.score(measuring.output.follow(), detector, start.histories)
 
 
 def chart_scores(
@@ -121,7 +136,7 @@ def chart_scores(
     slack_seconds: int = SLACK_SECONDS,
 ) -> StreamJob:
     """Measure windows, and append every closed window with its band to the table ``scores``."""
-    measuring, scored = _score_windows(events, root, detector, slack_seconds)
+    measuring, scored = score_windows(events, root, detector, slack_seconds)
     schema = schemas.DECOMPOSED_WINDOW if detector.seasonal else schemas.SCORED_WINDOW
     table = StreamTable(events.sparkSession, f"{root}/scores", schema)
     return measuring.then(StreamJob([table.writer(scored, f"{root}/checkpoints/scores")], table))
@@ -143,7 +158,7 @@ def detect_surges(
         measuring = chart_scores(events, root, detector, slack_seconds)
         scored = measuring.output.follow().where("dropoff_count > 0")
     else:
-        measuring, scored = _score_windows(events, root, detector, slack_seconds)
+        measuring, scored = score_windows(events, root, detector, slack_seconds)
     found = scoring.surges_among(scored)
     table = StreamTable(events.sparkSession, f"{root}/surges", schemas.SURGE, name=name)
     return measuring.then(StreamJob([table.writer(found, f"{root}/checkpoints/surges")], table))

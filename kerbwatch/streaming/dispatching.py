@@ -17,6 +17,7 @@ from kerbwatch.sources.schemas import WINDOW_KEY
 from kerbwatch.sources.tables import StreamTable, Table
 from kerbwatch.streaming.detection import detect_surges
 from kerbwatch.streaming.documents import explain_surges, grow_index, index_documents
+from kerbwatch.streaming.handover import Handover
 from kerbwatch.streaming.job import StreamJob, per_batch
 
 # Reads the crew list afresh, so that each batch sees it as it stands.
@@ -75,13 +76,43 @@ def respond_to_events(
     With a ``prefix``, those are the catalog tables ``zone_anomalies``, ``enriched_anomalies`` and
     ``ops_actions`` behind it, and the stages read each other by these names.
     """
+    surge_name = _named(prefix, "zone_anomalies")
+    detecting = detect_surges(events, root, detector, slack_seconds, surge_name)
+    settings = root, explainer, dispatcher, prefix
+    return detecting.then(respond_to_surges(detecting.output.follow(), vectors, roster, *settings))
+
+
+def respond_after(
+    handover: Handover,
+    events: DataFrame,
+    vectors: Table | StreamTable,
+    roster: Roster,
+    explainer: Explainer = Explainer(),
+    dispatcher: Dispatcher = Dispatcher(),
+) -> StreamJob:
+    """Like ``respond_to_events``, but going on from a backfilled ``handover``, without a warm-up.
+
+    Surges that ended before the handover stay in the surge table, and no crew is sent to them.
+    """
+    detecting = handover.score_live(events).then(handover.raise_surges())
+    settings = handover.root, explainer, dispatcher, handover.prefix
+    return detecting.then(respond_to_surges(handover.live_surges(), vectors, roster, *settings))
+
+
+def respond_to_surges(
+    surges: DataFrame,
+    vectors: Table | StreamTable,
+    roster: Roster,
+    root: str,
+    explainer: Explainer = Explainer(),
+    dispatcher: Dispatcher = Dispatcher(),
+    prefix: str | None = None,
+) -> StreamJob:
+    """Explain and dispatch a stream of ``surges``: the stages that follow any detector."""
     if prefix is not None:
         dispatcher = replace(dispatcher, log_name=f"{prefix}ops_actions")
-    spark, kept = events.sparkSession, (schemas.ENRICHED_SURGE, WINDOW_KEY)
-    surge_name = _named(prefix, "zone_anomalies")
+    spark, kept = surges.sparkSession, (schemas.ENRICHED_SURGE, WINDOW_KEY)
     enriched_name = _named(prefix, "enriched_anomalies")
-    detecting = detect_surges(events, root, detector, slack_seconds, surge_name)
-    surges = detecting.output.follow()
     explaining = explain_surges(surges, vectors, root, explainer, *kept, enriched_name)
     actions, logged = dispatcher.actions(spark, root), dispatcher.action_log(spark, root)
     actions.declare()
@@ -96,7 +127,7 @@ def respond_to_events(
         logged.refresh()
 
     acting = per_batch(explaining.output.follow(), respond, f"{root}/checkpoints/actions")
-    return detecting.then(explaining).then(StreamJob([acting], actions, [retry]))
+    return explaining.then(StreamJob([acting], actions, [retry]))
 
 
 def keep_searchable(

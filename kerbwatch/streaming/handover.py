@@ -4,28 +4,37 @@ A detector that starts empty is blind until each zone has warmed up, a day at be
 backfill stores what the detector would be holding at the handover: each zone's latest counts, and
 the tallies of the windows that are still open. The live detector starts from that, so its very
 first window is scored as a batch run over the whole log would score it.
+
+A seasonal detector would need weeks to learn its season. Its state is both fits of each zone's
+latest windows, and the days that have begun, whose empty windows are still to be counted.
 """
 
 import json
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime, timedelta
+from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from kerbwatch.functions import clock
 from kerbwatch.functions.clock import SLACK_SECONDS
 from kerbwatch.operators import metrics, surges
 from kerbwatch.operators.scoring import Detector
+from kerbwatch.operators.seasonal import score_decomposed
 from kerbwatch.session import scratch_scope, staged
 from kerbwatch.sources import folders, schemas
 from kerbwatch.sources.schemas import WINDOW_KEY, ddl
 from kerbwatch.sources.tables import AppendLog, StreamTable
 from kerbwatch.sources.versions import VersionedFolder
-from kerbwatch.streaming import detection, history
+from kerbwatch.streaming import detection, history, seasonal
 from kerbwatch.streaming.job import StreamJob, per_batch
 
 _EPOCH = datetime.fromtimestamp(0, UTC)
 _MICROS = 1_000_000
+_SEASONAL_PARTS = dict.fromkeys(["trend", "season", "remainder"], "double")
+_ACTIVITY = {"zone": "string", "event_ts": "timestamp"}
 
 
 @dataclass(frozen=True)
@@ -41,15 +50,15 @@ class Handover:
     detector: Detector = Detector()
     slack_seconds: int = SLACK_SECONDS
 
-    def __post_init__(self) -> None:
-        if self.detector.seasonal:
-            raise ValueError("the seasonal detector can't take over from a backfill")
-
     @property
     def scores(self) -> AppendLog:
-        """Every closed window with its band, and the ``phase`` in which its time lies."""
+        """Every closed window with its band, and the ``phase`` in which its time lies.
+
+        A seasonal detector also stores empty windows, and the parts into which it splits a count.
+        """
         path, name = f"{self.root}/scores", f"{self.prefix}zone_scores"
-        return AppendLog(self.spark, path, schemas.PHASED_SCORE, WINDOW_KEY, name=name)
+        schema = schemas.PHASED_SCORE | (_SEASONAL_PARTS if self.detector.seasonal else {})
+        return AppendLog(self.spark, path, schema, WINDOW_KEY, name=name)
 
     @property
     def surges(self) -> StreamTable:
@@ -57,6 +66,10 @@ class Handover:
         path, name = f"{self.root}/surges", f"{self.prefix}zone_anomalies"
         return StreamTable(self.spark, path, schemas.SURGE, name=name)
 
+    def is_done(self) -> bool:
+        """Whether a backfill has stored its state under ``root``."""
+        return bool(self._state.live())
+
     def backfill(self, events: DataFrame, until: datetime) -> None:
         """Score the ``events`` before the handover at ``until``, and store the state at that time.
 
@@ -66,21 +79,27 @@ class Handover:
         if until.tzinfo is None:
             raise ValueError("the handover time needs a time zone")
         handover, seconds = (until - _EPOCH) // timedelta.resolution, self.detector.window_seconds
+        if not self.is_done() and folders.exists(self.spark, f"{self.root}/checkpoints/windows"):
+            raise ValueError(f"a detector has run under {self.root} already")
         self.scores.declare()
-        if self._state.live():
+        if self.is_done():
             if self._stored_time() != handover:
                 raise ValueError(f"{self.root} has been handed over at another time")
             return
         past = events.where(f"event_ts < timestamp_micros({handover})")
         latest = past.selectExpr(f"coalesce(unix_micros(max(event_ts)), {handover})").first()[0]
         watermark = latest - self.slack_seconds * _MICROS
-        is_closed = f"event_ts < timestamp_micros({watermark - watermark % (seconds * _MICROS)})"
+        closed = watermark - watermark % (seconds * _MICROS)
         with scratch_scope(), self._state.new_version() as folder:
-            windows = staged(metrics.window_metrics(past.where(is_closed), seconds))
-            self.scores.append_unseen(_judged(surges.score(windows, self.detector), handover))
-            _latest_counts(windows, self.detector.max_history).write.parquet(f"{folder}/histories")
-            still_open = metrics.vehicle_tallies(past.where(f"NOT {is_closed}"), seconds)
-            still_open.write.parquet(f"{folder}/open_windows")
+            windows = staged(self._closed_windows(past, closed))
+            score = score_decomposed if self.detector.seasonal else surges.score
+            self.scores.append_unseen(self._judged(score(windows, self.detector), handover))
+            self._scorer.state_after(windows, self.detector).write.parquet(f"{folder}/histories")
+            still_open = past.where(f"event_ts >= timestamp_micros({closed})")
+            metrics.vehicle_tallies(still_open, seconds).write.parquet(f"{folder}/open_windows")
+            if self.detector.seasonal:
+                _begun_days(past, closed).write.parquet(f"{folder}/begun_days")
+                folders.write_once(self.spark, f"{folder}/closed_millis", str(closed // 1000))
             settings = {"handover": handover, **self._settings}
             folders.write_once(self.spark, f"{folder}/settings.json", json.dumps(settings))
 
@@ -89,18 +108,15 @@ class Handover:
 
         Events from before the handover belong to the backfill, and are skipped.
         """
-        handover, state = self._stored_time(), self._state.current()
-        carried = self.spark.readStream.schema(ddl(schemas.OPEN_TALLY)).parquet(self._open_windows)
-        timing = self.detector.window_seconds, self.slack_seconds
-        measuring = detection.measure_windows(self._later(events), self.root, *timing, carried)
-        histories = self.spark.read.schema(ddl(schemas.ZONE_HISTORY)).parquet(f"{state}/histories")
-        scored = history.score(measuring.output.follow(), self.detector, histories)
+        settings = self.root, self.detector, self.slack_seconds
+        measuring, scored = detection.score_windows(self._later(events), *settings, self._start())
+        judged = self._judged(scored, self._stored_time())
         self.scores.declare()
 
         def append(batch: DataFrame) -> None:
             self.scores.append_unseen(staged(batch))
 
-        stage = per_batch(_judged(scored, handover), append, f"{self.root}/checkpoints/scores")
+        stage = per_batch(judged, append, f"{self.root}/checkpoints/scores")
         return measuring.then(StreamJob([stage], self.scores))
 
     def raise_surges(self) -> StreamJob:
@@ -109,12 +125,16 @@ class Handover:
         stage = self.surges.writer(found, f"{self.root}/checkpoints/surges")
         return StreamJob([stage], self.surges)
 
+    def live_surges(self) -> DataFrame:
+        """The stream of those ``surges`` whose window ends after the handover."""
+        return self.surges.follow().where(f"window_time >= timestamp_micros({self._stored_time()})")
+
     def count_arrivals(self, events: DataFrame) -> StreamJob:
         """Run beside ``score_live``, this lets the late drop-offs of the stream be counted."""
         job = detection.count_arrivals(self._later(events), self.root, self.detector.window_seconds)
 
         def count_carried() -> None:
-            tallies = self.spark.read.schema(ddl(schemas.OPEN_TALLY)).parquet(self._open_windows)
+            tallies = self._stored(self.spark.read, "open_windows", schemas.OPEN_TALLY)
             counts = tallies.groupBy(*WINDOW_KEY).agg(F.expr("sum(dropoffs) AS dropoff_count"))
             job.output.append(job.output.unseen(counts, "carried"), "carried")
 
@@ -123,9 +143,40 @@ class Handover:
     def _later(self, events: DataFrame) -> DataFrame:
         return events.where(f"event_ts >= timestamp_micros({self._stored_time()})")
 
+    def _closed_windows(self, past: DataFrame, closed: int) -> DataFrame:
+        seconds, end = self.detector.window_seconds, f"timestamp_micros({closed})"
+        windows = metrics.window_metrics(past.where(f"event_ts < {end}"), seconds)
+        if not self.detector.seasonal:
+            return windows
+        return metrics.fill_gaps(windows, past, seconds).where(f"window_time < {end}")
+
+    def _judged(self, scored: DataFrame, handover: int) -> DataFrame:
+        judged = scored.selectExpr(
+            "*",
+            "bigint(round(forecast_value)) AS expected_dropoffs",
+            "coalesce(dropoff_count > 0 AND dropoff_count > upper_bound, false) AS is_surge",
+            f"if(unix_micros(window_time) < {handover}, 'backfill', 'live') AS phase",
+        )
+        return schemas.conform(judged, self.scores.schema)
+
+    def _start(self) -> detection.Start:
+        state = {"zone": "string", **self._scorer.STATE}
+        histories = self._stored(self.spark.read, "histories", state)
+        carried = self._stored(self.spark.readStream, "open_windows", schemas.OPEN_TALLY)
+        if not self.detector.seasonal:
+            return detection.Start(histories, carried)
+        activity = self._stored(self.spark.readStream, "begun_days", _ACTIVITY)
+        done = int(folders.read_text(self.spark, f"{self._state.current()}/closed_millis"))
+        return detection.Start(histories, carried, seasonal.BegunDays(activity, done))
+
+    def _stored(
+        self, reader: DataFrameReader | DataStreamReader, part: str, schema: schemas.Schema
+    ) -> DataFrame:
+        return reader.schema(ddl(schema)).parquet(f"{self._state.current()}/{part}")
+
     @property
-    def _open_windows(self) -> str:
-        return f"{self._state.current()}/open_windows"
+    def _scorer(self) -> ModuleType:
+        return seasonal if self.detector.seasonal else history
 
     @property
     def _state(self) -> VersionedFolder:
@@ -143,19 +194,9 @@ class Handover:
         return handover
 
 
-def _judged(scored: DataFrame, handover: int) -> DataFrame:
-    judged = scored.selectExpr(
-        "*",
-        "bigint(round(forecast_value)) AS expected_dropoffs",
-        "coalesce(dropoff_count > upper_bound, false) AS is_surge",
-        f"if(unix_micros(window_time) < {handover}, 'backfill', 'live') AS phase",
-    )
-    return schemas.conform(judged, schemas.PHASED_SCORE)
-
-
-def _latest_counts(windows: DataFrame, span: int) -> DataFrame:
-    """(zone, counts): the counts of each zone's last ``span`` windows, oldest first."""
-    age = "row_number() OVER (PARTITION BY zone ORDER BY window_time DESC) AS age"
-    recent = windows.selectExpr("*", age).where(f"age <= {span}")
-    in_order = "sort_array(collect_list(struct(window_time, dropoff_count)))"
-    return recent.groupBy("zone").agg(F.expr(f"{in_order}.dropoff_count AS counts"))
+def _begun_days(past: DataFrame, closed: int) -> DataFrame:
+    """A zone's first event on each of its days that still has an open window."""
+    midnight = closed - closed % (clock.DAY * _MICROS)
+    recent = past.where(f"event_ts >= timestamp_micros({midnight})")
+    days = recent.groupBy("zone", clock.period_number("event_ts", clock.DAY))
+    return days.agg(F.min("event_ts").alias("event_ts")).select(*_ACTIVITY)

@@ -4,19 +4,18 @@ A zone's windows must come in time order from batch to batch, as closed windows
 their histories are exact integers, so the scores equal those of a batch run.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kerbwatch.operators import autoregression, scoring
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.sources import schemas
+from kerbwatch.streaming import zone_state
 
-_STATE = "counts array<bigint>"
+STATE = {"counts": "array<bigint>"}
 # Sums of products can outgrow 64 bits, so they leave Python as text.
 _SMALL_SUMS = ("history_size", "_total", "_first", "_last")
 _LARGE_SUMS = ("_squares", "_products")
@@ -25,8 +24,7 @@ _LARGE_SUMS = ("_squares", "_products")
 def score(windows: DataFrame, detector: Detector, histories: DataFrame | None = None) -> DataFrame:
     """Add each window's ``history_size``, forecast and band.
 
-    ``histories`` is a table of (zone, counts), oldest first, from which the state starts. It is
-    read in the query's first batch only; after that the checkpoint has the state.
+    The state starts from ``histories``, a table that ``state_after`` has given.
     """
     sums = _with_sums(windows, detector.max_history, histories)
     if detector.autoregressive:
@@ -35,53 +33,26 @@ def score(windows: DataFrame, detector: Detector, histories: DataFrame | None =
     return scoring.with_band(moments, "dropoff_count", detector)
 
 
-def _with_sums(windows: DataFrame, span: int, histories: DataFrame | None) -> DataFrame:
-    def extend(_key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState):
-        summed, counts = _extended(state.get[0] if state.exists else (), pieces, span)
-        state.update((counts,))
-        yield summed
+def state_after(windows: DataFrame, detector: Detector) -> DataFrame:
+    """(zone, counts): what ``score`` holds once it has seen a table of ``windows``."""
+    latest = zone_state.latest(windows, detector.max_history, "dropoff_count")
+    return latest.selectExpr("zone", "latest.dropoff_count AS counts")
+
 
-    numeric = windows.selectExpr("zone", "unix_micros(window_time) AS micros", *schemas.METRICS)
+def _with_sums(windows: DataFrame, span: int, histories: DataFrame | None) -> DataFrame:
     added = dict.fromkeys(_SMALL_SUMS, "bigint") | dict.fromkeys(_LARGE_SUMS, "string")
-    columns, zones = schemas.ddl(dict(numeric.dtypes) | added), numeric.groupBy("zone")
-    # Only the second operator can start from a table, but it needs RocksDB and protobuf.
-    if histories is None:
-        never = GroupStateTimeout.NoTimeout
-        sums = zones.applyInPandasWithState(extend, columns, _STATE, "append", never)
-    else:
-        start = histories.groupBy("zone")
-        sums = zones.transformWithStateInPandas(_Histories(span), columns, "Append", "None", start)
+    sums = zone_state.advance(windows, partial(_extended, span=span), added, STATE, histories)
     return sums.selectExpr(
-        f"* EXCEPT (micros, {', '.join(_LARGE_SUMS)})",
-        "timestamp_micros(micros) AS window_time",
+        f"* EXCEPT ({', '.join(_LARGE_SUMS)})",
         *(f"CAST({name} AS decimal(38, 0)) AS {name}" for name in _LARGE_SUMS),
     )
 
 
-class _Histories(StatefulProcessor):
-    """Keeps each zone's last ``span`` counts, beginning with stored ones."""
-
-    def __init__(self, span: int) -> None:
-        self.span = span
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("counts", _STATE)
-
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        self.state.update((initialState["counts"].iloc[0].tolist()[-self.span :],))
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues):
-        held = self.state.get()
-        summed, counts = _extended(held[0] if held else (), rows, self.span)
-        self.state.update((counts,))
-        yield summed
-
-
 def _extended(
-    earlier: Sequence[int], pieces: Iterable[pd.DataFrame], span: int
+    earlier: Sequence[int], windows: pd.DataFrame, span: int
 ) -> tuple[pd.DataFrame, list[int]]:
     """A zone's new windows with the sums over their histories, and the counts to remember."""
-    new = pd.concat(pieces).sort_values("micros")
+    new = windows.sort_values("micros")
     counts = [*earlier, *new["dropoff_count"].tolist()]
     ends = np.arange(len(earlier), len(counts))
     starts = np.maximum(ends - span, 0)

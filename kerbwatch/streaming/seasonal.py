@@ -1,6 +1,7 @@
 """The streaming forms of gap filling and of the seasonal decomposition."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -11,30 +12,49 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from kerbwatch.functions import clock
 from kerbwatch.operators import scoring
 from kerbwatch.operators.scoring import Detector
-from kerbwatch.operators.seasonal import history_days
-from kerbwatch.sources import schemas
+from kerbwatch.operators.seasonal import both_fits, history_days
+from kerbwatch.streaming import zone_state
+
+STATE = {"points": "array<double>"}
 
 _SALTS = 16
+# The salt of a day that was begun before the stream.
+_BEGUN = -1
 _TICK = "zone string, last bigint"
 _DAY_MILLIS = clock.DAY * 1000
 _HOUR_MICROS = clock.HOUR * 1_000_000
 _PARTS = dict.fromkeys(["trend", "season", "remainder", "history_mean", "deviation"], "double")
 # A point's hour since the epoch, and for each of the two fits its value, trend and remainder.
-_STATE_FIELDS = 7
+_POINT = ("hour", "dropoff_count", "first_trend", "first_remainder", "calmed", "trend", "remainder")
+
 
+class BegunDays(NamedTuple):
+    """The days on which zones were active before a stream began, and which aren't over yet.
+
+    ``activity`` is a stream with a (zone, event_ts) for each. Their windows have been given out up
+    to the epoch millisecond ``done``.
+    """
 
-def window_ticks(events: DataFrame, seconds: int, slack_seconds: int) -> DataFrame:
+    activity: DataFrame
+    done: int
+
+
+def window_ticks(
+    events: DataFrame, seconds: int, slack_seconds: int, begun: BegunDays | None = None
+) -> DataFrame:
     """An empty row of metrics for each window of a zone's active days, as that window closes.
 
     A timer emits them, so they go on while the zone itself is silent.
     """
     if clock.DAY % seconds:
         raise ValueError(f"windows of {seconds} seconds don't divide a day")
-    step = seconds * 1000
+    step, given_out = seconds * 1000, begun.done if begun else 0
 
-    def tick(key: tuple, _rows: Iterator[pd.DataFrame], state: GroupState):
+    def tick(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState):
         zone, midnight = key[0], int(key[1])
         done = state.get[0] if state.exists else midnight
+        if any(piece["salt"].eq(_BEGUN).any() for piece in rows):
+            done = max(done, given_out)
         closed = max(
             done, min(state.getCurrentWatermarkMs(), midnight + _DAY_MILLIS) // step * step
         )
@@ -46,11 +66,11 @@ def window_ticks(events: DataFrame, seconds: int, slack_seconds: int) -> DataFra
             state.setTimeoutTimestamp(max(closed + step - 1, state.getCurrentWatermarkMs()))
         yield pd.DataFrame({"zone": zone, "last": np.arange(done, closed, step) + step - 1})
 
-    days = events.withWatermark("event_ts", f"{slack_seconds} seconds").select(
-        "zone", F.window("event_ts", "24 hours"), F.expr(
-            f"pmod(hash(vehicle_id), {_SALTS}) AS salt"
-        )
-    )
+    salted = events.selectExpr("zone", "event_ts", f"pmod(hash(vehicle_id), {_SALTS}) AS salt")
+    if begun:
+        salted = salted.union(begun.activity.select("zone", "event_ts", F.lit(_BEGUN)))
+    timed = salted.withWatermark("event_ts", f"{slack_seconds} seconds")
+    days = timed.select("zone", F.window("event_ts", "24 hours"), "salt")
     active = days.distinct().withColumn("midnight", F.unix_millis("window.start"))
     ticks = active.groupBy("zone", "midnight").applyInPandasWithState(
         tick, _TICK, "done bigint", "append", GroupStateTimeout.EventTimeTimeout
@@ -59,34 +79,42 @@ def window_ticks(events: DataFrame, seconds: int, slack_seconds: int) -> DataFra
     return ticks.selectExpr("zone", "timestamp_millis(last) AS window_time", *empty)
 
 
-def score_decomposed(windows: DataFrame, detector: Detector) -> DataFrame:
+def score_decomposed(
+    windows: DataFrame, detector: Detector, histories: DataFrame | None = None
+) -> DataFrame:
     """The streaming form of ``operators.seasonal.score_decomposed``, with the same results.
 
     ``windows`` holds closed windows and their ticks; a window with drop-offs replaces its tick. The
-    state is a zone's last ``max_history`` points, or the days of the season if those are longer.
+    state is a zone's last ``max_history`` points, or the days of the season if those are longer. It
+    starts from ``histories``, a table that ``state_after`` has given.
     """
-    span = (history_days(detector) * clock.DAY + clock.HOUR) // detector.window_seconds
-    remembered = max(detector.max_history, span)
-
-    def extend(_key: tuple, pieces: Iterator[pd.DataFrame], state: GroupState):
-        new = pd.concat(pieces).sort_values(["micros", "dropoff_count"])
-        new = new.drop_duplicates("micros", keep="last")
-        counts = new["dropoff_count"].to_numpy(float)
-        past = np.reshape(state.get[0] if state.exists else [], (_STATE_FIELDS, -1))
-        points = np.hstack([past, np.zeros((_STATE_FIELDS, len(new)))])
+
+    def extend(held: Sequence[float], closed: pd.DataFrame) -> tuple[pd.DataFrame, list[float]]:
+        new = closed.sort_values(["micros", "dropoff_count"]).drop_duplicates("micros", keep="last")
+        counts, past = new["dropoff_count"].to_numpy(float), np.reshape(held, (len(_POINT), -1))
+        points = np.hstack([past, np.zeros((len(_POINT), len(new)))])
         points[0, -len(new) :] = new["micros"] // _HOUR_MICROS
         first = _fit(points[0], points[1:4], counts, counts, detector)
         second = _fit(points[0], points[4:7], _calmed(counts, first, detector), counts, detector)
-        state.update((points[:, -remembered:].ravel().tolist(),))
-        yield new.assign(**second)
+        return new.assign(**second), points[:, -_remembered(detector) :].ravel().tolist()
 
-    numeric = windows.selectExpr("zone", "unix_micros(window_time) AS micros", *schemas.METRICS)
-    columns = schemas.ddl(dict(numeric.dtypes) | _PARTS | {"history_size": "bigint"})
-    parts = numeric.groupBy("zone").applyInPandasWithState(
-        extend, columns, "points array<double>", "append", GroupStateTimeout.NoTimeout
-    )
-    timed = parts.selectExpr("*", "timestamp_micros(micros) AS window_time")
-    return scoring.with_band(timed, "dropoff_count", detector, "trend + season + history_mean")
+    added = _PARTS | {"history_size": "bigint"}
+    parts = zone_state.advance(windows, extend, added, STATE, histories)
+    return scoring.with_band(parts, "dropoff_count", detector, "trend + season + history_mean")
+
+
+def state_after(windows: DataFrame, detector: Detector) -> DataFrame:
+    """(zone, points): what ``score_decomposed`` holds after a gap-free table of ``windows``."""
+    hour = clock.period_number("window_time", clock.HOUR)
+    points = both_fits(windows, detector).withColumn("hour", hour)
+    fields = (F.col(f"latest.{name}").cast("array<double>") for name in _POINT)
+    latest = zone_state.latest(points, _remembered(detector), *_POINT)
+    return latest.select("zone", F.concat(*fields).alias("points"))
+
+
+def _remembered(detector: Detector) -> int:
+    season = (history_days(detector) * clock.DAY + clock.HOUR) // detector.window_seconds
+    return max(detector.max_history, season)
 
 
 def _fit(

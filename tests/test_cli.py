@@ -93,6 +93,20 @@ def test_a_backfill_hands_over_to_the_live_detector(spark, run, fleet, caplog):
     assert "left out" not in caplog.text
 
 
+def test_a_watcher_that_starts_from_a_backfill_answers_only_later_surges(spark, run, fleet):
+    folders, inputs = [fleet / "data", fleet / "out"], ["--min-history", 4, "--once"]
+    table = event_table(spark, str(fleet / "events"))
+    table.replace(frame(spark, "ride_events", series([2, 4, 2, 4, 20, 90, 1, 1])))
+    since, named = ["--since", "2025-03-08T00:25:00.010"], ["--table-prefix", "warm_"]
+    assert run("watch", *folders, *inputs, *since, *named, "--events", table.path)[0] == 0
+    assert values(spark.table("warm_zone_anomalies"), "dropoff_count") == [20, 90]
+    assert values(spark.table("warm_ops_actions"), "dropoff_count") == [90]
+    assert run("watch", *folders, *inputs)[0] == 1
+
+    assert run("stream", "windows", fleet / "data", fleet / "cold", "--once")[0] == 0
+    assert run("watch", fleet / "data", fleet / "cold", *inputs, *since)[0] == 1
+
+
 def test_a_store_is_compressed_and_searched(spark, run, fleet):
     data, east = fleet / "data", [1.0] + [0.0] * 1023
     Inbox(spark, str(data), "document_vectors").deliver([(5, "d", "East", east)])

@@ -6,13 +6,26 @@ from datetime import datetime
 
 import pytest
 
-from kerbwatch.operators import metrics, surges
+from kerbwatch.operators import metrics, seasonal, surges
 from kerbwatch.operators.scoring import Detector
+from kerbwatch.plans import detection, streams
+from kerbwatch.sources.inputs import read_table
 from kerbwatch.sources.schemas import WINDOW_METRICS
 from kerbwatch.sources.tables import AppendLog
 from kerbwatch.streaming.handover import Handover
 from kerbwatch.streaming.losses import count_losses
-from tests.support import Inbox, at, crash_after, event, frame, rows, series, values, wait_until
+from tests.support import (
+    Inbox,
+    assert_same_rows,
+    at,
+    crash_after,
+    event,
+    frame,
+    rows,
+    series,
+    values,
+    wait_until,
+)
 
 SCORED = [*WINDOW_METRICS, "history_size", "upper_bound", "lower_bound"]
 
@@ -51,6 +64,57 @@ def test_live_scores_equal_a_batch_run_across_a_crash_and_a_restart(
     assert ("Park", 30) in {(row["zone"], row["dropoff_count"]) for row in found}
 
 
+@pytest.mark.parametrize("until", [at(days=4, hours=12, milliseconds=1), at(days=4, seconds=2)])
+def test_a_seasonal_detector_goes_on_as_in_a_batch_run(spark, root, until):
+    chance, detector = random.Random(43), Detector(3600, 8, 72, 99, seasonal=True)
+    # On the day of the handover the park falls silent, the pier wakes up, and the mill is new.
+    hours = {
+        "Quay": range(7, 130),
+        "Park": range(60, 104),
+        "Pier": [*range(30, 70), *range(112, 126)],
+        "Mill": range(110, 126),
+    }
+    log = [
+        each
+        for zone, active in hours.items()
+        for hour in active
+        for each in series([chance.choice([0, 2, 3, 4] * 5 + [25])], 12 * hour, zone=zone)
+    ]
+    log += [event(at(days=4), zone="Park"), event(at(hours=130, seconds=5), event_type="pickup")]
+    live = sorted((e for e in log if e["event_ts"] >= until), key=lambda e: e["event_ts"])
+    whole, inbox = frame(spark, "ride_events", log), Inbox(spark, root, "ride_events")
+    handover = Handover(spark, root, f"season_{until.hour}_", detector)
+    handover.backfill(whole, until)
+    for delivery in (live[:9], live[9:]):
+        handover.score_live(inbox.deliver(delivery).stream()).catch_up()
+    handover.raise_surges().catch_up()
+
+    columns = [*SCORED, "trend", "season", "remainder"]
+    filled = metrics.fill_gaps(metrics.window_metrics(whole, 3600), whole, 3600)
+    expected = rows(seasonal.score_decomposed(filled, detector).select(columns))
+    closed = [row for row in expected if row["window_time"] < at(hours=130)]
+    assert_same_rows(handover.scores.read().select(columns), closed)
+    assert_same_rows(handover.surges.read(), rows(surges.detect(whole, detector)))
+    assert set(values(handover.scores.read().where("is_surge"), "phase")) == {"backfill", "live"}
+
+
+def test_the_seasonal_handover_of_the_sample_log(spark, data_dir):
+    found = streams.seasonal_backfill_to_live(spark, data_dir)
+    expected = detection.stl_anomaly_scores(spark, data_dir).drop("forecast_value", "is_anomaly")
+    last = max(values(found, "window_time"))
+    closed = [row for row in rows(expected) if row["window_time"] <= last]
+    assert_same_rows(found.select(expected.columns), closed)
+    assert set(values(found, "phase")) == {"backfill", "live"}
+
+
+def test_after_a_handover_the_chain_acts_as_if_it_had_always_run(spark, data_dir):
+    until = streams._middle_evening(read_table(spark, data_dir, "ride_events"))
+    always = rows(streams.stream_events_to_actions(spark, data_dir))
+    later = [row for row in always if row["window_time"] >= until]
+    assert 0 < len(later) < len(always)
+    assert_same_rows(streams.backfill_to_actions(spark, data_dir), later)
+
+
 def test_a_running_job_follows_the_scores_by_name_and_shows_its_rows(spark, root):
     handover = Handover(spark, root, "running_", Detector(min_history=2))
     (query,) = handover.raise_surges().start("200 milliseconds")
