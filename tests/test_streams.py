@@ -21,6 +21,7 @@ from kerbwatch.operators import alerts as alert_rules
 from kerbwatch.operators import metrics, seasonal, surges
 from kerbwatch.operators.scoring import Detector
 from kerbwatch.session import scratch_root
+from kerbwatch.sources.folders import FILE_AGE_SETTING
 from kerbwatch.sources.schemas import DECOMPOSED_WINDOW, ENRICHED_SURGE, EVENT, WINDOW_KEY
 from kerbwatch.sources.tables import AppendLog, Table
 from kerbwatch.streaming import detection, dispatching, documents, events
@@ -98,6 +99,18 @@ def test_a_file_dated_far_back_is_still_read(spark, root):
     assert values(job.output.read(), "call_id") == [1, 2]
 
 
+def test_a_file_age_bounds_the_files_that_a_stream_takes(spark, root, request):
+    spark.conf.set(FILE_AGE_SETTING, "20d")
+    request.addfinalizer(lambda: spark.conf.unset(FILE_AGE_SETTING))
+    inbox = Inbox(spark, root, "agent_calls")
+    for number, days in enumerate([0, 30, 10]):
+        dated = time.time() - days * 86_400
+        os.utime(inbox.deliver([call(days, None)]).folder / f"{number}.parquet", (dated, dated))
+        job = dispatching.log_agent_actions(inbox.stream(), root)
+        job.catch_up()
+    assert values(job.output.read(), "call_id") == [0, 10]
+
+
 def test_a_crowded_window_is_a_few_state_rows_on_disk(spark, root):
     inbox = Inbox(spark, root, "ride_events").deliver(series([500]))
     (query,) = detection.measure_windows(inbox.stream(), root).catch_up()
