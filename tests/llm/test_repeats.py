@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -123,6 +124,19 @@ def test_near_copies_send_each_distinct_excerpt_once(spark, monkeypatch):
     assert 0 < sum(map(len, sent)) < 0.75 * len(rows) * len(base)
 
 
+def test_excerpts_that_share_little_beyond_their_head_are_not_suffix_sorted(monkeypatch):
+    search, base = repeats._Search(400, 4096, Parser(160)), prose(8, 1000).encode()
+    stretches = [base[at : at + 399] for at in range(0, len(base), 399)]
+    texts = [bytes([mark]).join(stretches) for mark in range(1, 9)]
+    phrases = search._parsed(pa.record_batch({"key": range(8), "text": texts})).to_pylist()
+    assert len({phrase["head"] for phrase in phrases}) < len(phrases)
+    for phrase in phrases:
+        excerpt = texts[phrase["key"]][phrase["start"] :][: phrase["size"]]
+        phrase.update(block=0, salted=False, excerpt=excerpt)
+    monkeypatch.setattr(Parser, "suffix_order", lambda *_: pytest.fail("sorted in vain"))
+    assert not sum(map(len, search.findings([pa.RecordBatch.from_pylist(phrases)])))
+
+
 def test_an_empty_corpus(spark):
     assert remove_repeats(corpus(spark, [])).count() == 0
 
