@@ -70,17 +70,22 @@ def encode(events: DataFrame, schema_id: int | None = None) -> DataFrame:
 
 def timed_records(events: DataFrame, schema_id: int | None = None) -> DataFrame:
     """Like ``encode``, with what a publisher orders by, and a ``digest`` of the event itself."""
+    return digested(events).select(*record_fields(schema_id), "event_ts", "event_id", "digest")
+
+
+def digested(events: DataFrame) -> DataFrame:
+    """The event fields as a record carries them, to the millisecond, and their ``digest``."""
+    sent = events.withColumn("event_ts", F.expr("timestamp_millis(unix_millis(event_ts))"))
+    return sent.select(*EVENT, F.unhex(F.sha2(uploads.event_json(), 256)).alias("digest"))
+
+
+def record_fields(schema_id: int | None = None) -> list[Column]:
+    """The ``key`` and ``value`` columns of ``encode``, for rows that have the event fields."""
     if schema_id is None:
         value = uploads.event_json().cast("binary")
     else:
         value = with_header(to_avro(F.struct(*EVENT), AVRO_SCHEMA), schema_id)
-    return events.select(
-        F.expr("binary(rider_email) AS key"),
-        value.alias("value"),
-        F.expr("timestamp_millis(unix_millis(event_ts)) AS event_ts"),
-        "event_id",
-        F.unhex(F.sha2(uploads.event_json(), 256)).alias("digest"),
-    )
+    return [F.expr("binary(rider_email) AS key"), value.alias("value")]
 
 
 def decode(records: DataFrame, schema_id: int | None = None) -> tuple[DataFrame, DataFrame]:

@@ -122,6 +122,21 @@ def test_a_record_that_floods_an_upload_is_written_by_many_tasks(spark, root):
     assert max(values(sizes, "count")) < 15_000
 
 
+def test_a_publication_leaves_no_shuffled_records_on_disk(spark, root):
+    scratch = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {file for folder in scratch for file in Path(folder).glob("*/shuffle_*.data")}
+
+    events = lettered(spark, "a").selectExpr("*", "explode(sequence(1, 20000)) AS n")
+    events = events.selectExpr("* EXCEPT (event_id)", "md5(string(n)) AS event_id")
+    earlier, log = shuffle_files(), EventFiles(f"{root}/log")
+    assert log.publish(events) == Publication(20_000, 0)
+    written = spark.read.parquet(f"{log.path}/*/segments").select("key", "value")
+    assert rows(written) == rows(kafka.encode(events))
+    assert sum(file.stat().st_size for file in shuffle_files() - earlier) < 50_000
+
+
 def test_a_topic_with_a_ledger_is_sent_nothing_twice(spark, root, monkeypatch):
     topic, sent = EventTopic("unused", ledger=root), []
 

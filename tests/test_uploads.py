@@ -267,6 +267,17 @@ def test_an_export_is_replaced_by_a_few_moves_and_keeps_within_sortable_names(
     assert [each.name for each in Path(root).iterdir()] == ["export"]
 
 
+def test_a_compressed_export_is_replaced_read_and_published_like_a_plain_one(spark, root):
+    events = frame(spark, "ride_events", [event(at(seconds=n), zone="Ørvé") for n in range(50)])
+    for rows_sent in (events.limit(1), events):
+        folder = jobs.export(rows_sent, f"{root}/export", compressed=True)
+    assert {part.suffix for part in Path(folder).glob("part-*")} == {".gz"}
+    expected = rows(events.drop("published_ts"))
+    assert rows(files.read_export(spark, folder)) == expected
+    assert jobs.publish(spark, folder, f"{root}/events").failed == 0
+    assert rows(jobs.event_table(spark, f"{root}/events").read()) == expected
+
+
 def test_an_export_writes_non_finite_numbers_as_null(spark, root):
     log = [event(ride_cost=math.nan, ride_duration_minutes=-math.inf)]
     jobs.export(frame(spark, "ride_events", log), root)
