@@ -5,7 +5,7 @@ on batches of Arrow rows.
 """
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
@@ -19,6 +19,9 @@ from kerbwatch.functions.vectors import DIMENSIONS
 
 Outcome = tuple[Any, str | None]
 
+# Spark sizes a batch by its texts, whose vectors may be far larger. So many are made at a time.
+EMBEDDED_ROWS = 1024
+
 
 class UnusableText(ValueError):
     """A model raises this for a text that it will never accept. No call with it is repeated."""
@@ -93,7 +96,8 @@ class Embedder(Model):
 
 def embed(rows: DataFrame, text: str, embedder: Embedder) -> DataFrame:
     """Add the ``embedding`` of the column ``text``, or the ``error`` that prevented it."""
-    return _apply(rows, [text], embedder, "embedding", "array<float>", pa.list_(pa.float32()))
+    vector = "array<float>", pa.list_(pa.float32())
+    return _apply(rows, [text], embedder, "embedding", *vector, EMBEDDED_ROWS)
 
 
 def generate(rows: DataFrame, inputs: Sequence[str], model: Model) -> DataFrame:
@@ -108,15 +112,21 @@ def _apply(
     name: str,
     column_type: str,
     arrow_type: pa.DataType,
+    step_rows: int | None = None,
 ) -> DataFrame:
-    @F.arrow_udf(f"{name} {column_type}, error string")
-    def call_model(*columns: pa.Array) -> pa.Array:
+    def answer(columns: Sequence[pa.Array]) -> pa.Array:
         outcomes = model.outcomes(list(zip(*(each.to_pylist() for each in columns), strict=True)))
         results = pa.array([result for result, _ in outcomes], arrow_type)
         errors = pa.array([error for _, error in outcomes], pa.string())
         return pa.StructArray.from_arrays([results, errors], [name, "error"])
 
+    @F.arrow_udf(f"{name} {column_type}, error string")
+    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in filter(len, batches):
+            for first in range(0, len(batch), step_rows or len(batch)):
+                yield answer(batch.slice(first, step_rows).flatten())
+
     dealt = rows.repartition(model.tasks) if model.tasks else rows
     # Marked nondeterministic, a call is never repeated for a filter on its result.
-    called = dealt.withColumn("_outcome", call_model.asNondeterministic()(*inputs))
+    called = dealt.withColumn("_outcome", call_model.asNondeterministic()(F.struct(*inputs)))
     return called.selectExpr(*rows.columns, "_outcome.*")
