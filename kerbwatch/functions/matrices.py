@@ -12,15 +12,17 @@ SCORE_SCALE = 10**6
 # Twice the most that single precision can misjudge the cosine of 8,192-dimensional vectors.
 _SCREENING_MARGIN = 1e-3
 _SCREENED_TARGETS = 1000
+# The most targets that are laid out at once; each takes three times its stored size.
+_TARGETS_PER_STEP = 4608
 
 Vectors = pa.Array | pa.ChunkedArray
 Selection = np.ndarray | slice
 
 
-def normalise(matrix: np.ndarray) -> np.ndarray:
+def normalise(matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``matrix`` with rows of unit length; rows of zeros stay as they are."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return matrix / np.where(lengths > 0, lengths, 1)[:, None]
+    return np.divide(matrix, np.where(lengths > 0, lengths, 1)[:, None], out=out)
 
 
 def to_matrix(vectors: Vectors) -> np.ndarray:
@@ -31,7 +33,8 @@ def to_matrix(vectors: Vectors) -> np.ndarray:
 
 def unit_rows(vectors: Vectors) -> np.ndarray:
     """The directions of ``vectors``, as unit rows in double precision."""
-    return normalise(to_matrix(vectors).astype(np.float64))
+    matrix = to_matrix(vectors).astype(np.float64)
+    return normalise(matrix, out=matrix)
 
 
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
@@ -121,8 +124,20 @@ def best_matches(
 
     Scores are double-precision cosines, rounded to six places before ranking; ties go to the
     earlier target. Many targets are first screened in single precision, which is faster and leaves
-    the result unchanged. Questions are taken a few at a time to keep the matrices small.
+    the result unchanged. Both sides are taken some rows at a time to keep the matrices small.
     """
+    positions, scores = _best_in_step(questions, targets[:_TARGETS_PER_STEP], k, layout)
+    for first in range(_TARGETS_PER_STEP, len(targets), _TARGETS_PER_STEP):
+        places, more = _best_in_step(questions, targets.slice(first, _TARGETS_PER_STEP), k, layout)
+        both = np.hstack([positions, places + first]), np.hstack([scores, more])
+        best = np.argsort(-both[1], axis=1, kind="stable")[:, :k]
+        positions, scores = (np.take_along_axis(each, best, axis=1) for each in both)
+    return positions, scores
+
+
+def _best_in_step(
+    questions: Vectors, targets: Vectors, k: int, layout: Layout
+) -> tuple[np.ndarray, np.ndarray]:
     k = min(k, len(targets))
     positions = np.empty((len(questions), k), dtype=np.int32)
     scores = np.empty((len(questions), k))

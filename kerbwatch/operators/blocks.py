@@ -1,47 +1,71 @@
 """Bring two tables together in blocks of bounded size, for comparisons that no join key expresses.
 
-A comparison is prepared once from a block of the *held* table and then applied to pieces of the
-*streamed* one. It returns only its findings, so pairs of rows are never materialised.
+A comparison is prepared from a piece of the *held* table and then applied to pieces of the
+*streamed* one. It returns only its findings, so pairs of rows are never materialised. Blocks travel
+as compressed *packs* of rows, and a task unpacks only one piece of each side at a time.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kerbwatch.session import broadcast, checkpointed, staged
+from kerbwatch.session import broadcast, checkpointed, limit_batches, staged
 
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
+Condenser = Callable[[pa.Table, pa.Table], pa.Table]
+
+PIECE_BYTES = 16 << 20
+_PACK_ROWS = 128
 
 
 def compare_all(
-    held: DataFrame, streamed: DataFrame, prepare: Comparison, schema: StructType, block_rows: int
+    held: DataFrame,
+    streamed: DataFrame,
+    prepare: Comparison,
+    schema: StructType,
+    block_rows: int,
+    condense: Condenser = lambda _piece, findings: findings,
 ) -> DataFrame:
     """Let every streamed row meet every held row exactly once.
 
     The held rows are counted first. Up to ``block_rows`` of them are broadcast, and the streamed
     table is read in place. Beyond that, both tables are cut into blocks of about that size, and
-    each combination of two blocks is one group.
+    each combination of two blocks is one group. There, ``condense`` gets each held piece with its
+    findings, and returns those that are worth passing on.
     """
-    held = checkpointed(held)
-    held_blocks = math.ceil(held.count() / block_rows)
+    limit_batches(held.sparkSession)
+    limit_batches(streamed.sparkSession)
+    held, held_blocks = _packed(held, block_rows)
     if held_blocks == 0:
         return held.sparkSession.createDataFrame([], schema)
     if held_blocks == 1:
         shared = broadcast(held.sparkSession, held.toArrow())
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            compare = prepare(shared.value)
-            for batch in batches:
-                yield from compare(pa.Table.from_batches([batch])).to_batches()
+            for passing in _pieces(batches):
+                for piece in _unpacked(shared.value):
+                    yield from prepare(piece)(passing).to_batches()
 
         return streamed.mapInArrow(scan, schema)
 
-    streamed = checkpointed(streamed)
-    streamed_blocks = max(1, math.ceil(streamed.count() / block_rows))
+    def prepare_packs(held_packs: pa.Table):
+        def compare_packs(streamed_packs: pa.Table) -> pa.Table:
+            if not len(held_packs) or not len(streamed_packs):
+                return to_arrow_schema(schema).empty_table()
+            return pa.concat_tables(
+                condense(piece, pa.concat_tables(map(prepare(piece), _unpacked(streamed_packs))))
+                for piece in _unpacked(held_packs)
+            )
+
+        return compare_packs
+
+    streamed, streamed_blocks = _packed(streamed, block_rows)
+    streamed_blocks = max(streamed_blocks, 1)
     cores = held.sparkSession.sparkContext.defaultParallelism
     held_blocks = max(held_blocks, cores // streamed_blocks)
     # A tile takes far longer than its bytes suggest, so tiles are dealt to tasks by their number.
@@ -56,7 +80,7 @@ def compare_all(
 
     held_tiles = tiles(held, _own(held_blocks), _each(streamed_blocks))
     streamed_tiles = tiles(streamed, _each(held_blocks), _own(streamed_blocks))
-    return compare_groups(held_tiles, streamed_tiles, ["_tile"], prepare, schema)
+    return compare_groups(held_tiles, streamed_tiles, ["_tile"], prepare_packs, schema)
 
 
 def compare_groups(
@@ -95,6 +119,42 @@ def split_crowded(
     )
 
 
+def _packed(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """The ``rows`` computed once and stored as packs, and the number of blocks that they fill."""
+    pack_rows = min(_PACK_ROWS, math.ceil(block_rows / 16))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            for first in range(0, len(batch), pack_rows):
+                some, sink = batch.slice(first, pack_rows), pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, some.schema, options=options) as writer:
+                    writer.write_batch(some)
+                yield pa.record_batch({"size": [len(some)], "pack": [sink.getvalue().to_pybytes()]})
+
+    packs = checkpointed(rows.mapInArrow(pack, "size bigint, pack binary"))
+    return packs, math.ceil((packs.agg(F.sum("size")).first()[0] or 0) / block_rows)
+
+
+def _unpacked(packs: pa.Table) -> Iterator[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    readers = (pa.ipc.open_stream(pack.as_py(), options=options) for pack in packs["pack"])
+    return _pieces(reader.read_next_batch() for reader in readers)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Gather ``batches`` into tables of about ``PIECE_BYTES``."""
+    gathered, size = [], 0
+    for batch in batches:
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= PIECE_BYTES:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
 def _own(blocks: int) -> str:
     """SQL that picks a row's block. Row numbers of a checkpoint are the same on every retry."""
     return f"pmod(xxhash64(_number), {blocks})"

@@ -54,7 +54,9 @@ def embed_questions(asked: DataFrame, embedder: Embedder = WORD_HASHING) -> Data
     otherwise be recorded as having no event.
     """
     cores = asked.sparkSession.sparkContext.defaultParallelism
-    questions = asked.select("question").distinct().repartition(cores)
+    dealt = asked.select("question").distinct().repartition(cores)
+    # In order, the questions that a search takes together use the same few dimensions.
+    questions = dealt.sortWithinPartitions("question")
     return embed(questions, "question", embedder).selectExpr(
         "question", "coalesce(embedding, raise_error('a question failed: ' || error)) AS embedding"
     )

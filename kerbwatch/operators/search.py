@@ -4,13 +4,14 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
-from kerbwatch.operators.blocks import Comparison, compare_all
+from kerbwatch.operators.blocks import Comparison, Condenser, compare_all
 from kerbwatch.session import staged
 
 TOP_K = 3
@@ -55,6 +56,18 @@ def best_pairs(k: int, layout: Layout = DenseTargets) -> Comparison:
     return prepare
 
 
+def _best_of_pieces(k: int, target_id: str) -> Condenser:
+    """Keeps the ``k`` best pairs of each question. All questions have equally many."""
+
+    def condense(questions: pa.Table, pairs: pa.Table) -> pa.Table:
+        asker = questions.column_names[0]
+        keys = [(asker, "ascending"), ("score", "descending"), (target_id, "ascending")]
+        order = pc.sort_indices(pairs, keys).to_numpy().reshape(len(questions), -1)
+        return pairs.take(order[:, :k].ravel())
+
+    return condense
+
+
 def rank_hits(pairs: DataFrame, askers: Sequence[str], target_id: str, k: int) -> DataFrame:
     """The best ``k`` scored pairs of each asker, with ``hit_rank``; ties go to the lower id."""
     order = f"PARTITION BY {', '.join(askers)} ORDER BY score DESC, {target_id}"
@@ -72,11 +85,11 @@ def nearest(
     """The ``k`` targets nearest to each question, with ``score`` and ``hit_rank``.
 
     Each table starts with a unique id and has a usable ``embedding``; its other columns are carried
-    into the result. Blocks are scored by one matrix product each, and only a block's best hits
-    leave its task.
+    into the result. Blocks are scored by matrix products, a piece at a time, and only the best hits
+    leave a task.
     """
-    schema = pair_schema(questions, targets)
-    pairs = compare_all(questions, targets, best_pairs(k, layout), schema, block_rows)
+    schema, condense = pair_schema(questions, targets), _best_of_pieces(k, targets.columns[0])
+    pairs = compare_all(questions, targets, best_pairs(k, layout), schema, block_rows, condense)
     return rank_hits(pairs, questions.columns[:1], targets.columns[0], k)
 
 

@@ -1,9 +1,28 @@
 """What a task holds at once stays small, however many rows there are. All rows are made up."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql.types import StructType
 
+from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, embed
+from kerbwatch.operators import blocks, search
 from tests.support import values
+from tests.vectors import ask, clustered, hits, plain_hits, store
+
+MIB = 1 << 20
+
+
+def with_peak(work):
+    """What ``work`` returns, and the most bytes that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
 
 
 def test_a_large_batch_of_texts_is_embedded_in_steps(spark):
@@ -15,3 +34,36 @@ def test_a_large_batch_of_texts_is_embedded_in_steps(spark):
     found = values(embed(texts, "text", Counting(None)), "id", "embedding[0]", "embedding[1]")
     assert [(number, own) for number, own, _ in found] == [(n, n) for n in range(5000)]
     assert max(step for _, _, step in found) <= 1024
+
+
+@pytest.mark.parametrize("block_rows", [700, 1000])
+def test_a_comparison_gets_every_pair_but_only_small_pieces(spark, block_rows):
+    def prepare(held):
+        return lambda passing: pa.table(
+            {"pairs": [len(held) * len(passing)], "size": [max(held.nbytes, passing.nbytes)]}
+        )
+
+    wide = spark.range(1000, numPartitions=1).selectExpr("rpad(string(id), 65536) AS text")
+    schema = StructType().add("pairs", "long").add("size", "long")
+    met = blocks.compare_all(wide, wide, prepare, schema, block_rows)
+    ((pairs, size),) = values(met, "sum(pairs)", "max(size)")
+    assert pairs == 1000 * 1000 and size < 25 * MIB
+
+
+@pytest.mark.parametrize("block_rows", [40, 1000])
+def test_hits_and_ties_hold_across_the_pieces_of_a_block(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(blocks, "PIECE_BYTES", 500)
+    targets = clustered(100, seed=1, copies=50)
+    questions = np.concatenate([clustered(60, seed=2), targets[:1]])
+    found = search.nearest(ask(spark, questions), store(spark, targets), block_rows=block_rows)
+    assert hits(found) == plain_hits(questions, targets)
+
+
+def test_matching_never_lays_out_all_targets_at_once():
+    targets = np.random.default_rng(0).standard_normal((30_000, 128), np.float32)
+    targets[[9_000, 20_000, 29_000]] = targets[0]
+    lists = matrices.to_lists(targets)
+    (positions, scores), peak = with_peak(lambda: matrices.best_matches(lists[:5], lists, 3))
+    found = [(q, r + 1, positions[q, r], scores[q, r]) for q, r in np.ndindex(scores.shape)]
+    assert found == plain_hits(targets[:5], targets)
+    assert peak < targets.nbytes
