@@ -43,6 +43,17 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+class Directions:
+    """Like ``unit_rows``, but only the rows that are asked for take up memory."""
+
+    def __init__(self, vectors: Vectors) -> None:
+        self._matrix = to_matrix(vectors)
+
+    def __getitem__(self, rows: Selection) -> np.ndarray:
+        chosen = self._matrix[rows].astype(np.float64)
+        return normalise(chosen, out=chosen)
+
+
 class DenseTargets:
     """A block of vectors to search, skipping dimensions that no question uses.
 

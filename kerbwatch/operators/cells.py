@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions.matrices import best_matches, to_lists, to_matrix, unit_rows
 from kerbwatch.operators.search import BLOCK_ROWS
-from kerbwatch.session import broadcast, cached, staged
+from kerbwatch.session import broadcast, cached, limit_batches, staged
 
 CELLS = {
     "cell_id": "int",
@@ -100,6 +100,7 @@ def with_cell(vectors: DataFrame, cells: Cells) -> DataFrame:
 
 
 def _with_nearest(vectors: DataFrame, block: pa.Table) -> DataFrame:
+    limit_batches(vectors.sparkSession)
     shared = broadcast(vectors.sparkSession, block)
 
     @F.arrow_udf(_PLACE)
@@ -127,6 +128,7 @@ def _seeds(points: DataFrame, count: int, block_rows: int) -> Cells:
             low = lots <= bar[-1]
             yield batch.take(rows[low]).append_column("lot", pa.array(lots[low]))
 
+    limit_batches(points.sparkSession)
     drawn = points.mapInArrow(draw, "embedding array<float>, lot double").groupBy("lot")
     chosen = drawn.agg(F.expr("min(embedding) AS anchor")).orderBy("lot").limit(count)
     table = chosen.selectExpr(
@@ -163,6 +165,7 @@ def _partial_sums(members: DataFrame) -> DataFrame:
             weighted = unit_rows(batch["embedding"]) * sizes[:, None]
             yield from _sums(cell_ids, sizes, weighted).to_batches()
 
+    limit_batches(members.sparkSession)
     return members.select("cell_id", "size", "embedding").mapInArrow(sum_batches, _SUMS)
 
 

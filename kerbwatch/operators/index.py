@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.matrices import to_lists, unit_rows
+from kerbwatch.functions.matrices import Directions, to_lists
 from kerbwatch.operators.blocks import Comparison, compare_groups, split_crowded
 from kerbwatch.operators.cells import Cells, among
 from kerbwatch.operators.keyed import without_keys_of
@@ -36,9 +36,12 @@ LEAF_ROWS = 48
 # candidates, so that there are leaves to choose from.
 MIN_CELLS_VISITED = 8
 CHOICE = 4
+# So many of the vectors that visit one cell or leaf are compared with it at a time.
+VISITOR_ROWS = 2048
 
 _PLACEMENT = ("cell_id", "fingerprint", "leaf_id", "position", "leaf_size", "leaf_centre")
 _MAX_PUSHED_CELLS = 1000
+_CENTRED_ROWS = 1024
 
 
 def member_schema(entry: Schema) -> Schema:
@@ -98,7 +101,7 @@ def _cut_shards(shards: DataFrame) -> DataFrame:
 
     def cut(shard: pa.Table) -> pa.Table:
         rows = shard.select(kept).sort_by(vector_id)
-        vectors = unit_rows(rows["embedding"])
+        vectors = Directions(rows["embedding"])
         leaves = list(_bisect(vectors, np.arange(len(rows))))
         sizes = np.array([len(leaf) for leaf in leaves], dtype=np.int32)
         leaf_of = np.repeat(np.arange(len(leaves)), sizes)
@@ -128,7 +131,7 @@ def refiled_leaves(near: DataFrame, moves: DataFrame, shard_rows: int = BLOCK_RO
     vector_id = near.columns[0]
     columns = [*(name for name in near.columns if name not in _PLACEMENT), "cell_id"]
     routes, asking = moves.select(vector_id, "cell_id"), moves.select(vector_id, "embedding")
-    scored = compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), shard_rows)
+    scored = compare_within(routes, asking, _leaves(near), "cell_id", best_pairs(1), VISITOR_ROWS)
     chosen = routes.join(rank_hits(scored, [vector_id], "leaf_id", 1), vector_id, "left")
     joined = staged(chosen.selectExpr(vector_id, "xxhash64(cell_id, leaf_id) AS leaf"))
     left = moves.where("home IS NOT NULL").selectExpr(vector_id, "xxhash64(home, leaf_id) AS leaf")
@@ -142,19 +145,30 @@ def refiled_leaves(near: DataFrame, moves: DataFrame, shard_rows: int = BLOCK_RO
     return _cut_shards(everyone.join(touched, "leaf").selectExpr(*columns, shard))
 
 
-def halves(vectors: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two or more ``members`` split across their direction of greatest spread, 1:3 at worst."""
-    centred = vectors[members] - vectors[members].mean(axis=0)
-    direction = centred[np.abs(centred).sum(axis=1).argmax()]
+def halves(vectors: np.ndarray | Directions, members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two or more ``members`` split across their direction of greatest spread, 1:3 at worst.
+
+    Only the first ``_CENTRED_ROWS`` are kept between the passes; any others are read anew in each.
+    """
+    parts = np.split(members, range(_CENTRED_ROWS, len(members), _CENTRED_ROWS))
+    mean = sum(vectors[part].sum(axis=0) for part in parts) / len(members)
+    kept = vectors[parts[0]] - mean
+
+    def centred() -> Iterator[np.ndarray]:
+        yield kept
+        yield from (vectors[part] - mean for part in parts[1:])
+
+    farthest = np.concatenate([np.abs(rows).sum(axis=1) for rows in centred()]).argmax()
+    (direction,) = vectors[members[[farthest]]] - mean
     for _ in range(4):
-        direction = np.sign(centred @ direction) @ centred
-    along = centred @ direction
+        direction = sum(np.sign(rows @ direction) @ rows for rows in centred())
+    along = np.concatenate([rows @ direction for rows in centred()])
     ordered = members[np.argsort(along, kind="stable")]
     split = np.clip((along < 0).sum(), max(len(members) // 4, 1), len(members) * 3 // 4)
     return ordered[:split], ordered[split:]
 
 
-def _bisect(vectors: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
+def _bisect(vectors: Directions, members: np.ndarray) -> Iterator[np.ndarray]:
     """Halve ``members`` until each part is a leaf."""
     if len(members) <= LEAF_ROWS:
         yield np.sort(members)
@@ -215,7 +229,7 @@ def candidates(
     questions: DataFrame,
     index: SearchIndex,
     limit: int = NUM_CANDIDATES,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int = VISITOR_ROWS,
     best_per_leaf: int = LEAF_ROWS,
 ) -> DataFrame:
     """``limit`` scored candidates per question, or the whole index, numbered by ``candidate_no``.

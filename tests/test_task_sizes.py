@@ -1,6 +1,7 @@
 """What a task holds at once stays small, however many rows there are. All rows are made up."""
 
 import tracemalloc
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, embed
-from kerbwatch.operators import blocks, search
+from kerbwatch.operators import blocks, index, search
 from tests.support import values
 from tests.vectors import ask, clustered, hits, plain_hits, store
 
@@ -67,3 +68,13 @@ def test_matching_never_lays_out_all_targets_at_once():
     found = [(q, r + 1, positions[q, r], scores[q, r]) for q, r in np.ndindex(scores.shape)]
     assert found == plain_hits(targets[:5], targets)
     assert peak < targets.nbytes
+
+
+def test_a_large_cell_is_halved_without_a_copy_of_its_vectors():
+    vectors = np.random.default_rng(0).standard_normal((16_000, 128), np.float32)
+    vectors[::2] += 5
+    directions = matrices.unit_rows(matrices.to_lists(vectors))
+    for given in (directions, matrices.Directions(matrices.to_lists(vectors))):
+        parts, peak = with_peak(partial(index.halves, given, np.arange(len(vectors))))
+        assert sorted(sorted(set(part % 2)) for part in parts) == [[0], [1]]
+        assert peak < vectors.nbytes
