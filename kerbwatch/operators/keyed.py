@@ -9,6 +9,8 @@ from kerbwatch.functions import clock
 from kerbwatch.session import staged
 
 HOT_KEY_ROWS = 20_000
+# The most 64-bit words of a sieve. Three million keys let one other row in twenty through.
+SIEVE_WORDS = 1 << 20
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,6 +36,21 @@ def without_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     return rows.join(known, F.expr(same_key), "left_anti")
 
 
+def sieved(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose key may occur in ``others``, and those whose key doesn't.
+
+    A bitmap of hashed keys, of bounded size, is broadcast, so neither part is shuffled. An exact
+    join then only needs the first. The keys must have the same types on both sides.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({hashed}, 6), {SIEVE_WORDS}) AS _word"
+    bit = f"shiftleft(1L, int({hashed} & 63))"
+    sieve = others.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    marked = rows.selectExpr("*", word).join(F.broadcast(sieve), "_word", "left")
+    may_occur = F.expr(f"(coalesce(_bits, 0L) & {bit}) != 0")
+    return tuple(marked.where(side).select(rows.columns) for side in (may_occur, ~may_occur))
+
+
 def number_by_time(
     rows: DataFrame,
     key: str,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbwatch.functions import clock
-from kerbwatch.operators.keyed import greatest_per_key, without_keys_of
+from kerbwatch.operators.keyed import greatest_per_key, sieved, without_keys_of
 from kerbwatch.sources import catalog, folders
 from kerbwatch.sources.schemas import Schema, conform, ddl
 from kerbwatch.sources.versions import CHANGES, VersionedFolder
@@ -54,9 +54,13 @@ class Table(_DeclaredTable):
     An upsert writes only the rows it changes. Reading lays them over the last full version.
     Beyond ``MAX_CHANGE_VERSIONS`` live versions the newest are folded together, taking an older one
     along only if they have half its size. So a large table isn't rewritten for small changes.
+
+    Choose ``bulk_changes`` where upserts bring too many keys to broadcast. The full version is then
+    scanned twice, but only those of its rows are shuffled that may have changed.
     """
 
     keys: Sequence[str] = ()
+    bulk_changes: bool = False
 
     @property
     def versions(self) -> VersionedFolder:
@@ -74,15 +78,23 @@ class Table(_DeclaredTable):
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later writes don't affect the returned DataFrame."""
+        untouched, amended = self.layers()
+        return untouched if amended is None else untouched.unionByName(amended)
+
+    def layers(self) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ``read``: those left of the full version, and any upserted since."""
         live = self.versions.live()
         amendments = [folder for folder in live if folder.endswith(CHANGES)]
         base = self._scan(*(folder for folder in live if folder not in amendments))
         if not amendments:
-            return base
-        untouched = without_keys_of(base, self._changes(*amendments), self.keys)
-        return untouched.unionByName(
-            self._newest(amendments).where("NOT _removed").drop("_removed")
-        )
+            return base, None
+        changes = self._changes(*amendments)
+        if self.bulk_changes:
+            near, apart = sieved(base, changes, self.keys)
+            untouched = apart.union(without_keys_of(near, changes, self.keys))
+        else:
+            untouched = without_keys_of(base, changes, self.keys)
+        return untouched, self._newest(amendments).where("NOT _removed").drop("_removed")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole contents."""

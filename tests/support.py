@@ -183,6 +183,19 @@ def wait_until(condition, queries) -> None:
         assert not any(query.awaitTermination(0.1) for query in queries)
 
 
+def bytes_shuffled(spark, work) -> int:
+    """The bytes that the jobs of ``work`` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before
+
+
 def jobs_run(spark, work) -> int:
     """The number of Spark jobs that ``work`` starts."""
     context, group = spark.sparkContext, uuid.uuid4().hex

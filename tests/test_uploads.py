@@ -10,11 +10,12 @@ import pytest
 
 from kerbwatch.functions.strict_json import parse_object
 from kerbwatch.jobs import events as jobs
-from kerbwatch.operators import uploads
+from kerbwatch.operators import keyed, uploads
 from kerbwatch.plans.events import keyed_records
+from kerbwatch.session import configured
 from kerbwatch.sources import files, folders
 from kerbwatch.sources.schemas import EVENT
-from tests.support import START, at, event, frame, rows, values
+from tests.support import START, at, bytes_shuffled, event, frame, rows, values
 
 WIRE = {name: event()[name] for name in EVENT} | {"event_ts": int(START.timestamp() * 1000)}
 GOOD = json.dumps(WIRE)
@@ -227,6 +228,28 @@ def test_merging_writes_only_what_changes(spark, root):
         assert values(table.read(), "event_id", "zone", "ride_cost") == merged
 
 
+def test_a_merge_shuffles_only_the_stored_events_that_it_may_change(spark, root):
+    log = frame(spark, "ride_events", [event()]).selectExpr("*", "explode(sequence(1, 30000)) AS n")
+    table = jobs.load_latest(log.selectExpr("* EXCEPT (event_id)", "string(n) AS event_id"), root)
+    lines = [line(event_id="1"), line(event_id="2", ride_cost=9), line(event_id="new")]
+
+    def merge():
+        merged = jobs.merged_events(table, jobs.merge_upload(upload(spark, lines), root))
+        results = dict(merged.groupBy("merge_result").count().collect())
+        assert results == {"unchanged": 29_999, "updated": 1, "inserted": 1}
+
+    with configured(spark, {}, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert 0 < bytes_shuffled(spark, merge) < 50_000
+
+
+def test_a_full_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "SIEVE_WORDS", 1)
+    ids = spark.range(200).selectExpr("nullif(id, 0) AS id")
+    near, apart = (values(part, "id") for part in keyed.sieved(ids, ids.limit(40), ["id"]))
+    assert set(near) > {None, *range(1, 40)}
+    assert len(near + apart) == len({*near, *apart}) == 200
+
+
 def test_an_export_is_ordered_and_can_be_published_again(spark, root):
     odd = ["", " padded ", 'quo"te\\', "line\nbreak", "Ørvé 🛴"]
     log = [event(at(seconds=n * 7919 % 500), zone=odd[n % 5], ride_cost=n / 7) for n in range(500)]
