@@ -11,11 +11,11 @@ import pytest
 from kerbwatch.functions.strict_json import parse_object
 from kerbwatch.jobs import events as jobs
 from kerbwatch.operators import keyed, uploads
-from kerbwatch.plans.events import keyed_records
+from kerbwatch.plans.events import jsonl_roundtrip, keyed_records
 from kerbwatch.session import configured
 from kerbwatch.sources import files, folders
 from kerbwatch.sources.schemas import EVENT
-from tests.support import START, at, bytes_shuffled, event, frame, rows, values
+from tests.support import Inbox, START, at, bytes_shuffled, event, frame, rows, values
 
 WIRE = {name: event()[name] for name in EVENT} | {"event_ts": int(START.timestamp() * 1000)}
 GOOD = json.dumps(WIRE)
@@ -301,6 +301,13 @@ def test_a_compressed_export_is_replaced_read_and_published_like_a_plain_one(spa
     assert rows(jobs.event_table(spark, f"{root}/events").read()) == expected
 
 
+def test_a_transfer_writes_far_less_than_the_text_of_its_events(spark, root, monkeypatch):
+    log = Inbox(spark, root, "ride_events").deliver(event(at(seconds=n)) for n in range(3000))
+    monkeypatch.setattr("kerbwatch.plans.events.scratch_folder", lambda *_: f"{root}/transfer")
+    assert rows(jsonl_roundtrip(spark, root)) == rows(log.read().drop("published_ts"))
+    assert folders.size(spark, f"{root}/transfer") < 3000 * len(GOOD) / 4
+
+
 def test_an_export_writes_non_finite_numbers_as_null(spark, root):
     log = [event(ride_cost=math.nan, ride_duration_minutes=-math.inf)]
     jobs.export(frame(spark, "ride_events", log), root)
