@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbwatch.functions import clock
 from kerbwatch.operators.dispatch import CRITICAL_BATTERY
-from kerbwatch.session import staged
+from kerbwatch.session import small_tasks, staged
 from kerbwatch.sources.schemas import WINDOW_KEY
 
 
@@ -37,6 +37,11 @@ def service_log(events: DataFrame) -> DataFrame:
     Of rows with the same vehicle, type and time, the one with the lowest battery and then the
     lowest zone counts. At the same instant, a pickup comes before a drop-off.
     """
+    with small_tasks(events.sparkSession, events.count()):
+        return staged(_serviced_stays(events))
+
+
+def _serviced_stays(events: DataFrame) -> DataFrame:
     states = (
         _sightings(events)
         .groupBy("vehicle_id", "event_ts", F.expr("event_type = 'dropoff' AS is_parked"))
@@ -64,6 +69,11 @@ def availability(events: DataFrame, seconds: int = clock.WINDOW_SECONDS) -> Data
     first, then the lower battery, then the zone. Each change of state takes a vehicle from one
     zone's running total and adds it to another's, so vehicles and windows are never paired.
     """
+    with small_tasks(events.sparkSession, events.count()):
+        return staged(_parked_per_window(events, seconds))
+
+
+def _parked_per_window(events: DataFrame, seconds: int) -> DataFrame:
     precedence = "-unix_micros(event_ts), event_type = 'pickup' AS in_use, battery_level, zone"
     is_critical = f"NOT state.in_use AND state.battery_level < {CRITICAL_BATTERY}"
     states = (

@@ -8,10 +8,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
+from kerbwatch import session
 from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, embed
-from kerbwatch.operators import blocks, index, search
-from tests.support import values
+from kerbwatch.operators import blocks, index, search, vehicles
+from tests.support import event, frame, values
 from tests.vectors import ask, clustered, hits, plain_hits, store
 
 MIB = 1 << 20
@@ -78,3 +79,18 @@ def test_a_large_cell_is_halved_without_a_copy_of_its_vectors():
         parts, peak = with_peak(partial(index.halves, given, np.arange(len(vectors))))
         assert sorted(sorted(set(part % 2)) for part in parts) == [[0], [1]]
         assert peak < vectors.nbytes
+
+
+def test_more_events_are_followed_by_more_tasks_and_the_settings_stay(spark, monkeypatch):
+    log = [event(vehicle_id=f"V{n}", zone=f"Zone {n}") for n in range(240)]
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 20)
+    unmerged = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+    }
+    with session.configured(spark, unmerged):
+        settings = spark.conf.getAll
+        parked = vehicles.availability(frame(spark, "ride_events", log))
+        assert spark.conf.getAll == settings
+    assert len(parked.inputFiles()) == 12
+    assert values(parked, "parked") == [1] * 240
