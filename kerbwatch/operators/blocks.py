@@ -7,6 +7,7 @@ as compressed *packs* of rows, and a task unpacks only one piece of each side at
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -46,10 +47,13 @@ def compare_all(
     if held_blocks == 1:
         shared = broadcast(held.sparkSession, held.toArrow())
 
+        def meet(passing: pa.Table) -> Iterator[pa.RecordBatch]:
+            for piece in _unpacked(shared.value):
+                yield from prepare(piece)(passing).to_batches()
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for passing in _pieces(batches):
-                for piece in _unpacked(shared.value):
-                    yield from prepare(piece)(passing).to_batches()
+            yield from chain.from_iterable(map(meet, _pieces(batches)))
+            release_memory()
 
         return streamed.mapInArrow(scan, schema)
 
@@ -57,10 +61,12 @@ def compare_all(
         def compare_packs(streamed_packs: pa.Table) -> pa.Table:
             if not len(held_packs) or not len(streamed_packs):
                 return to_arrow_schema(schema).empty_table()
-            return pa.concat_tables(
+            findings = pa.concat_tables(
                 condense(piece, pa.concat_tables(map(prepare(piece), _unpacked(streamed_packs))))
                 for piece in _unpacked(held_packs)
             )
+            release_memory()
+            return findings
 
         return compare_packs
 
@@ -119,6 +125,16 @@ def split_crowded(
     )
 
 
+def release_memory() -> None:
+    """Hand the memory that Arrow and NumPy have freed back to the system.
+
+    Spark keeps idle Python workers and uses them in turn. Each would otherwise stay as large as
+    it was at the height of its largest task.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _packed(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
     """The ``rows`` computed once and stored as packs, and the number of blocks that they fill."""
     pack_rows = min(_PACK_ROWS, math.ceil(block_rows / 16))

@@ -1,7 +1,10 @@
 """What a task holds at once stays small, however many rows there are. All rows are made up."""
 
+import mmap
+import os
 import tracemalloc
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +97,18 @@ def test_more_events_are_followed_by_more_tasks_and_the_settings_stay(spark, mon
         assert spark.conf.getAll == settings
     assert len(parked.inputFiles()) == 12
     assert values(parked, "parked") == [1] * 240
+
+
+@pytest.mark.parametrize("block_rows", [1, 1000])
+def test_a_worker_shrinks_again_after_a_comparison(spark, block_rows):
+    def resident(worker):
+        return int(Path(f"/proc/{worker}/statm").read_text().split()[1]) * mmap.PAGESIZE
+
+    def compare(_passing):
+        held = [pa.repeat(1.0, MIB // 8) for _ in range(64)]
+        return pa.table({"worker": [os.getpid()], "peak": [resident("self")], "n": [len(held)]})
+
+    schema = StructType().add("worker", "long").add("peak", "long").add("n", "long")
+    two, one = spark.range(2, numPartitions=1), spark.range(1, numPartitions=1)
+    met = blocks.compare_all(two, one, lambda _held: compare, schema, block_rows).collect()
+    assert met and all(resident(worker) < peak - n * MIB / 2 for worker, peak, n in met)
