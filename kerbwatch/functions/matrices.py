@@ -1,6 +1,6 @@
 """The NumPy arithmetic that search tasks run on one block of vectors."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -12,8 +12,9 @@ SCORE_SCALE = 10**6
 # Twice the most that single precision can misjudge the cosine of 8,192-dimensional vectors.
 _SCREENING_MARGIN = 1e-3
 _SCREENED_TARGETS = 1000
-# The most targets that are laid out at once; each takes three times its stored size.
+# The most targets that are laid out at once.
 _TARGETS_PER_STEP = 4608
+_COPIED_ROWS = 128
 
 Vectors = pa.Array | pa.ChunkedArray
 Selection = np.ndarray | slice
@@ -21,8 +22,24 @@ Selection = np.ndarray | slice
 
 def normalise(matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``matrix`` with rows of unit length; rows of zeros stay as they are."""
+    return np.divide(matrix, _lengths(matrix), out=out)
+
+
+def _lengths(matrix: np.ndarray) -> np.ndarray:
+    """The lengths of the rows as a column, with 1 for a row of zeros."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    return np.divide(matrix, np.where(lengths > 0, lengths, 1)[:, None], out=out)
+    return np.where(lengths > 0, lengths, 1)[:, None]
+
+
+def _precise_lengths(matrix: np.ndarray) -> np.ndarray:
+    lengths = np.empty((len(matrix), 1))
+    for some in _steps(len(matrix)):
+        lengths[some] = _lengths(matrix[some].astype(np.float64))
+    return lengths
+
+
+def _steps(rows: int) -> Iterator[slice]:
+    return (slice(first, first + _COPIED_ROWS) for first in range(0, rows, _COPIED_ROWS))
 
 
 def to_matrix(vectors: Vectors) -> np.ndarray:
@@ -43,6 +60,21 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sorted_rows(rows: pa.Table, key: str) -> pa.Table:
+    """``rows`` in the order of ``key``. An ``embedding`` of floats is copied only once.
+
+    Arrow's own sort first joins the chunks of such a column, and then numbers all its values.
+    """
+    vectors, column = rows["embedding"], rows.column_names.index("embedding")
+    if not len(rows) or getattr(vectors.type, "value_type", None) != pa.float32():
+        return rows.sort_by(key)
+    order = pc.sort_indices(rows, [(key, "ascending")]).to_numpy()
+    matrix, places = np.empty((len(rows), len(vectors[0])), np.float32), np.argsort(order)
+    for some in _steps(len(rows)):
+        matrix[places[some]] = to_matrix(vectors[some])
+    return rows.remove_column(column).take(order).add_column(column, "embedding", to_lists(matrix))
+
+
 class Directions:
     """Like ``unit_rows``, but only the rows that are asked for take up memory."""
 
@@ -57,17 +89,22 @@ class Directions:
 class DenseTargets:
     """A block of vectors to search, skipping dimensions that no question uses.
 
-    They are ``array<float>``, unless ``to_rows`` says how else to get their directions.
+    They are ``array<float>``, unless ``to_rows`` says how else to get their directions. Only
+    the values that a call needs are brought to double precision.
     """
 
     def __init__(
-        self, targets: Vectors, to_rows: Callable[[Vectors], np.ndarray] = unit_rows
+        self, targets: Vectors, to_rows: Callable[[Vectors], np.ndarray] | None = None
     ) -> None:
-        self._rows = to_rows(targets)
+        self._rows = (to_rows or to_matrix)(targets)
+        self._lengths = np.ones((len(targets), 1)) if to_rows else _precise_lengths(self._rows)
 
     @cached_property
     def _by_dimension(self) -> np.ndarray:
-        return self._rows.T.astype(np.float32, order="C")
+        directions = np.empty(self._rows.shape, np.float32, order="F")
+        for some in _steps(len(directions)):
+            directions[some] = self._rows[some] / self._lengths[some]
+        return directions.T
 
     def rough_cosines(self, questions: Vectors) -> np.ndarray:
         """The cosines of ``questions`` with all targets, in single precision."""
@@ -77,7 +114,9 @@ class DenseTargets:
     def cosines(self, questions: Vectors, among: Selection) -> np.ndarray:
         """The cosines of ``questions`` with some targets, in double precision."""
         asked, used = self._used_part(questions)
-        return asked @ self._rows[among][:, used].T
+        chosen = self._rows[among][:, used].astype(np.float64)
+        chosen /= self._lengths[among]
+        return asked @ chosen.T
 
     @staticmethod
     def _used_part(questions: Vectors) -> tuple[np.ndarray, Selection]:

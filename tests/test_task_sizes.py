@@ -19,6 +19,8 @@ from tests.support import event, frame, values
 from tests.vectors import ask, clustered, hits, plain_hits, store
 
 MIB = 1 << 20
+# A pool has to outlive every buffer that came from it.
+COUNTING_POOLS = []
 
 
 def with_peak(work):
@@ -30,6 +32,22 @@ def with_peak(work):
         tracemalloc.stop()
 
 
+def with_whole_peak(work):
+    """Like ``with_peak``, but adding the most bytes that Arrow held."""
+    usual = pa.default_memory_pool()
+    COUNTING_POOLS.append(pool := pa.proxy_memory_pool(usual))
+    pa.set_memory_pool(pool)
+    try:
+        result, peak = with_peak(work)
+        return result, peak + pool.max_memory()
+    finally:
+        pa.set_memory_pool(usual)
+
+
+def in_batches(**columns):
+    return pa.Table.from_batches(pa.table(columns).to_batches(100))
+
+
 def test_a_large_batch_of_texts_is_embedded_in_steps(spark):
     class Counting(Embedder):
         def outcomes(self, inputs):
@@ -112,3 +130,15 @@ def test_a_worker_shrinks_again_after_a_comparison(spark, block_rows):
     two, one = spark.range(2, numPartitions=1), spark.range(1, numPartitions=1)
     met = blocks.compare_all(two, one, lambda _held: compare, schema, block_rows).collect()
     assert met and all(resident(worker) < peak - n * MIB / 2 for worker, peak, n in met)
+
+
+def test_a_piece_is_searched_without_spare_copies_of_its_vectors():
+    vectors = np.random.default_rng(0).standard_normal((4000, 512), np.float32)
+    vectors[[900, 2000, 3900]] = vectors[0]
+    ids = np.random.default_rng(1).permutation(len(vectors))
+    targets = in_batches(vector_id=ids, embedding=matrices.to_lists(vectors[ids]))
+    compare = search.best_pairs(3)(in_batches(n=range(5), embedding=matrices.to_lists(vectors[:5])))
+    found, peak = with_whole_peak(lambda: compare(targets).to_pylist())
+    expected = [(n, target, score) for n, _, target, score in plain_hits(vectors[:5], vectors)]
+    assert [tuple(pair.values()) for pair in found] == expected
+    assert peak < 2.5 * vectors.nbytes
