@@ -15,6 +15,8 @@ from kerbwatch import session
 from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, embed
 from kerbwatch.operators import blocks, index, search, vehicles
+from kerbwatch.sources.tables import StreamTable
+from kerbwatch.streaming.job import StreamJob
 from tests.support import event, frame, values
 from tests.vectors import ask, clustered, hits, plain_hits, store
 
@@ -142,3 +144,21 @@ def test_a_piece_is_searched_without_spare_copies_of_its_vectors():
     expected = [(n, target, score) for n, _, target, score in plain_hits(vectors[:5], vectors)]
     assert [tuple(pair.values()) for pair in found] == expected
     assert peak < 2.5 * vectors.nbytes
+
+
+def test_streams_share_their_python_workers_in_a_plain_session(spark, root):
+    def name_pool(batches):
+        for _ in batches:
+            yield pa.record_batch({"pool": [os.getppid()]})
+
+    plain, setting = spark.newSession(), "spark.sql.artifact.isolation.enabled"
+    plain.conf.unset(setting)
+    spark.range(1).write.parquet(f"{root}/inbox")
+    stream = plain.readStream.schema("id long").parquet(f"{root}/inbox")
+    pools = stream.mapInArrow(name_pool, "pool long")
+    tables = [StreamTable(plain, f"{root}/{n}", {"pool": "bigint"}) for n in range(2)]
+    stages = [table.writer(pools, f"{root}/checkpoints/{n}") for n, table in enumerate(tables)]
+    StreamJob(stages, tables[-1]).catch_up()
+    (first,), (second,) = (values(table.read(), "pool") for table in tables)
+    assert first == second
+    assert plain.conf.get(setting, None) is None
