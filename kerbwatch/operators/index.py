@@ -8,15 +8,21 @@ its nearest leaf, and a leaf that outgrows its size is cut again. ``growth`` doe
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.matrices import Directions, to_lists
-from kerbwatch.operators.blocks import Comparison, compare_groups, split_crowded
+from kerbwatch.functions.matrices import Directions, sorted_rows, to_lists
+from kerbwatch.operators.blocks import (
+    PIECE_BYTES,
+    Comparison,
+    compare_groups,
+    release_memory,
+    split_crowded,
+)
 from kerbwatch.operators.cells import Cells, among
 from kerbwatch.operators.keyed import without_keys_of
 from kerbwatch.operators.search import (
@@ -42,6 +48,7 @@ VISITOR_ROWS = 2048
 _PLACEMENT = ("cell_id", "fingerprint", "leaf_id", "position", "leaf_size", "leaf_centre")
 _MAX_PUSHED_CELLS = 1000
 _CENTRED_ROWS = 1024
+_LEAVES_PER_BATCH = 16
 
 
 def member_schema(entry: Schema) -> Schema:
@@ -99,27 +106,35 @@ def _cut_shards(shards: DataFrame) -> DataFrame:
     entry = dict(shards.drop("embedding", "cell_id", "shard").dtypes)
     vector_id, kept = shards.columns[0], [*entry, "embedding", "cell_id", "fingerprint"]
 
-    def cut(shard: pa.Table) -> pa.Table:
-        rows = shard.select(kept).sort_by(vector_id)
-        vectors = Directions(rows["embedding"])
-        leaves = list(_bisect(vectors, np.arange(len(rows))))
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted_rows(pa.Table.from_batches(batches).select(kept), vector_id)
+        if rows.nbytes > PIECE_BYTES:
+            release_memory()
+        yield from _in_leaves(rows, vector_id)
+
+    marked = shards.withColumn("fingerprint", F.xxhash64("embedding"))
+    return marked.groupBy("cell_id", "shard").applyInArrow(cut, ddl(member_schema(entry)))
+
+
+def _in_leaves(rows: pa.Table, vector_id: str) -> Iterator[pa.RecordBatch]:
+    """The ``rows`` of a shard with their places, handed on a few leaves at a time."""
+    vectors = Directions(rows["embedding"])
+    for leaves in batched(_bisect(vectors, np.arange(len(rows))), _LEAVES_PER_BATCH):
         sizes = np.array([len(leaf) for leaf in leaves], dtype=np.int32)
         leaf_of = np.repeat(np.arange(len(leaves)), sizes)
         position = np.concatenate([np.arange(1, size + 1, dtype=np.int32) for size in sizes])
         heads = pa.array(leaf_of, mask=position > 1)
         centres = np.array([vectors[leaf].mean(axis=0) for leaf in leaves], dtype=np.float32)
         leaf_ids = rows[vector_id].take([leaf[0] for leaf in leaves])
-        return (
+        yield from (
             rows.take(np.concatenate(leaves))
             .append_column("leaf_id", leaf_ids.take(leaf_of))
             .append_column("position", pa.array(position))
             .append_column("leaf_size", pa.array(sizes).take(heads))
             .append_column("leaf_centre", to_lists(centres).take(heads))
+            .to_batches()
         )
 
-    marked = shards.withColumn("fingerprint", F.xxhash64("embedding"))
-    return marked.groupBy("cell_id", "shard").applyInArrow(cut, ddl(member_schema(entry)))
-
 
 def refiled_leaves(near: DataFrame, moves: DataFrame, shard_rows: int = BLOCK_ROWS) -> DataFrame:
     """All members of the leaves that change when vectors join or change cells.

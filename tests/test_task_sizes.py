@@ -162,3 +162,19 @@ def test_streams_share_their_python_workers_in_a_plain_session(spark, root):
     (first,), (second,) = (values(table.read(), "pool") for table in tables)
     assert first == second
     assert plain.conf.get(setting, None) is None
+
+
+def test_the_leaves_of_a_large_cell_are_handed_on_without_a_copy_of_the_cell():
+    vectors = np.random.default_rng(0).standard_normal((16_000, 128), np.float32)
+    cell = pa.table({"vector_id": range(len(vectors)), "embedding": matrices.to_lists(vectors)})
+
+    def placed_ids():
+        for batch in index._in_leaves(cell, "vector_id"):
+            ids = batch["vector_id"].to_pylist()
+            assert np.array_equal(matrices.to_matrix(batch["embedding"]), vectors[ids])
+            assert batch["leaf_size"].sum().as_py() == len(ids)
+            yield from ids
+
+    found, peak = with_whole_peak(lambda: sorted(placed_ids()))
+    assert found == list(range(len(vectors)))
+    assert peak < vectors.nbytes
