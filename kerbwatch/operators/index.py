@@ -223,6 +223,25 @@ def nearest_cells(questions: DataFrame, cells: Cells, wanted: int) -> DataFrame:
     return needed.select(asker, "cell_id")
 
 
+def _nearest_leaves(limit: int) -> Comparison:
+    """The comparison that gives a question its nearest leaves, until they hold ``limit`` members.
+
+    No later leaf of the cell can be opened, whatever the question's other cells hold.
+    """
+
+    def prepare(questions: pa.Table):
+        def compare(leaves: pa.Table) -> pa.Table:
+            fewest = np.sort(leaves["leaf_size"].to_numpy()).cumsum()
+            enough = min(int((fewest < limit).sum()) + 1, len(leaves))
+            pairs = best_pairs(enough)(questions)(leaves)
+            sizes = pairs["leaf_size"].to_numpy().reshape(len(questions), enough)
+            return pairs.filter((sizes.cumsum(axis=1) - sizes < limit).ravel())
+
+        return compare
+
+    return prepare
+
+
 def _best_within_limit(limit: int, k: int) -> Comparison:
     """The comparison that gives a question the best ``k`` of the members that its limit admits."""
 
@@ -256,8 +275,9 @@ def candidates(
     visits = staged(nearest_cells(questions, index.cells, CHOICE * limit))
     near = index.around(visits)
     best_first = f"PARTITION BY {asker} ORDER BY score DESC, leaf_id"
+    leaves = _leaves(near)
     opened = staged(
-        compare_within(visits, questions, _leaves(near), "cell_id", best_pairs(limit), block_rows)
+        compare_within(visits, questions, leaves, "cell_id", _nearest_leaves(limit), block_rows)
         .selectExpr(asker, "leaf_id", f"sum(leaf_size) OVER ({best_first}) - leaf_size AS taken")
         .where(f"taken < {limit}")
     )

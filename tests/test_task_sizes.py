@@ -178,3 +178,19 @@ def test_the_leaves_of_a_large_cell_are_handed_on_without_a_copy_of_the_cell():
     found, peak = with_whole_peak(lambda: sorted(placed_ids()))
     assert found == list(range(len(vectors)))
     assert peak < vectors.nbytes
+
+
+@pytest.mark.parametrize("limit", [1, 100, 500, 100_000])
+def test_a_cell_offers_a_question_only_the_leaves_that_it_could_open(limit):
+    centres, asked = clustered(300, seed=1, copies=30), clustered(20, seed=1)
+    sizes = np.random.default_rng(0).integers(1, index.LEAF_ROWS + 1, len(centres))
+    leaves = in_batches(leaf=range(330), leaf_size=sizes, embedding=matrices.to_lists(centres))
+    questions = in_batches(asker=range(20), embedding=matrices.to_lists(asked))
+    expected, taken = [], np.zeros(len(asked))
+    for asker, _, leaf, score in plain_hits(asked, centres, len(centres)):
+        if taken[asker] < limit:
+            expected.append((asker, leaf, sizes[leaf], score))
+        taken[asker] += sizes[leaf]
+    prepare = index._nearest_leaves(limit)
+    assert [tuple(pair.values()) for pair in prepare(questions)(leaves).to_pylist()] == expected
+    assert len(prepare(questions)(leaves[:0])) == len(prepare(questions[:0])(leaves)) == 0
