@@ -20,6 +20,7 @@ from kerbwatch.session import broadcast, checkpointed, limit_batches, staged
 Comparison = Callable[[pa.Table], Callable[[pa.Table], pa.Table]]
 Condenser = Callable[[pa.Table, pa.Table], pa.Table]
 
+BLOCK_BYTES = 64 << 20
 PIECE_BYTES = 16 << 20
 _PACK_ROWS = 128
 
@@ -37,7 +38,8 @@ def compare_all(
     The held rows are counted first. Up to ``block_rows`` of them are broadcast, and the streamed
     table is read in place. Beyond that, both tables are cut into blocks of about that size, and
     each combination of two blocks is one group. There, ``condense`` gets each held piece with its
-    findings, and returns those that are worth passing on.
+    findings, and returns those that are worth passing on. Of wide rows, a block takes only as many
+    as fill about ``BLOCK_BYTES`` when packed.
     """
     limit_batches(held.sparkSession)
     limit_batches(streamed.sparkSession)
@@ -146,10 +148,12 @@ def _packed(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
                 some, sink = batch.slice(first, pack_rows), pa.BufferOutputStream()
                 with pa.ipc.new_stream(sink, some.schema, options=options) as writer:
                     writer.write_batch(some)
-                yield pa.record_batch({"size": [len(some)], "pack": [sink.getvalue().to_pybytes()]})
+                data = sink.getvalue().to_pybytes()
+                yield pa.record_batch({"size": [len(some)], "bytes": [len(data)], "pack": [data]})
 
-    packs = checkpointed(rows.mapInArrow(pack, "size bigint, pack binary"))
-    return packs, math.ceil((packs.agg(F.sum("size")).first()[0] or 0) / block_rows)
+    packs = checkpointed(rows.mapInArrow(pack, "size bigint, bytes bigint, pack binary"))
+    count, volume = (total or 0 for total in packs.agg(F.sum("size"), F.sum("bytes")).first())
+    return packs, math.ceil(max(count / block_rows, volume / BLOCK_BYTES))
 
 
 def _unpacked(packs: pa.Table) -> Iterator[pa.Table]:

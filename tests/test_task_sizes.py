@@ -194,3 +194,15 @@ def test_a_cell_offers_a_question_only_the_leaves_that_it_could_open(limit):
     prepare = index._nearest_leaves(limit)
     assert [tuple(pair.values()) for pair in prepare(questions)(leaves).to_pylist()] == expected
     assert len(prepare(questions)(leaves[:0])) == len(prepare(questions[:0])(leaves)) == 0
+
+
+def test_few_but_wide_rows_are_cut_into_several_blocks(spark, monkeypatch):
+    def prepare(held):
+        return lambda passing: pa.table({"held": [len(held)], "passing": [len(passing)]})
+
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000, raising=False)
+    wide = spark.range(2000, numPartitions=1).selectExpr("sha2(string(id), 512) AS text")
+    schema = StructType().add("held", "long").add("passing", "long")
+    met = blocks.compare_all(wide, wide, prepare, schema, search.BLOCK_ROWS)
+    ((pairs, most),) = values(met, "sum(held * passing)", "max(greatest(held, passing))")
+    assert pairs == 2000 * 2000 and most < 1000
