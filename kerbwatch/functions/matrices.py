@@ -54,6 +54,12 @@ def unit_rows(vectors: Vectors) -> np.ndarray:
     return normalise(matrix, out=matrix)
 
 
+def rough_unit_rows(vectors: Vectors) -> np.ndarray:
+    """``unit_rows`` rounded to single precision, without ever holding them all in double."""
+    matrix = to_matrix(vectors)
+    return np.divide(matrix, _precise_lengths(matrix), out=np.empty(matrix.shape, np.float32))
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of ``matrix`` as an Arrow column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.functions.matrices import normalise, to_lists, unit_rows
+from kerbwatch.functions.matrices import normalise, rough_unit_rows, sorted_rows, to_lists
 from kerbwatch.operators.cells import CELLS, among, recentred, with_cell
 from kerbwatch.operators.index import LEAF_ROWS, SearchIndex, halves, refiled_leaves
 from kerbwatch.operators.keyed import first_per_key, without_keys_of
@@ -222,7 +222,7 @@ def _seeds(members: DataFrame) -> DataFrame:
 
     def fit(sample: pa.Table) -> pa.Table:
         heirs = sample["heirs"][0].values
-        directions = unit_rows(sample.sort_by("fingerprint")["embedding"]).astype(np.float32)
+        directions = rough_unit_rows(sorted_rows(sample, "fingerprint")["embedding"])
         centres = _even_centres(directions, len(heirs))
         return pa.table({"cell_id": heirs[: len(centres)], "anchor": to_lists(centres)})
 

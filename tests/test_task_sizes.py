@@ -206,3 +206,11 @@ def test_few_but_wide_rows_are_cut_into_several_blocks(spark, monkeypatch):
     met = blocks.compare_all(wide, wide, prepare, schema, search.BLOCK_ROWS)
     ((pairs, most),) = values(met, "sum(held * passing)", "max(greatest(held, passing))")
     assert pairs == 2000 * 2000 and most < 1000
+
+
+def test_a_sample_gets_its_directions_without_a_copy_in_double_precision():
+    vectors = np.random.default_rng(0).standard_normal((4000, 512), np.float32)
+    lists = matrices.to_lists(vectors)
+    found, peak = with_peak(lambda: matrices.rough_unit_rows(lists))
+    assert np.array_equal(found, matrices.unit_rows(lists).astype(np.float32))
+    assert peak < 1.2 * vectors.nbytes
