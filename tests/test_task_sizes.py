@@ -5,6 +5,7 @@ import os
 import tracemalloc
 from functools import partial
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -214,3 +215,14 @@ def test_a_sample_gets_its_directions_without_a_copy_in_double_precision():
     found, peak = with_peak(lambda: matrices.rough_unit_rows(lists))
     assert np.array_equal(found, matrices.unit_rows(lists).astype(np.float32))
     assert peak < 1.2 * vectors.nbytes
+
+
+def test_a_stream_starts_without_isolation_unless_the_user_has_chosen_it(spark, root):
+    plain, setting = spark.newSession(), "spark.sql.artifact.isolation.enabled"
+    writer = SimpleNamespace(start=partial(plain.conf.get, setting))
+    stage = SimpleNamespace(trigger=lambda **_: writer)
+    job = StreamJob([stage], StreamTable(plain, root, {"id": "bigint"}))
+    plain.conf.unset(setting)
+    assert job.start() == ["false"]
+    plain.conf.set(setting, "true")
+    assert job.start() == ["true"]
