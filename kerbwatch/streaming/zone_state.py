@@ -1,6 +1,6 @@
 """Taking a stream of windows through an array of state per zone, which may start from a table."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,6 +14,9 @@ from kerbwatch.sources.schemas import METRICS, Schema, ddl
 # added columns, and the next state.
 Step = Callable[[Sequence, pd.DataFrame], tuple[pd.DataFrame, list]]
 
+# A batch may bring years of a zone's windows. A step gets so many of them at a time.
+STEP_WINDOWS = 16_384
+
 
 def advance(
     windows: DataFrame, step: Step, added: Schema, state: Schema, start: DataFrame | None = None
@@ -24,10 +27,9 @@ def advance(
     column. It is read in the query's first batch only; after that the checkpoint has the state.
     """
 
-    def from_nothing(_key: tuple, pieces: Iterator[pd.DataFrame], held: GroupState):
-        extended, kept = step(held.get[0] if held.exists else (), pd.concat(pieces))
+    def from_nothing(key: tuple, pieces: Iterator[pd.DataFrame], held: GroupState):
+        kept = yield from _in_steps(step, held.get[0] if held.exists else (), key[0], pieces)
         held.update((kept,))
-        yield extended
 
     numeric = windows.selectExpr("zone", "unix_micros(window_time) AS micros", *METRICS)
     columns, zones = ddl(dict(numeric.dtypes) | added), numeric.groupBy("zone")
@@ -49,6 +51,21 @@ def latest(windows: DataFrame, span: int, *columns: str) -> DataFrame:
     return recent.groupBy("zone").agg(in_order.alias("latest"))
 
 
+def _in_steps(
+    step: Step, kept: Sequence, zone: str | None, pieces: Iterator[pd.DataFrame]
+) -> Generator[pd.DataFrame, None, Sequence]:
+    """Yield a zone's extended windows in time order, and return its next state.
+
+    A stream can't be sorted, so the windows' numbers wait here. Rows of one time share a step.
+    """
+    waiting = pd.concat((piece.drop(columns="zone") for piece in pieces), ignore_index=True)
+    times = waiting["micros"].drop_duplicates().sort_values()
+    for first in range(0, len(times), STEP_WINDOWS):
+        due = waiting["micros"].isin(times.iloc[first : first + STEP_WINDOWS])
+        extended, kept = step(kept, waiting[due].assign(zone=zone)[["zone", *waiting]])
+        yield extended
+
+
 class _Resumed(StatefulProcessor):
     """Takes each zone's steps, beginning with its stored state if it has one."""
 
@@ -63,6 +80,5 @@ class _Resumed(StatefulProcessor):
 
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues):
         held = self.state.get()
-        extended, kept = self.step(held[0] if held else (), pd.concat(rows))
+        kept = yield from _in_steps(self.step, held[0] if held else (), key[0], rows)
         self.state.update((kept,))
-        yield extended

@@ -17,6 +17,7 @@ from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, embed
 from kerbwatch.operators import blocks, index, search, vehicles
 from kerbwatch.sources.tables import StreamTable
+from kerbwatch.streaming import zone_state
 from kerbwatch.streaming.job import StreamJob
 from tests.support import event, frame, values
 from tests.vectors import ask, clustered, hits, plain_hits, store
@@ -226,3 +227,24 @@ def test_a_stream_starts_without_isolation_unless_the_user_has_chosen_it(spark,
     assert job.start() == ["false"]
     plain.conf.set(setting, "true")
     assert job.start() == ["true"]
+
+
+@pytest.mark.parametrize("earlier", [0, 7])
+def test_the_backlog_of_a_zone_is_taken_in_steps_and_in_time_order(spark, root, earlier):
+    def number(held, windows):
+        places = windows["micros"].rank(method="dense").astype("int64") + sum(held)
+        return windows.assign(place=places, given=len(windows)), [int(places.max())]
+
+    metrics = "id AS dropoff_count", "1 AS avg_battery_level", "1L AS unique_vehicles"
+    twice = spark.range(50_000, 0, -1, 2).union(spark.range(1, 50_001, 1, 2))
+    backlog = twice.selectExpr("'Quay' AS zone", "timestamp_seconds(id) AS window_time", *metrics)
+    backlog.write.parquet(f"{root}/inbox")
+    stream = spark.readStream.schema(backlog.schema).parquet(f"{root}/inbox")
+    start = spark.sql(f"SELECT 'Quay' AS zone, array({earlier}L) AS seen") if earlier else None
+    added = {"place": "bigint", "given": "bigint"}
+    numbered = zone_state.advance(stream, number, added, {"seen": "array<bigint>"}, start)
+    table = StreamTable(spark, f"{root}/numbered", dict(numbered.dtypes))
+    StreamJob([table.writer(numbered, f"{root}/checkpoint")], table).catch_up()
+    in_place = f"count_if(zone = 'Quay' AND place = dropoff_count + {earlier})"
+    ((total, placed, given),) = values(table.read(), "count(*)", in_place, "max(given)")
+    assert total == placed == 100_000 and given < 40_000
