@@ -120,9 +120,12 @@ class DenseTargets:
     def cosines(self, questions: Vectors, among: Selection) -> np.ndarray:
         """The cosines of ``questions`` with some targets, in double precision."""
         asked, used = self._used_part(questions)
-        chosen = self._rows[among][:, used].astype(np.float64)
-        chosen /= self._lengths[among]
-        return asked @ chosen.T
+        places = np.arange(len(self._rows))[among]
+        cosines = np.empty((len(asked), len(places)))
+        for some in _steps(len(places)):
+            chosen = self._rows[places[some]][:, used] / self._lengths[places[some]]
+            cosines[:, some] = asked @ chosen.T
+        return cosines
 
     @staticmethod
     def _used_part(questions: Vectors) -> tuple[np.ndarray, Selection]:

@@ -248,3 +248,13 @@ def test_the_backlog_of_a_zone_is_taken_in_steps_and_in_time_order(spark, root,
     in_place = f"count_if(zone = 'Quay' AND place = dropoff_count + {earlier})"
     ((total, placed, given),) = values(table.read(), "count(*)", in_place, "max(given)")
     assert total == placed == 100_000 and given < 40_000
+
+
+def test_many_tied_targets_are_rescored_without_a_copy_in_double_precision():
+    vectors = np.random.default_rng(0).standard_normal((4000, 512), np.float32)
+    vectors[500:] = vectors[0]
+    lists = matrices.to_lists(vectors)
+    (positions, scores), peak = with_peak(lambda: matrices.best_matches(lists[:5], lists, 3))
+    found = [(q, r + 1, positions[q, r], scores[q, r]) for q, r in np.ndindex(scores.shape)]
+    assert found == plain_hits(vectors[:5], vectors)
+    assert peak < 1.5 * vectors.nbytes
