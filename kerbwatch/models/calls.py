@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbwatch.functions.vectors import DIMENSIONS
+from kerbwatch.operators.blocks import release_memory
+from kerbwatch.session import limit_batches
 
 Outcome = tuple[Any, str | None]
 
@@ -125,7 +127,9 @@ def _apply(
         for batch in filter(len, batches):
             for first in range(0, len(batch), step_rows or len(batch)):
                 yield answer(batch.slice(first, step_rows).flatten())
+        release_memory()
 
+    limit_batches(rows.sparkSession)
     dealt = rows.repartition(model.tasks) if model.tasks else rows
     # Marked nondeterministic, a call is never repeated for a filter on its result.
     called = dealt.withColumn("_outcome", call_model.asNondeterministic()(F.struct(*inputs)))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from kerbwatch import session
 from kerbwatch.functions import matrices
-from kerbwatch.models.calls import Embedder, embed
+from kerbwatch.models.calls import Embedder, Model, embed, generate
 from kerbwatch.operators import blocks, index, search, vehicles
 from kerbwatch.sources.tables import StreamTable
 from kerbwatch.streaming import zone_state
@@ -258,3 +258,15 @@ def test_many_tied_targets_are_rescored_without_a_copy_in_double_precision():
     found = [(q, r + 1, positions[q, r], scores[q, r]) for q, r in np.ndindex(scores.shape)]
     assert found == plain_hits(vectors[:5], vectors)
     assert peak < 1.5 * vectors.nbytes
+
+
+def test_a_model_gets_long_prompts_a_few_megabytes_at_a_time(spark):
+    class Weighing(Model):
+        def outcomes(self, inputs):
+            return [(str(sum(len(prompt) for (prompt,) in inputs)), None)] * len(inputs)
+
+    numbers = spark.newSession().range(1000, numPartitions=1)
+    prompts = numbers.selectExpr("rpad(string(id), 32768) AS prompt")
+    answered = generate(prompts, ["prompt"], Weighing(None))
+    ((answers, most),) = values(answered, "count(answer)", "max(bigint(answer))")
+    assert answers == 1000 and most < 10 * MIB
