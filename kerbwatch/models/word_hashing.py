@@ -7,6 +7,7 @@ once. That is several times faster than hashing every occurrence in a column exp
 
 import hashlib
 import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -22,7 +23,9 @@ from kerbwatch.functions.vectors import DIMENSIONS
 from kerbwatch.models.calls import Embedder, Outcome, UnusableText
 
 _WORD = re.compile(r"[^\W_]+")
-_REMEMBERED_RUNS = 500_000
+_REMEMBERED_BYTES = 16 << 20
+# About what a number or a dictionary's entry takes.
+_SLOT_BYTES = 40
 _TEXTS_PER_STEP = 512
 
 
@@ -38,13 +41,15 @@ class _Positions(dict):
     """
 
     def __init__(self, dimensions: int) -> None:
-        self.dimensions = dimensions
+        self.dimensions, self._bytes = dimensions, 0
 
     def __missing__(self, run: str) -> list[int]:
-        if len(self) >= _REMEMBERED_RUNS:
+        if self._bytes >= _REMEMBERED_BYTES:
             self.clear()
+            self._bytes = 0
         digests = (hashlib.md5(word.encode(), usedforsecurity=False) for word in words(run))
         found = [int.from_bytes(each.digest()[:4], "big") % self.dimensions for each in digests]
+        self._bytes += sys.getsizeof(run) + sys.getsizeof(found) + _SLOT_BYTES * (len(found) + 1)
         return self.setdefault(run, found)
 
     def vectors(self, texts: Sequence[str | None]) -> np.ndarray:

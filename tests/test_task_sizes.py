@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from kerbwatch import session
 from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, Model, embed, generate
+from kerbwatch.models.word_hashing import word_hashing
 from kerbwatch.operators import blocks, index, search, vehicles
 from kerbwatch.sources.tables import StreamTable
 from kerbwatch.streaming import zone_state
@@ -270,3 +271,16 @@ def test_a_model_gets_long_prompts_a_few_megabytes_at_a_time(spark):
     answered = generate(prompts, ["prompt"], Weighing(None))
     ((answers, most),) = values(answered, "count(answer)", "max(bigint(answer))")
     assert answers == 1000 and most < 10 * MIB
+
+
+def test_the_embedder_does_not_grow_with_the_words_that_it_has_seen():
+    def vectors(embedder, batch):
+        texts = [(f"scooter {batch}x{n}" + "y" * 10_000,) for n in range(100)]
+        return np.array([vector for vector, _ in embedder.outcomes(texts)])
+
+    def agree():
+        busy = word_hashing(16)
+        return all((vectors(busy, n) == vectors(word_hashing(16), n)).all() for n in range(64))
+
+    agreed, peak = with_peak(agree)
+    assert agreed and peak < 32 * MIB
