@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,8 @@ _SCREENED_TARGETS = 1000
 _TARGETS_PER_STEP = 4608
 _COPIED_ROWS = 128
 
-Vectors = pa.Array | pa.ChunkedArray
+# An Arrow column, or the ``row_views`` of one.
+Vectors = pa.Array | pa.ChunkedArray | np.ndarray
 Selection = np.ndarray | slice
 
 
@@ -34,7 +36,7 @@ def _lengths(matrix: np.ndarray) -> np.ndarray:
 def _precise_lengths(matrix: np.ndarray) -> np.ndarray:
     lengths = np.empty((len(matrix), 1))
     for some in _steps(len(matrix)):
-        lengths[some] = _lengths(matrix[some].astype(np.float64))
+        lengths[some] = _lengths(to_matrix(matrix[some]).astype(np.float64))
     return lengths
 
 
@@ -43,11 +45,22 @@ def _steps(rows: int) -> Iterator[slice]:
 
 
 def to_matrix(vectors: Vectors) -> np.ndarray:
-    """An Arrow column of equally long vectors as the rows of a matrix."""
-    values = pc.list_flatten(vectors).to_numpy()
+    """Equally long vectors as the rows of a matrix."""
+    if isinstance(vectors, np.ndarray):
+        values = np.concatenate(vectors)
+    else:
+        values = pc.list_flatten(vectors).to_numpy(zero_copy_only=False)
     return values.reshape(len(vectors), len(values) // max(len(vectors), 1))
 
 
+def row_views(vectors: Vectors) -> np.ndarray:
+    """A view of each vector where it lies. Views are picked and ordered without copying values."""
+    if isinstance(vectors, np.ndarray):
+        return vectors
+    chunks = vectors.chunks if isinstance(vectors, pa.ChunkedArray) else [vectors]
+    return np.fromiter(chain.from_iterable(map(to_matrix, chunks)), object, len(vectors))
+
+
 def unit_rows(vectors: Vectors) -> np.ndarray:
     """The directions of ``vectors``, as unit rows in double precision."""
     matrix = to_matrix(vectors).astype(np.float64)
@@ -81,6 +94,14 @@ def sorted_rows(rows: pa.Table, key: str) -> pa.Table:
     return rows.remove_column(column).take(order).add_column(column, "embedding", to_lists(matrix))
 
 
+def in_order(rows: pa.Table, key: str) -> tuple[pa.Table, Vectors]:
+    """The other columns and the ``embedding`` in the order of ``key``. Floats aren't copied."""
+    vectors, order = rows["embedding"], pc.sort_indices(rows, [(key, "ascending")]).to_numpy()
+    are_floats = getattr(vectors.type, "value_type", None) == pa.float32()
+    ordered = row_views(vectors)[order] if are_floats else vectors.take(order)
+    return rows.drop_columns("embedding").take(order), ordered
+
+
 class Directions:
     """Like ``unit_rows``, but only the rows that are asked for take up memory."""
 
@@ -102,14 +123,14 @@ class DenseTargets:
     def __init__(
         self, targets: Vectors, to_rows: Callable[[Vectors], np.ndarray] | None = None
     ) -> None:
-        self._rows = (to_rows or to_matrix)(targets)
+        self._rows = (to_rows or row_views)(targets)
         self._lengths = np.ones((len(targets), 1)) if to_rows else _precise_lengths(self._rows)
 
     @cached_property
     def _by_dimension(self) -> np.ndarray:
-        directions = np.empty(self._rows.shape, np.float32, order="F")
+        directions = np.empty((len(self._rows), len(self._rows[0])), np.float32, order="F")
         for some in _steps(len(directions)):
-            directions[some] = self._rows[some] / self._lengths[some]
+            directions[some] = to_matrix(self._rows[some]) / self._lengths[some]
         return directions.T
 
     def rough_cosines(self, questions: Vectors) -> np.ndarray:
@@ -123,7 +144,7 @@ class DenseTargets:
         places = np.arange(len(self._rows))[among]
         cosines = np.empty((len(asked), len(places)))
         for some in _steps(len(places)):
-            chosen = self._rows[places[some]][:, used] / self._lengths[places[some]]
+            chosen = to_matrix(self._rows[places[some]])[:, used] / self._lengths[places[some]]
             cosines[:, some] = asked @ chosen.T
         return cosines
 
@@ -187,7 +208,8 @@ def best_matches(
     """
     positions, scores = _best_in_step(questions, targets[:_TARGETS_PER_STEP], k, layout)
     for first in range(_TARGETS_PER_STEP, len(targets), _TARGETS_PER_STEP):
-        places, more = _best_in_step(questions, targets.slice(first, _TARGETS_PER_STEP), k, layout)
+        some = targets[first : first + _TARGETS_PER_STEP]
+        places, more = _best_in_step(questions, some, k, layout)
         both = np.hstack([positions, places + first]), np.hstack([scores, more])
         best = np.argsort(-both[1], axis=1, kind="stable")[:, :k]
         positions, scores = (np.take_along_axis(each, best, axis=1) for each in both)

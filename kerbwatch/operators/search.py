@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches, sorted_rows
+from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches, in_order, sorted_rows
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.operators.blocks import Comparison, Condenser, compare_all
 from kerbwatch.session import staged
@@ -41,11 +41,11 @@ def best_pairs(k: int, layout: Layout = DenseTargets) -> Comparison:
         questions = sorted_rows(block, block.column_names[0])
 
         def compare(piece: pa.Table) -> pa.Table:
-            targets = sorted_rows(piece, piece.column_names[0])
-            chosen, scores = best_matches(questions["embedding"], targets["embedding"], k, layout)
+            targets, stored = in_order(piece, piece.column_names[0])
+            chosen, scores = best_matches(questions["embedding"], stored, k, layout)
             askers = np.repeat(np.arange(len(chosen)), chosen.shape[1])
             left = questions.drop_columns("embedding").take(askers)
-            right = targets.drop_columns("embedding").take(chosen.ravel())
+            right = targets.take(chosen.ravel())
             return pa.table(
                 [*left.columns, *right.columns, scores.ravel()],
                 names=[*left.column_names, *right.column_names, "score"],

@@ -284,3 +284,15 @@ def test_the_embedder_does_not_grow_with_the_words_that_it_has_seen():
 
     agreed, peak = with_peak(agree)
     assert agreed and peak < 32 * MIB
+
+
+def test_targets_are_searched_where_they_lie():
+    vectors = np.random.default_rng(0).standard_normal((4000, 1024), np.float32)
+    vectors[[900, 2000, 3900]] = vectors[0]
+    ids = np.random.default_rng(1).permutation(len(vectors))
+    targets = in_batches(vector_id=ids, embedding=matrices.to_lists(vectors[ids]))
+    compare = search.best_pairs(3)(in_batches(n=range(5), embedding=matrices.to_lists(vectors[:5])))
+    found, peak = with_whole_peak(lambda: compare(targets).to_pylist())
+    expected = [(n, target, score) for n, _, target, score in plain_hits(vectors[:5], vectors)]
+    assert [tuple(pair.values()) for pair in found] == expected
+    assert peak < 1.5 * vectors.nbytes
