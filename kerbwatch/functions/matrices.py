@@ -191,6 +191,14 @@ class SparseTargets:
 Layout = Callable[[Vectors], DenseTargets | SparseTargets]
 
 
+def row_cosines(left: Vectors, right: Vectors) -> np.ndarray:
+    """The cosine of each vector with the one beside it. Few are in double precision at a time."""
+    cosines = np.empty(len(left))
+    for some in _steps(len(left)):
+        cosines[some] = np.einsum("ij,ij->i", unit_rows(left[some]), unit_rows(right[some]))
+    return cosines
+
+
 def paired_cosines(left: Vectors, right: Vectors) -> np.ndarray:
     """The cosine of each vector with the one beside it, rounded like those of ``best_matches``."""
     cosines = np.einsum("ij,ij->i", unit_rows(left), unit_rows(right))

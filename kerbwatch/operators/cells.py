@@ -14,7 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbwatch.functions.matrices import best_matches, to_lists, to_matrix, unit_rows
+from kerbwatch.functions.matrices import (
+    best_matches,
+    row_cosines,
+    row_views,
+    to_lists,
+    to_matrix,
+    unit_rows,
+)
 from kerbwatch.operators.search import BLOCK_ROWS
 from kerbwatch.session import broadcast, cached, limit_batches, staged
 
@@ -105,16 +112,21 @@ def _with_nearest(vectors: DataFrame, block: pa.Table) -> DataFrame:
 
     @F.arrow_udf(_PLACE)
     def place(embeddings: pa.Array) -> pa.Array:
-        nearest, closeness = best_matches(embeddings, shared.value["anchor"], 1)
-        own = shared.value.select(["cell_id", "cell_size", "centre"]).take(nearest[:, 0])
-        cosines = np.einsum("ij,ij->i", unit_rows(embeddings), unit_rows(own["centre"]))
-        fields = [closeness[:, 0], own["cell_id"], own["cell_size"], cosines.clip(-1, 1)]
-        found = pa.table(fields, ["closeness", "cell_id", "cell_size", "similarity"])
-        return found.to_struct_array().combine_chunks()
+        return _places(embeddings, shared.value)
 
     return vectors.withColumn("_found", place.asNondeterministic()("embedding"))
 
 
+def _places(embeddings: pa.Array, block: pa.Table) -> pa.Array:
+    """For each vector, the cell of the nearest anchor in a ``block``."""
+    nearest, closeness = best_matches(embeddings, block["anchor"], 1)
+    own = block.select(["cell_id", "cell_size"]).take(nearest[:, 0])
+    cosines = row_cosines(embeddings, row_views(block["centre"])[nearest[:, 0]])
+    fields = [closeness[:, 0], own["cell_id"], own["cell_size"], cosines.clip(-1, 1)]
+    found = pa.table(fields, ["closeness", "cell_id", "cell_size", "similarity"])
+    return found.to_struct_array().combine_chunks()
+
+
 def _seeds(points: DataFrame, count: int, block_rows: int) -> Cells:
     """Up to ``count`` distinct directions, drawn by a lot that doesn't depend on row order."""
 
@@ -162,7 +174,8 @@ def _partial_sums(members: DataFrame) -> DataFrame:
     def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cell_ids, sizes = batch["cell_id"].to_numpy(), batch["size"].to_numpy()
-            weighted = unit_rows(batch["embedding"]) * sizes[:, None]
+            weighted = unit_rows(batch["embedding"])
+            weighted *= sizes[:, None]
             yield from _sums(cell_ids, sizes, weighted).to_batches()
 
     limit_batches(members.sparkSession)

@@ -16,12 +16,12 @@ from kerbwatch import session
 from kerbwatch.functions import matrices
 from kerbwatch.models.calls import Embedder, Model, embed, generate
 from kerbwatch.models.word_hashing import word_hashing
-from kerbwatch.operators import blocks, index, search, vehicles
+from kerbwatch.operators import blocks, cells, index, search, vehicles
 from kerbwatch.sources.tables import StreamTable
 from kerbwatch.streaming import zone_state
 from kerbwatch.streaming.job import StreamJob
 from tests.support import event, frame, values
-from tests.vectors import ask, clustered, hits, plain_hits, store
+from tests.vectors import ask, clustered, hits, plain_hits, store, unit
 
 MIB = 1 << 20
 # A pool has to outlive every buffer that came from it.
@@ -296,3 +296,16 @@ def test_targets_are_searched_where_they_lie():
     expected = [(n, target, score) for n, _, target, score in plain_hits(vectors[:5], vectors)]
     assert [tuple(pair.values()) for pair in found] == expected
     assert peak < 1.5 * vectors.nbytes
+
+
+def test_vectors_are_filed_without_a_copy_of_their_centres():
+    vectors = np.random.default_rng(0).standard_normal((4000, 512), np.float32)
+    anchors, centres = map(matrices.to_lists, (vectors[:150], vectors[150:300]))
+    block = in_batches(cell_id=range(150), cell_size=[1] * 150, anchor=anchors, centre=centres)
+    lists = matrices.to_lists(vectors)
+    found, peak = with_whole_peak(lambda: cells._places(lists, block))
+    own = (unit(vectors) @ unit(vectors[:150]).T).round(6).argmax(axis=1)
+    assert found.field("cell_id").to_pylist() == own.tolist()
+    expected = (unit(vectors) * unit(vectors[150 + own])).sum(axis=1)
+    assert found.field("similarity").to_numpy() == pytest.approx(expected, abs=1e-12)
+    assert peak < 1.5 * vectors.nbytes
