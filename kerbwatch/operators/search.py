@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches, in_order, sorted_rows
+from kerbwatch.functions.matrices import DenseTargets, Layout, best_matches, in_order
 from kerbwatch.functions.vectors import DIMENSIONS, is_usable
 from kerbwatch.operators.blocks import Comparison, Condenser, compare_all
 from kerbwatch.session import staged
@@ -38,13 +38,13 @@ def best_pairs(k: int, layout: Layout = DenseTargets) -> Comparison:
 
     def prepare(block: pa.Table):
         # Sorting puts similar questions next to each other, and they use the same few dimensions.
-        questions = sorted_rows(block, block.column_names[0])
+        questions, asked = in_order(block, block.column_names[0])
 
         def compare(piece: pa.Table) -> pa.Table:
             targets, stored = in_order(piece, piece.column_names[0])
-            chosen, scores = best_matches(questions["embedding"], stored, k, layout)
+            chosen, scores = best_matches(asked, stored, k, layout)
             askers = np.repeat(np.arange(len(chosen)), chosen.shape[1])
-            left = questions.drop_columns("embedding").take(askers)
+            left = questions.take(askers)
             right = targets.take(chosen.ravel())
             return pa.table(
                 [*left.columns, *right.columns, scores.ravel()],

@@ -309,3 +309,14 @@ def test_vectors_are_filed_without_a_copy_of_their_centres():
     expected = (unit(vectors) * unit(vectors[150 + own])).sum(axis=1)
     assert found.field("similarity").to_numpy() == pytest.approx(expected, abs=1e-12)
     assert peak < 1.5 * vectors.nbytes
+
+
+def test_questions_are_put_in_order_without_a_copy_of_their_vectors():
+    vectors = np.random.default_rng(0).standard_normal((16_000, 512), np.float32)
+    ids = np.random.default_rng(1).permutation(len(vectors))
+    questions = in_batches(n=ids, embedding=matrices.to_lists(vectors[ids]))
+    targets = in_batches(vector_id=range(5), embedding=matrices.to_lists(vectors[:5]))
+    found, peak = with_whole_peak(lambda: search.best_pairs(1)(questions)(targets))
+    expected = [(n, target, score) for n, _, target, score in plain_hits(vectors, vectors[:5], 1)]
+    assert [tuple(pair.values()) for pair in found.to_pylist()] == expected
+    assert peak < 0.6 * vectors.nbytes
