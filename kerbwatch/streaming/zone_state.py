@@ -64,6 +64,7 @@ def _in_steps(
         due = waiting["micros"].isin(times.iloc[first : first + STEP_WINDOWS])
         extended, kept = step(kept, waiting[due].assign(zone=zone)[["zone", *waiting]])
         yield extended
+    return kept
 
 
 class _Resumed(StatefulProcessor):

@@ -250,6 +250,11 @@ def test_the_backlog_of_a_zone_is_taken_in_steps_and_in_time_order(spark, root,
     ((total, placed, given),) = values(table.read(), "count(*)", in_place, "max(given)")
     assert total == placed == 100_000 and given < 40_000
 
+    later = spark.range(50_001, 50_002).selectExpr("'Quay'", "timestamp_seconds(id)", *metrics)
+    later.toDF(*backlog.columns).write.parquet(f"{root}/inbox", "append")
+    StreamJob([table.writer(numbered, f"{root}/checkpoint")], table).catch_up()
+    assert values(table.read(), "count(*)", in_place) == [(100_001, 100_001)]
+
 
 def test_many_tied_targets_are_rescored_without_a_copy_in_double_precision():
     vectors = np.random.default_rng(0).standard_normal((4000, 512), np.float32)
